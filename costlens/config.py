@@ -61,3 +61,5 @@ class CostingConfig:
 
 # What a report uses when it is called without a configuration.
 DEFAULT_CONFIG = CostingConfig(as_of=date(2024, 3, 1))
+# Models learn from the queries before this date, which leaves two weeks to check them on.
+DEFAULT_TRAINING_END = date(2024, 2, 15)

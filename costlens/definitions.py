@@ -20,6 +20,11 @@ def _files() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8").strip() for path in paths}
 
 
+def defined_names() -> set[str]:
+    """The names of all the definitions."""
+    return set(_files())
+
+
 def _dependencies(statement: str) -> list[str]:
     """The definitions that ``statement`` needs, each after those that it needs itself."""
     needed = []

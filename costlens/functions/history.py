@@ -14,6 +14,19 @@ QUEUE_COLUMNS = ("queued_overload_time", "queued_provisioning_time", "queued_rep
 # The waits between submission and execution. Time blocked by a lock counts as running.
 WAIT_COLUMNS = (*QUEUE_COLUMNS, "compilation_time", "list_external_files_time")
 FAILED_STATUSES = ("FAIL", "INCIDENT")
+# A cluster of the first size burns one credit an hour, and each further size doubles that.
+WAREHOUSE_SIZES = (
+    "X-Small",
+    "Small",
+    "Medium",
+    "Large",
+    "X-Large",
+    "2X-Large",
+    "3X-Large",
+    "4X-Large",
+    "5X-Large",
+    "6X-Large",
+)
 
 
 def wait_ms() -> Column:
@@ -49,3 +62,23 @@ def has_succeeded() -> Column:
 def has_failed() -> Column:
     """Whether the query failed; false for an unknown status."""
     return F.coalesce(F.col("execution_status").isin(*FAILED_STATUSES), F.lit(False))
+
+
+def spill_kind() -> Column:
+    """The farthest storage that the query spilled to: ``remote``, ``local`` or ``none``."""
+    return (
+        F.when(F.col("bytes_spilled_to_remote_storage") > 0, "remote")
+        .when(F.col("bytes_spilled_to_local_storage") > 0, "local")
+        .otherwise("none")
+    )
+
+
+def size_step(size: Column | str) -> Column:
+    """The place of a warehouse size in ``WAREHOUSE_SIZES``, from 0; null for an unknown one."""
+    names = F.lit([name.lower() for name in WAREHOUSE_SIZES])
+    return (F.nullifzero(F.array_position(names, F.lower(F.trim(size)))) - 1).cast("int")
+
+
+def size_name(step: Column) -> Column:
+    """The reverse of :func:`size_step`."""
+    return F.get(F.lit(list(WAREHOUSE_SIZES)), step)

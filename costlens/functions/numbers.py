@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 GIB = 1024**3
@@ -29,6 +29,26 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def totals(*columns: str) -> list[Column]:
+    """Aggregates: :func:`sum_or_zero` of each column, under the column's own name."""
+    return [sum_or_zero(name).alias(name) for name in columns]
+
+
+def share_within(amount: str, *keys: str) -> Column:
+    """``amount`` over its total for ``keys``, null if that is 0. For rows already aggregated."""
+    return F.try_divide(amount, F.sum(amount).over(Window.partitionBy(*keys)))
+
+
+def log_size(amount: Column | str) -> Column:
+    """ln(1 + ``amount``), with null and negative amounts as 0."""
+    return F.log1p(F.greatest(amount, F.lit(0)))
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` moved into the given range; a null becomes ``lowest``."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def comparable(amount: Column | str) -> Column:
     """``amount`` without the digits that summation order can change, for ranking."""
     return F.round(amount, COMPARED_DECIMALS)

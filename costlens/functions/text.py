@@ -16,9 +16,12 @@ _TABLE_NAME = r"([a-z0-9_]++\.[a-z0-9_]++\.[a-z0-9_]++)(?![^ ])"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def ascii_lower(text: Column) -> Column:
+def ascii_lower(text: Column | str) -> Column:
     """``text`` with A to Z lower-cased and every other letter left alone."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # ``lower`` is many times faster than ``translate``, and does the same on pure ASCII.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+        F.translate(text, ascii_uppercase, ascii_lowercase)
+    )
 
 
 def text_digest(text: Column | str) -> Column:
@@ -30,9 +33,9 @@ def statement_pattern(text: Column | str) -> Column:
     """The shape of a statement: no comments, literals, list lengths, ASCII case or layout."""
     # Strings and comments must be found in one pass, as each can hide the start of the other. No
     # quote survives that pass, so quotes can mark its finds: '' for a string and ' for a comment.
-    marked = F.regexp_replace(text, _STRING_OR_COMMENT, "'$1;")
+    marked = F.regexp_replace(ascii_lower(text), _STRING_OR_COMMENT, "'$1;")
     stripped = F.replace(F.replace(marked, F.lit("'';"), F.lit("?")), F.lit("';"), F.lit(" "))
-    masked = F.regexp_replace(ascii_lower(stripped), _NUMBER, "?")
+    masked = F.regexp_replace(stripped, _NUMBER, "?")
     spaced = F.trim(F.regexp_replace(masked, r"\s++", " "))
     return F.regexp_replace(spaced, _PLACEHOLDER_LIST, "?")
 
@@ -53,7 +56,9 @@ def tagged_team(tag: Column | str) -> Column:
     """The trimmed, lower-cased top-level ``team`` string of a JSON tag; null for any other tag."""
     # The JSON reader ignores whatever follows the first value. Reading the tag as the first of
     # two array elements makes it reject trailing text as well.
-    wrapped = F.concat(F.lit("["), tag, F.lit(',{"whole":true}]'))
+    wrapped = F.when(
+        F.contains(tag, F.lit("}")), F.concat(F.lit("["), tag, F.lit(',{"whole":true}]'))
+    )
     parsed = F.from_json(wrapped, "array<struct<team: variant, whole: boolean>>", _STRICT_JSON)
     member = F.get(parsed, 0)["team"]
     is_whole = (F.array_size(parsed) == 2) & F.get(parsed, 1)["whole"]

@@ -6,7 +6,10 @@ calendar, so they give the same answer whatever ``spark.sql.session.timeZone`` i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+ONE_DAY = timedelta(days=1)
 
 
 def instant(moment: date | datetime) -> Column:
@@ -70,3 +74,29 @@ def hour_date(hour: Column) -> Column:
 def is_on_the_hour(timestamp: Column | str) -> Column:
     """Whether ``timestamp`` is the first microsecond of a clock hour."""
     return F.unix_micros(timestamp) % (HOUR_MS * 1000) == 0
+
+
+def days_through(first: date, last: date) -> list[date]:
+    """Every date from ``first`` through ``last``."""
+    return [first + ONE_DAY * step for step in range((last - first).days + 1)]
+
+
+def within_days(timestamp: str, spans: Iterable[tuple[date, date]]) -> Column:
+    """Whether ``timestamp`` lies in one of the ``spans``, each given by its first and last day.
+
+    The test is made of plain ranges, which a file scan can use to skip row groups.
+    """
+    ranges: list[list[date]] = []
+    for first, last in sorted(spans):
+        if ranges and first <= ranges[-1][1]:
+            ranges[-1][1] = max(ranges[-1][1], last + ONE_DAY)
+        else:
+            ranges.append([first, last + ONE_DAY])
+    column = F.col(timestamp)
+    tests = ((column >= instant(start)) & (column < instant(end)) for start, end in ranges)
+    return reduce(or_, tests, F.lit(False))
+
+
+def on_days(timestamp: str, days: Iterable[date]) -> Column:
+    """Whether ``timestamp`` lies on one of the ``days``."""
+    return within_days(timestamp, ((day, day) for day in days))

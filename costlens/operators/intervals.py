@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costlens.functions.times import HOUR_MS
@@ -55,22 +55,43 @@ def slice_edges(slices: DataFrame) -> DataFrame:
     )
 
 
-def concurrency(slices: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """The ``level`` of slices under way from each instant ``at_ms`` where one starts or ends.
+def hour_sweep(keys: Sequence[str]) -> WindowSpec:
+    """The instants of one key and hour in order, as :func:`concurrency` leaves them."""
+    return Window.partitionBy(*keys, "hour").orderBy("at_ms")
 
-    Slices count as 1 unless they have a ``weight``. Each hour is swept on its own, after the edges
-    of one millisecond have been added up, so a task sorts at most 3,600,001 rows per key and hour
-    however many slices there are.
+
+def at_start(value: Column) -> Column:
+    """``value`` on a slice's starting edge only, so that an aggregate sees each slice once."""
+    return F.when(F.col("edge") == 1, value)
+
+
+def concurrency(
+    slices: DataFrame, keys: Sequence[str], *aggregates: Column, weight: Column | None = None
+) -> DataFrame:
+    """One row per key, ``hour`` and instant ``at_ms`` at which a slice starts or ends.
+
+    ``level`` counts the slices under way from that instant for the next ``lasts_ms``, which is null
+    after the hour's last edge. ``area`` is the level summed over the hour's earlier milliseconds.
+    Slices count as 1 unless they have a ``weight``; ``aggregates`` run over the instant's edges.
+
+    Each hour is swept on its own, after the edges of one millisecond have been added up, so a task
+    sorts at most 3,600,001 rows per key and hour however many slices there are.
     """
+    sweep = hour_sweep(keys)
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     change = F.col("edge") if weight is None else F.col("edge") * weight
-    so_far = (
-        Window.partitionBy(*keys, "hour")
-        .orderBy("at_ms")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    offset = F.col("at_ms") - F.col("hour") * HOUR_MS
+    level = F.sum("change").over(so_far)
     return (
         slice_edges(slices)
         .groupBy(*keys, "hour", "at_ms")
-        .agg(F.sum(change).alias("change"))
-        .select(*keys, "hour", "at_ms", F.sum("change").over(so_far).alias("level"))
+        .agg(F.sum(change).alias("change"), *aggregates)
+        .withColumns(
+            {
+                "level": level,
+                "lasts_ms": F.lead("at_ms").over(sweep) - F.col("at_ms"),
+                "area": offset * level - F.sum(F.col("change") * offset).over(so_far),
+            }
+        )
+        .drop("change")
     )

@@ -114,8 +114,9 @@ def with_ordered_columns(
 
     # Only a chunk's first and last group can reach beyond it: at most two rows per partition.
     within = Window.partitionBy(*chunk_keys).orderBy(*order)
+    values = {name: f.apply(F.col(f"_carry_{name}"), within) for name, f in functions.items()}
     return (
         lookup(chunked, F.broadcast(split_groups), chunk_keys)
-        .withColumns({name: f.apply(F.col(f"_carry_{name}"), within) for name, f in functions.items()})
+        .withColumns(values)
         .drop("_chunk", *carries)
     )

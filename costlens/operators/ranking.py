@@ -14,7 +14,7 @@ def top_rows(
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
     Spark applies the limit before the shuffle too, so a task sends at most ``count`` rows of even
-    the largest group. It does so for limits up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    the largest group. By default it does so for limits up to 1,000.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)

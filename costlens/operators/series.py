@@ -14,7 +14,7 @@ from costlens.functions.numbers import array_median
 
 
 def steps_between(first: Column, last: Column) -> Column:
-    """Generator: every date or integer from ``first`` through ``last``, none if they are reversed."""
+    """Generator: every date or integer from ``first`` through ``last``; none if reversed."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
@@ -63,6 +63,14 @@ def fill_gaps(
     )
 
 
+def fill_gaps_with_zeros(
+    series: DataFrame, keys: Sequence[str], step: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Like :func:`fill_gaps`, but ``amounts`` are 0 in the added rows and where they are null."""
+    observed = {name: F.zeroifnull(F.when(F.col("is_observed"), F.col(name))) for name in amounts}
+    return fill_gaps(series, keys, step).withColumns(observed)
+
+
 def stretch_id(keys: Sequence[str], step: Column) -> Column:
     """A value shared by exactly the rows of a key whose integer ``step`` runs without a gap."""
     return step - F.row_number().over(Window.partitionBy(*keys).orderBy(step))

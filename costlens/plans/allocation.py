@@ -14,7 +14,7 @@ from costlens.functions.history import execution_start, is_finished, ran_on_ware
 from costlens.functions.numbers import divide_or_zero
 from costlens.functions.times import HOUR_MS, add_micros, hour_number, hour_start, instant
 from costlens.operators.intervals import cut_into_hours, overlap_ms
-from costlens.operators.joins import broadcast_if_small, lookup, stack
+from costlens.operators.joins import lookup, stack
 from costlens.operators.series import steps_between
 from costlens.plans.metering import metered_hours, metering_horizons, shareable_credits
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, WAREHOUSE_KEY
@@ -44,22 +44,25 @@ def timed_queries(history: DataFrame, *columns: str, **derived: Column) -> DataF
     )
 
 
-def with_charged_hours(queries: DataFrame, horizons: DataFrame, config: CostingConfig) -> DataFrame:
-    """Decide which clock hours each of the timed ``queries`` is charged for. No row is dropped.
-
-    ``hold_reason`` says why a query cannot be costed yet, and is null if it can. Where
-    ``has_slices`` is true, the query is charged for ``first_hour`` through ``last_hour``.
-    """
+def with_hold_reason(queries: DataFrame, horizons: DataFrame, config: CostingConfig) -> DataFrame:
+    """Add ``hold_reason``, which says why a query cannot be costed yet and is null if it can."""
     end = F.col("end_time")
-    hold_reason = (
+    reason = (
         F.when(~is_finished(), "unfinished")
         .when(end >= instant(config.as_of), "too_recent")
         .when(F.col("horizon").isNull(), "no_metering")
         .when(end > F.col("horizon"), "past_horizon")
     )
+    return lookup(queries, horizons, [ACCOUNT]).withColumn("hold_reason", reason).drop("horizon")
+
+
+def with_charged_hours(queries: DataFrame, horizons: DataFrame, config: CostingConfig) -> DataFrame:
+    """Decide which clock hours each of the timed ``queries`` is charged for. No row is dropped.
+
+    Where ``has_slices`` is true, the query is charged for ``first_hour`` through ``last_hour``.
+    """
     first_hour = F.greatest(
-        hour_number(F.coalesce("execution_start_time", "start_time")),
-        hour_number(instant(config.lookback_start)),
+        hour_number("execution_start_time"), hour_number(instant(config.lookback_start))
     )
     has_slices = (
         F.col("hold_reason").isNull()
@@ -68,18 +71,16 @@ def with_charged_hours(queries: DataFrame, horizons: DataFrame, config: CostingC
         & (F.col("first_hour") <= F.col("last_hour"))
     )
     return (
-        lookup(queries, horizons, [ACCOUNT])
+        with_hold_reason(queries, horizons, config)
         .withColumns(
             {
-                "hold_reason": hold_reason,
                 "start_ms": F.unix_millis("execution_start_time"),
-                "end_ms": F.unix_millis(end),
+                "end_ms": F.unix_millis("end_time"),
                 "first_hour": first_hour,
-                "last_hour": hour_number(add_micros(end, -1)),
+                "last_hour": hour_number(add_micros("end_time", -1)),
             }
         )
         .withColumn("has_slices", has_slices)
-        .drop("horizon")
     )
 
 
@@ -168,11 +169,10 @@ def with_compute_credits(queries: DataFrame, metering: DataFrame) -> DataFrame:
 
 
 def query_slices(
-    history: DataFrame, metering: DataFrame, config: CostingConfig, *columns: str
+    history: DataFrame, horizons: DataFrame, config: CostingConfig, *columns: str
 ) -> DataFrame:
     """One row per query and clock ``hour`` that it is charged for, metered or not."""
     queries = timed_queries(history.where(has_ended(config) & ran_on_warehouse()), *columns)
-    horizons = broadcast_if_small(metering_horizons(metering))
     return cut_into_hours(with_charged_hours(queries, horizons, config).where("has_slices"))
 
 
@@ -201,7 +201,8 @@ def query_hour_slices(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Cut each query's run time into clock hours and give its share of each warehouse-hour."""
-    slices = query_slices(read_history(spark, data_dir), read_metering(spark, data_dir), config)
+    horizons = metering_horizons(read_metering(spark, data_dir))
+    slices = query_slices(read_history(spark, data_dir), horizons, config)
     return with_shares(slices).select(
         *QUERY_KEY,
         hour_start(F.col("hour")).alias("hour_start"),

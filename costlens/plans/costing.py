@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.history import ran_on_warehouse
+from costlens.functions.history import execution_start, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
-from costlens.functions.times import utc_date
+from costlens.functions.times import instant, utc_date
 from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.operators.ranking import drop_copies
 from costlens.plans.allocation import (
     has_ended,
+    query_slices,
     timed_queries,
     with_charged_hours,
     with_compute_credits,
@@ -107,9 +109,26 @@ class Costing:
         """The costing in which only the history rows that satisfy ``queries`` take part."""
         return replace(self, history=self.history.where(queries))
 
+    def first_run_day(self) -> date:
+        """The earliest day on which a warehouse began to run a query, at most ``as_of``."""
+        runs = self.history.where(has_ended(self.config) & ran_on_warehouse())
+        earliest = F.least(F.min(utc_date(execution_start())), F.lit(self.config.as_of))
+        return runs.agg(earliest).first()[0]
+
+    def narrowed_to(self, history: DataFrame) -> Costing:
+        """The costing of a recent part of the history, which has no use for old metered hours."""
+        part = replace(self, history=history)
+        is_needed = F.col("start_time") >= instant(part.first_run_day())
+        return replace(part, metering=self.metering.where(is_needed))
+
+    def slices(self) -> DataFrame:
+        """One row per query and clock ``hour`` that it is charged for, metered or not."""
+        return query_slices(self.history, self.horizons, self.config)
+
     def with_billing_day(self, rows: DataFrame) -> DataFrame:
-        """Add the prices and totals of each row's account and ``date``."""
-        return lookup(rows, self.billing_days.drop("horizon"), ACCOUNT_DAY)
+        """Add the ``date`` of each row's ``start_time``, with that day's prices and totals."""
+        dated = rows.withColumn("date", utc_date("start_time"))
+        return lookup(dated, self.billing_days.drop("horizon"), ACCOUNT_DAY)
 
     def assess(self, *columns: str, **derived: Column) -> DataFrame:
         """Every query once, with its costs where ``uncosted_reason`` is null.
@@ -121,8 +140,7 @@ class Costing:
         plain = (name for name in columns if name not in CONVERSIONS)
         queries = timed_queries(self.history, "credits_used_cloud_services", *plain, **derived)
         charged = with_charged_hours(queries, self.horizons, self.config)
-        credited = with_compute_credits(charged, self.metering)
-        billed = self.with_billing_day(credited.withColumn("date", utc_date("start_time")))
+        billed = self.with_billing_day(with_compute_credits(charged, self.metering))
         return billed.withColumns({"uncosted_reason": _uncosted_reason(), **_costs()})
 
     def queries(self, *columns: str, **derived: Column) -> DataFrame:

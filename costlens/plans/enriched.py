@@ -67,11 +67,14 @@ ENRICHED_SCHEMA = struct_of(
 )
 
 
-def attach_costs(queries: DataFrame, costs: DataFrame) -> DataFrame:
-    """The enriched rows of those whole, distinct history rows that have a row in ``costs``."""
+def attach_costs(queries: DataFrame, costs: DataFrame, *extra: str) -> DataFrame:
+    """The enriched rows of those whole, distinct history rows that have a row in ``costs``.
+
+    ``extra`` names further columns of ``costs`` to put at the end.
+    """
     added = costs.select(
-        *QUERY_KEY, *COST_COLUMNS, "execution_start_time", "ran_on_warehouse", "currency"
+        *QUERY_KEY, *COST_COLUMNS, "execution_start_time", "ran_on_warehouse", "currency", *extra
     )
     return queries.join(added, list(QUERY_KEY)).selectExpr(
-        *(f"{CONVERSIONS.get(name, name)} AS {name}" for name in ENRICHED_SCHEMA.names)
+        *(f"{CONVERSIONS.get(name, name)} AS {name}" for name in ENRICHED_SCHEMA.names), *extra
     )

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.numbers import at_least, sum_or_zero
 from costlens.functions.times import hour_number, is_on_the_hour, utc_date
+from costlens.operators.joins import broadcast_if_small
 from costlens.plans.prices import daily_rates, is_service, prices_of
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, WAREHOUSE_KEY
 from costlens.sources.tables import read_metering
 
 
 def metering_horizons(metering: DataFrame) -> DataFrame:
-    """The ``horizon`` of each account: the end of its last metered hour."""
-    return metering.groupBy(ACCOUNT).agg(F.max("end_time").alias("horizon"))
+    """The ``horizon`` of each account, the end of its last metered hour, ready to be looked up."""
+    return broadcast_if_small(metering.groupBy(ACCOUNT).agg(F.max("end_time").alias("horizon")))
 
 
 def shareable_credits(metering: DataFrame) -> DataFrame:
@@ -36,6 +37,15 @@ def metered_hours(metering: DataFrame) -> DataFrame:
     )
 
 
+def warehouse_hours(metering: DataFrame) -> DataFrame:
+    """``compute_credits`` per known warehouse and the ``hour`` that its metering rows start in."""
+    return (
+        metering.where(F.col("warehouse_id").isNotNull())
+        .groupBy(*WAREHOUSE_KEY, hour_number("start_time").alias("hour"))
+        .agg(F.sum("credits_used_compute").alias("compute_credits"))
+    )
+
+
 def warehouse_days(metering: DataFrame) -> DataFrame:
     """``compute_credits`` per warehouse and metered date, with unknown credits as 0."""
     return metering.groupBy(*WAREHOUSE_KEY, utc_date("start_time").alias("date")).agg(
@@ -98,6 +108,7 @@ def billing_days(metering: DataFrame, prices: DataFrame, config: CostingConfig)
             F.col("billable_credits").alias("day_billable_credits"),
             F.col("compute").isNotNull().alias("has_compute_price"),
             F.col("compute.effective_rate").alias("compute_rate"),
+            F.col("compute.currency").alias("compute_currency"),
             F.col("latest").isNotNull().alias("has_cloud_price"),
             F.coalesce("cloud.effective_rate", "latest.effective_rate").alias("cloud_rate"),
             F.coalesce("cloud.currency", "latest.currency").alias("currency"),

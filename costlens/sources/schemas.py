@@ -15,7 +15,7 @@ QUERY_KEY = (ACCOUNT, "query_id")
 WAREHOUSE_KEY = (ACCOUNT, "warehouse_id")
 ACCOUNT_DAY = (ACCOUNT, "date")
 
-STRING, LONG, DOUBLE = T.StringType(), T.LongType(), T.DoubleType()
+STRING, INTEGER, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 BOOLEAN, DATE, TIMESTAMP = T.BooleanType(), T.DateType(), T.TimestampType()
 
 
@@ -54,33 +54,40 @@ class InputTable:
     schema: T.StructType
     optional: tuple[str, ...] = ()
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the declared columns and types.
+    def check(self, schema: T.StructType) -> None:
+        """Make sure that rows of ``schema`` can serve as this table.
 
         Exports differ in harmless ways, so names may be in any case, numbers in any type that
-        fits, and timestamps without a zone, which are taken as UTC. A missing optional column
-        becomes null.
+        fits, and timestamps without a zone, which are taken as UTC.
 
         Raises:
             SchemaError: naming every column that is missing or unusable.
         """
-        found = {field.name.lower(): field for field in rows.schema}
-        problems, converted = [], {}
+        found = {field.name.lower(): field.dataType for field in schema}
+        problems = []
         for declared in self.schema:
-            field = found.get(declared.name)
-            if field is None and declared.name in self.optional:
-                converted[declared.name] = F.lit(None).cast(declared.dataType)
-            elif field is None:
+            kind = found.get(declared.name)
+            if kind is None and declared.name not in self.optional:
                 problems.append(f'required column "{declared.name}" is missing')
-            elif not _converts(field.dataType, declared.dataType):
+            elif kind is not None and not _converts(kind, declared.dataType):
                 problems.append(
-                    f'column "{declared.name}" is {field.dataType.simpleString()}, '
+                    f'column "{declared.name}" is {kind.simpleString()}, '
                     f"not {declared.dataType.simpleString()}"
                 )
-            elif (field.name, field.dataType) != (declared.name, declared.dataType):
-                converted[declared.name] = _convert(field, declared)
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The checked ``rows`` in the declared schema; a missing optional column is null."""
+        self.check(rows.schema)
+        found = {field.name.lower(): field for field in rows.schema}
+        converted = {}
+        for declared in self.schema:
+            field = found.get(declared.name)
+            if field is None:
+                converted[declared.name] = F.lit(None).cast(declared.dataType)
+            elif (field.name, field.dataType) != (declared.name, declared.dataType):
+                converted[declared.name] = _convert(field, declared)
         return (rows.withColumns(converted) if converted else rows).selectExpr(*self.schema.names)
 
 
