@@ -103,7 +103,7 @@ class Costing:
     @property
     def horizons(self) -> DataFrame:
         """The end of each account's last metered hour."""
-        return self.billing_days.select(ACCOUNT, "horizon").distinct()
+        return self.billing_days.where("is_last_day").select(ACCOUNT, "horizon")
 
     def among(self, queries: Column) -> Costing:
         """The costing in which only the history rows that satisfy ``queries`` take part."""
@@ -128,7 +128,7 @@ class Costing:
     def with_billing_day(self, rows: DataFrame) -> DataFrame:
         """Add the ``date`` of each row's ``start_time``, with that day's prices and totals."""
         dated = rows.withColumn("date", utc_date("start_time"))
-        return lookup(dated, self.billing_days.drop("horizon"), ACCOUNT_DAY)
+        return lookup(dated, self.billing_days.drop("horizon", "is_last_day"), ACCOUNT_DAY)
 
     def assess(self, *columns: str, **derived: Column) -> DataFrame:
         """Every query once, with its costs where ``uncosted_reason`` is null.

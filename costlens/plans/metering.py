@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.numbers import at_least, sum_or_zero
 from costlens.functions.times import hour_number, is_on_the_hour, utc_date
-from costlens.operators.joins import broadcast_if_small
+from costlens.operators.joins import broadcast_if_small, stack
 from costlens.plans.prices import daily_rates, is_service, prices_of
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, WAREHOUSE_KEY
 from costlens.sources.tables import read_metering
@@ -86,32 +86,32 @@ def billing_days(metering: DataFrame, prices: DataFrame, config: CostingConfig)
     without a cloud-services rate or currency takes it from the account's latest such price.
     """
     price = F.struct("date", "effective_rate", "currency")
-    priced = prices.groupBy(*ACCOUNT_DAY).agg(
-        F.max(F.when(is_service(config.compute), price)).alias("compute"),
-        F.max(F.when(is_service(config.cloud_services), price)).alias("cloud"),
-    )
-    account = Window.partitionBy(ACCOUNT)
+    priced = prices.select(
+        *ACCOUNT_DAY,
+        F.when(is_service(config.compute), price).alias("compute"),
+        F.when(is_service(config.cloud_services), price).alias("cloud"),
+    ).dropna("all", subset=["compute", "cloud"])
+    # Each of these has one value per day at most, so grouping the stacked rows is an outer join.
+    facts = ("compute", "cloud", "cloud_services_credits", "billable_credits", "metered_through")
     return (
-        daily_credits(metering, config)
-        .join(priced, list(ACCOUNT_DAY), "full")
-        .withColumns(
-            {
-                "latest": F.max("cloud").over(account),
-                "horizon": F.max("metered_through").over(account),
-            }
-        )
-        .select(
+        stack([priced, daily_credits(metering, config)])
+        .repartition(ACCOUNT)
+        .groupBy(*ACCOUNT_DAY)
+        .agg(*(F.max(name).alias(name) for name in facts))
+        .selectExpr("*", f"max(cloud) OVER (PARTITION BY {ACCOUNT}) AS latest")
+        .selectExpr(
             *ACCOUNT_DAY,
-            "horizon",
-            F.col("metered_through").isNotNull().alias("is_metered_day"),
-            F.col("cloud_services_credits").alias("day_cloud_credits"),
-            F.col("billable_credits").alias("day_billable_credits"),
-            F.col("compute").isNotNull().alias("has_compute_price"),
-            F.col("compute.effective_rate").alias("compute_rate"),
-            F.col("compute.currency").alias("compute_currency"),
-            F.col("latest").isNotNull().alias("has_cloud_price"),
-            F.coalesce("cloud.effective_rate", "latest.effective_rate").alias("cloud_rate"),
-            F.coalesce("cloud.currency", "latest.currency").alias("currency"),
+            f"max(metered_through) OVER (PARTITION BY {ACCOUNT}) AS horizon",
+            f"date = max(date) OVER (PARTITION BY {ACCOUNT}) AS is_last_day",
+            "metered_through IS NOT NULL AS is_metered_day",
+            "cloud_services_credits AS day_cloud_credits",
+            "billable_credits AS day_billable_credits",
+            "compute IS NOT NULL AS has_compute_price",
+            "compute.effective_rate AS compute_rate",
+            "compute.currency AS compute_currency",
+            "latest IS NOT NULL AS has_cloud_price",
+            "coalesce(cloud.effective_rate, latest.effective_rate) AS cloud_rate",
+            "coalesce(cloud.currency, latest.currency) AS currency",
         )
     )
 

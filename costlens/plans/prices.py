@@ -50,33 +50,48 @@ def daily_balances(balances: DataFrame, config: CostingConfig) -> DataFrame:
     )
 
 
-def published_prices(
-    rate_sheet: DataFrame, balances: DataFrame, config: CostingConfig
-) -> DataFrame:
+def _balance_facts(balances: DataFrame, config: CostingConfig) -> Column:
+    """All that prices take from the balance, as one subquery that Spark runs once.
+
+    It has the ``first_date``, the ``latest_state``, and the known ``states``, one per calendar day.
+    """
+    state = F.col("is_in_overage")
+    facts = F.struct(
+        F.min("date").alias("first_date"),
+        F.max_by(state, "date").alias("latest_state"),
+        F.map_from_entries(F.collect_list(F.struct("date", state))).alias("states"),
+    )
+    return daily_balances(balances, config).agg(facts).scalar()
+
+
+def _published_prices(rate_sheet: DataFrame, balance: Column, config: CostingConfig) -> DataFrame:
     """One published price per account, usage type and day, from ``range_start`` on.
 
     An account's range starts when both its prices and the balance are known. Of several prices for
     one day the highest counts.
     """
-    first_balance = _known_on(balances, config).agg(F.min("date")).scalar()
     first_price = F.min("date").over(Window.partitionBy(ACCOUNT))
-    range_start = F.greatest(first_price, first_balance, F.lit(config.calendar_start))
+    range_start = F.greatest(first_price, balance["first_date"], F.lit(config.calendar_start))
     return (
         _known_on(rate_sheet, config)
         .groupBy(*_SERIES, "date")
         .agg(F.max(F.struct("effective_rate", "service_type", "currency")).alias("price"))
         .select(*_SERIES, "date", "price.*", range_start.alias("range_start"))
-        .where(F.col("date") >= F.col("range_start"))
+        .where("date >= range_start")
     )
 
 
-def filled_prices(rate_sheet: DataFrame, balances: DataFrame, config: CostingConfig) -> DataFrame:
-    """Every price series for every day of its range; ``rate_date`` is where the rate came from."""
-    published = published_prices(rate_sheet, balances, config).withColumn(
+def _fill(rate_sheet: DataFrame, balance: Column, config: CostingConfig) -> DataFrame:
+    published = _published_prices(rate_sheet, balance, config).withColumn(
         "rate_date", F.when(F.col("effective_rate").isNotNull(), F.col("date"))
     )
     complete = fill_nulls(published, _SERIES, "date", [*PRICE_FIELDS, "rate_date"])
-    daily = fill_gaps(complete, _SERIES, "date", F.col("range_start"), F.lit(config.as_of))
+    return fill_gaps(complete, _SERIES, "date", F.col("range_start"), F.lit(config.as_of))
+
+
+def filled_prices(rate_sheet: DataFrame, balances: DataFrame, config: CostingConfig) -> DataFrame:
+    """Every price series for every day of its range; ``rate_date`` is where the rate came from."""
+    daily = _fill(rate_sheet, _balance_facts(balances, config), config)
     return daily.select(*ACCOUNT_DAY, "usage_type", *PRICE_FIELDS, "rate_date")
 
 
@@ -87,21 +102,16 @@ def candidate_prices(
 
     A day without a usable balance takes the state of the latest balance, not of the day before.
     """
-    states = daily_balances(balances, config).select("date", "is_in_overage")
-    latest_state = states.agg(F.max_by("is_in_overage", "date")).scalar()
-    in_overage = F.coalesce("is_in_overage", latest_state, F.lit(False))
+    balance = _balance_facts(balances, config)
+    in_overage = F.coalesce(balance["states"][F.col("date")], balance["latest_state"], F.lit(False))
     is_overage_rate = F.col("usage_type").startswith(config.overage_prefix)
-    return (
-        filled_prices(rate_sheet, balances, config)
-        .join(states, "date", "left")
-        .select(
-            *ACCOUNT_DAY,
-            "usage_type",
-            F.replace("usage_type", F.lit(config.overage_prefix)).alias("base_usage_type"),
-            *PRICE_FIELDS,
-            is_overage_rate.alias("is_overage_rate"),
-            (is_overage_rate == in_overage).alias("match_balance"),
-        )
+    return _fill(rate_sheet, balance, config).select(
+        *ACCOUNT_DAY,
+        "usage_type",
+        F.replace("usage_type", F.lit(config.overage_prefix)).alias("base_usage_type"),
+        *PRICE_FIELDS,
+        is_overage_rate.alias("is_overage_rate"),
+        (is_overage_rate == in_overage).alias("match_balance"),
     )
 
 
