@@ -1,9 +1,26 @@
 """Per-query cost attribution for metered SQL warehouses, on Spark."""
 
 from costlens.config import CostingConfig
+from costlens.loads.accounts import load_accounts
+from costlens.loads.incremental import load_increment
+from costlens.loads.restate import backfill, upsert
+from costlens.loads.store import CostStore
 from costlens.plans.costing import Costing
 from costlens.session import build_session
+from costlens.sources.accounts import HistorySources
 from costlens.sources.schemas import SchemaError
 from costlens.sources.tables import BillingInputs
 
-__all__ = ["BillingInputs", "Costing", "CostingConfig", "SchemaError", "build_session"]
+__all__ = [
+    "BillingInputs",
+    "CostStore",
+    "Costing",
+    "CostingConfig",
+    "HistorySources",
+    "SchemaError",
+    "backfill",
+    "build_session",
+    "load_accounts",
+    "load_increment",
+    "upsert",
+]

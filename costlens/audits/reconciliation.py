@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.numbers import divide_or_zero, sum_or_zero, totals
+from costlens.functions.numbers import divide_or_zero, totals
 from costlens.functions.times import hour_date, hour_start, utc_date
 from costlens.operators.joins import lookup, stack
 from costlens.plans.allocation import metered_slices
@@ -22,7 +22,8 @@ def trace_hours(costing: Costing) -> DataFrame:
     day cannot be billed, or ``idle_credits`` if no run time falls into the hour.
     """
     is_costed = unbillable_day_reason().isNull()
-    used = costing.with_billing_day(costing.slices()).select(
+    slices = costing.among(F.col("warehouse_id").isNotNull()).slices()
+    used = costing.with_billing_day(slices).select(
         *WAREHOUSE_KEY,
         hour_start(F.col("hour")).alias("hour_start"),
         is_costed.cast("long").alias("costed_queries"),

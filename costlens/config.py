@@ -31,6 +31,7 @@ class CostingConfig:
         cloud_services: Labels of the cloud-services price.
         database_suffix: An account's history database is its locator plus this suffix.
         log_time_zone: Zone of the wall-clock times in the failure log.
+        holdout_days: Models do not learn from this many days before ``as_of``, but predict them.
     """
 
     as_of: date
@@ -42,6 +43,7 @@ class CostingConfig:
     cloud_services: Service = Service("CLOUD_SERVICES", "cloud services")
     database_suffix: str = "_OPSDBA"
     log_time_zone: str = "Asia/Kolkata"
+    holdout_days: int = 15
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:
@@ -54,6 +56,11 @@ class CostingConfig:
         """The first day whose run time is still charged."""
         return self.as_of - timedelta(days=self.lookback_days - 1)
 
+    @property
+    def training_end(self) -> date:
+        """Models learn from the queries that started before this day."""
+        return self.as_of - timedelta(days=self.holdout_days)
+
     def on(self, as_of: date) -> CostingConfig:
         """The same rules for another date."""
         return replace(self, as_of=as_of)
@@ -61,5 +68,3 @@ class CostingConfig:
 
 # What a report uses when it is called without a configuration.
 DEFAULT_CONFIG = CostingConfig(as_of=date(2024, 3, 1))
-# Models learn from the queries before this date, which leaves two weeks to check them on.
-DEFAULT_TRAINING_END = date(2024, 2, 15)

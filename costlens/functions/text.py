@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 # Repeated groups are possessive: Java then loops instead of recursing, whatever the text's length.
 _STRING_OR_COMMENT = r"(?s)(')(?:[^']++|'')*+'?|--[^\n]*+|/\*.*?(?:\*/|\z)"
-_NUMBER = r"(?<![a-z0-9_.])[0-9][a-z0-9_.]*+"
+_NUMBER = r"[0-9](?<![a-z0-9_.][0-9])[a-z0-9_.]*+"
+_UNTIDY_SPACE = r"[\t-\r]\s*+| \s++"
 _PLACEHOLDER_LIST = r"\?(?: ?, ?\?)++"
 _TABLE_NAME = r"([a-z0-9_]++\.[a-z0-9_]++\.[a-z0-9_]++)(?![^ ])"
 
@@ -36,7 +37,7 @@ def statement_pattern(text: Column | str) -> Column:
     marked = F.regexp_replace(ascii_lower(text), _STRING_OR_COMMENT, "'$1;")
     stripped = F.replace(F.replace(marked, F.lit("'';"), F.lit("?")), F.lit("';"), F.lit(" "))
     masked = F.regexp_replace(stripped, _NUMBER, "?")
-    spaced = F.trim(F.regexp_replace(masked, r"\s++", " "))
+    spaced = F.trim(F.regexp_replace(masked, _UNTIDY_SPACE, " "))
     return F.regexp_replace(spaced, _PLACEHOLDER_LIST, "?")
 
 
@@ -54,13 +55,13 @@ def read_tables(pattern: Column | str) -> Column:
 
 def tagged_team(tag: Column | str) -> Column:
     """The trimmed, lower-cased top-level ``team`` string of a JSON tag; null for any other tag."""
-    # The JSON reader ignores whatever follows the first value. Reading the tag as the first of
-    # two array elements makes it reject trailing text as well.
-    wrapped = F.when(
-        F.contains(tag, F.lit("}")), F.concat(F.lit("["), tag, F.lit(',{"whole":true}]'))
-    )
-    parsed = F.from_json(wrapped, "array<struct<team: variant, whole: boolean>>", _STRICT_JSON)
+    # The JSON reader ignores whatever follows the first value. So the tag is read as the first of
+    # two array elements, and is whole only if the second is the seal that was put after it.
+    seal = F.xxhash64(tag).cast("string")
+    sealed = F.concat(F.lit("["), tag, F.lit(',{"seal":'), seal, F.lit("}]"))
+    candidate = F.when(F.contains(tag, F.lit("}")), sealed)
+    parsed = F.from_json(candidate, "array<struct<team: variant, seal: string>>", _STRICT_JSON)
     member = F.get(parsed, 0)["team"]
-    is_whole = (F.array_size(parsed) == 2) & F.get(parsed, 1)["whole"]
+    is_whole = F.get(parsed, 1)["seal"] == seal
     team = F.when(is_whole & (F.schema_of_variant(member) == "STRING"), member.cast("string"))
     return F.nullif(F.lower(F.trim(team)), F.lit(""))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
@@ -21,6 +21,31 @@ from costlens.sources.tables import read_metering
 _WEEK = 7
 
 
+def _weekday_totals(metering: DataFrame, first_day: date, recent_days: int) -> DataFrame:
+    """One row per warehouse seen before ``first_day``, with an array element per forecast day.
+
+    ``recent`` has its credits on that weekday in the ``days_seen``, ``actual`` those on that day.
+    """
+    offset, credits = F.date_diff("date", F.lit(first_day)), F.col("compute_credits")
+
+    def per_weekday(amount: Column) -> Column:
+        weekday = F.pmod(offset, _WEEK)
+        return F.array(*(sum_or_zero(F.when(weekday == n, amount)) for n in range(_WEEK)))
+
+    recent = F.when(offset.between(-recent_days, -1), at_least(credits, 0.0))
+    return (
+        warehouse_days(metering.where(F.col("warehouse_id").isNotNull()))
+        .groupBy(*WAREHOUSE_KEY)
+        .agg(
+            F.least(-F.min(offset), F.lit(recent_days)).alias("days_seen"),
+            sum_or_zero(recent).alias("recent_total"),
+            per_weekday(recent).alias("recent"),
+            per_weekday(F.when(offset.between(0, _WEEK - 1), credits)).alias("actual"),
+        )
+        .where(F.col("days_seen") > 0)
+    )
+
+
 def forecast_week(
     metering: DataFrame, first_day: date, recent_weeks: int = 8, prior_weeks: float = 12.0
 ) -> DataFrame:
@@ -32,33 +57,20 @@ def forecast_week(
         recent_weeks: How far back to learn from.
         prior_weeks: How many weeks of a warehouse's own data the common rhythm is worth.
     """
-    offset, credits = F.date_diff("date", F.lit(first_day)), F.col("compute_credits")
-    days = warehouse_days(metering.where(F.col("warehouse_id").isNotNull()))
-    recent = F.when(offset.between(-_WEEK * recent_weeks, -1), at_least(credits, 0.0))
-    by_weekday = [sum_or_zero(F.when(F.pmod(offset, _WEEK) == n, recent)) for n in range(_WEEK)]
-    shares = [F.zeroifnull(F.try_divide(weekday, F.sum(recent))) for weekday in by_weekday]
-    rhythm = days.agg(F.array(*shares)).scalar()
+    warehouses = _weekday_totals(metering, first_day, _WEEK * recent_weeks)
+    shares = (F.try_divide(F.sum(F.get("recent", n)), F.sum("recent_total")) for n in range(_WEEK))
+    rhythm = warehouses.agg(F.array(*map(F.zeroifnull, shares))).scalar()
 
     ahead, days_seen = F.col("ahead"), F.col("days_seen")
+    weekly_level = F.col("recent_total") / F.greatest(days_seen / _WEEK, F.lit(1))
+    prior = weekly_level * F.get(rhythm, ahead)
     times_seen = F.floor((days_seen + ahead) / _WEEK)
-    expected = F.col("recent") / F.greatest(days_seen / _WEEK, F.lit(1)) * F.get(rhythm, ahead)
-    forecast = (F.col("own") + expected * prior_weeks) / (times_seen + prior_weeks)
-    return (
-        days.groupBy(*WAREHOUSE_KEY)
-        .agg(
-            F.least(-F.min(offset), F.lit(_WEEK * recent_weeks)).alias("days_seen"),
-            sum_or_zero(recent).alias("recent"),
-            F.array(*by_weekday).alias("by_weekday"),
-            F.array(*(sum_or_zero(F.when(offset == n, credits)) for n in range(_WEEK))).alias("met"),
-        )
-        .where(days_seen > 0)
-        .select("*", F.posexplode("by_weekday").alias("ahead", "own"))
-        .select(
-            *WAREHOUSE_KEY,
-            F.date_add(F.lit(first_day), ahead).alias("date"),
-            F.get("met", ahead).alias("actual_credits"),
-            forecast.alias("forecast_credits"),
-        )
+    forecast = (F.col("own") + prior * prior_weeks) / (times_seen + prior_weeks)
+    return warehouses.select("*", F.posexplode("recent").alias("ahead", "own")).select(
+        *WAREHOUSE_KEY,
+        F.date_add(F.lit(first_day), ahead).alias("date"),
+        F.get("actual", ahead).alias("actual_credits"),
+        forecast.alias("forecast_credits"),
     )
 
 

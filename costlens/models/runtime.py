@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.config import DEFAULT_TRAINING_END
+from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import has_succeeded, ran_on_warehouse, size_step
 from costlens.functions.numbers import clamp, log_size
 from costlens.functions.times import DAY_MS, instant
@@ -75,9 +75,8 @@ def _examples(history: DataFrame) -> DataFrame:
 def expected_runtimes(history: DataFrame, training_end: date) -> DataFrame:
     """``expected_ms`` of the queries from ``training_end`` on, learnt from those before it."""
     is_past = F.col("start_time") < instant(training_end)
-    training = checkpoint(
-        _examples(history.where(is_past)).select("features", F.log1p("execution_time").alias("label"))
-    )
+    label = F.log1p("execution_time").alias("label")
+    training = checkpoint(_examples(history.where(is_past)).select("features", label))
     recent = _examples(history.where(~is_past))
     if training.isEmpty():
         predicted = recent.withColumn("prediction", F.lit(0.0))
@@ -88,7 +87,7 @@ def expected_runtimes(history: DataFrame, training_end: date) -> DataFrame:
 
 
 def runtime_model(
-    spark: SparkSession, data_dir: str, training_end: date = DEFAULT_TRAINING_END
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Predict the run time of recent queries from their work, to spot those that ran too long."""
-    return expected_runtimes(read_history(spark, data_dir), training_end)
+    return expected_runtimes(read_history(spark, data_dir), config.training_end)

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.config import DEFAULT_TRAINING_END
+from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.text import tagged_team
 from costlens.functions.times import instant
 from costlens.operators.joins import lookup
@@ -45,7 +45,7 @@ def _with_clues(contexts: DataFrame) -> DataFrame:
 
 
 def learn_rules(tagged: DataFrame) -> DataFrame:
-    """For each ``clue`` among the ``tagged`` queries, its commonest ``team`` and ``reliability``."""
+    """Each ``clue`` of the ``tagged`` queries with its commonest ``team`` and ``reliability``."""
     votes = (
         _with_clues(tagged.groupBy(*CONTEXT, "tagged_team").count())
         .groupBy("clue", "tagged_team")
@@ -84,10 +84,10 @@ def predict_teams(history: DataFrame, training_end: date) -> DataFrame:
 
 
 def untagged_team_prediction(
-    spark: SparkSession, data_dir: str, training_end: date = DEFAULT_TRAINING_END
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Name a team for queries without one, so that untagged cost can be charged too.
 
     Later tagged queries are predicted as well, which shows how far the guesses can be trusted.
     """
-    return predict_teams(read_history(spark, data_dir), training_end)
+    return predict_teams(read_history(spark, data_dir), config.training_end)

@@ -62,10 +62,12 @@ def learn_centres(features: DataFrame, count: int) -> list[list[float]]:
         *(F.avg(name).alias(mean) for name, mean in zip(FEATURES, means, strict=True)),
     )
     points = VectorAssembler(inputCols=means, outputCol="features").transform(checkpoint(cells))
-    if points.isEmpty():
-        return []
-    model = KMeans(k=count, weightCol="weight", seed=_SEED, tol=0.01).fit(points)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    first_cells = points.select(means).take(count + 1)
+    if len(first_cells) <= count:
+        return sorted(map(list, first_cells))
+    # Fitting fails if seeding finds too few centres, and a step may add no more than one.
+    kmeans = KMeans(k=count, initSteps=count - 1, weightCol="weight", seed=_SEED, tol=0.01)
+    return sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())
 
 
 def _distance(centre: Sequence[float]) -> Column:

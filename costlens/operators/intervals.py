@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.times import HOUR_MS
@@ -55,11 +55,6 @@ def slice_edges(slices: DataFrame) -> DataFrame:
     )
 
 
-def hour_sweep(keys: Sequence[str]) -> WindowSpec:
-    """The instants of one key and hour in order, as :func:`concurrency` leaves them."""
-    return Window.partitionBy(*keys, "hour").orderBy("at_ms")
-
-
 def at_start(value: Column) -> Column:
     """``value`` on a slice's starting edge only, so that an aggregate sees each slice once."""
     return F.when(F.col("edge") == 1, value)
@@ -77,7 +72,7 @@ def concurrency(
     Each hour is swept on its own, after the edges of one millisecond have been added up, so a task
     sorts at most 3,600,001 rows per key and hour however many slices there are.
     """
-    sweep = hour_sweep(keys)
+    sweep = Window.partitionBy(*keys, "hour").orderBy("at_ms")
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     change = F.col("edge") if weight is None else F.col("edge") * weight
     offset = F.col("at_ms") - F.col("hour") * HOUR_MS

@@ -30,14 +30,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Null-safe keys also shape the plan. They never line up with the partitioning of the aggregate
     that made ``table``, so both sides get a fresh shuffle, which is the only kind that adaptive
-    execution splits when a key is hot. And they imply no ``IS NOT NULL`` filter, which would make
-    two uses of one subplan differ and run it twice.
+    execution splits when a key is hot.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The same ``rows``, for a plan that reads them twice, such as a join to their own totals.
+
+    Spark runs a shuffle once only if both its uses are identical, and a filter pushed into one of
+    them makes it scan and shuffle everything again. No filter is pushed through a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name, with nulls where a part lacks a column."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -39,8 +39,8 @@ def running_sum(value: Column) -> ChunkedFunction:
     return ChunkedFunction(
         summarise=lambda _: F.sum(value),
         carry=lambda part, chunks: F.sum(part).over(chunks.rowsBetween(_START, -1)),
-        apply=lambda before, rows: (
-            F.sum(value).over(rows.rowsBetween(_START, 0)) + F.coalesce(before, F.lit(0))
+        apply=lambda before, rows: F.coalesce(
+            F.sum(value).over(rows.rowsBetween(_START, 0)) + F.zeroifnull(before), before
         ),
     )
 

@@ -14,7 +14,7 @@ from costlens.functions.history import execution_start, is_finished, ran_on_ware
 from costlens.functions.numbers import divide_or_zero
 from costlens.functions.times import HOUR_MS, add_micros, hour_number, hour_start, instant
 from costlens.operators.intervals import cut_into_hours, overlap_ms
-from costlens.operators.joins import lookup, stack
+from costlens.operators.joins import lookup, shared, stack
 from costlens.operators.series import steps_between
 from costlens.plans.metering import metered_hours, metering_horizons, shareable_credits
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, WAREHOUSE_KEY
@@ -32,7 +32,7 @@ def has_ended(config: CostingConfig) -> Column:
 
 def timed_queries(history: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """One row per query, saying where and when it ran, with ``columns`` and ``derived`` ones."""
-    return distinct_queries(
+    queries = distinct_queries(
         history,
         "warehouse_id",
         "start_time",
@@ -42,6 +42,7 @@ def timed_queries(history: DataFrame, *columns: str, **derived: Column) -> DataF
         ran_on_warehouse=ran_on_warehouse(),
         **derived,
     )
+    return shared(queries)
 
 
 def with_hold_reason(queries: DataFrame, horizons: DataFrame, config: CostingConfig) -> DataFrame:

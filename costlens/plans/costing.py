@@ -190,3 +190,10 @@ def query_history_enriched(
 ) -> DataFrame:
     """Return the history with each query's costs, volumes in GiB and durations in seconds."""
     return Costing.read(spark, data_dir, config).enriched()
+
+
+def enriched_by_start_time(
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Return the enriched history in order of submission, which takes one more shuffle."""
+    return query_history_enriched(spark, data_dir, config).orderBy("start_time", *QUERY_KEY)

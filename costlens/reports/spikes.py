@@ -2,9 +2,9 @@
 
 A trait is one value of one dimension, such as a user, and a cause is a combination of traits. Its
 excess is what its queries cost on the day beyond their mean on the ordinary days before. Causes are
-picked one at a time, by their excess weighted with the part of their cost that is excess, so a
-broad one wins only if no narrow one explains nearly as much. Each pick takes its queries out of the
-running, so a day's causes never overlap.
+picked one at a time, by their share of the jump less a penalty for their share of the usual cost,
+because a trait that all queries have covers the whole jump yet tells nothing. Each pick takes its
+queries out of the running, so a day's causes never overlap.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from costlens.sources.schemas import ACCOUNT, LONG, STRING
 DIMENSIONS = {"warehouse_id": LONG, "user_name": STRING, "query_tag": STRING, "pattern": STRING}
 _LEDGER = (ACCOUNT, "currency")
 _DAY = (*_LEDGER, "date")
+_SPIKE = (*_DAY, "day_cost", "usual_day_cost")
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class SpikePolicy:
         min_deviations: ... and lies more than this many median deviations above it.
         min_share: A cause explains at least this share of the jump, and each of its traits carries
             at least this share of the day's cost.
+        breadth_penalty: At 0.8, a cause that covers everything ranks like a new one that explains
+            a fifth of the jump, so it is named only when the jump is spread that thinly.
         max_causes: The most causes to name for a day.
     """
 
@@ -49,6 +52,7 @@ class SpikePolicy:
     min_ratio: float = 2.0
     min_deviations: float = 4.0
     min_share: float = 0.05
+    breadth_penalty: float = 0.8
     max_causes: int = 3
 
 
@@ -85,9 +89,8 @@ def _find_spikes(cells: DataFrame, policy: SpikePolicy) -> DataFrame:
                 "usual_day_cost": F.avg(F.when(~is_spike, cost)).over(before),
             }
         )
-        .withColumn("jump", cost - F.col("usual_day_cost"))
-        .where(is_spike & (F.col("jump") > TOLERANCE))
-        .select(*_DAY, "day_cost", "usual_day_cost", "jump", "turnover", "ordinary_days")
+        .where(is_spike & (cost - F.col("usual_day_cost") > TOLERANCE))
+        .select(*_SPIKE, "turnover", "ordinary_days")
     )
 
 
@@ -107,8 +110,7 @@ def _compare_with_usual(cells: DataFrame, spikes: DataFrame, policy: SpikePolicy
         .agg(F.collect_list("trait_id").alias("large"))
     )
     comparisons = lookup(large, spikes, _DAY, "inner").select(
-        *_DAY,
-        "jump",
+        *_SPIKE,
         "large",
         F.size("ordinary_days").alias("days"),
         F.explode(F.array_append("ordinary_days", F.col("date"))).alias("spent_on"),
@@ -118,7 +120,7 @@ def _compare_with_usual(cells: DataFrame, spikes: DataFrame, policy: SpikePolicy
     spending = cells.withColumnRenamed("date", "spent_on")
     return (
         lookup(spending, comparisons, [*_LEDGER, "spent_on"], "inner")
-        .groupBy(*_DAY, "jump", traits.alias("traits"))
+        .groupBy(*_SPIKE, traits.alias("traits"))
         .agg(
             sum_or_zero(F.when(on_the_day, cost)).alias("cost"),
             sum_or_zero(F.when(~on_the_day, cost / F.col("days"))).alias("usual_cost"),
@@ -130,16 +132,18 @@ def _best_causes(unexplained: DataFrame, policy: SpikePolicy) -> DataFrame:
     """The best ``cause`` of each spike, among all combinations of the traits that occur."""
     subsets = steps_between(F.lit(1), F.expr("shiftleft(1, size(traits)) - 1"))
     cause = F.filter("traits", lambda _, index: F.getbit("subset", index) == 1)
-    excess = F.col("excess_cost")
+    share, jump = F.col("share_of_jump"), F.col("day_cost") - F.col("usual_day_cost")
     candidates = (
         unexplained.withColumn("subset", subsets)
-        .groupBy(*_DAY, "jump", cause.alias("cause"))
+        .groupBy(*_SPIKE, cause.alias("cause"))
         .agg(*totals("cost", "usual_cost"))
         .withColumn("excess_cost", F.col("cost") - F.col("usual_cost"))
-        .where(excess >= F.col("jump") * policy.min_share)
+        .withColumn("share_of_jump", F.col("excess_cost") / jump)
+        .where(share >= policy.min_share)
     )
-    score = comparable(excess * F.try_divide(excess, F.col("cost")))
-    return first_row(candidates, _DAY, [score.desc(), F.size("cause").desc(), "cause"]).drop("jump")
+    breadth = F.zeroifnull(F.try_divide("usual_cost", "usual_day_cost"))
+    score = comparable(share - breadth * policy.breadth_penalty)
+    return first_row(candidates, _DAY, [score.desc(), F.size("cause").desc(), "cause"])
 
 
 def explain_spikes(queries: DataFrame, policy: SpikePolicy = SpikePolicy()) -> DataFrame:
@@ -166,17 +170,15 @@ def explain_spikes(queries: DataFrame, policy: SpikePolicy = SpikePolicy()) -> D
         )
 
     values = F.map_from_entries("cause")
-    return lookup(stack(picks), spikes, _DAY, "inner").select(
-        *_DAY,
-        "day_cost",
-        "usual_day_cost",
+    return stack(picks).select(
+        *_SPIKE,
         "position",
         F.array_join("cause.dimension", ", ").alias("dimensions"),
         *(values[name].cast(kind).alias(name) for name, kind in DIMENSIONS.items()),
         "cost",
         "usual_cost",
         "excess_cost",
-        (F.col("excess_cost") / F.col("jump")).alias("share_of_jump"),
+        "share_of_jump",
     )
 
 

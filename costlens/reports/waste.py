@@ -27,22 +27,18 @@ _SENT_ORDER = ("start_time", "query_id")
 def failure_totals(queries: DataFrame) -> DataFrame:
     """The cost of failed queries per error code, and its share of all the account's cost."""
     latest_message = F.max_by("error_message", F.struct("end_time", "query_id"))
+    error = (ACCOUNT, "currency", "error_code")
     return (
-        queries.groupBy(ACCOUNT, "currency", "error_code", has_failed().alias("failed"))
+        queries.groupBy(*error, has_failed().alias("failed"))
         .agg(
             F.count("*").alias("queries"),
             F.count_distinct(F.when(has_failed(), F.col("user_name"))).alias("users"),
             *totals("query_cost"),
-            latest_message.alias("message"),
-        )
-        .withColumns(
-            {
-                "cost_share": share_within("query_cost", ACCOUNT, "currency"),
-                "latest_message": F.col("message"),
-            }
+            latest_message.alias("latest_message"),
         )
+        .withColumn("cost_share", share_within("query_cost", ACCOUNT, "currency"))
         .where("failed")
-        .drop("failed", "message")
+        .select(*error, "queries", "users", "query_cost", "cost_share", "latest_message")
     )
 
 

@@ -54,6 +54,10 @@ class InputTable:
     schema: T.StructType
     optional: tuple[str, ...] = ()
 
+    def path_in(self, data_dir: str) -> str:
+        """Where the table lies in a folder of input tables, as one file or a folder of files."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def check(self, schema: T.StructType) -> None:
         """Make sure that rows of ``schema`` can serve as this table.
 

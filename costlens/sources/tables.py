@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFra
     The stored schema is checked first: forcing the declared one on the files would turn a missing
     column into nulls, and so into wrong costs instead of an error.
     """
-    return table.conform(spark.read.parquet(f"{data_dir}/{table.name}.parquet"))
+    return table.conform(spark.read.parquet(table.path_in(data_dir)))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

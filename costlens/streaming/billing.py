@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costlens.config import DEFAULT_CONFIG, CostingConfig
+from costlens.config import CostingConfig
 from costlens.functions.numbers import TOLERANCE, totals
 from costlens.functions.times import utc_month
 from costlens.plans.metering import daily_credits
@@ -54,11 +54,8 @@ class BillableCloudServices(StreamJob):
 
     output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, path: str, config: CostingConfig = DEFAULT_CONFIG
-    ) -> None:
-        super().__init__(spark, path)
-        self.config = config
+    def __init__(self, spark: SparkSession, path: str, config: CostingConfig) -> None:
+        super().__init__(spark, path, config)
         self.result = self.table("days", _DAY_SCHEMA, "date", monthly=True)
 
     def prepare(self, metering: DataFrame) -> DataFrame:
@@ -94,9 +91,13 @@ class CreditAlerts(StreamJob):
     """Keeps one alert per warehouse, month and compute quota reached; a late row can move it."""
 
     def __init__(
-        self, spark: SparkSession, path: str, quotas: Sequence[int] = DEFAULT_QUOTAS
+        self,
+        spark: SparkSession,
+        path: str,
+        config: CostingConfig,
+        quotas: Sequence[int] = DEFAULT_QUOTAS,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, config)
         self.quotas = quotas
         self.hours = self.table("hours", _HOUR_SCHEMA, "month")
         self.result = self.table("alerts", _ALERT_SCHEMA, "month")

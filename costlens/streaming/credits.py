@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.history import execution_start, ran_on_known_warehouse
+from costlens.config import CostingConfig
+from costlens.functions.history import execution_start, is_finished, ran_on_known_warehouse
 from costlens.functions.times import days_through, on_days, utc_date
 from costlens.operators.bounded import collect_bounded, latest_times, small_table
 from costlens.operators.joins import stack
-from costlens.plans.allocation import has_ended, with_charged_hours, with_compute_credits
+from costlens.plans.allocation import with_charged_hours, with_compute_credits
 from costlens.sources.schemas import (
     ACCOUNT,
     DOUBLE,
@@ -41,23 +41,29 @@ class _Extent:
     Attributes:
         first_days: For each day on which queries ended, the first day on which one of them ran.
         horizons: The end of each account's last metered hour.
+        as_of: The date before which queries had to end to be charged.
     """
 
-    first_days: dict[date, date]
-    horizons: dict[str, datetime]
+    first_days: dict[date, date] = field(default_factory=dict)
+    horizons: dict[str, datetime] = field(default_factory=dict)
+    as_of: date = date.min
 
     @classmethod
     def from_note(cls, note: Mapping[str, Any]) -> _Extent:
-        first_days, horizons = note.get("first_days", {}), note.get("horizons", {})
+        if not note:
+            return cls()
+        day = date.fromisoformat
         return cls(
-            {date.fromisoformat(end): date.fromisoformat(day) for end, day in first_days.items()},
-            {account: datetime.fromisoformat(time) for account, time in horizons.items()},
+            {day(end): day(first) for end, first in note["first_days"].items()},
+            {account: datetime.fromisoformat(time) for account, time in note["horizons"].items()},
+            day(note["as_of"]),
         )
 
     def to_note(self) -> dict[str, Any]:
         return {
-            "first_days": {str(end): str(day) for end, day in self.first_days.items()},
+            "first_days": {str(end): str(first) for end, first in self.first_days.items()},
             "horizons": {account: str(time) for account, time in self.horizons.items()},
+            "as_of": str(self.as_of),
         }
 
     def days_run(self, end_days: Iterable[date]) -> set[date]:
@@ -86,19 +92,23 @@ class _Extent:
             self.horizons[account] = max(before, horizon)
         return self.days_run(released & self.first_days.keys())
 
+    def move_to(self, as_of: date) -> set[date]:
+        """Change ``as_of``, and return the days run by the queries that ended in between."""
+        earlier, later = sorted([self.as_of, as_of])
+        self.as_of = as_of
+        return self.days_run(end for end in self.first_days if earlier <= end < later)
+
 
 class ComputeCredits(StreamJob):
     """Keeps the compute credits of every query with a metered hour, whichever stream runs ahead.
 
     A late query or metering row changes the shares of its hours. The days on which a query of those
     hours can have ended are then worked out again, from the days that their queries ran on.
+    Queries that end too late for ``as_of`` are held for a batch under a later one.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, config: CostingConfig = DEFAULT_CONFIG
-    ) -> None:
-        super().__init__(spark, path)
-        self.config = config
+    def __init__(self, spark: SparkSession, path: str, config: CostingConfig) -> None:
+        super().__init__(spark, path, config)
         self.queries = self.table("queries", _QUERY_SCHEMA, "end_time")
         self.metering = self.table("metering", METERING.schema, "start_time", monthly=True)
         self.result = self.table("credits", _CREDIT_SCHEMA, "end_time")
@@ -106,7 +116,7 @@ class ComputeCredits(StreamJob):
     def prepare(self, history: DataFrame, metering: DataFrame) -> DataFrame:
         queries = (
             history.withColumn("execution_start_time", execution_start())
-            .where(ran_on_known_warehouse() & has_ended(self.config))
+            .where(ran_on_known_warehouse() & is_finished())
             .select(*_QUERY_SCHEMA.names)
         )
         return stack([queries, metering])
@@ -119,7 +129,7 @@ class ComputeCredits(StreamJob):
         self.metering.append(batch.where(~is_query), label)
 
         extent, metering = _Extent.from_note(self.result.commit.note), self.metering.last_batch()
-        changed = extent.add_queries(self.queries.last_batch())
+        changed = extent.move_to(self.config.as_of) | extent.add_queries(self.queries.last_batch())
         changed |= extent.add_metering(metering) | self.metering.days_of(metering)
         restated = extent.end_days(changed)
         self.result.replace(restated, self._credits(extent, restated), label, **extent.to_note())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from costlens.config import CostingConfig
 from costlens.functions.times import on_days
 from costlens.operators.ranking import drop_copies
 from costlens.sinks.batch_table import BatchTable
@@ -45,9 +46,10 @@ class StreamJob(ABC):
     output_mode = "append"
     result: BatchTable
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, config: CostingConfig) -> None:
         self.spark = spark
         self.path = path
+        self.config = config
 
     def table(self, name: str, schema: StructType, dated_by: str, **layout: Any) -> BatchTable:
         """One of the job's own tables."""

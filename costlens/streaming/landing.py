@@ -17,8 +17,8 @@ from costlens.streaming.job import StreamJob, append_unseen
 class HistoryLanding(StreamJob):
     """Stores every arriving query once, with all its columns, by month and account."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, config: CostingConfig) -> None:
+        super().__init__(spark, path, config)
         self.result = self.table(
             "history", HISTORY.schema, "start_time", monthly=True, by_account=True
         )
@@ -40,7 +40,7 @@ def load_arrivals(
     queries wait in the landed table, and the load runs even when no file is new. It runs after the
     last batch, so that hourly shares do not depend on how the files were cut into batches.
     """
-    landing = HistoryLanding(store.spark, f"{store.path}/received")
+    landing = HistoryLanding(store.spark, f"{store.path}/received", config)
     landing.catch_up(history)
     inputs = BillingInputs.read(store.spark, data_dir, landing.read())
     return load_increment(inputs, store, config, seen_at=seen_at)

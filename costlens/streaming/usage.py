@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from costlens.config import CostingConfig
 from costlens.functions.numbers import totals
 from costlens.functions.times import MINUTE_MS, ONE_DAY, hour_start
 from costlens.operators.intervals import cut_into_hours
@@ -59,8 +60,8 @@ _PAUSE_MICROS = 30 * MINUTE_MS * 1000
 class HourlyRuntime(StreamJob):
     """Keeps the number and run time of the queries in each warehouse-hour, ahead of metering."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, config: CostingConfig) -> None:
+        super().__init__(spark, path, config)
         self.seen = self.table("runs", _RUN_SCHEMA, "start_time")
         self.result = self.table("hours", _HOUR_SCHEMA, "hour_start")
 
@@ -117,8 +118,8 @@ def extend_bursts(bursts: DataFrame, queries: DataFrame) -> DataFrame:
 class UserActivity(StreamJob):
     """Keeps each user's bursts of activity: queries that start at most 30 minutes apart."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, config: CostingConfig) -> None:
+        super().__init__(spark, path, config)
         self.seen = self.table("queries", _SUBMISSION_SCHEMA, "start_time")
         self.result = self.table("bursts", _BURST_SCHEMA, "last_start", monthly=True)
 

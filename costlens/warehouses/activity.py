@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 from costlens.functions.history import ran_on_known_warehouse, wait_ms
 from costlens.functions.numbers import totals
 from costlens.functions.times import HOUR_MS, hour_date, hour_start
-from costlens.operators.intervals import (
-    as_intervals,
-    at_start,
-    concurrency,
-    cut_into_hours,
-    hour_sweep,
-)
-from costlens.operators.joins import stack
+from costlens.operators.intervals import as_intervals, at_start, concurrency, cut_into_hours
+from costlens.operators.joins import shared, stack
 from costlens.plans.allocation import WAREHOUSE_HOUR
 from costlens.plans.metering import warehouse_hours
 from costlens.sources.schemas import WAREHOUSE_KEY
@@ -102,35 +96,34 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_gaps(history: DataFrame) -> DataFrame:
     """Every pause between a warehouse's runs, with the query that ended it.
 
-    Pauses inside an hour come from that hour's sweep. The others lie between the last edge of one
-    used hour and the first of the next, so only a row per hour is ordered for a whole warehouse.
+    Each hour is put in order on its own, with one row per millisecond in which runs start, which
+    also absorbs copies. Only an hour's first row has to look back to the hour used before it.
     """
-    instants = concurrency(
-        cut_into_hours(warehouse_runs(history)),
-        WAREHOUSE_KEY,
-        F.min(at_start(F.col("query_id"))).alias("next_query_id"),
+    hour = Window.partitionBy(*WAREHOUSE_HOUR)
+    earlier = hour.orderBy("slice_start").rowsBetween(Window.unboundedPreceding, -1)
+    start, idle_from = F.col("slice_start"), F.col("idle_from")
+    starts = shared(
+        cut_into_hours(run_intervals(history))
+        .groupBy(*WAREHOUSE_HOUR, start)
+        .agg(F.max("slice_end").alias("slice_end"), F.min("query_id").alias("next_query_id"))
+    ).withColumns(
+        {
+            "idle_from": F.max("slice_end").over(earlier),
+            "hour_busy_until": F.max("slice_end").over(hour),
+        }
     )
-    at_ms = F.col("at_ms")
-    fell_idle = F.lag(F.when(F.col("level") == 0, at_ms)).over(hour_sweep(WAREHOUSE_KEY))
-    inside_hours = instants.withColumn("idle_from", fell_idle)
     used_hours = Window.partitionBy(*WAREHOUSE_KEY).orderBy("hour")
-    between_hours = (
-        instants.groupBy(*WAREHOUSE_HOUR)
-        .agg(
-            F.min(at_ms).alias("at_ms"),
-            F.max(at_ms).alias("last_ms"),
-            F.min_by("next_query_id", at_ms).alias("next_query_id"),
-        )
-        .withColumn("idle_from", F.lag("last_ms").over(used_hours))
+    first_starts = starts.where(idle_from.isNull()).withColumn(
+        "idle_from", F.lag("hour_busy_until").over(used_hours)
     )
     return (
-        stack([inside_hours, between_hours])
-        .where(F.col("idle_from") < at_ms)
+        stack([starts, first_starts])
+        .where(idle_from < start)
         .select(
             *WAREHOUSE_KEY,
-            F.timestamp_millis("idle_from").alias("gap_start"),
-            F.timestamp_millis(at_ms).alias("gap_end"),
-            (at_ms - F.col("idle_from")).alias("gap_ms"),
+            F.timestamp_millis(idle_from).alias("gap_start"),
+            F.timestamp_millis(start).alias("gap_end"),
+            (start - idle_from).alias("gap_ms"),
             "next_query_id",
         )
     )

@@ -59,8 +59,8 @@ def _measure(hours: DataFrame) -> DataFrame:
 
 def _relative_credits(move: Column, cluster_ratio: Column, policy: SizingPolicy) -> Column:
     """Expected over actual credits, with the size moved by -1, 0 or 1 and the clusters scaled."""
-    idle = F.col("idle_share")
-    spilling = F.col("remote_spill_share") + F.when(move < 0, F.col("local_spill_share")).otherwise(0)
+    idle, remote = F.col("idle_share"), F.col("remote_spill_share")
+    spilling = F.when(move < 0, remote + F.col("local_spill_share")).otherwise(remote)
     run_time = spilling / policy.spill_speedup**move + (1 - spilling) / policy.speedup**move
     return 2**move * (idle * cluster_ratio + (1 - idle) * run_time)
 

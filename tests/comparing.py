@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
-from datetime import datetime
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -19,8 +21,16 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints for ``result``."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value):
-    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+    is_instant = isinstance(value, datetime) and value.tzinfo
+    return value.astimezone(UTC).replace(tzinfo=None) if is_instant else value
 
 
 def _as_table(result: DataFrame | pa.Table) -> pa.Table:
@@ -63,8 +73,21 @@ def _kinds(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, as the last digits of the others may differ."""
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+
+
 def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal column names, types and rows."""
-    result, expected = _as_table(result), _as_table(expected)
-    assert _kinds(result) == _kinds(expected), f"{_kinds(result)} != {_kinds(expected)}"
-    assert_rows(result, tuples(expected))
+    found, wanted = _in_order(_as_table(result)), _in_order(_as_table(expected))
+    assert _kinds(found) == _kinds(wanted), f"{_kinds(found)} != {_kinds(wanted)}"
+    assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, expected {wanted.num_rows}"
+    for name in found.column_names:
+        for row, same in enumerate(map(_same, _values(found[name]), _values(wanted[name]))):
+            assert same, f"{name}: {records(found.take([row]))} != {records(wanted.take([row]))}"
