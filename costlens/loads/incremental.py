@@ -106,7 +106,7 @@ def ending_after(costing: Costing, lower_bounds: Mapping[str, datetime]) -> Cost
     bounds = _bounds_table(costing.history.sparkSession, lower_bounds)
     return costing.narrowed_to(
         costing.history.where(within_days("end_time", open_days))
-        .join(bounds, ACCOUNT)
+        .join(F.broadcast(bounds), ACCOUNT)
         .where(F.col("end_time") > F.col("lower_bound"))
         .drop("lower_bound")
     )

@@ -19,7 +19,6 @@ from costlens.functions.history import execution_start
 from costlens.functions.times import ONE_DAY, days_through, instant, on_days, utc_date
 from costlens.loads.incremental import unfinished_load
 from costlens.loads.store import CostStore
-from costlens.operators.ranking import drop_copies
 from costlens.plans.costing import Costing
 from costlens.plans.enriched import COST_COLUMNS, attach_costs
 from costlens.session import checkpoint
@@ -66,8 +65,8 @@ def _merge(costing: Costing, fresh: DataFrame, stored: DataFrame, store: CostSto
     if days:
         is_rewritten = on_days("end_time", days)
         costs = compared.where(is_rewritten & ~F.col("change").eqNullSafe("removed"))
-        queries = drop_copies(costing.history.where(is_rewritten), QUERY_KEY)
-        store.enriched.replace(days, attach_costs(queries, costs, "loaded_on"), uuid.uuid4().hex)
+        rows = attach_costs(costing.history.where(is_rewritten), costs, "loaded_on")
+        store.enriched.replace(days, rows, uuid.uuid4().hex)
     return changed.groupBy(utc_date("end_time").alias("end_date")).agg(
         *(F.count_if(F.col("change") == change).alias(change) for change in CHANGES)
     )
@@ -88,7 +87,7 @@ def backfill(costing: Costing, store: CostStore, start: date, end: date) -> Data
         raise ValueError("the range must end after it starts")
     days = days_through(start, end - ONE_DAY)
     in_range = on_days("end_time", days)
-    since = min(start, costing.among(in_range).first_run_day())
+    since = min([start, *(first for first, _ in costing.among(in_range).days_run())])
     neighbours = costing.history.where(F.col("end_time") >= instant(since)).where(
         in_range | (execution_start() < instant(end))
     )

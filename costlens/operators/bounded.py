@@ -44,8 +44,14 @@ def latest_times(rows: DataFrame, key: str, timestamp: str) -> dict[str, datetim
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """``rows`` as a DataFrame whose size the planner knows and that needs no Python worker."""
+    """``rows`` as a DataFrame that is safe to broadcast and needs no Python worker.
+
+    Raises:
+        ValueError: if there are more than ``MAX_CONTROL_ROWS``.
+    """
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    if len(records) > MAX_CONTROL_ROWS:
+        raise ValueError(f"expected at most {MAX_CONTROL_ROWS} rows of {', '.join(schema.names)}")
     if not records:
         return spark.createDataFrame([], schema).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -46,6 +46,13 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def with_share(rows: DataFrame, name: str, amount: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``name``: the row's ``amount`` over the total for its ``keys``, null if that is 0."""
+    rows = shared(rows)
+    totals = rows.groupBy(*keys).agg(F.sum(amount).alias(name))
+    return lookup(rows, totals, keys).withColumn(name, F.try_divide(amount, name))
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name, with nulls where a part lacks a column."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

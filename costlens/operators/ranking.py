@@ -28,7 +28,10 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for wide rows that are identical whenever their keys are.
 
-    It moves whole rows, where ``dropDuplicates`` aggregates every column on its own, and it leaves
-    them partitioned and sorted by ``keys``, ready for a join.
+    The other columns travel as one packed value, where ``dropDuplicates`` would aggregate each of
+    them. The rows come out partitioned and sorted by ``keys``, ready for a join.
     """
-    return first_row(rows, keys, keys[-1:])
+    packed = F.expr(f"struct(* EXCEPT ({', '.join(keys)}))").alias("packed")
+    return first_row(rows.select(*keys, packed), keys, keys[-1:]).selectExpr(
+        *(name if name in keys else f"packed.{name}" for name in rows.columns)
+    )

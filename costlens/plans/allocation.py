@@ -6,13 +6,16 @@ over them. Totals are aggregated, which combines before the shuffle, and looked
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import execution_start, is_finished, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
-from costlens.functions.times import HOUR_MS, add_micros, hour_number, hour_start, instant
+from costlens.functions.times import HOUR_MS, add_micros, hour_number, hour_start, instant, utc_date
+from costlens.operators.bounded import collect_bounded
 from costlens.operators.intervals import cut_into_hours, overlap_ms
 from costlens.operators.joins import lookup, shared, stack
 from costlens.operators.series import steps_between
@@ -45,6 +48,12 @@ def timed_queries(history: DataFrame, *columns: str, **derived: Column) -> DataF
     return shared(queries)
 
 
+def days_spanned(queries: DataFrame, started: Column) -> list[tuple[date, date]]:
+    """For each day on which ``queries`` ended, the first day that one of them ran, and that day."""
+    spans = queries.groupBy(utc_date("end_time")).agg(F.min(utc_date(F.least(started, "end_time"))))
+    return [(first, last) for last, first in collect_bounded(spans)]
+
+
 def with_hold_reason(queries: DataFrame, horizons: DataFrame, config: CostingConfig) -> DataFrame:
     """Add ``hold_reason``, which says why a query cannot be costed yet and is null if it can."""
     end = F.col("end_time")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import execution_start, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
-from costlens.functions.times import instant, utc_date
+from costlens.functions.times import utc_date, within_days
 from costlens.operators.joins import broadcast_if_small, lookup
-from costlens.operators.ranking import drop_copies
 from costlens.plans.allocation import (
+    days_spanned,
     has_ended,
     query_slices,
     timed_queries,
@@ -109,16 +109,15 @@ class Costing:
         """The costing in which only the history rows that satisfy ``queries`` take part."""
         return replace(self, history=self.history.where(queries))
 
-    def first_run_day(self) -> date:
-        """The earliest day on which a warehouse began to run a query, at most ``as_of``."""
+    def days_run(self) -> list[tuple[date, date]]:
+        """The spans of days in which a warehouse ran one of the queries."""
         runs = self.history.where(has_ended(self.config) & ran_on_warehouse())
-        earliest = F.least(F.min(utc_date(execution_start())), F.lit(self.config.as_of))
-        return runs.agg(earliest).first()[0]
+        return days_spanned(runs, execution_start())
 
     def narrowed_to(self, history: DataFrame) -> Costing:
-        """The costing of a recent part of the history, which has no use for old metered hours."""
+        """The costing of a part of the history, which reads only the metered hours of its days."""
         part = replace(self, history=history)
-        is_needed = F.col("start_time") >= instant(part.first_run_day())
+        is_needed = within_days("start_time", part.days_run())
         return replace(part, metering=self.metering.where(is_needed))
 
     def slices(self) -> DataFrame:
@@ -167,8 +166,7 @@ class Costing:
         Costs are worked out on a few narrow columns. The wide rows, statements included, are
         shuffled once, by query, which serves both to drop their copies and to meet their costs.
         """
-        whole_rows = drop_copies(self.history.where(has_ended(self.config)), QUERY_KEY)
-        return attach_costs(whole_rows, self.queries())
+        return attach_costs(self.history.where(has_ended(self.config)), self.queries())
 
 
 def compute_cost(

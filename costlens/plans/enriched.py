@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from costlens.functions.numbers import GIB
+from costlens.operators.ranking import drop_copies
 from costlens.sources.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -67,11 +68,12 @@ ENRICHED_SCHEMA = struct_of(
 )
 
 
-def attach_costs(queries: DataFrame, costs: DataFrame, *extra: str) -> DataFrame:
-    """The enriched rows of those whole, distinct history rows that have a row in ``costs``.
+def attach_costs(history: DataFrame, costs: DataFrame, *extra: str) -> DataFrame:
+    """One enriched row for each query of ``history`` that has a row in ``costs``.
 
     ``extra`` names further columns of ``costs`` to put at the end.
     """
+    queries = drop_copies(history.drop("available_at"), QUERY_KEY)
     added = costs.select(
         *QUERY_KEY, *COST_COLUMNS, "execution_start_time", "ran_on_warehouse", "currency", *extra
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.numbers import share_within, totals
+from costlens.functions.numbers import totals
 from costlens.functions.text import tagged_team
 from costlens.functions.times import hour_date, utc_month
+from costlens.operators.joins import with_share
 from costlens.plans.allocation import query_slices
 from costlens.plans.costing import Costing
 from costlens.plans.metering import metering_horizons, warehouse_days
@@ -27,15 +28,12 @@ _LEVELS = {
 def charge_users(queries: DataFrame) -> DataFrame:
     """Monthly cost per user and role, with its share of the account's cost that month."""
     month = utc_month("start_time").alias("month")
-    return (
-        queries.groupBy(ACCOUNT, month, "currency", "user_name", "role_name")
-        .agg(
-            F.count("*").alias("queries"),
-            F.count_if(F.isnull("query_cost")).alias("unpriced_queries"),
-            *totals("compute_cost", "cloud_services_cost", "query_cost"),
-        )
-        .withColumn("cost_share", share_within("query_cost", ACCOUNT, "month", "currency"))
+    charges = queries.groupBy(ACCOUNT, month, "currency", "user_name", "role_name").agg(
+        F.count("*").alias("queries"),
+        F.count_if(F.isnull("query_cost")).alias("unpriced_queries"),
+        *totals("compute_cost", "cloud_services_cost", "query_cost"),
     )
+    return with_share(charges, "cost_share", "query_cost", [ACCOUNT, "month", "currency"])
 
 
 def user_role_chargeback(
@@ -102,7 +100,7 @@ def charge_roles_with_idle_time(slices: DataFrame, metering: DataFrame) -> DataF
         slices.where(F.col("slice_ms") > 0)
         .groupBy(*WAREHOUSE_KEY, hour_date(F.col("hour")).alias("date"), "role_name")
         .agg(F.sum("slice_ms").alias("run_ms"))
-        .withColumn("share", share_within("run_ms", *day))
+        .transform(with_share, "share", "run_ms", day)
     )
     return (
         warehouse_days(metering)

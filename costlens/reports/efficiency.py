@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import has_succeeded, spill_kind
-from costlens.functions.numbers import GIB, share_within, sum_or_zero, totals
+from costlens.functions.numbers import GIB, sum_or_zero, totals
 from costlens.functions.times import utc_month
+from costlens.operators.joins import with_share
 from costlens.operators.quantiles import median, ranked_values
 from costlens.plans.costing import Costing
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, STRING, WAREHOUSE_KEY
@@ -27,7 +28,7 @@ def spill_totals(queries: DataFrame) -> DataFrame:
             sum_or_zero(F.col("bytes_spilled_to_remote_storage") / GIB).alias("remote_gb"),
             *totals("compute_credits"),
         )
-        .withColumn("credit_share", share_within("compute_credits", *warehouse))
+        .transform(with_share, "credit_share", "compute_credits", warehouse)
     )
 
 

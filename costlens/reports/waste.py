@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import has_failed, has_succeeded, ran_on_warehouse
-from costlens.functions.numbers import share_within, sum_or_zero, totals
+from costlens.functions.numbers import sum_or_zero, totals
 from costlens.functions.text import text_digest
 from costlens.functions.times import DAY_MS, utc_date
-from costlens.operators.joins import lookup
+from costlens.operators.joins import lookup, with_share
 from costlens.operators.ordered import following, previous, running_sum, with_ordered_columns
 from costlens.operators.ranking import top_rows
 from costlens.plans.costing import Costing
@@ -36,7 +36,7 @@ def failure_totals(queries: DataFrame) -> DataFrame:
             *totals("query_cost"),
             latest_message.alias("latest_message"),
         )
-        .withColumn("cost_share", share_within("query_cost", ACCOUNT, "currency"))
+        .transform(with_share, "cost_share", "query_cost", [ACCOUNT, "currency"])
         .where("failed")
         .select(*error, "queries", "users", "query_cost", "cost_share", "latest_message")
     )

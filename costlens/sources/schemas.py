@@ -83,6 +83,8 @@ class InputTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The checked ``rows`` in the declared schema; a missing optional column is null."""
+        if rows.schema == self.schema:
+            return rows
         self.check(rows.schema)
         found = {field.name.lower(): field for field in rows.schema}
         converted = {}

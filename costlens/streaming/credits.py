@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from costlens.config import CostingConfig
 from costlens.functions.history import execution_start, is_finished, ran_on_known_warehouse
-from costlens.functions.times import days_through, on_days, utc_date
-from costlens.operators.bounded import collect_bounded, latest_times, small_table
+from costlens.functions.times import days_through, on_days
+from costlens.operators.bounded import latest_times, small_table
 from costlens.operators.joins import stack
-from costlens.plans.allocation import with_charged_hours, with_compute_credits
+from costlens.plans.allocation import days_spanned, with_charged_hours, with_compute_credits
 from costlens.sources.schemas import (
     ACCOUNT,
     DOUBLE,
@@ -76,11 +76,10 @@ class _Extent:
 
     def add_queries(self, queries: DataFrame) -> set[date]:
         """Take in new queries, and return the days whose hours they share."""
-        first = F.min(utc_date(F.least("execution_start_time", "end_time")))
-        spans = collect_bounded(queries.groupBy(utc_date("end_time")).agg(first))
-        for end, day in spans:
-            self.first_days[end] = min(day, self.first_days.get(end, day))
-        return {day for end, first_day in spans for day in days_through(first_day, end)}
+        spans = days_spanned(queries, F.col("execution_start_time"))
+        for first, end in spans:
+            self.first_days[end] = min(first, self.first_days.get(end, first))
+        return {day for span in spans for day in days_through(*span)}
 
     def add_metering(self, metering: DataFrame) -> set[date]:
         """Move the horizons, and return the days run by the queries that this stops holding."""
@@ -142,7 +141,7 @@ class ComputeCredits(StreamJob):
         sharing = self.queries.read(extent.end_days(days))
         horizons = small_table(self.spark, extent.horizons.items(), _HORIZON_SCHEMA)
         charged = with_charged_hours(
-            sharing.withColumn("ran_on_warehouse", F.lit(True)), horizons, self.config
+            sharing.withColumn("ran_on_warehouse", F.lit(True)), F.broadcast(horizons), self.config
         )
         metering = self.metering.read(days).where(on_days("start_time", days))
         return with_compute_credits(charged, metering).where(
