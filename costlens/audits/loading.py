@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from costlens.audits.reconciliation import trace_hours
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.numbers import sum_or_zero
+from costlens.functions.numbers import sum_or_zero, totals
+from costlens.functions.times import utc_date
 from costlens.loads.replay import DEFAULT_SCHEDULE, Schedule, dry_runs
 from costlens.operators.joins import broadcast_if_small, stack
 from costlens.plans.costing import Costing
@@ -48,6 +49,10 @@ def split_hour_double_billing(
     return hours_billed_again(loads, inputs.metering)
 
 
+def _loaded_by(inputs: BillingInputs, config: CostingConfig, schedule: Schedule) -> DataFrame:
+    return stack(run.loaded for run in dry_runs(inputs, config, schedule))
+
+
 def skipped_queries(costing: Costing, loaded: DataFrame) -> DataFrame:
     """The costable queries that ``loaded`` lacks, though their account's mark has passed them."""
     marks = broadcast_if_small(loaded.groupBy(ACCOUNT).agg(F.max("end_time").alias("mark")))
@@ -76,5 +81,38 @@ def late_arrival_losses(
 ) -> DataFrame:
     """List the queries that a schedule of loads skips for good, with their delay and cost."""
     inputs = BillingInputs.read(spark, data_dir)
-    loaded = stack(run.loaded for run in dry_runs(inputs, config, schedule))
-    return skipped_queries(Costing.of(inputs, config), loaded)
+    return skipped_queries(Costing.of(inputs, config), _loaded_by(inputs, config, schedule))
+
+
+def cost_drift(costing: Costing, loaded: DataFrame) -> DataFrame:
+    """Per account, currency and end date, the ``loaded`` costs beside those of a fresh costing.
+
+    ``drift`` is what is loaded in excess. The days where it is large are the ones to backfill.
+    """
+
+    def tally(queries: DataFrame, side: str) -> DataFrame:
+        return queries.select(
+            ACCOUNT,
+            "currency",
+            utc_date("end_time").alias("end_date"),
+            F.lit(1).alias(f"{side}_queries"),
+            F.col("query_cost").alias(f"{side}_cost"),
+        )
+
+    return (
+        stack([tally(loaded, "loaded"), tally(costing.queries(), "fresh")])
+        .groupBy(ACCOUNT, "currency", "end_date")
+        .agg(*totals("loaded_queries", "fresh_queries", "loaded_cost", "fresh_cost"))
+        .withColumn("drift", F.col("loaded_cost") - F.col("fresh_cost"))
+    )
+
+
+def load_cost_drift(
+    spark: SparkSession,
+    data_dir: str,
+    config: CostingConfig = DEFAULT_CONFIG,
+    schedule: Schedule = DEFAULT_SCHEDULE,
+) -> DataFrame:
+    """Show by how much a schedule of loads overcharges or undercharges each account and day."""
+    inputs = BillingInputs.read(spark, data_dir)
+    return cost_drift(Costing.of(inputs, config), _loaded_by(inputs, config, schedule))

@@ -21,7 +21,15 @@ from costlens.reports import (
     waste,
 )
 from costlens.sources import accounts
-from costlens.warehouses import activity, consolidation, credits, inventory, queues, rightsizing
+from costlens.warehouses import (
+    activity,
+    consolidation,
+    credits,
+    inventory,
+    queues,
+    rightsizing,
+    suspension,
+)
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     report.__name__: report
@@ -52,6 +60,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         reconciliation.midnight_repricing,
         loading.split_hour_double_billing,
         loading.late_arrival_losses,
+        loading.load_cost_drift,
         chargeback.user_role_chargeback,
         chargeback.team_tag_chargeback,
         chargeback.cost_rollup,
@@ -68,6 +77,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         spend.query_pattern_cost,
         spikes.cost_spike_causes,
         lineage.upstream_table_cost,
+        lineage.unread_table_cost,
         waste.failed_query_cost,
         waste.retry_chain_cost,
         waste.repeated_query_cost,
@@ -82,6 +92,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         activity.warehouse_utilization,
         activity.peak_concurrency,
         activity.warehouse_idle_gaps,
+        suspension.suspend_delay_costs,
         queues.wait_time_breakdown,
         queues.queue_blame,
         credits.hourly_credit_calendar,

@@ -59,8 +59,9 @@ class DryRun:
 
     @cached_property
     def loaded(self) -> DataFrame:
-        """The key and ``end_time`` of each query that the load would append."""
-        return checkpoint(self.costing.queries().select(*QUERY_KEY, "end_time"))
+        """The key, end time and cost of each query that the load would append."""
+        columns = (*QUERY_KEY, "end_time", "query_cost", "currency")
+        return checkpoint(self.costing.queries().select(*columns))
 
 
 def dry_runs(inputs: BillingInputs, config: CostingConfig, schedule: Schedule) -> list[DryRun]:

@@ -69,13 +69,11 @@ def with_predicted_team(queries: DataFrame, rules: DataFrame) -> DataFrame:
 
 def predict_teams(history: DataFrame, training_end: date) -> DataFrame:
     """Learn from the tagged queries before ``training_end``, and predict all the others."""
+    is_past = F.col("start_time") < instant(training_end)
     queries = checkpoint(
-        distinct_queries(
-            history,
-            *CONTEXT,
-            tagged_team=tagged_team("query_tag"),
-            is_past=F.col("start_time") < instant(training_end),
-        )
+        distinct_queries(history, *CONTEXT, "query_tag", is_past=is_past)
+        .withColumn("tagged_team", tagged_team("query_tag"))
+        .drop("query_tag")
     )
     is_example = F.col("is_past") & F.col("tagged_team").isNotNull()
     rules = learn_rules(queries.where(is_example))

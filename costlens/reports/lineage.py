@@ -1,4 +1,8 @@
-"""What it takes to build a table, counting the tables that it is built from."""
+"""What tables cost to build, and whether anything reads them.
+
+Tables are recognised by their unquoted three-part names in the statements. One that is named in
+another way, or reached through a view, is not seen.
+"""
 
 from __future__ import annotations
 
@@ -18,21 +22,24 @@ from costlens.sources.schemas import ACCOUNT
 BUILD_TYPES = ("INSERT", "MERGE", "CREATE_TABLE_AS_SELECT")
 
 
-def build_pattern() -> Column:
-    """The pattern of a statement that filled a table; null for any other query."""
-    is_build = has_succeeded() & F.col("query_type").isin(*BUILD_TYPES)
-    return F.when(is_build, statement_pattern("query_text"))
+def _is_build() -> Column:
+    return has_succeeded() & F.col("query_type").isin(*BUILD_TYPES)
+
+
+def build_statement() -> Column:
+    """The text of a statement that filled a table; null for any other query."""
+    return F.when(_is_build(), F.col("query_text"))
 
 
 def table_build_costs(queries: DataFrame) -> DataFrame:
     """The credits of each written table, alone and with all its upstream tables, once each.
 
-    ``queries`` needs a ``pattern`` column as :func:`build_pattern` makes it.
+    ``queries`` needs a ``statement`` column as :func:`build_statement` makes it.
     """
-    # A pattern is parsed once, however often it ran.
+    # Tables are looked for once per pattern, however often it ran.
     builds = checkpoint(
-        queries.where(F.col("pattern").isNotNull())
-        .groupBy(ACCOUNT, "pattern")
+        queries.where(F.col("statement").isNotNull())
+        .groupBy(ACCOUNT, statement_pattern("statement").alias("pattern"))
         .agg(sum_or_zero("query_credits").alias("credits"))
         .select(
             ACCOUNT,
@@ -63,4 +70,49 @@ def upstream_table_cost(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Total the credits spent on building each table and all the tables it is built from."""
-    return table_build_costs(Costing.read(spark, data_dir, config).queries(pattern=build_pattern()))
+    costing = Costing.read(spark, data_dir, config)
+    return table_build_costs(costing.queries(statement=build_statement()))
+
+
+def unread_builds(queries: DataFrame) -> DataFrame:
+    """Per table, the costed builds that no other statement has read since.
+
+    ``queries`` must be assessed ones, because a read counts even if it has no cost.
+    """
+    uses = checkpoint(
+        queries.where(has_succeeded())
+        .withColumn("pattern", statement_pattern("query_text"))
+        .select(
+            ACCOUNT,
+            "start_time",
+            "end_time",
+            "uncosted_reason",
+            "query_credits",
+            F.when(_is_build(), written_table("pattern")).alias("table_name"),
+            read_tables("pattern").alias("inputs"),
+        )
+    )
+    last_reads = (
+        uses.withColumn("table_name", F.explode(F.array_except("inputs", F.array("table_name"))))
+        .groupBy(ACCOUNT, "table_name")
+        .agg(F.max("start_time").alias("last_read"))
+    )
+    builds = uses.where(F.col("table_name").isNotNull() & F.isnull("uncosted_reason"))
+    return (
+        lookup(builds, last_reads, [ACCOUNT, "table_name"])
+        .where(F.isnull("last_read") | (F.col("end_time") > F.col("last_read")))
+        .groupBy(ACCOUNT, "table_name", "last_read")
+        .agg(
+            F.max("end_time").alias("last_built"),
+            F.count("*").alias("unread_builds"),
+            sum_or_zero("query_credits").alias("unread_credits"),
+        )
+    )
+
+
+def unread_table_cost(
+    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Show the credits spent on refreshing each table since anything last read it."""
+    costing = Costing.read(spark, data_dir, config)
+    return unread_builds(costing.assess("query_text", "query_type", "execution_status"))

@@ -121,8 +121,8 @@ def cost_concentration(
 
 
 def pattern_totals(queries: DataFrame) -> DataFrame:
-    """Queries, users and credits per account and ``pattern``, as ``statement_pattern`` makes it."""
-    return queries.groupBy(ACCOUNT, "pattern").agg(
+    """Queries, users and credits per account and statement pattern."""
+    return queries.groupBy(ACCOUNT, statement_pattern("query_text").alias("pattern")).agg(
         F.count("*").alias("queries"),
         F.count_distinct("user_name").alias("users"),
         *totals("query_credits"),
@@ -133,5 +133,4 @@ def query_pattern_cost(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Total credits by statement pattern, so that a cheap but very frequent one shows up."""
-    costing = Costing.read(spark, data_dir, config)
-    return pattern_totals(costing.queries("user_name", pattern=statement_pattern("query_text")))
+    return pattern_totals(Costing.read(spark, data_dir, config).queries("user_name", "query_text"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.numbers import TOLERANCE, comparable, sum_or_zero, totals
+from costlens.functions.numbers import comparable, sum_or_zero, totals
 from costlens.functions.text import statement_pattern
 from costlens.functions.times import utc_date
 from costlens.operators.joins import broadcast_if_small, lookup, stack
@@ -38,8 +38,9 @@ class SpikePolicy:
     Attributes:
         baseline_days: A day is compared with the days that have queries among this many before it.
         min_baseline_days: With fewer of those, no day is a spike.
-        min_ratio: A spike costs more than this many times their median ...
-        min_deviations: ... and lies more than this many median deviations above it.
+        min_ratio: A spike costs more than this many times their median.
+        min_deviations: It lies more than this many median deviations above that median.
+        min_jump: It exceeds the usual cost by more than this amount of money.
         min_share: A cause explains at least this share of the jump, and each of its traits carries
             at least this share of the day's cost.
         breadth_penalty: At 0.8, a cause that covers everything ranks like a new one that explains
@@ -51,6 +52,7 @@ class SpikePolicy:
     min_baseline_days: int = 3
     min_ratio: float = 2.0
     min_deviations: float = 4.0
+    min_jump: float = 1.0
     min_share: float = 0.05
     breadth_penalty: float = 0.8
     max_causes: int = 3
@@ -89,7 +91,7 @@ def _find_spikes(cells: DataFrame, policy: SpikePolicy) -> DataFrame:
                 "usual_day_cost": F.avg(F.when(~is_spike, cost)).over(before),
             }
         )
-        .where(is_spike & (cost - F.col("usual_day_cost") > TOLERANCE))
+        .where(is_spike & (cost - F.col("usual_day_cost") > policy.min_jump))
         .select(*_SPIKE, "turnover", "ordinary_days")
     )
 
@@ -149,13 +151,13 @@ def _best_causes(unexplained: DataFrame, policy: SpikePolicy) -> DataFrame:
 def explain_spikes(queries: DataFrame, policy: SpikePolicy = SpikePolicy()) -> DataFrame:
     """The causes of each jump in daily cost, in the order in which they were picked.
 
-    ``queries`` needs a ``pattern`` column. ``dimensions`` names the columns that define a cause,
-    which tells a dimension that plays no part from one whose value is null.
+    ``dimensions`` names the columns that define a cause, which tells a dimension that plays no part
+    from one whose value is null.
     """
     cells = checkpoint(
-        queries.groupBy(*_LEDGER, utc_date("start_time").alias("date"), *DIMENSIONS).agg(
-            sum_or_zero("query_cost").alias("cost")
-        )
+        queries.withColumn("pattern", statement_pattern("query_text"))
+        .groupBy(*_LEDGER, utc_date("start_time").alias("date"), *DIMENSIONS)
+        .agg(sum_or_zero("query_cost").alias("cost"))
     )
     spikes = broadcast_if_small(_find_spikes(cells, policy))
     unexplained = checkpoint(_compare_with_usual(cells, spikes, policy))
@@ -189,7 +191,5 @@ def cost_spike_causes(
     policy: SpikePolicy = SpikePolicy(),
 ) -> DataFrame:
     """Explain each jump in daily cost by the warehouses, users, tags and patterns behind it."""
-    queries = Costing.read(spark, data_dir, config).queries(
-        "warehouse_id", "user_name", "query_tag", pattern=statement_pattern("query_text")
-    )
-    return explain_spikes(queries, policy)
+    columns = ("warehouse_id", "user_name", "query_tag", "query_text")
+    return explain_spikes(Costing.read(spark, data_dir, config).queries(*columns), policy)

@@ -1,16 +1,6 @@
 -- Each written table's credits, plus those of every table that it can be traced back to.
 WITH RECURSIVE builds AS (
-    SELECT
-        account_locator,
-        query_credits,
-        string_split(pattern, ' ') AS words,
-        [i FOR i IN range(2, len(words) + 1) IF words[i] SIMILAR TO '\w+\.\w+\.\w+'] AS places,
-        [words[i] FOR i IN places IF words[i - 1] IN ('into', 'table')][1] AS table_name,
-        [words[i] FOR i IN places IF words[i - 1] IN ('from', 'join', 'using')] AS inputs
-    FROM query_history_enriched
-    JOIN query_patterns USING (account_locator, query_id)
-    WHERE execution_status = 'SUCCESS'
-        AND query_type IN ('INSERT', 'MERGE', 'CREATE_TABLE_AS_SELECT')
+    SELECT * FROM query_tables JOIN cost_per_query USING (account_locator, query_id)
 ),
 written AS (
     SELECT account_locator, table_name, coalesce(sum(query_credits), 0) AS credits

@@ -98,10 +98,10 @@ class BillingInputs:
         )
 
     def visible_at(self, moment: datetime | None) -> BillingInputs:
-        """The inputs as a load at ``moment`` saw them; all of them if it is ``None``."""
+        """The inputs without the rows known to have arrived after ``moment``, if one is given."""
         if moment is None:
             return self
-        arrived = F.col("available_at") <= instant(moment)
+        arrived = F.isnull("available_at") | (F.col("available_at") <= instant(moment))
         return replace(
             self, history=self.history.where(arrived), metering=self.metering.where(arrived)
         )

@@ -21,6 +21,7 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream in the table's declared schema.
 
+    Files are not checked one by one: a column that one of them lacks is read as null.
     ``options`` go to the file source; ``maxBytesPerTrigger`` cuts a long backlog into batches.
     """
     return spark.readStream.schema(table.schema).options(**options).parquet(folder)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.history import size_name
-from costlens.functions.numbers import TOLERANCE, totals
-from costlens.functions.times import HOUR_MS
+from costlens.functions.numbers import totals
+from costlens.functions.times import DAY_MS, hour_date
 from costlens.operators.joins import lookup
 from costlens.operators.ordered import group_size, position, with_ordered_columns
 from costlens.operators.ranking import first_row
@@ -36,24 +36,25 @@ class MergePolicy:
     """Which warehouses may be merged.
 
     Attributes:
-        max_utilization: A light warehouse is busy for at most this share of the time between its
-            first and last hour ...
-        max_queue_share: ... and queues for at most this share of its run time.
+        max_utilization: A light warehouse is busy for at most this share of the days it is used on.
+        max_queue_share: It queues for at most this share of its run time.
+        min_saved_credits: A pool has to save more than this.
         slots_per_cluster: The queries that one cluster runs at once without queueing.
     """
 
     max_utilization: float = 0.25
     max_queue_share: float = 0.1
+    min_saved_credits: float = 0.1
     slots_per_cluster: int = SLOTS_PER_CLUSTER
 
 
 def _light_warehouses(hours: DataFrame, policy: MergePolicy) -> DataFrame:
     """The light warehouses, ranked within their group so that the calmest are neighbours."""
-    span_ms = (F.max("hour") - F.min("hour") + 1) * HOUR_MS
+    used_ms = F.count_distinct(hour_date(F.col("hour"))) * DAY_MS
     light = (
         hours.groupBy(*_GROUP, "warehouse_id")
         .agg(
-            (F.sum("busy_ms") / span_ms).alias("utilization"),
+            (F.sum("busy_ms") / used_ms).alias("utilization"),
             F.max("peak").alias("own_peak"),
             F.max("clusters").alias("own_clusters"),
             *totals("compute_credits", "idle_credits", "queue_ms", "run_ms"),
@@ -97,8 +98,10 @@ def _workable_pools(members: DataFrame, hours: DataFrame, policy: MergePolicy) -
         F.count("*").alias("pool_warehouses"),
         F.sum("idle_credits").alias("pool_idle_credits"),
     )
-    return pools.join(merged, list(_POOL)).where(
-        (F.col("shared_peak") <= F.col("host_slots")) & (F.col("pool_saving") > TOLERANCE)
+    return (
+        pools.join(merged, list(_POOL))
+        .where(F.col("shared_peak") <= F.col("host_slots"))
+        .where(F.col("pool_saving") > policy.min_saved_credits)
     )
 
 

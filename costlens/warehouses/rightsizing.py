@@ -32,6 +32,7 @@ class SizingPolicy:
         min_saving: The share of its credits that a change of size must save.
         max_queue_share: With more overload queueing than this per run time, a warehouse gets
             another cluster and is not made smaller.
+        max_spill_share: Nor is one whose queries spill remotely for more of their run time.
         slots_per_cluster: The queries that one cluster runs at once without queueing.
     """
 
@@ -39,6 +40,7 @@ class SizingPolicy:
     spill_speedup: float = 3.0
     min_saving: float = 0.05
     max_queue_share: float = 0.1
+    max_spill_share: float = 0.1
     slots_per_cluster: int = SLOTS_PER_CLUSTER
 
 
@@ -67,8 +69,9 @@ def _relative_credits(move: Column, cluster_ratio: Column, policy: SizingPolicy)
 
 def _best_move(is_congested: Column, policy: SizingPolicy) -> Column:
     step = F.col("size_step")
+    has_room = ~is_congested & (F.col("remote_spill_share") <= policy.max_spill_share)
     up = F.when(step < len(WAREHOUSE_SIZES) - 1, _relative_credits(F.lit(1), F.lit(1), policy))
-    down = F.when((step > 0) & ~is_congested, _relative_credits(F.lit(-1), F.lit(1), policy))
+    down = F.when((step > 0) & has_room, _relative_credits(F.lit(-1), F.lit(1), policy))
     best = F.least(up, down, F.lit(1 - policy.min_saving))
     return F.when(best == up, 1).when(best == down, -1).otherwise(0)
 

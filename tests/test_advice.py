@@ -8,7 +8,7 @@ import pytest
 from costlens.definitions import self_contained
 from costlens.operators.bounded import small_table
 from costlens.reports.spikes import DIMENSIONS, cost_spike_causes, explain_spikes
-from costlens.sources.schemas import DOUBLE, HISTORY, METERING, STRING, TIMESTAMP, struct_of
+from costlens.sources.schemas import DOUBLE, HISTORY, LONG, METERING, STRING, TIMESTAMP, struct_of
 from costlens.warehouses.consolidation import propose_merges, warehouse_consolidation
 from costlens.warehouses.profile import hours_at_current_size
 from costlens.warehouses.rightsizing import recommend_sizes, warehouse_rightsizing
@@ -16,7 +16,14 @@ from tests.building import at, day, frame, metered, query
 from tests.comparing import assert_rows, records, run_sql
 
 SPEND = struct_of(
-    account_locator=STRING, currency=STRING, start_time=TIMESTAMP, **DIMENSIONS, query_cost=DOUBLE
+    account_locator=STRING,
+    currency=STRING,
+    start_time=TIMESTAMP,
+    warehouse_id=LONG,
+    user_name=STRING,
+    query_tag=STRING,
+    query_text=STRING,
+    query_cost=DOUBLE,
 )
 
 
@@ -77,9 +84,10 @@ def test_sizes_and_clusters_follow_spills_queues_and_idle_time(spark):
         *runs(4, 60, queued_overload_time=30 * 60_000),
         *runs(5, 6, warehouse_size="X-Small", cluster_number=2),
         *runs(6, 6, warehouse_size="Unheard-of"),
-        *runs(7, 60, warehouse_size="X-Small"),
+        *runs(7, 6, bytes_spilled_to_remote_storage=1),
+        *runs(8, 60, warehouse_size="X-Small"),
     ]
-    advice = recommend_sizes(profile(spark, history * 2, dict.fromkeys(range(1, 7), 2)))
+    advice = recommend_sizes(profile(spark, history * 2, dict.fromkeys(range(1, 8), 2)))
     assert_rows(
         advice,
         [
@@ -88,7 +96,8 @@ def test_sizes_and_clusters_follow_spills_queues_and_idle_time(spark):
             (3, "Small", 1, 0.0),
             (4, "Small", 2, -1.0),
             (5, "X-Small", 1, 0.9),
-            (7, "X-Small", 1, 0.0),
+            (7, "Small", 1, 0.0),
+            (8, "X-Small", 1, 0.0),
         ],
         *("warehouse_id", "recommended_size", "recommended_clusters", "saved_credits"),
     )

@@ -3,7 +3,7 @@
 import pytest
 
 from costlens import CostStore
-from costlens.audits.loading import late_arrival_losses, split_hour_double_billing
+from costlens.audits.loading import late_arrival_losses, load_cost_drift, split_hour_double_billing
 from costlens.loads.replay import DEFAULT_SCHEDULE, backfill_range, incremental_upsert, load_summary
 from costlens.plans.enriched import BILLED_COLUMNS
 from tests.comparing import assert_same
@@ -92,3 +92,18 @@ def test_queries_skipped_for_good(spark, awkward_dir, expect):
         WHERE end_time <= mark
     """
     assert_same(late_arrival_losses(spark, awkward_dir), expect(skipped))
+
+
+def test_drift_of_loaded_costs(spark, awkward_dir, expect):
+    drift = f"""
+        SELECT
+            account_locator, currency, end_time::DATE AS end_date,
+            count(*) FILTER (is_loaded) AS loaded_queries,
+            count(*) FILTER (NOT is_loaded) AS fresh_queries,
+            coalesce(sum(query_cost) FILTER (is_loaded), 0) AS loaded_cost,
+            coalesce(sum(query_cost) FILTER (NOT is_loaded), 0) AS fresh_cost,
+            loaded_cost - fresh_cost AS drift
+        FROM (SELECT *, true AS is_loaded FROM appended UNION ALL SELECT *, false FROM {FINAL})
+        GROUP BY 1, 2, 3
+    """
+    assert_same(load_cost_drift(spark, awkward_dir), expect(drift))
