@@ -7,7 +7,7 @@ from costlens.loads.restate import backfill, upsert
 from costlens.loads.store import CostStore
 from costlens.plans.costing import Costing
 from costlens.session import build_session
-from costlens.sources.accounts import HistorySources
+from costlens.sources.accounts import HistoryFolders, HistoryTables
 from costlens.sources.schemas import SchemaError
 from costlens.sources.tables import BillingInputs
 
@@ -16,7 +16,8 @@ __all__ = [
     "CostStore",
     "Costing",
     "CostingConfig",
-    "HistorySources",
+    "HistoryFolders",
+    "HistoryTables",
     "SchemaError",
     "backfill",
     "build_session",

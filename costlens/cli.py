@@ -19,7 +19,7 @@ from costlens.loads.restate import backfill, upsert
 from costlens.loads.store import CostStore
 from costlens.plans.costing import Costing
 from costlens.session import build_session
-from costlens.sources.accounts import HistorySources
+from costlens.sources.accounts import HistoryFolders, HistoryTables, session_catalog
 from costlens.sources.schemas import HISTORY, METERING
 from costlens.sources.tables import BillingInputs
 from costlens.streaming.billing import BillableCloudServices, CreditAlerts
@@ -59,12 +59,15 @@ def _report(spark: SparkSession, config: CostingConfig, args: Arguments) -> None
 
 def _load(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Append the queries that are newer than each account's last loaded one."""
-    store = CostStore(spark, args.target)
+    store, selector = CostStore(spark, args.target), args.accounts or "ALL"
     if args.sources:
-        sources = HistorySources(spark, args.sources)
-        summary = load_accounts(args.accounts or "ALL", sources, args.data, store, config)
+        folders = HistoryFolders(spark, args.sources)
+        summary = load_accounts(selector, folders, args.data, store, config)
+    elif args.table:
+        tables = HistoryTables(spark, args.table, config)
+        summary = load_accounts(selector, tables, args.data, store, config, session_catalog(spark))
     elif args.accounts:
-        raise SystemExit("--accounts needs --sources")
+        raise SystemExit("--accounts needs --sources or --table")
     elif args.arrivals:
         history = read_arrivals(spark, args.arrivals, HISTORY)
         summary = load_arrivals(history, args.data, store, config)
@@ -146,8 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "--data", "--target")
     history = load.add_mutually_exclusive_group()
     history.add_argument("--sources", help="take the history from one folder per account")
+    history.add_argument("--table", help="take the history from this table of each account")
     history.add_argument("--arrivals", help="take the history from the files that arrive here")
-    load.add_argument("--accounts", help="with --sources: ALL (default), or a list with commas")
+    load.add_argument("--accounts", help="ALL (default), or names separated by commas")
 
     command("upsert", _upsert, "--data", "--target")
     recost = command("backfill", _backfill, "--data", "--target")

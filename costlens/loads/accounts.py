@@ -56,19 +56,26 @@ def _finish_sound_accounts(
 
 
 def load_accounts(
-    selector: str, sources: HistorySources, data_dir: str, store: CostStore, config: CostingConfig
+    selector: str,
+    sources: HistorySources,
+    data_dir: str,
+    store: CostStore,
+    config: CostingConfig,
+    catalog: DataFrame | None = None,
 ) -> DataFrame:
     """Append the new queries of the selected accounts, and report each one's bounds and status.
 
     Args:
         selector: ``ALL`` for every account in the catalog, or names separated by commas.
         sources: The accounts' histories. Only those of the selected accounts are read.
-        data_dir: The folder with the catalog and the metering, price and balance tables.
+        data_dir: The folder with the metering, price and balance tables.
         store: Where the rows, the summary and the failures go.
         config: The billing rules, and the date up to which to load.
+        catalog: The listing of databases, unless it is the one in ``data_dir``.
     """
-    catalog = listed_accounts(read_catalog(store.spark, data_dir), config)
-    listed = {row[ACCOUNT] for row in collect_bounded(catalog)}
+    if catalog is None:
+        catalog = read_catalog(store.spark, data_dir)
+    listed = {row[ACCOUNT] for row in collect_bounded(listed_accounts(catalog, config))}
     if unfinished_load(store):
         _finish_sound_accounts(listed, sources, data_dir, store, config)
     start_load(store, select_accounts(selector, listed), config.as_of)

@@ -56,10 +56,11 @@ def _balance_facts(balances: DataFrame, config: CostingConfig) -> Column:
     It has the ``first_date``, the ``latest_state``, and the known ``states``, one per calendar day.
     """
     state = F.col("is_in_overage")
+    entry = F.when(F.col("date") >= config.calendar_start, F.struct("date", state))
     facts = F.struct(
         F.min("date").alias("first_date"),
         F.max_by(state, "date").alias("latest_state"),
-        F.map_from_entries(F.collect_list(F.struct("date", state))).alias("states"),
+        F.map_from_entries(F.collect_list(entry)).alias("states"),
     )
     return daily_balances(balances, config).agg(facts).scalar()
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -17,7 +18,7 @@ from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.operators.bounded import small_table
 from costlens.operators.joins import stack
 from costlens.sources.files import list_names
-from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, SchemaError
+from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, SchemaError, struct_of
 from costlens.sources.tables import distinct_queries, read_catalog, read_history
 
 # What Spark raises when a job cannot be planned or fails.
@@ -26,6 +27,12 @@ _FOLDER_PREFIX = f"{ACCOUNT}="
 _PARALLEL_CHECKS = 8
 
 
+def session_catalog(spark: SparkSession) -> DataFrame:
+    """The databases that the session can see, in upper case, as account locators are written."""
+    names = [(database.name.upper(),) for database in spark.catalog.listDatabases()]
+    return small_table(spark, names, struct_of(database_name=STRING))
+
+
 def listed_accounts(catalog: DataFrame, config: CostingConfig) -> DataFrame:
     """The accounts that have a history database in ``catalog``, once each."""
     suffix = config.database_suffix
@@ -60,48 +67,32 @@ def _cause(error: Exception) -> str:
     return text or type(error).__name__
 
 
-class HistorySources:
-    """The accounts' own histories: one Parquet folder ``account_locator=<name>`` for each."""
+class HistorySources(ABC):
+    """The accounts' own histories. Where a source lies tells whose rows it holds."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.root = root
-        # Paths come from the listing only, so an account name is never read as a pattern.
-        self._folders = {
-            unquote(name.removeprefix(_FOLDER_PREFIX)): f"{root}/{name}"
-            for name in list_names(spark, root, _FOLDER_PREFIX)
-        }
 
-    def _inspect(self, account: str) -> StructType | str:
-        """The schema of a sound source, or what is wrong with it."""
-        if account not in self._folders:
-            return "the account has no history source"
-        try:
-            stored = self.spark.read.parquet(self._folders[account]).schema
-            fields = [field for field in stored if field.name.lower() != ACCOUNT]
-            schema = StructType(fields).add(ACCOUNT, STRING)
-            HISTORY.check(schema)
-        except (SchemaError, *SPARK_ERRORS) as error:
-            return _cause(error)
-        return schema
+    @abstractmethod
+    def open(self, account: str) -> DataFrame:
+        """One account's rows as they are stored."""
 
-    def read(self, accounts: Collection[str]) -> tuple[DataFrame, dict[str, str]]:
-        """The history of the sound ``accounts``, and the cause of failure of each other one.
+    def scan(self, accounts: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of sources that all have this ``schema``, each with its account."""
+        return stack(self.open(name).withColumn(ACCOUNT, F.lit(name)) for name in accounts)
 
-        Sources with the same schema share one scan, so the plan does not grow with the accounts.
-        """
-        folders: dict[StructType, list[str]] = defaultdict(list)
+    def read(self, accounts: Collection[str]) -> tuple[DataFrame, dict[str, str]]:
+        """The history of the sound ``accounts``, and the cause of failure of each other one."""
+        sound: dict[StructType, list[str]] = defaultdict(list)
         causes = {}
         with ThreadPoolExecutor(_PARALLEL_CHECKS) as pool:
-            for account, outcome in zip(accounts, pool.map(self._inspect, accounts), strict=True):
-                if isinstance(outcome, str):
-                    causes[account] = outcome
-                else:
-                    folders[outcome].append(self._folders[account])
-        scans = [
-            HISTORY.conform(self.spark.read.load(paths, "parquet", schema, basePath=self.root))
-            for schema, paths in folders.items()
-        ]
+            checks = {account: pool.submit(self._checked_schema, account) for account in accounts}
+        for account, check in checks.items():
+            try:
+                sound[check.result()].append(account)
+            except (SchemaError, FileNotFoundError, *SPARK_ERRORS) as error:
+                causes[account] = _cause(error)
+        scans = [HISTORY.conform(self.scan(names, schema)) for schema, names in sound.items()]
         return stack(scans or [small_table(self.spark, [], HISTORY.schema)]), causes
 
     def find_unreadable(self, accounts: Iterable[str]) -> dict[str, str]:
@@ -109,12 +100,53 @@ class HistorySources:
         causes = {}
         for account in accounts:
             try:
-                rows = self.spark.read.parquet(self._folders[account])
-                rows.write.format("noop").mode("append").save()
+                self.open(account).write.format("noop").mode("append").save()
             except SPARK_ERRORS as error:
                 causes[account] = _cause(error)
         return causes
 
+    def _checked_schema(self, account: str) -> StructType:
+        fields = [field for field in self.open(account).schema if field.name.lower() != ACCOUNT]
+        schema = StructType(fields).add(ACCOUNT, STRING)
+        HISTORY.check(schema)
+        return schema
+
+
+class HistoryFolders(HistorySources):
+    """Histories in one Parquet folder ``account_locator=<name>`` per account under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark)
+        self.root = root
+        # Paths come from the listing only, so an account name is never read as a pattern.
+        self._folders = {
+            unquote(name.removeprefix(_FOLDER_PREFIX)): f"{root}/{name}"
+            for name in list_names(spark, root, _FOLDER_PREFIX)
+        }
+
+    def open(self, account: str) -> DataFrame:
+        if account not in self._folders:
+            raise FileNotFoundError("the account has no history source")
+        return self.spark.read.parquet(self._folders[account])
+
+    def scan(self, accounts: Sequence[str], schema: StructType) -> DataFrame:
+        """All the folders in one scan, so that the plan does not grow with the accounts."""
+        paths = [self._folders[account] for account in accounts]
+        return self.spark.read.load(paths, "parquet", schema, basePath=self.root)
+
+
+class HistoryTables(HistorySources):
+    """Histories in a catalog table called ``table`` in each account's history database."""
+
+    def __init__(self, spark: SparkSession, table: str, config: CostingConfig) -> None:
+        super().__init__(spark)
+        self.table = table
+        self.suffix = config.database_suffix
+
+    def open(self, account: str) -> DataFrame:
+        parts = (name.replace("`", "``") for name in (account + self.suffix, self.table))
+        return self.spark.table(".".join(f"`{part}`" for part in parts))
+
 
 def discover_accounts(
     spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG

@@ -2,10 +2,13 @@
 
 import pytest
 
+from costlens import CostStore
 from costlens.catalog import REPORTS
 from costlens.cli import main
 from costlens.plans.enriched import COST_COLUMNS
+from costlens.sources.schemas import ACCOUNT, HISTORY
 from tests import example
+from tests.building import frame
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -42,6 +45,16 @@ def test_a_failed_account_fails_the_command(data, tmp_path):
         run("load", *data, "--target", tmp_path / "costs", "--sources", tmp_path / "nowhere")
 
 
+def test_accounts_are_found_and_read_in_the_session_catalog(spark, data, tmp_path):
+    for database in ("A_OPSDBA", "B_OPSDBA", "SALES"):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / database}'")
+    frame(spark, HISTORY, example.QUERIES).drop(ACCOUNT).write.saveAsTable("A_OPSDBA.history")
+    with pytest.raises(SystemExit, match="1 of the accounts failed"):
+        run("load", *data, "--target", tmp_path / "costs", "--table", "history")
+    runs = CostStore(spark, str(tmp_path / "costs")).runs.read()
+    assert_rows(runs, [("A", 6, "completed"), ("B", 0, "failed")], ACCOUNT, "rows_loaded", "status")
+
+
 def test_a_stream_catches_up_with_its_table(data, tmp_path, capsys):
     run("stream", "credit_alerts", *data, "--target", tmp_path / "alerts")
     assert "10.0" in capsys.readouterr().out

@@ -17,8 +17,9 @@ from costlens.operators.bounded import small_table
 from costlens.sources.schemas import DOUBLE, STRING, TIMESTAMP, struct_of
 from tests.building import at, day
 
+# Statements and tags in this module are made up, and many are broken on purpose.
 SQL_PIECES = ["'", "''", "--", "/*", "*/", "/", "-", ";", "?", ",", "1", ".", "_", "Ab", "É", "$1"]
-SQL_PIECES += [" ", " ", "\n", "\r", "\t", "\v", " ", " ", "\\"]
+SQL_PIECES += [" ", " ", "\n", "\r", "\t", "\v", "\u00a0", "\u2028", "\\"]
 
 
 def evaluate(spark, expression, values, kind=STRING):

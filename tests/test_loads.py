@@ -10,7 +10,7 @@ import pytest
 from costlens import (
     Costing,
     CostStore,
-    HistorySources,
+    HistoryFolders,
     backfill,
     load_accounts,
     load_increment,
@@ -132,7 +132,7 @@ def test_accounts_that_fail_are_logged_and_the_others_load(spark, store, tmp_pat
     # Damage made up for the test: the file keeps its schema but loses its first rows.
     files["C"].write_bytes(b"PAR1" + b"\xff" * 200 + files["C"].read_bytes()[204:])
 
-    sources = HistorySources(spark, str(tmp_path / "sources"))
+    sources = HistoryFolders(spark, str(tmp_path / "sources"))
     summary = load_accounts("a,B,C,D,Z", sources, data_dir, store, example.CONFIG)
     statuses = [("A", 6, "completed"), *((name, 0, "failed") for name in "BCDZ")]
     assert_rows(summary, statuses, ACCOUNT, "rows_loaded", "status")

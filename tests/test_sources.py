@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from costlens import CostingConfig, HistorySources, SchemaError
+from costlens import CostingConfig, HistoryFolders, SchemaError
 from costlens.audits.inputs import quarantine_history
 from costlens.plans.prices import daily_rates
 from costlens.sources.accounts import select_accounts
@@ -77,7 +77,7 @@ def test_sources_are_read_by_plain_name_whatever_their_types(spark, tmp_path):
     store(history("narrow").withColumn("warehouse_id", F.lit(2)))
     store(history("broken").drop("end_time"))
     sound = ["007", "a*", "x/%41 {y}", "narrow"]
-    rows, causes = HistorySources(spark, str(tmp_path)).read([*sound, "broken", "a?"])
+    rows, causes = HistoryFolders(spark, str(tmp_path)).read([*sound, "broken", "a?"])
     expected = [(name, 2 if name == "narrow" else 1) for name in sound]
     assert_rows(rows, expected, ACCOUNT, "warehouse_id")
     assert causes.keys() == {"broken", "a?"}
