@@ -39,6 +39,11 @@ def execution_start() -> Column:
     return add_micros("start_time", wait_ms() * 1000)
 
 
+def first_instant() -> Column:
+    """The earliest instant that bears on the query's cost; negative waits precede submission."""
+    return F.least("start_time", execution_start())
+
+
 def ran_on_warehouse() -> Column:
     """Whether a warehouse ran the query. The size tells; the id is set even when none did."""
     return F.col("warehouse_size").isNotNull()

@@ -1,26 +1,30 @@
 """Bringing stored costs in line with what the inputs say now.
 
-Late queries, late metering and new prices change costs that are already stored. Fresh costs are
-worked out and compared on narrow columns only; wide rows are read and written just for the end
-dates on which something differs.
+Late queries, late metering and new prices change costs that are already stored. The end dates in
+question are costed afresh and compared on narrow columns. Wide rows are read and written only for
+those on which something differs.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from dataclasses import asdict
 from datetime import date
 from functools import reduce
 from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.history import execution_start
 from costlens.functions.times import ONE_DAY, days_through, instant, on_days, utc_date
+from costlens.loads.changes import InputChecksums
 from costlens.loads.incremental import unfinished_load
 from costlens.loads.store import CostStore
 from costlens.plans.costing import Costing
 from costlens.plans.enriched import COST_COLUMNS, attach_costs
+from costlens.plans.spans import DaySpans
 from costlens.session import checkpoint
 from costlens.sources.schemas import QUERY_KEY
 
@@ -56,25 +60,39 @@ def _compare(fresh: DataFrame, stored: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _merge(costing: Costing, fresh: DataFrame, stored: DataFrame, store: CostStore) -> DataFrame:
+def _restate(
+    costing: Costing, spans: DaySpans, days: Collection[date], store: CostStore, **note: Any
+) -> DataFrame:
     if unfinished_load(store):
         raise RuntimeError(f"{store.path} has an unfinished load; finish it first")
-    compared = checkpoint(_compare(fresh, stored, costing.config.as_of))
+    table = store.enriched
+    fresh = costing.around(days, spans).queries().where(on_days("end_time", days))
+    compared = checkpoint(_compare(fresh, table.read(days), costing.config.as_of))
     changed = compared.where(F.col("change").isNotNull())
-    days = store.enriched.days_of(changed)
-    if days:
-        is_rewritten = on_days("end_time", days)
+    if rewritten := table.days_of(changed):
+        is_rewritten = on_days("end_time", rewritten)
         costs = compared.where(is_rewritten & ~F.col("change").eqNullSafe("removed"))
         rows = attach_costs(costing.history.where(is_rewritten), costs, "loaded_on")
-        store.enriched.replace(days, rows, uuid.uuid4().hex)
+        table.replace(rewritten, rows, uuid.uuid4().hex, **note)
+    elif note and note != table.commit.note:
+        table.annotate(**note)
     return changed.groupBy(utc_date("end_time").alias("end_date")).agg(
         *(F.count_if(F.col("change") == change).alias(change) for change in CHANGES)
     )
 
 
 def upsert(costing: Costing, store: CostStore) -> DataFrame:
-    """Make the whole stored table equal to ``costing``; count the changes per end date."""
-    return _merge(costing, costing.queries(), store.enriched.read(), store)
+    """Make the whole stored table equal to ``costing``, and count the changes per end date.
+
+    Only the days whose inputs differ from those of the last upsert are costed again. If another
+    job has written to the table since, all days are.
+    """
+    now, before = InputChecksums.of(costing), store.enriched.commit.note.get("inputs")
+    if before:
+        days = now.days_changed_since(InputChecksums(**before))
+    else:
+        days = {*now.spans.first_days, *store.enriched.periods()}
+    return _restate(costing, now.spans, days, store, inputs=asdict(now))
 
 
 def backfill(costing: Costing, store: CostStore, start: date, end: date) -> DataFrame:
@@ -86,10 +104,7 @@ def backfill(costing: Costing, store: CostStore, start: date, end: date) -> Data
     if start >= end:
         raise ValueError("the range must end after it starts")
     days = days_through(start, end - ONE_DAY)
-    in_range = on_days("end_time", days)
-    since = min([start, *(first for first, _ in costing.among(in_range).days_run())])
-    neighbours = costing.history.where(F.col("end_time") >= instant(since)).where(
-        in_range | (execution_start() < instant(end))
-    )
-    fresh = costing.narrowed_to(neighbours).queries().where(in_range)
-    return _merge(costing, fresh, store.enriched.read(days), store)
+    own_spans = costing.among(on_days("end_time", days)).spans()
+    since = min(own_spans.first_days.values(), default=start)
+    spans = costing.among(F.col("end_time") >= instant(since)).spans()
+    return _restate(costing, spans, days, store)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -9,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.history import execution_start, ran_on_warehouse
+from costlens.functions.history import first_instant, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
-from costlens.functions.times import utc_date, within_days
+from costlens.functions.times import on_days, utc_date
 from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.plans.allocation import (
-    days_spanned,
     has_ended,
     query_slices,
     timed_queries,
@@ -24,6 +24,7 @@ from costlens.plans.allocation import (
 from costlens.plans.enriched import CONVERSIONS, COST_COLUMNS, attach_costs
 from costlens.plans.metering import billing_days
 from costlens.plans.prices import price_list
+from costlens.plans.spans import DaySpans, summarise_end_days
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, QUERY_KEY
 from costlens.sources.tables import BillingInputs
 
@@ -109,16 +110,25 @@ class Costing:
         """The costing in which only the history rows that satisfy ``queries`` take part."""
         return replace(self, history=self.history.where(queries))
 
-    def days_run(self) -> list[tuple[date, date]]:
-        """The spans of days in which a warehouse ran one of the queries."""
-        runs = self.history.where(has_ended(self.config) & ran_on_warehouse())
-        return days_spanned(runs, execution_start())
+    def spans(self) -> DaySpans:
+        """How far back the queries of each end date reach."""
+        ended = self.history.where(has_ended(self.config))
+        return DaySpans(summarise_end_days(ended, first_instant()))
+
+    def around(self, end_days: Iterable[date], spans: DaySpans) -> Costing:
+        """A costing that is right for the queries of ``end_days``, and reads only their days."""
+        needed = spans.days_covered(end_days)
+        return replace(
+            self,
+            history=self.history.where(on_days("end_time", spans.end_days(needed))),
+            metering=self.metering.where(on_days("start_time", needed)),
+        )
 
     def narrowed_to(self, history: DataFrame) -> Costing:
         """The costing of a part of the history, which reads only the metered hours of its days."""
         part = replace(self, history=history)
-        is_needed = within_days("start_time", part.days_run())
-        return replace(part, metering=self.metering.where(is_needed))
+        spans = part.spans()
+        return part.around(spans.first_days, spans)
 
     def slices(self) -> DataFrame:
         """One row per query and clock ``hour`` that it is charged for, metered or not."""

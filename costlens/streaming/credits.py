@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Any
 
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from costlens.config import CostingConfig
 from costlens.functions.history import execution_start, is_finished, ran_on_known_warehouse
-from costlens.functions.times import days_through, on_days
-from costlens.operators.bounded import latest_times, small_table
+from costlens.functions.times import days_through, on_days, utc_date
+from costlens.operators.bounded import distinct_days, latest_times, small_table
 from costlens.operators.joins import stack
-from costlens.plans.allocation import days_spanned, with_charged_hours, with_compute_credits
+from costlens.plans.allocation import with_charged_hours, with_compute_credits
+from costlens.plans.spans import DaySpans, summarise_end_days
 from costlens.sources.schemas import (
     ACCOUNT,
     DOUBLE,
@@ -35,67 +36,53 @@ _HORIZON_SCHEMA = struct_of(account_locator=STRING, horizon=TIMESTAMP)
 
 
 @dataclass
-class _Extent:
-    """How far the received rows reach, which tells the days that a batch can affect.
+class _Progress:
+    """How far the received rows reach. Each change returns the days whose shares it can affect.
 
     Attributes:
-        first_days: For each day on which queries ended, the first day on which one of them ran.
+        spans: How far back the queries of each end date reach.
         horizons: The end of each account's last metered hour.
         as_of: The date before which queries had to end to be charged.
     """
 
-    first_days: dict[date, date] = field(default_factory=dict)
-    horizons: dict[str, datetime] = field(default_factory=dict)
-    as_of: date = date.min
+    spans: DaySpans
+    horizons: dict[str, datetime]
+    as_of: date
 
     @classmethod
-    def from_note(cls, note: Mapping[str, Any]) -> _Extent:
+    def from_note(cls, note: Mapping[str, Any]) -> _Progress:
         if not note:
-            return cls()
-        day = date.fromisoformat
+            return cls(DaySpans(), {}, date.min)
         return cls(
-            {day(end): day(first) for end, first in note["first_days"].items()},
+            DaySpans.from_note(note["spans"]),
             {account: datetime.fromisoformat(time) for account, time in note["horizons"].items()},
-            day(note["as_of"]),
+            date.fromisoformat(note["as_of"]),
         )
 
     def to_note(self) -> dict[str, Any]:
-        return {
-            "first_days": {str(end): str(first) for end, first in self.first_days.items()},
-            "horizons": {account: str(time) for account, time in self.horizons.items()},
-            "as_of": str(self.as_of),
-        }
-
-    def days_run(self, end_days: Iterable[date]) -> set[date]:
-        """The days on which the queries that ended on ``end_days`` can have run."""
-        return {day for end in end_days for day in days_through(self.first_days[end], end)}
-
-    def end_days(self, days_run: set[date]) -> set[date]:
-        """The days on which the queries that ran on ``days_run`` can have ended."""
-        return {end for end in self.first_days if self.days_run([end]) & days_run}
+        horizons = {account: time.isoformat() for account, time in self.horizons.items()}
+        return {"spans": self.spans.to_note(), "horizons": horizons, "as_of": str(self.as_of)}
 
     def add_queries(self, queries: DataFrame) -> set[date]:
-        """Take in new queries, and return the days whose hours they share."""
-        spans = days_spanned(queries, F.col("execution_start_time"))
-        for first, end in spans:
-            self.first_days[end] = min(first, self.first_days.get(end, first))
-        return {day for span in spans for day in days_through(*span)}
+        added = summarise_end_days(queries, F.col("execution_start_time"))
+        self.spans.add(added)
+        return self.spans.days_covered(end for end, _ in added)
 
     def add_metering(self, metering: DataFrame) -> set[date]:
-        """Move the horizons, and return the days run by the queries that this stops holding."""
+        # A horizon that moves releases held queries, which share all their earlier hours too.
         released = set()
         for account, horizon in latest_times(metering, ACCOUNT, "end_time").items():
             before = self.horizons.get(account, horizon)
             if before < horizon:
                 released.update(days_through(before.date(), horizon.date()))
             self.horizons[account] = max(before, horizon)
-        return self.days_run(released & self.first_days.keys())
+        return self.spans.days_covered(released) | distinct_days(metering, utc_date("start_time"))
 
     def move_to(self, as_of: date) -> set[date]:
-        """Change ``as_of``, and return the days run by the queries that ended in between."""
         earlier, later = sorted([self.as_of, as_of])
         self.as_of = as_of
-        return self.days_run(end for end in self.first_days if earlier <= end < later)
+        in_between = [end for end in self.spans.first_days if earlier <= end < later]
+        return self.spans.days_covered(in_between)
 
 
 class ComputeCredits(StreamJob):
@@ -127,19 +114,20 @@ class ComputeCredits(StreamJob):
         append_unseen(self.queries, batch.where(is_query), label)
         self.metering.append(batch.where(~is_query), label)
 
-        extent, metering = _Extent.from_note(self.result.commit.note), self.metering.last_batch()
-        changed = extent.move_to(self.config.as_of) | extent.add_queries(self.queries.last_batch())
-        changed |= extent.add_metering(metering) | self.metering.days_of(metering)
-        restated = extent.end_days(changed)
-        self.result.replace(restated, self._credits(extent, restated), label, **extent.to_note())
+        progress = _Progress.from_note(self.result.commit.note)
+        changed = progress.move_to(self.config.as_of)
+        changed |= progress.add_queries(self.queries.last_batch())
+        changed |= progress.add_metering(self.metering.last_batch())
+        days = progress.spans.end_days(changed)
+        self.result.replace(days, self._credits(progress, days), label, **progress.to_note())
 
     def read(self) -> DataFrame:
         return super().read().drop("end_time")
 
-    def _credits(self, extent: _Extent, end_days: set[date]) -> DataFrame:
-        days = extent.days_run(end_days)
-        sharing = self.queries.read(extent.end_days(days))
-        horizons = small_table(self.spark, extent.horizons.items(), _HORIZON_SCHEMA)
+    def _credits(self, progress: _Progress, end_days: set[date]) -> DataFrame:
+        days = progress.spans.days_covered(end_days)
+        sharing = self.queries.read(progress.spans.end_days(days))
+        horizons = small_table(self.spark, progress.horizons.items(), _HORIZON_SCHEMA)
         charged = with_charged_hours(
             sharing.withColumn("ran_on_warehouse", F.lit(True)), F.broadcast(horizons), self.config
         )

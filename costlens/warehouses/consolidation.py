@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.history import size_name
 from costlens.functions.numbers import totals
-from costlens.functions.times import DAY_MS, hour_date
+from costlens.functions.times import HOUR_MS
 from costlens.operators.joins import lookup
 from costlens.operators.ordered import group_size, position, with_ordered_columns
 from costlens.operators.ranking import first_row
@@ -36,7 +36,7 @@ class MergePolicy:
     """Which warehouses may be merged.
 
     Attributes:
-        max_utilization: A light warehouse is busy for at most this share of the days it is used on.
+        max_utilization: A light warehouse is busy for at most this share of its active hours.
         max_queue_share: It queues for at most this share of its run time.
         min_saved_credits: A pool has to save more than this.
         slots_per_cluster: The queries that one cluster runs at once without queueing.
@@ -50,11 +50,10 @@ class MergePolicy:
 
 def _light_warehouses(hours: DataFrame, policy: MergePolicy) -> DataFrame:
     """The light warehouses, ranked within their group so that the calmest are neighbours."""
-    used_ms = F.count_distinct(hour_date(F.col("hour"))) * DAY_MS
     light = (
         hours.groupBy(*_GROUP, "warehouse_id")
         .agg(
-            (F.sum("busy_ms") / used_ms).alias("utilization"),
+            (F.avg("busy_ms") / HOUR_MS).alias("utilization"),
             F.max("peak").alias("own_peak"),
             F.max("clusters").alias("own_clusters"),
             *totals("compute_credits", "idle_credits", "queue_ms", "run_ms"),
