@@ -1,8 +1,8 @@
 """Forecasting each warehouse's daily compute credits a week ahead.
 
-A day's forecast is the warehouse's recent mean for that weekday. One warehouse has only a few,
-noisy examples of each weekday, so the mean is pulled towards what its overall level and the whole
-organisation's weekly rhythm would give.
+A day's forecast is the warehouse's mean for that weekday, with recent weeks counting most. One
+warehouse has only a few, noisy examples of each weekday, so the mean is pulled towards what its
+overall level and the whole organisation's weekly rhythm would give.
 """
 
 from __future__ import annotations
@@ -21,52 +21,61 @@ from costlens.sources.tables import read_metering
 _WEEK = 7
 
 
-def _weekday_totals(metering: DataFrame, first_day: date, recent_days: int) -> DataFrame:
+def _weekday_totals(metering: DataFrame, first_day: date, decay: float) -> DataFrame:
     """One row per warehouse seen before ``first_day``, with an array element per forecast day.
 
-    ``recent`` has its credits on that weekday in the ``days_seen``, ``actual`` those on that day.
+    ``past`` has its credits on that weekday in the ``days_seen``, each week counting ``decay``
+    times the next. ``actual`` has those of the forecast day itself.
     """
     offset, credits = F.date_diff("date", F.lit(first_day)), F.col("compute_credits")
+    week = F.floor(offset / _WEEK)
 
     def per_weekday(amount: Column) -> Column:
         weekday = F.pmod(offset, _WEEK)
         return F.array(*(sum_or_zero(F.when(weekday == n, amount)) for n in range(_WEEK)))
 
-    recent = F.when(offset.between(-recent_days, -1), at_least(credits, 0.0))
+    past = F.when(week < 0, at_least(credits, 0.0) * decay ** (-1 - week))
     return (
         warehouse_days(metering.where(F.col("warehouse_id").isNotNull()))
         .groupBy(*WAREHOUSE_KEY)
         .agg(
-            F.least(-F.min(offset), F.lit(recent_days)).alias("days_seen"),
-            sum_or_zero(recent).alias("recent_total"),
-            per_weekday(recent).alias("recent"),
-            per_weekday(F.when(offset.between(0, _WEEK - 1), credits)).alias("actual"),
+            (-F.min(offset)).alias("days_seen"),
+            sum_or_zero(past).alias("past_total"),
+            per_weekday(past).alias("past"),
+            per_weekday(F.when(week == 0, credits)).alias("actual"),
         )
         .where(F.col("days_seen") > 0)
     )
 
 
+def _weight_of(weeks: Column, decay: float) -> Column:
+    """What the latest ``weeks`` count for together; the earliest may be a part of one."""
+    whole = F.floor(weeks)
+    return (1 - decay**whole) / (1 - decay) + (weeks - whole) * decay**whole
+
+
 def forecast_week(
-    metering: DataFrame, first_day: date, recent_weeks: int = 8, prior_weeks: float = 12.0
+    metering: DataFrame, first_day: date, half_life_weeks: float = 3.0, prior_weeks: float = 6.0
 ) -> DataFrame:
     """``forecast_credits`` for the week from ``first_day``, beside the credits metered so far.
 
     Args:
         metering: Only its rows before ``first_day`` inform the forecast.
         first_day: The first of the seven days.
-        recent_weeks: How far back to learn from.
-        prior_weeks: How many weeks of a warehouse's own data the common rhythm is worth.
+        half_life_weeks: The age at which a week counts half as much as the latest.
+        prior_weeks: How many recent weeks of a warehouse's own data the common rhythm is worth.
     """
-    warehouses = _weekday_totals(metering, first_day, _WEEK * recent_weeks)
-    shares = (F.try_divide(F.sum(F.get("recent", n)), F.sum("recent_total")) for n in range(_WEEK))
+    decay = 0.5 ** (1 / half_life_weeks)
+    warehouses = _weekday_totals(metering, first_day, decay)
+    shares = (F.try_divide(F.sum(F.get("past", n)), F.sum("past_total")) for n in range(_WEEK))
     rhythm = warehouses.agg(F.array(*map(F.zeroifnull, shares))).scalar()
 
     ahead, days_seen = F.col("ahead"), F.col("days_seen")
-    weekly_level = F.col("recent_total") / F.greatest(days_seen / _WEEK, F.lit(1))
+    weekly_level = F.col("past_total") / _weight_of(at_least(days_seen / _WEEK, 1.0), decay)
     prior = weekly_level * F.get(rhythm, ahead)
-    times_seen = F.floor((days_seen + ahead) / _WEEK)
-    forecast = (F.col("own") + prior * prior_weeks) / (times_seen + prior_weeks)
-    return warehouses.select("*", F.posexplode("recent").alias("ahead", "own")).select(
+    own_weeks = _weight_of(F.floor((days_seen + ahead) / _WEEK), decay)
+    forecast = (F.col("own") + prior * prior_weeks) / (own_weeks + prior_weeks)
+    return warehouses.select("*", F.posexplode("past").alias("ahead", "own")).select(
         *WAREHOUSE_KEY,
         F.date_add(F.lit(first_day), ahead).alias("date"),
         F.get("actual", ahead).alias("actual_credits"),

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from costlens.functions.history import ran_on_warehouse
 from costlens.functions.numbers import log_size
-from costlens.session import checkpoint, scratch_table
+from costlens.operators.bounded import collect_bounded
+from costlens.operators.series import steps_between
+from costlens.session import scratch_table
 from costlens.sources.schemas import QUERY_KEY
 from costlens.sources.tables import distinct_queries, read_history
 
@@ -26,7 +28,9 @@ FEATURES = (
 )
 # The side of a grid cell, in standard deviations.
 _CELL = 0.25
-_SEED = 7
+_PARTS_PER_CELL = 4
+# K-means can settle on poor centres, so the best of several starts is kept.
+_STARTS = 4
 
 
 def scaled_features(history: DataFrame) -> DataFrame:
@@ -57,17 +61,28 @@ def learn_centres(features: DataFrame, count: int) -> list[list[float]]:
     Every query counts, yet an iteration reads the cells instead of the whole history.
     """
     means = [f"mean_{name}" for name in FEATURES]
-    cells = features.groupBy(*(F.floor(F.col(name) / _CELL) for name in FEATURES)).agg(
-        F.count("*").alias("weight"),
-        *(F.avg(name).alias(mean) for name, mean in zip(FEATURES, means, strict=True)),
+    cells, found = scratch_table(
+        features.groupBy(*(F.floor(F.col(name) / _CELL).alias(name) for name in FEATURES)).agg(
+            F.count("*").alias("queries"),
+            *(F.avg(name).alias(mean) for name, mean in zip(FEATURES, means, strict=True)),
+        ),
+        cells=F.count("*"),
+        mean_queries=F.avg("queries"),
+    )
+    if found["cells"] <= count:
+        return sorted(map(list, collect_bounded(cells.select(means), count)))
+
+    # Seeding ignores weights and would favour the sparse fringe, so full cells are split up.
+    parts = F.ceil(F.col("queries") / found["mean_queries"] * _PARTS_PER_CELL)
+    vectors = VectorAssembler(inputCols=means, outputCol="features").transform(cells)
+    points = vectors.select(
+        "features", (F.col("queries") / parts).alias("weight"), steps_between(F.lit(1), parts)
     )
-    points = VectorAssembler(inputCols=means, outputCol="features").transform(checkpoint(cells))
-    first_cells = points.select(means).take(count + 1)
-    if len(first_cells) <= count:
-        return sorted(map(list, first_cells))
     # Fitting fails if seeding finds too few centres, and a step may add no more than one.
-    kmeans = KMeans(k=count, initSteps=count - 1, weightCol="weight", seed=_SEED, tol=0.01)
-    return sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())
+    kmeans = KMeans(k=count, initSteps=count - 1, weightCol="weight", tol=0.02)
+    models = (kmeans.setSeed(seed).fit(points) for seed in range(_STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _distance(centre: Sequence[float]) -> Column:

@@ -26,7 +26,9 @@ def sent(query_id, on, **columns):
     return query(query_id, f"{on} 10:00", None, **columns)
 
 
-def test_workload_classes_explain_most_of_the_variance(spark, sample_dir):
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_workload_classes_explain_most_of_the_variance(spark, sample_dir, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     queries = table_of("SELECT * FROM distinct_history WHERE warehouse_size NOTNULL", sample_dir)
     classes = workload_clusters(spark, sample_dir).toArrow().to_pandas()
     joined = queries.merge(classes, on=list(QUERY_KEY), validate="1:1")
