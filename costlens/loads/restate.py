@@ -100,6 +100,8 @@ def backfill(costing: Costing, store: CostStore, start: date, end: date) -> Data
 
     Their hours are shared with every query that ran in them, also one that ended outside the
     range, but no row outside the range changes. Returns the changes per end date.
+
+    A range beyond an account's mark moves the mark, so later loads skip any days left in between.
     """
     if start >= end:
         raise ValueError("the range must end after it starts")

@@ -60,7 +60,8 @@ def reachable(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``source`` with every other ``target`` that it has a path to, and the fewest ``hops``.
 
     Every step doubles the length of the known paths. Only those of the full known length are
-    extended, since any longer shortest path begins with one of them.
+    extended, since any longer shortest path begins with one of them. The result has a row per
+    connected pair, so it is quadratic in the length of a chain or a cycle.
     """
     is_path = F.col("source") != F.col("target")
     direct = edges.where(is_path).select(*keys, "source", "target", F.lit(1).alias("hops"))

@@ -146,7 +146,7 @@ class Costing:
         over the history row. They travel with the query, so nothing is joined back for them.
         """
         derived |= {name: F.expr(CONVERSIONS[name]) for name in columns if name in CONVERSIONS}
-        plain = (name for name in columns if name not in CONVERSIONS)
+        plain = (name for name in columns if name not in {*CONVERSIONS, *COSTED_COLUMNS})
         queries = timed_queries(self.history, "credits_used_cloud_services", *plain, **derived)
         charged = with_charged_hours(queries, self.horizons, self.config)
         billed = self.with_billing_day(with_compute_credits(charged, self.metering))
@@ -158,7 +158,7 @@ class Costing:
             self.among(has_ended(self.config))
             .assess(*columns, **derived)
             .where(F.col("uncosted_reason").isNull())
-            .select(*COSTED_COLUMNS, *columns, *derived)
+            .select(*dict.fromkeys((*COSTED_COLUMNS, *columns, *derived)))
         )
 
     def compute(self) -> DataFrame:

@@ -12,7 +12,7 @@ from costlens.functions.times import EPOCH
 from costlens.plans.enriched import COST_COLUMNS, ENRICHED_SCHEMA
 from tests import example
 from tests.building import billing_inputs, clock, day, flat_prices, metered, price, query
-from tests.comparing import assert_rows, physical_plan, records
+from tests.comparing import assert_rows, assert_same, physical_plan, records
 
 MINUTE = 60_000
 
@@ -91,6 +91,11 @@ def test_the_worked_example(worked):
     assert_rows(worked.queries(), example.COSTS, "query_id", *COST_COLUMNS)
 
 
+def test_any_enriched_column_can_be_asked_for(worked):
+    asked = worked.queries(*ENRICHED_SCHEMA.names).select(*ENRICHED_SCHEMA.names)
+    assert_same(asked, worked.enriched())
+
+
 def test_the_enriched_table_has_its_columns_in_order(worked):
     enriched = worked.enriched()
     assert enriched.schema.simpleString() == ENRICHED_SCHEMA.simpleString()
