@@ -28,10 +28,10 @@ def _null_or_negative(column: str) -> Column:
     return F.isnull(column) | (F.col(column) < 0)
 
 
-def broken_rules() -> Column:
-    """The names of the rules that a history row breaks."""
+def history_rules() -> dict[str, Column]:
+    """For each rule, a test that is true for the history rows that break it."""
     end = F.col("end_time")
-    rules = {
+    return {
         "unfinished": ~is_finished(),
         "ends_before_start": is_finished() & (end < F.col("start_time")),
         "null_wait": wait_ms().isNull(),
@@ -39,7 +39,6 @@ def broken_rules() -> Column:
         "no_warehouse_id": ran_on_warehouse() & F.isnull("warehouse_id"),
         "bad_cloud_credits": _null_or_negative("credits_used_cloud_services"),
     }
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
 
 
 def quarantine_history(history: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
@@ -48,11 +47,17 @@ def quarantine_history(history: DataFrame, clean_path: str, quarantine_path: str
     A quarantined row is whole, and also has the ``rules`` it breaks and its number of ``copies``.
     Neither path may exist yet.
     """
-    checked = HISTORY.conform(history).withColumn("rules", broken_rules())
-    is_clean = F.size("rules") == 0
-    rejected = checked.where(~is_clean).groupBy(checked.columns).agg(F.count("*").alias("copies"))
+    history, rules = HISTORY.conform(history), history_rules()
+    breaks_any = F.coalesce(reduce(or_, rules.values()), F.lit(False))
+    broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
+    rejected = (
+        history.where(breaks_any)
+        .groupBy(history.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("rules", broken)
+    )
     rejected.write.parquet(quarantine_path)
-    drop_copies(checked.where(is_clean).drop("rules"), QUERY_KEY).write.parquet(clean_path)
+    drop_copies(history.where(~breaks_any), QUERY_KEY).write.parquet(clean_path)
     return history.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
 
 
