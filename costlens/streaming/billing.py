@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from costlens.config import CostingConfig
 from costlens.functions.numbers import TOLERANCE, totals
 from costlens.functions.times import utc_month
 from costlens.plans.metering import daily_credits
-from costlens.session import checkpoint
+from costlens.session import checkpoint, overridden
 from costlens.sources.schemas import (
     ACCOUNT_DAY,
     DATE,
@@ -26,6 +28,7 @@ from costlens.sources.schemas import (
 from costlens.streaming.job import StreamJob
 
 DEFAULT_QUOTAS = (10, 100, 1000)
+_STATE_PARTITIONS = 4
 
 _DAY_SCHEMA = struct_of(
     account_locator=STRING,
@@ -58,6 +61,12 @@ class BillableCloudServices(StreamJob):
         super().__init__(spark, path, config)
         self.result = self.table("days", _DAY_SCHEMA, "date", monthly=True)
 
+    def start(self, *arrivals: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A stream copies the settings as it starts, and keeps a state store per shuffle partition.
+        # The session's own number suits the history, and is far too many for this state.
+        with overridden(self.spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+            return super().start(*arrivals, **trigger)
+
     def prepare(self, metering: DataFrame) -> DataFrame:
         return daily_credits(metering, self.config)
 

@@ -99,6 +99,15 @@ def test_a_crash_between_two_tables_loses_no_query(spark, inbox, path):
     assert_rows(job.read(), [("A", 1, clock("01-01 10:00"), 1, 60_000)])
 
 
+def test_a_small_state_is_not_spread_over_all_shuffle_partitions(spark, inbox, path, configure):
+    configure({"spark.sql.shuffle.partitions": 500})
+    metering = inbox.deliver(METERING, example.HOURS)
+    stream = BillableCloudServices(spark, path, DEFAULT_CONFIG).start(metering, availableNow=True)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_a_late_query_joins_two_bursts_across_the_end_of_a_month(spark, inbox, path):
     def sent(*starts):
         return inbox.deliver(HISTORY, [query(time, time, None, user_name="u") for time in starts])
