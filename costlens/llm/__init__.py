@@ -4,9 +4,9 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Nothing else in co
 this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors do not need costlens installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import costlens
+
+# Tasks carry their code with them, so executors do not need costlens installed.
+cloudpickle.register_pickle_by_value(costlens)

@@ -59,3 +59,8 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities for ``log_odds``, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2

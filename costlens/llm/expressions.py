@@ -49,4 +49,4 @@ def unpack(rows: DataFrame, **changes: Column) -> DataFrame:
     row = F.col("row")
     for name, value in changes.items():
         row = row.withField(name, value)
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")

@@ -57,8 +57,8 @@ def _shared_positions(keyed: DataFrame, min_lines: int) -> DataFrame:
     positions, _ = scratch_table(
         keyed.select("doc_id", "version", F.inline_outer(selected)).dropna(), size=F.count("*")
     )
-    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    return lookup(positions, shared, ["fingerprint"], "inner")
+    common = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    return lookup(positions, common, ["fingerprint"], "inner")
 
 
 def _repeated_lines(positions: DataFrame, min_lines: int) -> DataFrame:
@@ -97,6 +97,19 @@ def _runs(numbers: Column) -> Column:
     return F.zip_with(ends(-1), ends(1), lambda first, last: record(start=first, end=last + 1))
 
 
+def _deduplicated(documents: DataFrame, min_lines: int) -> DataFrame:
+    """Each input ``row``, the numbers of its ``removed`` lines, and the ``text`` that is left."""
+    if min_lines < 1:
+        raise ValueError("min_lines must be at least 1")
+    text = F.col("text").cast("string")
+    key = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("version")]
+    repeated = _repeated_lines(_shared_positions(documents.select(*key, text), min_lines), min_lines)
+    rows = lookup(documents.select(*key, F.struct("*").alias("row")), repeated, ["doc_id", "version"])
+    removed = F.coalesce("removed", F.array())
+    left = _without(F.col("row.text").cast("string"), removed)
+    return rows.select("row", removed.alias("removed"), left.alias("text"))
+
+
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that also starts at an earlier place.
 
@@ -112,16 +125,24 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     Raises:
         ValueError: if ``min_lines`` is below 1.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
-    text = F.col("text").cast("string")
-    key = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("version")]
-    positions = _shared_positions(documents.select(*key, text), min_lines)
-    rows = documents.select(*key, F.struct("*").alias("row"))
-    removed = F.coalesce("removed", F.array())
+    removed = F.col("removed")
     return unpack(
-        lookup(rows, _repeated_lines(positions, min_lines), ["doc_id", "version"]),
-        text=_without(F.col("row.text").cast("string"), removed),
+        _deduplicated(documents, min_lines),
+        text=F.col("text"),
         n_removed=F.size(removed).cast("long"),
         removed_runs=_runs(removed),
     )
+
+
+def drop_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
+    """As ``remove_repeated_lines``, with no added column and without the rows that it empties.
+
+    A column ``n_chars`` is brought up to date where a text has changed.
+    """
+    changed, text = F.size("removed") > 0, F.col("text")
+    changes = {"text": text}
+    if kind := dict(documents.dtypes).get("n_chars"):
+        length = F.length(text).cast(kind)
+        changes["n_chars"] = F.when(changed, length).otherwise(F.col("row.n_chars"))
+    kept = _deduplicated(documents, min_lines).where(~changed | text.rlike(r"\S"))
+    return unpack(kept, **changes)

@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import bpe, lines, secret_scan, urls
+from costlens.llm import bpe, decontamination, lines, secret_scan, substrings, urls
+from costlens.llm.jaccard import JaccardJoin
+from costlens.llm.quality import QualityClassifier
+from costlens.llm.toxicity import ToxicityClassifier
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -34,6 +37,19 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
 
 
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds benchmark items, exactly or slightly edited."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contaminated(documents, leaks).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.array_join("item_ids", ",").alias("items"),
+        "min_distance",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page's url, by rule or else by what its host's pages are like."""
     pages = read_table(spark, data_dir, "pages")
@@ -64,6 +80,38 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, with the labels of a fifth held out to check the result."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = ToxicityClassifier.fit(documents, labels).score(documents)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each document loses when all 50-byte strings of earlier documents are removed."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return substrings.remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates and its number of links."""
+    return JaccardJoin.of(read_table(spark, data_dir, "documents")).classes()
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality by a classifier that the corpus itself has taught."""
+    documents = read_table(spark, data_dir, "documents")
+    return QualityClassifier.fit(documents).score(documents)
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; give the number of tokens and digests of both results."""
     documents = read_table(spark, data_dir, "documents")

@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from costlens.llm.arrays import bounded_slices, offsets_of
 
@@ -63,7 +62,7 @@ def map_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
         pieces = bounded_slices(byte_lengths(texts), PIECE_BYTES)
         return pa.concat_arrays([function(texts[rows]) for rows in pieces])
 
-    return F.arrow_udf(by_piece, result_type, ArrowUDFType.SCALAR)(whole_text())
+    return F.arrow_udf(by_piece, result_type)(whole_text())
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
