@@ -5,11 +5,12 @@ from costlens.loads.accounts import load_accounts
 from costlens.loads.incremental import load_increment
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.store import CostStore
+from costlens.loads.upkeep import compact
 from costlens.plans.costing import Costing
 from costlens.session import build_session
 from costlens.sources.accounts import HistoryFolders, HistoryTables
 from costlens.sources.schemas import SchemaError
-from costlens.sources.tables import BillingInputs
+from costlens.sources.tables import BillingInputs, SomeAccounts
 
 __all__ = [
     "BillingInputs",
@@ -19,8 +20,10 @@ __all__ = [
     "HistoryFolders",
     "HistoryTables",
     "SchemaError",
+    "SomeAccounts",
     "backfill",
     "build_session",
+    "compact",
     "load_accounts",
     "load_increment",
     "upsert",

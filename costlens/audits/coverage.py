@@ -14,7 +14,7 @@ from costlens.plans.allocation import WAREHOUSE_HOUR, query_slices, with_hold_re
 from costlens.plans.costing import Costing
 from costlens.plans.metering import metered_hours, metering_horizons
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, WAREHOUSE_KEY
-from costlens.sources.tables import distinct_queries, read_history, read_metering
+from costlens.sources.tables import Folder, distinct_queries, read_history, read_metering
 
 
 def count_readiness(history: DataFrame, metering: DataFrame, config: CostingConfig) -> DataFrame:
@@ -37,14 +37,14 @@ def count_readiness(history: DataFrame, metering: DataFrame, config: CostingConf
 
 
 def metering_horizon(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show how far each account's metering reaches and how many queries wait for it."""
     return count_readiness(read_history(spark, data_dir), read_metering(spark, data_dir), config)
 
 
 def uncosted_queries(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """List every query that gets no cost, with the first reason that applies."""
     return (
@@ -84,7 +84,7 @@ def unmetered_stretches(slices: DataFrame, metering: DataFrame) -> DataFrame:
 
 
 def metering_gaps(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Find the stretches of hours in which a warehouse ran queries but nothing was metered."""
     metering = read_metering(spark, data_dir)

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.functions.history import execution_start, is_finished, ran_on_warehouse, wait_ms
+from costlens.functions.history import WAIT_COLUMNS, is_finished, ran_on_warehouse
 from costlens.functions.numbers import totals
 from costlens.functions.times import HOUR_MS, add_micros, is_on_the_hour
 from costlens.operators.joins import stack
@@ -17,7 +17,13 @@ from costlens.operators.ranking import drop_copies
 from costlens.plans.prices import BALANCE_PARTS, PRICE_FIELDS
 from costlens.session import scratch_path
 from costlens.sources.schemas import ACCOUNT_DAY, HISTORY, QUERY_KEY, WAREHOUSE_KEY
-from costlens.sources.tables import read_balances, read_history, read_metering, read_rate_sheet
+from costlens.sources.tables import (
+    Folder,
+    read_balances,
+    read_history,
+    read_metering,
+    read_rate_sheet,
+)
 
 
 def _any_null(*columns: str) -> Column:
@@ -31,11 +37,14 @@ def _null_or_negative(column: str) -> Column:
 def history_rules() -> dict[str, Column]:
     """For each rule, a test that is true for the history rows that break it."""
     end = F.col("end_time")
+    # In decimals, so that even waits that overflow a timestamp can be held against the run.
+    waited_micros = sum(F.col(name).cast("decimal(19, 0)") for name in WAIT_COLUMNS) * 1000
+    elapsed_micros = F.unix_micros(end).cast("decimal(19, 0)") - F.unix_micros("start_time")
     return {
         "unfinished": ~is_finished(),
         "ends_before_start": is_finished() & (end < F.col("start_time")),
-        "null_wait": wait_ms().isNull(),
-        "waits_exceed_run": is_finished() & (execution_start() > end),
+        "null_wait": _any_null(*WAIT_COLUMNS),
+        "waits_exceed_run": is_finished() & (waited_micros > elapsed_micros),
         "no_warehouse_id": ran_on_warehouse() & F.isnull("warehouse_id"),
         "bad_cloud_credits": _null_or_negative("credits_used_cloud_services"),
     }
@@ -61,7 +70,9 @@ def quarantine_history(history: DataFrame, clean_path: str, quarantine_path: str
     return history.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
 
 
-def history_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def history_validation(
+    spark: SparkSession, data_dir: Folder, target: str | None = None
+) -> DataFrame:
     """Split the history into ``clean`` and ``quarantine`` under ``target``; list broken rules."""
     target = target or scratch_path(spark, "validation")
     history = read_history(spark, data_dir)
@@ -108,7 +119,7 @@ def check_billing_inputs(
     return stack([metering_checks, rate_checks, balance_checks])
 
 
-def billing_input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_input_checks(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Count the metering, price and balance rows that are incomplete or share a key."""
     return check_billing_inputs(
         read_metering(spark, data_dir),

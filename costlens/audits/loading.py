@@ -11,11 +11,11 @@ from costlens.audits.reconciliation import trace_hours
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.numbers import sum_or_zero, totals
 from costlens.functions.times import utc_date
-from costlens.loads.replay import DEFAULT_SCHEDULE, Schedule, dry_runs
+from costlens.loads.replay import Schedule, dry_runs
 from costlens.operators.joins import broadcast_if_small, stack
 from costlens.plans.costing import Costing
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, WAREHOUSE_KEY
-from costlens.sources.tables import BillingInputs
+from costlens.sources.tables import BillingInputs, Folder
 
 
 def hours_billed_again(loads: Iterable[Costing], metering: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def hours_billed_again(loads: Iterable[Costing], metering: DataFrame) -> DataFra
 
 def split_hour_double_billing(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    schedule: Schedule | None = None,
 ) -> DataFrame:
     """Find the hours that a schedule hands out more than once, as their queries load apart."""
     inputs = BillingInputs.read(spark, data_dir)
@@ -75,9 +75,9 @@ def skipped_queries(costing: Costing, loaded: DataFrame) -> DataFrame:
 
 def late_arrival_losses(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    schedule: Schedule | None = None,
 ) -> DataFrame:
     """List the queries that a schedule of loads skips for good, with their delay and cost."""
     inputs = BillingInputs.read(spark, data_dir)
@@ -109,9 +109,9 @@ def cost_drift(costing: Costing, loaded: DataFrame) -> DataFrame:
 
 def load_cost_drift(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    schedule: Schedule | None = None,
 ) -> DataFrame:
     """Show by how much a schedule of loads overcharges or undercharges each account and day."""
     inputs = BillingInputs.read(spark, data_dir)

@@ -13,6 +13,7 @@ from costlens.plans.allocation import metered_slices
 from costlens.plans.costing import Costing, unbillable_day_reason
 from costlens.plans.metering import daily_credits
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, QUERY_KEY, WAREHOUSE_KEY
+from costlens.sources.tables import Folder
 
 
 def trace_hours(costing: Costing) -> DataFrame:
@@ -59,7 +60,7 @@ def trace_hours(costing: Costing) -> DataFrame:
 
 
 def compute_reconciliation(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Account for each day's compute credits: charged to a query, lost with one, or idle."""
     return (
@@ -95,7 +96,7 @@ def compare_cloud_services(costing: Costing) -> DataFrame:
 
 
 def cloud_services_reconciliation(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Compare the cloud-services credits that queries report with those metered and charged."""
     return compare_cloud_services(Costing.read(spark, data_dir, config))
@@ -143,7 +144,7 @@ def reprice_by_run_day(costing: Costing) -> DataFrame:
 
 
 def midnight_repricing(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Compare what queries that ran past midnight were charged with each day's own price."""
     return reprice_by_run_day(Costing.read(spark, data_dir, config))

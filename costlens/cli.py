@@ -5,23 +5,30 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.catalog import REPORTS, run_report
-from costlens.config import CostingConfig
+from costlens.config import CostingConfig, today
 from costlens.loads.accounts import load_accounts
-from costlens.loads.incremental import load_increment
+from costlens.loads.incremental import accounts_in, load_increment
+from costlens.loads.ledger import close_months, open_ledger
 from costlens.loads.replay import ScheduledLoad
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.store import CostStore
+from costlens.loads.upkeep import FILE_BYTES, compact
 from costlens.plans.costing import Costing
 from costlens.session import build_session
-from costlens.sources.accounts import HistoryFolders, HistoryTables, session_catalog
+from costlens.sources.accounts import (
+    HistoryFolders,
+    HistoryTables,
+    select_accounts,
+    session_catalog,
+)
 from costlens.sources.schemas import HISTORY, METERING
-from costlens.sources.tables import BillingInputs
+from costlens.sources.tables import BillingInputs, SomeAccounts, read_rate_sheet
 from costlens.streaming.billing import BillableCloudServices, CreditAlerts
 from costlens.streaming.credits import ComputeCredits
 from costlens.streaming.job import read_arrivals
@@ -46,11 +53,24 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
+def _store(spark: SparkSession, args: Arguments) -> CostStore:
+    return CostStore(spark, args.target, args.view)
+
+
+def _accounts(spark: SparkSession, args: Arguments) -> tuple[str, ...] | None:
+    """The accounts asked for, spelled as the rate sheet does; None for all."""
+    if args.accounts.strip().upper() == "ALL":
+        return None
+    return tuple(select_accounts(args.accounts, accounts_in(read_rate_sheet(spark, args.data))))
+
+
 def _report(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Run a report, and show its first rows or write all of them."""
     earlier = [ScheduledLoad(moment.date(), moment) for moment in sorted(args.loaded_at)]
     schedule = [*earlier, ScheduledLoad(config.as_of)]
-    result = run_report(args.name, spark, args.data, config=config, schedule=schedule)
+    accounts = _accounts(spark, args)
+    data = args.data if accounts is None else SomeAccounts(args.data, accounts)
+    result = run_report(args.name, spark, data, config=config, schedule=schedule)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -59,20 +79,22 @@ def _report(spark: SparkSession, config: CostingConfig, args: Arguments) -> None
 
 def _load(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Append the queries that are newer than each account's last loaded one."""
-    store, selector = CostStore(spark, args.target), args.accounts or "ALL"
+    store, selector = _store(spark, args), args.accounts
     if args.sources:
         folders = HistoryFolders(spark, args.sources)
         summary = load_accounts(selector, folders, args.data, store, config)
     elif args.table:
         tables = HistoryTables(spark, args.table, config)
         summary = load_accounts(selector, tables, args.data, store, config, session_catalog(spark))
-    elif args.accounts:
-        raise SystemExit("--accounts needs --sources or --table")
     elif args.arrivals:
+        if _accounts(spark, args) is not None:
+            raise SystemExit("--arrivals loads all accounts")
         history = read_arrivals(spark, args.arrivals, HISTORY)
         summary = load_arrivals(history, args.data, store, config)
     else:
-        summary = load_increment(BillingInputs.read(spark, args.data), store, config)
+        accounts = _accounts(spark, args)
+        inputs = BillingInputs.read(spark, args.data).only(accounts)
+        summary = load_increment(inputs, store, config, accounts)
     _show(summary)
     if failures := summary.where(F.col("status") == "failed").count():
         raise SystemExit(f"{failures} of the accounts failed; the others were loaded")
@@ -80,13 +102,26 @@ def _load(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
 
 def _upsert(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Insert, update and remove stored rows until they match the inputs."""
-    _show(upsert(Costing.read(spark, args.data, config), CostStore(spark, args.target)))
+    costing = Costing.read(spark, args.data, config)
+    _show(upsert(costing, _store(spark, args), _accounts(spark, args)))
 
 
 def _backfill(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Recost the stored queries that ended in a range of days."""
     costing = Costing.read(spark, args.data, config)
-    _show(backfill(costing, CostStore(spark, args.target), args.start, args.end))
+    _show(backfill(costing, _store(spark, args), args.start, args.end, _accounts(spark, args)))
+
+
+def _compact(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
+    """Merge the stored table's small files, and list the folders that can then be deleted."""
+    print(*compact(_store(spark, args), args.start, args.end, args.file_bytes), sep="\n")
+
+
+def _close(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
+    """Post the team charges of finished months, and adjustments to them, to a ledger."""
+    ledger = open_ledger(spark, args.target, args.view)
+    close_months(Costing.read(spark, args.data, config), ledger)
+    _show(ledger.last_batch())
 
 
 def _export(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
@@ -112,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--as-of",
         type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
+        default=today(),
         help="cost the queries that ended before this date (default: today)",
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -151,12 +186,20 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--sources", help="take the history from one folder per account")
     history.add_argument("--table", help="take the history from this table of each account")
     history.add_argument("--arrivals", help="take the history from the files that arrive here")
-    load.add_argument("--accounts", help="ALL (default), or names separated by commas")
 
-    command("upsert", _upsert, "--data", "--target")
+    merge = command("upsert", _upsert, "--data", "--target")
     recost = command("backfill", _backfill, "--data", "--target")
     recost.add_argument("start", type=date.fromisoformat, help="first day")
     recost.add_argument("end", type=date.fromisoformat, help="day after the last")
+    tidy = command("compact", _compact, "--target")
+    tidy.add_argument("--start", type=date.fromisoformat, default=date.min, help="first day")
+    tidy.add_argument("--end", type=date.fromisoformat, default=date.max, help="day after the last")
+    tidy.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="size of a merged file")
+    close = command("close", _close, "--data", "--target")
+    for reader in (report, load, merge, recost):
+        reader.add_argument("--accounts", default="ALL", help="names separated by commas, or ALL")
+    for writer in (load, merge, recost, tidy, close):
+        writer.add_argument("--view", help="keep the table readable under this catalog name")
     command("export", _export, "--target", "--output")
     command("stream", _stream, "--data", "--target").add_argument("name", choices=STREAMS)
     return parser

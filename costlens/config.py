@@ -2,8 +2,27 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+
+TODAY_VARIABLE = "COSTLENS_TODAY"
+
+
+def today() -> date:
+    """The current UTC date, unless a scheduler has named another in ``$COSTLENS_TODAY``."""
+    named = os.environ.get(TODAY_VARIABLE)
+    return date.fromisoformat(named) if named else datetime.now(UTC).date()
+
+
+class _TodayUnlessGiven:
+    """A date field that follows the calendar, so that a long-lived default cannot go stale."""
+
+    def __get__(self, config: CostingConfig | None, _: type) -> date | None:
+        return config and (vars(config)["as_of"] or today())
+
+    def __set__(self, config: CostingConfig, value: date | None) -> None:
+        vars(config)["as_of"] = value
 
 
 @dataclass(frozen=True)
@@ -18,11 +37,10 @@ class Service:
 class CostingConfig:
     """Everything besides the input tables that a cost depends on.
 
-    No job reads the clock to decide what to cost, so a rerun with the same ``as_of`` and the
-    same inputs gives the same result.
+    A rerun with the same ``as_of`` and the same inputs gives the same result.
 
     Attributes:
-        as_of: Queries that ended before 00:00 UTC on this date are costed.
+        as_of: Queries that ended before 00:00 UTC on this date are costed. By default, today.
         lookback_days: Run time is charged for this many days, ``as_of`` included.
         calendar_start: No price list starts before this date.
         cloud_services_allowance: Share of a day's compute credits that is free cloud services.
@@ -34,7 +52,7 @@ class CostingConfig:
         holdout_days: Models do not learn from this many days before ``as_of``, but predict them.
     """
 
-    as_of: date
+    as_of: date = _TodayUnlessGiven()
     lookback_days: int = 730
     calendar_start: date = date(2018, 1, 1)
     cloud_services_allowance: float = 0.1
@@ -67,4 +85,4 @@ class CostingConfig:
 
 
 # What a report uses when it is called without a configuration.
-DEFAULT_CONFIG = CostingConfig(as_of=date(2024, 3, 1))
+DEFAULT_CONFIG = CostingConfig()

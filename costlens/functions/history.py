@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,13 +29,13 @@ WAREHOUSE_SIZES = (
 
 
 def wait_ms() -> Column:
-    """Milliseconds from submission to execution, null if any of the waits is unknown."""
-    return reduce(add, map(F.col, WAIT_COLUMNS))
+    """Milliseconds from submission to execution, null if a wait is unknown or they overflow."""
+    return reduce(F.try_add, map(F.col, WAIT_COLUMNS))
 
 
 def execution_start() -> Column:
     """The instant at which the query stopped waiting and began to run."""
-    return add_micros("start_time", wait_ms() * 1000)
+    return add_micros("start_time", F.try_multiply(wait_ms(), F.lit(1000)))
 
 
 def first_instant() -> Column:

@@ -36,14 +36,9 @@ def from_utc_wall_clock(wall_clock: Column) -> Column:
     return F.timestamp_seconds(elapsed.cast("decimal(20, 6)"))
 
 
-def wall_clock_now(zone: str) -> Column:
-    """The current time as a clock in ``zone`` shows it, as a timestamp without a zone."""
-    return F.convert_timezone(None, F.lit(zone), F.localtimestamp())
-
-
 def add_micros(timestamp: Column | str, micros: Column | int) -> Column:
-    """``timestamp`` shifted by a number of microseconds."""
-    return F.timestamp_micros(F.unix_micros(timestamp) + micros)
+    """``timestamp`` shifted by a number of microseconds; null if that leaves all range."""
+    return F.timestamp_micros(F.try_add(F.unix_micros(timestamp), F.lit(micros)))
 
 
 def utc_date(timestamp: Column | str) -> Column:

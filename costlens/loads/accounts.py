@@ -1,66 +1,90 @@
 """Loading some or all accounts from their own history sources, in one plan.
 
-An account that cannot be read is logged and left out, and the others still load.
+An account that cannot be read or costed is logged at once and left out, and the others still load.
+It keeps its mark, so the next load catches up on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from costlens.config import CostingConfig
-from costlens.loads.incremental import finish_load, start_load, unfinished_load
+from costlens.config import DEFAULT_CONFIG, CostingConfig
+from costlens.loads.incremental import finish_load, new_rows, start_load, unfinished_load
 from costlens.loads.store import CostStore
 from costlens.operators.bounded import collect_bounded
-from costlens.sources.accounts import (
-    SPARK_ERRORS,
-    HistorySources,
-    listed_accounts,
-    select_accounts,
-)
+from costlens.sources.accounts import HistorySources, cause_of, listed_accounts, select_accounts
 from costlens.sources.schemas import ACCOUNT
-from costlens.sources.tables import BillingInputs, read_catalog
+from costlens.sources.tables import BillingInputs, Folder, read_catalog
+
+
+def _culprits(
+    accounts: Sequence[str], rehearse: Callable[[Sequence[str]], None]
+) -> Iterator[tuple[str, str]]:
+    """Those of the ``accounts`` that fail on their own, with the cause, found by halving."""
+    middle = len(accounts) // 2
+    for half in filter(None, (accounts[:middle], accounts[middle:])):
+        try:
+            rehearse(half)
+        except Exception as error:
+            yield from _culprits(half, rehearse) if len(half) > 1 else [(half[0], cause_of(error))]
 
 
 def _finish_sound_accounts(
-    listed: Collection[str],
-    sources: HistorySources,
-    data_dir: str,
-    store: CostStore,
-    config: CostingConfig,
+    sources: HistorySources, data_dir: Folder, store: CostStore, config: CostingConfig
 ) -> DataFrame:
-    names = unfinished_load(store).accounts
-    causes = {name: "the catalog lists no such account" for name in names if name not in listed}
+    run = unfinished_load(store)
 
     def sound() -> list[str]:
-        return [name for name in names if name not in causes]
+        return sorted(set(run.accounts) - set(store.failed_in(run.run_id)))
 
-    def attempt() -> DataFrame:
-        history, rejected = sources.read(sound())
-        causes.update(rejected)
-        inputs = BillingInputs.read(store.spark, data_dir, history)
-        return finish_load(inputs, store, config, failed=causes)
+    def inputs_of(accounts: Sequence[str]) -> BillingInputs:
+        history, rejected = sources.read(accounts)
+        store.log_failures(run.run_id, rejected, config)
+        return BillingInputs.read(store.spark, data_dir, history).only(accounts)
 
+    def rehearse(accounts: Sequence[str]) -> None:
+        new_rows(inputs_of(accounts), run, config).write.format("noop").mode("append").save()
+
+    inputs = inputs_of(sound())
     try:
-        return attempt()
-    except SPARK_ERRORS:
-        # A damaged file fails the plan of all accounts. Only then is each one read on its own.
-        unreadable = sources.find_unreadable(sound())
-        if not unreadable:
+        return finish_load(inputs, store, config, store.failed_in(run.run_id))
+    except Exception:
+        suspects = sound()
+        for account, cause in _culprits(suspects, rehearse):
+            store.log_failures(run.run_id, {account: cause}, config)
+        if sound() == suspects:
             raise
-        causes.update(unreadable)
-        return attempt()
-    finally:
-        store.log_failures(causes, config)
+    return finish_load(inputs_of(sound()), store, config, store.failed_in(run.run_id))
+
+
+def load_sources(
+    accounts: Collection[str],
+    sources: HistorySources,
+    data_dir: Folder,
+    store: CostStore,
+    config: CostingConfig = DEFAULT_CONFIG,
+    seen_at: datetime | None = None,
+) -> DataFrame:
+    """Append the new queries of ``accounts``, and report each one's bounds and status.
+
+    A load that was stopped earlier is finished first. An error that no account is to blame for,
+    such as a failed write, is raised and leaves the load to be finished by the next.
+    """
+    if unfinished_load(store):
+        _finish_sound_accounts(sources, data_dir, store, config)
+    start_load(store, accounts, config.as_of, seen_at)
+    return _finish_sound_accounts(sources, data_dir, store, config)
 
 
 def load_accounts(
     selector: str,
     sources: HistorySources,
-    data_dir: str,
+    data_dir: Folder,
     store: CostStore,
-    config: CostingConfig,
+    config: CostingConfig = DEFAULT_CONFIG,
     catalog: DataFrame | None = None,
 ) -> DataFrame:
     """Append the new queries of the selected accounts, and report each one's bounds and status.
@@ -76,7 +100,5 @@ def load_accounts(
     if catalog is None:
         catalog = read_catalog(store.spark, data_dir)
     listed = {row[ACCOUNT] for row in collect_bounded(listed_accounts(catalog, config))}
-    if unfinished_load(store):
-        _finish_sound_accounts(listed, sources, data_dir, store, config)
-    start_load(store, select_accounts(selector, listed), config.as_of)
-    return _finish_sound_accounts(listed, sources, data_dir, store, config)
+    accounts = select_accounts(selector, listed)
+    return load_sources(accounts, sources.limited_to(listed), data_dir, store, config)

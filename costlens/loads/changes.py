@@ -1,25 +1,27 @@
-"""Telling which days' costs can have changed, without working out any cost.
+"""Telling which days' and accounts' costs can have changed, without working out any cost.
 
-The inputs are reduced to a checksum per day. That takes one scan of a few columns and shuffles
-next to nothing, where costing the whole history again would shuffle every query several times.
+The inputs are reduced to a checksum per day and one per account. That takes one scan of a few
+columns and shuffles next to nothing, where a new costing would shuffle every query several times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.history import first_instant
 from costlens.functions.times import utc_date
 from costlens.operators.bounded import collect_bounded
+from costlens.operators.joins import stack
 from costlens.plans.allocation import has_ended, with_hold_reason
 from costlens.plans.costing import Costing
-from costlens.plans.spans import DaySpans, summarise_end_days
-from costlens.sources.schemas import QUERY_KEY
+from costlens.plans.spans import DaySpans
+from costlens.session import stored
+from costlens.sources.schemas import ACCOUNT, QUERY_KEY
 
 _PRICE_FACTS = ("has_compute_price", "compute_rate", "has_cloud_price", "cloud_rate", "currency")
 
@@ -28,7 +30,22 @@ def _checksum(*values: Column | str) -> Column:
     """Aggregate: changes whenever a row of ``values`` is added, removed or altered."""
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*values, *map(F.isnull, values))
-    return F.sum(row_hash.cast("decimal(19, 0)")).cast("string")
+    return F.sum(row_hash.cast("decimal(19, 0)"))
+
+
+def _checksums_by_account_and_day(costing: Costing) -> DataFrame:
+    config, day = costing.config, utc_date("start_time")
+    ended = with_hold_reason(costing.history.where(has_ended(config)), costing.horizons, config)
+    eligible = costing.with_billing_day(ended.where(F.isnull("hold_reason")))
+    queries = eligible.groupBy(ACCOUNT, utc_date("end_time").alias("day")).agg(
+        F.min(utc_date(F.least(first_instant(), "end_time"))).alias("first_day"),
+        _checksum(*QUERY_KEY, *_PRICE_FACTS).alias("queries"),
+    )
+    rules = (day >= config.lookback_start, F.lit(config.cloud_services_allowance))
+    metering = costing.metering.groupBy(ACCOUNT, day.alias("day")).agg(
+        _checksum(*costing.metering.columns, *rules).alias("metering")
+    )
+    return stack([queries, metering])
 
 
 def _differing_days(now: Mapping[str, object], before: Mapping[str, object]) -> set[date]:
@@ -44,26 +61,26 @@ class InputChecksums:
         first_days: For each end date, the first day on which one of its queries was under way.
         queries: For each end date, a checksum of its eligible queries and of their prices.
         metering: For each day, a checksum of its metering rows and of the rules they fall under.
+        accounts: For each account, a checksum of its part in all of the above.
     """
 
     first_days: dict[str, str]
     queries: dict[str, str]
     metering: dict[str, str]
+    accounts: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def of(cls, costing: Costing) -> InputChecksums:
         """Scan the inputs of ``costing``."""
-        config, day = costing.config, utc_date("start_time")
-        ended = with_hold_reason(costing.history.where(has_ended(config)), costing.horizons, config)
-        eligible = costing.with_billing_day(ended.where(F.isnull("hold_reason")))
-        ends = summarise_end_days(eligible, first_instant(), _checksum(*QUERY_KEY, *_PRICE_FACTS))
-        rules = (day >= config.lookback_start, F.lit(config.cloud_services_allowance))
-        metered = costing.metering.groupBy(day).agg(_checksum(*costing.metering.columns, *rules))
-        return cls(
-            {str(end): str(first) for end, first, _ in ends},
-            {str(end): checksum for end, _, checksum in ends},
-            {str(start): checksum for start, checksum in collect_bounded(metered)},
-        )
+        parts = stored(_checksums_by_account_and_day(costing))
+        per_day = F.min("first_day"), F.sum("queries"), F.sum("metering")
+        days = collect_bounded(parts.groupBy("day").agg(*per_day))
+        accounts = collect_bounded(parts.groupBy(ACCOUNT).agg(_checksum(*parts.columns)))
+
+        def column(rows: list[tuple], at: int) -> dict[str, str]:
+            return {str(row[0]): str(row[at]) for row in rows if row[at] is not None}
+
+        return cls(column(days, 1), column(days, 2), column(days, 3), column(accounts, 1))
 
     @property
     def spans(self) -> DaySpans:
@@ -76,3 +93,7 @@ class InputChecksums:
         # A query that came or went changes the shares of every hour that it ran in.
         shared = self.spans.days_covered(ends) | before.spans.days_covered(ends)
         return ends | self.spans.end_days(shared | _differing_days(self.metering, before.metering))
+
+    def accounts_changed_since(self, before: InputChecksums) -> set[str]:
+        """The accounts whose costs can differ from those of the inputs ``before``."""
+        return {account for account, _ in self.accounts.items() ^ before.accounts.items()}

@@ -118,12 +118,17 @@ def unfinished_load(store: CostStore) -> LoadRun | None:
     return LoadRun.from_note(note) if note else None
 
 
+def require_no_load(store: CostStore) -> None:
+    """Raise a ``RuntimeError`` if a load is unfinished, as nothing else may then be written."""
+    if unfinished_load(store):
+        raise RuntimeError(f"{store.path} has an unfinished load; finish it first")
+
+
 def start_load(
     store: CostStore, accounts: Iterable[str], as_of: date, seen_at: datetime | None = None
 ) -> None:
     """Record a new load with the marks that hold now, before anything is written."""
-    if unfinished_load(store):
-        raise RuntimeError(f"{store.path} has an unfinished load; finish it first")
+    require_no_load(store)
     run = LoadRun(uuid.uuid4().hex, as_of, seen_at, sorted(set(accounts)), read_marks(store))
     store.runs.annotate(started=run.to_note())
 
@@ -143,6 +148,13 @@ def _summary(run: LoadRun, appended: DataFrame, failed: Collection[str]) -> Data
     )
 
 
+def new_rows(inputs: BillingInputs, run: LoadRun, config: CostingConfig) -> DataFrame:
+    """The rows that ``run`` appends."""
+    costing = Costing.of(inputs.visible_at(run.seen_at), config.on(run.as_of))
+    rows = ending_after(costing, run.lower_bounds).enriched()
+    return rows.withColumn("loaded_on", F.lit(run.as_of))
+
+
 def finish_load(
     inputs: BillingInputs, store: CostStore, config: CostingConfig, failed: Collection[str] = ()
 ) -> DataFrame:
@@ -154,11 +166,7 @@ def finish_load(
     if run is None:
         raise RuntimeError(f"{store.path} has no load to finish")
     if not store.enriched.holds(run.run_id):
-        costing = Costing.of(inputs.visible_at(run.seen_at), config.on(run.as_of))
-        rows = ending_after(costing, run.lower_bounds).enriched()
-        store.enriched.append(
-            rows.withColumn("loaded_on", F.lit(run.as_of)), run.run_id, run=run.to_note()
-        )
+        store.enriched.append(new_rows(inputs, run, config), run.run_id, run=run.to_note())
     store.runs.append(_summary(run, store.enriched.last_batch(), failed), run.run_id)
     return store.runs.last_batch()
 

@@ -8,22 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.times import EPOCH
+from costlens.functions.times import EPOCH, ONE_DAY, days_through
 from costlens.loads.incremental import accounts_in, ending_after, load_increment
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.store import CostStore
+from costlens.loads.upkeep import END_DAY, FILE_BYTES, compact, count_files, daily_totals
 from costlens.operators.bounded import latest_times
 from costlens.plans.costing import Costing
 from costlens.plans.enriched import BILLED_COLUMNS
-from costlens.session import checkpoint, scratch_path
+from costlens.session import checkpoint, scratch_path, stored
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY
-from costlens.sources.tables import BillingInputs
+from costlens.sources.tables import BillingInputs, Folder
 
 
 @dataclass(frozen=True)
@@ -40,15 +41,28 @@ class ScheduledLoad:
 
 Schedule = Sequence[ScheduledLoad]
 
-# What a replay uses when it is given no schedule or range.
-DEFAULT_SCHEDULE = (
-    ScheduledLoad(date(2024, 2, 1), datetime(2024, 2, 1, 2, tzinfo=UTC)),
-    ScheduledLoad(date(2024, 2, 15), datetime(2024, 2, 15, 2, tzinfo=UTC)),
-    ScheduledLoad(DEFAULT_CONFIG.as_of),
-)
-DEFAULT_BACKFILL = (date(2024, 1, 25), date(2024, 2, 5))
-# The same, with the last load started a second time, as a scheduler's retry would.
-RETRIED_SCHEDULE = (*DEFAULT_SCHEDULE, DEFAULT_SCHEDULE[-1])
+
+def twice_monthly(as_of: date) -> Schedule:
+    """The usual schedule: the last two loads of a 1st or 15th, at 02:00, then one for ``as_of``."""
+    month = days_through(as_of - 31 * ONE_DAY, as_of - ONE_DAY)
+    earlier = [day for day in month if day.day in (1, 15)]
+    loads = (ScheduledLoad(day, datetime.combine(day, time(2), UTC)) for day in earlier[-2:])
+    return (*loads, ScheduledLoad(as_of))
+
+
+def retried(schedule: Schedule) -> Schedule:
+    """``schedule`` with its last load started a second time, as a scheduler's retry would."""
+    return (*schedule, *schedule[-1:])
+
+
+def or_usual(schedule: Schedule | None, config: CostingConfig) -> Schedule:
+    """``schedule``, or without one the :func:`twice_monthly` loads up to the configured date."""
+    return twice_monthly(config.as_of) if schedule is None else schedule
+
+
+def days_around(load: ScheduledLoad) -> tuple[date, date]:
+    """The days in which a load's late queries and split hours lie: a week back and four ahead."""
+    return load.as_of - 7 * ONE_DAY, load.as_of + 4 * ONE_DAY
 
 
 @dataclass(frozen=True)
@@ -64,11 +78,13 @@ class DryRun:
         return checkpoint(self.costing.queries().select(*columns))
 
 
-def dry_runs(inputs: BillingInputs, config: CostingConfig, schedule: Schedule) -> list[DryRun]:
+def dry_runs(
+    inputs: BillingInputs, config: CostingConfig, schedule: Schedule | None
+) -> list[DryRun]:
     """What each load of ``schedule`` would append to an empty table. No wide row is read."""
     runs: list[DryRun] = []
     marks: dict[str, datetime] = {}
-    for load in schedule:
+    for load in or_usual(schedule, config):
         if runs:
             marks |= latest_times(runs[-1].loaded, ACCOUNT, "end_time")
         costing = load.costing(inputs, config)
@@ -93,53 +109,86 @@ def _open(spark: SparkSession, target: str | None) -> CostStore:
 
 def incremental_load(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
-    schedule: Schedule = RETRIED_SCHEDULE,
+    schedule: Schedule | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Append the scheduled loads to ``target``, by default a new one, and list the stored costs."""
     inputs = BillingInputs.read(spark, data_dir)
-    store = replay_loads(inputs, _open(spark, target), config, schedule)
+    store = replay_loads(inputs, _open(spark, target), config, retried(or_usual(schedule, config)))
     return store.read().select(*BILLED_COLUMNS)
 
 
 def load_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    schedule: Schedule | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Append the scheduled loads, and report the bounds and volume of each per account."""
-    inputs = BillingInputs.read(spark, data_dir)
-    return replay_loads(inputs, _open(spark, target), config, schedule).runs.read()
+    inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
+    return replay_loads(inputs, store, config, or_usual(schedule, config)).runs.read()
 
 
 def incremental_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
-    schedule: Schedule = RETRIED_SCHEDULE,
+    schedule: Schedule | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """Merge the scheduled loads, and list the stored costs with the date each was first loaded."""
     inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
-    for load in schedule:
+    for load in retried(or_usual(schedule, config)):
         upsert(load.costing(inputs, config), store)
     return store.enriched.read().select(*BILLED_COLUMNS, "loaded_on")
 
 
+def _load_and_backfill(
+    inputs: BillingInputs,
+    store: CostStore,
+    config: CostingConfig,
+    schedule: Schedule,
+    days: tuple[date, date] | None,
+) -> None:
+    replay_loads(inputs, store, config, schedule)
+    backfill(Costing.of(inputs, config), store, *(days or days_around(schedule[0])))
+
+
 def backfill_range(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
-    schedule: Schedule = DEFAULT_SCHEDULE,
+    schedule: Schedule | None = None,
     target: str | None = None,
-    days: tuple[date, date] = DEFAULT_BACKFILL,
+    days: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """Append the scheduled loads, recost from the first of ``days`` up to the second, list all."""
-    inputs = BillingInputs.read(spark, data_dir)
-    store = replay_loads(inputs, _open(spark, target), config, schedule)
-    backfill(Costing.of(inputs, config), store, *days)
+    """Append the scheduled loads, recost from the first of ``days`` up to the second, list all.
+
+    Without ``days``, those around the first load are recosted.
+    """
+    inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
+    _load_and_backfill(inputs, store, config, or_usual(schedule, config), days)
     return store.read().select(*BILLED_COLUMNS)
+
+
+def compact_enriched_table(
+    spark: SparkSession,
+    data_dir: Folder,
+    config: CostingConfig = DEFAULT_CONFIG,
+    schedule: Schedule | None = None,
+    target: str | None = None,
+    days: tuple[date, date] = (date.min, date.max),
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Load and backfill, compact the ``days``, retry the last load, and describe the files."""
+    inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
+    schedule = or_usual(schedule, config)
+    _load_and_backfill(inputs, store, config, schedule, None)
+    before = stored(count_files(store, "files_before"))
+    compact(store, *days, file_bytes)
+    replay_loads(inputs, store, config, schedule[-1:])
+    after = count_files(store, "files_after")
+    return daily_totals(store.read()).join(before, END_DAY).join(after, END_DAY)

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from costlens.functions.times import ONE_DAY, days_through, instant, on_days, utc_date
 from costlens.loads.changes import InputChecksums
-from costlens.loads.incremental import unfinished_load
+from costlens.loads.incremental import require_no_load
 from costlens.loads.store import CostStore
 from costlens.plans.costing import Costing
 from costlens.plans.enriched import COST_COLUMNS, attach_costs
 from costlens.plans.spans import DaySpans
 from costlens.session import checkpoint
-from costlens.sources.schemas import QUERY_KEY
+from costlens.sources.schemas import ACCOUNT, QUERY_KEY
+from costlens.sources.tables import of_accounts
 
 CHANGES = ("inserted", "updated", "removed")
 # Smaller relative differences come from the order of summation, not from the inputs.
@@ -61,18 +62,26 @@ def _compare(fresh: DataFrame, stored: DataFrame, as_of: date) -> DataFrame:
 
 
 def _restate(
-    costing: Costing, spans: DaySpans, days: Collection[date], store: CostStore, **note: Any
+    costing: Costing,
+    spans: DaySpans,
+    days: Collection[date],
+    accounts: Collection[str] | None,
+    store: CostStore,
+    **note: Any,
 ) -> DataFrame:
-    if unfinished_load(store):
-        raise RuntimeError(f"{store.path} has an unfinished load; finish it first")
-    table = store.enriched
+    require_no_load(store)
+    table, costing = store.enriched, costing.only(accounts)
     fresh = costing.around(days, spans).queries().where(on_days("end_time", days))
-    compared = checkpoint(_compare(fresh, table.read(days), costing.config.as_of))
+    old = of_accounts(table.read(days), accounts)
+    compared = checkpoint(_compare(fresh, old, costing.config.as_of))
     changed = compared.where(F.col("change").isNotNull())
     if rewritten := table.days_of(changed):
         is_rewritten = on_days("end_time", rewritten)
         costs = compared.where(is_rewritten & ~F.col("change").eqNullSafe("removed"))
         rows = attach_costs(costing.history.where(is_rewritten), costs, "loaded_on")
+        if accounts is not None:
+            others = table.read(rewritten).where(~F.col(ACCOUNT).isin(list(accounts)))
+            rows = rows.unionByName(others)
         table.replace(rewritten, rows, uuid.uuid4().hex, **note)
     elif note and note != table.commit.note:
         table.annotate(**note)
@@ -81,22 +90,33 @@ def _restate(
     )
 
 
-def upsert(costing: Costing, store: CostStore) -> DataFrame:
-    """Make the whole stored table equal to ``costing``, and count the changes per end date.
+def upsert(
+    costing: Costing, store: CostStore, accounts: Collection[str] | None = None
+) -> DataFrame:
+    """Make the stored rows of ``accounts``, by default of all, equal to ``costing``.
 
-    Only the days whose inputs differ from those of the last upsert are costed again. If another
-    job has written to the table since, all days are.
+    Only the days and accounts whose inputs differ from those of the last upsert are costed again.
+    If another job has written to the table since, all are. Returns the changes per end date.
     """
-    now, before = InputChecksums.of(costing), store.enriched.commit.note.get("inputs")
-    if before:
-        days = now.days_changed_since(InputChecksums(**before))
+    now, selected = InputChecksums.of(costing.only(accounts)), accounts and sorted(accounts)
+    note = store.enriched.commit.note
+    if "inputs" in note and note.get("selected") == selected:
+        before = InputChecksums(**note["inputs"])
+        days, accounts = now.days_changed_since(before), now.accounts_changed_since(before)
     else:
         days = {*now.spans.first_days, *store.enriched.periods()}
-    return _restate(costing, now.spans, days, store, inputs=asdict(now))
+    note = {"inputs": asdict(now), "selected": selected}
+    return _restate(costing, now.spans, days, accounts, store, **note)
 
 
-def backfill(costing: Costing, store: CostStore, start: date, end: date) -> DataFrame:
-    """Recost the queries that ended from ``start`` up to, not including, ``end``.
+def backfill(
+    costing: Costing,
+    store: CostStore,
+    start: date,
+    end: date,
+    accounts: Collection[str] | None = None,
+) -> DataFrame:
+    """Recost the queries of ``accounts``, or of all, that ended from ``start`` up to ``end``.
 
     Their hours are shared with every query that ran in them, also one that ended outside the
     range, but no row outside the range changes. Returns the changes per end date.
@@ -105,8 +125,8 @@ def backfill(costing: Costing, store: CostStore, start: date, end: date) -> Data
     """
     if start >= end:
         raise ValueError("the range must end after it starts")
-    days = days_through(start, end - ONE_DAY)
+    days, costing = days_through(start, end - ONE_DAY), costing.only(accounts)
     own_spans = costing.among(on_days("end_time", days)).spans()
     since = min(own_spans.first_days.values(), default=start)
     spans = costing.among(F.col("end_time") >= instant(since)).spans()
-    return _restate(costing, spans, days, store)
+    return _restate(costing, spans, days, accounts, store)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from costlens.config import CostingConfig
-from costlens.functions.times import wall_clock_now
 from costlens.operators.bounded import small_table
 from costlens.plans.enriched import ENRICHED_SCHEMA
 from costlens.sinks.batch_table import BatchTable
@@ -34,37 +35,56 @@ _FAILURE_SCHEMA = struct_of(account_locator=STRING, logged_at=TimestampNTZType()
 class CostStore:
     """The target of loads. A folder that does not exist yet is an empty store.
 
+    With a ``name``, plain SQL in any session of the catalog finds the committed rows under that
+    name, and the other two tables under the same with ``_runs`` and ``_failures`` added. Every job
+    that writes to the store must then give the name.
+
     Attributes:
         enriched: The enriched rows by end date, each with the date it was ``loaded_on``.
         runs: For every finished load and account, the bounds used and what was appended.
         failures: One row for every time that an account could not be loaded.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
         self.path = path
+
+        def table(folder: str, schema: StructType, dated_by: str) -> BatchTable:
+            view = name and f"{name}_{folder}"
+            return BatchTable(spark, f"{path}/{folder}", schema, dated_by, name=view)
+
+        self.runs = table("runs", _RUN_SCHEMA, "as_of")
+        self.failures = table("failures", _FAILURE_SCHEMA, "logged_at")
         self.enriched = BatchTable(
-            spark, f"{path}/enriched", _STORED_SCHEMA, "end_time", order=(ACCOUNT, "start_time")
+            spark,
+            f"{path}/enriched",
+            _STORED_SCHEMA,
+            "end_time",
+            order=(ACCOUNT, "start_time"),
+            name=name,
+            hidden=["loaded_on"],
         )
-        self.runs = BatchTable(spark, f"{path}/runs", _RUN_SCHEMA, "as_of")
-        self.failures = BatchTable(spark, f"{path}/failures", _FAILURE_SCHEMA, "logged_at")
 
     def read(self) -> DataFrame:
         """The enriched table: one row per costed query."""
         return self.enriched.read().drop("loaded_on")
 
-    def log_failures(self, causes: Mapping[str, str], config: CostingConfig) -> None:
-        """Record, at the current local time, why each of these accounts could not be loaded."""
-        if not causes:
-            return
-        messages = {
-            account: f"Batch Load Failed for the {account} - caused: {cause}"
+    def failed_in(self, run_id: str) -> list[str]:
+        """The accounts that the load under way has logged so far, in this attempt or earlier."""
+        note = self.failures.commit.note
+        return note["accounts"] if note.get("run_id") == run_id else []
+
+    def log_failures(self, run_id: str, causes: Mapping[str, str], config: CostingConfig) -> None:
+        """Record at the current local time why these accounts failed, once per load and account."""
+        now = datetime.now(ZoneInfo(config.log_time_zone)).replace(tzinfo=None)
+        logged = self.failed_in(run_id)
+        entries = [
+            (account, now, f"Batch Load Failed for the {account} - caused: {cause}")
             for account, cause in causes.items()
-        }
-        for message in messages.values():
+            if account not in logged
+        ]
+        for _, _, message in entries:
             _logger.warning(message)
-        schema = struct_of(account_locator=STRING, message=STRING)
-        entries = small_table(self.spark, messages.items(), schema).select(
-            ACCOUNT, wall_clock_now(config.log_time_zone).alias("logged_at"), "message"
-        )
-        self.failures.append(entries, uuid.uuid4().hex)
+        if entries:
+            rows, accounts = small_table(self.spark, entries, _FAILURE_SCHEMA), {*logged, *causes}
+            self.failures.append(rows, uuid.uuid4().hex, run_id=run_id, accounts=sorted(accounts))

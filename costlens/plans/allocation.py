@@ -18,7 +18,7 @@ from costlens.operators.joins import lookup, shared, stack
 from costlens.operators.series import steps_between
 from costlens.plans.metering import metered_hours, metering_horizons, shareable_credits
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, WAREHOUSE_KEY
-from costlens.sources.tables import distinct_queries, read_history, read_metering
+from costlens.sources.tables import Folder, distinct_queries, read_history, read_metering
 
 WAREHOUSE_HOUR = (*WAREHOUSE_KEY, "hour")
 # A span is the queries of one warehouse that cover the same clock hours.
@@ -199,7 +199,7 @@ def metered_slices(slices: DataFrame, metering: DataFrame) -> DataFrame:
 
 
 def query_hour_slices(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Cut each query's run time into clock hours and give its share of each warehouse-hour."""
     horizons = metering_horizons(read_metering(spark, data_dir))

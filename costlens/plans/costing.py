@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -26,7 +26,7 @@ from costlens.plans.metering import billing_days
 from costlens.plans.prices import price_list
 from costlens.plans.spans import DaySpans, summarise_end_days
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, QUERY_KEY
-from costlens.sources.tables import BillingInputs
+from costlens.sources.tables import BillingInputs, Folder, of_accounts
 
 _TIMES = ("start_time", "end_time", "execution_start_time")
 COSTED_COLUMNS = (*QUERY_KEY, *_TIMES, *COST_COLUMNS, "ran_on_warehouse", "currency")
@@ -91,13 +91,14 @@ class Costing:
 
     @classmethod
     def of(cls, inputs: BillingInputs, config: CostingConfig) -> Costing:
-        """Work out prices and daily totals now; everything per query stays lazy."""
+        """Fix the date, the prices and the daily totals now; everything per query stays lazy."""
+        config = config.on(config.as_of)
         prices = price_list(inputs.rate_sheet, inputs.balances, config)
         days = broadcast_if_small(billing_days(inputs.metering, prices, config))
         return cls(inputs.history, inputs.metering, days, config)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, config: CostingConfig) -> Costing:
+    def read(cls, spark: SparkSession, data_dir: Folder, config: CostingConfig) -> Costing:
         """The costing of the tables in ``data_dir``."""
         return cls.of(BillingInputs.read(spark, data_dir), config)
 
@@ -110,6 +111,11 @@ class Costing:
         """The costing in which only the history rows that satisfy ``queries`` take part."""
         return replace(self, history=self.history.where(queries))
 
+    def only(self, accounts: Collection[str] | None) -> Costing:
+        """The costing that scans only the rows of these ``accounts``, or all rows for None."""
+        history, metering = (of_accounts(rows, accounts) for rows in (self.history, self.metering))
+        return replace(self, history=history, metering=metering)
+
     def spans(self) -> DaySpans:
         """How far back the queries of each end date reach."""
         ended = self.history.where(has_ended(self.config))
@@ -180,28 +186,28 @@ class Costing:
 
 
 def compute_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Charge each warehouse query for its share of the hours it ran in."""
     return Costing.read(spark, data_dir, config).compute()
 
 
 def cost_per_query(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Give each query its compute and cloud-services cost, in credits and in money."""
     return Costing.read(spark, data_dir, config).queries()
 
 
 def query_history_enriched(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Return the history with each query's costs, volumes in GiB and durations in seconds."""
     return Costing.read(spark, data_dir, config).enriched()
 
 
 def enriched_by_start_time(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Return the enriched history in order of submission, which takes one more shuffle."""
     return query_history_enriched(spark, data_dir, config).orderBy("start_time", *QUERY_KEY)

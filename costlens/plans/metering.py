@@ -11,7 +11,7 @@ from costlens.functions.times import hour_number, is_on_the_hour, utc_date
 from costlens.operators.joins import broadcast_if_small, stack
 from costlens.plans.prices import daily_rates, is_service, prices_of
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, WAREHOUSE_KEY
-from costlens.sources.tables import read_metering
+from costlens.sources.tables import Folder, read_metering
 
 
 def metering_horizons(metering: DataFrame) -> DataFrame:
@@ -136,14 +136,14 @@ def price_hours(metering: DataFrame, prices: DataFrame, config: CostingConfig) -
 
 
 def billable_cloud_services(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Work out each account's daily cloud-services credits beyond the free allowance."""
     return daily_credits(read_metering(spark, data_dir), config).drop("metered_through")
 
 
 def warehouse_hour_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Price every metered warehouse-hour in full, idle ones included."""
     return price_hours(read_metering(spark, data_dir), daily_rates(spark, data_dir, config), config)

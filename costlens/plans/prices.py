@@ -16,7 +16,7 @@ from costlens.config import DEFAULT_CONFIG, CostingConfig, Service
 from costlens.operators.ranking import first_row
 from costlens.operators.series import fill_gaps, fill_nulls
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY
-from costlens.sources.tables import read_balances, read_rate_sheet
+from costlens.sources.tables import Folder, read_balances, read_rate_sheet
 
 BALANCE_PARTS = (
     "free_usage_balance",
@@ -148,7 +148,7 @@ def prices_of(prices: DataFrame, service: Service) -> DataFrame:
 
 
 def balance_overage(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Tell for each day whether the prepaid balance was overdrawn, which raises prices."""
     days = daily_balances(read_balances(spark, data_dir), config)
@@ -156,14 +156,14 @@ def balance_overage(
 
 
 def filled_rate_sheet(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show every price series without gaps, with the day that each rate was taken from."""
     return filled_prices(read_rate_sheet(spark, data_dir), read_balances(spark, data_dir), config)
 
 
 def daily_rates(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """List the price that each account pays for each service on each day."""
     return price_list(read_rate_sheet(spark, data_dir), read_balances(spark, data_dir), config)

@@ -12,24 +12,30 @@ from costlens.plans.costing import Costing
 from costlens.plans.metering import metering_horizons
 from costlens.plans.prices import candidate_prices
 from costlens.sources.schemas import QUERY_KEY
-from costlens.sources.tables import read_balances, read_history, read_metering, read_rate_sheet
+from costlens.sources.tables import (
+    Folder,
+    read_balances,
+    read_history,
+    read_metering,
+    read_rate_sheet,
+)
 
 
 def price_candidates(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show the regular and overage prices of each day, and which of them match the balance."""
     rate_sheet, balances = read_rate_sheet(spark, data_dir), read_balances(spark, data_dir)
     return candidate_prices(rate_sheet, balances, config)
 
 
-def query_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_timing(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Show when each query began to run after its waits, and whether a warehouse ran it."""
     return timed_queries(read_history(spark, data_dir))
 
 
 def eligible_queries(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """List the queries that take part in a costing: ended in time and covered by metering."""
     queries = timed_queries(read_history(spark, data_dir).where(has_ended(config)))
@@ -39,7 +45,7 @@ def eligible_queries(
 
 
 def priced_slices(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Itemise each query's compute cost by hour, beside what the whole hour cost at that price."""
     costing, rate = Costing.read(spark, data_dir, config), F.col("compute_rate")
@@ -56,7 +62,7 @@ def priced_slices(
 
 
 def cloud_services_shares(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show each query's cloud-services cost beside the daily totals and the rate it came from."""
     assessed = Costing.read(spark, data_dir, config).among(has_ended(config)).assess()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "COSTLENS_SCRATCH_DIR"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -53,14 +54,16 @@ def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then uses ``$COSTLENS_SCRATCH_DIR``, or a
+    folder in Spark's warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="costlens-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(SCRATCH_VARIABLE) or f"{warehouse}/costlens-scratch"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -83,9 +86,13 @@ def scratch_table(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[s
     Loops use this instead of a checkpoint. A checkpoint inherits its plan's size estimate, which
     every further join multiplies, whereas a written table is planned by its real size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    rows.observe(observation, *named).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get
+    return stored(rows.observe(observation, *named)), observation.get
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a :func:`scratch_table`, which unlike a checkpoint computes them only once."""
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,8 +1,8 @@
 """Parquet tables that change one whole batch at a time.
 
 Plain Parquet has no transactions, so each batch goes to a folder of its own and counts only once a
-small commit file lists it. A job that dies half-way leaves the table as it was, and a reader is
-never disturbed, because nothing is overwritten or deleted::
+small commit file lists it. A job that dies half-way leaves the table as it was, and no write
+disturbs a reader, because nothing is overwritten::
 
     data/batch=<id>/period=<date>/...
     commits/commit-<number>.json
@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costlens.functions.times import utc_date
-from costlens.operators.bounded import distinct_days, small_table
+from costlens.operators.bounded import collect_bounded, distinct_days, small_table
 from costlens.operators.joins import lookup
-from costlens.sources.files import list_names, publish_text, read_text
-from costlens.sources.schemas import ACCOUNT, DATE, STRING, TIMESTAMP, struct_of
+from costlens.sources.files import list_names, publish_text, read_text, remove_folder
+from costlens.sources.schemas import ACCOUNT, DATE, LONG, STRING, TIMESTAMP, struct_of
 
 _FOLDER_COLUMNS = struct_of(batch=STRING, period=DATE)
+_FILE_COLUMNS = struct_of(file_path=STRING, file_size=LONG)
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,8 @@ class BatchTable:
         monthly: Whether a period is a month instead of a day.
         by_account: Whether each account has its own folder within a period.
         order: How rows are sorted within a file; by account and ``dated_by`` unless given.
+        name: If given, a view of this name in the catalog always shows the committed rows.
+        hidden: The columns that the view leaves out.
     """
 
     spark: SparkSession
@@ -69,13 +72,17 @@ class BatchTable:
     monthly: bool = False
     by_account: bool = False
     order: Sequence[str] = ()
+    name: str | None = None
+    hidden: Sequence[str] = ()
     commit: Commit = field(init=False, default=Commit())
+    _own_batches: set[str] = field(init=False, default_factory=set)
 
     def __post_init__(self) -> None:
         names = list_names(self.spark, f"{self.path}/commits", "commit-")
         if names:
             text = read_text(self.spark, f"{self.path}/commits/{names[-1]}")
             self.commit = Commit(**json.loads(text))
+        self._refresh_view()
 
     def holds(self, label: str) -> bool:
         """Whether the work called ``label`` was the last to be committed."""
@@ -96,9 +103,11 @@ class BatchTable:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or the whole of each period that holds one of ``days``."""
-        periods = self.commit.periods
-        wanted = periods.keys() if days is None else self._periods_of(days) & periods.keys()
-        return self._scan([(batch, day) for day in sorted(wanted) for batch in periods[day]])
+        return self._scan(self._parts(days))
+
+    def all_stored_rows(self) -> DataFrame:
+        """The rows of all files, replaced and abandoned ones too, each with its ``file_path``."""
+        return self._scan(self._stored_parts(), _FILE_COLUMNS)
 
     def last_batch(self) -> DataFrame:
         """The rows that the last commit added."""
@@ -110,15 +119,8 @@ class BatchTable:
 
     def replace(self, days: Iterable[date], rows: DataFrame, label: str, **note: Any) -> None:
         """Put ``rows`` in the place of what :meth:`read` gives for ``days``, once per ``label``."""
-        if self.holds(label):
-            return
-        replaced = self._periods_of(days)
-        periods = {day: ids for day, ids in self.commit.periods.items() if day not in replaced}
-        batch = self.stage(rows)
-        for name in list_names(self.spark, f"{self.path}/data/batch={batch}", "period="):
-            day = name.removeprefix("period=")
-            periods[day] = [*periods.get(day, ()), batch]
-        self._publish(Commit(self.commit.number + 1, label, batch, periods, note))
+        if not self.holds(label):
+            self._swap(days, self.stage(rows), label, note)
 
     def upsert(self, groups: DataFrame, rows: DataFrame, label: str) -> None:
         """Put ``rows`` in the place of the stored rows that match a row of ``groups``."""
@@ -132,31 +134,74 @@ class BatchTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` as a batch that is not yet part of the table, and return its id."""
-        batch = uuid.uuid4().hex
-        folders = ["period", ACCOUNT] if self.by_account else ["period"]
-        order = dict.fromkeys([*folders, *(self.order or (ACCOUNT, self.dated_by))])
-        period = F.trunc(self._day(), "month") if self.monthly else self._day()
         # Rebalancing gives a small folder one file and spreads a large one over many tasks.
-        (
-            rows.selectExpr(*self.schema.names)
-            .withColumn("period", period)
-            .hint("rebalance", *folders)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(*folders)
-            .parquet(f"{self.path}/data/batch={batch}")
-        )
-        return batch
+        dated = rows.selectExpr(*self.schema.names).withColumn("period", self._period())
+        return self._write(dated.hint("rebalance", *self._levels()))
+
+    def compact(self, days: Iterable[date], file_bytes: int, **note: Any) -> None:
+        """Rewrite the periods of ``days`` that have more files than ``file_bytes`` calls for."""
+        files = self._scan(self._parts(days), _FILE_COLUMNS).withColumn("period", self._period())
+        wanted = F.ceil(F.sum("file_size") / file_bytes).alias("wanted")
+        periods = files.select("period", *_FILE_COLUMNS.names).distinct().groupBy("period")
+        crowded = periods.agg(wanted, F.count("*").alias("found")).where("found > wanted")
+        if plan := collect_bounded(crowded):
+            days = [row["period"] for row in plan]
+            rows = self.read(days).withColumn("period", self._period())
+            rows = rows.join(F.broadcast(small_table(self.spark, plan, crowded.schema)), "period")
+            slot = F.pmod(F.xxhash64(*self.schema.names), F.col("wanted"))
+            dealt = rows.repartitionByRange(sum(row["wanted"] for row in plan), "period", slot)
+            self._swap(days, self._write(dealt.drop("wanted", "found")), self.commit.label, note)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned rows, which can go while no job uses the table."""
-        stored = self.commit.periods.items()
-        used = {self._folder(batch, day) for day, ids in stored for batch in ids}
-        found = (
-            f"{self.path}/data/{batch}/{period}"
-            for batch in list_names(self.spark, f"{self.path}/data", "batch=")
-            for period in list_names(self.spark, f"{self.path}/data/{batch}", "period=")
-        )
-        return [folder for folder in found if folder not in used]
+        used = set(self._parts())
+        return [self._folder(*part) for part in self._stored_parts() if part not in used]
+
+    def remove_own_leftovers(self) -> None:
+        """Delete the replaced and abandoned files that this very object wrote, and no others."""
+        used = set(self._parts())
+        for batch in self._own_batches - {batch for batch, _ in used}:
+            remove_folder(self.spark, f"{self.path}/data/batch={batch}")
+        for batch, day in set(self._stored_parts()) - used:
+            if batch in self._own_batches:
+                remove_folder(self.spark, self._folder(batch, day))
+
+    def _write(self, rows: DataFrame) -> str:
+        batch, levels = uuid.uuid4().hex, self._levels()
+        self._own_batches.add(batch)
+        order = dict.fromkeys([*levels, *(self.order or (ACCOUNT, self.dated_by))])
+        writer = rows.sortWithinPartitions(*order).write.partitionBy(*levels)
+        writer.parquet(f"{self.path}/data/batch={batch}")
+        return batch
+
+    def _swap(self, days: Iterable[date], batch: str, label: str | None, note: dict) -> None:
+        replaced = self._periods_of(days)
+        periods = {day: ids for day, ids in self.commit.periods.items() if day not in replaced}
+        for day in self._listed(f"data/batch={batch}", "period="):
+            periods[day] = [*periods.get(day, ()), batch]
+        self._publish(Commit(self.commit.number + 1, label, batch, periods, note))
+
+    def _listed(self, folder: str, prefix: str) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/{folder}", prefix)
+        return [name.removeprefix(prefix) for name in names]
+
+    def _parts(self, days: Iterable[date] | None = None) -> list[tuple[str, str]]:
+        periods = self.commit.periods
+        wanted = periods.keys() if days is None else self._periods_of(days) & periods.keys()
+        return [(batch, day) for day in sorted(wanted) for batch in periods[day]]
+
+    def _stored_parts(self) -> list[tuple[str, str]]:
+        return [
+            (batch, day)
+            for batch in self._listed("data", "batch=")
+            for day in self._listed(f"data/batch={batch}", "period=")
+        ]
+
+    def _levels(self) -> list[str]:
+        return ["period", ACCOUNT] if self.by_account else ["period"]
+
+    def _period(self) -> Column:
+        return F.trunc(self._day(), "month") if self.monthly else self._day()
 
     def _day(self) -> Column:
         is_instant = self.schema[self.dated_by].dataType == TIMESTAMP
@@ -168,15 +213,15 @@ class BatchTable:
     def _folder(self, batch: str, day: str) -> str:
         return f"{self.path}/data/batch={batch}/period={day}"
 
-    def _scan(self, parts: Sequence[tuple[str, str]]) -> DataFrame:
+    def _scan(self, parts: list[tuple[str, str]], about: StructType = StructType()) -> DataFrame:
         if not parts:
-            return small_table(self.spark, [], self.schema)
+            return small_table(self.spark, [], StructType([*self.schema, *about]))
         rows = self.spark.read.load(
             [self._folder(batch, day) for batch, day in parts],
             "parquet",
             StructType([*self.schema, *_FOLDER_COLUMNS]),
             basePath=f"{self.path}/data",
-        ).selectExpr(*self.schema.names)
+        ).selectExpr(*self.schema.names, *(f"_metadata.{name}" for name in about.names))
         # A folder name cannot tell an empty account name from a null one.
         return rows.fillna({ACCOUNT: ""}) if self.by_account else rows
 
@@ -184,3 +229,18 @@ class BatchTable:
         name = f"commit-{commit.number:010d}.json"
         publish_text(self.spark, f"{self.path}/commits", name, json.dumps(asdict(commit)))
         self.commit = commit
+        self._refresh_view()
+
+    def _refresh_view(self) -> None:
+        if not self.name:
+            return
+        folders = ",".join(f"batch={batch}/period={day}" for batch, day in self._parts())
+        files = f"{self.path}/data/{{{folders}}}".replace("`", "``")
+        columns = ", ".join(
+            f"CAST({one.name if folders else 'NULL'} AS {one.dataType.simpleString()}) {one.name}"
+            for one in self.schema
+            if one.name not in self.hidden
+        )
+        view = ".".join(f"`{part}`" for part in self.name.replace("`", "``").split("."))
+        source = f"FROM parquet.`{files}`" if folders else "WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} {source}")

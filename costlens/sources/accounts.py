@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from copy import copy
+from typing import Self
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,11 +19,10 @@ from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.operators.bounded import small_table
 from costlens.operators.joins import stack
 from costlens.sources.files import list_names
-from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, SchemaError, struct_of
-from costlens.sources.tables import distinct_queries, read_catalog, read_history
+from costlens.sources.footers import check_files
+from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, struct_of
+from costlens.sources.tables import Folder, distinct_queries, read_catalog, read_history
 
-# What Spark raises when a job cannot be planned or fails.
-SPARK_ERRORS = (PySparkException, Py4JJavaError)
 _FOLDER_PREFIX = f"{ACCOUNT}="
 _PARALLEL_CHECKS = 8
 
@@ -62,7 +62,8 @@ def select_accounts(selector: str, listed: Collection[str]) -> list[str]:
     return sorted([*matched, *(names[folded] for folded in unknown)])
 
 
-def _cause(error: Exception) -> str:
+def cause_of(error: Exception) -> str:
+    """What went wrong, without the stack trace of a Java exception."""
     text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
     return text or type(error).__name__
 
@@ -72,6 +73,13 @@ class HistorySources(ABC):
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
+        self._listed: Collection[str] | None = None
+
+    def limited_to(self, listed: Collection[str]) -> Self:
+        """The same sources, except that an account fails unless the catalog has ``listed`` it."""
+        limited = copy(self)
+        limited._listed = listed
+        return limited
 
     @abstractmethod
     def open(self, account: str) -> DataFrame:
@@ -90,25 +98,23 @@ class HistorySources(ABC):
         for account, check in checks.items():
             try:
                 sound[check.result()].append(account)
-            except (SchemaError, FileNotFoundError, *SPARK_ERRORS) as error:
-                causes[account] = _cause(error)
+            except Exception as error:
+                causes[account] = cause_of(error)
         scans = [HISTORY.conform(self.scan(names, schema)) for schema, names in sound.items()]
         return stack(scans or [small_table(self.spark, [], HISTORY.schema)]), causes
 
-    def find_unreadable(self, accounts: Iterable[str]) -> dict[str, str]:
-        """Read each source to its end, to find damage that its schema does not show."""
-        causes = {}
-        for account in accounts:
-            try:
-                self.open(account).write.format("noop").mode("append").save()
-            except SPARK_ERRORS as error:
-                causes[account] = _cause(error)
-        return causes
+    def parquet_files(self, rows: DataFrame) -> list[str]:
+        """The Parquet files behind an opened source, each of which is checked."""
+        return rows.inputFiles()
 
     def _checked_schema(self, account: str) -> StructType:
-        fields = [field for field in self.open(account).schema if field.name.lower() != ACCOUNT]
+        if self._listed is not None and account not in self._listed:
+            raise LookupError("the catalog lists no such account")
+        rows = self.open(account)
+        fields = [field for field in rows.schema if field.name.lower() != ACCOUNT]
         schema = StructType(fields).add(ACCOUNT, STRING)
         HISTORY.check(schema)
+        check_files(self.spark, self.parquet_files(rows), HISTORY, ACCOUNT)
         return schema
 
 
@@ -147,9 +153,12 @@ class HistoryTables(HistorySources):
         parts = (name.replace("`", "``") for name in (account + self.suffix, self.table))
         return self.spark.table(".".join(f"`{part}`" for part in parts))
 
+    def parquet_files(self, rows: DataFrame) -> list[str]:
+        return [path for path in rows.inputFiles() if path.endswith(".parquet")]
+
 
 def discover_accounts(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """List the accounts that have a history database, with the size and age of their history."""
     sizes = (

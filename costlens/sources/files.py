@@ -42,3 +42,9 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         stream.write(text.encode())
     if files.exists(location) or not files.rename(draft, location):
         raise FileExistsError(f"{folder}/{name} was written by another job")
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this job has made, with everything in it."""
+    files, location = _resolve(spark, folder)
+    files.delete(location, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -9,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.times import instant
+from costlens.sources.footers import check_files
 from costlens.sources.schemas import (
+    ACCOUNT,
     BALANCES,
     CATALOG,
     HISTORY,
@@ -20,36 +23,61 @@ from costlens.sources.schemas import (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFrame:
+@dataclass(frozen=True)
+class SomeAccounts:
+    """A folder of input tables, of which only the rows of these ``accounts`` are scanned.
+
+    Every report takes one in the place of a folder's path.
+    """
+
+    path: str
+    accounts: tuple[str, ...]
+
+
+Folder = str | SomeAccounts
+
+
+def of_accounts(rows: DataFrame, accounts: Collection[str] | None) -> DataFrame:
+    """The rows of these ``accounts``; all rows for None, or if they belong to no account."""
+    if accounts is None or ACCOUNT not in rows.columns:
+        return rows
+    return rows.where(F.col(ACCOUNT).isin(sorted(accounts)))
+
+
+def read_table(spark: SparkSession, data_dir: Folder, table: InputTable) -> DataFrame:
     """The table in its declared schema.
 
-    The stored schema is checked first: forcing the declared one on the files would turn a missing
+    The schema of every file is checked first: forcing the declared one on them would turn a missing
     column into nulls, and so into wrong costs instead of an error.
     """
-    return table.conform(spark.read.parquet(table.path_in(data_dir)))
+    if isinstance(data_dir, SomeAccounts):
+        return of_accounts(read_table(spark, data_dir.path, table), data_dir.accounts)
+    rows = table.conform(spark.read.parquet(table.path_in(data_dir)))
+    check_files(spark, rows.inputFiles(), table)
+    return rows
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The query history of all accounts, repeated rows included."""
     return read_table(spark, data_dir, HISTORY)
 
 
-def read_metering(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_metering(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Credits per account, warehouse and hour. Rows of the same warehouse-hour add up."""
     return read_table(spark, data_dir, METERING)
 
 
-def read_rate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_rate_sheet(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Published prices per account, day and usage type, with their gaps."""
     return read_table(spark, data_dir, RATE_SHEET)
 
 
-def read_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_balances(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The organisation's prepaid balance per day and contract."""
     return read_table(spark, data_dir, BALANCES)
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_catalog(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """The listing of databases, among them each account's history database."""
     return read_table(spark, data_dir, CATALOG)
 
@@ -75,7 +103,7 @@ class BillingInputs:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, history: DataFrame | None = None
+        cls, spark: SparkSession, data_dir: Folder, history: DataFrame | None = None
     ) -> BillingInputs:
         """Read the tables from ``data_dir``, except a ``history`` that comes from elsewhere."""
         return cls(
@@ -97,6 +125,11 @@ class BillingInputs:
             BALANCES.conform(balances),
         )
 
+    def only(self, accounts: Collection[str] | None) -> BillingInputs:
+        """The inputs of these ``accounts`` alone, whose costs do not depend on the others."""
+        tables = self.history, self.metering, self.rate_sheet, self.balances
+        return BillingInputs(*(of_accounts(rows, accounts) for rows in tables))
+
     def visible_at(self, moment: datetime | None) -> BillingInputs:
         """The inputs without the rows known to have arrived after ``moment``, if one is given."""
         if moment is None:

@@ -13,6 +13,7 @@ from costlens.config import CostingConfig
 from costlens.functions.times import on_days
 from costlens.operators.ranking import drop_copies
 from costlens.sinks.batch_table import BatchTable
+from costlens.sources.footers import refuse_markers, with_markers
 from costlens.sources.schemas import QUERY_KEY, InputTable
 
 
@@ -21,10 +22,11 @@ def read_arrivals(
 ) -> DataFrame:
     """The Parquet files that appear in ``folder``, as a stream in the table's declared schema.
 
-    Files are not checked one by one: a column that one of them lacks is read as null.
+    A file without a column that the job needs fails its batch, which is read again on restart.
     ``options`` go to the file source; ``maxBytesPerTrigger`` cuts a long backlog into batches.
     """
-    return spark.readStream.schema(table.schema).options(**options).parquet(folder)
+    files = spark.readStream.schema(with_markers(table)).options(**options).parquet(folder)
+    return refuse_markers(files, table)
 
 
 def append_unseen(table: BatchTable, queries: DataFrame, label: str) -> None:

@@ -10,7 +10,7 @@ from costlens.config import CostingConfig
 from costlens.loads.incremental import load_increment
 from costlens.loads.store import CostStore
 from costlens.sources.schemas import HISTORY
-from costlens.sources.tables import BillingInputs
+from costlens.sources.tables import BillingInputs, Folder
 from costlens.streaming.job import StreamJob, append_unseen
 
 
@@ -29,7 +29,7 @@ class HistoryLanding(StreamJob):
 
 def load_arrivals(
     history: DataFrame,
-    data_dir: str,
+    data_dir: Folder,
     store: CostStore,
     config: CostingConfig,
     seen_at: datetime | None = None,

@@ -8,9 +8,18 @@ from functools import cache
 import pytest
 
 from costlens import Costing, build_session
+from costlens.config import TODAY_VARIABLE
 from tests.awkward import write_awkward_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def last_day_of_the_samples():
+    """Reports that are given no date take the one on which the sample tables end."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(TODAY_VARIABLE, "2024-03-01")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session that is deliberately far from UTC, and keeps small inputs in several partitions."""

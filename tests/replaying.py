@@ -6,10 +6,16 @@ import duckdb
 
 from costlens.config import DEFAULT_CONFIG
 from costlens.definitions import sql_definition
-from costlens.loads.replay import DEFAULT_SCHEDULE, ScheduledLoad
+from costlens.loads.replay import Schedule, ScheduledLoad
 from costlens.plans.enriched import BILLED_COLUMNS
+from tests.building import at, day
 
 BILLED = ", ".join(BILLED_COLUMNS)
+SCHEDULE = (
+    ScheduledLoad(day("02-01"), at("02-01 02:00")),
+    ScheduledLoad(day("02-15"), at("02-15 02:00")),
+    ScheduledLoad(day("03-01")),
+)
 
 
 def _keep(database: duckdb.DuckDBPyConnection, table: str, statement: str) -> None:
@@ -22,7 +28,7 @@ def _as_of(load: ScheduledLoad, definition: str) -> str:
     return f"SELECT DATE '{load.as_of}' AS as_of, * FROM ({statement})"
 
 
-def replay_in_sql(data_dir: str) -> duckdb.DuckDBPyConnection:
+def replay_in_sql(data_dir: str, schedule: Schedule = SCHEDULE) -> duckdb.DuckDBPyConnection:
     """A database that has, for each load's ``as_of``, the following tables.
 
     ``marks`` are the bounds it used, ``appended`` the costs it added and ``charged`` its metered
@@ -38,7 +44,7 @@ def replay_in_sql(data_dir: str) -> duckdb.DuckDBPyConnection:
     ):
         database.read_parquet(f"{data_dir}/{name}.parquet").create_view(view)
     ends = "SELECT account_locator, TIMESTAMP '1970-01-01' AS end_time FROM all_history"
-    for number, load in enumerate(DEFAULT_SCHEDULE):
+    for number, load in enumerate(schedule):
         seen = f"available_at <= '{load.seen_at}'" if load.seen_at else "true"
         database.sql(f"CREATE OR REPLACE VIEW warehouse_metering AS FROM all_metering WHERE {seen}")
         database.sql(f"CREATE OR REPLACE TABLE query_history AS FROM all_history WHERE {seen}")

@@ -1,6 +1,7 @@
 """Tables that change one whole batch at a time."""
 
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -71,3 +72,38 @@ def test_a_writer_that_has_fallen_behind_fails(open_table, rows):
     with pytest.raises(FileExistsError):
         stale.append(rows(SECOND), "other")
     assert_rows(open_table().read(), [FIRST])
+
+
+def test_a_name_shows_exactly_the_committed_rows_to_other_sessions(spark, open_table, rows):
+    def seen():
+        return spark.newSession().sql("SELECT * FROM named_rows")
+
+    table = open_table(name="default.named_rows", hidden=["date"])
+    assert seen().dtypes == [("account_locator", "string"), ("value", "bigint")]
+    assert seen().isEmpty()
+    table.append(rows(FIRST, SECOND), "one")
+    table.stage(rows(FIRST))
+    assert_rows(seen(), [("A", 1), ("B", 2)])
+    table.replace([day("01-02")], rows(THIRD), "two")
+    assert_rows(seen(), [("A", 1), ("A", 3)])
+
+
+def test_compaction_merges_files_and_removes_only_what_this_job_wrote(open_table, rows):
+    open_table().append(rows(FIRST, THIRD), "one")
+    table = open_table()
+    earlier = table.commit.batch
+    table.append(rows(FIRST, SECOND, THIRD), "two")
+    everything, january = [FIRST, FIRST, SECOND, THIRD, THIRD], [day("01-01"), day("01-02")]
+    with patch.object(table, "_publish", side_effect=OSError), pytest.raises(OSError):
+        table.compact(january, 2**20)
+    assert_rows(open_table().read(), everything)
+
+    table.compact(january, 2**20)
+    table.remove_own_leftovers()
+    assert_rows(open_table().read(), everything)
+    assert [len(table.read([on]).inputFiles()) for on in table.periods()] == [1, 1, 2]
+    assert table.unused_folders() == [f"{table.path}/data/batch={earlier}/period=2024-01-01"]
+    settled = table.commit
+    table.compact(january, 2**20)
+    table.compact([day("02-01")], 100)
+    assert table.commit == settled

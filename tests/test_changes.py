@@ -46,3 +46,13 @@ def test_days_to_cost_again(spark, before, case):
     change, days = CASES[case]
     changed = checksums(spark, **BEFORE | change).days_changed_since(before)
     assert sorted(changed) == [day(f"01-{number:02}") for number in days]
+
+
+def test_a_late_row_marks_only_its_own_account(spark):
+    tables = {
+        name: [row | {"account_locator": account} for account in "AB" for row in BEFORE[name]]
+        for name in ("history", "metering", "prices")
+    }
+    before = checksums(spark, CONFIG, **tables)
+    tables["history"].append(query("late", "01-01 10:00", "01-01 10:10", account_locator="B"))
+    assert checksums(spark, CONFIG, **tables).accounts_changed_since(before) == {"B"}

@@ -1,27 +1,40 @@
 """Appending, resuming and restating, on the worked example."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from costlens import (
     Costing,
     CostStore,
     HistoryFolders,
     backfill,
+    compact,
     load_accounts,
     load_increment,
     upsert,
 )
 from costlens.loads.incremental import finish_load, read_marks, start_load, unfinished_load
+from costlens.loads.ledger import close_months, open_ledger
 from costlens.plans.enriched import COST_COLUMNS, ENRICHED_SCHEMA
 from costlens.reports.chargeback import charge_users
 from costlens.sources.schemas import ACCOUNT, HISTORY
 from tests import example
-from tests.building import arrow_table, at, billing_inputs, clock, day, query
+from tests.building import (
+    arrow_table,
+    at,
+    billing_inputs,
+    clock,
+    day,
+    flat_prices,
+    metered,
+    query,
+    write,
+)
 from tests.comparing import assert_rows, records
 
 FIRST_DAY = example.CONFIG.on(day("01-02"))
@@ -34,6 +47,18 @@ class Stopped(Exception):
     """Stands in for the death of a job."""
 
 
+class FaultyFolders(HistoryFolders):
+    """Sources of which account B passes every check and then fails while it is costed."""
+
+    def scan(self, accounts, schema):
+        fault = F.when(F.col(ACCOUNT) == "B", F.raise_error("made up for the test"))
+        return super().scan(accounts, schema).withColumn("user_name", fault.otherwise("someone"))
+
+
+def local_time():
+    return datetime.now(ZoneInfo(example.CONFIG.log_time_zone)).replace(tzinfo=None)
+
+
 @pytest.fixture(scope="module")
 def inputs(spark):
     return billing_inputs(spark, *example.TABLES)
@@ -67,6 +92,10 @@ def test_loads_append_only_past_the_mark_and_a_backfill_mends_them(spark, inputs
     assert_rows(store.read(), list(mended.items()), *CREDITS)
     assert read_marks(store) == {"A": at("01-02 01:00")}
 
+    assert store.enriched.unused_folders() and compact(store) == []
+    assert_rows(store.enriched.all_stored_rows(), list(mended.items()), *CREDITS)
+    assert read_marks(store) == {"A": at("01-02 01:00")}
+
 
 def test_a_load_can_stop_during_and_after_its_write(spark, inputs, store):
     load_increment(inputs, store, FIRST_DAY)
@@ -117,6 +146,36 @@ def test_an_upsert_inserts_updates_and_removes(inputs, costing, store):
     assert store.read().count() == 5
 
 
+def test_restating_some_accounts_leaves_the_others_alone(spark, store, tmp_path):
+    costing = Costing.read(spark, example.write_tables(tmp_path / "tables", "AB"), example.CONFIG)
+    upsert(costing, store)
+    withdrawn = costing.among(F.col("query_id") != "q3")
+    assert_rows(upsert(withdrawn, store, ["B"]), [(day("01-01"), 0, 0, 1)])
+    assert_rows(store.read().groupBy(ACCOUNT).count(), [("A", 6), ("B", 5)])
+
+
+def test_a_closed_month_is_adjusted_and_never_rewritten(spark, tmp_path):
+    def close(as_of, history):
+        hours = [metered(start, 4) for start in ("01-05 10:00", "02-05 10:00")]
+        inputs = billing_inputs(spark, history, hours, flat_prices())
+        close_months(Costing.of(inputs, example.CONFIG.on(day(as_of))), open_ledger(spark, path))
+
+    path, tagged = str(tmp_path), {"query_tag": '{"team": "Ops"}'}
+    history = [query(on, f"{on} 10:00", f"{on} 10:30", **tagged) for on in ("01-05", "02-05")]
+    close("02-15", history)
+    for _ in range(2):
+        close("03-01", [*history, query("late", "01-05 10:00", "01-05 10:10")])
+    assert_rows(
+        open_ledger(spark, path).read().drop(ACCOUNT, "currency"),
+        [
+            (day("02-15"), day("01-01"), "ops", "charge", 1, 4.0, 8.0),
+            (day("03-01"), day("01-01"), "ops", "adjustment", 0, -1.0, -2.0),
+            (day("03-01"), day("01-01"), None, "adjustment", 1, 1.0, 2.0),
+            (day("03-01"), day("02-01"), "ops", "charge", 1, 4.0, 8.0),
+        ],
+    )
+
+
 def test_a_backfill_needs_a_range(costing, store):
     with pytest.raises(ValueError, match="range"):
         backfill(costing, store, day("01-02"), day("01-02"))
@@ -133,6 +192,7 @@ def test_accounts_that_fail_are_logged_and_the_others_load(spark, store, tmp_pat
     files["C"].write_bytes(b"PAR1" + b"\xff" * 200 + files["C"].read_bytes()[204:])
 
     sources = HistoryFolders(spark, str(tmp_path / "sources"))
+    began = local_time()
     summary = load_accounts("a,B,C,D,Z", sources, data_dir, store, example.CONFIG)
     statuses = [("A", 6, "completed"), *((name, 0, "failed") for name in "BCDZ")]
     assert_rows(summary, statuses, ACCOUNT, "rows_loaded", "status")
@@ -140,8 +200,25 @@ def test_accounts_that_fail_are_logged_and_the_others_load(spark, store, tmp_pat
 
     failures = records(store.failures.read())
     assert sorted(row[ACCOUNT] for row in failures) == list("BCDZ")
-    now = datetime.now(ZoneInfo(example.CONFIG.log_time_zone)).replace(tzinfo=None)
     for row in failures:
         opening, _, cause = row["message"].partition(" - caused: ")
         assert opening == f"Batch Load Failed for the {row[ACCOUNT]}" and cause
-        assert timedelta(0) <= now - row["logged_at"] < timedelta(minutes=10)
+        assert began < row["logged_at"] < local_time()
+
+
+def test_a_failure_is_logged_once_before_the_write_and_is_caught_up_on(spark, store, tmp_path):
+    data_dir, root = example.write_tables(tmp_path / "tables", "ABC"), tmp_path / "sources"
+    for name in "AB":
+        write(root / f"{ACCOUNT}={name}" / "rows.parquet", HISTORY, example.QUERIES)
+    faulty = FaultyFolders(spark, str(root))
+    with patch.object(store.enriched, "stage", side_effect=SystemExit), pytest.raises(SystemExit):
+        load_accounts("ALL", faulty, data_dir, store, FIRST_DAY)
+    store = CostStore(spark, store.path)
+    assert_rows(store.failures.read(), [("C",)], ACCOUNT)
+
+    load_accounts("", faulty, data_dir, store, FIRST_DAY)
+    assert_rows(store.failures.read(), [("B",), ("C",)], ACCOUNT)
+    assert_rows(store.read().groupBy(ACCOUNT).count(), [("A", 4)])
+
+    load_accounts("B", HistoryFolders(spark, str(root)), data_dir, store, example.CONFIG)
+    assert_rows(store.read().where(F.col(ACCOUNT) == "B"), example.COSTS, "query_id", *COST_COLUMNS)

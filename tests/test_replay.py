@@ -4,10 +4,10 @@ import pytest
 
 from costlens import CostStore
 from costlens.audits.loading import late_arrival_losses, load_cost_drift, split_hour_double_billing
-from costlens.loads.replay import DEFAULT_SCHEDULE, backfill_range, incremental_upsert, load_summary
+from costlens.loads.replay import backfill_range, days_around, incremental_upsert, load_summary
 from costlens.plans.enriched import BILLED_COLUMNS
 from tests.comparing import assert_same
-from tests.replaying import BILLED, replay_in_sql
+from tests.replaying import BILLED, SCHEDULE, replay_in_sql
 
 FINAL = "(FROM afresh WHERE as_of = '2024-03-01')"
 
@@ -43,7 +43,9 @@ def test_appended_rows_their_summary_and_a_backfill(spark, awkward_dir, expect,
         SELECT {BILLED} FROM appended WHERE NOT {in_range}
         UNION ALL SELECT {BILLED} FROM {FINAL} WHERE {in_range}
     """
-    assert_same(backfill_range(spark, awkward_dir, schedule=[], target=target), expect(backfilled))
+    days = days_around(SCHEDULE[0])
+    result = backfill_range(spark, awkward_dir, schedule=[], target=target, days=days)
+    assert_same(result, expect(backfilled))
 
 
 def test_upserts_end_at_a_fresh_costing(spark, awkward_dir, expect):
@@ -56,7 +58,7 @@ def test_upserts_end_at_a_fresh_costing(spark, awkward_dir, expect):
             SELECT account_locator, query_id, list(as_of) AS present FROM afresh GROUP BY ALL
         )
     """
-    assert_same(incremental_upsert(spark, awkward_dir, schedule=DEFAULT_SCHEDULE), expect(merged))
+    assert_same(incremental_upsert(spark, awkward_dir), expect(merged))
 
 
 def test_hours_handed_out_twice(spark, awkward_dir, expect):

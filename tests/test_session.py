@@ -5,12 +5,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.session import CHECKPOINT_SETTING, scratch_table, shared_folder
+from costlens.session import CHECKPOINT_SETTING, SCRATCH_VARIABLE, scratch_table, shared_folder
 
 
 def session_without_a_shared_folder(master):
     session = Mock()
-    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
+    session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = master
     return session
 
@@ -23,14 +24,17 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_to_a_local_folder(master):
+def test_a_cluster_never_falls_back_to_a_local_folder(master, monkeypatch):
+    monkeypatch.setenv(SCRATCH_VARIABLE, "/local")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session_without_a_shared_folder(master))
 
 
-def test_a_single_machine_gets_a_temporary_folder(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+@pytest.mark.parametrize(
+    ("named", "expected"), [("/local", "/local"), ("", "file:/warehouse/costlens-scratch")]
+)
+def test_a_single_machine_uses_the_named_folder_or_its_warehouse(monkeypatch, named, expected):
+    monkeypatch.setenv(SCRATCH_VARIABLE, named)
     session = session_without_a_shared_folder("local[8]")
-    folder = shared_folder(session)
-    assert folder.startswith(str(tmp_path))
-    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    assert shared_folder(session) == expected
+    session.sparkContext.setCheckpointDir.assert_called_once_with(expected)

@@ -1,15 +1,23 @@
 """Checking inputs, and choosing and reading accounts."""
 
+import re
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from costlens import CostingConfig, HistoryFolders, SchemaError
+from costlens import CostingConfig, HistoryFolders, SchemaError, SomeAccounts
 from costlens.audits.inputs import quarantine_history
+from costlens.config import TODAY_VARIABLE
+from costlens.functions.times import ONE_DAY
+from costlens.plans.costing import cost_per_query
 from costlens.plans.prices import daily_rates
 from costlens.sources.accounts import select_accounts
 from costlens.sources.schemas import ACCOUNT, HISTORY, METERING, RATE_SHEET
-from tests.building import clock, day, flat_prices, frame, query
-from tests.comparing import assert_rows
+from tests import example
+from tests.building import arrow_table, clock, day, flat_prices, frame, metered, query, write
+from tests.comparing import assert_rows, physical_plan
 
 LISTED = ["Ab1", "aB1", "C2", "É3"]
 
@@ -59,6 +67,45 @@ def test_a_stored_table_without_a_required_column_is_rejected(spark, tmp_path):
         daily_rates(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["a [first].parquet", "z%41 last.parquet"])
+def test_one_file_without_a_required_column_is_enough(spark, tmp_path, name):
+    data_dir = example.write_tables(tmp_path)
+    incomplete = arrow_table(HISTORY, example.QUERIES).drop_columns("end_time")
+    pq.write_table(incomplete, f"{HISTORY.path_in(data_dir)}/{name}")
+    with pytest.raises(SchemaError, match='"end_time" is missing'):
+        cost_per_query(spark, data_dir)
+
+    for account in "AB":
+        folder = tmp_path / "sources" / f"{ACCOUNT}={account}"
+        for file in ("m.parquet", "n.parquet"):
+            write(folder / file, HISTORY, example.QUERIES[:1])
+    pq.write_table(incomplete, tmp_path / "sources" / f"{ACCOUNT}=B" / name)
+    rows, causes = HistoryFolders(spark, str(tmp_path / "sources")).read(["A", "B"])
+    assert_rows(rows, [("A",), ("A",)], ACCOUNT)
+    assert '"end_time" is missing' in causes["B"]
+
+
+def test_selected_accounts_are_filtered_in_the_scan(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    costs = cost_per_query(spark, SomeAccounts(example.write_tables(tmp_path, "ABC"), ("B",)))
+    assert_rows(costs, [("B", row[-1]) for row in example.COSTS], ACCOUNT, "query_credits")
+    pushed = re.findall("PushedFilters:.*", physical_plan(costs))
+    assert pushed and all(f"EqualTo({ACCOUNT},B)" in filters for filters in pushed)
+
+
+def test_without_a_date_queries_are_costed_up_to_today(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(TODAY_VARIABLE)
+    data_dir = example.write_tables(tmp_path)
+    midnight = datetime.now(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
+    starts = {"yesterday": midnight - ONE_DAY, "tomorrow": midnight + ONE_DAY}
+    history = [query(name, start, start.replace(minute=5)) for name, start in starts.items()]
+    metering = [metered(start, 3) for start in starts.values()]
+    for table, rows in ((HISTORY, history), (METERING, metering)):
+        write(f"{table.path_in(data_dir)}/rows.parquet", table, rows)
+    costs = cost_per_query(spark, data_dir)
+    assert_rows(costs, [("yesterday", 3.0)], "query_id", "compute_credits")
+
+
 @pytest.mark.parametrize("rule", [{"lookback_days": 0}, {"cloud_services_allowance": -0.1}])
 def test_impossible_billing_rules_are_rejected(rule):
     with pytest.raises(ValueError, match=next(iter(rule))):
@@ -87,11 +134,13 @@ def test_sources_are_read_by_plain_name_whatever_their_types(spark, tmp_path):
 def test_every_query_lands_once_in_the_clean_table_or_the_quarantine(spark, tmp_path):
     good = query("good", "01-01 10:00", "01-01 10:00")
     bad = query("bad", "01-01 10:00", "01-01 09:00", warehouse_id=None)
+    absurd = query("absurd", "01-01 10:00", "01-01 11:00", compilation_time=2**62)
     clean_path = str(tmp_path / "clean")
-    history = frame(spark, HISTORY, [good, bad, good, bad, bad])
+    history = frame(spark, HISTORY, [good, bad, good, bad, bad, absurd])
     quarantine = quarantine_history(history, clean_path, str(tmp_path / "quarantine"))
     rules = ["ends_before_start", "waits_exceed_run", "no_warehouse_id"]
-    assert_rows(quarantine, [("bad", rules, 3)], "query_id", "rules", "copies")
+    expected = [("bad", rules, 3), ("absurd", ["waits_exceed_run"], 1)]
+    assert_rows(quarantine, expected, "query_id", "rules", "copies")
     clean = spark.read.parquet(clean_path)
     assert clean.columns == HISTORY.schema.names
     assert_rows(clean, [("good",)], "query_id")

@@ -17,7 +17,7 @@ from costlens.streaming.job import read_arrivals
 from costlens.streaming.landing import HistoryLanding, load_arrivals
 from costlens.streaming.usage import HourlyRuntime, UserActivity
 from tests import example
-from tests.building import clock, day, metered, query, write
+from tests.building import arrow_table, clock, day, metered, query, write
 from tests.comparing import assert_rows, assert_same, run_sql
 
 
@@ -156,3 +156,16 @@ def test_held_queries_load_when_only_the_metering_has_advanced(spark, inbox, pat
     load_arrivals(history, data_dir, store, example.CONFIG)
     assert_rows(store.enriched.last_batch(), [("q8", 5.0)], "query_id", "compute_credits")
     assert store.read().count() == 7
+
+
+@pytest.mark.parametrize("column", ["end_time", "warehouse_size"])
+def test_a_file_without_a_column_is_not_consumed_until_it_is_mended(spark, inbox, path, column):
+    arrivals = inbox.deliver(HISTORY, example.QUERIES[:1])
+    file = inbox.folder / HISTORY.name / "1.parquet"
+    pq.write_table(arrow_table(HISTORY, example.QUERIES[:1]).drop_columns(column), file)
+    job = HourlyRuntime(spark, path, example.CONFIG)
+    with pytest.raises(StreamingQueryException, match=f'"{column}" is missing'):
+        job.catch_up(arrivals)
+    write(file, HISTORY, example.QUERIES[:1])
+    job.catch_up(arrivals)
+    assert_rows(job.read(), [(clock("01-01 10:00"), 1)], "hour_start", "queries")
