@@ -21,8 +21,10 @@ from costlens.reports import (
     waste,
 )
 from costlens.sources import accounts
+from costlens.sources.tables import Folder
 from costlens.warehouses import (
     activity,
+    avoidable,
     consolidation,
     credits,
     inventory,
@@ -77,6 +79,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         spend.query_pattern_cost,
         spikes.cost_spike_causes,
         lineage.upstream_table_cost,
+        lineage.table_consumer_chargeback,
         lineage.unread_table_cost,
         waste.failed_query_cost,
         waste.retry_chain_cost,
@@ -92,6 +95,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         activity.warehouse_utilization,
         activity.peak_concurrency,
         activity.warehouse_idle_gaps,
+        avoidable.avoidable_compute_credits,
         suspension.suspend_delay_costs,
         queues.wait_time_breakdown,
         queues.queue_blame,
@@ -109,7 +113,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_report(name: str, spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
+def run_report(name: str, spark: SparkSession, data_dir: Folder, **settings: object) -> DataFrame:
     """The report called ``name``, given those of the ``settings`` that it has a use for."""
     report = REPORTS[name]
     accepted = inspect.signature(report).parameters.keys() & settings.keys()

@@ -16,7 +16,7 @@ from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.numbers import at_least, sum_or_zero
 from costlens.plans.metering import warehouse_days
 from costlens.sources.schemas import WAREHOUSE_KEY
-from costlens.sources.tables import read_metering
+from costlens.sources.tables import Folder, read_metering
 
 _WEEK = 7
 
@@ -85,7 +85,7 @@ def forecast_week(
 
 def credit_forecast(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
     first_day: date | None = None,
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from costlens.functions.numbers import clamp, log_size
 from costlens.functions.times import DAY_MS, instant
 from costlens.session import checkpoint
 from costlens.sources.schemas import QUERY_KEY
-from costlens.sources.tables import distinct_queries, read_history
+from costlens.sources.tables import Folder, distinct_queries, read_history
 
 _VOLUMES = (
     "bytes_scanned",
@@ -87,7 +87,7 @@ def expected_runtimes(history: DataFrame, training_end: date) -> DataFrame:
 
 
 def runtime_model(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Predict the run time of recent queries from their work, to spot those that ran too long."""
     return expected_runtimes(read_history(spark, data_dir), config.training_end)

@@ -19,7 +19,7 @@ from costlens.functions.times import instant
 from costlens.operators.joins import lookup
 from costlens.session import checkpoint
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY
-from costlens.sources.tables import distinct_queries, read_history
+from costlens.sources.tables import Folder, distinct_queries, read_history
 
 CONTEXT = (ACCOUNT, "user_name", "role_name", "database_name", "warehouse_id")
 _CLUES = (
@@ -82,7 +82,7 @@ def predict_teams(history: DataFrame, training_end: date) -> DataFrame:
 
 
 def untagged_team_prediction(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Name a team for queries without one, so that untagged cost can be charged too.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -17,7 +18,7 @@ from costlens.operators.bounded import collect_bounded
 from costlens.operators.series import steps_between
 from costlens.session import scratch_table
 from costlens.sources.schemas import QUERY_KEY
-from costlens.sources.tables import distinct_queries, read_history
+from costlens.sources.tables import Folder, distinct_queries, read_history
 
 FEATURES = (
     "execution_time",
@@ -31,6 +32,8 @@ _CELL = 0.25
 _PARTS_PER_CELL = 4
 # K-means can settle on poor centres, so the best of several starts is kept.
 _STARTS = 4
+# Learning ends when no centre moves further than this many standard deviations.
+_SETTLED = 0.01
 
 
 def scaled_features(history: DataFrame) -> DataFrame:
@@ -54,11 +57,10 @@ def scaled_features(history: DataFrame) -> DataFrame:
     )
 
 
-def learn_centres(features: DataFrame, count: int) -> list[list[float]]:
-    """At most ``count`` centres of the scaled ``features``.
+def _seeds(features: DataFrame, count: int) -> list[list[float]]:
+    """At most ``count`` places to start from, so that few steps over all queries are needed.
 
-    The queries are first merged into the cells of a fine grid, each with its mean and its weight.
-    Every query counts, yet an iteration reads the cells instead of the whole history.
+    They are the centres of the cells of a fine grid, each cell with its mean and its weight.
     """
     means = [f"mean_{name}" for name in FEATURES]
     cells, found = scratch_table(
@@ -90,22 +92,36 @@ def _distance(centre: Sequence[float]) -> Column:
     return F.sqrt(reduce(add, (offset * offset for offset in offsets)))
 
 
+def _with_nearest(features: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    distances = F.array(*map(_distance, centres)).cast("array<double>")
+    nearest = F.array_min("distances")
+    cluster = (F.array_position("distances", nearest) - 1).cast("int")
+    measured = features.withColumn("distances", distances)
+    return measured.withColumns({"cluster": cluster, "distance": nearest})
+
+
+def learn_centres(features: DataFrame, count: int) -> list[list[float]]:
+    """At most ``count`` centres of the scaled ``features``, by Lloyd's steps over all of them."""
+    centres = _seeds(features, count)
+    while True:
+        means = _with_nearest(features, centres).groupBy("cluster").agg(*map(F.avg, FEATURES))
+        moved = {row[0]: list(row[1:]) for row in collect_bounded(means, count)}
+        shift = max((math.dist(centres[at], mean) for at, mean in moved.items()), default=0)
+        centres = sorted(moved.values())
+        if shift <= _SETTLED:
+            return centres
+
+
 def classify_workloads(history: DataFrame, count: int) -> DataFrame:
     """Each warehouse query's nearest ``cluster`` and its ``distance`` from that centre.
 
     Clusters are numbered from the shortest typical run time to the longest.
     """
     features = scaled_features(history)
-    centres = learn_centres(features, count)
-    distances = F.array(*map(_distance, centres)).cast("array<double>")
-    nearest = F.array_min("distances")
-    return features.withColumn("distances", distances).select(
-        *QUERY_KEY,
-        (F.array_position("distances", nearest) - 1).cast("int").alias("cluster"),
-        nearest.alias("distance"),
-    )
+    classified = _with_nearest(features, learn_centres(features, count))
+    return classified.select(*QUERY_KEY, "cluster", "distance")
 
 
-def workload_clusters(spark: SparkSession, data_dir: str, count: int = 6) -> DataFrame:
+def workload_clusters(spark: SparkSession, data_dir: Folder, count: int = 6) -> DataFrame:
     """Learn workload classes from resource use, to route and budget like queries together."""
     return classify_workloads(read_history(spark, data_dir), count)

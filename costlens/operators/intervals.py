@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.times import HOUR_MS
+from costlens.functions.times import HOUR_MS, MINUTE_MS
+from costlens.operators.ordered import following, running_sum, with_stepped_columns
 from costlens.operators.series import steps_between
 
 
@@ -69,24 +70,21 @@ def concurrency(
     after the hour's last edge. ``area`` is the level summed over the hour's earlier milliseconds.
     Slices count as 1 unless they have a ``weight``; ``aggregates`` run over the instant's edges.
 
-    Each hour is swept on its own, after the edges of one millisecond have been added up, so a task
-    sorts at most 3,600,001 rows per key and hour however many slices there are.
+    The edges of one millisecond are added up first. Each minute is then swept on its own, from what
+    the earlier minutes carry over, so no task has to take more than 60,000 rows of a crowded hour.
     """
-    sweep = Window.partitionBy(*keys, "hour").orderBy("at_ms")
-    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    change = F.col("edge") if weight is None else F.col("edge") * weight
-    offset = F.col("at_ms") - F.col("hour") * HOUR_MS
-    level = F.sum("change").over(so_far)
-    return (
-        slice_edges(slices)
-        .groupBy(*keys, "hour", "at_ms")
-        .agg(F.sum(change).alias("change"), *aggregates)
-        .withColumns(
-            {
-                "level": level,
-                "lasts_ms": F.lead("at_ms").over(sweep) - F.col("at_ms"),
-                "area": offset * level - F.sum(F.col("change") * offset).over(so_far),
-            }
-        )
-        .drop("change")
+    edge = F.col("edge") if weight is None else F.col("edge") * weight
+    change, at_ms = F.col("change"), F.col("at_ms")
+    offset = at_ms - F.col("hour") * HOUR_MS
+    instants = slice_edges(slices).groupBy(*keys, "hour", at_ms)
+    swept = with_stepped_columns(
+        instants.agg(F.sum(edge).alias("change"), *aggregates),
+        [*keys, "hour"],
+        "at_ms",
+        MINUTE_MS,
+        level=running_sum(change),
+        moment=running_sum(change * offset),
+        until=following(at_ms),
     )
+    measures = {"lasts_ms": F.col("until") - at_ms, "area": offset * swept.level - swept.moment}
+    return swept.withColumns(measures).drop("change", "moment", "until")

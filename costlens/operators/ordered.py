@@ -7,13 +7,13 @@ each chunk, and what it needs from the other chunks arrives as one summary row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from costlens.operators.joins import lookup
+from costlens.operators.joins import lookup, shared, stack
 from costlens.session import checkpoint
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -45,6 +45,17 @@ def running_sum(value: Column) -> ChunkedFunction:
     )
 
 
+def earlier_max(value: Column) -> ChunkedFunction:
+    """The largest ``value`` in the rows before this one."""
+    return ChunkedFunction(
+        summarise=lambda _: F.max(value),
+        carry=lambda part, chunks: F.max(part).over(chunks.rowsBetween(_START, -1)),
+        apply=lambda before, rows: F.greatest(
+            before, F.max(value).over(rows.rowsBetween(_START, -1))
+        ),
+    )
+
+
 def group_sum(value: Column) -> ChunkedFunction:
     """The sum of ``value`` over the whole group."""
     return ChunkedFunction(
@@ -88,6 +99,35 @@ def _neighbour(
     )
 
 
+def _carries(
+    chunked: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    functions: Mapping[str, ChunkedFunction],
+) -> DataFrame:
+    """One row for each chunk of a group that has several, with what it needs from the others."""
+    carries = {f"_carry_{name}": function for name, function in functions.items()}
+    chunks = Window.partitionBy(*keys).orderBy("_chunk")
+    return (
+        chunked.groupBy(*keys, "_chunk")
+        .agg(*(f.summarise(F.struct(*order)).alias(name) for name, f in carries.items()))
+        .withColumns({name: f.carry(F.col(name), chunks) for name, f in carries.items()})
+        .withColumn("_chunks", F.count("*").over(chunks.rowsBetween(_START, _END)))
+        .where(F.col("_chunks") > 1)
+    )
+
+
+def _applied(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    functions: Mapping[str, ChunkedFunction],
+) -> DataFrame:
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    values = {name: f.apply(F.col(f"_carry_{name}"), within) for name, f in functions.items()}
+    return rows.withColumns(values).drop("_chunk", "_chunks", *map("_carry_{}".format, functions))
+
+
 def with_ordered_columns(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: ChunkedFunction
 ) -> DataFrame:
@@ -99,24 +139,21 @@ def with_ordered_columns(
     chunked = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
     )
-    chunk_keys = [*keys, "_chunk"]
-    carries = {f"_carry_{name}": function for name, function in functions.items()}
+    # Only a chunk's first and last group can reach beyond it: at most two rows per partition.
+    carries = F.broadcast(_carries(chunked, keys, order, functions))
+    return _applied(lookup(chunked, carries, [*keys, "_chunk"]), keys, order, functions)
 
-    chunks = Window.partitionBy(*keys).orderBy("_chunk")
-    split_groups = (
-        chunked.groupBy(*chunk_keys)
-        .agg(*(f.summarise(F.struct(*order)).alias(name) for name, f in carries.items()))
-        .withColumns({name: f.carry(F.col(name), chunks) for name, f in carries.items()})
-        .withColumn("_chunks", F.count("*").over(chunks.rowsBetween(_START, _END)))
-        .where(F.col("_chunks") > 1)
-        .drop("_chunks")
-    )
 
-    # Only a chunk's first and last group can reach beyond it: at most two rows per partition.
-    within = Window.partitionBy(*chunk_keys).orderBy(*order)
-    values = {name: f.apply(F.col(f"_carry_{name}"), within) for name, f in functions.items()}
-    return (
-        lookup(chunked, F.broadcast(split_groups), chunk_keys)
-        .withColumns(values)
-        .drop("_chunk", *carries)
-    )
+def with_stepped_columns(
+    rows: DataFrame, keys: Sequence[str], step: str, width: int, **functions: ChunkedFunction
+) -> DataFrame:
+    """The same for groups with one row per integer ``step`` at most, in chunks ``width`` wide.
+
+    Such chunks are bounded without a look at the data, so nothing is sampled or stored.
+    """
+    chunked = shared(rows).withColumn("_chunk", F.floor(F.col(step) / width))
+    # A chunk's carries have no step, and so come first among its rows.
+    within = Window.partitionBy(*keys, "_chunk").orderBy(step).rowsBetween(_START, 0)
+    received = {name: F.first(name).over(within) for name in map("_carry_{}".format, functions)}
+    both = stack([chunked, _carries(chunked, keys, [step], functions)]).withColumns(received)
+    return _applied(both.where(F.isnull("_chunks")), keys, [step], functions)

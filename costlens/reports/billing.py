@@ -12,7 +12,7 @@ from costlens.operators.series import spread_over_following_days, stretch_id
 from costlens.plans.metering import daily_credits, warehouse_hour_cost
 from costlens.plans.prices import daily_balances, daily_rates, filled_rate_sheet, prices_of
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, WAREHOUSE_KEY
-from costlens.sources.tables import read_balances, read_metering
+from costlens.sources.tables import Folder, read_balances, read_metering
 
 _WEEK_DAYS = 7
 
@@ -49,7 +49,7 @@ def monthly_statements(metering: DataFrame, prices: DataFrame, config: CostingCo
 
 
 def monthly_account_statement(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Rebuild each account's monthly bill, to check it against the invoice."""
     prices = daily_rates(spark, data_dir, config)
@@ -76,7 +76,7 @@ def price_periods(metering: DataFrame, prices: DataFrame, config: CostingConfig)
 
 
 def rate_change_periods(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Condense the compute prices into periods without change, with the credits billed in each."""
     prices = daily_rates(spark, data_dir, config)
@@ -105,7 +105,7 @@ def premiums_paid(hours: DataFrame, filled: DataFrame, config: CostingConfig) ->
 
 
 def overage_premium(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show how much more each warehouse cost per month because the balance was overdrawn."""
     hours = warehouse_hour_cost(spark, data_dir, config)
@@ -142,7 +142,7 @@ def split_weekly_changes(hours: DataFrame) -> DataFrame:
 
 
 def weekly_cost_drivers(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Split each warehouse's week-on-week change in cost into a usage and a price effect."""
     return split_weekly_changes(warehouse_hour_cost(spark, data_dir, config))
@@ -169,7 +169,7 @@ def days_of_balance_left(days: DataFrame, hours: DataFrame) -> DataFrame:
 
 
 def balance_runway(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Estimate for each day how long the prepaid balance lasts at the past week's spend."""
     days = daily_balances(read_balances(spark, data_dir), config)

@@ -14,7 +14,7 @@ from costlens.plans.allocation import query_slices
 from costlens.plans.costing import Costing
 from costlens.plans.metering import metering_horizons, warehouse_days
 from costlens.sources.schemas import ACCOUNT, WAREHOUSE_KEY
-from costlens.sources.tables import read_history, read_metering
+from costlens.sources.tables import Folder, read_history, read_metering
 
 # The levels of the rollup, from the top, each with the column that it adds to the grouping.
 _LEVELS = {
@@ -37,7 +37,7 @@ def charge_users(queries: DataFrame) -> DataFrame:
 
 
 def user_role_chargeback(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Bill each month's query cost to the users and roles that caused it."""
     return charge_users(Costing.read(spark, data_dir, config).queries("user_name", "role_name"))
@@ -56,7 +56,7 @@ def charge_teams(queries: DataFrame) -> DataFrame:
 
 
 def team_tag_chargeback(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Bill each month's query cost to the team named in the query tag."""
     return charge_teams(Costing.read(spark, data_dir, config).queries("query_tag"))
@@ -83,7 +83,7 @@ def roll_up_costs(queries: DataFrame) -> DataFrame:
 
 
 def cost_rollup(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Total query cost by schema, database, account and organisation in one report."""
     costing = Costing.read(spark, data_dir, config)
@@ -116,7 +116,7 @@ def charge_roles_with_idle_time(slices: DataFrame, metering: DataFrame) -> DataF
 
 
 def idle_loaded_chargeback(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Charge every metered compute credit, idle hours included, to the roles of that day."""
     history, metering = read_history(spark, data_dir), read_metering(spark, data_dir)

@@ -13,7 +13,7 @@ from costlens.operators.joins import with_share
 from costlens.operators.quantiles import median, ranked_values
 from costlens.plans.costing import Costing
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, STRING, WAREHOUSE_KEY
-from costlens.sources.tables import distinct_queries, read_history
+from costlens.sources.tables import Folder, distinct_queries, read_history
 
 
 def spill_totals(queries: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def spill_totals(queries: DataFrame) -> DataFrame:
 
 
 def spill_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show how much of each warehouse's compute goes to queries that spill."""
     queries = Costing.read(spark, data_dir, config).queries(
@@ -65,7 +65,7 @@ def scan_totals(queries: DataFrame) -> DataFrame:
 
 
 def scan_efficiency_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Find the schemas where poor pruning and cold caches cost the most compute."""
     queries = Costing.read(spark, data_dir, config).queries(
@@ -106,7 +106,7 @@ def transfer_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def data_transfer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_transfer_totals(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Total the bytes moved between clouds, regions and external functions."""
     return transfer_totals(read_history(spark, data_dir))
 
@@ -140,6 +140,6 @@ def compare_releases(history: DataFrame) -> DataFrame:
     )
 
 
-def release_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_regressions(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Spot the service releases that made a query type slower per GiB scanned."""
     return compare_releases(read_history(spark, data_dir))

@@ -12,7 +12,7 @@ from costlens.operators.series import spread_over_following_days
 from costlens.plans.costing import Costing
 from costlens.session import scratch_table
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, QUERY_KEY
-from costlens.sources.tables import distinct_queries, read_history
+from costlens.sources.tables import Folder, distinct_queries, read_history
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Ranks are off by at most one in this many.
@@ -36,7 +36,7 @@ def cost_percentiles(queries: DataFrame) -> DataFrame:
 
 
 def approx_cost_percentiles(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Estimate the median and tail cost of a query for each account and query type."""
     return cost_percentiles(Costing.read(spark, data_dir, config).queries("query_type"))
@@ -70,7 +70,7 @@ def weekly_active_users(history: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Estimate each account's distinct users and sessions over a trailing week."""
     return weekly_active_users(read_history(spark, data_dir))
 
@@ -97,7 +97,7 @@ def frequent_statements(history: DataFrame, min_share: float) -> DataFrame:
 
 
 def approx_heavy_statements(
-    spark: SparkSession, data_dir: str, min_share: float = 0.00075
+    spark: SparkSession, data_dir: Folder, min_share: float = 0.00075
 ) -> DataFrame:
     """Find the statements sent most often across the organisation.
 
@@ -124,7 +124,7 @@ def sample_by_credits(queries: DataFrame, size: int) -> DataFrame:
 
 
 def cost_weighted_sample(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG, size: int = 500
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG, size: int = 500
 ) -> DataFrame:
     """Draw an audit sample that favours dear queries, with weights that estimate the total."""
     return sample_by_credits(Costing.read(spark, data_dir, config).queries(), size)

@@ -1,7 +1,8 @@
-"""What tables cost to build, and whether anything reads them.
+"""What tables cost to build, and who reads them.
 
 Tables are recognised by their unquoted three-part names in the statements. One that is named in
-another way, or reached through a view, is not seen.
+another way, or reached through a view, is not seen. The names are picked out in the scan, so no
+statement is shuffled.
 """
 
 from __future__ import annotations
@@ -11,87 +12,117 @@ from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import has_succeeded
-from costlens.functions.numbers import sum_or_zero
+from costlens.functions.numbers import sum_or_zero, totals
 from costlens.functions.text import read_tables, statement_pattern, written_table
-from costlens.operators.graphs import reachable
-from costlens.operators.joins import lookup
+from costlens.operators.flows import reach_totals, settle_flows
+from costlens.operators.joins import lookup, stack
 from costlens.plans.costing import Costing
-from costlens.session import checkpoint
+from costlens.session import stored
 from costlens.sources.schemas import ACCOUNT
+from costlens.sources.tables import Folder
 
 BUILD_TYPES = ("INSERT", "MERGE", "CREATE_TABLE_AS_SELECT")
+_TABLE = [ACCOUNT, "table_name"]
 
 
-def _is_build() -> Column:
-    return has_succeeded() & F.col("query_type").isin(*BUILD_TYPES)
+def tables_used() -> Column:
+    """The ``table_name`` that a successful query filled, and its ``inputs``; null if it failed."""
 
+    def named_in(pattern: Column) -> Column:
+        written = F.when(F.col("query_type").isin(*BUILD_TYPES), written_table(pattern))
+        return F.struct(written.alias("table_name"), read_tables(pattern).alias("inputs"))
 
-def build_statement() -> Column:
-    """The text of a statement that filled a table; null for any other query."""
-    return F.when(_is_build(), F.col("query_text"))
+    # As the argument of a lambda, the pattern is worked out once for both uses.
+    found = F.transform(F.array(statement_pattern("query_text")), named_in)
+    return F.when(has_succeeded(), found[0])
+
+
+def _uses(queries: DataFrame, *more: Column) -> DataFrame:
+    """The number and credits of the successful queries that use the same tables."""
+    used = queries.where(F.col("tables").isNotNull())
+    groups = used.groupBy(ACCOUNT, F.col("tables.table_name"), F.col("tables.inputs"), *more)
+    return stored(groups.agg(F.count("*").alias("queries"), *totals("query_credits")))
+
+
+def _own_credits(builds: DataFrame) -> DataFrame:
+    return builds.groupBy(*_TABLE).agg(F.sum("query_credits").alias("own_credits"))
 
 
 def table_build_costs(queries: DataFrame) -> DataFrame:
     """The credits of each written table, alone and with all its upstream tables, once each.
 
-    ``queries`` needs a ``statement`` column as :func:`build_statement` makes it.
+    ``queries`` needs a column ``tables`` as :func:`tables_used` makes it.
     """
-    # Tables are looked for once per pattern, however often it ran.
-    builds = checkpoint(
-        queries.where(F.col("statement").isNotNull())
-        .groupBy(ACCOUNT, statement_pattern("statement").alias("pattern"))
-        .agg(sum_or_zero("query_credits").alias("credits"))
-        .select(
-            ACCOUNT,
-            written_table("pattern").alias("table_name"),
-            read_tables("pattern").alias("inputs"),
-            "credits",
-        )
-    ).where(F.col("table_name").isNotNull())
-    tables = builds.groupBy(ACCOUNT, "table_name").agg(F.sum("credits").alias("own_credits"))
-    dependencies = builds.select(
-        ACCOUNT, F.col("table_name").alias("source"), F.explode("inputs").alias("target")
+    builds = _uses(queries.where(F.col("tables.table_name").isNotNull()))
+    tables = _own_credits(builds)
+    edges = builds.select(*_TABLE, F.explode("inputs")).toDF(ACCOUNT, "source", "target")
+    reached = reach_totals(tables.toDF(ACCOUNT, "node", "weight"), edges, [ACCOUNT])
+    return tables.join(reached.withColumnRenamed("node", "table_name"), _TABLE).select(
+        *tables.columns,
+        (F.col("nodes") - 1).alias("upstream_tables"),
+        F.col("weight").alias("total_credits"),
     )
-    paths = reachable(dependencies, [ACCOUNT])
-    upstream = (
-        lookup(paths, tables.withColumnRenamed("table_name", "target"), [ACCOUNT, "target"])
-        .groupBy(ACCOUNT, F.col("source").alias("table_name"))
-        .agg(F.count("*").alias("upstream_tables"), F.sum("own_credits").alias("upstream_credits"))
+
+
+def upstream_table_cost(
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Total the credits spent on building each table and all the tables it is built from."""
+    costing = Costing.read(spark, data_dir, config)
+    return table_build_costs(costing.queries(tables=tables_used()))
+
+
+def charge_consumers(queries: DataFrame) -> DataFrame:
+    """Per role, the credits of its reads and of building what they read, directly or not.
+
+    A table divides its own credits, and all that it receives, equally among the reads that name it
+    and the builds of other tables that lead to a read. The tables that lead to none are totalled in
+    a row that ``is_unconsumed``. ``queries`` needs ``tables``, ``query_type`` and ``role_name``.
+    """
+    is_select, table = F.col("query_type") == "SELECT", F.col("table_name")
+    outlet = F.when(is_select, F.col("role_name")).alias("outlet")
+    uses = _uses(queries, is_select.alias("is_read"), outlet)
+    reads, builds = uses.where("is_read"), uses.where(table.isNotNull())
+    own = _own_credits(builds).toDF(ACCOUNT, "target", "amount")
+    passed = stack([reads, builds]).select(
+        ACCOUNT,
+        F.explode("inputs").alias("source"),
+        table.alias("target"),
+        "outlet",
+        F.col("queries").cast("double").alias("amount"),
     )
+    read = passed.where(F.isnull("target")).select(ACCOUNT, "source", "amount")
+    reached = reach_totals(read.toDF(ACCOUNT, "node", "weight"), passed, [ACCOUNT])
+    dead_ends = reached.where(F.col("weight") == 0).select(ACCOUNT, F.col("node").alias("target"))
+
+    flows = lookup(stack([passed, own]), dead_ends, [ACCOUNT, "target"], "anti")
+    unconsumed = own.join(dead_ends, [ACCOUNT, "target"]).withColumn("is_unconsumed", F.lit(True))
     return (
-        tables.join(upstream, [ACCOUNT, "table_name"], "left")
-        .fillna(0)
-        .withColumn("total_credits", F.col("own_credits") + F.col("upstream_credits"))
-        .drop("upstream_credits")
+        stack([reads, settle_flows(flows, [ACCOUNT]), unconsumed])
+        .fillna({"is_unconsumed": False})
+        .groupBy(ACCOUNT, F.col("outlet").alias("role_name"), "is_unconsumed")
+        .agg(
+            sum_or_zero("query_credits").alias("read_credits"),
+            sum_or_zero("amount").alias("table_credits"),
+        )
     )
 
 
-def upstream_table_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+def table_consumer_chargeback(
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Total the credits spent on building each table and all the tables it is built from."""
+    """Pass the credits spent on building tables down their lineage to the roles that read them."""
     costing = Costing.read(spark, data_dir, config)
-    return table_build_costs(costing.queries(statement=build_statement()))
+    return charge_consumers(costing.queries("query_type", "role_name", tables=tables_used()))
 
 
 def unread_builds(queries: DataFrame) -> DataFrame:
     """Per table, the costed builds that no other statement has read since.
 
-    ``queries`` must be assessed ones, because a read counts even if it has no cost.
+    ``queries`` must be assessed ones with ``tables``, as a read counts even if it has no cost.
     """
-    uses = checkpoint(
-        queries.where(has_succeeded())
-        .withColumn("pattern", statement_pattern("query_text"))
-        .select(
-            ACCOUNT,
-            "start_time",
-            "end_time",
-            "uncosted_reason",
-            "query_credits",
-            F.when(_is_build(), written_table("pattern")).alias("table_name"),
-            read_tables("pattern").alias("inputs"),
-        )
-    )
+    facts = (ACCOUNT, "start_time", "end_time", "uncosted_reason", "query_credits", "tables.*")
+    uses = stored(queries.where(F.col("tables").isNotNull()).select(*facts))
     last_reads = (
         uses.withColumn("table_name", F.explode(F.array_except("inputs", F.array("table_name"))))
         .groupBy(ACCOUNT, "table_name")
@@ -111,8 +142,8 @@ def unread_builds(queries: DataFrame) -> DataFrame:
 
 
 def unread_table_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show the credits spent on refreshing each table since anything last read it."""
     costing = Costing.read(spark, data_dir, config)
-    return unread_builds(costing.assess("query_text", "query_type", "execution_status"))
+    return unread_builds(costing.assess(tables=tables_used()))

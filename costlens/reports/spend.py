@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.numbers import comparable, sum_or_zero, totals
-from costlens.functions.text import statement_pattern
 from costlens.functions.times import utc_date
 from costlens.operators.joins import broadcast_if_small
 from costlens.operators.ordered import group_size, position, with_ordered_columns
 from costlens.operators.ranking import top_rows
 from costlens.operators.series import fill_gaps_with_zeros
 from costlens.plans.costing import Costing
+from costlens.reports.patterns import pattern_digest, with_pattern, with_pattern_texts
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY
+from costlens.sources.tables import Folder
 
 _LEDGER = (ACCOUNT, "currency")
 
@@ -34,7 +35,7 @@ def daily_spend(queries: DataFrame) -> DataFrame:
 
 
 def rolling_daily_spend(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Give each account a daily cost series with trailing-week and month-to-date totals."""
     return daily_spend(Costing.read(spark, data_dir, config).queries())
@@ -58,7 +59,7 @@ def session_totals(queries: DataFrame) -> DataFrame:
 
 
 def session_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Total the cost of each client session and name its costliest query."""
     return session_totals(Costing.read(spark, data_dir, config).queries("session_id"))
@@ -84,7 +85,7 @@ def costliest_per_day(queries: DataFrame, history: DataFrame, count: int) -> Dat
 
 
 def top_costly_queries(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG, count: int = 10
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG, count: int = 10
 ) -> DataFrame:
     """List each account's costliest queries of every day."""
     costing = Costing.read(spark, data_dir, config)
@@ -114,7 +115,7 @@ def cost_bands(queries: DataFrame) -> DataFrame:
 
 
 def cost_concentration(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Show what share of all cost comes from the dearest 1%, 2% and so on of the queries."""
     return cost_bands(Costing.read(spark, data_dir, config).queries())
@@ -122,7 +123,8 @@ def cost_concentration(
 
 def pattern_totals(queries: DataFrame) -> DataFrame:
     """Queries, users and credits per account and statement pattern."""
-    return queries.groupBy(ACCOUNT, statement_pattern("query_text").alias("pattern")).agg(
+    patterns = with_pattern(queries).groupBy(ACCOUNT, "pattern")
+    return patterns.agg(
         F.count("*").alias("queries"),
         F.count_distinct("user_name").alias("users"),
         *totals("query_credits"),
@@ -130,7 +132,9 @@ def pattern_totals(queries: DataFrame) -> DataFrame:
 
 
 def query_pattern_cost(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Total credits by statement pattern, so that a cheap but very frequent one shows up."""
-    return pattern_totals(Costing.read(spark, data_dir, config).queries("user_name", "query_text"))
+    costing = Costing.read(spark, data_dir, config)
+    report = pattern_totals(costing.queries("user_name", pattern=pattern_digest()))
+    return with_pattern_texts(report, costing.history)

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.numbers import comparable, sum_or_zero, totals
-from costlens.functions.text import statement_pattern
 from costlens.functions.times import utc_date
 from costlens.operators.joins import broadcast_if_small, lookup, stack
 from costlens.operators.ranking import first_row
 from costlens.operators.series import steps_between, with_baseline
 from costlens.plans.costing import Costing
+from costlens.reports.patterns import pattern_digest, with_pattern, with_pattern_texts
 from costlens.session import checkpoint
 from costlens.sources.schemas import ACCOUNT, LONG, STRING
+from costlens.sources.tables import Folder
 
 DIMENSIONS = {"warehouse_id": LONG, "user_name": STRING, "query_tag": STRING, "pattern": STRING}
 _LEDGER = (ACCOUNT, "currency")
@@ -155,7 +156,7 @@ def explain_spikes(queries: DataFrame, policy: SpikePolicy = SpikePolicy()) -> D
     from one whose value is null.
     """
     cells = checkpoint(
-        queries.withColumn("pattern", statement_pattern("query_text"))
+        with_pattern(queries)
         .groupBy(*_LEDGER, utc_date("start_time").alias("date"), *DIMENSIONS)
         .agg(sum_or_zero("query_cost").alias("cost"))
     )
@@ -186,10 +187,11 @@ def explain_spikes(queries: DataFrame, policy: SpikePolicy = SpikePolicy()) -> D
 
 def cost_spike_causes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
     policy: SpikePolicy = SpikePolicy(),
 ) -> DataFrame:
     """Explain each jump in daily cost by the warehouses, users, tags and patterns behind it."""
-    columns = ("warehouse_id", "user_name", "query_tag", "query_text")
-    return explain_spikes(Costing.read(spark, data_dir, config).queries(*columns), policy)
+    costing = Costing.read(spark, data_dir, config)
+    queries = costing.queries("warehouse_id", "user_name", "query_tag", pattern=pattern_digest())
+    return with_pattern_texts(explain_spikes(queries, policy), costing.history)

@@ -6,25 +6,25 @@ history, whether or not it can be costed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.history import ran_on_known_warehouse, wait_ms
 from costlens.functions.numbers import totals
 from costlens.functions.times import HOUR_MS, hour_date, hour_start
 from costlens.operators.intervals import as_intervals, at_start, concurrency, cut_into_hours
-from costlens.operators.joins import shared, stack
+from costlens.operators.ordered import earlier_max, with_ordered_columns
 from costlens.plans.allocation import WAREHOUSE_HOUR
 from costlens.plans.metering import warehouse_hours
 from costlens.sources.schemas import WAREHOUSE_KEY
-from costlens.sources.tables import distinct_queries, read_history, read_metering
+from costlens.sources.tables import Folder, distinct_queries, read_history, read_metering
 
 
 def run_intervals(history: DataFrame) -> DataFrame:
     """The history rows that ran for some time on a known warehouse, as intervals."""
     return as_intervals(
         history.where(ran_on_known_warehouse()),
-        F.unix_millis("start_time") + wait_ms(),
+        F.try_add(F.unix_millis("start_time"), wait_ms()),
         F.unix_millis("end_time"),
     )
 
@@ -66,7 +66,7 @@ def hourly_utilization(history: DataFrame, metering: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_utilization(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Set each warehouse-hour's credits against the time in which anything ran on it."""
     return hourly_utilization(read_history(spark, data_dir), read_metering(spark, data_dir))
 
@@ -88,7 +88,7 @@ def daily_peaks(history: DataFrame) -> DataFrame:
     )
 
 
-def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrency(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Find the most queries that ran at once on each warehouse each day."""
     return daily_peaks(read_history(spark, data_dir))
 
@@ -96,28 +96,18 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 def idle_gaps(history: DataFrame) -> DataFrame:
     """Every pause between a warehouse's runs, with the query that ended it.
 
-    Each hour is put in order on its own, with one row per millisecond in which runs start, which
-    also absorbs copies. Only an hour's first row has to look back to the hour used before it.
+    There is one row per millisecond in which runs start, which also absorbs copies. A pause lies
+    before it if all the earlier runs have ended.
     """
-    hour = Window.partitionBy(*WAREHOUSE_HOUR)
-    earlier = hour.orderBy("slice_start").rowsBetween(Window.unboundedPreceding, -1)
-    start, idle_from = F.col("slice_start"), F.col("idle_from")
-    starts = shared(
-        cut_into_hours(run_intervals(history))
-        .groupBy(*WAREHOUSE_HOUR, start)
-        .agg(F.max("slice_end").alias("slice_end"), F.min("query_id").alias("next_query_id"))
-    ).withColumns(
-        {
-            "idle_from": F.max("slice_end").over(earlier),
-            "hour_busy_until": F.max("slice_end").over(hour),
-        }
-    )
-    used_hours = Window.partitionBy(*WAREHOUSE_KEY).orderBy("hour")
-    first_starts = starts.where(idle_from.isNull()).withColumn(
-        "idle_from", F.lag("hour_busy_until").over(used_hours)
+    start, idle_from = F.col("start_ms"), F.col("idle_from")
+    starts = (
+        run_intervals(history)
+        .groupBy(*WAREHOUSE_KEY, start)
+        .agg(F.max("end_ms").alias("end_ms"), F.min("query_id").alias("next_query_id"))
     )
+    busy_until = earlier_max(F.col("end_ms"))
     return (
-        stack([starts, first_starts])
+        with_ordered_columns(starts, WAREHOUSE_KEY, ["start_ms"], idle_from=busy_until)
         .where(idle_from < start)
         .select(
             *WAREHOUSE_KEY,
@@ -129,6 +119,6 @@ def idle_gaps(history: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_idle_gaps(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """List the pauses in which a warehouse ran nothing, for choosing its suspend delay."""
     return idle_gaps(read_history(spark, data_dir))

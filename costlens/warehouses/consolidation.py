@@ -4,31 +4,30 @@ Only warehouses of one account and size are merged, so no query gets slower. Mer
 same work but lie idle together, which saves all but the largest idle time of each shared hour. They
 do not queue more if, in every hour, the sum of their peaks fits the clusters that one of them has.
 
-Comparing all pairs would be quadratic. Instead the whole group is tried as one pool, then its
-halves, quarters and so on, all in one pass, and each warehouse joins the largest pool that works.
+Pools grow by rounds of matching. They stand in a line, those with the same paid hours close
+together, and each is tried with a few others. The two that are each other's best offer merge. When
+none can, the next round tries the few that stand further off, until no merge is left.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.history import size_name
-from costlens.functions.numbers import totals
+from costlens.functions.numbers import comparable, totals
 from costlens.functions.times import HOUR_MS
-from costlens.operators.joins import lookup
-from costlens.operators.ordered import group_size, position, with_ordered_columns
+from costlens.operators.joins import lookup, stack
 from costlens.operators.ranking import first_row
-from costlens.operators.series import steps_between
-from costlens.session import checkpoint
+from costlens.session import scratch_table, stored
 from costlens.sources.schemas import ACCOUNT, WAREHOUSE_KEY
-from costlens.sources.tables import read_history, read_metering
-from costlens.warehouses.profile import SLOTS_PER_CLUSTER, hours_at_current_size
+from costlens.sources.tables import Folder, read_history, read_metering
+from costlens.warehouses.profile import SLOTS_PER_CLUSTER, hourly_profile
 
-_GROUP = (ACCOUNT, "size_step")
-_POOL = (*_GROUP, "pool_level", "pool_number")
+_GROUP = (ACCOUNT, "current_step")
+_POOL = (*_GROUP, "pool")
 
 
 @dataclass(frozen=True)
@@ -38,69 +37,116 @@ class MergePolicy:
     Attributes:
         max_utilization: A light warehouse is busy for at most this share of its active hours.
         max_queue_share: It queues for at most this share of its run time.
-        min_saved_credits: A pool has to save more than this.
+        min_saved_credits: A merge has to save more than this.
         slots_per_cluster: The queries that one cluster runs at once without queueing.
+        partners_per_round: How many others a pool is tried with at a time.
     """
 
     max_utilization: float = 0.25
     max_queue_share: float = 0.1
     min_saved_credits: float = 0.1
     slots_per_cluster: int = SLOTS_PER_CLUSTER
+    partners_per_round: int = 8
 
 
 def _light_warehouses(hours: DataFrame, policy: MergePolicy) -> DataFrame:
-    """The light warehouses, ranked within their group so that the calmest are neighbours."""
-    light = (
-        hours.groupBy(*_GROUP, "warehouse_id")
+    """The light warehouses of a known size, each in a ``pool`` of its own."""
+    return (
+        hours.where(F.col("current_step").isNotNull())
+        .groupBy(*_GROUP, "warehouse_id")
         .agg(
             (F.avg("busy_ms") / HOUR_MS).alias("utilization"),
-            F.max("peak").alias("own_peak"),
-            F.max("clusters").alias("own_clusters"),
+            (F.max("clusters") * policy.slots_per_cluster).alias("slots"),
+            # The more paid hours two warehouses share, the likelier this is the same for both.
+            F.min(F.when(F.col("idle_credits") > 0, F.xxhash64("hour"))).alias("sample_hour"),
             *totals("compute_credits", "idle_credits", "queue_ms", "run_ms"),
         )
         .where(F.col("utilization") <= policy.max_utilization)
         .where(F.col("queue_ms") <= F.col("run_ms") * policy.max_queue_share)
+        .withColumn("pool", F.col("warehouse_id"))
     )
-    order = ["own_peak", "warehouse_id"]
-    return with_ordered_columns(light, _GROUP, order, rank=position(), peers=group_size())
 
 
-def _memberships(light: DataFrame) -> DataFrame:
-    """Each warehouse in its pool of 2, of 4, and so on up to its whole group."""
-    levels = steps_between(F.lit(1), F.ceil(F.log2("peers")).cast("int"))
-    return light.withColumn("pool_level", levels).withColumn(
-        "pool_number", F.expr("shiftright(rank - 1, pool_level)")
-    )
+def _lined_up(members: DataFrame) -> tuple[DataFrame, int]:
+    """Number each group's pools from 1, in the order of the line; also give the longest line."""
+    anchored = members.withColumn("anchor", F.min("sample_hour").over(Window.partitionBy(*_POOL)))
+    place = F.dense_rank().over(Window.partitionBy(*_GROUP).orderBy("anchor", "pool"))
+    lined_up, found = scratch_table(anchored.withColumn("pool", place), longest=F.max("pool"))
+    return lined_up, found["longest"] or 0
 
 
-def _workable_pools(members: DataFrame, hours: DataFrame, policy: MergePolicy) -> DataFrame:
-    """The pools that save credits and that their ``host`` can carry."""
-    together = F.when(F.count_if(F.col("peak") > 0) > 1, F.sum("peak"))
-    merged = (
-        hours.join(members.select(*_POOL, "warehouse_id"), [*_GROUP, "warehouse_id"])
-        .groupBy(*_POOL, "hour")
-        .agg(
-            together.alias("shared_peak"),
-            (F.count_if(F.col("compute_credits") > 0) > 1).alias("is_shared"),
-            (F.sum("idle_credits") - F.max("idle_credits")).alias("pool_saving"),
-        )
-        .groupBy(*_POOL)
+def _pool_hours(members: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each pool's hours as they would be after its merge."""
+    slots = F.max("slots").over(Window.partitionBy(*_POOL)).alias("slots")
+    return (
+        hours.join(members.select(*WAREHOUSE_KEY, "pool", slots), list(WAREHOUSE_KEY))
+        .groupBy(*_POOL, "slots", "hour")
         .agg(
-            F.zeroifnull(F.max("shared_peak")).alias("shared_peak"),
-            F.count_if("is_shared").alias("shared_hours"),
-            *totals("pool_saving"),
+            F.sum("peak").alias("peak"),
+            F.count_if(F.col("peak") > 0).alias("running"),
+            F.count_if(F.col("compute_credits") > 0).alias("paying"),
+            F.max("idle_credits").alias("idle"),
+            (F.sum("idle_credits") - F.max("idle_credits")).alias("saving"),
         )
     )
-    pools = members.groupBy(*_POOL).agg(
-        F.max_by("warehouse_id", F.struct("own_clusters", "run_ms", "warehouse_id")).alias("host"),
-        (F.max("own_clusters") * policy.slots_per_cluster).alias("host_slots"),
-        F.count("*").alias("pool_warehouses"),
-        F.sum("idle_credits").alias("pool_idle_credits"),
+
+
+def _matches(pool_hours: DataFrame, distances: range, policy: MergePolicy) -> DataFrame:
+    """Each ``pool`` and its later ``partner`` at one of these ``distances``, if both agree."""
+    theirs = pool_hours.select(
+        *_GROUP,
+        "hour",
+        F.col("pool").alias("partner"),
+        F.struct("peak", "idle", "slots").alias("other"),
+    )
+    partners = F.explode(F.array(*(F.col("pool") + distance for distance in distances)))
+    peak, other_peak = F.col("peak"), F.col("other.peak")
+    slots = F.greatest("slots", "other.slots")
+    fits = (F.least(peak, other_peak) == 0) | (peak + other_peak <= slots)
+    offers = (
+        pool_hours.withColumn("partner", partners)
+        .join(theirs, [*_GROUP, "hour", "partner"])
+        .groupBy(*_POOL, "partner")
+        .agg(F.bool_and(fits).alias("fits"), F.sum(F.least("idle", "other.idle")).alias("saving"))
+        .where(F.col("fits") & (F.col("saving") > policy.min_saved_credits))
+        .withColumn("chooser", F.explode(F.array("pool", "partner")))
     )
+    preference = [comparable("saving").desc(), F.xxhash64("pool", "partner")]
+    chosen = first_row(offers, [*_GROUP, "chooser"], preference)
+    return chosen.groupBy(*_POOL, "partner").count().where(F.col("count") == 2).drop("count")
+
+
+def _form_pools(light: DataFrame, hours: DataFrame, policy: MergePolicy) -> DataFrame:
+    """The ``light`` warehouses in pools of which no two could still be merged."""
+    (members, longest), nearest = _lined_up(light), 1
+    while nearest < longest:
+        distances = range(nearest, nearest + policy.partners_per_round)
+        matches = _matches(_pool_hours(members, hours), distances, policy)
+        matches, found = scratch_table(matches, merges=F.count("*"))
+        nearest = 1 if found["merges"] else distances.stop
+        if found["merges"]:
+            matched = lookup(members, matches, _POOL)
+            moved = matched.withColumn("pool", F.coalesce("partner", "pool"))
+            members, longest = _lined_up(moved.drop("partner"))
+    return members
+
+
+def _describe_pools(members: DataFrame, hours: DataFrame) -> DataFrame:
+    """The pools of several warehouses, each with the ``host`` that has the most slots."""
+    strength = F.when(F.isnotnull("warehouse_id"), F.struct("slots", "run_ms", "warehouse_id"))
     return (
-        pools.join(merged, list(_POOL))
-        .where(F.col("shared_peak") <= F.col("host_slots"))
-        .where(F.col("pool_saving") > policy.min_saved_credits)
+        stack([members, _pool_hours(members, hours)])
+        .groupBy(*_POOL)
+        .agg(
+            F.max(strength)["warehouse_id"].alias("host"),
+            F.max("slots").alias("host_slots"),
+            F.count("warehouse_id").alias("pool_warehouses"),
+            F.sum("idle_credits").alias("pool_idle_credits"),
+            F.zeroifnull(F.max(F.when(F.col("running") > 1, F.col("peak")))).alias("shared_peak"),
+            F.count_if(F.col("paying") > 1).alias("shared_hours"),
+            F.sum("saving").alias("pool_saving"),
+        )
+        .where(F.col("pool_warehouses") > 1)
     )
 
 
@@ -110,19 +156,14 @@ def propose_merges(hours: DataFrame, policy: MergePolicy = MergePolicy()) -> Dat
     ``shared_peak`` bounds the pool's concurrency in the hours when several members ran. The pool's
     saving is split among its members by their idle credits, so ``saved_credits`` can be added up.
     """
-    hours = checkpoint(hours)
-    light = checkpoint(_light_warehouses(hours, policy))
-    members = _memberships(light)
-    pools = _workable_pools(members, hours, policy)
-    offers = lookup(members.select(*_POOL, "warehouse_id"), pools, _POOL, "inner")
-    chosen = first_row(offers, WAREHOUSE_KEY, [F.desc("pool_level")])
-
+    hours = stored(hours)
+    members = _form_pools(_light_warehouses(hours, policy), hours, policy)
     host = F.col("host")
     action = F.when(host.isNull(), "keep").when(host == F.col("warehouse_id"), "host")
     saved = F.col("pool_saving") * F.col("idle_credits") / F.col("pool_idle_credits")
-    return light.join(chosen, [*_GROUP, "warehouse_id"], "left").select(
+    return lookup(members, _describe_pools(members, hours), _POOL).select(
         *WAREHOUSE_KEY,
-        size_name(F.col("size_step")).alias("warehouse_size"),
+        size_name(F.col("current_step")).alias("warehouse_size"),
         "utilization",
         action.otherwise("merge").alias("action"),
         host.alias("merge_into"),
@@ -136,8 +177,8 @@ def propose_merges(hours: DataFrame, policy: MergePolicy = MergePolicy()) -> Dat
 
 
 def warehouse_consolidation(
-    spark: SparkSession, data_dir: str, policy: MergePolicy = MergePolicy()
+    spark: SparkSession, data_dir: Folder, policy: MergePolicy = MergePolicy()
 ) -> DataFrame:
     """Propose which lightly used warehouses can share their paid hours without queueing more."""
-    hours = hours_at_current_size(read_history(spark, data_dir), read_metering(spark, data_dir))
+    hours = hourly_profile(read_history(spark, data_dir), read_metering(spark, data_dir))
     return propose_merges(hours, policy)

@@ -11,7 +11,7 @@ from costlens.functions.times import hour_start, within_days
 from costlens.operators.series import fill_gaps_with_zeros, with_baseline
 from costlens.plans.metering import warehouse_days, warehouse_hours
 from costlens.sources.schemas import WAREHOUSE_KEY
-from costlens.sources.tables import read_metering
+from costlens.sources.tables import Folder, read_metering
 
 
 def credit_calendar(metering: DataFrame, config: CostingConfig) -> DataFrame:
@@ -29,7 +29,7 @@ def credit_calendar(metering: DataFrame, config: CostingConfig) -> DataFrame:
 
 
 def hourly_credit_calendar(
-    spark: SparkSession, data_dir: str, config: CostingConfig = DEFAULT_CONFIG
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Turn sparse metering into a gap-free hourly series with a trailing 24-hour total."""
     return credit_calendar(read_metering(spark, data_dir), config)
@@ -55,6 +55,6 @@ def flag_unusual_days(
     )
 
 
-def credit_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_anomalies(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Flag the days on which a warehouse burnt far more credits than was usual for it."""
     return flag_unusual_days(read_metering(spark, data_dir))

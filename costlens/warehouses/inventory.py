@@ -18,7 +18,7 @@ from costlens.operators.ordered import (
 )
 from costlens.session import checkpoint
 from costlens.sources.schemas import ACCOUNT, WAREHOUSE_KEY
-from costlens.sources.tables import distinct_queries, read_history, read_metering
+from costlens.sources.tables import Folder, distinct_queries, read_history, read_metering
 
 
 def setting_periods(history: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def setting_periods(history: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_size_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_size_periods(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Rebuild each warehouse's history of sizes and names from the queries that ran on it."""
     return setting_periods(read_history(spark, data_dir))
 
@@ -88,6 +88,6 @@ def pool_by_common_users(history: DataFrame, metering: DataFrame) -> DataFrame:
     return lookup(members, groups, [ACCOUNT, "group_id"])
 
 
-def shared_warehouse_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_warehouse_groups(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Group the warehouses tied together by common users into pools with budgets of their own."""
     return pool_by_common_users(read_history(spark, data_dir), read_metering(spark, data_dir))

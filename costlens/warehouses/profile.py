@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from costlens.functions.history import size_step, spill_kind
 from costlens.functions.numbers import at_least, totals
 from costlens.functions.times import HOUR_MS
-from costlens.operators.intervals import at_start, concurrency, cut_into_hours
+from costlens.operators.intervals import concurrency, cut_into_hours
+from costlens.operators.joins import shared, stack
+from costlens.operators.series import fill_nulls
 from costlens.plans.allocation import WAREHOUSE_HOUR
 from costlens.plans.metering import warehouse_hours
 from costlens.sources.schemas import WAREHOUSE_KEY
@@ -16,6 +18,8 @@ from costlens.warehouses.activity import busy_ms, warehouse_runs
 
 # The queries that one cluster runs at once before it queues the next.
 SLOTS_PER_CLUSTER = 8
+# A warehouse's current size is the commonest in this many of its latest used hours.
+RECENT_HOURS = 24
 
 
 def credits_per_ms() -> Column:
@@ -23,7 +27,7 @@ def credits_per_ms() -> Column:
     return F.pow(F.lit(2), "size_step") / HOUR_MS
 
 
-def _used_hours(history: DataFrame) -> DataFrame:
+def _hours(history: DataFrame, metering: DataFrame) -> DataFrame:
     runs = warehouse_runs(
         history,
         "cluster_number",
@@ -31,49 +35,51 @@ def _used_hours(history: DataFrame) -> DataFrame:
         size_step=size_step("warehouse_size"),
         spill=spill_kind(),
     )
-    ran, spill = F.col("slice_ms"), F.col("spill")
+    slices, ran, spill = cut_into_hours(shared(runs)), F.col("slice_ms"), F.col("spill")
     durations = {
         "run_ms": ran,
         "local_spill_ms": F.when(spill == "local", ran),
         "remote_spill_ms": F.when(spill == "remote", ran),
         "queue_ms": F.when(F.col("hour") == F.col("first_hour"), F.col("queued_overload_time")),
     }
-    instants = concurrency(
-        cut_into_hours(runs),
-        WAREHOUSE_KEY,
+    by_size = slices.groupBy(*WAREHOUSE_HOUR, "size_step").agg(
         F.max("cluster_number").alias("clusters"),
-        F.max("size_step").alias("size_step"),
-        *(F.sum(at_start(duration)).alias(name) for name, duration in durations.items()),
+        *(F.sum(duration).alias(name) for name, duration in durations.items()),
     )
-    return instants.groupBy(*WAREHOUSE_HOUR).agg(
-        F.max_by("size_step", "at_ms").alias("size_step"),
-        F.greatest(F.max("clusters"), F.lit(1)).alias("clusters"),
-        F.max("level").alias("peak"),
-        busy_ms().alias("busy_ms"),
-        *totals(*durations),
+    known_run_ms = F.when(F.col("size_step").isNotNull(), F.struct("run_ms", "size_step"))
+    return (
+        stack([by_size, concurrency(slices, WAREHOUSE_KEY), warehouse_hours(metering)])
+        .groupBy(*WAREHOUSE_HOUR)
+        .agg(
+            F.max(known_run_ms)["size_step"].alias("size_step"),
+            F.greatest(F.max("clusters"), F.lit(1)).alias("clusters"),
+            F.zeroifnull(F.max("level")).alias("peak"),
+            F.zeroifnull(busy_ms()).alias("busy_ms"),
+            *totals(*durations, "compute_credits"),
+        )
     )
 
 
-def hours_at_current_size(history: DataFrame, metering: DataFrame) -> DataFrame:
-    """The used or metered hours of each warehouse since it last ran at another size.
+def hourly_profile(history: DataFrame, metering: DataFrame) -> DataFrame:
+    """Every used or metered hour of every warehouse.
 
-    Each has the warehouse's ``size_step``, the ``clusters`` and ``peak`` concurrency seen, the time
-    run, spilled and queued, and its ``compute_credits``. Of those, ``idle_credits`` are beyond what
-    its clusters burn in its busy time. Warehouses that never ran at a known size are left out.
+    Each has the ``clusters`` and ``peak`` concurrency seen, the time run, spilled and queued, and
+    its ``compute_credits``. Of those, ``idle_credits`` are beyond what its clusters burn while
+    busy. ``size_step`` is the size that ran longest in the hour, or else in the last used one.
+    ``current_step`` is that of most of the recent hours, so a stray query does not change it. Both
+    are null for a warehouse that never ran at a known size.
     """
-    warehouse = Window.partitionBy(*WAREHOUSE_KEY)
-    step, hour = F.col("size_step"), F.col("hour")
-    current = F.max_by(step, F.when(step.isNotNull(), hour)).over(warehouse)
-    last_resized = F.max(F.when(step != F.col("current"), hour)).over(warehouse)
-    busy_credits = F.col("busy_ms") * F.col("clusters") * credits_per_ms()
-    return (
-        _used_hours(history)
-        .join(warehouse_hours(metering), list(WAREHOUSE_HOUR), "full")
-        .withColumn("current", current)
-        .withColumn("is_outdated", F.coalesce(hour <= last_resized, F.isnull("current")))
-        .where(~F.col("is_outdated"))
-        .withColumn("size_step", F.col("current"))
-        .drop("current", "is_outdated")
-        .fillna(0)
-        .withColumn("idle_credits", at_least(F.col("compute_credits") - busy_credits, 0.0))
+    warehouse, step = Window.partitionBy(*WAREHOUSE_KEY), F.col("size_step")
+    recency = F.count(step).over(warehouse.orderBy(F.desc("hour")))
+    votes = F.count(F.when(F.col("recency") <= RECENT_HOURS, step))
+    credits, busy = F.col("compute_credits"), F.col("busy_ms")
+    rate = F.coalesce(F.col("clusters") * credits_per_ms(), credits / HOUR_MS)
+    hours = (
+        _hours(history, metering)
+        .withColumn("recency", recency)
+        .withColumn("votes", votes.over(Window.partitionBy(*WAREHOUSE_KEY, step)))
+        .withColumn("current_step", F.max_by(step, F.struct("votes", "hour")).over(warehouse))
+        .drop("recency", "votes")
     )
+    filled = fill_nulls(hours, WAREHOUSE_KEY, "hour", ["size_step"])
+    return filled.withColumn("idle_credits", at_least(credits - busy * rate, 0.0))

@@ -16,7 +16,7 @@ from costlens.operators.joins import lookup, stack
 from costlens.operators.quantiles import percentile, ranked_values
 from costlens.plans.allocation import WAREHOUSE_HOUR
 from costlens.sources.schemas import WAREHOUSE_KEY
-from costlens.sources.tables import distinct_queries, read_history
+from costlens.sources.tables import Folder, distinct_queries, read_history
 from costlens.warehouses.activity import warehouse_runs
 
 _PHASES = {
@@ -52,7 +52,7 @@ def daily_waits(history: DataFrame) -> DataFrame:
     )
 
 
-def wait_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def wait_time_breakdown(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Break each warehouse's daily query time into queueing, compiling, blocking and running."""
     return daily_waits(read_history(spark, data_dir))
 
@@ -83,6 +83,6 @@ def blame_users(history: DataFrame) -> DataFrame:
     )
 
 
-def queue_blame(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_blame(spark: SparkSession, data_dir: Folder) -> DataFrame:
     """Name the users whose queries occupied a warehouse while others sat in its queue."""
     return blame_users(read_history(spark, data_dir))

@@ -3,6 +3,8 @@
 A warehouse's credits are split into idle time, whose price follows its size and its clusters, and
 busy time, which also gets shorter on a larger size. The size one step up or down is recommended if
 that makes it clearly cheaper. Clusters follow the queueing and the concurrency that were seen.
+
+All hours count. One that ran at another size is first restated as if it had run at the current one.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from costlens.functions.history import WAREHOUSE_SIZES, size_name
 from costlens.functions.numbers import clamp, totals
 from costlens.plans.prices import daily_rates, prices_of
 from costlens.sources.schemas import ACCOUNT, WAREHOUSE_KEY
-from costlens.sources.tables import read_history, read_metering
-from costlens.warehouses.profile import SLOTS_PER_CLUSTER, hours_at_current_size
+from costlens.sources.tables import Folder, read_history, read_metering
+from costlens.warehouses.profile import SLOTS_PER_CLUSTER, hourly_profile
 
 
 @dataclass(frozen=True)
@@ -44,18 +46,41 @@ class SizingPolicy:
     slots_per_cluster: int = SLOTS_PER_CLUSTER
 
 
+def _at_current_size(hours: DataFrame, policy: SizingPolicy) -> DataFrame:
+    """Restate the times and credits of each hour; ``metered_credits`` are the actual ones."""
+    steps_up = F.zeroifnull(F.col("current_step") - F.col("size_step"))
+    time, price = policy.speedup**-steps_up, 2**steps_up
+    local, remote, idle = map(F.col, ("local_spill_ms", "remote_spill_ms", "idle_credits"))
+    # One size up turns a remote spill into a local one and ends a local one.
+    spilled_locally = F.when(steps_up == 0, local).when(steps_up == 1, remote).otherwise(0)
+    spilled_remotely = F.when(steps_up == 0, remote).when(steps_up < 0, local + remote).otherwise(0)
+    return hours.withColumns(
+        {
+            "run_ms": F.col("run_ms") * time,
+            "queue_ms": F.col("queue_ms") * time,
+            "local_spill_ms": spilled_locally * time,
+            "remote_spill_ms": spilled_remotely * time,
+            "idle_credits": idle * price,
+            "compute_credits": (idle + (F.col("compute_credits") - idle) * time) * price,
+            "metered_credits": F.col("compute_credits"),
+            "size_step": F.col("current_step"),
+        }
+    )
+
+
 def _measure(hours: DataFrame) -> DataFrame:
     """One row per warehouse, with the shares of its time that spilled, queued and lay idle."""
     idle_share = F.try_divide(F.sum("idle_credits"), F.sum("compute_credits"))
     return hours.groupBy(*WAREHOUSE_KEY, "size_step").agg(
+        F.count("*").alias("hours"),
         F.max("clusters").alias("current_clusters"),
         F.max("peak").alias("peak_concurrency"),
         *(
-            (F.sum(f"{kind}_ms") / F.sum("run_ms")).alias(f"{kind}_share")
+            F.zeroifnull(F.try_divide(F.sum(f"{kind}_ms"), F.sum("run_ms"))).alias(f"{kind}_share")
             for kind in ("local_spill", "remote_spill", "queue")
         ),
         clamp(idle_share, 0.0, 1.0).alias("idle_share"),
-        *totals("compute_credits"),
+        *totals("compute_credits", "metered_credits"),
     )
 
 
@@ -79,12 +104,14 @@ def _best_move(is_congested: Column, policy: SizingPolicy) -> Column:
 def recommend_sizes(hours: DataFrame, policy: SizingPolicy = SizingPolicy()) -> DataFrame:
     """A size and cluster count for each warehouse in ``hours``, with the evidence and the saving.
 
-    ``saved_credits`` is for the same hours. It is negative where a cluster is added to end queues.
+    ``hours`` and ``compute_credits`` are all that it was used or metered for. ``saved_credits`` is
+    against running those hours at the current size, and is negative where a cluster is added to end
+    queues. A warehouse of unknown size gets advice on its clusters only.
     """
     clusters, move = F.col("current_clusters"), F.col("move")
     recommended = F.col("recommended_clusters")
     is_congested = F.col("queue_share") > policy.max_queue_share
-    enough = F.ceil(F.col("peak_concurrency") / policy.slots_per_cluster)
+    enough = F.ceil(F.greatest("peak_concurrency", F.lit(1)) / policy.slots_per_cluster)
     reasons = F.concat_ws(
         "; ",
         F.when(move > 0, "larger: spills to remote storage"),
@@ -94,7 +121,7 @@ def recommend_sizes(hours: DataFrame, policy: SizingPolicy = SizingPolicy()) ->
     )
     saved = F.round(1 - _relative_credits(move, recommended / clusters, policy), 12)
     return (
-        _measure(hours)
+        _measure(_at_current_size(hours, policy))
         .withColumn("move", _best_move(is_congested, policy))
         .withColumn(
             "recommended_clusters",
@@ -112,7 +139,8 @@ def recommend_sizes(hours: DataFrame, policy: SizingPolicy = SizingPolicy()) ->
             "queue_share",
             "idle_share",
             "peak_concurrency",
-            "compute_credits",
+            "hours",
+            F.col("metered_credits").alias("compute_credits"),
             (F.col("compute_credits") * saved).alias("saved_credits"),
         )
     )
@@ -120,12 +148,12 @@ def recommend_sizes(hours: DataFrame, policy: SizingPolicy = SizingPolicy()) ->
 
 def warehouse_rightsizing(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folder,
     config: CostingConfig = DEFAULT_CONFIG,
     policy: SizingPolicy = SizingPolicy(),
 ) -> DataFrame:
     """Recommend a size and cluster count per warehouse, with the saving at the latest price."""
-    hours = hours_at_current_size(read_history(spark, data_dir), read_metering(spark, data_dir))
+    hours = hourly_profile(read_history(spark, data_dir), read_metering(spark, data_dir))
     advice = recommend_sizes(hours, policy)
     latest = prices_of(daily_rates(spark, data_dir, config).where("is_latest_rate"), config.compute)
     saved_cost = F.col("saved_credits") * F.col("effective_rate")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.history import ran_on_known_warehouse, size_step
 from costlens.sources.schemas import WAREHOUSE_KEY
-from costlens.sources.tables import read_history
+from costlens.sources.tables import Folder, read_history
 from costlens.warehouses.activity import idle_gaps
 from costlens.warehouses.profile import credits_per_ms
 
@@ -50,7 +50,7 @@ def try_delays(history: DataFrame, delays_s: Sequence[int]) -> DataFrame:
 
 
 def suspend_delay_costs(
-    spark: SparkSession, data_dir: str, delays_s: Sequence[int] = DEFAULT_DELAYS_S
+    spark: SparkSession, data_dir: Folder, delays_s: Sequence[int] = DEFAULT_DELAYS_S
 ) -> DataFrame:
     """Weigh idle credits against resumes for several suspend delays of each warehouse."""
     return try_delays(read_history(spark, data_dir), delays_s)

@@ -1,7 +1,9 @@
 """Recommendations and explanations, on situations whose right answer is known."""
 
+import random
 from collections import defaultdict
 from datetime import timedelta
+from itertools import combinations
 
 import pytest
 
@@ -9,8 +11,8 @@ from costlens.definitions import self_contained
 from costlens.operators.bounded import small_table
 from costlens.reports.spikes import DIMENSIONS, cost_spike_causes, explain_spikes
 from costlens.sources.schemas import DOUBLE, HISTORY, LONG, METERING, STRING, TIMESTAMP, struct_of
-from costlens.warehouses.consolidation import propose_merges, warehouse_consolidation
-from costlens.warehouses.profile import hours_at_current_size
+from costlens.warehouses.consolidation import MergePolicy, propose_merges, warehouse_consolidation
+from costlens.warehouses.profile import hourly_profile
 from costlens.warehouses.rightsizing import recommend_sizes, warehouse_rightsizing
 from tests.building import at, day, frame, metered, query
 from tests.comparing import assert_rows, records, run_sql
@@ -37,7 +39,7 @@ def runs(warehouse, minutes, count=1, start="01-02 10:00", **columns):
 
 def profile(spark, history, credits):
     metering = [metered("01-02 10:00", amount, warehouse_id=key) for key, amount in credits.items()]
-    return hours_at_current_size(frame(spark, HISTORY, history), frame(spark, METERING, metering))
+    return hourly_profile(frame(spark, HISTORY, history), frame(spark, METERING, metering))
 
 
 def test_planted_causes_of_a_spike_are_named(spark):
@@ -78,7 +80,6 @@ def test_the_causes_of_a_day_hold_the_cost_they_claim_and_do_not_overlap(spark,
 def test_sizes_and_clusters_follow_spills_queues_and_idle_time(spark):
     history = [
         *runs(1, 6),
-        *runs(1, 60, start="01-01 10:00", warehouse_size="Large", queued_overload_time=10**6),
         *runs(2, 60, bytes_spilled_to_remote_storage=1),
         *runs(3, 60, bytes_spilled_to_local_storage=1),
         *runs(4, 60, queued_overload_time=30 * 60_000),
@@ -96,6 +97,7 @@ def test_sizes_and_clusters_follow_spills_queues_and_idle_time(spark):
             (3, "Small", 1, 0.0),
             (4, "Small", 2, -1.0),
             (5, "X-Small", 1, 0.9),
+            (6, None, 1, 0.0),
             (7, "Small", 1, 0.0),
             (8, "X-Small", 1, 0.0),
         ],
@@ -103,9 +105,37 @@ def test_sizes_and_clusters_follow_spills_queues_and_idle_time(spark):
     )
 
 
-def test_only_added_clusters_cost_money(spark, awkward_dir):
+def test_hours_at_another_size_are_restated_and_a_stray_query_overturns_nothing(spark):
+    starts = [f"01-{number:02} 10:00" for number in range(1, 6)]
+    history = [run for start in starts[1:] for key in (1, 2) for run in runs(key, 6, start=start)]
+    history += runs(1, 6, start=starts[0], warehouse_size="Medium")
+    history += runs(2, 1, start="01-05 10:30", warehouse_size="3X-Large")
+    history += runs(2, 1, start="01-06 10:00", warehouse_size="3X-Large")
+    metering = [metered(start, 2, warehouse_id=key) for start in starts[1:] for key in (1, 2, 3)]
+    metering.append(metered(starts[0], 4))
+    hours = hourly_profile(frame(spark, HISTORY, history), frame(spark, METERING, metering))
+    advice = recommend_sizes(hours).toArrow()
+    assert_rows(
+        advice,
+        [
+            (1, "Small", "X-Small", 5, 12.0),
+            (2, "Small", "X-Small", 5, 8.0),
+            (3, None, None, 4, 8.0),
+        ],
+        *("warehouse_id", "current_size", "recommended_size", "hours", "compute_credits"),
+    )
+    # On Small, the Medium hour would have been busy for 0.2 * 1.7 credits and idle for 1.8.
+    idle, busy = 5 * 1.8, 4 * 0.2 + 0.2 * 1.7
+    saved = {row["warehouse_id"]: row["saved_credits"] for row in records(advice)}
+    assert saved[1] == pytest.approx(idle / 2 + busy * (1 - 1.7 / 2))
+
+
+def test_all_credits_count_and_only_added_clusters_cost_money(spark, awkward_dir):
     advice = records(warehouse_rightsizing(spark, awkward_dir))
     assert len({(row["account_locator"], row["warehouse_id"]) for row in advice}) == len(advice)
+    total = "SELECT sum(credits_used_compute) FROM warehouse_metering WHERE warehouse_id NOTNULL"
+    metered_credits = run_sql(total, awkward_dir)[0][0].as_py()
+    assert sum(row["compute_credits"] for row in advice) == pytest.approx(metered_credits)
     assert any(row["saved_cost"] for row in advice)
     for row in advice:
         assert row["saved_credits"] >= 0 or row["recommended_clusters"] > row["current_clusters"]
@@ -116,13 +146,13 @@ def test_light_warehouses_merge_unless_they_would_queue(spark):
     history = [
         *runs(1, 6),
         *runs(2, 12, count=2),
-        *runs(3, 6, count=7),
+        *runs(3, 6, count=8),
         *runs(4, 50),
         *runs(5, 6, warehouse_size="Large"),
         *runs(6, 6, account_locator="B"),
     ]
     proposals = propose_merges(profile(spark, history, dict.fromkeys(range(1, 6), 2)))
-    # Merged, 1 and 2 lie idle for 1.8 credits instead of 1.8 + 1.6. With 3, ten would run at once.
+    # Merged, 1 and 2 lie idle for 1.8 credits instead of 1.8 + 1.6. With 3, either would queue.
     assert_rows(
         proposals,
         [
@@ -134,6 +164,37 @@ def test_light_warehouses_merge_unless_they_would_queue(spark):
     )
 
 
+def test_pools_are_workable_and_no_two_of_them_could_still_merge(spark):
+    pick, starts = random.Random(1), [f"01-02 {hour}:00" for hour in range(10, 14)]
+    peaks = {("A", 1): {starts[1]: 1}, ("A", 2): {starts[0]: 2}, ("A", 3): {starts[0]: 3}}
+    peaks["A", 4] = {starts[0]: 7}
+    for key in [(account, number) for account in "BCDEFG" for number in range(6)]:
+        peaks[key] = {start: pick.randint(1, 7) for start in pick.sample(starts, 2)}
+    history, metering = [], []
+    for (account, number), hours in peaks.items():
+        for start, peak in hours.items():
+            history += runs(number, 6, peak, start, account_locator=account)
+            metering.append(metered(start, 2, account_locator=account, warehouse_id=number))
+    hours = hourly_profile(frame(spark, HISTORY, history), frame(spark, METERING, metering))
+
+    pools, saved = defaultdict(list), 0
+    for row in records(propose_merges(hours, MergePolicy(partners_per_round=3))):
+        account, number, host = row["account_locator"], row["warehouse_id"], row["merge_into"]
+        pools[account, number if host is None else host].append(peaks[account, number])
+        saved += row["saved_credits"]
+
+    def fits(pool):
+        return all(sum(hours.get(start, 0) for hours in pool) <= 8 for start in starts)
+
+    def paid(pool):
+        return set().union(*pool)
+
+    assert len(pools["A", 3]) == 2 and all(map(fits, pools.values()))
+    assert saved == pytest.approx(1.8 * (len(metering) - sum(len(paid(p)) for p in pools.values())))
+    for (one, left), (other, right) in combinations(pools.items(), 2):
+        assert not (one[0] == other[0] and paid(left) & paid(right) and fits(left + right))
+
+
 def test_no_proposed_pool_ever_needs_more_slots_than_its_host_has(spark, large_sample_dir):
     proposals = records(warehouse_consolidation(spark, large_sample_dir))
     members = {(row["account_locator"], row["warehouse_id"]): row for row in proposals}

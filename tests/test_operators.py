@@ -3,13 +3,15 @@
 import math
 import random
 import statistics
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from costlens.functions.times import HOUR_MS
-from costlens.operators import ordered
+from costlens.operators import flows, ordered
 from costlens.operators.bounded import collect_bounded, small_table
 from costlens.operators.graphs import connected_components, reachable
 from costlens.operators.intervals import as_intervals, concurrency, cut_into_hours
@@ -110,6 +112,53 @@ def test_reach_along_chains_cycles_and_diamonds(spark):
     assert_rows(reachable(numbers(spark, "key source target", rows), ["key"]), list(expected))
 
 
+def test_totals_of_what_each_node_reaches_count_every_node_once(spark):
+    pick = random.Random(5)
+    graphs = {key: [pick.choices(range(12), k=2) for _ in range(6 + key)] for key in range(14)}
+    graphs |= {20: [(0, 1), (0, 2), (1, 3), (2, 3)], 21: [(n, (n + 1) % 9) for n in range(12)]}
+    edges = numbers(spark, "key source target", [(k, *e) for k in graphs for e in graphs[k]])
+    weights = numbers(spark, "key node weight", [(k, n, 2**n) for k in graphs for n in range(12)])
+    reached = {(key, n): hops_from(n, graphs[key]) for key in graphs for n in range(12)}
+    expected = [(*node, len(found), sum(2**n for n in found)) for node, found in reached.items()]
+    assert_rows(flows.reach_totals(weights, edges, ["key"], spare_nodes=20), expected)
+
+
+def test_a_long_chain_a_large_cycle_and_a_hub_are_summed_without_their_pairs(spark, monkeypatch):
+    size, hub, core_edges = 20_000, 10_000, []
+
+    def counted(edges, keys):
+        core_edges.append(edges.count())
+        return reachable(edges, keys)
+
+    monkeypatch.setattr(flows, "reachable", counted)
+    edges = [(1, n, n + 1) for n in range(size - 1)] + [(2, n, (n + 1) % size) for n in range(size)]
+    edges += [(3, min(n, hub), max(n, hub)) for n in range(size)]
+    weights = numbers(spark, "key node weight", [(key, size - 1, 7) for key in (1, 2, 3)])
+    expected = [(1, n, size - n, 7) for n in range(size)] + [(2, n, size, 7) for n in range(size)]
+    expected += [(3, n, size - hub + (n < hub), 7) for n in range(hub + 1)]
+    expected += [(3, n, 1, 7 * (n == size - 1)) for n in range(hub + 1, size)]
+    result = flows.reach_totals(weights, numbers(spark, "key source target", edges), ["key"])
+    assert_rows(result, expected)
+    assert core_edges[0] < 300
+
+
+def test_flows_settle_where_the_equations_say(spark):
+    pick, size = random.Random(6), 7
+    rows, expected = [], []
+    for key in range(5):
+        shares = np.array([pick.choices([0, 0, 1, 3], k=size + 2) for _ in range(size)])
+        shares[range(size), range(1, size + 1)] += 1
+        for source, to in np.argwhere(shares).tolist():
+            end = (to, None) if to < size else (None, to)
+            rows.append((key, source, *end, int(shares[source, to])))
+        rows += [(key, None, node, None, node + 1) for node in range(size)]
+        shares = shares / shares.sum(axis=1, keepdims=True)
+        settled = np.arange(1, size + 1) @ np.linalg.solve(np.eye(size) - shares[:, :size], shares)
+        expected += [(key, to, float(settled[to])) for to in (size, size + 1) if settled[to]]
+    table = numbers(spark, "key source target outlet amount", rows)
+    assert_rows(flows.settle_flows(table, ["key"]), expected)
+
+
 def test_graphs_without_edges(spark):
     edges = numbers(spark, "key source target", [])
     assert connected_components(edges, ["key"]).isEmpty()
@@ -129,6 +178,17 @@ def test_the_sweep_counts_and_integrates_the_intervals_under_way(spark):
         assert row["area"] == sum(max(min(b, now) - max(a, top), 0) for a, b in forward)
 
 
+def test_a_crowded_hour_is_swept_by_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 8})
+    count, start = 30_000, F.col("id") * 100
+    swept = concurrency(cut_into_hours(as_intervals(spark.range(count), start, start + 90_050)), [])
+    rows = records(swept.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 3
+    assert max(row["level"] for row in rows) == 901
+    assert sum(row["level"] * (row["lasts_ms"] or 0) for row in rows) == count * 90_050
+    assert max(row["area"] for row in rows) == count * 90_050
+
+
 def test_a_series_is_filled_forward_and_then_backward(spark):
     series = numbers(spark, "key step value", [(1, 2, None), (1, 3, 7), (1, 5, 9), (2, 6, None)])
     complete = fill_nulls(series, ["key"], "step", ["value"])
