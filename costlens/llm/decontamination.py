@@ -19,7 +19,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.arrays import bounded_slices, offsets_of, ranges
@@ -27,6 +27,7 @@ from costlens.llm.expressions import unpack
 from costlens.llm.texts import id_and_text, in_pieces, whole_text
 from costlens.operators.joins import broadcast_if_small, lookup, stack
 
+_UNTIDY_GAP = r"[^\pL\pN\pM]{2,}|[^\pL\pN\pM ]"
 _GROUP_PIECES = 3
 _LANE_BITS = 64
 _HITS_AT_ONCE = 1 << 13
@@ -34,14 +35,16 @@ _HITS_AT_ONCE = 1 << 13
 _CLASSES = 64
 _ROW_KEY = ["doc_id", "text_hash"]
 
+Lanes = int | np.ndarray
+
 
 def normalise(texts: pa.Array) -> list[str]:
     """The ``texts`` in lower case, with one space for each run of spaces and punctuation."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM]{2,}|[^\pL\pN\pM ]", " ")
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _UNTIDY_GAP, " ")
     return pc.utf8_trim(spaced, " ").to_pylist()
 
 
-def _distances(matches: Iterable, length, last_bit) -> Iterator:
+def _distances(matches: Iterable[Lanes], length: Lanes, last_bit: Lanes) -> Iterator[Lanes]:
     """For each text position, the fewest edits between a pattern and a string that ends there.
 
     ``matches`` gives, for each character of the text, the bits of the equal pattern positions. The
@@ -59,7 +62,7 @@ def _distances(matches: Iterable, length, last_bit) -> Iterator:
 
 
 def substring_distance(pattern: str, text: str) -> int:
-    """The fewest insertions, deletions and substitutions that make ``pattern`` occur in ``text``."""
+    """The fewest insertions, deletions and substitutions that put ``pattern`` in ``text``."""
     bits = defaultdict(int)
     for position, character in enumerate(pattern):
         bits[character] |= 1 << position
@@ -81,7 +84,8 @@ class _Matcher:
         for number, (item, budget) in enumerate(zip(items, self.budgets)):
             cuts = [len(item) * piece // (budget + 1) for piece in range(budget + 2)]
             count = max(1, (budget + 1) // _GROUP_PIECES)
-            for first, last in pairwise((budget + 1) * group // count for group in range(count + 1)):
+            bounds = [(budget + 1) * group // count for group in range(count + 1)]
+            for first, last in pairwise(bounds):
                 for start, end in pairwise(cuts[first : last + 1]):
                     uses[item[start:end]].append((len(groups), end - 1 - cuts[first]))
                 patterns.append(item[cuts[first] : cuts[last]][:_LANE_BITS])
@@ -100,7 +104,9 @@ class _Matcher:
             self.automaton.add_word(piece, number)
         self.automaton.make_automaton()
 
-    def _group_fits(self, classes: np.ndarray, groups: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def _group_fits(
+        self, classes: np.ndarray, groups: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
         lengths, slacks = self.lengths[groups], self.slacks[groups]
         rows, first = groups * _CLASSES, starts - slacks
         columns = range((lengths + 2 * slacks).max())
@@ -163,7 +169,7 @@ def _scan(rows: DataFrame, block: pa.Table, error_rate: float, min_chars: int) -
     return leaks if items else leaks.limit(0)
 
 
-def _keyed(documents: DataFrame, *more) -> DataFrame:
+def _keyed(documents: DataFrame, *more: Column | str) -> DataFrame:
     text_hash = F.xxhash64(whole_text()).alias("text_hash")
     return documents.select(F.col("doc_id").cast("long"), text_hash, *more)
 

@@ -51,8 +51,8 @@ def _update(cells: Column, digests: Column, inserted: Column) -> Column:
         return F.array(*(home * _PLACE + at + 1 for home in homes))
 
     def apply(cell: Column, number: Column) -> Column:
-        digest = F.element_at(digests, number)
-        return _changed(cell, F.when(number <= inserted, 1).otherwise(-1), digest, _checksum(digest))
+        digest, count = F.element_at(digests, number), F.when(number <= inserted, 1).otherwise(-1)
+        return _changed(cell, count, digest, _checksum(digest))
 
     def gather(numbers: Column, markers: Column) -> Column:
         def updated(cell: Column, at: Column) -> Column:
@@ -141,7 +141,7 @@ def fingerprint(text: Column, separator: str = "\n") -> Column:
 
 
 def as_text(sketch: Column) -> Column:
-    """The cells of a ``fingerprint`` in hexadecimal, joined by commas; an empty cell is left blank."""
+    """The cells of a ``fingerprint`` in hexadecimal, joined by commas; empty ones are blank."""
 
     def spelled(cell: Column) -> Column:
         fields = (F.hex(cell[name]) for name in ("count", "digests"))
@@ -181,8 +181,8 @@ def difference(old: Column, new: Column) -> Column:
             likeness = F.when(state["complete"], F.coalesce(share, F.lit(1.0)))
             return record(removed=removed, added=added, cells=state["cells"], likeness=likeness)
 
-        nothing = _no_digests()
-        start = record(removed=nothing, added=nothing, cells=F.lit(CELLS // 2), complete=F.lit(False))
+        none = _no_digests()
+        start = record(removed=none, added=none, cells=F.lit(CELLS // 2), complete=F.lit(False))
         return F.aggregate(F.array_repeat(F.lit(0), _MAX_DOUBLINGS), start, attempt, outcome)
 
     return let(F.array(old, new), compare)
@@ -204,5 +204,6 @@ def compare_versions(documents: DataFrame, *versions: str, separator: str = "\n"
     own, *others = (F.col("col")[at] for at in range(len(names)))
     columns = {"fingerprint": as_text(own)}
     for name, other in zip(versions, others):
-        columns |= {f"{name}_fingerprint": as_text(other), f"{name}_changes": difference(own, other)}
+        columns[f"{name}_fingerprint"] = as_text(other)
+        columns[f"{name}_changes"] = difference(own, other)
     return unpack(rows, **columns)

@@ -116,7 +116,7 @@ class Forest:
 def _pairs_meeting_at(
     depth: int, labels: np.ndarray, leaves: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each tree, the pairs of leaves whose sorted ``labels`` share exactly ``depth`` symbols."""
+    """For each tree, the pairs of leaves whose sorted labels share exactly ``depth`` symbols."""
 
     def node_ends(tree: np.ndarray, level: int) -> np.ndarray:
         if level > DEPTH:

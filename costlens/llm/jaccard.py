@@ -28,7 +28,7 @@ from costlens.llm.forest import DEPTH, SYMBOL_BITS, Forest
 from costlens.llm.texts import id_and_text, in_pieces, whole_text
 from costlens.operators.graphs import connected_components
 from costlens.operators.joins import lookup
-from costlens.session import scratch_table
+from costlens.session import scratch_table, stored
 
 # A text fills one place in a cell for each this many bytes that it has or begins.
 _PLACE_BYTES = 8192
@@ -53,24 +53,24 @@ def _sign(documents: DataFrame, forest: Forest) -> DataFrame:
     schema = "doc_id long, version long, places long, digest binary, labels array<long>"
     chosen = F.min_by(F.struct("version", "places", "digest", "labels"), "version").alias("chosen")
     per_id = rows.mapInArrow(sign_partition, schema).groupBy("doc_id").agg(chosen)
-    return scratch_table(per_id.select("doc_id", "chosen.*"), size=F.count("*"))[0]
+    return stored(per_id.select("doc_id", "chosen.*"))
 
 
 def _representatives(signed: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("doc_id", "version", "places", "labels"), "doc_id").alias("first")
     sets = signed.dropna(subset="digest").groupBy("digest").agg(first, F.count("*").alias("copies"))
-    return scratch_table(sets.select("digest", "copies", "first.*"), size=F.count("*"))[0]
+    return stored(sets.select("digest", "copies", "first.*"))
 
 
 def _shared_subtrees(sets: DataFrame, forest: Forest) -> DataFrame:
-    """The members of each ``subtree`` that has several, beside the first of them, its ``leader``."""
+    """The members of each ``subtree`` that has several, with the first as its ``leader``."""
     prefix = F.shiftright("col", SYMBOL_BITS * (DEPTH - forest.min_depth))
     leaves = sets.select("doc_id", "places", F.posexplode("labels")).select(
         "doc_id", "places", F.xxhash64("pos", prefix).alias("subtree")
     )
-    extremes = leaves.groupBy("subtree").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    members = lookup(leaves, extremes.where(F.col("n") > 1).drop("n"), ["subtree"], "inner")
-    return scratch_table(members, size=F.count("*"))[0]
+    leader = F.when(F.count("*") > 1, F.min("doc_id")).alias("leader")
+    leaders = leaves.groupBy("subtree").agg(leader).where(F.col("leader").isNotNull())
+    return stored(lookup(leaves, leaders, ["subtree"], "inner"))
 
 
 def _attendance(members: DataFrame, cell_size: int) -> DataFrame:
@@ -83,9 +83,7 @@ def _attendance(members: DataFrame, cell_size: int) -> DataFrame:
     part = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     cell = F.pmod(part, max(1, math.ceil(found["places"] / cell_size))).alias("cell")
     cells = lookup(led, families, ["leader"], "inner").select("doc_id", cell)
-    placed, _ = scratch_table(
-        members.select("subtree", "doc_id").join(cells, "doc_id"), size=F.count("*")
-    )
+    placed = stored(members.select("subtree", "doc_id").join(cells, "doc_id"))
     present = placed.select(F.col("subtree").alias("at"), F.col("cell").alias("other")).distinct()
     visits = placed.join(present, F.col("subtree").eqNullSafe(F.col("at")))
     return visits.select("doc_id", "cell", "other").distinct()
@@ -132,7 +130,9 @@ class JaccardJoin:
     attending: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame, forest: Forest = Forest(), cell_size: int = 256) -> JaccardJoin:
+    def of(
+        cls, documents: DataFrame, forest: Forest = Forest(), cell_size: int = 256
+    ) -> JaccardJoin:
         """Label the ``documents`` and plan the meetings of cells of about ``cell_size`` texts."""
         signed = _sign(documents, forest)
         sets = _representatives(signed)
@@ -152,7 +152,7 @@ class JaccardJoin:
         return self.attending.withColumns(cells).groupBy(*cells).applyInArrow(meet, schema)
 
     def pairs(self) -> DataFrame:
-        """Every link between representatives: ``left_id``, a larger ``right_id`` and ``jaccard``."""
+        """The links of representatives: ``left_id``, a larger ``right_id``, and ``jaccard``."""
         return self._meet(_as_pairs, "left_id long, right_id long, jaccard double")
 
     def copies(self) -> DataFrame:
@@ -171,7 +171,7 @@ class JaccardJoin:
         count the other documents at or above the threshold, copies included.
         """
         stars = self._meet(_as_stars, "doc_id long, root long, reached long")
-        stars, _ = scratch_table(stars.toDF("source", "target", "reached"), size=F.count("*"))
+        stars = stored(stars.toDF("source", "target", "reached"))
         reach = stars.groupBy(F.col("source").alias("node")).agg(F.sum("reached").alias("reached"))
         linked = reach.join(connected_components(stars, []), "node", "left")
         linked = linked.withColumnRenamed("node", "representative")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.expressions import counting, let, record, unpack
 from costlens.operators.joins import lookup
-from costlens.session import scratch_table
+from costlens.session import stored
 
 
 def _lines(text: Column) -> Column:
@@ -54,9 +54,7 @@ def _winnow(lines: Column, window: int) -> Column:
 def _shared_positions(keyed: DataFrame, min_lines: int) -> DataFrame:
     """The selected positions whose fingerprint was also selected somewhere else."""
     selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines))
-    positions, _ = scratch_table(
-        keyed.select("doc_id", "version", F.inline_outer(selected)).dropna(), size=F.count("*")
-    )
+    positions = stored(keyed.select("doc_id", "version", F.inline_outer(selected)).dropna())
     common = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     return lookup(positions, common, ["fingerprint"], "inner")
 
@@ -103,8 +101,9 @@ def _deduplicated(documents: DataFrame, min_lines: int) -> DataFrame:
         raise ValueError("min_lines must be at least 1")
     text = F.col("text").cast("string")
     key = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("version")]
-    repeated = _repeated_lines(_shared_positions(documents.select(*key, text), min_lines), min_lines)
-    rows = lookup(documents.select(*key, F.struct("*").alias("row")), repeated, ["doc_id", "version"])
+    positions = _shared_positions(documents.select(*key, text), min_lines)
+    rows = documents.select(*key, F.struct("*").alias("row"))
+    rows = lookup(rows, _repeated_lines(positions, min_lines), ["doc_id", "version"])
     removed = F.coalesce("removed", F.array())
     left = _without(F.col("row.text").cast("string"), removed)
     return rows.select("row", removed.alias("removed"), left.alias("text"))

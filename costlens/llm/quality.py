@@ -28,7 +28,7 @@ from costlens.llm.texts import (
 )
 from costlens.llm.weak_labels import LABELLERS, Labeller, LabelModel, ballots, with_previous
 from costlens.operators.joins import stack
-from costlens.session import scratch_table
+from costlens.session import stored
 
 FEATURE_BITS = 18
 
@@ -97,9 +97,7 @@ class QualityClassifier:
         Besides it, only one count for each different ballot is collected.
         """
         ballot = map_text(lambda texts: pa.array(ballots(texts, labellers)), "long").alias("ballot")
-        voted, _ = scratch_table(
-            documents.select(F.col("doc_id").cast("long"), ballot), size=F.count("*")
-        )
+        voted = stored(documents.select(F.col("doc_id").cast("long"), ballot))
         seen, counts = map(np.array, voted.groupBy("ballot").count().toArrow().sort_by("ballot"))
         label_model = LabelModel.fit(seen, counts, len(labellers))
 

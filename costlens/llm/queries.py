@@ -112,7 +112,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityClassifier.fit(documents).score(documents)
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document; give the number of tokens and digests of both results."""
     documents = read_table(spark, data_dir, "documents")
     encoded = bpe.encode(documents, read_vocabulary(tokenizer_dir), packed=True, round_trip=True)

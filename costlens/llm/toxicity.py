@@ -60,7 +60,8 @@ def _bag(text: str) -> set[str]:
 
 def _stems(span: str) -> set[str]:
     marked = f" {span} "
-    return {marked} | {marked[at : at + n] for n in _STEM_CHARS for at in range(len(marked) - n + 1)}
+    parts = (marked[at : at + size] for size in _STEM_CHARS for at in range(len(marked) - size + 1))
+    return {marked, *parts}
 
 
 def _witnesses(toxic_bags: list[set[str]], clean: Counter[str]) -> list[set[str]]:
@@ -94,7 +95,7 @@ def _witnesses(toxic_bags: list[set[str]], clean: Counter[str]) -> list[set[str]
 
 
 def _without_near_copies(texts: Iterable[str]) -> Iterator[str]:
-    """Leave out texts that mostly repeat earlier ones, whose every word would look like evidence."""
+    """Leave out texts that mostly repeat earlier ones, as all their words would look guilty."""
     seen = set()
     for text in texts:
         words = text.split()
@@ -104,7 +105,9 @@ def _without_near_copies(texts: Iterable[str]) -> Iterator[str]:
             yield text
 
 
-def labelled_sentences(toxic_texts: list[str], clean_texts: list[str]) -> tuple[list[str], list[str]]:
+def labelled_sentences(
+    toxic_texts: list[str], clean_texts: list[str]
+) -> tuple[list[str], list[str]]:
     """The different toxic and clean sentences of texts that were only labelled as a whole.
 
     All sentences of a clean text are clean. Of a toxic text, those that hold a witness are toxic,
@@ -189,7 +192,7 @@ class ToxicityClassifier:
         return cls.fit_sentences(*labelled_sentences(texts[True], texts[False]))
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """A score from 0 to 1 for each text. Its second worst word counts half as much as its worst."""
+        """A score from 0 to 1 for each text, in which its second worst word counts half."""
         words = Words.of(pa.array(map(_closed_up, texts.to_pylist()), pa.string()))
         spans = list(map(_spans, words.vocabulary.to_numpy(zero_copy_only=False)))
         margins = self.machine.margins(list(chain.from_iterable(spans)))

@@ -132,7 +132,7 @@ def trigram_index(documents: DataFrame) -> DataFrame:
 
 
 def search(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:
-    """Each ``shard`` that has ``candidates``: a struct with a bitmap for each of the ``queries``."""
+    """Each ``shard`` that has ``candidates``: a struct with one bitmap for each query."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries.values())))
     entries = F.map_from_entries(F.collect_list(F.struct("trigram", "postings")))
     shards = index.where(F.col("trigram").isin(wanted)).groupBy("shard").agg(entries.alias("found"))

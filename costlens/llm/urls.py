@@ -124,7 +124,9 @@ def _prior_strength(groups: DataFrame, policy: ReputationPolicy) -> float:
     return min(max(strength, policy.min_strength), policy.max_strength)
 
 
-def host_reputation(outcomes: DataFrame, policy: ReputationPolicy = ReputationPolicy()) -> DataFrame:
+def host_reputation(
+    outcomes: DataFrame, policy: ReputationPolicy = ReputationPolicy()
+) -> DataFrame:
     """One row per ``host`` in ``outcomes``, which has a ``url`` and a ``bad`` flag per page.
 
     ``pages`` and ``bad`` count its labelled pages; a null flag is no evidence. ``bad_share`` is the
@@ -196,7 +198,8 @@ def judge_urls(
     located = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     rule = _longest_rule(rules, F.col("host"), F.col("path"))
     by_record = F.when(F.col("bad_share_bound") > policy.max_bad_share, "block").otherwise("allow")
-    return lookup(located.select("*", host_key, rule.alias("fit")), reputation, ["host_key"]).select(
+    ruled = located.select("*", host_key, rule.alias("fit"))
+    return lookup(ruled, reputation, ["host_key"]).select(
         *located.columns,
         F.col("fit")[0].alias("rule"),
         F.coalesce(F.col("fit")[1], by_record).alias("verdict"),

@@ -22,7 +22,7 @@ ODD_ROWS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = ("row", "key", "version", "score", "block", "col", "shard", "removed", "text_hash", "a.b")
+CLASHING = "row key version score block col shard removed text_hash a.b".split()
 
 
 def words(rng: random.Random, count: int) -> list[str]:
@@ -35,7 +35,8 @@ def prose(rng: random.Random, sentences: int) -> str:
     common = "the of and to in is".split()
     found = []
     for _ in range(sentences):
-        mixed = [rng.choice(common) if rng.random() < 0.3 else w for w in words(rng, rng.randint(4, 12))]
+        drawn = words(rng, rng.randint(4, 12))
+        mixed = [rng.choice(common) if rng.random() < 0.3 else word for word in drawn]
         found.append(" ".join(mixed).capitalize() + ".")
     return " ".join(found)
 

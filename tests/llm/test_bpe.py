@@ -72,5 +72,6 @@ def test_the_digests_of_the_sample_are_those_of_the_library(spark, sample_dir, l
     for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
         ids = ids_of(library, row["text"])
         results = np.array(ids, "<u4").tobytes(), library.decode(ids, False).encode()
-        expected.append((row["doc_id"], len(ids), *(hashlib.sha256(r).hexdigest() for r in results)))
+        digests = [hashlib.sha256(result).hexdigest() for result in results]
+        expected.append((row["doc_id"], len(ids), *digests))
     assert_rows(token_digests(spark, sample_dir), expected)

@@ -25,7 +25,8 @@ def plain_distance(pattern, text):
     characters, steps = np.array([*map(ord, text)]), np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, int)
     for character in pattern:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (characters != ord(character))))
+        differs = characters != ord(character)
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + differs))
         row = np.minimum.accumulate(row - steps) + steps
     return int(row.min())
 
@@ -70,7 +71,8 @@ def test_items_edited_up_to_and_beyond_their_budget(spark, error_rate, block_cha
 
 def test_odd_rows_and_odd_items(spark):
     item = "Which of these rivers is the longest?"
-    leaked = [(1, prose(random.Random(1), 9000) + " WHICH of these\nrivers -- is the longest"), (None, item)]
+    long = prose(random.Random(1), 9000) + " WHICH of these\nrivers -- is the longest"
+    leaked = [(1, long), (None, item)]
     corpus = documents(spark, ODD_ROWS + leaked)
     items = [(7, item), (7, item), (8, item), (9, None), (10, ""), (11, "the"), (12, "?!" * 30)]
     leaks = find_leaks(corpus, benchmark(spark, items))

@@ -14,7 +14,8 @@ pytestmark = pytest.mark.usefixtures("without_python_workers")
 
 def digests(text):
     paragraphs = filter(None, map(str.strip, (text or "").split("\n")))
-    return {int.from_bytes(xxhash.xxh64_digest(p.encode(), seed=42), signed=True) for p in paragraphs}
+    hashes = (xxhash.xxh64_digest(paragraph.encode(), seed=42) for paragraph in paragraphs)
+    return {int.from_bytes(digest, signed=True) for digest in hashes}
 
 
 def numbered(numbers):

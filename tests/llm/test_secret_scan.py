@@ -21,6 +21,7 @@ from tests.llm.corpus import ODD_ROWS, documents
 pytestmark = pytest.mark.usefixtures("without_python_workers")
 
 RULES = BASE_RULES + FORMAT_RULES
+ATOMS = ["a", "Bc", "def", "[xy]", "[^a]", r"\d"]
 PARTS = [
     *"token TOKEN to\u212aen ſecret Api_Key apikey passwd = = : ' \" é 🙂 abc hunter22 AKIA".split(),
     *(" ", "\n", "Z9" * 8, "0a" * 6, "0a" * 12, "Bearer ", "ghp_" + "x" * 36, "ftp://me:sesame@"),
@@ -54,7 +55,7 @@ def combined(patterns):
 
 
 @settings(deadline=None, max_examples=200, derandomize=True)
-@given(st.recursive(st.sampled_from(["a", "Bc", "def", "[xy]", "[^a]", r"\d"]), combined, max_leaves=6), st.data())
+@given(st.recursive(st.sampled_from(ATOMS), combined, max_leaves=6), st.data())
 def test_every_match_meets_the_query_of_its_pattern(pattern, data):
     query = trigram_query(pattern)
     assert query is None or meets(data.draw(st.from_regex(pattern, fullmatch=True)), query)
@@ -75,7 +76,8 @@ def test_postings_are_intersected(spark):
 def test_random_mixtures_and_odd_rows(spark):
     rng = random.Random(4)
     rows = [(n * 37, "".join(rng.choices(PARTS, k=rng.randint(1, 25)))) for n in range(600)]
-    rows += [*ODD_ROWS, (None, "token=abcdef"), (1, "token=token: abcdef"), (2, f"é{'0a' * 12}" * 9000)]
+    rows += [*ODD_ROWS, (None, "token=abcdef"), (1, "token=token: abcdef")]
+    rows += [(2, f"é{'0a' * 12}" * 9000)]
     expected = {(key, str(plain_spans(text, RULES))) for key, text in rows}
     found = find_secrets(documents(spark, rows)).toArrow().to_pylist()
     assert {(row["doc_id"], str(row["secrets"])) for row in found} == expected

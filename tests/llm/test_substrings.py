@@ -52,8 +52,8 @@ def test_pasted_and_periodic_passages(spark, min_bytes, hot_count):
     source = prose(rng, 30) + "ab" * 150 + "\x00" * 260
 
     def passage():
-        start = rng.randrange(len(source))
-        return source[start : start + rng.randint(min_bytes // 2, 2 * min_bytes)] + rng.choice("xyz")
+        start, length = rng.randrange(len(source)), rng.randint(min_bytes // 2, 2 * min_bytes)
+        return source[start : start + length] + rng.choice("xyz")
 
     rows = [(n // 2, "".join(passage() for _ in range(rng.randint(0, 4)))) for n in range(120)]
     rows += ODD_ROWS + [(None, source)]

@@ -66,7 +66,8 @@ def test_only_the_guilty_sentence_of_a_toxic_text_is_labelled_toxic():
 def test_odd_rows_odd_labels_and_an_insult_at_the_end_of_a_long_text(spark):
     rng = random.Random(3)
     rows = [(n, prose(rng, 3) + (f" {insulting(rng)}" if n < 40 else "")) for n in range(200)]
-    marks = [(n, int(n < 40)) for n in range(200)] + [(0, 0), (None, 1), (901, 1), (902, None), (5000, 1)]
+    marks = [(n, int(n < 40)) for n in range(200)]
+    marks += [(0, 0), (None, 1), (901, 1), (902, None), (5000, 1)]
     labels = table(spark, marks, doc_id="int64", toxic="int32")
     unseen = [*ODD_ROWS, (300, "x" * 100_000), (301, prose(rng, 9000) + " nitwit")]
     classifier = ToxicityClassifier.fit(documents(spark, rows + ODD_ROWS), labels)

@@ -12,7 +12,7 @@ pytestmark = pytest.mark.usefixtures("without_python_workers")
 
 def outcomes(spark, records):
     """Labelled pages from each host's numbers of bad and of all pages."""
-    rows = [(f"http://{host}/", n < bad) for host, (bad, all_) in records.items() for n in range(all_)]
+    rows = [(f"http://{h}/", n < bad) for h, (bad, size) in records.items() for n in range(size)]
     return table(spark, rows, url="string", bad="bool")
 
 
@@ -24,7 +24,7 @@ def pages(spark, urls):
 def test_the_longest_fitting_rule_decides(spark):
     cases = {
         "HTTP://A.Example.COM/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
@@ -42,7 +42,8 @@ def test_the_longest_fitting_rule_decides(spark):
 def test_thin_records_are_shrunk_towards_their_domain(spark):
     records = {f"h{n}.fine{n % 4}.test": (n % 3, 30) for n in range(12)}
     records |= {f"h{n}.farm.test": (29 - n % 3, 30) for n in range(6)}
-    records |= {"unlucky.fine0.test": (1, 1), "lucky.farm.test": (0, 1), "hacked.fine1.test": (380, 400)}
+    records |= {"unlucky.fine0.test": (1, 1), "lucky.farm.test": (0, 1)}
+    records["hacked.fine1.test"] = (380, 400)
     verdicts = {
         "unlucky.fine0.test": "allow",
         "new.fine0.test": "allow",
@@ -58,7 +59,8 @@ def test_thin_records_are_shrunk_towards_their_domain(spark):
 
 def test_posteriors_worked_by_hand(spark):
     records = {"a.x.test": (3, 4), "b.x.test": (0, 2), "y.test": (0, 4)}
-    result = host_reputation(outcomes(spark, records), ReputationPolicy(min_strength=2, max_strength=2))
+    policy = ReputationPolicy(min_strength=2, max_strength=2)
+    result = host_reputation(outcomes(spark, records), policy)
     # Without its own pages, x.test expects (0 + 1) / (4 + 2) and y.test (3 + 1) / (6 + 2).
     priors = (0 + 2 / 6) / (2 + 2), (3 + 2 / 6) / (4 + 2), 4 / 8
     expected = [(h, (bad + 2 * p) / (n + 2)) for (h, (bad, n)), p in zip(records.items(), priors)]
@@ -88,7 +90,7 @@ def test_domains_and_suffixes(spark):
 
 def test_pages_are_labelled_by_their_visible_text(spark):
     cases = [
-        ("<script>casino('</p>')</script><p>Plain words &amp; more</p><!-- poker -->" * 5000, False),
+        ("<script>casino('</p>')</script><p>Words &amp; more</p><!-- poker -->" * 5000, False),
         ("<p>Visit our Casino</p>", True),
         ("BUY THIS NOW", True),
         ("cheap$$$ stuff###", True),
