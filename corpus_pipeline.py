@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costlens.llm import bpe, decontamination, jaccard, lines
 from costlens.llm.quality import QualityClassifier
 from costlens.llm.queries import read_table, read_vocabulary
-from costlens.session import scratch_table
+from costlens.session import stored
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, _ = scratch_table(stage(spark, docs, sf_dir), size=F.count("*"))
+        docs = stored(stage(spark, docs, sf_dir))
     return docs
