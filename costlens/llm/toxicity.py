@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import statistics
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -69,6 +70,7 @@ def _witnesses(toxic_bags: list[set[str]], clean: Counter[str]) -> list[set[str]
 
     A span's evidence is the log-likelihood ratio by which one of its stems leans towards the toxic
     bags. A bag's witnesses are its spans with clear evidence, or failing that with the most.
+    A bag with under half the evidence of a typical one has none, as its label is probably wrong.
     """
     toxic = Counter(chain.from_iterable(toxic_bags))
     prior = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
@@ -89,9 +91,13 @@ def _witnesses(toxic_bags: list[set[str]], clean: Counter[str]) -> list[set[str]
         for span in toxic
         if lean(toxic[span], clean[span])
     }
-    suspects = ({span: evidence[span] for span in bag if span in evidence} for bag in toxic_bags)
-    bars = ((found, min(_CLEAR_EVIDENCE, max(found.values(), default=0))) for found in suspects)
-    return [{span for span in found if found[span] >= bar} for found, bar in bars]
+    suspects = [bag & evidence.keys() for bag in toxic_bags]
+    bars = [min(_CLEAR_EVIDENCE, max(map(evidence.get, spans), default=0)) for spans in suspects]
+    least = statistics.median(bars or [0]) / 2
+    return [
+        {span for span in spans if evidence[span] >= bar >= least}
+        for spans, bar in zip(suspects, bars)
+    ]
 
 
 def _without_near_copies(texts: Iterable[str]) -> Iterator[str]:
