@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.loads.incremental import finish_load, new_rows, start_load, unfinished_load
+from costlens.loads.incremental import finish_load, new_costs, start_load, unfinished_load
 from costlens.loads.store import CostStore
 from costlens.operators.bounded import collect_bounded
 from costlens.sources.accounts import HistorySources, cause_of, listed_accounts, select_accounts
@@ -46,7 +46,8 @@ def _finish_sound_accounts(
         return BillingInputs.read(store.spark, data_dir, history).only(accounts)
 
     def rehearse(accounts: Sequence[str]) -> None:
-        new_rows(inputs_of(accounts), run, config).write.format("noop").mode("append").save()
+        rows = new_costs(inputs_of(accounts), run, config).enriched()
+        rows.write.format("noop").mode("append").save()
 
     inputs = inputs_of(sound())
     try:

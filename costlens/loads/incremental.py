@@ -27,6 +27,9 @@ from costlens.plans.costing import Costing
 from costlens.sources.schemas import ACCOUNT, STRING, TIMESTAMP, struct_of
 from costlens.sources.tables import BillingInputs
 
+# A load of so few end dates writes its wide rows from where their one shuffle has left them.
+_FEW_DAYS = 3
+
 
 @dataclass(frozen=True)
 class LoadRun:
@@ -148,11 +151,10 @@ def _summary(run: LoadRun, appended: DataFrame, failed: Collection[str]) -> Data
     )
 
 
-def new_rows(inputs: BillingInputs, run: LoadRun, config: CostingConfig) -> DataFrame:
-    """The rows that ``run`` appends."""
+def new_costs(inputs: BillingInputs, run: LoadRun, config: CostingConfig) -> Costing:
+    """The costing of the queries that ``run`` appends."""
     costing = Costing.of(inputs.visible_at(run.seen_at), config.on(run.as_of))
-    rows = ending_after(costing, run.lower_bounds).enriched()
-    return rows.withColumn("loaded_on", F.lit(run.as_of))
+    return ending_after(costing, run.lower_bounds)
 
 
 def finish_load(
@@ -166,7 +168,10 @@ def finish_load(
     if run is None:
         raise RuntimeError(f"{store.path} has no load to finish")
     if not store.enriched.holds(run.run_id):
-        store.enriched.append(new_rows(inputs, run, config), run.run_id, run=run.to_note())
+        costing = new_costs(inputs, run, config)
+        rows = costing.enriched().withColumn("loaded_on", F.lit(run.as_of))
+        regroup = len(costing.end_days) > _FEW_DAYS
+        store.enriched.append(rows, run.run_id, regroup, run=run.to_note())
     store.runs.append(_summary(run, store.enriched.last_batch(), failed), run.run_id)
     return store.runs.last_batch()
 

@@ -81,13 +81,15 @@ class Costing:
 
     A query pays for its share of every metered warehouse-hour it ran in, and for its share of the
     billable cloud services of the day it started on, all at that day's prices. Hours are shared
-    among the queries of ``history`` alone. Make one with :meth:`of` or :meth:`read`.
+    among the queries of ``history`` alone. Make one with :meth:`of` or :meth:`read`. One that was
+    narrowed knows the ``end_days`` of its queries.
     """
 
     history: DataFrame
     metering: DataFrame
     billing_days: DataFrame
     config: CostingConfig
+    end_days: frozenset[date] | None = None
 
     @classmethod
     def of(cls, inputs: BillingInputs, config: CostingConfig) -> Costing:
@@ -124,9 +126,11 @@ class Costing:
     def around(self, end_days: Iterable[date], spans: DaySpans) -> Costing:
         """A costing that is right for the queries of ``end_days``, and reads only their days."""
         needed = spans.days_covered(end_days)
+        sharing = frozenset(spans.end_days(needed))
         return replace(
             self,
-            history=self.history.where(on_days("end_time", spans.end_days(needed))),
+            end_days=sharing,
+            history=self.history.where(on_days("end_time", sharing)),
             metering=self.metering.where(on_days("start_time", needed)),
         )
 

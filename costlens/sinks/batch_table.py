@@ -113,9 +113,10 @@ class BatchTable:
         """The rows that the last commit added."""
         return self._scan([(self.commit.batch, day.isoformat()) for day in self.last_periods()])
 
-    def append(self, rows: DataFrame, label: str, **note: Any) -> None:
+    def append(self, rows: DataFrame, label: str, regroup: bool = True, **note: Any) -> None:
         """Add ``rows``, unless the table already :meth:`holds` this ``label``."""
-        self.replace((), rows, label, **note)
+        if not self.holds(label):
+            self._swap((), self.stage(rows, regroup), label, note)
 
     def replace(self, days: Iterable[date], rows: DataFrame, label: str, **note: Any) -> None:
         """Put ``rows`` in the place of what :meth:`read` gives for ``days``, once per ``label``."""
@@ -132,11 +133,14 @@ class BatchTable:
         """Commit a new note and leave the rows as they are."""
         self._publish(Commit(self.commit.number + 1, periods=self.commit.periods, note=note))
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` as a batch that is not yet part of the table, and return its id."""
-        # Rebalancing gives a small folder one file and spreads a large one over many tasks.
+    def stage(self, rows: DataFrame, regroup: bool = True) -> str:
+        """Write ``rows`` as a batch that is not yet part of the table, and return its id.
+
+        To ``regroup`` them takes a shuffle, which gives a small period one file and spreads a large
+        one over many tasks. Without it, every task writes a file for each period that it has.
+        """
         dated = rows.selectExpr(*self.schema.names).withColumn("period", self._period())
-        return self._write(dated.hint("rebalance", *self._levels()))
+        return self._write(dated.hint("rebalance", *self._levels()) if regroup else dated)
 
     def compact(self, days: Iterable[date], file_bytes: int, **note: Any) -> None:
         """Rewrite the periods of ``days`` that have more files than ``file_bytes`` calls for."""

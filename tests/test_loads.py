@@ -101,7 +101,8 @@ def test_a_load_can_stop_during_and_after_its_write(spark, inputs, store):
     load_increment(inputs, store, FIRST_DAY)
     write = store.enriched.stage
 
-    def write_the_last_row_only(rows):
+    def write_the_last_row_only(rows, regroup):
+        assert not regroup, "a daily load needs no second shuffle of its wide rows"
         write(rows.where("query_id = 'q6'"))
         raise Stopped
 
