@@ -73,20 +73,36 @@ def _shared_subtrees(sets: DataFrame, forest: Forest) -> DataFrame:
     return stored(lookup(leaves, leaders, ["subtree"], "inner"))
 
 
-def _attendance(members: DataFrame, cell_size: int) -> DataFrame:
-    """Each ``doc_id`` with its ``cell`` and every ``other`` cell that it shares a subtree with."""
+def _cells(members: DataFrame, cell_size: int) -> DataFrame:
+    """Each member's ``cell``. A family is those led to the same text, and fills adjacent cells."""
     led, found = scratch_table(
         members.groupBy("doc_id", "places").agg(F.min("leader").alias("leader")),
         places=F.zeroifnull(F.sum("places")),
     )
-    families = led.groupBy("leader").agg(F.ceil(F.sum("places") / cell_size).alias("parts"))
-    part = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    led = lookup(led, led.select("doc_id", "leader").toDF("leader", "family"), ["leader"], "inner")
+    families = led.groupBy("family").agg(F.ceil(F.sum("places") / cell_size).alias("parts"))
+    part = F.hash("family") + F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     cell = F.pmod(part, max(1, math.ceil(found["places"] / cell_size))).alias("cell")
-    cells = lookup(led, families, ["leader"], "inner").select("doc_id", cell)
-    placed = stored(members.select("subtree", "doc_id").join(cells, "doc_id"))
-    present = placed.select(F.col("subtree").alias("at"), F.col("cell").alias("other")).distinct()
-    visits = placed.join(present, F.col("subtree").eqNullSafe(F.col("at")))
-    return visits.select("doc_id", "cell", "other").distinct()
+    return lookup(led, families, ["family"], "inner").select("doc_id", cell)
+
+
+def _attendance(members: DataFrame, cell_size: int) -> DataFrame:
+    """Each ``doc_id`` with its ``cell`` and every ``other`` cell that it shares a subtree with.
+
+    A subtree's cells travel as bitmaps of 64, and are only listed once for all trees together.
+    """
+    placed = stored(members.select("subtree", "doc_id").join(_cells(members, cell_size), "doc_id"))
+    present = placed.groupBy("subtree", F.expr("cell - cell % 64").alias("first")).agg(
+        F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("cells")
+    )
+    bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("cells", bit) == 1)
+    return (
+        lookup(placed, present, ["subtree"], "inner")
+        .groupBy("doc_id", "cell", "first")
+        .agg(F.bit_or("cells").alias("cells"))
+        .withColumn("bit", F.explode(bits))
+        .select("doc_id", "cell", (F.col("first") + F.col("bit")).alias("other"))
+    )
 
 
 def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
