@@ -131,8 +131,8 @@ class _Matcher:
                 candidates[row, item].add(start)
         return candidates
 
-    def search(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
-        """The numbers of each text and item that match within the budget, and their distance."""
+    def search(self, texts: list[str]) -> Iterator[tuple[int, str, int]]:
+        """The number of each text, each item that it holds within budget, and their distance."""
         for (row, number), starts in self._candidates(texts).items():
             item, budget, regions = self.items[number], self.budgets[number], []
             for start in sorted(starts):
@@ -141,32 +141,32 @@ class _Matcher:
                 regions[-1][1] = start + len(item) + budget
             distance = min(substring_distance(item, texts[row][a:b]) for a, b in regions)
             if distance <= budget:
-                yield row, number, distance
+                yield row, item, distance
 
 
 def _scan(rows: DataFrame, block: pa.Table, error_rate: float, min_chars: int) -> DataFrame:
     """Match all ``rows`` against one block of items, which travels with the tasks."""
     ids = defaultdict(set)
     for item_id, item in zip(block["item_id"].to_pylist(), normalise(block["text"])):
-        if len(item) >= min_chars:
-            ids[item].add(item_id)
-    items = list(ids)
+        ids[item].add(item_id)
+    items = [item for item in ids if len(item) >= min_chars]
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(items, error_rate)
+        matcher = _Matcher(items, error_rate) if items else None
         for batch in in_pieces(batches):
+            texts = normalise(batch["text"])
+            short = ((row, text, 0) for row, text in enumerate(texts) if 0 < len(text) < min_chars)
             found = [
-                (row, item_id, distance, len(items[number]))
-                for row, number, distance in matcher.search(normalise(batch["text"]))
-                for item_id in ids[items[number]]
+                (row, item_id, distance, len(item))
+                for row, item, distance in chain(short, matcher.search(texts) if matcher else ())
+                for item_id in ids.get(item, ())
             ]
             if found:
                 at, *values = (pa.array(column, pa.int64()) for column in zip(*found))
                 yield pa.record_batch([*batch.select(_ROW_KEY).take(at).columns, *values], names)
 
     names = [*_ROW_KEY, "item_id", "distance", "item_chars"]
-    leaks = rows.mapInArrow(scan_partition, ", ".join(f"{name} long" for name in names))
-    return leaks if items else leaks.limit(0)
+    return rows.mapInArrow(scan_partition, ", ".join(f"{name} long" for name in names))
 
 
 def _keyed(documents: DataFrame, *more: Column | str) -> DataFrame:
@@ -190,7 +190,7 @@ def find_leaks(
 
     Args:
         error_rate: An occurrence may differ by this many edits per character, rounded down.
-        min_chars: Shorter items would match by chance, and are not looked for.
+        min_chars: A shorter item would occur by chance, so it only matches a whole document.
         block_chars: The items are searched about this many characters at a time, each block in a
             scan of its own. That bounds what is collected and sent to the executors.
 

@@ -73,11 +73,11 @@ def test_odd_rows_and_odd_items(spark):
     item = "Which of these rivers is the longest?"
     long = prose(random.Random(1), 9000) + " WHICH of these\nrivers -- is the longest"
     leaked = [(1, long), (None, item)]
-    corpus = documents(spark, ODD_ROWS + leaked)
+    corpus = documents(spark, [*ODD_ROWS, *leaked, (2, "The!")])
     items = [(7, item), (7, item), (8, item), (9, None), (10, ""), (11, "the"), (12, "?!" * 30)]
     leaks = find_leaks(corpus, benchmark(spark, items))
     expected = [(key, False, [], None) for key, _ in ODD_ROWS]
-    expected += [(key, True, [7, 8], 0) for key, _ in leaked]
+    expected += [(key, True, [7, 8], 0) for key, _ in leaked] + [(2, True, [11], 0)]
     assert_rows(flag_contaminated(corpus, leaks), expected)
     assert_rows(drop_contaminated(corpus, leaks), [(*row, *CLASHING) for row in ODD_ROWS])
     assert_rows(find_leaks(corpus, benchmark(spark, [])), [])
