@@ -31,6 +31,8 @@ from costlens.operators.joins import stack
 from costlens.session import stored
 
 FEATURE_BITS = 18
+# A few words prove little, so the corpus's share of good texts weighs as much as this many.
+_PRIOR_WORDS = 8
 
 # A word's shape has one character for each run of capitals, of other letters and of digits.
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\p{Lm}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
@@ -112,7 +114,8 @@ class QualityClassifier:
         """The chance that each text is good; 0 for one without words."""
         words = Words.of(texts)
         totals = sums(sum(self.weights.take(column) for column in _features(words)), words.offsets)
-        return pa.array(sigmoid(totals / np.maximum(words.counts, 1)) * (words.counts > 0))
+        totals += _PRIOR_WORDS * self.label_model.prior_log_odds
+        return pa.array(sigmoid(totals / (words.counts + _PRIOR_WORDS)) * (words.counts > 0))
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Each row's ``doc_id``, its ``score`` and whether to ``keep`` it.

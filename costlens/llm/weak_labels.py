@@ -135,11 +135,15 @@ class LabelModel:
                 break
         return model
 
+    @property
+    def prior_log_odds(self) -> float:
+        """How likely a text is to be good before anything is known about it."""
+        return math.log(self.good_share / (1 - self.good_share))
+
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
         """The chance that a text with each ballot is good."""
         votes = _votes(ballots, len(self.on_good))
-        odds = np.tensordot(votes, np.log(self.on_good / self.on_junk), 2)
-        odds += math.log(self.good_share / (1 - self.good_share))
+        odds = np.tensordot(votes, np.log(self.on_good / self.on_junk), 2) + self.prior_log_odds
         return np.where(votes[:, :, JUNK].any(axis=1), sigmoid(odds), 1.0)
 
     def accuracies(self) -> np.ndarray:

@@ -31,7 +31,7 @@ def test_accuracies_are_recovered_from_agreement_alone():
 def test_junk_and_blank_texts_go_and_prose_stays(spark):
     rng = random.Random(8)
     good = [(n, prose(rng, rng.choice([1, 3, 20]))) for n in range(90)] + [(90, prose(rng, 9000))]
-    good += [good[0], (None, good[1][1])]
+    good += [good[0], (None, good[1][1]), (91, "Bade the the kale.")]
     # Junk made up for the test: shouting, symbols and stuttering.
     damage = [lambda w: w.upper() + "!!", lambda w: w + "###", lambda w: f"{w} " * 6]
     junk = [(100 + n, " ".join(map(damage[n % 3], prose(rng, 9).split()))) for n in range(24)]
