@@ -16,10 +16,10 @@ from costlens.functions.times import days_through, utc_date
 from costlens.operators.bounded import collect_bounded
 
 
-def summarise_end_days(queries: DataFrame, started: Column, *aggregates: Column) -> list[tuple]:
-    """Each end day of ``queries``, the first day that one of them started, and ``aggregates``."""
+def summarise_end_days(queries: DataFrame, started: Column) -> list[tuple]:
+    """Each end day of ``queries`` with the first day that one of them started."""
     first_day = F.min(utc_date(F.least(started, "end_time")))
-    return collect_bounded(queries.groupBy(utc_date("end_time")).agg(first_day, *aggregates))
+    return collect_bounded(queries.groupBy(utc_date("end_time")).agg(first_day))
 
 
 class DaySpans:

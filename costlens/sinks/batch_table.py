@@ -74,14 +74,11 @@ class BatchTable:
     order: Sequence[str] = ()
     name: str | None = None
     hidden: Sequence[str] = ()
-    commit: Commit = field(init=False, default=Commit())
+    commit: Commit = field(init=False)
     _own_batches: set[str] = field(init=False, default_factory=set)
 
     def __post_init__(self) -> None:
-        names = list_names(self.spark, f"{self.path}/commits", "commit-")
-        if names:
-            text = read_text(self.spark, f"{self.path}/commits/{names[-1]}")
-            self.commit = Commit(**json.loads(text))
+        self.commit = self._latest_commit()
         self._refresh_view()
 
     def holds(self, label: str) -> bool:
@@ -163,6 +160,8 @@ class BatchTable:
 
     def remove_own_leftovers(self) -> None:
         """Delete the replaced and abandoned files that this very object wrote, and no others."""
+        # A commit that seemed to fail may have gone through, and its files are then in use.
+        self.commit = self._latest_commit()
         used = set(self._parts())
         for batch in self._own_batches - {batch for batch, _ in used}:
             remove_folder(self.spark, f"{self.path}/data/batch={batch}")
@@ -170,6 +169,11 @@ class BatchTable:
             if batch in self._own_batches:
                 remove_folder(self.spark, self._folder(batch, day))
 
+    def _latest_commit(self) -> Commit:
+        names = list_names(self.spark, f"{self.path}/commits", "commit-")
+        text = read_text(self.spark, f"{self.path}/commits/{names[-1]}") if names else "{}"
+        return Commit(**json.loads(text))
+
     def _write(self, rows: DataFrame) -> str:
         batch, levels = uuid.uuid4().hex, self._levels()
         self._own_batches.add(batch)

@@ -19,7 +19,7 @@ from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.operators.bounded import small_table
 from costlens.operators.joins import stack
 from costlens.sources.files import list_names
-from costlens.sources.footers import check_files
+from costlens.sources.footers import check_files, unseen_files
 from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, struct_of
 from costlens.sources.tables import Folder, distinct_queries, read_catalog, read_history
 
@@ -104,8 +104,8 @@ class HistorySources(ABC):
         return stack(scans or [small_table(self.spark, [], HISTORY.schema)]), causes
 
     def parquet_files(self, rows: DataFrame) -> list[str]:
-        """The Parquet files behind an opened source, each of which is checked."""
-        return rows.inputFiles()
+        """The Parquet files behind an opened source that its schema does not vouch for."""
+        return unseen_files(rows)
 
     def _checked_schema(self, account: str) -> StructType:
         if self._listed is not None and account not in self._listed:

@@ -48,15 +48,21 @@ def _one_file_per_schema(spark: SparkSession, files: Sequence[str]) -> list[str]
     return [row[1] for row in collect_bounded(described.groupBy(F.md5("fields")).agg(F.min("uri")))]
 
 
+def unseen_files(rows: DataFrame) -> list[str]:
+    """The files behind ``rows``, unless there is only the one that their schema was taken from."""
+    files = rows.inputFiles()
+    return files if len(files) > 1 else []
+
+
 def check_files(spark: SparkSession, files: Sequence[str], table: InputTable, *given: str) -> None:
-    """Make sure that each of several Parquet ``files`` can serve as ``table``.
+    """Make sure that each of the Parquet ``files`` can serve as ``table``.
 
     The ``given`` columns, and those that a folder name holds, need not be in the files.
 
     Raises:
         SchemaError: naming a file and its missing or unusable columns.
     """
-    for path in map(unquote, _one_file_per_schema(spark, files) if len(files) > 1 else ()):
+    for path in map(unquote, _one_file_per_schema(spark, files) if len(files) > 1 else files):
         literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in path)
         outside = [f for f in table.schema if f.name in given or f"/{f.name}=" in path.lower()]
         try:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.times import instant
-from costlens.sources.footers import check_files
+from costlens.sources.footers import check_files, unseen_files
 from costlens.sources.schemas import (
     ACCOUNT,
     BALANCES,
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: Folder, table: InputTable) -> Data
     if isinstance(data_dir, SomeAccounts):
         return of_accounts(read_table(spark, data_dir.path, table), data_dir.accounts)
     rows = table.conform(spark.read.parquet(table.path_in(data_dir)))
-    check_files(spark, rows.inputFiles(), table)
+    check_files(spark, unseen_files(rows), table)
     return rows
 
 

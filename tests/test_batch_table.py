@@ -107,3 +107,12 @@ def test_compaction_merges_files_and_removes_only_what_this_job_wrote(open_table
     table.compact(january, 2**20)
     table.compact([day("02-01")], 100)
     assert table.commit == settled
+
+
+def test_the_files_of_a_commit_that_only_seemed_to_fail_stay(open_table, rows):
+    table = open_table()
+    before = table.commit
+    table.append(rows(FIRST), "one")
+    table.commit = before
+    table.remove_own_leftovers()
+    assert_rows(open_table().read(), [FIRST])
