@@ -53,7 +53,7 @@ _VERDICT = np.dtype([("start", "<i4"), ("windows", "u1"), ("source", "<i4")])
 _COUNTS = "bucket long, block long, keys array<int>, counts array<int>"
 _SHARED = "block long, anchors array<long>, hot array<boolean>"
 _FRAGMENTS = (
-    "bucket long, block long, strings binary, keys array<short>, doc_ids array<long>, "
+    "bucket long, block long, strings binary, keys array<int>, doc_ids array<long>, "
     "starts array<int>, verdicts binary"
 )
 _VERDICTS = "block long, verdicts binary"
@@ -229,7 +229,7 @@ class _Steps:
             anchors[firsts] >> 32,
             block=block.number,
             strings=strings[firsts],
-            keys=anchors[firsts].astype(np.int16),
+            keys=anchors[firsts].astype(np.int32),
             doc_ids=doc_ids[firsts],
             starts=starts[firsts].astype(np.int32),
         )
@@ -244,16 +244,8 @@ class _Steps:
         if not sent.num_rows:
             return relayed
         strings = joined_bytes(sent["strings"].combine_chunks())[0].reshape(-1, self._width)
-        keys, doc_ids = _values(sent, "keys"), _values(sent, "doc_ids")
-        order = np.argsort(keys, kind="stable")
-        runs = run_offsets(keys[order])
-        repeated = np.zeros((len(strings), _FRAGMENT_WINDOWS + 2), bool)
-        with round_files(self.work_folder) as files:
-            for some in bounded_slices(np.diff(runs), _COLLECTION_STRINGS):
-                at = order[runs[some.start] : runs[some.stop]]
-                repeated[at, 1:-1] = self._repeated_windows(strings[at], doc_ids[at], files)
-
-        fragments, edges = np.nonzero(np.diff(repeated))
+        repeated = self._repeated_windows(strings, _values(sent, "keys"), _values(sent, "doc_ids"))
+        fragments, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
         fragments, first, after_last = fragments[::2], edges[::2], edges[1::2]
         starts = _values(sent, "starts")[fragments] + first
         verdicts = _verdicts(starts, after_last - first, _ELSEWHERE)
@@ -261,21 +253,38 @@ class _Steps:
         return pa.concat_tables([found, relayed])
 
     def _repeated_windows(
-        self, strings: np.ndarray, doc_ids: np.ndarray, files: RoundFiles
+        self, strings: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray
     ) -> np.ndarray:
-        """For each window of each fragment of a collection, whether an earlier document has it."""
+        """For each window of each fragment of a bucket, whether an earlier document has it."""
         firsts, codes = _distinct_rows(strings)
-        is_text = strings[firsts] != _PADDING
+        holders = _smallest(codes, doc_ids)
+        by_anchor = np.argsort(keys[firsts], kind="stable")
+        sizes = np.diff(run_offsets(keys[firsts][by_anchor]))
+        # A fragment that has its anchor to itself shares no window with a different one.
+        by_anchor, sizes = by_anchor[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+        repeated, bounds = np.zeros((len(firsts), _FRAGMENT_WINDOWS), bool), offsets_of(sizes)
+        with round_files(self.work_folder) as files:
+            for some in bounded_slices(sizes, _COLLECTION_STRINGS):
+                at = by_anchor[bounds[some.start] : bounds[some.stop]]
+                repeated[at] = self._search_collection(strings[firsts[at]], holders[at], files)
+        is_window = strings[:, self.min_bytes - 1 :][:, :_FRAGMENT_WINDOWS] != _PADDING
+        return repeated[codes] | is_window & (doc_ids > holders[codes])[:, None]
+
+    def _search_collection(
+        self, strings: np.ndarray, doc_ids: np.ndarray, files: RoundFiles
+    ) -> np.ndarray:
+        is_text = strings != _PADDING
         offsets = offsets_of(is_text.sum(axis=1))
-        ranks, common = sort_suffixes(strings[firsts][is_text], offsets, files)
+        ranks, common = sort_suffixes(strings[is_text], offsets, files)
 
         windows = np.diff(offsets) - self.min_bytes + 1
         # Equal windows start the suffixes of one stretch of rows with long common prefixes.
         stretches = np.cumsum(common < self.min_bytes)[ranks[ranges(offsets[:-1], windows)]]
-        earliest = np.full((len(firsts), _FRAGMENT_WINDOWS), np.iinfo(np.int64).max)
-        holders = np.repeat(_smallest(codes, doc_ids), windows)
-        earliest[owners(windows), ranges(0, windows)] = _smallest(stretches, holders)[stretches]
-        return earliest[codes] < doc_ids[:, None]
+        holders = np.repeat(doc_ids, windows)
+        is_later = holders > _smallest(stretches, holders)[stretches]
+        repeated = np.zeros((len(strings), _FRAGMENT_WINDOWS), bool)
+        repeated[owners(windows), ranges(0, windows)] = is_later
+        return repeated
 
     def cut(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
         block = _Block(rows)
