@@ -224,7 +224,7 @@ class _Steps:
         """Send each different fragment to its bucket, and verdicts on its copies to the block."""
         doc_ids = block.doc_ids.fill_null(0).to_numpy()[block.rows_at(starts)]
         firsts, codes = _distinct_rows(strings)
-        yield _messages(
+        sent = _messages(
             "bucket",
             anchors[firsts] >> 32,
             block=block.number,
@@ -233,6 +233,9 @@ class _Steps:
             doc_ids=doc_ids[firsts],
             starts=starts[firsts].astype(np.int32),
         )
+        # The shuffle's own codec gains little on short, unrelated strings.
+        packed = [pa.compress(part, "zstd", asbytes=True) for part in sent["strings"].to_pylist()]
+        yield sent.drop_columns("strings").append_column("strings", pa.array(packed, pa.binary()))
         sources = np.where(doc_ids > doc_ids[firsts][codes], _ELSEWHERE, starts[firsts][codes])
         verdicts = _verdicts(starts, windows, sources)[sources != starts]
         relay = np.full(len(verdicts), block.number % self.buckets)
@@ -243,8 +246,10 @@ class _Steps:
         sent = messages.drop_columns("verdicts").drop_null()
         if not sent.num_rows:
             return relayed
-        strings = joined_bytes(sent["strings"].combine_chunks())[0].reshape(-1, self._width)
-        repeated = self._repeated_windows(strings, _values(sent, "keys"), _values(sent, "doc_ids"))
+        keys, packed = _values(sent, "keys"), joined_bytes(sent["strings"].combine_chunks())[0]
+        unpacked = pa.decompress(packed, len(keys) * self._width, "zstd")
+        strings = np.frombuffer(unpacked, np.uint8).reshape(-1, self._width)
+        repeated = self._repeated_windows(strings, keys, _values(sent, "doc_ids"))
         fragments, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
         fragments, first, after_last = fragments[::2], edges[::2], edges[1::2]
         starts = _values(sent, "starts")[fragments] + first
