@@ -1,9 +1,8 @@
 """Removing every string of some length that an earlier document holds, by suffix sorting.
 
 One transform of the whole corpus would be one sequential job, so the corpus is divided into
-collections that no repeat crosses. Each window of ``min_bytes`` bytes has an anchor, the smallest
-hash of a shorter string inside it, and equal windows have equal anchors. Consecutive windows with
-one anchor form a fragment. Texts are shuffled once, into blocks, which then ask buckets twice:
+collections that no repeat crosses: the fragments of all texts, grouped by their anchors. Texts are
+shuffled once, into blocks, which then ask the buckets that are in charge of the anchors twice:
 
 1. Which of my anchors occur more than once? Fragments with other anchors cannot repeat.
 2. Which windows of my remaining fragments does an earlier document hold? A bucket answers from the
@@ -22,28 +21,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.arrays import (
-    bounded_slices,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-    scrambled,
-    sorted_distinct,
-)
+from costlens.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_offsets, scrambled
 from costlens.llm.collection_bwt import RoundFiles, round_files, sort_suffixes
+from costlens.llm.fragments import MAX_WINDOWS, PADDING, as_rows, find_fragments, row_width
+from costlens.llm.messages import addressed, payload, per_record, values
 from costlens.llm.texts import binary_array, id_and_text, joined_bytes
 from costlens.session import shared_folder
 
-_FRAGMENT_WINDOWS = 31
-_HASHED_AT_ONCE = 1 << 15
 _FRAGMENTS_AT_ONCE = 1 << 17
 _COLLECTION_STRINGS = 1 << 13
-_PADDING = 0xFF
 
 # A verdict covers some consecutive windows of a block. They repeat an earlier document if their
 # source is _ELSEWHERE, and otherwise fare as the equal windows that start at their source.
@@ -60,26 +49,6 @@ _VERDICTS = "block long, verdicts binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
-def _values(table: pa.Table, column: str) -> np.ndarray:
-    return pc.list_flatten(table[column]).to_numpy()
-
-
-def _messages(address: str, addresses: np.ndarray, **columns: np.ndarray | int) -> pa.Table:
-    """One row per address, with its part of each array. Single values go into every row."""
-    order = np.argsort(addresses, kind="stable")
-    offsets = run_offsets(addresses[order])
-
-    def dealt(values: np.ndarray | int) -> pa.Array:
-        if isinstance(values, int):
-            return pa.repeat(values, len(offsets) - 1)
-        if values.ndim == 2:
-            return binary_array(values[order].ravel(), offsets * values.shape[1]).cast(pa.binary())
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values[order])
-
-    rows = {address: addresses[order[offsets[:-1]]].astype(np.int64)}
-    return pa.table(rows | {name: dealt(values) for name, values in columns.items()})
-
-
 def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each different row of bytes first stands, and which of those each row equals."""
     buffers = [None, pa.py_buffer(matrix.ravel())]
@@ -88,10 +57,10 @@ def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run_offsets(np.maximum.accumulate(codes))[:-1], codes
 
 
-def _smallest(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The smallest value of each group, by group number."""
+def _smallest(groups: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """The smallest id of each group, by group number."""
     smallest = np.full(groups.max(initial=-1) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, groups, values)
+    np.minimum.at(smallest, groups, doc_ids)
     return smallest
 
 
@@ -101,13 +70,8 @@ def _verdicts(starts: np.ndarray, windows: np.ndarray, sources: np.ndarray | int
     return verdicts.view(np.uint8).reshape(-1, _VERDICT.itemsize)
 
 
-def _senders(messages: pa.Table, column: str) -> np.ndarray:
-    """The block that sent each of the ``_values`` of a column."""
-    return np.repeat(messages["block"].to_numpy(), pc.list_value_length(messages[column]))
-
-
-def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)
+def _is_in(anchors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.asarray(pc.is_in(anchors, pa.array(wanted)))
 
 
 class _Block:
@@ -132,84 +96,52 @@ class _Steps:
     hot_count: int
     work_folder: str
 
-    @property
-    def _width(self) -> int:
-        return math.ceil((self.min_bytes + _FRAGMENT_WINDOWS - 1) / 8) * 8
-
-    def _as_anchors(self, hashes: np.ndarray) -> np.ndarray:
-        """An anchor is the number of its bucket followed by 32 more bits."""
+    def _routed(self, hashes: np.ndarray) -> np.ndarray:
+        """An anchor travels as the number of its bucket, followed by a key of 32 bits."""
         return (scrambled(hashes) % (self.buckets << 32)).astype(np.int64)
 
-    def _window_minima(self, data: np.ndarray) -> np.ndarray:
-        words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
-        inner_bytes = 8 * max(1, self.min_bytes // 16)
-        hashes = np.zeros(len(data) - inner_bytes + 1, np.uint64)
-        for shift in range(0, inner_bytes, 8):
-            hashes ^= hashes >> 32
-            hashes += words[shift : shift + len(hashes)]
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
-        covered, per_window = 1, self.min_bytes - inner_bytes + 1
-        while step := min(covered, per_window - covered):
-            hashes = np.minimum(hashes[:-step], hashes[step:])
-            covered += step
-        return hashes
-
     def _fragments(self, block: _Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, number of windows and anchor of each fragment, in order."""
-        changes, minima = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
-        for start in range(0, len(block.data) - self.min_bytes + 1, _HASHED_AT_ONCE):
-            found = self._window_minima(block.data[start:][: _HASHED_AT_ONCE + self.min_bytes - 1])
-            at = run_offsets(found)[:-1]
-            changes.append(at + start)
-            minima.append(found[at])
-        changes, minima = np.concatenate(changes), np.concatenate(minima)
-
-        cuts = sorted_distinct(np.concatenate([changes, block.offsets]))
-        parts = -(-np.diff(cuts) // _FRAGMENT_WINDOWS)
-        starts = np.repeat(cuts[:-1], parts) + ranges(0, parts) * _FRAGMENT_WINDOWS
-        rows = block.rows_at(starts)
-        fitting = block.offsets[rows + 1] - starts - self.min_bytes + 1
-        windows = np.minimum(np.diff(starts, append=cuts[-1]), fitting)
-        real = (windows > 0) & block.doc_ids.is_valid().to_numpy(zero_copy_only=False)[rows]
-        hashes = minima[np.searchsorted(changes, starts[real], "right") - 1]
-        return starts[real], windows[real], self._as_anchors(hashes)
+        starts, windows, anchors = find_fragments(block.data, block.offsets, self.min_bytes)
+        has_id = np.asarray(block.doc_ids.is_valid())[block.rows_at(starts)]
+        return starts[has_id], windows[has_id], self._routed(anchors[has_id])
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
+        """A block tells the buckets how many of its fragments have each anchor."""
         block = _Block(rows)
         anchors = np.sort(self._fragments(block)[2])
         runs = run_offsets(anchors)
         anchors, counts = anchors[runs[:-1]], np.diff(runs).astype(np.int32)
         keys = anchors.astype(np.int32)
-        return _messages("bucket", anchors >> 32, block=block.number, keys=keys, counts=counts)
+        return addressed("bucket", anchors >> 32, block=block.number, keys=keys, counts=counts)
 
     def find_shared_anchors(self, asked: pa.Table) -> pa.Table:
-        keys = _values(asked, "keys")
+        """A bucket tells the blocks which of their anchors recur, and which of those are hot."""
+        keys = values(asked, "keys")
         codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-        totals = np.bincount(codes, _values(asked, "counts"))[codes]
+        totals = np.bincount(codes, values(asked, "counts"))[codes]
         shared = totals > 1
         anchors = keys[shared].astype(np.int64) & 0xFFFFFFFF | asked["bucket"][0].as_py() << 32
         hot = totals[shared] > self.hot_count
-        return _messages("block", _senders(asked, "keys")[shared], anchors=anchors, hot=hot)
+        senders = per_record(asked, "block", "keys")
+        return addressed("block", senders[shared], anchors=anchors, hot=hot)
 
     def send_fragments(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
+        """A block sends its fragments with recurring anchors, the hot ones window by window."""
         block = _Block(rows)
         starts, windows, anchors = self._fragments(block)
-        known = _values(shared, "anchors")
-        hot = _is_in(anchors, known[_values(shared, "hot")])
+        known = values(shared, "anchors")
+        hot = _is_in(anchors, known[values(shared, "hot")])
         parts = np.where(hot, windows, _is_in(anchors, known))
         whole = owners(parts)
         starts, anchors, hot = ranges(starts, parts), anchors[whole], hot[whole]
         windows = np.where(hot, 1, windows[whole])
 
-        at_each_byte = sliding_window_view(np.pad(block.data, (0, self._width)), self._width)
-        padding = np.full((_FRAGMENT_WINDOWS, self._width), _PADDING, np.uint8)
-        padding = np.triu(padding, self.min_bytes)
-        salts = scrambled(np.arange(self._width // 8, dtype=np.uint64))
+        salts = scrambled(np.arange(row_width(self.min_bytes) // 8, dtype=np.uint64))
         messages = []
         for some in np.array_split(np.arange(len(starts)), len(starts) // _FRAGMENTS_AT_ONCE + 1):
-            strings = at_each_byte[starts[some]] | padding[windows[some] - 1]
+            strings = as_rows(block.data, starts[some], windows[some], self.min_bytes)
             whole_hashes = scrambled(strings[hot[some]].view("<u8") ^ salts).sum(axis=1)
-            anchors[some[hot[some]]] = self._as_anchors(whole_hashes)
+            anchors[some[hot[some]]] = self._routed(whole_hashes)
             messages += self._send(block, strings, starts[some], windows[some], anchors[some])
         return pa.concat_tables(messages, promote_options="default")
 
@@ -224,7 +156,7 @@ class _Steps:
         """Send each different fragment to its bucket, and verdicts on its copies to the block."""
         doc_ids = block.doc_ids.fill_null(0).to_numpy()[block.rows_at(starts)]
         firsts, codes = _distinct_rows(strings)
-        sent = _messages(
+        sent = addressed(
             "bucket",
             anchors[firsts] >> 32,
             block=block.number,
@@ -239,23 +171,24 @@ class _Steps:
         sources = np.where(doc_ids > doc_ids[firsts][codes], _ELSEWHERE, starts[firsts][codes])
         verdicts = _verdicts(starts, windows, sources)[sources != starts]
         relay = np.full(len(verdicts), block.number % self.buckets)
-        yield _messages("bucket", relay, block=block.number, verdicts=verdicts)
+        yield addressed("bucket", relay, block=block.number, verdicts=verdicts)
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
+        """A bucket gives verdicts on the windows it was sent, and passes on the blocks' own."""
         relayed = messages.select(["block", "verdicts"]).drop_null()
         sent = messages.drop_columns("verdicts").drop_null()
         if not sent.num_rows:
             return relayed
-        keys, packed = _values(sent, "keys"), joined_bytes(sent["strings"].combine_chunks())[0]
-        unpacked = pa.decompress(packed, len(keys) * self._width, "zstd")
-        strings = np.frombuffer(unpacked, np.uint8).reshape(-1, self._width)
-        repeated = self._repeated_windows(strings, keys, _values(sent, "doc_ids"))
+        keys, width = values(sent, "keys"), row_width(self.min_bytes)
+        unpacked = pa.decompress(payload(sent, "strings"), len(keys) * width, "zstd")
+        strings = np.frombuffer(unpacked, np.uint8).reshape(-1, width)
+        repeated = self._repeated_windows(strings, keys, values(sent, "doc_ids"))
         fragments, edges = np.nonzero(np.diff(repeated, prepend=False, append=False))
         fragments, first, after_last = fragments[::2], edges[::2], edges[1::2]
-        starts = _values(sent, "starts")[fragments] + first
+        starts = values(sent, "starts")[fragments] + first
         verdicts = _verdicts(starts, after_last - first, _ELSEWHERE)
-        found = _messages("block", _senders(sent, "starts")[fragments], verdicts=verdicts)
-        return pa.concat_tables([found, relayed])
+        senders = per_record(sent, "block", "starts")[fragments]
+        return pa.concat_tables([addressed("block", senders, verdicts=verdicts), relayed])
 
     def _repeated_windows(
         self, strings: np.ndarray, keys: np.ndarray, doc_ids: np.ndarray
@@ -267,18 +200,18 @@ class _Steps:
         sizes = np.diff(run_offsets(keys[firsts][by_anchor]))
         # A fragment that has its anchor to itself shares no window with a different one.
         by_anchor, sizes = by_anchor[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
-        repeated, bounds = np.zeros((len(firsts), _FRAGMENT_WINDOWS), bool), offsets_of(sizes)
+        repeated, bounds = np.zeros((len(firsts), MAX_WINDOWS), bool), offsets_of(sizes)
         with round_files(self.work_folder) as files:
             for some in bounded_slices(sizes, _COLLECTION_STRINGS):
                 at = by_anchor[bounds[some.start] : bounds[some.stop]]
                 repeated[at] = self._search_collection(strings[firsts[at]], holders[at], files)
-        is_window = strings[:, self.min_bytes - 1 :][:, :_FRAGMENT_WINDOWS] != _PADDING
+        is_window = strings[:, self.min_bytes - 1 :][:, :MAX_WINDOWS] != PADDING
         return repeated[codes] | is_window & (doc_ids > holders[codes])[:, None]
 
     def _search_collection(
         self, strings: np.ndarray, doc_ids: np.ndarray, files: RoundFiles
     ) -> np.ndarray:
-        is_text = strings != _PADDING
+        is_text = strings != PADDING
         offsets = offsets_of(is_text.sum(axis=1))
         ranks, common = sort_suffixes(strings[is_text], offsets, files)
 
@@ -287,13 +220,14 @@ class _Steps:
         stretches = np.cumsum(common < self.min_bytes)[ranks[ranges(offsets[:-1], windows)]]
         holders = np.repeat(doc_ids, windows)
         is_later = holders > _smallest(stretches, holders)[stretches]
-        repeated = np.zeros((len(strings), _FRAGMENT_WINDOWS), bool)
+        repeated = np.zeros((len(strings), MAX_WINDOWS), bool)
         repeated[owners(windows), ranges(0, windows)] = is_later
         return repeated
 
     def cut(self, rows: pa.Table, messages: pa.Table) -> pa.Table:
+        """A block turns the verdicts on its windows into spans, and cuts those out."""
         block = _Block(rows)
-        verdicts = joined_bytes(messages["verdicts"].combine_chunks())[0].view(_VERDICT)
+        verdicts = payload(messages, "verdicts").view(_VERDICT)
         found, copies = (verdicts[(verdicts["source"] == _ELSEWHERE) == it] for it in (True, False))
         repeated = np.zeros(len(block.data), bool)
         repeated[ranges(found["start"], found["windows"])] = True
@@ -340,7 +274,7 @@ def remove_repeated_substrings(
 
     Args:
         block_bytes: How much text a task holds at a time. The result does not depend on it.
-        hot_count: An anchor with more fragments is spread over the buckets. Nor on this.
+        hot_count: An anchor with more fragments is spread over the buckets, to the same result.
         work_folder: Where tasks keep the files of their transforms while they run, as a URI that
             Arrow can open. The default is the session's shared folder.
 
