@@ -26,6 +26,10 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording call sites doubles the calls from Python to the JVM while a plan is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Nothing shares the session, and isolating it slows down the compilation of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after each stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

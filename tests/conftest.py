@@ -34,8 +34,6 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": (
