@@ -27,6 +27,15 @@ def counting(first: Column | int, last: Column, step: int = 1) -> Column:
     return F.when(last >= first, F.sequence(first, last, F.lit(step))).otherwise(F.array())
 
 
+def part(values: Column, start: Column, size: Column) -> Column:
+    """``size`` of the ``values`` from position ``start``, counted from 1. All of them must exist.
+
+    Inside a lambda, Spark's own ``slice`` copies the whole array first, which makes one slice for
+    each element quadratic.
+    """
+    return F.transform(counting(start, start + size - 1), lambda at: F.element_at(values, at))
+
+
 def running_totals(values: Column) -> Column:
     """The sums of the first 1, 2, 3... ``values``, in logarithmically many passes."""
 

@@ -1,74 +1,111 @@
 """Removing repeated runs of lines by winnowing, with built-in functions only.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) keeps the smallest line hash of every window of
-``min_lines`` lines, so two equal runs of that length are sure to share a fingerprint. Positions
-that share one are extended both ways and compared with the earliest position that extends alike.
-They are never paired with each other, so a line that most documents hold costs no more than others.
+A window is a run of ``min_lines`` lines, or a shorter one that has ``min_words`` words. Winnowing
+(Schleimer, Wilkerson and Aiken, 2003) keeps the smallest line hash of every window, so two equal
+runs that hold a window are sure to share a fingerprint. Positions that share one are extended both
+ways and compared with the earliest position that extends alike. They are never paired with each
+other, so a line that most documents hold costs no more than others.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.expressions import counting, let, record, unpack
+from costlens.llm.expressions import counting, let, part, record, unpack
 from costlens.operators.joins import lookup
 from costlens.session import stored
 
+MIN_LINES = 3
+MIN_WORDS = 50
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """The shortest runs of lines that count as a repeat."""
+
+    min_lines: int
+    min_words: int
+
+    def __post_init__(self) -> None:
+        if self.min_lines < 1 or self.min_words < 1:
+            raise ValueError("min_lines and min_words must be at least 1")
+
+    @property
+    def longest(self) -> int:
+        """At least two lines, so that the blank lines within a run are inside some window."""
+        return max(self.min_lines, 2)
+
+    def starting_at(self, lines: Column, start: Column) -> Column:
+        """The windows of ``lines`` that begin at position ``start``, each as its lines."""
+
+        def is_window(run: Column) -> Column:
+            words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
+            return (F.size(run) >= self.min_lines) | (words >= self.min_words)
+
+        sizes = counting(1, F.least(F.size(lines) - start + 1, F.lit(self.longest)))
+        return F.filter(F.transform(sizes, lambda size: part(lines, start, size)), is_window)
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
 def _hashed_lines(text: Column) -> Column:
-    """The ``numbers`` and ``hashes`` of the lines that are not blank."""
+    """The ``number``, ``hash`` and count of ``words`` of each line that is not blank."""
 
     def describe(line: Column, number: Column) -> Column:
         trimmed = F.btrim(line, F.lit(" \t\r"))
-        return record(number=number, hash=let(trimmed, lambda it: F.when(it != "", F.xxhash64(it))))
+        words = F.regexp_count(line, F.lit(r"\S+"))
+        return record(number=number, hash=F.xxhash64(trimmed), words=words)
 
-    filled = F.filter(F.transform(_lines(text), describe), lambda line: line["hash"].isNotNull())
-    return let(filled, lambda lines: record(numbers=lines["number"], hashes=lines["hash"]))
+    return F.filter(F.transform(_lines(text), describe), lambda line: line["words"] > 0)
 
 
-def _winnow(lines: Column, window: int) -> Column:
-    """Each window minimum once, with the lines around it that a window can reach."""
-    numbers, hashes = lines["numbers"], lines["hashes"]
+def _winnow(lines: Column, windows: _Windows) -> Column:
+    """Each window minimum once, with the lines ``around`` it that a window can reach."""
 
     def smallest_from(start: Column) -> Column:
-        place = let(F.slice(hashes, start, window), lambda w: F.array_position(w, F.array_min(w)))
-        return start + place.cast("int") - 1
+        def position(window: Column) -> Column:
+            hashes = window["hash"]
+            return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
+
+        return F.transform(windows.starting_at(lines, start), position)
 
     def with_surroundings(at: Column) -> Column:
-        first = F.greatest(at - window + 1, F.lit(1))
-        return record(
-            fingerprint=F.element_at(hashes, at),
-            numbers=F.slice(numbers, first, at + window - first),
-            hashes=F.slice(hashes, first, at + window - first),
-        )
+        first = F.greatest(at - windows.longest + 1, F.lit(1))
+        last = F.least(at + windows.longest - 1, F.size(lines))
+        around = part(lines, first, last - first + 1)
+        return record(fingerprint=F.element_at(lines, at)["hash"], around=around)
 
-    selected = F.transform(counting(1, F.size(hashes) - window + 1), smallest_from)
+    selected = F.flatten(F.transform(counting(1, F.size(lines)), smallest_from))
     return F.transform(F.array_distinct(selected), with_surroundings)
 
 
-def _shared_positions(keyed: DataFrame, min_lines: int) -> DataFrame:
+def _shared_positions(keyed: DataFrame, windows: _Windows) -> DataFrame:
     """The selected positions whose fingerprint was also selected somewhere else."""
-    selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, min_lines))
+    selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, windows))
     positions = stored(keyed.select("doc_id", "version", F.inline_outer(selected)).dropna())
     common = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     return lookup(positions, common, ["fingerprint"], "inner")
 
 
-def _repeated_lines(positions: DataFrame, min_lines: int) -> DataFrame:
+def _repeated_lines(positions: DataFrame, windows: _Windows) -> DataFrame:
     """Per text, the sorted numbers of the lines in runs that have an earlier equal."""
-    start = F.col("start")
-    # One extension for each way of dividing the other lines of a window between the two sides.
-    starts = F.explode(counting(1, F.size("hashes") - min_lines + 1))
-    extended = positions.withColumn("start", starts).select(
-        "fingerprint",
-        F.xxhash64(F.slice("hashes", start, min_lines)).alias("extension"),
-        F.struct("doc_id", "version", F.element_at("numbers", start).alias("line")).alias("place"),
-        F.element_at("numbers", start + min_lines - 1).alias("last_line"),
+    around, hashes, numbers = F.col("around"), F.col("window.hash"), F.col("window.number")
+    # A position extends, to either side, into every window of which it is the minimum.
+    nearby = F.transform(counting(1, F.size(around)), lambda at: windows.starting_at(around, at))
+    extended = (
+        positions.withColumn("window", F.explode_outer(F.flatten(nearby)))
+        .where(F.array_min(hashes) == F.col("fingerprint"))
+        .select(
+            "fingerprint",
+            F.xxhash64(hashes).alias("extension"),
+            F.struct("doc_id", "version", F.array_min(numbers).alias("line")).alias("place"),
+            F.array_max(numbers).alias("last_line"),
+        )
     )
     earliest = extended.groupBy("fingerprint", "extension").agg(F.min("place").alias("earliest"))
     return (
@@ -95,22 +132,25 @@ def _runs(numbers: Column) -> Column:
     return F.zip_with(ends(-1), ends(1), lambda first, last: record(start=first, end=last + 1))
 
 
-def _deduplicated(documents: DataFrame, min_lines: int) -> DataFrame:
+def _deduplicated(documents: DataFrame, windows: _Windows) -> DataFrame:
     """Each input ``row``, the numbers of its ``removed`` lines, and the ``text`` that is left."""
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
     text = F.col("text").cast("string")
     key = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("version")]
-    positions = _shared_positions(documents.select(*key, text), min_lines)
+    positions = _shared_positions(documents.select(*key, text), windows)
     rows = documents.select(*key, F.struct("*").alias("row"))
-    rows = lookup(rows, _repeated_lines(positions, min_lines), ["doc_id", "version"])
+    rows = lookup(rows, _repeated_lines(positions, windows), ["doc_id", "version"])
     removed = F.coalesce("removed", F.array())
     left = _without(F.col("row.text").cast("string"), removed)
     return rows.select("row", removed.alias("removed"), left.alias("text"))
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also starts at an earlier place.
+def remove_repeated_lines(
+    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Delete every long run of whole lines that also starts at an earlier place.
+
+    A run is long from ``min_lines`` lines or from ``min_words`` words, so a copied paragraph goes
+    even if it is a single line, while a heading or a greeting stays.
 
     Places are ordered by ``doc_id`` and then by line, so a repeat within a document goes too. Lines
     are compared by 64-bit hashes, without spaces, tabs and carriage returns at their ends. Blank
@@ -122,18 +162,20 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
     stays as it is. Rows with the same id and text are one document and get the same result.
 
     Raises:
-        ValueError: if ``min_lines`` is below 1.
+        ValueError: if ``min_lines`` or ``min_words`` is below 1.
     """
     removed = F.col("removed")
     return unpack(
-        _deduplicated(documents, min_lines),
+        _deduplicated(documents, _Windows(min_lines, min_words)),
         text=F.col("text"),
         n_removed=F.size(removed).cast("long"),
         removed_runs=_runs(removed),
     )
 
 
-def drop_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+) -> DataFrame:
     """As ``remove_repeated_lines``, with no added column and without the rows that it empties.
 
     A column ``n_chars`` is brought up to date where a text has changed.
@@ -143,5 +185,5 @@ def drop_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
     if kind := dict(documents.dtypes).get("n_chars"):
         length = F.length(text).cast(kind)
         changes["n_chars"] = F.when(changed, length).otherwise(F.col("row.n_chars"))
-    kept = _deduplicated(documents, min_lines).where(~changed | text.rlike(r"\S"))
-    return unpack(kept, **changes)
+    rows = _deduplicated(documents, _Windows(min_lines, min_words))
+    return unpack(rows.where(~changed | text.rlike(r"\S")), **changes)

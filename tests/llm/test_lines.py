@@ -1,27 +1,29 @@
-"""Winnowing deletes exactly the runs of lines that a comparison of all windows finds."""
+"""Winnowing deletes exactly the runs of lines that a comparison of all runs finds."""
 
 import random
+from itertools import combinations
 
 import pytest
 
-from costlens.llm.lines import drop_repeated_lines, remove_repeated_lines
+from costlens.llm.lines import MIN_WORDS, drop_repeated_lines, remove_repeated_lines
 from tests.comparing import assert_rows
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, table
 
 pytestmark = pytest.mark.usefixtures("without_python_workers")
 
 
-def brute_force(rows, min_lines):
+def brute_force(rows, min_lines, min_words=MIN_WORDS):
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if line.strip()]
-        for at in range(len(filled) - min_lines + 1):
-            numbers = filled[at : at + min_lines]
-            window = tuple(lines[number].strip() for number in numbers)
-            if window in seen:
+        for start, end in combinations(range(len(filled) + 1), 2):
+            numbers = filled[start:end]
+            run = tuple(lines[number].strip() for number in numbers)
+            is_long = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+            if is_long and run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+            seen.add(run)
         kept = [line for number, line in enumerate(lines) if number not in removed]
         yield doc_id, "\n".join(kept), len(removed)
 
@@ -35,6 +37,22 @@ def test_random_texts_of_few_different_lines(spark, min_lines):
     assert_rows(result, list(brute_force(rows, min_lines)), "doc_id", "text", "n_removed")
 
 
+@pytest.mark.parametrize("min_lines", [3, 6])
+def test_random_texts_of_short_and_long_lines(spark, min_lines):
+    rng = random.Random(min_lines)
+    lines = ["", *("  ".join([f"w{n}"] * rng.choice([1, 1, 2, 3, 5, 7])) for n in range(25))]
+    rows = [(n, "\n".join(rng.choices(lines, k=rng.randint(1, 25)))) for n in range(80)]
+    result = remove_repeated_lines(documents(spark, rows), min_lines, min_words=7)
+    assert_rows(result, list(brute_force(rows, min_lines, 7)), "doc_id", "text", "n_removed")
+
+
+def test_a_passage_of_one_line_goes_with_the_short_line_beside_it(spark):
+    passage, shorter = " ".join(["word"] * MIN_WORDS), " ".join(["word"] * (MIN_WORDS - 1))
+    rows = [(1, f"{shorter}\nx\n{passage}\nby me"), (2, f"{passage}\nby me\ny\n{shorter}")]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert_rows(result, [rows[0], (2, f"y\n{shorter}")], "doc_id", "text")
+
+
 def test_a_run_is_extended_both_ways_and_a_short_one_stays(spark):
     rows = [(1, "a\nb\nc\nd\ne\nf"), (2, "x\nb\nc\n\nd\ne\ny\na\nb\nz\na\nb\nc")]
     runs = [{"start": 1, "end": 6}, {"start": 10, "end": 13}]
@@ -44,10 +62,10 @@ def test_a_run_is_extended_both_ways_and_a_short_one_stays(spark):
 
 
 def test_odd_rows_and_other_columns_stay_as_they_are(spark):
-    long = "\n".join(map(str, range(30_000)))
+    long = "\n".join(map(str, range(100_000)))
     rows = [*ODD_ROWS, (1, long), (1, long), (None, long)]
     result = remove_repeated_lines(documents(spark, [*rows, (2, f"{long}\nmore")]))
-    expected = [(*row, *CLASHING, 0) for row in rows] + [(2, "more", *CLASHING, 30_000)]
+    expected = [(*row, *CLASHING, 0) for row in rows] + [(2, "more", *CLASHING, 100_000)]
     assert_rows(result.drop("removed_runs"), expected)
     assert_rows(remove_repeated_lines(documents(spark, [])), [])
 
