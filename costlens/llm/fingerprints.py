@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.expressions import counting, let, record, unpack
+from costlens.llm.expressions import counting, let, part, record, unpack
 
 PARTS = 3
 CELLS = PARTS * 16
@@ -56,7 +56,7 @@ def _update(cells: Column, digests: Column, inserted: Column) -> Column:
 
     def gather(numbers: Column, markers: Column) -> Column:
         def updated(cell: Column, at: Column) -> Column:
-            own = F.slice(numbers, markers[at] + 2, markers[at + 1] - markers[at] - 1)
+            own = part(numbers, markers[at] + 2, markers[at + 1] - markers[at] - 1)
             is_touched = numbers[markers[at] + 1] > 0
             return F.when(is_touched, F.aggregate(own, cell, apply)).otherwise(cell)
 
@@ -123,6 +123,13 @@ def _peel(table: Column) -> Column:
     return F.aggregate(table, start, peel_once, outcome)
 
 
+def _changes(peeled: Column, old_paragraphs: Column) -> Column:
+    removed, added = peeled["removed"], peeled["added"]
+    share = F.try_divide(old_paragraphs - F.size(removed), old_paragraphs + F.size(added))
+    likeness = F.when(peeled["complete"], F.coalesce(share, F.lit(1.0)))
+    return record(removed=removed, added=added, cells=peeled["cells"], likeness=likeness)
+
+
 def paragraph_digest(paragraph: Column) -> Column:
     """The 64-bit digest by which a paragraph is known, without white space at its ends."""
     return F.xxhash64(F.btrim(paragraph, F.lit(" \t\r\n")))
@@ -151,6 +158,37 @@ def as_text(sketch: Column) -> Column:
     return F.lower(F.array_join(F.transform(sketch["cells"], spelled), ","))
 
 
+def _cells_of(spelling: Column) -> Column:
+    """The reverse of ``as_text``."""
+
+    def cell(fields: Column) -> Column:
+        count, digests, checks = (F.conv(fields[at], 16, -10).cast("long") for at in range(3))
+        signed = F.shiftright(F.shiftleft(checks, 32), 32)
+        return record(count=count.cast("int"), digests=digests, checks=signed.cast("int"))
+
+    def parse(text: Column) -> Column:
+        return let(F.split(F.when(text == "", "0:0:0").otherwise(text), ":"), cell)
+
+    return F.transform(F.split(spelling, ","), parse)
+
+
+def stored_difference(old: Column, new: Column) -> Column:
+    """The ``difference`` of two fingerprints that were kept ``as_text``, without their texts.
+
+    Up to about 25 differing paragraphs are usually recovered, however long the texts are. If
+    peeling gets stuck, the digests found so far are given and ``likeness`` is null; only those rows
+    need their texts and ``compare_versions``. The result is null if a fingerprint is.
+    """
+
+    def compare(pair: Column) -> Column:
+        entries = F.aggregate(pair[0]["count"], F.lit(0), lambda total, count: total + count)
+        peeled = let(_subtract(pair[0], pair[1]), _peel)
+        return let(peeled, lambda found: _changes(found, entries / PARTS))
+
+    both = F.transform(F.array(old, new), _cells_of)
+    return F.when(old.isNotNull() & new.isNotNull(), let(both, compare))
+
+
 def difference(old: Column, new: Column) -> Column:
     """What changed between two values of ``fingerprint``.
 
@@ -175,15 +213,10 @@ def difference(old: Column, new: Column) -> Column:
                 .otherwise(let(table, _peel))
             )
 
-        def outcome(state: Column) -> Column:
-            removed, added = state["removed"], state["added"]
-            share = F.try_divide(before - F.size(removed), before + F.size(added))
-            likeness = F.when(state["complete"], F.coalesce(share, F.lit(1.0)))
-            return record(removed=removed, added=added, cells=state["cells"], likeness=likeness)
-
         none = _no_digests()
         start = record(removed=none, added=none, cells=F.lit(CELLS // 2), complete=F.lit(False))
-        return F.aggregate(F.array_repeat(F.lit(0), _MAX_DOUBLINGS), start, attempt, outcome)
+        attempts = F.array_repeat(F.lit(0), _MAX_DOUBLINGS)
+        return F.aggregate(attempts, start, attempt, lambda peeled: _changes(peeled, before))
 
     return let(F.array(old, new), compare)
 

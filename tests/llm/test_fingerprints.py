@@ -4,8 +4,9 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from costlens.llm.fingerprints import CELLS, compare_versions
+from costlens.llm.fingerprints import CELLS, compare_versions, stored_difference
 from tests.comparing import assert_rows, records
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, table
 
@@ -40,6 +41,24 @@ def test_differences_of_any_size_are_recovered(spark):
     assert cells[pairs[-1]] == CELLS < 3000 < cells[pairs[-2]]
 
 
+def test_stored_fingerprints_are_compared_without_their_texts(spark):
+    pairs = [(numbered(range(900)), numbered(range(n, 901))) for n in range(8)]
+    pairs += [(None, ""), ("a", None), (numbered(range(200)), numbered(range(200, 400)))]
+    kept = compare_versions(table(spark, pairs, text="string", new="string"), "new").toArrow()
+    old, new = F.col("fingerprint"), F.col("new_fingerprint")
+    columns = {"again": new, "unknown": F.lit(None).cast("string")}
+    columns = {name: stored_difference(old, other) for name, other in columns.items()}
+    found = records(spark.createDataFrame(kept).withColumns(columns))
+
+    assert len(found) == len(pairs)
+    for row in found:
+        assert row["unknown"] is None
+        if (row["text"], row["new"]) == pairs[-1]:
+            assert row["again"]["likeness"] is None
+        else:
+            assert row["again"] == row["new_changes"]
+
+
 def test_odd_rows_keep_their_columns(spark):
     result = compare_versions(documents(spark, ODD_ROWS)).toArrow()
     assert_rows(result.drop_columns("fingerprint"), [(*row, *CLASHING) for row in ODD_ROWS])
