@@ -24,9 +24,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.arrays import bounded_slices, offsets_of, run_offsets, sorted_distinct
 from costlens.llm.texts import binary_array, id_and_text, in_pieces, joined_bytes
-
-# How byte-level tokenizers cut a text into the words that merges never cross.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from costlens.llm.word_splitting import word_splitter
 
 INDEX_BYTES = 6 << 20
 _NO_SYMBOL = -1
@@ -129,14 +127,14 @@ class Vocabulary:
 
     def _split(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The different words, added tokens first; all words as codes; each text's offset."""
-        find_words = regex.compile(WORD_PATTERN).findall
+        find_words = word_splitter()
         longest_first = sorted(map(regex.escape, self.added), key=len, reverse=True)
         split_at_added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         code_of = defaultdict(count(len(self.added)).__next__, zip(self.added, count()))
         codes, offsets = [], [0]
         for text in texts:
             for part in split_at_added(text):
-                words = [part] if part in self.added else find_words(part, concurrent=False)
+                words = [part] if part in self.added else find_words(part)
                 codes += map(code_of.__getitem__, words)
             offsets.append(len(codes))
         return list(code_of), np.array(codes, np.int32), np.array(offsets)

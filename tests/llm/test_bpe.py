@@ -7,12 +7,14 @@ import random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from costlens.llm import bpe
 from costlens.llm.queries import TOKENIZER_FILE, read_vocabulary, token_digests
+from costlens.llm.word_splitting import word_splitter
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -46,6 +48,17 @@ def test_runs_of_one_symbol_merge_from_the_left(vocabulary, library):
     assert vocabulary.encode(texts).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_words_are_cut_alike_around_every_assigned_character(vocabulary, library):
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    split = word_splitter()
+    for at in range(0, len(assigned), 500):
+        text = "".join(f"a{character}1{character}'s" for character in assigned[at : at + 500])
+        spans = (span for _, span in library.pre_tokenizer.pre_tokenize_str(text))
+        assert split(text) == [text[start:end] for start, end in spans]
+    text = "it\U000323b0's"
+    assert vocabulary.encode([text]).to_pylist() == [ids_of(library, text)]
+
+
 def test_odd_rows_and_a_long_text_make_the_round_trip(spark, vocabulary, library):
     rows = [*ODD_ROWS, (1, prose(random.Random(1), 5000))]
     encoded = bpe.encode(documents(spark, rows), vocabulary)
