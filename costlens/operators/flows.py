@@ -6,6 +6,7 @@ edges around them. A chain, a cycle, a tree or a hub shrinks by a steady share i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.numbers import totals
-from costlens.operators.graphs import reachable
+from costlens.operators.graphs import reachable, without_shortcuts
 from costlens.operators.joins import lookup, stack
 from costlens.session import scratch_table, stored
 
@@ -81,8 +82,10 @@ def reach_totals(
     """For each ``node``, how many ``nodes`` it reaches, itself included, and their ``weight``.
 
     A node with one neighbour at most on each side hands its weight to the node before it and drops
-    out, which changes no other total. Pairs are listed only for the core that is left, where paths
-    both fork and join. The nodes that dropped out then come back in reverse order.
+    out, which changes no other total. Where most nodes have more neighbours, edges that a longer
+    path also covers are removed too, which frees a chain whose links all lead to shared nodes.
+    Pairs are listed only for the core that is left, where separate paths both fork and join. The
+    nodes that dropped out then come back in reverse order.
 
     Args:
         weights: A ``weight`` for some of the nodes; the others weigh 0.
@@ -93,14 +96,17 @@ def reach_totals(
     edges = stored(edges.where("source <> target").select(*keys, "source", "target").distinct())
     named = edges.select(*keys, F.explode(F.array("source", "target")).alias("node"))
     nodes = stack([weights, named]).groupBy(*keys, "node").agg(*totals("weight"))
-    nodes, rounds = nodes.withColumn("nodes", F.lit(1)), []
+    nodes, rounds, shortcuts = nodes.withColumn("nodes", F.lit(1)), [], math.inf
+    kinds = {"plain": F.count_if("is_plain"), "forked": F.count_if(~F.col("is_plain"))}
     for seed in count():
-        described = _describe(nodes, edges, keys, seed)
-        nodes, found = scratch_table(described, plain=F.count_if("is_plain"))
-        if found["plain"] <= spare_nodes:
+        nodes, found = scratch_table(_describe(nodes, edges, keys, seed), **kinds)
+        is_tangled = found["forked"] > max(found["plain"], spare_nodes)
+        if found["plain"] + (shortcuts if is_tangled else 0) <= spare_nodes:
             break
         rounds.append(gone := nodes.where("goes"))
         edges = stored(_bridged(edges, gone, keys))
+        if is_tangled:
+            edges, shortcuts = without_shortcuts(edges, keys, seed)
         heir = F.when(F.col("goes"), F.col("source")).otherwise(F.col("node"))
         nodes = nodes.select(*keys, heir.alias("node"), *_SUMS).where(F.col("node").isNotNull())
 

@@ -56,29 +56,49 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stars.select(*keys, F.col("high").alias("node"), F.col("low").alias("component"))
 
 
+def without_shortcuts(edges: DataFrame, keys: Sequence[str], seed: int) -> tuple[DataFrame, int]:
+    """The different ``edges`` without some that a path of two also covers, and how many went.
+
+    Each node tries a single way round, through its successor with the most edges, so triangles are
+    never listed. That successor must rank lower in an order drawn by ``seed``. Removed edges then
+    cannot vouch for each other around a cycle, and every node still reaches what it did.
+    """
+    source, target = F.col("source"), F.col("target")
+    edges = edges.where(source != target).select(*keys, source, target).distinct()
+    degrees = edges.groupBy(*keys, source.alias("target")).agg(F.count("*").alias("onward"))
+    downhill = edges.where(F.xxhash64(F.lit(seed), source) > F.xxhash64(F.lit(seed), target))
+    ways_round = (
+        lookup(downhill, degrees, [*keys, "target"], "inner")
+        .groupBy(*keys, source)
+        .agg(F.max(F.struct("onward", target))["target"].alias("via"))
+    )
+    onward = edges.withColumnRenamed("source", "via").withColumn("is_shortcut", F.lit(True))
+    tried = lookup(lookup(edges, ways_round, [*keys, "source"]), onward, [*keys, "via", "target"])
+    tried, found = scratch_table(tried, shortcuts=F.count("is_shortcut"))
+    return tried.where(F.isnull("is_shortcut")).select(*edges.columns), found["shortcuts"]
+
+
 def reachable(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``source`` with every other ``target`` that it has a path to, and the fewest ``hops``.
 
-    Every step doubles the length of the known paths. Only those of the full known length are
-    extended, since any longer shortest path begins with one of them. The result has a row per
-    connected pair, so it is quadratic in the length of a chain or a cycle.
+    Every step doubles the length of the known paths, and stores only the new ones. Only those of
+    the full known length are extended, since any longer shortest path begins with one of them. The
+    result has a row per connected pair, so it is quadratic in the length of a chain or a cycle.
     """
-    is_path = F.col("source") != F.col("target")
-    direct = edges.where(is_path).select(*keys, "source", "target", F.lit(1).alias("hops"))
-    paths, found = scratch_table(direct.distinct(), longest=F.max("hops"))
-    known = 1
+    is_path, pair = F.col("source") != F.col("target"), [*keys, "source", "target"]
+    direct = edges.where(is_path).select(*pair, F.lit(1).alias("hops"))
+    newest, found = scratch_table(direct.distinct(), longest=F.max("hops"))
+    paths, known = newest, 1
     while found["longest"] == known:
-        heads = paths.where(F.col("hops") == known).select(
+        heads = newest.where(F.col("hops") == known).select(
             *keys, "source", F.col("target").alias("via")
         )
-        longer = heads.join(paths.withColumnRenamed("source", "via"), [*keys, "via"]).select(
-            *keys, "source", "target", (F.col("hops") + known).alias("hops")
-        )
-        shortest = (
-            stack([paths, longer.where(is_path)])
-            .groupBy(*keys, "source", "target")
-            .agg(F.min("hops").alias("hops"))
+        longer = (
+            heads.join(paths.withColumnRenamed("source", "via"), [*keys, "via"])
+            .where(is_path)
+            .groupBy(*pair)
+            .agg((F.min("hops") + known).alias("hops"))
         )
-        paths, found = scratch_table(shortest, longest=F.max("hops"))
-        known *= 2
+        newest, found = scratch_table(longer.join(paths, pair, "anti"), longest=F.max("hops"))
+        paths, known = stack([paths, newest]), known * 2
     return paths

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costlens.functions.times import HOUR_MS
 from costlens.operators import flows, ordered
 from costlens.operators.bounded import collect_bounded, small_table
-from costlens.operators.graphs import connected_components, reachable
+from costlens.operators.graphs import connected_components, reachable, without_shortcuts
 from costlens.operators.intervals import as_intervals, concurrency, cut_into_hours
 from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.operators.quantiles import median, percentile, ranked_values
@@ -123,14 +123,44 @@ def test_totals_of_what_each_node_reaches_count_every_node_once(spark):
     assert_rows(flows.reach_totals(weights, edges, ["key"], spare_nodes=20), expected)
 
 
-def test_a_long_chain_a_large_cycle_and_a_hub_are_summed_without_their_pairs(spark, monkeypatch):
-    size, hub, core_edges = 20_000, 10_000, []
+def test_removing_shortcuts_keeps_every_path_even_around_cycles(spark):
+    pick = random.Random(7)
+    graphs = {key: {tuple(pick.sample(range(8), 2)) for _ in range(8 + key)} for key in range(40)}
+    edges = numbers(spark, "key source target", [(k, *e) for k in graphs for e in graphs[k]])
+    kept, removed = without_shortcuts(edges, ["key"], seed=0)
+    kept = records(kept)
+    assert 0 < removed == sum(map(len, graphs.values())) - len(kept)
+    for key, before in graphs.items():
+        after = [(row["source"], row["target"]) for row in kept if row["key"] == key]
+        assert all(hops_from(n, after).keys() == hops_from(n, before).keys() for n in range(8))
+
+
+@pytest.fixture
+def core_edges(monkeypatch):
+    """The number of edges in each graph whose pairs were listed."""
+    counts = []
 
     def counted(edges, keys):
-        core_edges.append(edges.count())
+        counts.append(edges.count())
         return reachable(edges, keys)
 
     monkeypatch.setattr(flows, "reachable", counted)
+    return counts
+
+
+def test_a_chain_whose_links_all_lead_to_shared_nodes_shrinks_too(spark, core_edges):
+    size = 600
+    edges = [(1, n, other) for n in range(size) for other in (n + 1, -1, -2)]
+    weights = numbers(spark, "key node weight", [(1, -1, 7)])
+    expected = [(1, n, size - n + 3, 7) for n in range(size)]
+    expected += [(1, size, 1, 0), (1, -1, 1, 7), (1, -2, 1, 0)]
+    table = numbers(spark, "key source target", edges)
+    assert_rows(flows.reach_totals(weights, table, ["key"], spare_nodes=200), expected)
+    assert core_edges[0] < len(edges) / 2
+
+
+def test_a_long_chain_a_large_cycle_and_a_hub_are_summed_without_their_pairs(spark, core_edges):
+    size, hub = 20_000, 10_000
     edges = [(1, n, n + 1) for n in range(size - 1)] + [(2, n, (n + 1) % size) for n in range(size)]
     edges += [(3, min(n, hub), max(n, hub)) for n in range(size)]
     weights = numbers(spark, "key node weight", [(key, size - 1, 7) for key in (1, 2, 3)])
