@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from costlens.functions.numbers import totals
 from costlens.functions.times import HOUR_MS, MINUTE_MS
 from costlens.operators.ordered import following, running_sum, with_stepped_columns
 from costlens.operators.series import steps_between
@@ -49,6 +50,55 @@ def cut_into_hours(intervals: DataFrame) -> DataFrame:
     ).withColumns({"slice_start": start, "slice_end": end, "slice_ms": end - start})
 
 
+def _outer_minutes(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The parts of slices in their first and last minute, merged where they start together.
+
+    A part lasts ``since`` one offset in the hour ``until`` another. The minutes in between, which a
+    slice fills, are the bits of ``whole_minutes``.
+    """
+    start, end = (F.col(edge) - F.col("hour") * HOUR_MS for edge in ("slice_start", "slice_end"))
+    first, last = (F.floor(offset / MINUTE_MS).cast("int") for offset in (start, end - 1))
+    one, minute = F.lit(1).cast("long"), F.col("minute")
+    inner = F.call_function("shiftleft", one, last) - F.call_function("shiftleft", one, first + 1)
+    return (
+        slices.withColumn("minute", F.explode(F.array_distinct(F.array(first, last))))
+        .groupBy(*keys, "hour", minute, F.greatest(start, minute * MINUTE_MS).alias("since"))
+        .agg(
+            F.max(F.least(end, (minute + 1) * MINUTE_MS)).alias("until"),
+            F.bit_or(F.greatest(inner, F.lit(0))).alias("whole_minutes"),
+            F.count_if(minute == first).alias("slices"),
+            F.sum(F.when(minute == first, F.col("slice_ms"))).alias("slice_ms"),
+        )
+    )
+
+
+def coverage(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``hour``, its ``slices``, their ``slice_ms`` and the ``covered_ms`` of any.
+
+    Unlike :func:`concurrency`, this carries nothing from one minute to the next, and so takes a
+    single pass. A task sorts 60,000 rows of a crowded hour at most.
+    """
+    in_minute = Window.partitionBy(*keys, "hour", "minute").orderBy("since")
+    reached = F.max("until").over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
+    added = F.greatest(F.col("until") - F.greatest("since", reached), F.lit(0))
+    whole = F.col("whole_minutes")
+    sums = F.bit_or(whole).alias("whole_minutes"), *totals("slices", "slice_ms")
+
+    def add_unless_whole(total: Column, part: Column) -> Column:
+        return total + part["ms"] * (1 - F.getbit(whole, part["minute"]))
+
+    covered = F.aggregate("parts", F.bit_count(whole).cast("long") * MINUTE_MS, add_unless_whole)
+    return (
+        _outer_minutes(slices, keys)
+        .withColumn("ms", added)
+        .groupBy(*keys, "hour", "minute")
+        .agg(*sums, *totals("ms"))
+        .groupBy(*keys, "hour")
+        .agg(*sums, F.collect_list(F.struct("minute", "ms")).alias("parts"))
+        .select(*keys, "hour", "slices", "slice_ms", covered.alias("covered_ms"))
+    )
+
+
 def slice_edges(slices: DataFrame) -> DataFrame:
     """Two rows per slice: ``edge`` is 1 with its start in ``at_ms``, and -1 with its end."""
     return slices.withColumn("edge", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn(

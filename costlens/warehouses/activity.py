@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from costlens.functions.history import ran_on_known_warehouse, wait_ms
 from costlens.functions.numbers import totals
 from costlens.functions.times import HOUR_MS, hour_date, hour_start
-from costlens.operators.intervals import as_intervals, at_start, concurrency, cut_into_hours
+from costlens.operators.intervals import (
+    as_intervals,
+    at_start,
+    concurrency,
+    coverage,
+    cut_into_hours,
+)
 from costlens.operators.ordered import earlier_max, with_ordered_columns
 from costlens.plans.allocation import WAREHOUSE_HOUR
 from costlens.plans.metering import warehouse_hours
@@ -35,24 +41,11 @@ def warehouse_runs(history: DataFrame, *columns: str, **derived: Column) -> Data
     return distinct_queries(run_intervals(history), "warehouse_id", *interval, *columns, **derived)
 
 
-def busy_ms() -> Column:
-    """Aggregate over the instants of a sweep: the time in which anything was under way."""
-    return F.sum(F.when(F.col("level") > 0, F.col("lasts_ms")))
-
-
 def hourly_utilization(history: DataFrame, metering: DataFrame) -> DataFrame:
     """Run time, busy time and credits of every warehouse-hour that was used or metered."""
-    instants = concurrency(
-        cut_into_hours(warehouse_runs(history)),
-        WAREHOUSE_KEY,
-        F.count(at_start(F.lit(1))).alias("queries"),
-    )
-    usage = instants.groupBy(*WAREHOUSE_HOUR).agg(
-        *totals("queries"),
-        F.sum(F.col("level") * F.col("lasts_ms")).alias("query_ms"),
-        busy_ms().alias("busy_ms"),
-    )
     measures = ["queries", "query_ms", "busy_ms"]
+    slices = cut_into_hours(warehouse_runs(history))
+    usage = coverage(slices, WAREHOUSE_KEY).toDF(*WAREHOUSE_HOUR, *measures)
     return (
         usage.join(warehouse_hours(metering), list(WAREHOUSE_HOUR), "full")
         .fillna(0, measures)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.history import size_step, spill_kind
-from costlens.functions.numbers import at_least, totals
+from costlens.functions.numbers import at_least, sum_or_zero, totals
 from costlens.functions.times import HOUR_MS
 from costlens.operators.intervals import concurrency, cut_into_hours
 from costlens.operators.joins import shared, stack
@@ -14,7 +14,7 @@ from costlens.operators.series import fill_nulls
 from costlens.plans.allocation import WAREHOUSE_HOUR
 from costlens.plans.metering import warehouse_hours
 from costlens.sources.schemas import WAREHOUSE_KEY
-from costlens.warehouses.activity import busy_ms, warehouse_runs
+from costlens.warehouses.activity import warehouse_runs
 
 # The queries that one cluster runs at once before it queues the next.
 SLOTS_PER_CLUSTER = 8
@@ -54,7 +54,7 @@ def _hours(history: DataFrame, metering: DataFrame) -> DataFrame:
             F.max(known_run_ms)["size_step"].alias("size_step"),
             F.greatest(F.max("clusters"), F.lit(1)).alias("clusters"),
             F.zeroifnull(F.max("level")).alias("peak"),
-            F.zeroifnull(busy_ms()).alias("busy_ms"),
+            sum_or_zero(F.when(F.col("level") > 0, F.col("lasts_ms"))).alias("busy_ms"),
             *totals(*durations, "compute_credits"),
         )
     )

@@ -10,11 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from costlens.functions.times import HOUR_MS
+from costlens.functions.times import HOUR_MS, MINUTE_MS
 from costlens.operators import flows, ordered
 from costlens.operators.bounded import collect_bounded, small_table
 from costlens.operators.graphs import connected_components, reachable, without_shortcuts
-from costlens.operators.intervals import as_intervals, concurrency, cut_into_hours
+from costlens.operators.intervals import as_intervals, concurrency, coverage, cut_into_hours
 from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.operators.quantiles import median, percentile, ranked_values
 from costlens.operators.ranking import top_rows
@@ -208,6 +208,24 @@ def test_the_sweep_counts_and_integrates_the_intervals_under_way(spark):
         assert row["area"] == sum(max(min(b, now) - max(a, top), 0) for a, b in forward)
 
 
+def test_coverage_equals_a_count_of_every_millisecond(spark):
+    pick, rows, expected = random.Random(8), [], []
+    for key in range(12):
+        under_way = np.zeros((4, HOUR_MS), np.int8)
+        for _ in range(1 + 5 * key):
+            since = pick.randrange(1, 120) * MINUTE_MS + pick.choice([-1, 0, 1, 20_000, 30_000])
+            length = pick.choice([1, 10_000, 25_000, MINUTE_MS, 150_000, HOUR_MS // (key + 1) * 2])
+            under_way.ravel()[since : since + length] += 1
+            rows.append((key, since - HOUR_MS, since + length - HOUR_MS))
+        for hour, levels in enumerate(under_way, -1):
+            top = hour * HOUR_MS
+            if count := sum(k == key and a < top + HOUR_MS and b > top for k, a, b in rows):
+                expected.append((key, hour, count, levels.sum(), np.count_nonzero(levels)))
+    table = numbers(spark, "key begins ends", rows)
+    slices = cut_into_hours(as_intervals(table, F.col("begins"), F.col("ends")))
+    assert_rows(coverage(slices, ["key"]), expected)
+
+
 def test_a_crowded_hour_is_swept_by_many_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": 8})
     count, start = 30_000, F.col("id") * 100
