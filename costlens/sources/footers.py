@@ -6,6 +6,7 @@ Those rows would drop out of a costing, or lose their cost, without any error.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
@@ -14,9 +15,10 @@ import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from costlens.operators.bounded import collect_bounded
+from costlens.operators.joins import stack
 from costlens.sources.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, InputTable, SchemaError
 
 # For each type, a value that no real row holds, in SQL.
@@ -26,26 +28,68 @@ _MARKERS = {
     DOUBLE: "-1.7976931348623155E308D",
     DATE: "DATE '9999-12-30'",
     TIMESTAMP: "TIMESTAMP '9999-12-30 01:02:03.456789Z'",
+    TimestampNTZType(): "TIMESTAMP_NTZ '9999-12-30 01:02:03.456789'",
 }
 
 
-def _one_file_per_schema(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    """Read all footers on the executors. A file that Arrow cannot open stands for itself."""
+def _with_default(field: StructField, value: str | None) -> StructField:
+    """``field``, such that a file without it gives the SQL ``value`` in the place of null."""
+    return StructField(field.name, field.dataType, True, value and {"EXISTS_DEFAULT": value})
 
-    def describe(uri: str) -> str:
+
+def _literal_path(uri: str) -> str:
+    return "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in unquote(uri))
+
+
+def _one_file_per_schema(spark: SparkSession, files: Sequence[str]) -> dict[str | None, str]:
+    """Read all footers on the executors. Files that Arrow cannot open have the schema None."""
+
+    def describe(uri: str) -> str | None:
         try:
             system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             return str([(one.name, one.type) for one in pq.read_schema(path, filesystem=system)])
         except (OSError, ValueError, pa.ArrowException):
-            return uri
+            return None
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("fields", pa.array(map(describe, batch["uri"].to_pylist())))
+            fields = pa.array(map(describe, batch["uri"].to_pylist()), pa.string())
+            yield batch.append_column("fields", fields)
 
     listed = spark.createDataFrame(pa.table({"uri": files}))
     described = listed.mapInArrow(describe_all, "uri string, fields string")
-    return [row[1] for row in collect_bounded(described.groupBy(F.md5("fields")).agg(F.min("uri")))]
+    return dict(collect_bounded(described.groupBy(F.md5("fields")).agg(F.min("uri"))))
+
+
+def incomplete_files(spark: SparkSession, files: Sequence[str], schema: StructType) -> DataFrame:
+    """The ``file_path`` of each of the ``files`` whose rows lack a column of ``schema``.
+
+    This works on any storage that Spark can read. It searches for markers, which the statistics in
+    a sound file's footer rule out. A type with no value to spare is counted instead, once as it is
+    and once with a default.
+    """
+
+    def read(fields: Sequence[StructField]) -> DataFrame:
+        rows = spark.read.schema(StructType(fields)).parquet(*map(_literal_path, files))
+        return rows.select("*", "_metadata.file_path")
+
+    def filler(field: StructField) -> str:
+        return _MARKERS.get(field.dataType, f"CAST(0 AS {field.dataType.simpleString()})")
+
+    filled = read([_with_default(field, filler(field)) for field in schema])
+
+    def lacking(marker: str | None, names: Sequence[str]) -> DataFrame:
+        if marker:
+            return filled.where(" OR ".join(f"{name} = {marker}" for name in names))
+        counts = list(map(F.count, names))
+        as_they_are = read(schema.fields).groupBy("file_path").agg(*counts)
+        return filled.groupBy("file_path").agg(*counts).subtract(as_they_are)
+
+    # Each type is searched on its own, so that one without statistics has no other column read.
+    by_marker = defaultdict(list)
+    for field in schema:
+        by_marker[_MARKERS.get(field.dataType)].append(field.name)
+    return stack(lacking(*group).select("file_path") for group in by_marker.items()).distinct()
 
 
 def unseen_files(rows: DataFrame) -> list[str]:
@@ -62,13 +106,23 @@ def check_files(spark: SparkSession, files: Sequence[str], table: InputTable, *g
     Raises:
         SchemaError: naming a file and its missing or unusable columns.
     """
-    for path in map(unquote, _one_file_per_schema(spark, files) if len(files) > 1 else files):
-        literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in path)
+
+    def checked_schema(uri: str) -> StructType:
+        path, schema = unquote(uri), spark.read.parquet(_literal_path(uri)).schema
         outside = [f for f in table.schema if f.name in given or f"/{f.name}=" in path.lower()]
         try:
-            table.check(StructType([*spark.read.parquet(literal).schema, *outside]))
+            table.check(StructType([*schema, *outside]))
         except SchemaError as error:
             raise SchemaError(f"{error} in {path}") from None
+        return schema
+
+    samples = _one_file_per_schema(spark, files) if len(files) > 1 else dict(zip(files, files))
+    schemas = {kind: checked_schema(uri) for kind, uri in samples.items()}
+    if None in schemas:
+        required = set(table.schema.names) - {*table.optional, *given}
+        expected = StructType([one for one in schemas[None] if one.name.lower() in required])
+        for row in collect_bounded(incomplete_files(spark, files, expected)):
+            checked_schema(row["file_path"])
 
 
 def with_markers(table: InputTable) -> StructType:
@@ -76,7 +130,7 @@ def with_markers(table: InputTable) -> StructType:
 
     def marked(field: StructField) -> StructField:
         marker = None if field.name in table.optional else _MARKERS.get(field.dataType)
-        return StructField(field.name, field.dataType, True, marker and {"EXISTS_DEFAULT": marker})
+        return _with_default(field, marker)
 
     return StructType(list(map(marked, table.schema)))
 
