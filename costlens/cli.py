@@ -18,9 +18,10 @@ from costlens.loads.ledger import close_months, open_ledger
 from costlens.loads.replay import ScheduledLoad
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.store import CostStore
-from costlens.loads.upkeep import FILE_BYTES, compact
+from costlens.loads.upkeep import compact
 from costlens.plans.costing import Costing
 from costlens.session import build_session
+from costlens.sinks.batch_table import FILE_BYTES
 from costlens.sources.accounts import (
     HistoryFolders,
     HistoryTables,
@@ -133,7 +134,8 @@ def _stream(spark: SparkSession, config: CostingConfig, args: Arguments) -> None
     """Bring a streaming job's table up to date with the files that have arrived."""
     job_type, tables = STREAMS[args.name]
     job = job_type(spark, args.target, config)
-    job.catch_up(*(read_arrivals(spark, table.path_in(args.data), table) for table in tables))
+    arrivals = (read_arrivals(spark, table.path_in(args.data), table) for table in tables)
+    job.catch_up(*arrivals, compact=args.compact)
     _show(job.read())
 
 
@@ -201,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     for writer in (load, merge, recost, tidy, close):
         writer.add_argument("--view", help="keep the table readable under this catalog name")
     command("export", _export, "--target", "--output")
-    command("stream", _stream, "--data", "--target").add_argument("name", choices=STREAMS)
+    stream = command("stream", _stream, "--data", "--target")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--compact", action="store_true", help="then merge the job's small files")
     return parser
 
 

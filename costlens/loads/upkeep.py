@@ -11,9 +11,9 @@ from costlens.functions.numbers import totals
 from costlens.functions.times import utc_date
 from costlens.loads.incremental import require_no_load
 from costlens.loads.store import CostStore
+from costlens.sinks.batch_table import FILE_BYTES
 from costlens.sources.schemas import ACCOUNT
 
-FILE_BYTES = 128 << 20
 END_DAY = [ACCOUNT, "end_date"]
 
 

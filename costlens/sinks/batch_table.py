@@ -29,6 +29,8 @@ from costlens.operators.joins import lookup
 from costlens.sources.files import list_names, publish_text, read_text, remove_folder
 from costlens.sources.schemas import ACCOUNT, DATE, LONG, STRING, TIMESTAMP, struct_of
 
+FILE_BYTES = 128 << 20
+
 _FOLDER_COLUMNS = struct_of(batch=STRING, period=DATE)
 _FILE_COLUMNS = struct_of(file_path=STRING, file_size=LONG)
 
@@ -94,6 +96,10 @@ class BatchTable:
         batch, stored = self.commit.batch, self.commit.periods
         return [day for day in self.periods() if batch in stored[day.isoformat()]]
 
+    def split_periods(self) -> list[date]:
+        """The first day of every period whose rows lie in several batches."""
+        return [day for day in self.periods() if len(self.commit.periods[day.isoformat()]) > 1]
+
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days that ``rows`` would be stored under."""
         return distinct_days(rows, self._day())
@@ -150,7 +156,8 @@ class BatchTable:
             rows = self.read(days).withColumn("period", self._period())
             rows = rows.join(F.broadcast(small_table(self.spark, plan, crowded.schema)), "period")
             slot = F.pmod(F.xxhash64(*self.schema.names), F.col("wanted"))
-            dealt = rows.repartitionByRange(sum(row["wanted"] for row in plan), "period", slot)
+            tasks = sum(row["wanted"] for row in plan)
+            dealt = rows.repartitionByRange(tasks, *self._levels(), slot)
             self._swap(days, self._write(dealt.drop("wanted", "found")), self.commit.label, note)
 
     def unused_folders(self) -> list[str]:

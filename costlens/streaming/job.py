@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from costlens.config import CostingConfig
 from costlens.functions.times import on_days
 from costlens.operators.ranking import drop_copies
-from costlens.sinks.batch_table import BatchTable
+from costlens.sinks.batch_table import FILE_BYTES, BatchTable
 from costlens.sources.footers import refuse_markers, with_markers
 from costlens.sources.schemas import QUERY_KEY, InputTable
 
@@ -53,10 +53,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = path
         self.config = config
+        self.tables: list[BatchTable] = []
 
     def table(self, name: str, schema: StructType, dated_by: str, **layout: Any) -> BatchTable:
         """One of the job's own tables."""
-        return BatchTable(self.spark, f"{self.path}/{name}", schema, dated_by, **layout)
+        table = BatchTable(self.spark, f"{self.path}/{name}", schema, dated_by, **layout)
+        self.tables.append(table)
+        return table
 
     def prepare(self, *arrivals: DataFrame) -> DataFrame:
         """The stream of the rows and columns that the job needs."""
@@ -78,9 +81,16 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, *arrivals: DataFrame) -> None:
-        """Take in everything that has arrived so far, then stop."""
+    def catch_up(self, *arrivals: DataFrame, compact: bool = False) -> None:
+        """Take in everything that has arrived so far, then stop.
+
+        To ``compact`` then merges the small files that batches have left in the job's tables. That
+        is safe only here, as a batch that was stopped half-way needs them as it left them.
+        """
         self.start(*arrivals, availableNow=True).awaitTermination()
+        if compact:
+            for table in self.tables:
+                table.compact(table.split_periods(), FILE_BYTES, **table.commit.note)
 
     def read(self) -> DataFrame:
         """The result as of the last whole batch."""

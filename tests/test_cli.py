@@ -56,5 +56,5 @@ def test_accounts_are_found_and_read_in_the_session_catalog(spark, data, tmp_pat
 
 
 def test_a_stream_catches_up_with_its_table(data, tmp_path, capsys):
-    run("stream", "credit_alerts", *data, "--target", tmp_path / "alerts")
+    run("stream", "credit_alerts", *data, "--target", tmp_path / "alerts", "--compact")
     assert "10.0" in capsys.readouterr().out

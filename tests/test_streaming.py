@@ -169,3 +169,19 @@ def test_a_file_without_a_column_is_not_consumed_until_it_is_mended(spark, inbox
     write(file, HISTORY, example.QUERIES[:1])
     job.catch_up(arrivals)
     assert_rows(job.read(), [(clock("01-01 10:00"), 1)], "hour_start", "queries")
+
+
+@pytest.mark.parametrize(
+    ("job_type", "column", "expected"),
+    [(HistoryLanding, "query_id", ["a", "b", "c"]), (HourlyRuntime, "queries", [3])],
+)
+def test_a_job_resumes_from_compacted_tables(spark, inbox, path, job_type, column, expected):
+    first, second, third = (query(name, "01-02 10:00", "01-02 10:30") for name in "abc")
+    inbox.deliver(HISTORY, [first])
+    job = job_type(spark, path, DEFAULT_CONFIG)
+    job.catch_up(inbox.deliver(HISTORY, [second]), compact=True)
+    assert {len(table.read().inputFiles()) for table in job.tables} == {1}
+
+    resumed = job_type(spark, path, DEFAULT_CONFIG)
+    resumed.catch_up(inbox.deliver(HISTORY, [first, third]))
+    assert_rows(resumed.read(), [(value,) for value in expected], column)
