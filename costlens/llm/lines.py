@@ -5,6 +5,8 @@ A window is a run of ``min_lines`` lines, or a shorter one that has ``min_words`
 runs that hold a window are sure to share a fingerprint. Positions that share one are extended both
 ways and compared with the earliest position that extends alike. They are never paired with each
 other, so a line that most documents hold costs no more than others.
+
+A line of fewer words is a window by itself if ``min_documents`` documents of the corpus hold it.
 """
 
 from __future__ import annotations
@@ -15,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.expressions import counting, let, part, record, unpack
-from costlens.operators.joins import lookup
+from costlens.operators.joins import lookup, stack
 from costlens.session import stored
 
 MIN_LINES = 3
-MIN_WORDS = 50
+MIN_WORDS = 5
+MIN_DOCUMENTS = 10
 
 
 @dataclass(frozen=True)
@@ -28,10 +31,11 @@ class _Windows:
 
     min_lines: int
     min_words: int
+    min_documents: int
 
     def __post_init__(self) -> None:
-        if self.min_lines < 1 or self.min_words < 1:
-            raise ValueError("min_lines and min_words must be at least 1")
+        if min(self.min_lines, self.min_words, self.min_documents) < 1:
+            raise ValueError("min_lines, min_words and min_documents must be at least 1")
 
     @property
     def longest(self) -> int:
@@ -84,28 +88,50 @@ def _winnow(lines: Column, windows: _Windows) -> Column:
     return F.transform(F.array_distinct(selected), with_surroundings)
 
 
-def _shared_positions(keyed: DataFrame, windows: _Windows) -> DataFrame:
+def _shared_positions(hashed: DataFrame, windows: _Windows) -> DataFrame:
     """The selected positions whose fingerprint was also selected somewhere else."""
-    selected = let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, windows))
-    positions = stored(keyed.select("doc_id", "version", F.inline_outer(selected)).dropna())
+    selected = _winnow(F.col("lines"), windows)
+    positions = stored(hashed.select("doc_id", "version", F.inline_outer(selected)).dropna())
     common = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     return lookup(positions, common, ["fingerprint"], "inner")
 
 
-def _repeated_lines(positions: DataFrame, windows: _Windows) -> DataFrame:
-    """Per text, the sorted numbers of the lines in runs that have an earlier equal."""
-    around, hashes, numbers = F.col("around"), F.col("window.hash"), F.col("window.number")
-    # A position extends, to either side, into every window of which it is the minimum.
+def _extensions(positions: DataFrame, windows: _Windows) -> DataFrame:
+    """Each position extended, to either side, into every ``window`` of which it is the minimum."""
+    around = F.col("around")
     nearby = F.transform(counting(1, F.size(around)), lambda at: windows.starting_at(around, at))
-    extended = (
+    return (
         positions.withColumn("window", F.explode_outer(F.flatten(nearby)))
-        .where(F.array_min(hashes) == F.col("fingerprint"))
-        .select(
-            "fingerprint",
-            F.xxhash64(hashes).alias("extension"),
-            F.struct("doc_id", "version", F.array_min(numbers).alias("line")).alias("place"),
-            F.array_max(numbers).alias("last_line"),
-        )
+        .where(F.array_min("window.hash") == F.col("fingerprint"))
+        .drop("around")
+    )
+
+
+def _common_lines(hashed: DataFrame, windows: _Windows) -> DataFrame:
+    """Each occurrence of a line of few words that many documents hold, as its own ``window``."""
+    line = F.col("line")
+    short = (
+        hashed.withColumn("line", F.explode("lines"))
+        .where(line["words"] < windows.min_words)
+        .withColumns({"fingerprint": line["hash"], "window": F.array(line)})
+        .drop("lines", "line")
+    )
+    holders = short.groupBy("fingerprint").agg(F.count_distinct("doc_id", "version").alias("count"))
+    common = holders.where(F.col("count") >= windows.min_documents).drop("count")
+    return lookup(short, common, ["fingerprint"], "inner")
+
+
+def _repeated_lines(keyed: DataFrame, windows: _Windows) -> DataFrame:
+    """Per text, the sorted numbers of the lines in windows that have an earlier equal."""
+    lines = _hashed_lines(F.col("text")).alias("lines")
+    hashed = stored(keyed.dropna().select("doc_id", "version", lines))
+    runs = _extensions(_shared_positions(hashed, windows), windows)
+    hashes, numbers = F.col("window.hash"), F.col("window.number")
+    extended = stack([runs, _common_lines(hashed, windows)]).select(
+        "fingerprint",
+        F.xxhash64(hashes).alias("extension"),
+        F.struct("doc_id", "version", F.array_min(numbers).alias("line")).alias("place"),
+        F.array_max(numbers).alias("last_line"),
     )
     earliest = extended.groupBy("fingerprint", "extension").agg(F.min("place").alias("earliest"))
     return (
@@ -136,21 +162,25 @@ def _deduplicated(documents: DataFrame, windows: _Windows) -> DataFrame:
     """Each input ``row``, the numbers of its ``removed`` lines, and the ``text`` that is left."""
     text = F.col("text").cast("string")
     key = [F.col("doc_id").cast("long"), F.xxhash64(text).alias("version")]
-    positions = _shared_positions(documents.select(*key, text), windows)
+    repeated = _repeated_lines(documents.select(*key, text), windows)
     rows = documents.select(*key, F.struct("*").alias("row"))
-    rows = lookup(rows, _repeated_lines(positions, windows), ["doc_id", "version"])
+    rows = lookup(rows, repeated, ["doc_id", "version"])
     removed = F.coalesce("removed", F.array())
     left = _without(F.col("row.text").cast("string"), removed)
     return rows.select("row", removed.alias("removed"), left.alias("text"))
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
-    """Delete every long run of whole lines that also starts at an earlier place.
+    """Delete every long run of whole lines, and every common line, that also occurs earlier.
 
-    A run is long from ``min_lines`` lines or from ``min_words`` words, so a copied paragraph goes
-    even if it is a single line, while a heading or a greeting stays.
+    A run is long from ``min_lines`` lines or from ``min_words`` words, so a copied sentence goes
+    even if it is a single line. A line is common if at least ``min_documents`` of all documents
+    hold it, so a footer goes however short it is, while a word or two that a few share stay.
 
     Places are ordered by ``doc_id`` and then by line, so a repeat within a document goes too. Lines
     are compared by 64-bit hashes, without spaces, tabs and carriage returns at their ends. Blank
@@ -162,11 +192,11 @@ def remove_repeated_lines(
     stays as it is. Rows with the same id and text are one document and get the same result.
 
     Raises:
-        ValueError: if ``min_lines`` or ``min_words`` is below 1.
+        ValueError: if ``min_lines``, ``min_words`` or ``min_documents`` is below 1.
     """
     removed = F.col("removed")
     return unpack(
-        _deduplicated(documents, _Windows(min_lines, min_words)),
+        _deduplicated(documents, _Windows(min_lines, min_words, min_documents)),
         text=F.col("text"),
         n_removed=F.size(removed).cast("long"),
         removed_runs=_runs(removed),
@@ -174,7 +204,10 @@ def remove_repeated_lines(
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    documents: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """As ``remove_repeated_lines``, with no added column and without the rows that it empties.
 
@@ -185,5 +218,5 @@ def drop_repeated_lines(
     if kind := dict(documents.dtypes).get("n_chars"):
         length = F.length(text).cast(kind)
         changes["n_chars"] = F.when(changed, length).otherwise(F.col("row.n_chars"))
-    rows = _deduplicated(documents, _Windows(min_lines, min_words))
+    rows = _deduplicated(documents, _Windows(min_lines, min_words, min_documents))
     return unpack(rows.where(~changed | text.rlike(r"\S")), **changes)

@@ -1,18 +1,20 @@
 """Winnowing deletes exactly the runs of lines that a comparison of all runs finds."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from costlens.llm.lines import MIN_WORDS, drop_repeated_lines, remove_repeated_lines
+from costlens.llm.lines import MIN_DOCUMENTS, MIN_WORDS, drop_repeated_lines, remove_repeated_lines
 from tests.comparing import assert_rows
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, table
 
 pytestmark = pytest.mark.usefixtures("without_python_workers")
 
 
-def brute_force(rows, min_lines, min_words=MIN_WORDS):
+def brute_force(rows, min_lines, min_words=MIN_WORDS, min_documents=MIN_DOCUMENTS):
+    holders = Counter(line for _, text in rows for line in set(map(str.strip, text.split("\n"))))
     seen = set()
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n"), set()
@@ -21,29 +23,48 @@ def brute_force(rows, min_lines, min_words=MIN_WORDS):
             numbers = filled[start:end]
             run = tuple(lines[number].strip() for number in numbers)
             is_long = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
-            if is_long and run in seen:
+            is_common = len(run) == 1 and holders[run[0]] >= min_documents
+            if (is_long or is_common) and run in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         kept = [line for number, line in enumerate(lines) if number not in removed]
         yield doc_id, "\n".join(kept), len(removed)
 
 
-@pytest.mark.parametrize("min_lines", [1, 3, 5])
-def test_random_texts_of_few_different_lines(spark, min_lines):
+# No line is in 81 of the 80 texts, so those cases depend on the runs alone.
+@pytest.mark.parametrize("min_lines, min_documents", [(1, 81), (3, 81), (5, 81), (3, 55)])
+def test_random_texts_of_few_different_lines(spark, min_lines, min_documents):
     rng = random.Random(min_lines)
     lines = ["", " a", "a\r", *"abcdefghijkl"[: 30 // min_lines - 3]]
     rows = [(n, "\n".join(rng.choices(lines, k=rng.randint(1, 25)))) for n in range(80)]
-    result = remove_repeated_lines(documents(spark, rows[::-1]), min_lines)
-    assert_rows(result, list(brute_force(rows, min_lines)), "doc_id", "text", "n_removed")
+    limits = min_lines, MIN_WORDS, min_documents
+    result = remove_repeated_lines(documents(spark, rows[::-1]), *limits)
+    assert_rows(result, list(brute_force(rows, *limits)), "doc_id", "text", "n_removed")
 
 
-@pytest.mark.parametrize("min_lines", [3, 6])
-def test_random_texts_of_short_and_long_lines(spark, min_lines):
+@pytest.mark.parametrize("min_lines, min_documents", [(3, 81), (6, 81), (3, 30)])
+def test_random_texts_of_short_and_long_lines(spark, min_lines, min_documents):
     rng = random.Random(min_lines)
     lines = ["", *("  ".join([f"w{n}"] * rng.choice([1, 1, 2, 3, 5, 7])) for n in range(25))]
     rows = [(n, "\n".join(rng.choices(lines, k=rng.randint(1, 25)))) for n in range(80)]
-    result = remove_repeated_lines(documents(spark, rows), min_lines, min_words=7)
-    assert_rows(result, list(brute_force(rows, min_lines, 7)), "doc_id", "text", "n_removed")
+    limits = min_lines, 7, min_documents
+    result = remove_repeated_lines(documents(spark, rows), *limits)
+    assert_rows(result, list(brute_force(rows, *limits)), "doc_id", "text", "n_removed")
+
+
+def test_a_footer_of_many_documents_stays_only_in_the_first(spark):
+    # A footer made up for the test.
+    rows = [(n, f"page {n}\nImprint") for n in range(MIN_DOCUMENTS)]
+    expected = [rows[0], *((n, f"page {n}") for n, _ in rows[1:])]
+    assert_rows(remove_repeated_lines(documents(spark, rows)), expected, "doc_id", "text")
+
+
+def test_a_handful_of_words_goes_at_once_and_fewer_that_few_documents_share_stay(spark):
+    few = [(n, f"Yes.\npage {n}\nYes.") for n in range(MIN_DOCUMENTS - 1)]
+    kept = [*few, few[0], (None, "Yes."), (100, "a b c d e\nx\nf g\nh i j\ny\nk l m n")]
+    rows = [*kept, (101, "f g\nh i j\nk l m n\na b c d e")]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert_rows(result, [*kept, (101, "k l m n")], "doc_id", "text")
 
 
 def test_a_passage_of_one_line_goes_with_the_short_line_beside_it(spark):
