@@ -23,11 +23,9 @@ from costlens.llm.texts import (
     byte_lengths,
     hash_strings,
     map_text,
-    sample_ids,
     training_texts,
 )
 from costlens.llm.weak_labels import LABELLERS, Labeller, LabelModel, ballots, with_previous
-from costlens.operators.joins import stack
 from costlens.session import stored
 
 FEATURE_BITS = 18
@@ -91,12 +89,16 @@ class QualityClassifier:
         documents: DataFrame,
         labellers: Sequence[Labeller] = LABELLERS,
         max_examples: int = 1000,
-        max_example_chars: int = 20_000,
+        mean_example_chars: int = 20_000,
     ) -> QualityClassifier:
         """Fit the label model on all ``documents``, and the scorer on a sample of them.
 
-        The sample has at most ``max_examples`` of each class, of at most ``max_example_chars``.
+        The sample has at most ``max_examples`` of each class, of any length, and for each class at
+        most that number times ``mean_example_chars`` characters in all.
         Besides it, only one count for each different ballot is collected.
+
+        Raises:
+            ValueError: if a class has documents but none of them fits into the sample.
         """
         ballot = map_text(lambda texts: pa.array(ballots(texts, labellers)), "long").alias("ballot")
         voted = stored(documents.select(F.col("doc_id").cast("long"), ballot))
@@ -104,8 +106,9 @@ class QualityClassifier:
         label_model = LabelModel.fit(seen, counts, len(labellers))
 
         is_junk = F.col("ballot").isin(seen[label_model.posterior(seen) < 0.5].tolist())
-        sample = stack(sample_ids(voted.where(side), max_examples) for side in (is_junk, ~is_junk))
-        examples = training_texts(documents, sample, max_example_chars)
+        sides = {"junk": is_junk, "good": ~is_junk}
+        classes = {name: (voted.where(side), max_examples) for name, side in sides.items()}
+        examples = training_texts(documents, classes, mean_example_chars)
         targets = label_model.posterior(examples["ballot"].to_numpy())
         texts = examples["text"].combine_chunks()
         return cls(label_model, _fit_weights(texts, targets, ridge=1e-4, steps=100))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.arrays import bounded_slices, offsets_of
+from costlens.operators.joins import stack
+from costlens.session import stored
 
 PIECE_BYTES = 2 << 20
 
@@ -105,12 +107,37 @@ def sample_ids(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(max_rows)
 
 
-def training_texts(documents: DataFrame, sample: DataFrame, max_chars: int) -> pa.Table:
-    """Collect a ``sample`` made by ``sample_ids``, with one text for each of its rows.
+def training_texts(
+    documents: DataFrame, classes: Mapping[str, tuple[DataFrame, int]], mean_chars: int
+) -> pa.Table:
+    """Collect a sample of each class, with one whole text for each of its rows.
 
-    Texts of over ``max_chars`` are left out, which bounds what is collected.
+    ``classes`` gives by name the narrow rows of a class and how many of them to draw. What is
+    collected is bounded in total: a class has room for that many times ``mean_chars`` characters.
+    Its texts, of any length, are taken in the order drawn unless they exceed the room that is left.
+
+    Raises:
+        ValueError: if a class has documents but none of those drawn fits.
     """
+    sample = stack(
+        sample_ids(rows, size).withColumn("class", F.lit(name))
+        for name, (rows, size) in classes.items()
+    )
     found = id_and_text(documents).join(F.broadcast(sample), "doc_id")
-    once = found.where(F.length("text") <= max_chars).groupBy(*sample.columns)
-    table = once.agg(F.min("text").alias("text")).toArrow()
+    once = found.groupBy(*sample.columns).agg(F.min("text").alias("text"))
+    drawn = stored(once.withColumn("example", F.monotonically_increasing_id()))
+    sizes = drawn.select(
+        F.xxhash64("doc_id"), *sample.columns, "example", F.length("text").alias("chars")
+    )
+    in_order, left_out = sorted(sizes.collect()), []
+    for name, (_, size) in classes.items():
+        members, room = [row for row in in_order if row["class"] == name], size * mean_chars
+        if members and all(row["chars"] > room for row in members):
+            raise ValueError(f"no {name} text fits into a training sample of {room} characters")
+        for row in members:
+            if row["chars"] <= room:
+                room -= row["chars"]
+            else:
+                left_out.append(row["example"])
+    table = drawn.where(~F.col("example").isin(left_out)).drop("example").toArrow()
     return table.sort_by([(name, "ascending") for name in sample.columns])

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.arrays import owners, run_offsets, sigmoid
 from costlens.llm.string_kernel import KernelMachine, SubsequenceKernel
-from costlens.llm.texts import Words, map_text, sample_ids, training_texts
-from costlens.operators.joins import stack
+from costlens.llm.texts import Words, map_text, training_texts
 
 SPAN_CHARS = 24
 
@@ -180,20 +179,26 @@ class ToxicityClassifier:
         labels: DataFrame,
         max_toxic: int = 600,
         max_clean: int = 2400,
-        max_example_chars: int = 20_000,
+        mean_example_chars: int = 20_000,
     ) -> ToxicityClassifier:
         """Train on the sentences of a sample of the documents that ``labels`` marks in ``toxic``.
 
-        The sample has at most ``max_toxic`` and ``max_clean`` documents of ``max_example_chars``.
+        The sample has at most ``max_toxic`` and ``max_clean`` documents, of any length, and for
+        each class at most that number times ``mean_example_chars`` characters in all.
         Null labels and labels without a document are ignored. An id with both labels is toxic.
+
+        Raises:
+            ValueError: if a class has labelled documents but none of them fits into the sample.
         """
         doc_id, toxic = F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")
         known = labels.groupBy(doc_id.alias("doc_id")).agg(F.max(toxic).alias("toxic"))
         known = known.join(documents.select(doc_id), "doc_id", "semi")
-        sides = (toxic, max_toxic), (~toxic, max_clean)
-        sample = stack(sample_ids(known.where(side), size) for side, size in sides)
+        classes = {
+            "toxic": (known.where(toxic), max_toxic),
+            "clean": (known.where(~toxic), max_clean),
+        }
         texts = {True: [], False: []}
-        for example in training_texts(documents, sample, max_example_chars).to_pylist():
+        for example in training_texts(documents, classes, mean_example_chars).to_pylist():
             texts[example["toxic"]].append(example["text"])
         return cls.fit_sentences(*labelled_sentences(texts[True], texts[False]))
 

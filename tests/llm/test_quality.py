@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm.quality import QualityClassifier
 from costlens.llm.queries import quality_scores
+from costlens.llm.texts import training_texts
 from costlens.llm.weak_labels import GOOD, JUNK, LabelModel
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
@@ -42,6 +43,24 @@ def test_junk_and_blank_texts_go_and_prose_stays(spark):
     assert len(scores) == len(ODD_ROWS) and scores[:3] == [(0.0,)] * 3 and scores[-1] <= (1.0,)
 
 
+def test_junk_is_learnt_when_all_of_it_is_long(spark):
+    rng = random.Random(10)
+    good = [(n, prose(rng, 20)) for n in range(60)]
+    # Junk made up for the test.
+    junk = [(100 + n, prose(rng, 500).upper().replace(" ", "!! ")) for n in range(15)]
+    assert min(len(text) for _, text in junk) > 20_000
+    corpus = documents(spark, good + junk)
+    assert_rows(QualityClassifier.fit(corpus).drop_rejected(corpus), good, "doc_id", "text")
+
+
+def test_each_class_of_the_training_sample_is_bounded_by_its_total_length(spark):
+    corpus = documents(spark, [(n, "x" * (30 if n < 10 else 10)) for n in range(20)])
+    ids = corpus.select("doc_id")
+    classes = {"long": (ids.where("doc_id < 10"), 10), "short": (ids.where("doc_id >= 10"), 10)}
+    texts = training_texts(corpus, classes, mean_chars=10)["text"].to_pylist()
+    assert list(map(len, texts)) == [30] * 3 + [10] * 10
+
+
 def test_a_clean_corpus_loses_nothing_and_an_empty_one_is_no_error(spark):
     rng = random.Random(9)
     for rows in ([(n, prose(rng, n % 12 + 1)) for n in range(150)], []):

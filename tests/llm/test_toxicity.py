@@ -79,6 +79,18 @@ def test_odd_rows_odd_labels_and_an_insult_at_the_end_of_a_long_text(spark):
     assert_rows(untaught.score(documents(spark, [])), [])
 
 
+def test_a_class_of_only_long_texts_is_learnt_and_one_without_room_is_an_error(spark):
+    rng = random.Random(4)
+    rows = [(n, f"{prose(rng, 3)} " * 600 + insulting(rng)) for n in range(40)]
+    assert min(len(text) for _, text in rows) > 20_000
+    corpus = documents(spark, rows + [(n, prose(rng, 3)) for n in range(40, 200)])
+    labels = table(spark, [(n, int(n < 40)) for n in range(200)], doc_id="int64", toxic="int32")
+    scores = ToxicityClassifier.fit(corpus, labels).scores(pa.array([*INSULTS, prose(rng, 3)]))
+    assert [score > 0.5 for score in scores.to_pylist()] == [True, True, True, False]
+    with pytest.raises(ValueError, match="no toxic text fits"):
+        ToxicityClassifier.fit(corpus, labels, max_toxic=1)
+
+
 def test_held_out_documents_of_the_sample(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     judged = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
