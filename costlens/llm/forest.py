@@ -31,7 +31,7 @@ class Forest:
         threshold: Texts are linked if the Jaccard similarity of their shingles is at least this.
         shingle_words: A shingle is this many consecutive words, in lower case.
         trees: The number of tries.
-        target_recall: Prefixes are shortened until at least this share of links is expected found.
+        target_recall: Prefixes are shortened until each link is found with at least this chance.
     """
 
     threshold: float = 0.8
@@ -88,9 +88,8 @@ class Forest:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The two numbers and the exact similarity of each link among the ``wanted`` pairs.
 
-        All tries are climbed in step from their leaves. After each level, every link found stands
-        for the links of its similarity that this level would have missed, and so does one supposed
-        link on the threshold. The climb ends when these are few enough.
+        All tries are climbed in step from their leaves up to ``min_depth``, where even a link on
+        the threshold reaches the target recall, however many closer links were found before it.
         """
         labels = self.labels(sets).T
         leaves = np.argsort(labels, axis=1)
@@ -106,10 +105,6 @@ class Forest:
             similarity = overlaps.jaccard(left, right)
             linked = similarity >= self.threshold
             found.append((left[linked], right[linked], similarity[linked]))
-
-            known = np.concatenate([[self.threshold], *(level[2] for level in found)])
-            if len(known) >= self.target_recall * np.sum(1 / self.recall(known, depth)):
-                break
         return tuple(map(np.concatenate, zip(*found)))
 
 

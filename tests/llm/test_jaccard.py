@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -63,6 +64,17 @@ def test_a_pair_on_the_threshold_is_linked_and_one_below_is_not(spark):
     assert_rows(JaccardJoin.of(documents(spark, rows)).pairs(), [(1, 2, 0.8)])
 
 
+def test_a_family_of_close_copies_does_not_hide_a_link_on_the_threshold():
+    forest, rng = Forest(), np.random.default_rng(0)
+    whole = rng.integers(2**64, size=(20_000, 5), dtype=np.uint64)
+    # A rare pair of similarity 0.8 that shares no leaf, and so only meets further up.
+    apart = (forest.labels(list(whole)) != forest.labels(list(whole[:, :4]))).all(axis=1)
+    rare, base = whole[apart][0], rng.integers(2**64, size=500, dtype=np.uint64)
+    sets = [rare, rare[:4], *(np.delete(base, n) for n in range(20))]
+    left, right, _ = forest.links(sets, np.ones((len(sets), len(sets)), bool))
+    assert sorted(zip(left, right)) == [(0, 1), *combinations(range(2, len(sets)), 2)]
+
+
 def test_prefixes_are_as_long_as_the_target_recall_allows():
     assert Forest(target_recall=0.99).min_depth > Forest().min_depth > Forest(0.5).min_depth
     with pytest.raises(ValueError, match="too few"):
