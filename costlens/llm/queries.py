@@ -1,7 +1,7 @@
 """Each operator applied, with production settings, to the tables in a folder.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet. Where an
-operator returns texts or tokens, the report gives digests, by which two runs can be compared.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
+Where an operator returns texts or tokens, the report gives digests, by which runs can be compared.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from costlens.llm import bpe, decontamination, lines, secret_scan, substrings, urls
 from costlens.llm.jaccard import JaccardJoin
 from costlens.llm.quality import QualityClassifier
+from costlens.llm.top_k import BlockMaxIndex, quantized
 from costlens.llm.toxicity import ToxicityClassifier
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -124,3 +125,9 @@ def token_digests(
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """Search all embeddings for the ``k`` best matches of those whose id ``every`` divides."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"))
+    return BlockMaxIndex.of(vectors).search(vectors.where(F.col("vec_id") % every == 0), k)
