@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
+from typing import Any
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +37,9 @@ class CostStore:
     """The target of loads. A folder that does not exist yet is an empty store.
 
     With a ``name``, plain SQL in any session of the catalog finds the committed rows under that
-    name, and the other two tables under the same with ``_runs`` and ``_failures`` added. Every job
-    that writes to the store must then give the name.
+    name, and with their ``end_date``, which prunes, under ``<name>_by_date``. The store's other
+    tables are ``<name>_runs``, ``<name>_failures`` and so on. Every job that writes to the store
+    must then give the name.
 
     Attributes:
         enriched: The enriched rows by end date, each with the date it was ``loaded_on``.
@@ -48,13 +50,9 @@ class CostStore:
     def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
         self.spark = spark
         self.path = path
-
-        def table(folder: str, schema: StructType, dated_by: str) -> BatchTable:
-            view = name and f"{name}_{folder}"
-            return BatchTable(spark, f"{path}/{folder}", schema, dated_by, name=view)
-
-        self.runs = table("runs", _RUN_SCHEMA, "as_of")
-        self.failures = table("failures", _FAILURE_SCHEMA, "logged_at")
+        self.name = name
+        self.runs = self.table("runs", _RUN_SCHEMA, "as_of")
+        self.failures = self.table("failures", _FAILURE_SCHEMA, "logged_at")
         self.enriched = BatchTable(
             spark,
             f"{path}/enriched",
@@ -63,12 +61,22 @@ class CostStore:
             order=(ACCOUNT, "start_time"),
             name=name,
             hidden=["loaded_on"],
+            date_column="end_date",
         )
 
+    def table(self, folder: str, schema: StructType, dated_by: str, **layout: Any) -> BatchTable:
+        """A table that a job keeps beside the enriched one."""
+        path, view = f"{self.path}/{folder}", self.name and f"{self.name}_{folder}"
+        return BatchTable(self.spark, path, schema, dated_by, name=view, **layout)
+
     def read(self) -> DataFrame:
         """The enriched table: one row per costed query."""
         return self.enriched.read().drop("loaded_on")
 
+    def kept_since(self) -> date:
+        """The first end date whose rows have not expired."""
+        return date.fromisoformat(self.enriched.commit.lasting.get("kept_since", str(date.min)))
+
     def failed_in(self, run_id: str) -> list[str]:
         """The accounts that the load under way has logged so far, in this attempt or earlier."""
         note = self.failures.commit.note

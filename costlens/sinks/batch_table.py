@@ -7,14 +7,15 @@ disturbs a reader, because nothing is overwritten::
     data/batch=<id>/period=<date>/...
     commits/commit-<number>.json
 
-A table has one writer at a time. One that has fallen behind fails on its next commit.
+A writer that has fallen behind fails on its next commit. It may look again and offer its batch.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -26,7 +27,8 @@ from pyspark.sql.types import StructType
 from costlens.functions.times import utc_date
 from costlens.operators.bounded import collect_bounded, distinct_days, small_table
 from costlens.operators.joins import lookup
-from costlens.sources.files import list_names, publish_text, read_text, remove_folder
+from costlens.sinks.catalog_name import CatalogName, Part
+from costlens.sources.files import full_path, list_names, publish_text, read_text, remove_folder
 from costlens.sources.schemas import ACCOUNT, DATE, LONG, STRING, TIMESTAMP, struct_of
 
 FILE_BYTES = 128 << 20
@@ -45,6 +47,8 @@ class Commit:
         batch: The batch that this commit added, if any.
         periods: For the first day of each stored period, the batches that hold its rows.
         note: What the writer wants to find again together with exactly these rows.
+        lasting: Facts that later commits carry on until one changes them.
+        added_in: For each batch in use, the number of the commit that added it.
     """
 
     number: int = 0
@@ -52,6 +56,17 @@ class Commit:
     batch: str | None = None
     periods: dict[str, list[str]] = field(default_factory=dict)
     note: dict[str, Any] = field(default_factory=dict)
+    lasting: dict[str, Any] = field(default_factory=dict)
+    added_in: dict[str, int] = field(default_factory=dict)
+
+    def parts(self) -> list[Part]:
+        """The folders that hold the table's rows."""
+        stored = ((day, batch) for day, batches in self.periods.items() for batch in batches)
+        return [Part(day, batch, self.added_in.get(batch, 0)) for day, batch in stored]
+
+
+def _file_name(number: int) -> str:
+    return f"commit-{number:010d}.json"
 
 
 @dataclass
@@ -65,6 +80,8 @@ class BatchTable:
         order: How rows are sorted within a file; by account and ``dated_by`` unless given.
         name: If given, a view of this name in the catalog always shows the committed rows.
         hidden: The columns that the view leaves out.
+        date_column: What the view ``<name>_by_date`` calls a row's period. A filter on it opens
+            no other period's files.
     """
 
     spark: SparkSession
@@ -76,13 +93,18 @@ class BatchTable:
     order: Sequence[str] = ()
     name: str | None = None
     hidden: Sequence[str] = ()
+    date_column: str = "period"
     commit: Commit = field(init=False)
     _own_batches: set[str] = field(init=False, default_factory=set)
 
     def __post_init__(self) -> None:
-        self.commit = self._latest_commit()
+        self.refresh()
         self._refresh_view()
 
+    def refresh(self) -> None:
+        """Move on to the latest commit, which may be another job's."""
+        self.commit = self._latest_commit()
+
     def holds(self, label: str) -> bool:
         """Whether the work called ``label`` was the last to be committed."""
         return self.commit.label == label
@@ -116,15 +138,19 @@ class BatchTable:
         """The rows that the last commit added."""
         return self._scan([(self.commit.batch, day.isoformat()) for day in self.last_periods()])
 
+    def staged(self, batch: str) -> DataFrame:
+        """The rows of a ``batch``, whether or not it has been committed."""
+        return self._scan([(batch, day) for day in self._periods_in(batch)])
+
     def append(self, rows: DataFrame, label: str, regroup: bool = True, **note: Any) -> None:
         """Add ``rows``, unless the table already :meth:`holds` this ``label``."""
         if not self.holds(label):
-            self._swap((), self.stage(rows, regroup), label, note)
+            self.adopt(self.stage(rows, regroup), label, **note)
 
     def replace(self, days: Iterable[date], rows: DataFrame, label: str, **note: Any) -> None:
         """Put ``rows`` in the place of what :meth:`read` gives for ``days``, once per ``label``."""
         if not self.holds(label):
-            self._swap(days, self.stage(rows), label, note)
+            self.adopt(self.stage(rows), label, days, **note)
 
     def upsert(self, groups: DataFrame, rows: DataFrame, label: str) -> None:
         """Put ``rows`` in the place of the stored rows that match a row of ``groups``."""
@@ -134,7 +160,45 @@ class BatchTable:
 
     def annotate(self, **note: Any) -> None:
         """Commit a new note and leave the rows as they are."""
-        self._publish(Commit(self.commit.number + 1, periods=self.commit.periods, note=note))
+        self.adopt(None, None, **note)
+
+    def adopt(
+        self,
+        batch: str | None,
+        label: str | None,
+        replacing: Iterable[date] = (),
+        lasting: Mapping[str, Any] | None = None,
+        **note: Any,
+    ) -> None:
+        """Commit a staged ``batch``, or no rows, in the place of the periods it is ``replacing``.
+
+        Raises:
+            FileExistsError: if another job has committed since the last :meth:`refresh`.
+        """
+        number, replaced = self.commit.number + 1, self._periods_of(replacing)
+        periods = {day: ids for day, ids in self.commit.periods.items() if day not in replaced}
+        for day in self._periods_in(batch) if batch else ():
+            periods[day] = [*periods.get(day, ()), batch]
+        known = self.commit.added_in | {batch: number}
+        added_in = {one: known.get(one, 0) for batches in periods.values() for one in batches}
+        facts = {**self.commit.lasting, **(lasting or {})}
+        self._publish(Commit(number, label, batch, periods, note, facts, added_in))
+
+    def follow(self, leader: BatchTable, fact: str, replace: bool = False) -> None:
+        """Commit the staged batch that a lasting ``fact`` of the ``leader`` names, if it is new.
+
+        This is how two tables change together: both batches are staged, and the leader's commit
+        decides for both. Whoever opens the follower after a stop in between completes the change.
+        To ``replace`` puts the batch in the place of the periods that it has rows in.
+        """
+        self.refresh()
+        leader.refresh()
+        batch = leader.commit.lasting.get(fact)
+        while batch and not self.holds(batch) and batch not in self.commit.added_in:
+            days = map(date.fromisoformat, self._periods_in(batch)) if replace else ()
+            with suppress(FileExistsError):
+                self.adopt(batch, batch, days)
+            self.refresh()
 
     def stage(self, rows: DataFrame, regroup: bool = True) -> str:
         """Write ``rows`` as a batch that is not yet part of the table, and return its id.
@@ -146,19 +210,23 @@ class BatchTable:
         return self._write(dated.hint("rebalance", *self._levels()) if regroup else dated)
 
     def compact(self, days: Iterable[date], file_bytes: int, **note: Any) -> None:
-        """Rewrite the periods of ``days`` that have more files than ``file_bytes`` calls for."""
+        """Rewrite the periods of ``days`` that have at least twice the files ``file_bytes`` asks.
+
+        A period that needs several files is cut into ranges of the table's order, so that each
+        account stays together.
+        """
         files = self._scan(self._parts(days), _FILE_COLUMNS).withColumn("period", self._period())
         wanted = F.ceil(F.sum("file_size") / file_bytes).alias("wanted")
         periods = files.select("period", *_FILE_COLUMNS.names).distinct().groupBy("period")
-        crowded = periods.agg(wanted, F.count("*").alias("found")).where("found > wanted")
+        crowded = periods.agg(wanted, F.count("*").alias("found")).where("found >= 2 * wanted")
         if plan := collect_bounded(crowded):
             days = [row["period"] for row in plan]
             rows = self.read(days).withColumn("period", self._period())
             rows = rows.join(F.broadcast(small_table(self.spark, plan, crowded.schema)), "period")
-            slot = F.pmod(F.xxhash64(*self.schema.names), F.col("wanted"))
+            cuts = (F.when(F.col("wanted") > 1, F.col(name)) for name in self._order())
             tasks = sum(row["wanted"] for row in plan)
-            dealt = rows.repartitionByRange(tasks, *self._levels(), slot)
-            self._swap(days, self._write(dealt.drop("wanted", "found")), self.commit.label, note)
+            dealt = rows.repartitionByRange(tasks, *self._levels(), *cuts)
+            self.adopt(self._write(dealt.drop("wanted", "found")), self.commit.label, days, **note)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned rows, which can go while no job uses the table."""
@@ -168,7 +236,7 @@ class BatchTable:
     def remove_own_leftovers(self) -> None:
         """Delete the replaced and abandoned files that this very object wrote, and no others."""
         # A commit that seemed to fail may have gone through, and its files are then in use.
-        self.commit = self._latest_commit()
+        self.refresh()
         used = set(self._parts())
         for batch in self._own_batches - {batch for batch, _ in used}:
             remove_folder(self.spark, f"{self.path}/data/batch={batch}")
@@ -178,23 +246,21 @@ class BatchTable:
 
     def _latest_commit(self) -> Commit:
         names = list_names(self.spark, f"{self.path}/commits", "commit-")
-        text = read_text(self.spark, f"{self.path}/commits/{names[-1]}") if names else "{}"
-        return Commit(**json.loads(text))
+        return self._read_commit(names[-1]) if names else Commit()
+
+    def _read_commit(self, name: str) -> Commit:
+        return Commit(**json.loads(read_text(self.spark, f"{self.path}/commits/{name}")))
 
     def _write(self, rows: DataFrame) -> str:
         batch, levels = uuid.uuid4().hex, self._levels()
         self._own_batches.add(batch)
-        order = dict.fromkeys([*levels, *(self.order or (ACCOUNT, self.dated_by))])
+        order = dict.fromkeys([*levels, *self._order()])
         writer = rows.sortWithinPartitions(*order).write.partitionBy(*levels)
         writer.parquet(f"{self.path}/data/batch={batch}")
         return batch
 
-    def _swap(self, days: Iterable[date], batch: str, label: str | None, note: dict) -> None:
-        replaced = self._periods_of(days)
-        periods = {day: ids for day, ids in self.commit.periods.items() if day not in replaced}
-        for day in self._listed(f"data/batch={batch}", "period="):
-            periods[day] = [*periods.get(day, ()), batch]
-        self._publish(Commit(self.commit.number + 1, label, batch, periods, note))
+    def _periods_in(self, batch: str) -> list[str]:
+        return self._listed(f"data/batch={batch}", "period=")
 
     def _listed(self, folder: str, prefix: str) -> list[str]:
         names = list_names(self.spark, f"{self.path}/{folder}", prefix)
@@ -209,12 +275,15 @@ class BatchTable:
         return [
             (batch, day)
             for batch in self._listed("data", "batch=")
-            for day in self._listed(f"data/batch={batch}", "period=")
+            for day in self._periods_in(batch)
         ]
 
     def _levels(self) -> list[str]:
         return ["period", ACCOUNT] if self.by_account else ["period"]
 
+    def _order(self) -> Sequence[str]:
+        return self.order or (ACCOUNT, self.dated_by)
+
     def _period(self) -> Column:
         return F.trunc(self._day(), "month") if self.monthly else self._day()
 
@@ -241,21 +310,19 @@ class BatchTable:
         return rows.fillna({ACCOUNT: ""}) if self.by_account else rows
 
     def _publish(self, commit: Commit) -> None:
-        name = f"commit-{commit.number:010d}.json"
-        publish_text(self.spark, f"{self.path}/commits", name, json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        publish_text(self.spark, f"{self.path}/commits", _file_name(commit.number), text)
         self.commit = commit
         self._refresh_view()
 
     def _refresh_view(self) -> None:
         if not self.name:
             return
-        folders = ",".join(f"batch={batch}/period={day}" for batch, day in self._parts())
-        files = f"{self.path}/data/{{{folders}}}".replace("`", "``")
-        columns = ", ".join(
-            f"CAST({one.name if folders else 'NULL'} AS {one.dataType.simpleString()}) {one.name}"
-            for one in self.schema
-            if one.name not in self.hidden
-        )
-        view = ".".join(f"`{part}`" for part in self.name.replace("`", "``").split("."))
-        source = f"FROM parquet.`{files}`" if folders else "WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} {source}")
+        folder, shown = full_path(self.spark, f"{self.path}/data"), None
+        columns = self.schema, self.hidden, self.date_column
+        view = CatalogName(self.spark, self.name, folder, *columns)
+        # Another job may commit meanwhile, and the name must not be left at the older state.
+        while (latest := self._latest_commit()).number != shown:
+            shown = latest.number
+            previous = self._read_commit(_file_name(shown - 1)) if shown > 1 else Commit()
+            view.show(shown, latest.parts(), previous.parts())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from contextlib import closing
 
@@ -23,6 +24,18 @@ def list_names(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root. A catalog would misplace a relative one."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one existing file, and not a folder or a pattern."""
+    files, location = _resolve(spark, path)
+    return files.isFile(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a UTF-8 file."""
     files, location = _resolve(spark, path)
@@ -33,6 +46,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that readers see either whole or not at all.
 
+    Of two jobs that publish the same name at once, only one succeeds on a local or mounted disk and
+    on storage whose rename refuses an existing name, such as HDFS.
+
     Raises:
         FileExistsError: if the name is taken. An existing file is not replaced.
     """
@@ -40,7 +56,14 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     _, draft = _resolve(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
     with closing(files.create(draft, False)) as stream:
         stream.write(text.encode())
-    if files.exists(location) or not files.rename(draft, location):
+    if files.getUri().getScheme() == "file":
+        # A local rename would replace the file of a job that was faster. A link does not.
+        drafted, wanted = (files.makeQualified(one).toUri().getPath() for one in (draft, location))
+        try:
+            os.link(drafted, wanted)
+        finally:
+            files.delete(draft, False)
+    elif files.exists(location) or not files.rename(draft, location):
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 

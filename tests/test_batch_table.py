@@ -1,5 +1,8 @@
 """Tables that change one whole batch at a time."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from unittest.mock import patch
 
@@ -7,9 +10,10 @@ import pytest
 
 from costlens.operators.bounded import small_table
 from costlens.sinks.batch_table import BatchTable
+from costlens.sources.files import publish_text, read_text
 from costlens.sources.schemas import DATE, LONG, STRING, struct_of
 from tests.building import day
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan, tuples
 
 SCHEMA = struct_of(account_locator=STRING, date=DATE, value=LONG)
 FIRST, SECOND, THIRD = ("A", day("01-01"), 1), ("B", day("01-02"), 2), ("A", day("02-01"), 3)
@@ -116,3 +120,56 @@ def test_the_files_of_a_commit_that_only_seemed_to_fail_stay(open_table, rows):
     table.commit = before
     table.remove_own_leftovers()
     assert_rows(open_table().read(), [FIRST])
+
+
+def test_a_date_filter_by_name_prunes_in_the_catalog(spark, open_table, rows, tmp_path):
+    table, reader = open_table(name="dated_rows", date_column="day"), spark.newSession()
+    table.append(rows(FIRST, SECOND), "one")
+    assert reader.table("dated_rows_by_date").count() == 2
+    table.append(rows(SECOND, THIRD), "two")
+    # Damage made up for the test, on the dates that are not asked for.
+    for path in tmp_path.glob("table/data/*/period=2024-0?-01/*.parquet"):
+        path.write_bytes(b"not Parquet")
+    found = reader.sql("SELECT * FROM dated_rows_by_date WHERE day = '2024-01-02'")
+    assert re.search(r"PartitionFilters: .*period#\d+ = 2024-01-02", physical_plan(found))
+    assert_rows(found, [(*SECOND, day("01-02"))] * 2)
+
+
+def test_a_name_never_shows_half_a_commit_and_forgets_replaced_folders(spark, open_table, rows):
+    table, reader, seen = open_table(name="swapped_rows"), spark.newSession(), set()
+    table.append(rows(FIRST), "one")
+    run_statement = spark.sql
+
+    def run_and_look(statement):
+        result = run_statement(statement)
+        seen.add(tuple(tuples(reader.table("swapped_rows"), "value")))
+        return result
+
+    with patch.object(spark, "sql", run_and_look):
+        for value in (7, 8, 9):
+            table.replace([day("01-01")], rows(("A", day("01-01"), value)), str(value))
+    assert seen == {((value,),) for value in (1, 7, 8, 9)}
+    assert spark.sql("SHOW PARTITIONS swapped_rows_files").count() == 2
+    assert len(table.unused_folders()) == 3
+
+
+def test_a_large_day_is_compacted_into_ranges_of_accounts(open_table, rows):
+    table = open_table()
+    values = [(f"account {n % 40:02}", day("01-01"), n * 7919) for n in range(400)]
+    for label in "abcdef":
+        table.append(rows(*values), label)
+    size = table.all_stored_rows().select("file_path", "file_size").distinct().groupBy().sum()
+    table.compact([day("01-01")], size.first()[0] // 2 + 1)
+    stored = table.read().selectExpr("account_locator", "input_file_name()").distinct()
+    assert len(table.read().inputFiles()) == 2 and stored.count() == 40
+
+
+def test_of_two_jobs_that_publish_one_name_at_once_only_one_succeeds(spark, tmp_path):
+    def publish(number):
+        with suppress(FileExistsError):
+            publish_text(spark, str(tmp_path), f"name-{number // 8}", str(number))
+            return number
+
+    with ThreadPoolExecutor(8) as pool:
+        winners = [number for number in pool.map(publish, range(80)) if number is not None]
+    assert winners == [int(read_text(spark, f"{tmp_path}/name-{name}")) for name in range(10)]
