@@ -40,7 +40,7 @@ class CostingConfig:
     A rerun with the same ``as_of`` and the same inputs gives the same result.
 
     Attributes:
-        as_of: Queries that ended before 00:00 UTC on this date are costed. By default, today.
+        as_of: Queries that ended before midnight on this date are costed. By default, today.
         lookback_days: Run time is charged for this many days, ``as_of`` included.
         calendar_start: No price list starts before this date.
         cloud_services_allowance: Share of a day's compute credits that is free cloud services.
@@ -50,6 +50,8 @@ class CostingConfig:
         database_suffix: An account's history database is its locator plus this suffix.
         log_time_zone: Zone of the wall-clock times in the failure log.
         holdout_days: Models do not learn from this many days before ``as_of``, but predict them.
+        time_zone: Costings and loads cut off, price and grant the daily allowance by the days of
+            this zone. Metered hours, and the dates by which tables and reports group, stay UTC.
     """
 
     as_of: date = _TodayUnlessGiven()
@@ -62,6 +64,7 @@ class CostingConfig:
     database_suffix: str = "_OPSDBA"
     log_time_zone: str = "Asia/Kolkata"
     holdout_days: int = 15
+    time_zone: str = "UTC"
 
     def __post_init__(self) -> None:
         if self.lookback_days < 1:

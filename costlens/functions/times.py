@@ -1,7 +1,7 @@
-"""UTC hours and dates.
+"""Hours and dates.
 
-Billing days and hours are UTC. These helpers count from the epoch instead of using the session's
-calendar, so they give the same answer whatever ``spark.sql.session.timeZone`` is.
+Hours are UTC, and so are days unless a zone is named. These helpers count from the epoch instead of
+using the session's calendar, so their answers do not depend on ``spark.sql.session.timeZone``.
 """
 
 from __future__ import annotations
@@ -46,6 +46,22 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_millis(timestamp) / DAY_MS).cast("int"))
 
 
+def local_date(timestamp: Column | str, zone: str) -> Column:
+    """The date in ``zone`` that holds ``timestamp``. A clock change makes it shorter or longer."""
+    return utc_date(timestamp if zone == "UTC" else F.from_utc_timestamp(timestamp, zone))
+
+
+def local_midnight(day: date, zone: str) -> Column:
+    """The first instant of ``day`` in ``zone``, also where the clock skips 00:00."""
+    return F.to_utc_timestamp(instant(day), zone)
+
+
+def overlapping_days(days: Iterable[date], zone: str) -> set[date]:
+    """The UTC dates that can share a day in ``zone`` with one of ``days``, be it UTC or local."""
+    steps = (0,) if zone == "UTC" else (-1, 0, 1)
+    return {day + step * ONE_DAY for day in days for step in steps}
+
+
 def utc_month(timestamp: Column | str) -> Column:
     """The first day of the UTC month that holds ``timestamp``."""
     return F.trunc(utc_date(timestamp), "month")
@@ -76,19 +92,30 @@ def days_through(first: date, last: date) -> list[date]:
     return [first + ONE_DAY * step for step in range((last - first).days + 1)]
 
 
-def within_days(timestamp: str, spans: Iterable[tuple[date, date]]) -> Column:
-    """Whether ``timestamp`` lies in one of the ``spans``, each given by its first and last day.
-
-    The test is made of plain ranges, which a file scan can use to skip row groups.
-    """
+def _joined(spans: Iterable[tuple[date, date]]) -> list[list[date]]:
+    """``spans`` of a first and a last day as the fewest ranges from a day up to another."""
     ranges: list[list[date]] = []
     for first, last in sorted(spans):
         if ranges and first <= ranges[-1][1]:
             ranges[-1][1] = max(ranges[-1][1], last + ONE_DAY)
         else:
             ranges.append([first, last + ONE_DAY])
+    return ranges
+
+
+def within_days(timestamp: str, spans: Iterable[tuple[date, date]]) -> Column:
+    """Whether ``timestamp`` lies in one of the ``spans``, each given by its first and last day.
+
+    The test is made of plain ranges, which a file scan can use to skip row groups.
+    """
     column = F.col(timestamp)
-    tests = ((column >= instant(start)) & (column < instant(end)) for start, end in ranges)
+    tests = ((column >= instant(start)) & (column < instant(end)) for start, end in _joined(spans))
+    return reduce(or_, tests, F.lit(False))
+
+
+def within_dates(day: str, spans: Iterable[tuple[date, date]]) -> Column:
+    """The same as :func:`within_days` for a column of dates."""
+    tests = ((F.col(day) >= start) & (F.col(day) < end) for start, end in _joined(spans))
     return reduce(or_, tests, F.lit(False))
 
 

@@ -1,22 +1,31 @@
 """Loading some or all accounts from their own history sources, in one plan.
 
 An account that cannot be read or costed is logged at once and left out, and the others still load.
-It keeps its mark, so the next load catches up on it.
+It keeps its mark, so the next load catches up on it. Damaged files and bad values are found before
+costing. Only an error of an unknown kind has its account found by costing halves of the accounts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.loads.incremental import finish_load, new_costs, start_load, unfinished_load
+from costlens.loads.incremental import (
+    finish_load,
+    load_window,
+    new_costs,
+    start_load,
+    unfinished_load,
+)
 from costlens.loads.store import CostStore
-from costlens.operators.bounded import collect_bounded
-from costlens.sources.accounts import HistorySources, cause_of, listed_accounts, select_accounts
-from costlens.sources.schemas import ACCOUNT
+from costlens.operators.bounded import collect_bounded, small_table
+from costlens.sources.accounts import HistorySources, listed_accounts, select_accounts
+from costlens.sources.footers import cause_of
+from costlens.sources.schemas import ACCOUNT, HISTORY
 from costlens.sources.tables import BillingInputs, Folder, read_catalog
 
 
@@ -32,33 +41,42 @@ def _culprits(
             yield from _culprits(half, rehearse) if len(half) > 1 else [(half[0], cause_of(error))]
 
 
+def shared_inputs(store: CostStore, data_dir: Folder) -> BillingInputs:
+    """The tables in ``data_dir`` that all accounts share, without any history."""
+    return BillingInputs.read(store.spark, data_dir, small_table(store.spark, [], HISTORY.schema))
+
+
 def _finish_sound_accounts(
     sources: HistorySources, data_dir: Folder, store: CostStore, config: CostingConfig
 ) -> DataFrame:
-    run = unfinished_load(store)
+    run, shared = unfinished_load(store), shared_inputs(store, data_dir)
 
     def sound() -> list[str]:
         return sorted(set(run.accounts) - set(store.failed_in(run.run_id)))
 
     def inputs_of(accounts: Sequence[str]) -> BillingInputs:
-        history, rejected = sources.read(accounts)
-        store.log_failures(run.run_id, rejected, config)
-        return BillingInputs.read(store.spark, data_dir, history).only(accounts)
+        window = load_window(shared.only(accounts), run, config.time_zone)
+        history, causes = sources.read(accounts, window)
+        store.log_failures(run.run_id, causes, config)
+        return replace(shared, history=history).only(accounts)
 
     def rehearse(accounts: Sequence[str]) -> None:
         rows = new_costs(inputs_of(accounts), run, config).enriched()
         rows.write.format("noop").mode("append").save()
 
-    inputs = inputs_of(sound())
+    def finish() -> DataFrame:
+        inputs = inputs_of(sound())
+        return finish_load(inputs, store, config, store.failed_in(run.run_id), sources.regroup)
+
     try:
-        return finish_load(inputs, store, config, store.failed_in(run.run_id))
+        return finish()
     except Exception:
         suspects = sound()
         for account, cause in _culprits(suspects, rehearse):
             store.log_failures(run.run_id, {account: cause}, config)
         if sound() == suspects:
             raise
-    return finish_load(inputs_of(sound()), store, config, store.failed_in(run.run_id))
+    return finish()
 
 
 def load_sources(

@@ -14,19 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.history import first_instant
-from costlens.functions.times import utc_date
+from costlens.functions.times import hour_number, overlapping_days, utc_date
 from costlens.operators.bounded import collect_bounded
 from costlens.operators.joins import stack
-from costlens.plans.allocation import has_ended, with_hold_reason
+from costlens.plans.allocation import first_charged_hour, has_ended, with_hold_reason
 from costlens.plans.costing import Costing
+from costlens.plans.metering import PRICE_FACTS
 from costlens.plans.spans import DaySpans
 from costlens.session import stored
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY
 
-_PRICE_FACTS = ("has_compute_price", "compute_rate", "has_cloud_price", "cloud_rate", "currency")
 
-
-def _checksum(*values: Column | str) -> Column:
+def checksum(*values: Column | str) -> Column:
     """Aggregate: changes whenever a row of ``values`` is added, removed or altered."""
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*values, *map(F.isnull, values))
@@ -39,16 +38,18 @@ def _checksums_by_account_and_day(costing: Costing) -> DataFrame:
     eligible = costing.with_billing_day(ended.where(F.isnull("hold_reason")))
     queries = eligible.groupBy(ACCOUNT, utc_date("end_time").alias("day")).agg(
         F.min(utc_date(F.least(first_instant(), "end_time"))).alias("first_day"),
-        _checksum(*QUERY_KEY, *_PRICE_FACTS).alias("queries"),
+        checksum(*QUERY_KEY, *PRICE_FACTS).alias("queries"),
     )
-    rules = (day >= config.lookback_start, F.lit(config.cloud_services_allowance))
+    is_charged = hour_number("start_time") >= first_charged_hour(config)
+    rules = is_charged, F.lit(config.cloud_services_allowance), F.lit(config.time_zone)
     metering = costing.metering.groupBy(ACCOUNT, day.alias("day")).agg(
-        _checksum(*costing.metering.columns, *rules).alias("metering")
+        checksum(*costing.metering.columns, *rules).alias("metering")
     )
     return stack([queries, metering])
 
 
-def _differing_days(now: Mapping[str, object], before: Mapping[str, object]) -> set[date]:
+def differing_days(now: Mapping[str, object], before: Mapping[str, object]) -> set[date]:
+    """The dates whose checksum has changed, appeared or gone."""
     days = now.keys() | before.keys()
     return {date.fromisoformat(day) for day in days if now.get(day) != before.get(day)}
 
@@ -62,12 +63,14 @@ class InputChecksums:
         queries: For each end date, a checksum of its eligible queries and of their prices.
         metering: For each day, a checksum of its metering rows and of the rules they fall under.
         accounts: For each account, a checksum of its part in all of the above.
+        zone: The time zone of the billing days.
     """
 
     first_days: dict[str, str]
     queries: dict[str, str]
     metering: dict[str, str]
     accounts: dict[str, str] = field(default_factory=dict)
+    zone: str = "UTC"
 
     @classmethod
     def of(cls, costing: Costing) -> InputChecksums:
@@ -75,12 +78,13 @@ class InputChecksums:
         parts = stored(_checksums_by_account_and_day(costing))
         per_day = F.min("first_day"), F.sum("queries"), F.sum("metering")
         days = collect_bounded(parts.groupBy("day").agg(*per_day))
-        accounts = collect_bounded(parts.groupBy(ACCOUNT).agg(_checksum(*parts.columns)))
+        accounts = collect_bounded(parts.groupBy(ACCOUNT).agg(checksum(*parts.columns)))
 
         def column(rows: list[tuple], at: int) -> dict[str, str]:
             return {str(row[0]): str(row[at]) for row in rows if row[at] is not None}
 
-        return cls(column(days, 1), column(days, 2), column(days, 3), column(accounts, 1))
+        by_day = (column(days, at) for at in (1, 2, 3))
+        return cls(*by_day, column(accounts, 1), costing.config.time_zone)
 
     @property
     def spans(self) -> DaySpans:
@@ -89,10 +93,11 @@ class InputChecksums:
 
     def days_changed_since(self, before: InputChecksums) -> set[date]:
         """The end dates on which the costs can differ from those of the inputs ``before``."""
-        ends = _differing_days(self.queries, before.queries)
+        ends = differing_days(self.queries, before.queries)
         # A query that came or went changes the shares of every hour that it ran in.
         shared = self.spans.days_covered(ends) | before.spans.days_covered(ends)
-        return ends | self.spans.end_days(shared | _differing_days(self.metering, before.metering))
+        metered = overlapping_days(differing_days(self.metering, before.metering), self.zone)
+        return ends | self.spans.end_days(shared | metered)
 
     def accounts_changed_since(self, before: InputChecksums) -> set[str]:
         """The accounts whose costs can differ from those of the inputs ``before``."""

@@ -20,15 +20,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import CostingConfig
-from costlens.functions.times import EPOCH, instant, within_days
+from costlens.functions.times import EPOCH, add_micros, local_midnight, within_days
+from costlens.loads.rejects import without_bad_queries
 from costlens.loads.store import CostStore
 from costlens.operators.bounded import collect_bounded, latest_times, small_table
 from costlens.plans.costing import Costing
 from costlens.sources.schemas import ACCOUNT, STRING, TIMESTAMP, struct_of
-from costlens.sources.tables import BillingInputs
+from costlens.sources.tables import BillingInputs, of_accounts
 
-# A load of so few end dates writes its wide rows from where their one shuffle has left them.
-_FEW_DAYS = 3
+
+def marks_to_note(marks: Mapping[str, datetime]) -> dict[str, str]:
+    """An instant for each account, in the plain values that a commit can hold."""
+    return {account: mark.isoformat() for account, mark in marks.items()}
+
+
+def marks_from_note(note: Mapping[str, str]) -> dict[str, datetime]:
+    """The reverse of :func:`marks_to_note`."""
+    return {account: datetime.fromisoformat(mark) for account, mark in note.items()}
+
+
+def latest_marks(some: Mapping[str, datetime], more: Mapping[str, datetime]) -> dict[str, datetime]:
+    """The later instant of each account that has one or two."""
+    return {**some, **{name: max(mark, some.get(name, mark)) for name, mark in more.items()}}
 
 
 @dataclass(frozen=True)
@@ -61,7 +74,7 @@ class LoadRun:
             "as_of": self.as_of.isoformat(),
             "seen_at": self.seen_at and self.seen_at.isoformat(),
             "accounts": self.accounts,
-            "marks": {account: mark.isoformat() for account, mark in self.marks.items()},
+            "marks": marks_to_note(self.marks),
         }
 
     @classmethod
@@ -72,7 +85,7 @@ class LoadRun:
             date.fromisoformat(note["as_of"]),
             note["seen_at"] and datetime.fromisoformat(note["seen_at"]),
             note["accounts"],
-            {account: datetime.fromisoformat(mark) for account, mark in note["marks"].items()},
+            marks_from_note(note["marks"]),
         )
 
 
@@ -81,14 +94,37 @@ def accounts_in(history: DataFrame) -> list[str]:
     return sorted(row[ACCOUNT] for row in collect_bounded(history.select(ACCOUNT).distinct()))
 
 
+def expired_marks(store: CostStore) -> dict[str, datetime]:
+    """The latest end time of each account that has left the table for its age."""
+    return marks_from_note(store.enriched.commit.lasting.get("expired_marks", {}))
+
+
 def read_marks(store: CostStore) -> dict[str, datetime]:
-    """The latest stored end time of each account."""
-    table, days = store.enriched, None
-    if "run" in table.commit.note:
+    """The latest end time of each account that is stored, or was until it expired."""
+    table, note, days = store.enriched, store.enriched.commit.note, None
+    if "marks" in note:
+        return marks_from_note(note["marks"])
+    if "run" in note:
         # After a load, a mark is where it was before or among the new rows. No other day is read.
-        earlier = LoadRun.from_note(table.commit.note["run"]).marks.values()
+        earlier = LoadRun.from_note(note["run"]).marks.values()
         days = [*(mark.date() for mark in earlier), *table.last_periods()]
-    return latest_times(table.read(days), ACCOUNT, "end_time")
+    return latest_marks(expired_marks(store), latest_times(table.read(days), ACCOUNT, "end_time"))
+
+
+def marks_after(
+    store: CostStore, before: Mapping[str, datetime], batch: str, replaced: Collection[date] = ()
+) -> dict[str, datetime]:
+    """The marks once the staged ``batch`` has taken the place of the ``replaced`` days.
+
+    Other days are read only for an account that loses all its rows on the day of its mark.
+    """
+    table = store.enriched
+    standing = {name: mark for name, mark in before.items() if mark.date() not in replaced}
+    marks = latest_marks(standing, latest_times(table.staged(batch), ACCOUNT, "end_time"))
+    if fallen := [name for name in before if marks.get(name, EPOCH).date() < before[name].date()]:
+        rest = of_accounts(table.read(set(table.periods()) - set(replaced)), fallen)
+        marks = latest_marks(marks, latest_times(rest, ACCOUNT, "end_time"))
+    return latest_marks(expired_marks(store), marks)
 
 
 def _bounds_table(spark: SparkSession, lower_bounds: Mapping[str, datetime]) -> DataFrame:
@@ -136,19 +172,26 @@ def start_load(
     store.runs.annotate(started=run.to_note())
 
 
-def _summary(run: LoadRun, appended: DataFrame, failed: Collection[str]) -> DataFrame:
+def summarise(
+    run: LoadRun, appended: DataFrame, statuses: Mapping[str, str], config: CostingConfig
+) -> DataFrame:
+    """Each account's bounds and what was ``appended``. One without other ``statuses`` completed."""
     loaded = appended.groupBy(ACCOUNT).agg(
         F.count("*").alias("rows_loaded"), F.sum("query_credits").alias("credits_loaded")
     )
-    status = F.when(F.col(ACCOUNT).isin(list(failed)), "failed").otherwise("completed")
-    return (
-        _bounds_table(appended.sparkSession, run.lower_bounds)
-        .join(loaded, ACCOUNT, "left")
-        .fillna(0)
-        .withColumns(
-            {"as_of": F.lit(run.as_of), "upper_bound": instant(run.as_of), "status": status}
-        )
-    )
+    rows = ((*bound, statuses.get(bound[0], "completed")) for bound in run.lower_bounds.items())
+    schema = struct_of(account_locator=STRING, lower_bound=TIMESTAMP, status=STRING)
+    dates = {"as_of": F.lit(run.as_of), "upper_bound": local_midnight(run.as_of, config.time_zone)}
+    accounts = small_table(appended.sparkSession, rows, schema)
+    return accounts.join(loaded, ACCOUNT, "left").fillna(0).withColumns(dates)
+
+
+def load_window(inputs: BillingInputs, run: LoadRun, zone: str) -> DataFrame:
+    """Per metered account, the end times that ``run`` can load: ``after`` one, ``through`` one."""
+    metering = inputs.visible_at(run.seen_at).metering
+    through = F.least(F.max("end_time"), add_micros(local_midnight(run.as_of, zone), -1))
+    bounds = _bounds_table(metering.sparkSession, run.lower_bounds).toDF(ACCOUNT, "after")
+    return bounds.join(metering.groupBy(ACCOUNT).agg(through.alias("through")), ACCOUNT)
 
 
 def new_costs(inputs: BillingInputs, run: LoadRun, config: CostingConfig) -> Costing:
@@ -158,21 +201,26 @@ def new_costs(inputs: BillingInputs, run: LoadRun, config: CostingConfig) -> Cos
 
 
 def finish_load(
-    inputs: BillingInputs, store: CostStore, config: CostingConfig, failed: Collection[str] = ()
+    inputs: BillingInputs,
+    store: CostStore,
+    config: CostingConfig,
+    failed: Collection[str] = (),
+    regroup: bool = True,
 ) -> DataFrame:
     """Carry out the recorded load, with its own date and marks, and return its summary.
 
     The accounts in ``failed`` are reported as such; ``inputs`` should hold no history for them.
+    If the history was screened, its queries with a bad value go to the store's rejects instead.
     """
     run = unfinished_load(store)
     if run is None:
         raise RuntimeError(f"{store.path} has no load to finish")
     if not store.enriched.holds(run.run_id):
-        costing = new_costs(inputs, run, config)
+        costing = new_costs(without_bad_queries(inputs, store, run.as_of), run, config)
         rows = costing.enriched().withColumn("loaded_on", F.lit(run.as_of))
-        regroup = len(costing.end_days) > _FEW_DAYS
         store.enriched.append(rows, run.run_id, regroup, run=run.to_note())
-    store.runs.append(_summary(run, store.enriched.last_batch(), failed), run.run_id)
+    statuses = dict.fromkeys(failed, "failed")
+    store.runs.append(summarise(run, store.enriched.last_batch(), statuses, config), run.run_id)
     return store.runs.last_batch()
 
 
@@ -182,13 +230,15 @@ def load_increment(
     config: CostingConfig,
     accounts: Iterable[str] | None = None,
     seen_at: datetime | None = None,
+    regroup: bool = True,
 ) -> DataFrame:
     """Append the new queries of ``accounts``, by default of all, and return the load's summary.
 
-    A load that was stopped earlier is finished first.
+    A load that was stopped earlier is finished first. To ``regroup`` the new rows by end date
+    takes a shuffle and gives each date few files; a load of only a day or two can do without.
     """
     if unfinished_load(store):
         finish_load(inputs, store, config)
     accounts = accounts_in(inputs.history) if accounts is None else accounts
     start_load(store, accounts, config.as_of, seen_at)
-    return finish_load(inputs, store, config)
+    return finish_load(inputs, store, config, regroup=regroup)

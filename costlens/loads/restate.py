@@ -8,9 +8,9 @@ those on which something differs.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict
-from datetime import date
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.times import ONE_DAY, days_through, instant, on_days, utc_date
 from costlens.loads.changes import InputChecksums
-from costlens.loads.incremental import require_no_load
+from costlens.loads.incremental import marks_after, marks_to_note, require_no_load
 from costlens.loads.store import CostStore
 from costlens.plans.costing import Costing
 from costlens.plans.enriched import COST_COLUMNS, attach_costs
@@ -40,7 +40,7 @@ def _is_unchanged(amount: str) -> Column:
 
 
 def _compare(fresh: DataFrame, stored: DataFrame, as_of: date) -> DataFrame:
-    """Every fresh or stored query with its fresh costs, and its ``change`` if it has one."""
+    """Every fresh or stored query with its fresh costs, its ``stored`` ones and any ``change``."""
     same_currency = F.col("currency").eqNullSafe(F.col("stored.currency"))
     change = (
         F.when(F.col("stored").isNull(), "inserted")
@@ -48,46 +48,76 @@ def _compare(fresh: DataFrame, stored: DataFrame, as_of: date) -> DataFrame:
         .when(~reduce(and_, map(_is_unchanged, COST_COLUMNS), same_currency), "updated")
     )
     values = F.struct("end_time", *COST_COLUMNS, "currency", "loaded_on").alias("stored")
-    return (
-        fresh.join(stored.select(*QUERY_KEY, values), list(QUERY_KEY), "full")
-        .withColumns(
-            {
-                "change": change,
-                "end_time": F.coalesce("end_time", "stored.end_time"),
-                "loaded_on": F.coalesce("stored.loaded_on", F.lit(as_of)),
-            }
-        )
-        .drop("stored")
+    return fresh.join(stored.select(*QUERY_KEY, values), list(QUERY_KEY), "full").withColumns(
+        {
+            "change": change,
+            "end_time": F.coalesce("end_time", "stored.end_time"),
+            "loaded_on": F.coalesce("stored.loaded_on", F.lit(as_of)),
+        }
     )
 
 
-def _restate(
-    costing: Costing,
-    spans: DaySpans,
-    days: Collection[date],
-    accounts: Collection[str] | None,
-    store: CostStore,
-    **note: Any,
-) -> DataFrame:
-    require_no_load(store)
-    table, costing = store.enriched, costing.only(accounts)
-    fresh = costing.around(days, spans).queries().where(on_days("end_time", days))
-    old = of_accounts(table.read(days), accounts)
-    compared = checkpoint(_compare(fresh, old, costing.config.as_of))
-    changed = compared.where(F.col("change").isNotNull())
-    if rewritten := table.days_of(changed):
-        is_rewritten = on_days("end_time", rewritten)
-        costs = compared.where(is_rewritten & ~F.col("change").eqNullSafe("removed"))
-        rows = attach_costs(costing.history.where(is_rewritten), costs, "loaded_on")
-        if accounts is not None:
-            others = table.read(rewritten).where(~F.col(ACCOUNT).isin(list(accounts)))
-            rows = rows.unionByName(others)
-        table.replace(rewritten, rows, uuid.uuid4().hex, **note)
-    elif note and note != table.commit.note:
-        table.annotate(**note)
-    return changed.groupBy(utc_date("end_time").alias("end_date")).agg(
-        *(F.count_if(F.col("change") == change).alias(change) for change in CHANGES)
-    )
+@dataclass(frozen=True)
+class Restatement:
+    """The stored costs of some end dates, ``compared`` with fresh ones but not yet replaced."""
+
+    costing: Costing
+    accounts: Collection[str] | None
+    store: CostStore
+    compared: DataFrame
+
+    @classmethod
+    def of(
+        cls,
+        costing: Costing,
+        spans: DaySpans,
+        days: Collection[date],
+        accounts: Collection[str] | None,
+        store: CostStore,
+    ) -> Restatement:
+        """Recost the ``days`` of ``accounts``, or of all. Days that have expired are left out."""
+        require_no_load(store)
+        costing, days = costing.only(accounts), [day for day in days if day >= store.kept_since()]
+        fresh = costing.around(days, spans).queries().where(on_days("end_time", days))
+        old = of_accounts(store.enriched.read(days), accounts)
+        return cls(costing, accounts, store, checkpoint(_compare(fresh, old, costing.config.as_of)))
+
+    @property
+    def changed(self) -> DataFrame:
+        """The queries that are to be inserted, updated or removed."""
+        return self.compared.where(F.col("change").isNotNull())
+
+    def apply(
+        self,
+        lasting: Mapping[str, Any] | None = None,
+        marks: Mapping[str, datetime] | None = None,
+        **note: Any,
+    ) -> set[date]:
+        """Rewrite, in one commit, the end dates on which something differs, and return them.
+
+        Given the present ``marks``, the commit notes the new ones, so that no job has to seek them.
+        """
+        table, batch = self.store.enriched, None
+        if rewritten := table.days_of(self.changed):
+            is_rewritten = on_days("end_time", rewritten)
+            costs = self.compared.where(is_rewritten & ~F.col("change").eqNullSafe("removed"))
+            rows = attach_costs(self.costing.history.where(is_rewritten), costs, "loaded_on")
+            if self.accounts is not None:
+                others = table.read(rewritten).where(~F.col(ACCOUNT).isin(list(self.accounts)))
+                rows = rows.unionByName(others)
+            batch = table.stage(rows)
+        if marks is not None:
+            after = marks_after(self.store, marks, batch, rewritten) if batch else marks
+            note["marks"] = marks_to_note(after)
+        if rewritten or (note and note != table.commit.note):
+            table.adopt(batch, uuid.uuid4().hex, rewritten, lasting, **note)
+        return rewritten
+
+    def summary(self) -> DataFrame:
+        """The number of changes of each kind per end date."""
+        return self.changed.groupBy(utc_date("end_time").alias("end_date")).agg(
+            *(F.count_if(F.col("change") == change).alias(change) for change in CHANGES)
+        )
 
 
 def upsert(
@@ -105,8 +135,9 @@ def upsert(
         days, accounts = now.days_changed_since(before), now.accounts_changed_since(before)
     else:
         days = {*now.spans.first_days, *store.enriched.periods()}
-    note = {"inputs": asdict(now), "selected": selected}
-    return _restate(costing, now.spans, days, accounts, store, **note)
+    restatement = Restatement.of(costing, now.spans, days, accounts, store)
+    restatement.apply(inputs=asdict(now), selected=selected)
+    return restatement.summary()
 
 
 def backfill(
@@ -129,4 +160,6 @@ def backfill(
     own_spans = costing.among(on_days("end_time", days)).spans()
     since = min(own_spans.first_days.values(), default=start)
     spans = costing.among(F.col("end_time") >= instant(since)).spans()
-    return _restate(costing, spans, days, accounts, store)
+    restatement = Restatement.of(costing, spans, days, accounts, store)
+    restatement.apply()
+    return restatement.summary()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import execution_start, is_finished, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
-from costlens.functions.times import HOUR_MS, add_micros, hour_number, hour_start, instant
+from costlens.functions.times import HOUR_MS, add_micros, hour_number, hour_start, local_midnight
 from costlens.operators.intervals import cut_into_hours, overlap_ms
 from costlens.operators.joins import lookup, shared, stack
 from costlens.operators.series import steps_between
@@ -25,9 +25,19 @@ WAREHOUSE_HOUR = (*WAREHOUSE_KEY, "hour")
 _SPAN = (ACCOUNT, "charged_warehouse", "first_hour", "last_hour")
 
 
+def cut_off(config: CostingConfig) -> Column:
+    """The first instant of ``as_of``. Queries that end before it are costed."""
+    return local_midnight(config.as_of, config.time_zone)
+
+
+def first_charged_hour(config: CostingConfig) -> Column:
+    """The first clock hour that begins within the lookback."""
+    return hour_number(add_micros(local_midnight(config.lookback_start, config.time_zone), -1)) + 1
+
+
 def has_ended(config: CostingConfig) -> Column:
     """Whether a query ended before ``as_of``. Simple enough for a file scan to apply."""
-    return is_finished() & (F.col("end_time") < instant(config.as_of))
+    return is_finished() & (F.col("end_time") < cut_off(config))
 
 
 def timed_queries(history: DataFrame, *columns: str, **derived: Column) -> DataFrame:
@@ -50,7 +60,7 @@ def with_hold_reason(queries: DataFrame, horizons: DataFrame, config: CostingCon
     end = F.col("end_time")
     reason = (
         F.when(~is_finished(), "unfinished")
-        .when(end >= instant(config.as_of), "too_recent")
+        .when(end >= cut_off(config), "too_recent")
         .when(F.col("horizon").isNull(), "no_metering")
         .when(end > F.col("horizon"), "past_horizon")
     )
@@ -62,9 +72,7 @@ def with_charged_hours(queries: DataFrame, horizons: DataFrame, config: CostingC
 
     Where ``has_slices`` is true, the query is charged for ``first_hour`` through ``last_hour``.
     """
-    first_hour = F.greatest(
-        hour_number("execution_start_time"), hour_number(instant(config.lookback_start))
-    )
+    first_hour = F.greatest(hour_number("execution_start_time"), first_charged_hour(config))
     has_slices = (
         F.col("hold_reason").isNull()
         & F.col("ran_on_warehouse")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import first_instant, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
-from costlens.functions.times import on_days, utc_date
+from costlens.functions.times import local_date, on_days
 from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.plans.allocation import (
     has_ended,
@@ -22,7 +22,7 @@ from costlens.plans.allocation import (
     with_compute_credits,
 )
 from costlens.plans.enriched import CONVERSIONS, COST_COLUMNS, attach_costs
-from costlens.plans.metering import billing_days
+from costlens.plans.metering import billing_days, daily_credits
 from costlens.plans.prices import price_list
 from costlens.plans.spans import DaySpans, summarise_end_days
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, QUERY_KEY
@@ -81,23 +81,21 @@ class Costing:
 
     A query pays for its share of every metered warehouse-hour it ran in, and for its share of the
     billable cloud services of the day it started on, all at that day's prices. Hours are shared
-    among the queries of ``history`` alone. Make one with :meth:`of` or :meth:`read`. One that was
-    narrowed knows the ``end_days`` of its queries.
+    among the queries of ``history`` alone. Make one with :meth:`of` or :meth:`read`.
     """
 
     history: DataFrame
     metering: DataFrame
     billing_days: DataFrame
     config: CostingConfig
-    end_days: frozenset[date] | None = None
 
     @classmethod
     def of(cls, inputs: BillingInputs, config: CostingConfig) -> Costing:
         """Fix the date, the prices and the daily totals now; everything per query stays lazy."""
         config = config.on(config.as_of)
         prices = price_list(inputs.rate_sheet, inputs.balances, config)
-        days = broadcast_if_small(billing_days(inputs.metering, prices, config))
-        return cls(inputs.history, inputs.metering, days, config)
+        days = billing_days(daily_credits(inputs.metering, config), prices, config)
+        return cls(inputs.history, inputs.metering, broadcast_if_small(days), config)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: Folder, config: CostingConfig) -> Costing:
@@ -126,11 +124,9 @@ class Costing:
     def around(self, end_days: Iterable[date], spans: DaySpans) -> Costing:
         """A costing that is right for the queries of ``end_days``, and reads only their days."""
         needed = spans.days_covered(end_days)
-        sharing = frozenset(spans.end_days(needed))
         return replace(
             self,
-            end_days=sharing,
-            history=self.history.where(on_days("end_time", sharing)),
+            history=self.history.where(on_days("end_time", spans.end_days(needed))),
             metering=self.metering.where(on_days("start_time", needed)),
         )
 
@@ -146,7 +142,7 @@ class Costing:
 
     def with_billing_day(self, rows: DataFrame) -> DataFrame:
         """Add the ``date`` of each row's ``start_time``, with that day's prices and totals."""
-        dated = rows.withColumn("date", utc_date("start_time"))
+        dated = rows.withColumn("date", local_date("start_time", self.config.time_zone))
         return lookup(dated, self.billing_days.drop("horizon", "is_last_day"), ACCOUNT_DAY)
 
     def assess(self, *columns: str, **derived: Column) -> DataFrame:

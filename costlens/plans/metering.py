@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.numbers import at_least, sum_or_zero
-from costlens.functions.times import hour_number, is_on_the_hour, utc_date
+from costlens.functions.times import hour_number, is_on_the_hour, local_date, utc_date
 from costlens.operators.joins import broadcast_if_small, stack
 from costlens.plans.prices import daily_rates, is_service, prices_of
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, WAREHOUSE_KEY
 from costlens.sources.tables import Folder, read_metering
 
+# What a billing day says about prices.
+PRICE_FACTS = ("has_compute_price", "compute_rate", "has_cloud_price", "cloud_rate", "currency")
+
 
 def metering_horizons(metering: DataFrame) -> DataFrame:
     """The ``horizon`` of each account, the end of its last metered hour, ready to be looked up."""
@@ -63,7 +66,7 @@ def daily_credits(metering: DataFrame, config: CostingConfig) -> DataFrame:
         F.col("cloud_services_credits") - F.col("compute_credits") * config.cloud_services_allowance
     )
     return (
-        metering.groupBy(ACCOUNT, utc_date("start_time").alias("date"))
+        metering.groupBy(ACCOUNT, local_date("start_time", config.time_zone).alias("date"))
         .agg(
             F.sum("credits_used_compute").alias("compute_credits"),
             F.sum("credits_used_cloud_services").alias("cloud_services_credits"),
@@ -79,8 +82,8 @@ def daily_credits(metering: DataFrame, config: CostingConfig) -> DataFrame:
     )
 
 
-def billing_days(metering: DataFrame, prices: DataFrame, config: CostingConfig) -> DataFrame:
-    """All that a query's cost takes from the day it started on, per account and date.
+def billing_days(days: DataFrame, prices: DataFrame, config: CostingConfig) -> DataFrame:
+    """The metered ``days`` with their prices: all that a query takes from the day it started on.
 
     Gathering it here means that the queries, by far the largest table, are joined only once. A day
     without a cloud-services rate or currency takes it from the account's latest such price.
@@ -94,7 +97,7 @@ def billing_days(metering: DataFrame, prices: DataFrame, config: CostingConfig)
     # Each of these has one value per day at most, so grouping the stacked rows is an outer join.
     facts = ("compute", "cloud", "cloud_services_credits", "billable_credits", "metered_through")
     return (
-        stack([priced, daily_credits(metering, config)])
+        stack([priced, days])
         .repartition(ACCOUNT)
         .groupBy(*ACCOUNT_DAY)
         .agg(*(F.max(name).alias(name) for name in facts))

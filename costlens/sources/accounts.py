@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable, Sequence
 from copy import copy
 from typing import Self
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.operators.bounded import small_table
+from costlens.operators.bounded import collect_bounded, small_table
 from costlens.operators.joins import stack
 from costlens.sources.files import list_names
-from costlens.sources.footers import check_files, unseen_files
-from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, struct_of
+from costlens.sources.footers import Layout, cause_of, layouts_of, list_files, named_files
+from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, InputTable, struct_of
 from costlens.sources.tables import Folder, distinct_queries, read_catalog, read_history
 
 _FOLDER_PREFIX = f"{ACCOUNT}="
-_PARALLEL_CHECKS = 8
+
+# Scans that together hold the rows of the sound accounts, and why each other account failed.
+Opened = tuple[list[DataFrame], dict[str, str]]
 
 
 def session_catalog(spark: SparkSession) -> DataFrame:
@@ -62,17 +60,25 @@ def select_accounts(selector: str, listed: Collection[str]) -> list[str]:
     return sorted([*matched, *(names[folded] for folded in unknown)])
 
 
-def cause_of(error: Exception) -> str:
-    """What went wrong, without the stack trace of a Java exception."""
-    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return text or type(error).__name__
+def failing_accounts(faulty: Iterable[DataFrame]) -> dict[str, str]:
+    """One cause for each account among listings of files that have a ``problem``."""
+    listings = [files.select(ACCOUNT, F.struct("uri", "problem").alias("file")) for files in faulty]
+    first = collect_bounded(stack(listings).groupBy(ACCOUNT).agg(F.min("file"))) if listings else []
+    return {account: f"{problem} in {unquote(uri)}" for account, (uri, problem) in first}
 
 
 class HistorySources(ABC):
-    """The accounts' own histories. Where a source lies tells whose rows it holds."""
+    """The accounts' own histories, read as the table ``declared``.
+
+    Attributes:
+        regroup: Whether a load should shuffle these rows by end date before it writes them.
+    """
+
+    regroup = True
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, declared: InputTable = HISTORY) -> None:
         self.spark = spark
+        self.declared = declared
         self._listed: Collection[str] | None = None
 
     def limited_to(self, listed: Collection[str]) -> Self:
@@ -82,47 +88,42 @@ class HistorySources(ABC):
         return limited
 
     @abstractmethod
-    def open(self, account: str) -> DataFrame:
-        """One account's rows as they are stored."""
-
-    def scan(self, accounts: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of sources that all have this ``schema``, each with its account."""
-        return stack(self.open(name).withColumn(ACCOUNT, F.lit(name)) for name in accounts)
-
-    def read(self, accounts: Collection[str]) -> tuple[DataFrame, dict[str, str]]:
-        """The history of the sound ``accounts``, and the cause of failure of each other one."""
-        sound: dict[StructType, list[str]] = defaultdict(list)
-        causes = {}
-        with ThreadPoolExecutor(_PARALLEL_CHECKS) as pool:
-            checks = {account: pool.submit(self._checked_schema, account) for account in accounts}
-        for account, check in checks.items():
-            try:
-                sound[check.result()].append(account)
-            except Exception as error:
-                causes[account] = cause_of(error)
-        scans = [HISTORY.conform(self.scan(names, schema)) for schema, names in sound.items()]
-        return stack(scans or [small_table(self.spark, [], HISTORY.schema)]), causes
-
-    def parquet_files(self, rows: DataFrame) -> list[str]:
-        """The Parquet files behind an opened source that its schema does not vouch for."""
-        return unseen_files(rows)
-
-    def _checked_schema(self, account: str) -> StructType:
-        if self._listed is not None and account not in self._listed:
-            raise LookupError("the catalog lists no such account")
-        rows = self.open(account)
-        fields = [field for field in rows.schema if field.name.lower() != ACCOUNT]
-        schema = StructType(fields).add(ACCOUNT, STRING)
-        HISTORY.check(schema)
-        check_files(self.spark, self.parquet_files(rows), HISTORY, ACCOUNT)
-        return schema
+    def open(self, accounts: Sequence[str], window: DataFrame | None) -> Opened:
+        """Check the sources of ``accounts``, and scan the sound ones as they are stored."""
+
+    def read(
+        self, accounts: Collection[str], window: DataFrame | None = None
+    ) -> tuple[DataFrame, dict[str, str]]:
+        """The history of the sound ``accounts``, and the cause of failure of each other one.
+
+        A ``window`` gives for each account the end times that matter: those ``after`` one instant
+        and ``through`` another. A source may then leave other rows unread.
+        """
+        unlisted = set() if self._listed is None else set(accounts) - set(self._listed)
+        scans, causes = self.open(sorted(set(accounts) - unlisted), window)
+        scans = scans or [small_table(self.spark, [], HISTORY.schema)]
+        rows = stack(map(self.declared.conform, scans)).where(~F.col(ACCOUNT).isin(list(causes)))
+        return rows, causes | dict.fromkeys(unlisted, "the catalog lists no such account")
+
+    def sort_files(self, files: DataFrame) -> tuple[list[Layout], list[DataFrame]]:
+        """The usable layouts among ``files``, and listings of the rest with their ``problem``."""
+        usable, faulty = [], []
+        for layout in layouts_of(files, self.declared):
+            if problem := layout.problem(self.declared, HISTORY.schema[ACCOUNT]):
+                faulty.append(layout.files.withColumn("problem", F.lit(problem)))
+            else:
+                usable.append(layout)
+        return usable, faulty
 
 
 class HistoryFolders(HistorySources):
-    """Histories in one Parquet folder ``account_locator=<name>`` per account under ``root``."""
+    """Histories in one Parquet folder ``account_locator=<name>`` per account under ``root``.
+
+    The files of all accounts are checked in one pass, and those of one layout share a scan.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, root: str, declared: InputTable = HISTORY) -> None:
+        super().__init__(spark, declared)
         self.root = root
         # Paths come from the listing only, so an account name is never read as a pattern.
         self._folders = {
@@ -130,31 +131,59 @@ class HistoryFolders(HistorySources):
             for name in list_names(spark, root, _FOLDER_PREFIX)
         }
 
-    def open(self, account: str) -> DataFrame:
-        if account not in self._folders:
-            raise FileNotFoundError("the account has no history source")
-        return self.spark.read.parquet(self._folders[account])
-
-    def scan(self, accounts: Sequence[str], schema: StructType) -> DataFrame:
-        """All the folders in one scan, so that the plan does not grow with the accounts."""
-        paths = [self._folders[account] for account in accounts]
-        return self.spark.read.load(paths, "parquet", schema, basePath=self.root)
+    def accounts(self) -> list[str]:
+        """The accounts that have a folder."""
+        return sorted(self._folders)
+
+    def open(self, accounts: Sequence[str], window: DataFrame | None) -> Opened:
+        missing = accounts - self._folders.keys()
+        folders = [self._folders[account] for account in accounts if account not in missing]
+        scans, causes = self.open_folders(folders, window) if folders else ([], {})
+        return scans, causes | dict.fromkeys(missing, "the account has no history source")
+
+    def open_folders(self, folders: list[str], window: DataFrame | None) -> Opened:
+        """:meth:`open` for the accounts with these ``folders``."""
+        usable, faulty = self.sort_files(self.files_in(folders))
+        if len(usable) == 1 and not faulty:
+            whole = self.spark.read.load(folders, "parquet", usable[0].schema, basePath=self.root)
+            return [whole], {}
+        return [layout.scan(basePath=self.root) for layout in usable], failing_accounts(faulty)
+
+    def files_in(self, folders: list[str]) -> DataFrame:
+        """The files in the ``folders`` and in their ``column=value`` folders, with the account."""
+        escaped = F.regexp_extract("uri", f".*/{_FOLDER_PREFIX}([^/]+)(/[^/]+=[^/]+)*/[^/]+$", 1)
+        # The name is escaped once as a folder and again in the URI; in neither is + a space.
+        account = F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
+        files = list_files(self.spark, folders, recursiveFileLookup=True)
+        return files.where(escaped != "").withColumn(ACCOUNT, account)
 
 
 class HistoryTables(HistorySources):
     """Histories in a catalog table called ``table`` in each account's history database."""
 
-    def __init__(self, spark: SparkSession, table: str, config: CostingConfig) -> None:
-        super().__init__(spark)
+    def __init__(
+        self, spark: SparkSession, table: str, config: CostingConfig, declared: InputTable = HISTORY
+    ) -> None:
+        super().__init__(spark, declared)
         self.table = table
         self.suffix = config.database_suffix
 
-    def open(self, account: str) -> DataFrame:
-        parts = (name.replace("`", "``") for name in (account + self.suffix, self.table))
-        return self.spark.table(".".join(f"`{part}`" for part in parts))
-
-    def parquet_files(self, rows: DataFrame) -> list[str]:
-        return [path for path in rows.inputFiles() if path.endswith(".parquet")]
+    def open(self, accounts: Sequence[str], window: DataFrame | None) -> Opened:
+        scans, listings, causes = [], [], {}
+        for account in accounts:
+            parts = (name.replace("`", "``") for name in (account + self.suffix, self.table))
+            try:
+                rows = self.spark.table(".".join(f"`{part}`" for part in parts))
+                rows = rows.withColumn(ACCOUNT, F.lit(account))
+                self.declared.check(rows.schema)
+                files = [uri for uri in rows.inputFiles() if uri.endswith(".parquet")]
+            except Exception as error:
+                causes[account] = cause_of(error)
+            else:
+                scans.append(rows)
+                listings.append(named_files(self.spark, files).withColumn(ACCOUNT, F.lit(account)))
+        faulty = self.sort_files(stack(listings))[1] if listings else []
+        return scans, causes | failing_accounts(faulty)
 
 
 def discover_accounts(

@@ -1,25 +1,44 @@
-"""Checking every file of a table.
+"""Sorting the files of a table by the schema that their footers give.
 
-Spark takes a table's schema from one file, and reads a column that another file lacks as nulls.
-Those rows would drop out of a costing, or lose their cost, without any error.
+Spark takes a table's schema from one file. It reads a column that another file lacks as nulls,
+which would cost queries wrongly without any error, and fails on a column of another type. So each
+:class:`Layout` is checked, scanned and converted on its own.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from costlens.operators.bounded import collect_bounded
 from costlens.operators.joins import stack
-from costlens.sources.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP, InputTable, SchemaError
+from costlens.session import stored
+from costlens.sources.schemas import (
+    DATE,
+    DOUBLE,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    InputTable,
+    SchemaError,
+    struct_of,
+)
+
+# One scan names its files, as Spark's own index of them does. More than this is an error.
+MAX_SCANNED_FILES = 2_000_000
 
 # For each type, a value that no real row holds, in SQL.
 _MARKERS = {
@@ -41,24 +60,35 @@ def _literal_path(uri: str) -> str:
     return "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in unquote(uri))
 
 
-def _one_file_per_schema(spark: SparkSession, files: Sequence[str]) -> dict[str | None, str]:
-    """Read all footers on the executors. Files that Arrow cannot open have the schema None."""
+def cause_of(error: Exception) -> str:
+    """What went wrong, without the stack trace of a Java exception."""
+    text = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    return text or type(error).__name__
 
-    def describe(uri: str) -> str | None:
-        try:
-            system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            return str([(one.name, one.type) for one in pq.read_schema(path, filesystem=system)])
-        except (OSError, ValueError, pa.ArrowException):
-            return None
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fields = pa.array(map(describe, batch["uri"].to_pylist()), pa.string())
-            yield batch.append_column("fields", fields)
+def list_files(spark: SparkSession, folders: Sequence[str], **options: bool) -> DataFrame:
+    """The ``uri``, ``file_bytes`` and ``modified_at`` of each data file. None is opened."""
+    listed = spark.read.load(list(folders), "binaryFile", **options).selectExpr(
+        "_metadata.file_path AS uri", "length AS file_bytes", "modificationTime AS modified_at"
+    )
+    return listed.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def named_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """A listing of files whose ``uris`` are already known."""
+    return spark.createDataFrame(pa.table({"uri": pa.array([*uris, None], pa.string())})).dropna()
+
 
-    listed = spark.createDataFrame(pa.table({"uri": files}))
-    described = listed.mapInArrow(describe_all, "uri string, fields string")
-    return dict(collect_bounded(described.groupBy(F.md5("fields")).agg(F.min("uri"))))
+def uris_of(files: DataFrame) -> list[str]:
+    """The ``uri`` of each of the listed ``files``."""
+    return sorted(uri for (uri,) in collect_bounded(files.select("uri"), MAX_SCANNED_FILES))
+
+
+def scan_files(
+    spark: SparkSession, uris: Sequence[str], schema: StructType | None, **options: str | bool
+) -> DataFrame:
+    """The rows of exactly these Parquet files."""
+    return spark.read.load(list(map(_literal_path, uris)), "parquet", schema, **options)
 
 
 def incomplete_files(spark: SparkSession, files: Sequence[str], schema: StructType) -> DataFrame:
@@ -70,8 +100,7 @@ def incomplete_files(spark: SparkSession, files: Sequence[str], schema: StructTy
     """
 
     def read(fields: Sequence[StructField]) -> DataFrame:
-        rows = spark.read.schema(StructType(fields)).parquet(*map(_literal_path, files))
-        return rows.select("*", "_metadata.file_path")
+        return scan_files(spark, files, StructType(fields)).select("*", "_metadata.file_path")
 
     def filler(field: StructField) -> str:
         return _MARKERS.get(field.dataType, f"CAST(0 AS {field.dataType.simpleString()})")
@@ -92,37 +121,100 @@ def incomplete_files(spark: SparkSession, files: Sequence[str], schema: StructTy
     return stack(lacking(*group).select("file_path") for group in by_marker.items()).distinct()
 
 
-def unseen_files(rows: DataFrame) -> list[str]:
-    """The files behind ``rows``, unless there is only the one that their schema was taken from."""
-    files = rows.inputFiles()
-    return files if len(files) > 1 else []
+@dataclass(frozen=True)
+class Layout:
+    """Parquet files whose columns have the same names and types.
 
+    Attributes:
+        files: Their rows of the listing, with the ``footer_rows`` that each file claims to hold.
+        example: The URI of one of them.
+        schema: Their columns, and those of the table that their folders' names hold.
+        is_counted: Whether ``footer_rows`` is known.
+        damage: Why the files cannot be opened at all, if so.
+    """
 
-def check_files(spark: SparkSession, files: Sequence[str], table: InputTable, *given: str) -> None:
-    """Make sure that each of the Parquet ``files`` can serve as ``table``.
+    files: DataFrame
+    example: str
+    schema: StructType
+    is_counted: bool = False
+    damage: str | None = None
 
-    The ``given`` columns, and those that a folder name holds, need not be in the files.
+    def problem(self, table: InputTable, *given: StructField) -> str | None:
+        """Why the files, with the ``given`` further columns, cannot serve as ``table``, if so."""
+        try:
+            return self.damage or table.check(StructType([*self.schema, *given]))
+        except SchemaError as error:
+            return str(error)
+
+    def scan(self, **options: str | bool) -> DataFrame:
+        """The rows of the files as they are stored."""
+        return scan_files(self.files.sparkSession, uris_of(self.files), self.schema, **options)
 
-    Raises:
-        SchemaError: naming a file and its missing or unusable columns.
-    """
 
-    def checked_schema(uri: str) -> StructType:
-        path, schema = unquote(uri), spark.read.parquet(_literal_path(uri)).schema
-        outside = [f for f in table.schema if f.name in given or f"/{f.name}=" in path.lower()]
+def _with_footers(files: DataFrame) -> DataFrame:
+    """Add a digest of each file's ``columns`` and its ``footer_rows``; null where Arrow fails."""
+
+    def describe(uri: str) -> tuple[str | None, int | None]:
         try:
-            table.check(StructType([*schema, *outside]))
-        except SchemaError as error:
-            raise SchemaError(f"{error} in {path}") from None
-        return schema
-
-    samples = _one_file_per_schema(spark, files) if len(files) > 1 else dict(zip(files, files))
-    schemas = {kind: checked_schema(uri) for kind, uri in samples.items()}
-    if None in schemas:
-        required = set(table.schema.names) - {*table.optional, *given}
-        expected = StructType([one for one in schemas[None] if one.name.lower() in required])
-        for row in collect_bounded(incomplete_files(spark, files, expected)):
-            checked_schema(row["file_path"])
+            system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            footer = pq.read_metadata(path, filesystem=system)
+            columns = sorted((one.name, str(one.type)) for one in footer.schema.to_arrow_schema())
+        except (OSError, ValueError, pa.ArrowException):
+            return None, None
+        in_folder_names = re.findall("/([^/=]+)=", path)
+        return hashlib.sha256(str(columns + in_folder_names).encode()).hexdigest(), footer.num_rows
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, rows = zip(*map(describe, batch["uri"].to_pylist()))
+            batch = batch.append_column("columns", pa.array(columns, pa.string()))
+            yield batch.append_column("footer_rows", pa.array(rows, pa.int64()))
+
+    schema = StructType([*files.schema, *struct_of(columns=STRING, footer_rows=LONG)])
+    return stored(files.mapInArrow(describe_all, schema))
+
+
+def _with_folder_columns(schema: StructType, uri: str, table: InputTable) -> StructType:
+    named = {one.name: one for one in table.schema if f"/{one.name}=" in unquote(uri).lower()}
+    return StructType([*(one for one in schema if one.name.lower() not in named), *named.values()])
+
+
+def _sorted_by_spark(
+    spark: SparkSession, uris: Sequence[str], table: InputTable
+) -> Iterator[tuple[Sequence[str], StructType, str | None]]:
+    """Groups of ``uris``, each with its schema or its damage, on any storage that Spark can read.
+
+    Files that agree take two jobs together. Others are halved until they do.
+    """
+    try:
+        schema = scan_files(spark, uris, None, mergeSchema=True).schema
+    except (Py4JJavaError, PySparkException) as error:
+        unsettled = set(uris) if len(uris) > 1 else set()
+        schema, damage = StructType(), cause_of(error)
+    else:
+        declared = StructType([one for one in schema if one.name.lower() in table.schema.names])
+        unsettled, damage = set(), None
+        if len(uris) > 1 and declared:
+            unsettled = set(uris_of(incomplete_files(spark, uris, declared).toDF("uri")))
+    if settled := [uri for uri in uris if uri not in unsettled]:
+        yield settled, schema, damage
+    rest, middle = sorted(unsettled), len(unsettled) // 2
+    for half in filter(None, (rest[:middle], rest[middle:])):
+        yield from _sorted_by_spark(spark, half, table)
+
+
+def layouts_of(files: DataFrame, table: InputTable) -> list[Layout]:
+    """Sort the listed ``files`` of ``table``, reading all their footers in one distributed job."""
+    spark, described, layouts = files.sparkSession, _with_footers(files), []
+    for columns, example in collect_bounded(described.groupBy("columns").agg(F.min("uri"))):
+        alike, is_known = described.where(F.col("columns").eqNullSafe(columns)), columns is not None
+        # One file stands for all with its digest. Those without a digest are left to Spark.
+        unsorted = [example] if is_known else uris_of(alike)
+        for uris, schema, damage in _sorted_by_spark(spark, unsorted, table):
+            members = alike if is_known else alike.join(named_files(spark, uris), "uri", "semi")
+            schema = _with_folder_columns(schema, uris[0], table)
+            layouts.append(Layout(members, uris[0], schema, is_known, damage))
+    return layouts
 
 
 def with_markers(table: InputTable) -> StructType:

@@ -28,17 +28,6 @@ def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def _converts(found: T.DataType, declared: T.DataType) -> bool:
-    if found == declared or isinstance(found, T.NullType):
-        return True
-    if declared == LONG:
-        is_whole_decimal = isinstance(found, T.DecimalType) and found.scale == 0
-        return isinstance(found, T.IntegralType) or is_whole_decimal
-    if declared == DOUBLE:
-        return isinstance(found, T.NumericType)
-    return declared == TIMESTAMP and isinstance(found, T.TimestampNTZType)
-
-
 def _convert(found: T.StructField, declared: T.StructField) -> Column:
     column = F.col(found.name)
     if isinstance(found.dataType, T.TimestampNTZType):
@@ -58,6 +47,17 @@ class InputTable:
         """Where the table lies in a folder of input tables, as one file or a folder of files."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def accepts(self, found: T.DataType, declared: T.DataType) -> bool:
+        """Whether a column of the type ``found`` can stand for one of the type ``declared``."""
+        if found == declared or isinstance(found, T.NullType):
+            return True
+        if declared == LONG:
+            is_whole_decimal = isinstance(found, T.DecimalType) and found.scale == 0
+            return isinstance(found, T.IntegralType) or is_whole_decimal
+        if declared == DOUBLE:
+            return isinstance(found, T.NumericType)
+        return declared == TIMESTAMP and isinstance(found, T.TimestampNTZType)
+
     def check(self, schema: T.StructType) -> None:
         """Make sure that rows of ``schema`` can serve as this table.
 
@@ -73,7 +73,7 @@ class InputTable:
             kind = found.get(declared.name)
             if kind is None and declared.name not in self.optional:
                 problems.append(f'required column "{declared.name}" is missing')
-            elif kind is not None and not _converts(kind, declared.dataType):
+            elif kind is not None and not self.accepts(kind, declared.dataType):
                 problems.append(
                     f'column "{declared.name}" is {kind.simpleString()}, '
                     f"not {declared.dataType.simpleString()}"

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.times import instant
-from costlens.sources.footers import check_files, unseen_files
+from costlens.operators.joins import stack
+from costlens.sources.files import is_file
+from costlens.sources.footers import layouts_of, list_files
 from costlens.sources.schemas import (
     ACCOUNT,
     BALANCES,
@@ -20,6 +23,7 @@ from costlens.sources.schemas import (
     QUERY_KEY,
     RATE_SHEET,
     InputTable,
+    SchemaError,
 )
 
 
@@ -45,16 +49,21 @@ def of_accounts(rows: DataFrame, accounts: Collection[str] | None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: Folder, table: InputTable) -> DataFrame:
-    """The table in its declared schema.
+    """The table in its declared schema, from files that may differ in column order and types.
 
-    The schema of every file is checked first: forcing the declared one on them would turn a missing
-    column into nulls, and so into wrong costs instead of an error.
+    Raises:
+        SchemaError: naming a file that is damaged, or its missing or unusable columns.
     """
     if isinstance(data_dir, SomeAccounts):
         return of_accounts(read_table(spark, data_dir.path, table), data_dir.accounts)
-    rows = table.conform(spark.read.parquet(table.path_in(data_dir)))
-    check_files(spark, unseen_files(rows), table)
-    return rows
+    path = table.path_in(data_dir)
+    layouts = [] if is_file(spark, path) else layouts_of(list_files(spark, [path]), table)
+    for layout in layouts:
+        if problem := layout.problem(table):
+            raise SchemaError(f"{problem} in {unquote(layout.example)}")
+    if len(layouts) > 1:
+        return stack(table.conform(layout.scan(basePath=path)) for layout in layouts)
+    return table.conform(spark.read.load(path, "parquet", layouts[0].schema if layouts else None))
 
 
 def read_history(spark: SparkSession, data_dir: Folder) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cache
 
 import pytest
 
-from costlens import Costing, build_session
+from costlens import Costing, CostStore, build_session
 from costlens.config import TODAY_VARIABLE
 from tests.awkward import write_awkward_tables
 
@@ -86,3 +87,19 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """The temporary folder under a name that only Hadoop's file systems resolve."""
+    name = f"mount{uuid.uuid4().hex}"
+    link, settings = f"fs.viewfs.mounttable.{name}.link./data", spark._jsc.hadoopConfiguration()
+    settings.set(link, tmp_path.as_uri())
+    yield f"viewfs://{name}/data"
+    settings.unset(link)
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """An empty target for loads."""
+    return CostStore(spark, str(tmp_path / "costs"))

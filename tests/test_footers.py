@@ -1,7 +1,5 @@
 """Every file is checked, also on storage that only Spark's own readers can open."""
 
-import uuid
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,16 +11,6 @@ from tests.building import arrow_table, query
 from tests.comparing import records
 
 
-@pytest.fixture
-def mounted(spark, tmp_path):
-    """The temporary folder under a name that only Hadoop's file systems resolve."""
-    name = f"mount{uuid.uuid4().hex}"
-    link = f"fs.viewfs.mounttable.{name}.link./data"
-    spark.conf.set(link, tmp_path.as_uri())
-    yield f"viewfs://{name}/data"
-    spark.conf.unset(link)
-
-
 def test_a_mounted_table_is_read_until_one_file_lacks_a_column(spark, tmp_path, mounted):
     folder = tmp_path / "query_history.parquet"
     folder.mkdir()

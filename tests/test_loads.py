@@ -50,9 +50,10 @@ class Stopped(Exception):
 class FaultyFolders(HistoryFolders):
     """Sources of which account B passes every check and then fails while it is costed."""
 
-    def scan(self, accounts, schema):
+    def open(self, accounts, window):
         fault = F.when(F.col(ACCOUNT) == "B", F.raise_error("made up for the test"))
-        return super().scan(accounts, schema).withColumn("user_name", fault.otherwise("someone"))
+        scans, causes = super().open(accounts, window)
+        return [rows.withColumn("user_name", fault.otherwise("someone")) for rows in scans], causes
 
 
 def local_time():
@@ -69,11 +70,6 @@ def costing(inputs):
     return Costing.of(inputs, example.CONFIG)
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    return CostStore(spark, str(tmp_path / "costs"))
-
-
 def test_loads_append_only_past_the_mark_and_a_backfill_mends_them(spark, inputs, store):
     load_increment(inputs, store, FIRST_DAY)
     late = query("late", "01-01 12:00", "01-01 12:30")
@@ -107,7 +103,7 @@ def test_a_load_can_stop_during_and_after_its_write(spark, inputs, store):
         raise Stopped
 
     with patch.object(store.enriched, "stage", write_the_last_row_only), pytest.raises(Stopped):
-        load_increment(inputs, store, example.CONFIG)
+        load_increment(inputs, store, example.CONFIG, regroup=False)
     store = CostStore(spark, store.path)
     assert unfinished_load(store).marks == {"A": at("01-01 23:30")}
     assert_rows(store.read(), DAY_BY_DAY[:4], *CREDITS)
