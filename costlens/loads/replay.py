@@ -6,15 +6,18 @@ does to the costs before it is put into use.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.times import EPOCH, ONE_DAY, days_through
+from costlens.functions.times import EPOCH, ONE_DAY, days_through, instant
+from costlens.loads.accounts import load_sources
 from costlens.loads.incremental import accounts_in, ending_after, load_increment
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.store import CostStore
@@ -23,8 +26,9 @@ from costlens.operators.bounded import latest_times
 from costlens.plans.costing import Costing
 from costlens.plans.enriched import BILLED_COLUMNS
 from costlens.session import checkpoint, scratch_path, stored
+from costlens.sources.bucketed import BucketedHistory
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY
-from costlens.sources.tables import BillingInputs, Folder
+from costlens.sources.tables import BillingInputs, Folder, read_history
 
 
 @dataclass(frozen=True)
@@ -42,12 +46,21 @@ class ScheduledLoad:
 Schedule = Sequence[ScheduledLoad]
 
 
+def _at_night(earlier: Sequence[date], as_of: date) -> Schedule:
+    loads = (ScheduledLoad(day, datetime.combine(day, time(2), UTC)) for day in earlier)
+    return (*loads, ScheduledLoad(as_of))
+
+
 def twice_monthly(as_of: date) -> Schedule:
     """The usual schedule: the last two loads of a 1st or 15th, at 02:00, then one for ``as_of``."""
     month = days_through(as_of - 31 * ONE_DAY, as_of - ONE_DAY)
     earlier = [day for day in month if day.day in (1, 15)]
-    loads = (ScheduledLoad(day, datetime.combine(day, time(2), UTC)) for day in earlier[-2:])
-    return (*loads, ScheduledLoad(as_of))
+    return _at_night(earlier[-2:], as_of)
+
+
+def nightly(as_of: date, runs: int = 3) -> Schedule:
+    """Loads at 02:00 on successive days, and as the last of the ``runs`` one for ``as_of``."""
+    return _at_night([as_of - back * ONE_DAY for back in range(runs - 1, 0, -1)], as_of)
 
 
 def retried(schedule: Schedule) -> Schedule:
@@ -60,6 +73,16 @@ def or_usual(schedule: Schedule | None, config: CostingConfig) -> Schedule:
     return twice_monthly(config.as_of) if schedule is None else schedule
 
 
+def first_seen_by(schedule: Schedule) -> Column:
+    """The number, from 1, of the first load of ``schedule`` that sees a row; null if none does."""
+
+    def is_seen(load: ScheduledLoad) -> Column:
+        is_late = F.col("available_at") > instant(load.seen_at) if load.seen_at else F.lit(False)
+        return ~is_late.eqNullSafe(True)
+
+    return F.coalesce(*(F.when(is_seen(load), at) for at, load in enumerate(schedule, 1)))
+
+
 def days_around(load: ScheduledLoad) -> tuple[date, date]:
     """The days in which a load's late queries and split hours lie: a week back and four ahead."""
     return load.as_of - 7 * ONE_DAY, load.as_of + 4 * ONE_DAY
@@ -103,8 +126,9 @@ def replay_loads(
     return store
 
 
-def _open(spark: SparkSession, target: str | None) -> CostStore:
-    return CostStore(spark, target or scratch_path(spark, "costs"))
+def open_store(spark: SparkSession, target: str | None, name: str | None = None) -> CostStore:
+    """The store at ``target``, or a new one in the shared folder."""
+    return CostStore(spark, target or scratch_path(spark, "costs"), name)
 
 
 def incremental_load(
@@ -115,8 +139,38 @@ def incremental_load(
     target: str | None = None,
 ) -> DataFrame:
     """Append the scheduled loads to ``target``, by default a new one, and list the stored costs."""
-    inputs = BillingInputs.read(spark, data_dir)
-    store = replay_loads(inputs, _open(spark, target), config, retried(or_usual(schedule, config)))
+    inputs, store = BillingInputs.read(spark, data_dir), open_store(spark, target)
+    replay_loads(inputs, store, config, retried(or_usual(schedule, config)))
+    return store.read().select(*BILLED_COLUMNS)
+
+
+def _new_bucketed_history(spark: SparkSession) -> BucketedHistory:
+    return BucketedHistory(spark, scratch_path(spark, "history"), f"history_{uuid.uuid4().hex}")
+
+
+def bucketed_history_enriched(
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Store the history in buckets, and enrich it from there without moving a wide row."""
+    history = _new_bucketed_history(spark)
+    history.append(read_history(spark, data_dir))
+    return Costing.of(BillingInputs.read(spark, data_dir, history.rows()), config).enriched()
+
+
+def bucketed_load(
+    spark: SparkSession,
+    data_dir: Folder,
+    config: CostingConfig = DEFAULT_CONFIG,
+    schedule: Schedule | None = None,
+    target: str | None = None,
+) -> DataFrame:
+    """Add each load's arrivals to a bucketed history, load from there, and list the costs."""
+    rows, history = read_history(spark, data_dir), _new_bucketed_history(spark)
+    schedule, store = or_usual(schedule, config), open_store(spark, target)
+    accounts = accounts_in(rows)
+    for number, load in enumerate(schedule, 1):
+        history.append(rows.where(first_seen_by(schedule) == number))
+        load_sources(accounts, history, data_dir, store, config.on(load.as_of), load.seen_at)
     return store.read().select(*BILLED_COLUMNS)
 
 
@@ -128,7 +182,7 @@ def load_summary(
     target: str | None = None,
 ) -> DataFrame:
     """Append the scheduled loads, and report the bounds and volume of each per account."""
-    inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
+    inputs, store = BillingInputs.read(spark, data_dir), open_store(spark, target)
     return replay_loads(inputs, store, config, or_usual(schedule, config)).runs.read()
 
 
@@ -140,7 +194,7 @@ def incremental_upsert(
     target: str | None = None,
 ) -> DataFrame:
     """Merge the scheduled loads, and list the stored costs with the date each was first loaded."""
-    inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
+    inputs, store = BillingInputs.read(spark, data_dir), open_store(spark, target)
     for load in retried(or_usual(schedule, config)):
         upsert(load.costing(inputs, config), store)
     return store.enriched.read().select(*BILLED_COLUMNS, "loaded_on")
@@ -169,7 +223,7 @@ def backfill_range(
 
     Without ``days``, those around the first load are recosted.
     """
-    inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
+    inputs, store = BillingInputs.read(spark, data_dir), open_store(spark, target)
     _load_and_backfill(inputs, store, config, or_usual(schedule, config), days)
     return store.read().select(*BILLED_COLUMNS)
 
@@ -184,7 +238,7 @@ def compact_enriched_table(
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Load and backfill, compact the ``days``, retry the last load, and describe the files."""
-    inputs, store = BillingInputs.read(spark, data_dir), _open(spark, target)
+    inputs, store = BillingInputs.read(spark, data_dir), open_store(spark, target)
     schedule = or_usual(schedule, config)
     _load_and_backfill(inputs, store, config, schedule, None)
     before = stored(count_files(store, "files_before"))
