@@ -4,8 +4,18 @@ import pytest
 
 from costlens import CostStore
 from costlens.audits.loading import late_arrival_losses, load_cost_drift, split_hour_double_billing
-from costlens.loads.replay import backfill_range, days_around, incremental_upsert, load_summary
-from costlens.plans.enriched import BILLED_COLUMNS
+from costlens.loads.feed import enriched_change_feed
+from costlens.loads.mart import daily_cost_mart
+from costlens.loads.replay import (
+    backfill_range,
+    bucketed_load,
+    days_around,
+    incremental_upsert,
+    load_summary,
+    nightly,
+)
+from costlens.loads.retention import enriched_retention
+from costlens.plans.enriched import BILLED_COLUMNS, COST_COLUMNS
 from tests.comparing import assert_same
 from tests.replaying import BILLED, SCHEDULE, replay_in_sql
 
@@ -109,3 +119,78 @@ def test_drift_of_loaded_costs(spark, awkward_dir, expect):
         GROUP BY 1, 2, 3
     """
     assert_same(load_cost_drift(spark, awkward_dir), expect(drift))
+
+
+def test_loads_from_buckets_append_the_same_rows(spark, awkward_dir, expect):
+    assert_same(bucketed_load(spark, awkward_dir), expect(f"SELECT {BILLED} FROM appended"))
+
+
+def test_the_daily_totals_equal_a_fresh_summary(spark, awkward_dir, expect):
+    in_range = "(end_time >= '2024-01-25' AND end_time < '2024-02-05')"
+    summary = f"""
+        WITH staged AS (
+            SELECT *, dense_rank() OVER (ORDER BY as_of) AS stage FROM appended WHERE NOT {in_range}
+            UNION ALL SELECT *, 4 FROM {FINAL} WHERE {in_range}
+        )
+        SELECT
+            account_locator, end_time::DATE AS end_date, warehouse_id, currency,
+            count(*) AS queries, count(DISTINCT user_name) AS users,
+            coalesce(sum(query_credits), 0) AS query_credits,
+            coalesce(sum(query_cost), 0) AS query_cost,
+            (max(max(stage)) OVER (PARTITION BY account_locator, end_date))::INT AS refreshed_in
+        FROM staged
+        JOIN (SELECT DISTINCT account_locator, query_id, warehouse_id, user_name FROM all_history)
+            USING (account_locator, query_id)
+        GROUP BY 1, 2, 3, 4
+    """
+    assert_same(daily_cost_mart(spark, awkward_dir), expect(summary))
+
+
+def test_every_loaded_query_is_either_expired_or_kept(spark, awkward_dir, expect):
+    months = """
+        SELECT
+            account_locator, date_trunc('month', start_time)::DATE AS month, warehouse_id, currency,
+            end_time < '2024-02-23' AS is_expired, count(*) AS queries, max(end_time) AS last_end,
+            coalesce(sum(query_credits), 0) AS query_credits,
+            coalesce(sum(query_cost), 0) AS query_cost
+        FROM appended
+        NATURAL JOIN (SELECT DISTINCT account_locator, query_id, warehouse_id FROM all_history)
+        GROUP BY ALL
+    """
+    assert_same(enriched_retention(spark, awkward_dir), expect(months))
+
+
+@pytest.mark.parametrize("schedule", [nightly(SCHEDULE[-1].as_of), SCHEDULE])
+def test_the_feed_lists_the_differences_of_fresh_costings(spark, awkward_dir, store, schedule):
+    moved = " OR ".join(
+        f"coalesce(abs(n.{name} - o.{name}) > 0.000001, n.{name} IS DISTINCT FROM o.{name})"
+        for name in COST_COLUMNS
+    )
+    dates = ["1970-01-01", *(run.as_of for run in schedule)]
+    runs = (
+        f"""
+        SELECT
+            DATE '{now}' AS as_of, account_locator, query_id,
+            CASE
+                WHEN o.as_of IS NULL THEN 'insert' WHEN n.as_of IS NULL THEN 'delete'
+                WHEN {moved} OR n.currency IS DISTINCT FROM o.currency THEN 'update'
+            END AS change,
+            o.as_of IS NULL AND coalesce(
+                n.end_time <= max(o.end_time) OVER (PARTITION BY account_locator), false
+            ) AS is_late,
+            o.query_credits AS old_query_credits, n.query_credits AS new_query_credits,
+            o.query_cost AS old_query_cost, n.query_cost AS new_query_cost,
+            o.currency AS old_currency, n.currency AS new_currency
+        FROM (FROM afresh WHERE as_of = '{before}') o
+        FULL JOIN (FROM afresh WHERE as_of = '{now}') n USING (account_locator, query_id)
+        QUALIFY change IS NOT NULL
+        """
+        for before, now in zip(dates, dates[1:])
+    )
+    with replay_in_sql(awkward_dir, schedule) as database:
+        feed = database.sql(" UNION ALL ".join(runs)).to_arrow_table()
+        final = database.sql(f"SELECT {BILLED} FROM {FINAL}").to_arrow_table()
+    assert set(feed["change"].to_pylist()) == {"insert", "update", "delete"}
+    found = enriched_change_feed(spark, awkward_dir, schedule=schedule, target=store.path)
+    assert_same(found, feed)
+    assert_same(CostStore(spark, store.path).read().select(*BILLED_COLUMNS), final)
