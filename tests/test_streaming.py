@@ -15,6 +15,7 @@ from costlens.streaming.billing import BillableCloudServices, CreditAlerts
 from costlens.streaming.credits import ComputeCredits
 from costlens.streaming.job import read_arrivals
 from costlens.streaming.landing import HistoryLanding, load_arrivals
+from costlens.streaming.release import QueryRelease
 from costlens.streaming.usage import HourlyRuntime, UserActivity
 from tests import example
 from tests.building import arrow_table, clock, day, metered, query, write
@@ -185,3 +186,45 @@ def test_a_job_resumes_from_compacted_tables(spark, inbox, path, job_type, colum
     resumed = job_type(spark, path, DEFAULT_CONFIG)
     resumed.catch_up(inbox.deliver(HISTORY, [first, third]))
     assert_rows(resumed.read(), [(value,) for value in expected], column)
+
+
+def test_a_query_waits_in_the_state_until_metering_covers_it(spark, inbox, path):
+    def deliver(history, metering, job=None):
+        job = job or QueryRelease(spark, path, DEFAULT_CONFIG, shards=2 + inbox.files)
+        job.catch_up(inbox.deliver(HISTORY, history), inbox.deliver(METERING, metering))
+        return job
+
+    early = query("early", "01-01 10:00", "01-01 10:30")
+    edge = query("edge", "01-01 10:00", "01-01 12:00")
+    crowd = [query(f"c{n}", "01-01 10:00", "01-01 12:00:00.000001") for n in range(10_000)]
+    never = query("never", "01-01 09:00", "01-01 09:01", account_locator="B")
+    running = query("running", "01-01 10:00", None)
+    job = deliver([early, edge, edge, never, running, *crowd], [metered("01-01 10:00", None)])
+    assert job.held().count() == 10_002
+
+    # This delivery is stopped after its rows are stored but before its state is.
+    stopped = QueryRelease(spark, path, DEFAULT_CONFIG)
+    absorb = stopped.absorb
+    with patch.object(stopped, "absorb", lambda *batch: absorb(*batch) or 1 / 0):
+        with pytest.raises(StreamingQueryException):
+            deliver([edge], [metered("01-01 11:00", 1, warehouse_id=9)], stopped)
+    assert deliver([], []).held().count() == 10_001
+
+    assert deliver([], [metered("01-01 12:00", 1)]).held().count() == 1
+    statuses = deliver([early, query("late", "01-01 01:00", "01-01 01:01")], []).statuses()
+    assert_rows(
+        statuses.selectExpr("rtrim('0123456789', query_id) name", "*")
+        .groupBy("name", "status", "received_in", "released_in")
+        .count(),
+        [
+            ("early", "released", 1, 1, 1),
+            ("edge", "released", 1, 2, 1),
+            ("c", "released", 1, 3, 10_000),
+            ("late", "released", 4, 4, 1),
+            ("never", "held", 1, None, 1),
+        ],
+    )
+
+
+def test_a_release_job_that_has_not_run_holds_nothing(spark, path):
+    assert QueryRelease(spark, path, DEFAULT_CONFIG).statuses().isEmpty()
