@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlens.audits import coverage, inputs, loading, reconciliation
 from costlens.models import forecast, runtime, teams, workloads
-from costlens.plans import allocation, costing, metering, prices, steps
+from costlens.plans import allocation, cents, costing, local_days, metering, prices, steps
 from costlens.reports import (
     billing,
     chargeback,
     efficiency,
     estimates,
     lineage,
+    provisional,
     spend,
     spikes,
     waste,
@@ -47,6 +48,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         costing.cost_per_query,
         costing.query_history_enriched,
         costing.enriched_by_start_time,
+        local_days.local_day_costing,
+        local_days.local_day_credits,
+        cents.cent_exact_bill,
+        cents.role_invoices,
+        provisional.provisional_query_cost,
         steps.price_candidates,
         steps.query_timing,
         steps.eligible_queries,

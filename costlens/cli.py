@@ -1,9 +1,10 @@
-"""The command line: ``python -m costlens COMMAND``. Dates and times are UTC."""
+"""The command line: ``python -m costlens COMMAND``. Dates and times are UTC unless stated."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -12,14 +13,20 @@ from pyspark.sql import functions as F
 
 from costlens.catalog import REPORTS, run_report
 from costlens.config import CostingConfig, today
-from costlens.loads.accounts import load_accounts
+from costlens.loads.accounts import load_accounts, load_sources
+from costlens.loads.concurrent import Loader
+from costlens.loads.feed import ChangeFeed
 from costlens.loads.incremental import accounts_in, load_increment
 from costlens.loads.ledger import close_months, open_ledger
+from costlens.loads.manifest import ManifestedFolders
+from costlens.loads.mart import DailyCosts, appended_days
 from costlens.loads.replay import ScheduledLoad
 from costlens.loads.restate import backfill, upsert
+from costlens.loads.retention import expire
 from costlens.loads.store import CostStore
 from costlens.loads.upkeep import compact
 from costlens.plans.costing import Costing
+from costlens.plans.local_days import COMPARED_ZONES
 from costlens.session import build_session
 from costlens.sinks.batch_table import FILE_BYTES
 from costlens.sources.accounts import (
@@ -28,12 +35,15 @@ from costlens.sources.accounts import (
     select_accounts,
     session_catalog,
 )
+from costlens.sources.bucketed import BucketedHistory
 from costlens.sources.schemas import HISTORY, METERING
-from costlens.sources.tables import BillingInputs, SomeAccounts, read_rate_sheet
+from costlens.sources.screening import SCREENED_HISTORY
+from costlens.sources.tables import BillingInputs, SomeAccounts, read_rate_sheet, read_table
 from costlens.streaming.billing import BillableCloudServices, CreditAlerts
 from costlens.streaming.credits import ComputeCredits
 from costlens.streaming.job import read_arrivals
 from costlens.streaming.landing import HistoryLanding, load_arrivals
+from costlens.streaming.release import QueryRelease
 from costlens.streaming.usage import HourlyRuntime, UserActivity
 
 # Each streaming job with the tables whose files it follows.
@@ -44,6 +54,7 @@ STREAMS = {
     "billable_cloud_services": (BillableCloudServices, [METERING]),
     "credit_alerts": (CreditAlerts, [METERING]),
     "compute_credits": (ComputeCredits, [HISTORY, METERING]),
+    "query_release": (QueryRelease, [HISTORY, METERING]),
 }
 _SHOWN_ROWS = 50
 
@@ -58,20 +69,28 @@ def _store(spark: SparkSession, args: Arguments) -> CostStore:
     return CostStore(spark, args.target, args.view)
 
 
-def _accounts(spark: SparkSession, args: Arguments) -> tuple[str, ...] | None:
-    """The accounts asked for, spelled as the rate sheet does; None for all."""
-    if args.accounts.strip().upper() == "ALL":
-        return None
+def _bucketed(spark: SparkSession, path: str, buckets: int | None = None) -> BucketedHistory:
+    name = f"history_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    return BucketedHistory(spark, path, name, buckets)
+
+
+def _priced_accounts(spark: SparkSession, args: Arguments) -> tuple[str, ...]:
+    """The accounts asked for, spelled as the rate sheet does."""
     return tuple(select_accounts(args.accounts, accounts_in(read_rate_sheet(spark, args.data))))
 
 
+def _accounts(spark: SparkSession, args: Arguments) -> tuple[str, ...] | None:
+    """The same, or None for all."""
+    return None if args.accounts.strip().upper() == "ALL" else _priced_accounts(spark, args)
+
+
 def _report(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Run a report, and show its first rows or write all of them."""
     earlier = [ScheduledLoad(moment.date(), moment) for moment in sorted(args.loaded_at)]
     schedule = [*earlier, ScheduledLoad(config.as_of)]
     accounts = _accounts(spark, args)
     data = args.data if accounts is None else SomeAccounts(args.data, accounts)
-    result = run_report(args.name, spark, data, config=config, schedule=schedule)
+    result = run_report(args.name, spark, data, config=config, schedule=schedule, zones=args.zones)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -81,12 +100,24 @@ def _report(spark: SparkSession, config: CostingConfig, args: Arguments) -> None
 def _load(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Append the queries that are newer than each account's last loaded one."""
     store, selector = _store(spark, args), args.accounts
+    declared = SCREENED_HISTORY if args.screen else HISTORY
+    if args.screen and (args.arrivals or args.bucketed or args.loader):
+        raise SystemExit("--screen does not go with --arrivals, --bucketed or --loader")
     if args.sources:
-        folders = HistoryFolders(spark, args.sources)
+        folders = HistoryFolders(spark, args.sources, declared)
+        summary = load_accounts(selector, folders, args.data, store, config)
+    elif args.manifested:
+        folders = ManifestedFolders(store, args.manifested, declared)
         summary = load_accounts(selector, folders, args.data, store, config)
     elif args.table:
-        tables = HistoryTables(spark, args.table, config)
+        tables = HistoryTables(spark, args.table, config, declared)
         summary = load_accounts(selector, tables, args.data, store, config, session_catalog(spark))
+    elif args.bucketed:
+        history = _bucketed(spark, args.bucketed)
+        summary = load_sources(_priced_accounts(spark, args), history, args.data, store, config)
+    elif args.loader:
+        loader = Loader(args.loader, store, _priced_accounts(spark, args), config)
+        summary = loader.commit(loader.write(BillingInputs.read(spark, args.data)))
     elif args.arrivals:
         if _accounts(spark, args) is not None:
             raise SystemExit("--arrivals loads all accounts")
@@ -94,13 +125,42 @@ def _load(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
         summary = load_arrivals(history, args.data, store, config)
     else:
         accounts = _accounts(spark, args)
-        inputs = BillingInputs.read(spark, args.data).only(accounts)
-        summary = load_increment(inputs, store, config, accounts)
+        inputs = BillingInputs.read(spark, args.data, read_table(spark, args.data, declared))
+        summary = load_increment(inputs.only(accounts), store, config, accounts)
     _show(summary)
     if failures := summary.where(F.col("status") == "failed").count():
         raise SystemExit(f"{failures} of the accounts failed; the others were loaded")
 
 
+def _bucket(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
+    """Add the history files that have arrived to a bucketed history, for later loads."""
+    history = _bucketed(spark, args.target, args.buckets)
+    history.catch_up(read_arrivals(spark, HISTORY.path_in(args.data), HISTORY))
+
+
+def _follow(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
+    """Recost what the latest arrivals affect, and publish the changes to a feed."""
+    _show(ChangeFeed(_store(spark, args)).advance(BillingInputs.read(spark, args.data), config))
+
+
+def _expire(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
+    """Fold old queries into monthly totals, and list the folders that can then be deleted."""
+    print(*expire(_store(spark, args), config.as_of, args.keep_days), sep="\n")
+
+
+def _daily(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
+    """Refresh the daily totals of what the last load added, or of a range of days."""
+    if not args.view:
+        raise SystemExit("daily reads the stored table by its --view name")
+    store = _store(spark, args)
+    mart = DailyCosts(spark, f"{store.path}/daily", store.name)
+    if args.days:
+        mart.refresh_range(*args.days, store.enriched.commit.number)
+    else:
+        mart.refresh(appended_days(store), store.enriched.commit.number)
+    _show(mart.table.last_batch())
+
+
 def _upsert(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Insert, update and remove stored rows until they match the inputs."""
     costing = Costing.read(spark, args.data, config)
@@ -152,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
         default=today(),
         help="cost the queries that ended before this date (default: today)",
     )
+    parser.set_defaults(zone="UTC")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     folders = {
         "--data": "folder with the input tables",
@@ -182,12 +243,26 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         help="times of the earlier loads, for the reports that audit a schedule",
     )
+    report.add_argument(
+        "--zones", nargs="+", default=COMPARED_ZONES, help="time zones for the local_day reports"
+    )
 
     load = command("load", _load, "--data", "--target")
     history = load.add_mutually_exclusive_group()
     history.add_argument("--sources", help="take the history from one folder per account")
+    history.add_argument("--manifested", help="the same, opening only new and needed files")
     history.add_argument("--table", help="take the history from this table of each account")
     history.add_argument("--arrivals", help="take the history from the files that arrive here")
+    history.add_argument("--bucketed", help="take the history from this target of `bucket`")
+    history.add_argument("--loader", help="under this name, load beside other loaders")
+    load.add_argument("--screen", action="store_true", help="set queries with a bad value aside")
+    bucket = command("bucket", _bucket, "--data", "--target")
+    bucket.add_argument("--buckets", type=int, help="how many a new history gets")
+    follow = command("follow", _follow, "--data", "--target")
+    fold = command("expire", _expire, "--target")
+    fold.add_argument("--keep-days", type=int, required=True, help="the retention period")
+    daily = command("daily", _daily, "--target")
+    daily.add_argument("--days", type=date.fromisoformat, nargs=2, help="first, and after the last")
 
     merge = command("upsert", _upsert, "--data", "--target")
     recost = command("backfill", _backfill, "--data", "--target")
@@ -200,7 +275,9 @@ def _parser() -> argparse.ArgumentParser:
     close = command("close", _close, "--data", "--target")
     for reader in (report, load, merge, recost):
         reader.add_argument("--accounts", default="ALL", help="names separated by commas, or ALL")
-    for writer in (load, merge, recost, tidy, close):
+    for costed in (load, merge, recost, follow):
+        costed.add_argument("--zone", default="UTC", help="cost by the days of this time zone")
+    for writer in (load, merge, recost, follow, fold, daily, tidy, close):
         writer.add_argument("--view", help="keep the table readable under this catalog name")
     command("export", _export, "--target", "--output")
     stream = command("stream", _stream, "--data", "--target")
@@ -212,4 +289,5 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default the one that the process was started with."""
     args = _parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(), CostingConfig(args.as_of), args)
+    config = CostingConfig(args.as_of, time_zone=args.zone)
+    args.run(SparkSession.getActiveSession() or build_session(), config, args)

@@ -8,7 +8,7 @@ from costlens.cli import main
 from costlens.plans.enriched import COST_COLUMNS
 from costlens.sources.schemas import ACCOUNT, HISTORY
 from tests import example
-from tests.building import frame
+from tests.building import frame, write
 from tests.comparing import assert_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -58,3 +58,27 @@ def test_accounts_are_found_and_read_in_the_session_catalog(spark, data, tmp_pat
 def test_a_stream_catches_up_with_its_table(data, tmp_path, capsys):
     run("stream", "credit_alerts", *data, "--target", tmp_path / "alerts", "--compact")
     assert "10.0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("way", ["--manifested", "--bucketed", "--loader"])
+def test_every_way_of_loading_stores_the_same_costs(store, data, tmp_path, way):
+    history = tmp_path / "history"
+    if way == "--bucketed":
+        run("bucket", *data, "--target", history, "--buckets", 2)
+    else:
+        write(history / f"{ACCOUNT}=A" / "rows.parquet", HISTORY, example.QUERIES)
+    screening = ["--screen"] if way == "--manifested" else []
+    run("load", *data, "--target", store.path, way, history, *screening)
+    store.enriched.refresh()
+    assert_rows(store.read(), example.COSTS, "query_id", *COST_COLUMNS)
+
+
+def test_a_followed_table_is_summarised_and_expired_by_name(spark, data, tmp_path):
+    target = "--target", tmp_path / "costs", "--view", "followed"
+    run("follow", *data, *target)
+    run("daily", *target)
+    run("expire", *target, "--keep-days", 1)
+    assert spark.table("followed_changes").count() == 6
+    assert_rows(spark.table("followed_daily"), [(4, 14.8), (2, 5.35)], "queries", "query_cost")
+    assert_rows(spark.table("followed_expired"), [(4, 14.8)], "queries", "query_cost")
+    assert_rows(spark.table("followed"), [("q5",), ("q6",)], "query_id")
