@@ -7,21 +7,18 @@ Times are microseconds from the epoch. A row without a ``query_id`` says how far
 from __future__ import annotations
 
 import sys
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.streaming.state import GroupState
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+HELD_COLUMNS = ["query_id", "end_us", "received_in"]
 RELEASE_SCHEMA = "account_locator string, query_id string, end_us long, received_in int"
-HELD_STATE = "held"
-
-_CHUNK_ROWS = 4096
+STATE_SCHEMA = "horizon long, query_id array<string>, end_us array<long>, received_in array<int>"
 
 
 def latest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,52 +29,24 @@ def latest_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from latest.select(batch.schema.names).to_batches()
 
 
-class HoldUntilMetered(StatefulProcessor):
-    """Holds the queries of one account and shard, and lets each go once the horizon reaches it.
+def hold_until_metered(
+    account: str, arrivals: Iterator[pd.DataFrame], state: GroupState, delivery: int
+) -> Iterator[pd.DataFrame]:
+    """Let go the queries of one shard that its horizon has reached, and keep only the others.
 
-    Queries wait in chunks, each under the earliest of its ends. Holding more writes only the new
-    chunks, and a horizon that moves reads only those it has reached, one at a time. So an account
-    that is never metered fills the state store's disk, and not a task's memory.
+    An arrival that is already covered passes straight through.
     """
-
-    def __init__(self, delivery: int) -> None:
-        self.delivery = delivery
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.horizon = handle.getValueState("horizon", "end_us long")
-        self.held = handle.getMapState(
-            HELD_STATE,
-            "first_end_us long, chunk string",
-            "query_ids array<string>, ends_us array<long>, received_in int",
-        )
-
-    def handleInputRows(
-        self, key: tuple[str, int], rows: Iterator[pd.DataFrame], timerValues: TimerValues
-    ) -> Iterator[pd.DataFrame]:
-        (before,) = self.horizon.get() or (0,)
-        horizon = before
-        for frame in rows:
-            is_metering = frame["query_id"].isna()
-            horizon = int(frame["end_us"][is_metering].to_numpy().max(initial=horizon))
-            queries = frame.loc[~is_metering, ["query_id", "end_us"]]
-            yield from self._release_or_hold(key[0], queries, self.delivery, horizon)
-        if horizon == before:
-            return
-        self.horizon.update((horizon,))
-        for chunk in [chunk for chunk in self.held.keys() if chunk[0] <= horizon]:
-            query_ids, ends, received_in = self.held.getValue(chunk)
-            self.held.removeKey(chunk)
-            queries = pd.DataFrame({"query_id": query_ids, "end_us": ends})
-            yield from self._release_or_hold(key[0], queries, received_in, horizon)
-
-    def _release_or_hold(
-        self, account: str, queries: pd.DataFrame, received_in: int, horizon: int
-    ) -> Iterator[pd.DataFrame]:
+    horizon, *held = state.getOption or (0, [], [], [])
+    waiting = [pd.DataFrame(dict(zip(HELD_COLUMNS, held)))] if held[0] else []
+    for rows in arrivals:
+        is_metering = rows["query_id"].isna()
+        horizon = int(rows["end_us"][is_metering].to_numpy().max(initial=horizon))
+        queries = rows[~is_metering].assign(received_in=delivery)[HELD_COLUMNS]
         is_covered = queries["end_us"] <= horizon
-        waiting = queries[~is_covered].sort_values("end_us")
-        for start in range(0, len(waiting), _CHUNK_ROWS):
-            chunk = waiting.iloc[start : start + _CHUNK_ROWS]
-            query_ids, ends = chunk["query_id"].tolist(), chunk["end_us"].tolist()
-            self.held.updateValue((ends[0], uuid.uuid4().hex), (query_ids, ends, received_in))
-        if is_covered.any():
-            yield queries[is_covered].assign(account_locator=account, received_in=received_in)
+        yield queries[is_covered].assign(account_locator=account)
+        waiting.append(queries[~is_covered])
+
+    queries = pd.concat(waiting).drop_duplicates("query_id")
+    is_covered = queries["end_us"] <= horizon
+    state.update((horizon, *(queries[name][~is_covered].tolist() for name in HELD_COLUMNS)))
+    yield queries[is_covered].assign(account_locator=account)

@@ -2,7 +2,8 @@
 
 What releases a query is a row of another stream, not the passing of time. So there is no watermark,
 which would drop late rows, and no timer. An account's queries are dealt over shards, and each
-advance of its metering is sent to all of them.
+advance of its metering is sent to all of them. So even an account that is never metered weighs on
+all partitions of the state alike.
 """
 
 from __future__ import annotations
@@ -12,17 +13,23 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from costlens.config import CostingConfig
 from costlens.functions.history import is_finished
 from costlens.operators.joins import stack
-from costlens.session import overridden, stored
+from costlens.session import stored
 from costlens.sources.files import list_names
 from costlens.sources.schemas import ACCOUNT, INTEGER, QUERY_KEY, STRING, TIMESTAMP, struct_of
-from costlens.streaming.holding import HELD_STATE, RELEASE_SCHEMA, HoldUntilMetered, latest_ends
+from costlens.streaming.holding import (
+    HELD_COLUMNS,
+    RELEASE_SCHEMA,
+    STATE_SCHEMA,
+    hold_until_metered,
+    latest_ends,
+)
 from costlens.streaming.job import StreamJob, append_unseen
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _RELEASED_SCHEMA = struct_of(
     account_locator=STRING,
     query_id=STRING,
@@ -62,8 +69,7 @@ class QueryRelease(StreamJob):
     def start(self, *arrivals: DataFrame, **trigger: Any) -> StreamingQuery:
         if "shards" not in self.result.commit.lasting:
             self._remember(shards=self._shards)
-        with overridden(self.spark, "spark.sql.streaming.stateStore.providerClass", _STATE_STORE):
-            return super().start(*arrivals, **trigger)
+        return super().start(*arrivals, **trigger)
 
     def catch_up(self, *arrivals: DataFrame, compact: bool = False) -> None:
         super().catch_up(*arrivals, compact=compact)
@@ -73,14 +79,20 @@ class QueryRelease(StreamJob):
         end = F.unix_micros("end_time").alias("end_us")
         queries = history.where(is_finished()).select(*QUERY_KEY, end)
         rows = stack([queries, metering.select(ACCOUNT, end).dropna()])
-        shards, holder = self.result.commit.lasting["shards"], HoldUntilMetered(self.delivery)
+        shards, delivery = self.result.commit.lasting["shards"], self.delivery
         own, every = F.pmod(F.hash("query_id"), shards), F.sequence(F.lit(0), F.lit(shards - 1))
         shard = F.explode(F.when(F.isnull("query_id"), every).otherwise(F.array(own)))
         return (
             rows.mapInArrow(latest_ends, rows.schema)
             .withColumn("shard", shard)
             .groupBy(ACCOUNT, "shard")
-            .transformWithStateInPandas(holder, RELEASE_SCHEMA, "append", "none")
+            .applyInPandasWithState(
+                lambda key, arrivals, state: hold_until_metered(key[0], arrivals, state, delivery),
+                RELEASE_SCHEMA,
+                STATE_SCHEMA,
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
+            )
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
@@ -93,10 +105,8 @@ class QueryRelease(StreamJob):
         progress = f"{self.path}/progress"
         if not any(map(str.isdigit, list_names(self.spark, f"{progress}/commits", ""))):
             return self.result.read(()).drop("released_in")
-        state = self.spark.read.load(progress, "statestore", stateVarName=HELD_STATE)
-        chunks = state.select(f"key.{ACCOUNT}", "user_map_value.*")
-        queries = F.inline(F.arrays_zip("query_ids", "ends_us")).alias("query_id", "end_us")
-        return _first_receipts(chunks.select(ACCOUNT, "received_in", queries))
+        shards = self.spark.read.load(progress, "statestore").select("key.*", "value.groupState.*")
+        return _first_receipts(shards.select(ACCOUNT, F.inline(F.arrays_zip(*HELD_COLUMNS))))
 
     def statuses(self) -> DataFrame:
         """Every finished query that has arrived, with the ``status`` released or held."""
