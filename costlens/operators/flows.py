@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.numbers import totals
-from costlens.operators.graphs import reachable, without_shortcuts
+from costlens.operators.graphs import gather_bits, without_shortcuts
 from costlens.operators.joins import lookup, stack
+from costlens.operators.ordered import position, with_ordered_columns
 from costlens.session import scratch_table, stored
 
 _SUMS = ("nodes", "weight")
+_WORD_BITS = 64
 
 
 def _attach(
@@ -59,10 +61,45 @@ def _bridged(edges: DataFrame, gone: DataFrame, keys: Sequence[str]) -> DataFram
     return stack([edges, gone.select(*edges.columns).where("source <> target")])
 
 
+def _kinds(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``source`` with its ``kind``, a 128-bit digest of the set of its successors."""
+    hashes = (F.xxhash64(F.lit(seed), "target").cast("decimal(19, 0)") for seed in range(2))
+    return edges.groupBy(*keys, "source").agg(F.concat_ws(" ", *map(F.sum, hashes)).alias("kind"))
+
+
 def _core_totals(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    paths = _attach(reachable(edges, keys), nodes, keys, "target", "sums", *_SUMS)
-    reached = paths.select(*keys, F.col("source").alias("node"), "sums.*")
-    return stack([nodes, reached]).groupBy(*keys, "node").agg(*totals(*_SUMS))
+    """The sums of all that each node reaches, from bitmaps that have a bit for every node.
+
+    Nodes of one kind reach the same others, and share a bitmap. So any number of tables over the
+    same hubs cost as much as one.
+    """
+    edges, place = edges.distinct(), F.col("place")
+    kinds = _kinds(edges, keys).withColumnRenamed("source", "node")
+    nodes = lookup(nodes.select(*keys, "node", *_SUMS), kinds, [*keys, "node"])
+    nodes = with_ordered_columns(nodes, keys, ["kind", "node"], place=position())
+    word, bit = F.floor(place / _WORD_BITS), (place % _WORD_BITS).cast("int")
+    nodes = stored(nodes.withColumns({"word": word, "bit": bit}))
+
+    ends = _attach(edges, nodes, keys, "source", "before", "kind")
+    ends = _attach(ends, nodes, keys, "target", "after", "kind", "word", "bit")
+    ends = stored(ends.selectExpr(*keys, "before.kind AS node", "after.*").distinct())
+    direct = ends.selectExpr(*keys, "node", "word", "shiftleft(1L, bit) AS bits")
+    onward = ends.dropna(subset="kind").selectExpr(*keys, "node AS source", "kind AS target")
+    bitmaps = gather_bits(direct, onward, keys).withColumnRenamed("node", "kind")
+
+    members = F.collect_list(F.struct("bit", *_SUMS)).alias("members")
+    is_reached = F.getbit("bits", "bit").eqNullSafe(1)
+    reached = (
+        lookup(bitmaps, nodes.groupBy(*keys, "word").agg(members), [*keys, "word"])
+        .select(*keys, "kind", "bits", F.inline("members"))
+        .where(is_reached)
+        .groupBy(*keys, "kind")
+        .agg(*totals(*_SUMS))
+    )
+    others = nodes.select(*keys, "node", "kind").join(reached, [*keys, "kind"])
+    # A node on a cycle is already among those that it reaches.
+    own = lookup(nodes, bitmaps, [*keys, "kind", "word"]).where(~is_reached)
+    return stack([own, others]).groupBy(*keys, "node").agg(*totals(*_SUMS))
 
 
 def _restored(gone: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,14 +114,14 @@ def _restored(gone: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def reach_totals(
-    weights: DataFrame, edges: DataFrame, keys: Sequence[str], spare_nodes: int = 256
+    weights: DataFrame, edges: DataFrame, keys: Sequence[str], spare_nodes: int = 2048
 ) -> DataFrame:
     """For each ``node``, how many ``nodes`` it reaches, itself included, and their ``weight``.
 
     A node with one neighbour at most on each side hands its weight to the node before it and drops
     out, which changes no other total. Where most nodes have more neighbours, edges that a longer
     path also covers are removed too, which frees a chain whose links all lead to shared nodes.
-    Pairs are listed only for the core that is left, where separate paths both fork and join. The
+    The core that is left, where separate paths both fork and join, is summed over bitmaps. The
     nodes that dropped out then come back in reverse order.
 
     Args:

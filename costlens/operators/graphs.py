@@ -1,6 +1,6 @@
 """Graphs given as ``source`` and ``target`` columns, one graph per value of the keys.
 
-The number of steps grows with the logarithm of the longest path, and each step is stored.
+Long paths are covered in steps of doubling length. Each step is stored, and none lists all pairs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.operators.joins import lookup, stack
-from costlens.session import scratch_table
+from costlens.session import scratch_table, stored
 
 
 def _with_smallest_neighbour(edges: DataFrame, keys: Sequence[str], end: str) -> DataFrame:
@@ -78,27 +78,37 @@ def without_shortcuts(edges: DataFrame, keys: Sequence[str], seed: int) -> tuple
     return tried.where(F.isnull("is_shortcut")).select(*edges.columns), found["shortcuts"]
 
 
-def reachable(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``source`` with every other ``target`` that it has a path to, and the fewest ``hops``.
+def gather_bits(marks: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each ``node`` and ``word``, the OR of the ``bits`` of all ``marks`` that it reaches.
 
-    Every step doubles the length of the known paths, and stores only the new ones. Only those of
-    the full known length are extended, since any longer shortest path begins with one of them. The
-    result has a row per connected pair, so it is quadratic in the length of a chain or a cycle.
+    A node reaches its own marks too. In each step it takes in what its successors have gathered,
+    and what the farthest node it knows of has. That one jump doubles in length with each step, so a
+    long path takes few steps, while a node still has only one row per word.
     """
-    is_path, pair = F.col("source") != F.col("target"), [*keys, "source", "target"]
-    direct = edges.where(is_path).select(*pair, F.lit(1).alias("hops"))
-    newest, found = scratch_table(direct.distinct(), longest=F.max("hops"))
-    paths, known = newest, 1
-    while found["longest"] == known:
-        heads = newest.where(F.col("hops") == known).select(
-            *keys, "source", F.col("target").alias("via")
+    edges = stored(edges.select(*keys, "source", "target", F.lit(1.0).alias("hops")).distinct())
+
+    def settled(rows: DataFrame) -> tuple[DataFrame, int]:
+        merged = rows.groupBy(*keys, "node", "word")
+        merged = merged.agg(F.bit_or("bits").alias("bits"), F.max("jump").alias("jump"))
+        merged, found = scratch_table(merged, bits=F.sum(F.bit_count("bits")))
+        return merged, found["bits"] or 0
+
+    # A node's jump is kept in a row without a word.
+    jumps = edges.selectExpr(*keys, "source AS node", "struct(hops, target) AS jump")
+    (gathered, bits), before = settled(stack([marks, jumps])), 0
+    while bits > before:
+        jumps = gathered.where(F.col("jump.hops") > 1).selectExpr(*keys, "node AS source", "jump.*")
+        longer = F.col("jump").withField("hops", F.col("jump.hops") + F.col("hops"))
+        taken = (
+            stack([edges, jumps])
+            .join(gathered.withColumnRenamed("node", "target"), [*keys, "target"])
+            .select(*keys, F.col("source").alias("node"), "word", "bits", longer.alias("jump"))
         )
-        longer = (
-            heads.join(paths.withColumnRenamed("source", "via"), [*keys, "via"])
-            .where(is_path)
-            .groupBy(*pair)
-            .agg((F.min("hops") + known).alias("hops"))
-        )
-        newest, found = scratch_table(longer.join(paths, pair, "anti"), longest=F.max("hops"))
-        paths, known = stack([paths, newest]), known * 2
-    return paths
+        before, (gathered, bits) = bits, settled(stack([gathered, taken]))
+    return gathered.where(F.col("word").isNotNull()).drop("jump")
+
+
+def leading_to(goals: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``node`` that is one of the ``goals`` or has a path to one."""
+    flags = goals.select(*keys, "node", F.lit(0).alias("word"), F.lit(1).alias("bits"))
+    return gather_bits(flags, edges, keys).select(*keys, "node")

@@ -15,6 +15,7 @@ from costlens.functions.history import has_succeeded
 from costlens.functions.numbers import sum_or_zero, totals
 from costlens.functions.text import read_tables, statement_pattern, written_table
 from costlens.operators.flows import reach_totals, settle_flows
+from costlens.operators.graphs import leading_to
 from costlens.operators.joins import lookup, stack
 from costlens.plans.costing import Costing
 from costlens.session import stored
@@ -91,12 +92,12 @@ def charge_consumers(queries: DataFrame) -> DataFrame:
         "outlet",
         F.col("queries").cast("double").alias("amount"),
     )
-    read = passed.where(F.isnull("target")).select(ACCOUNT, "source", "amount")
-    reached = reach_totals(read.toDF(ACCOUNT, "node", "weight"), passed, [ACCOUNT])
-    dead_ends = reached.where(F.col("weight") == 0).select(ACCOUNT, F.col("node").alias("target"))
+    is_read, to_table = F.isnull("target"), [ACCOUNT, "target"]
+    read = passed.where(is_read).withColumnRenamed("source", "node")
+    consumed = leading_to(read, passed.where(~is_read), [ACCOUNT]).toDF(*to_table)
 
-    flows = lookup(stack([passed, own]), dead_ends, [ACCOUNT, "target"], "anti")
-    unconsumed = own.join(dead_ends, [ACCOUNT, "target"]).withColumn("is_unconsumed", F.lit(True))
+    flows = stack([passed.where(is_read), stack([passed, own]).join(consumed, to_table, "semi")])
+    unconsumed = own.join(consumed, to_table, "anti").withColumn("is_unconsumed", F.lit(True))
     return (
         stack([reads, settle_flows(flows, [ACCOUNT]), unconsumed])
         .fillna({"is_unconsumed": False})

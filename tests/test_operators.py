@@ -11,9 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from costlens.functions.times import HOUR_MS, MINUTE_MS
-from costlens.operators import flows, ordered
+from costlens.operators import flows, graphs, ordered
 from costlens.operators.bounded import collect_bounded, small_table
-from costlens.operators.graphs import connected_components, reachable, without_shortcuts
+from costlens.operators.graphs import connected_components, gather_bits, without_shortcuts
 from costlens.operators.intervals import as_intervals, concurrency, coverage, cut_into_hours
 from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.operators.quantiles import median, percentile, ranked_values
@@ -103,13 +103,10 @@ def test_reach_along_chains_cycles_and_diamonds(spark):
         3: [(0, 1), (0, 2), (1, 3), (2, 3), (0, 1)],
     }
     rows = [(key, *edge) for key, edges in graphs.items() for edge in edges]
-    expected = {
-        (key, source, target, hops)
-        for key, source, _ in rows
-        for target, hops in hops_from(source, graphs[key]).items()
-        if hops
-    }
-    assert_rows(reachable(numbers(spark, "key source target", rows), ["key"]), list(expected))
+    nodes = {(key, node) for key, *edge in rows for node in edge}
+    marks = numbers(spark, "key node word bits", [(*node, 0, 2 ** node[1]) for node in nodes])
+    expected = [(key, n, 0, sum(2**to for to in hops_from(n, graphs[key]))) for key, n in nodes]
+    assert_rows(gather_bits(marks, numbers(spark, "key source target", rows), ["key"]), expected)
 
 
 def test_totals_of_what_each_node_reaches_count_every_node_once(spark):
@@ -137,17 +134,51 @@ def test_removing_shortcuts_keeps_every_path_even_around_cycles(spark):
 
 @pytest.fixture
 def core_edges(monkeypatch):
-    """The number of edges in each graph whose pairs were listed."""
-    counts = []
+    """The number of edges in each graph that was left to the bitmaps."""
+    counts, core_totals = [], flows._core_totals
 
-    def counted(edges, keys):
+    def counted(nodes, edges, keys):
         counts.append(edges.count())
-        return reachable(edges, keys)
+        return core_totals(nodes, edges, keys)
+
+    monkeypatch.setattr(flows, "_core_totals", counted)
+    return counts
+
+
+@pytest.fixture
+def step_rows(monkeypatch):
+    """The number of rows that each step of gathering stored."""
+    counts, scratch_table = [], graphs.scratch_table
+
+    def counted(rows, **metrics):
+        table, found = scratch_table(rows, stored_rows=F.count("*"), **metrics)
+        counts.append(found["stored_rows"])
+        return table, found
 
-    monkeypatch.setattr(flows, "reachable", counted)
+    monkeypatch.setattr(graphs, "scratch_table", counted)
     return counts
 
 
+def test_many_nodes_over_two_hubs_over_many_others_take_few_rows(spark, step_rows):
+    size, hubs = 20_000, (-1, -2)
+    edges = [(1, *two) for n in range(size) for hub in hubs for two in ((n, hub), (hub, size + n))]
+    weights = numbers(spark, "key node weight", [(1, size + n, n) for n in range(size)])
+    expected = [(1, n, size + 3, sum(range(size))) for n in (0, size - 1)]
+    expected += [(1, -1, size + 1, sum(range(size))), (1, size + 7, 1, 7)]
+    result = flows.reach_totals(weights, numbers(spark, "key source target", edges), ["key"])
+    assert_rows(result.where(F.col("node").isin([row[1] for row in expected])), expected)
+    assert sum(step_rows) < 2 * len(edges)
+
+
+def test_a_flag_crosses_a_long_ladder_in_few_steps_of_few_rows(spark, step_rows):
+    size = 4000
+    edges = [(1, n, n // 2 * 2 + step) for n in range(size) for step in (2, 3)] + [(1, 9, 0)]
+    goal = numbers(spark, "key node", [(1, size - 10)])
+    found = graphs.leading_to(goal, numbers(spark, "key source target", edges), ["key"])
+    assert_rows(found, [(1, n) for n in range(size - 9)])
+    assert len(step_rows) < 16 and max(step_rows) <= 2 * size
+
+
 def test_a_chain_whose_links_all_lead_to_shared_nodes_shrinks_too(spark, core_edges):
     size = 600
     edges = [(1, n, other) for n in range(size) for other in (n + 1, -1, -2)]
@@ -167,8 +198,8 @@ def test_a_long_chain_a_large_cycle_and_a_hub_are_summed_without_their_pairs(spa
     expected = [(1, n, size - n, 7) for n in range(size)] + [(2, n, size, 7) for n in range(size)]
     expected += [(3, n, size - hub + (n < hub), 7) for n in range(hub + 1)]
     expected += [(3, n, 1, 7 * (n == size - 1)) for n in range(hub + 1, size)]
-    result = flows.reach_totals(weights, numbers(spark, "key source target", edges), ["key"])
-    assert_rows(result, expected)
+    table = numbers(spark, "key source target", edges)
+    assert_rows(flows.reach_totals(weights, table, ["key"], spare_nodes=256), expected)
     assert core_edges[0] < 300
 
 
@@ -192,7 +223,7 @@ def test_flows_settle_where_the_equations_say(spark):
 def test_graphs_without_edges(spark):
     edges = numbers(spark, "key source target", [])
     assert connected_components(edges, ["key"]).isEmpty()
-    assert reachable(edges, ["key"]).isEmpty()
+    assert graphs.leading_to(numbers(spark, "key node", []), edges, ["key"]).isEmpty()
 
 
 def test_the_sweep_counts_and_integrates_the_intervals_under_way(spark):
