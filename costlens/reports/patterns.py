@@ -1,7 +1,7 @@
 """Reporting by statement pattern without moving the statements.
 
 A statement can be 100,000 characters long. A costing therefore carries only a digest of its
-pattern, and the finished report gets one text for each digest.
+pattern. Each digest in the finished report then gets its text from one example query.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.text import statement_pattern, text_digest
-from costlens.operators.joins import lookup
+from costlens.operators.joins import broadcast_if_small, lookup
+from costlens.sources.schemas import QUERY_KEY
 
 
 def _digest(pattern: Column) -> Column:
@@ -29,8 +30,18 @@ def with_pattern(queries: DataFrame) -> DataFrame:
     return queries.withColumn("pattern", statement_pattern("query_text"))
 
 
-def with_pattern_texts(report: DataFrame, history: DataFrame) -> DataFrame:
-    """Put the patterns of ``history`` in the place of their digests in the column ``pattern``."""
-    texts = history.select(statement_pattern("query_text").alias("text")).distinct()
+def example_query() -> Column:
+    """Aggregate: an ``example``, by which one of the group's queries can be found again."""
+    return F.min(F.xxhash64(*QUERY_KEY)).alias("example")
+
+
+def with_pattern_texts(report: DataFrame, examples: DataFrame, history: DataFrame) -> DataFrame:
+    """Put the patterns in the place of their digests in the column ``pattern``.
+
+    ``examples`` has an :func:`example_query` for each digest. Only their statements are normalised.
+    """
+    wanted = broadcast_if_small(examples.groupBy("pattern").agg(F.min("example").alias("example")))
+    found = history.join(wanted, F.xxhash64(*QUERY_KEY) == F.col("example"), "semi")
+    texts = found.select(statement_pattern("query_text").alias("text")).distinct()
     named = lookup(report, texts.withColumn("pattern", _digest(F.col("text"))), ["pattern"])
     return named.withColumn("pattern", F.col("text")).select(*report.columns)

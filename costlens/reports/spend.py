@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
@@ -13,7 +13,13 @@ from costlens.operators.ordered import group_size, position, with_ordered_column
 from costlens.operators.ranking import top_rows
 from costlens.operators.series import fill_gaps_with_zeros
 from costlens.plans.costing import Costing
-from costlens.reports.patterns import pattern_digest, with_pattern, with_pattern_texts
+from costlens.reports.patterns import (
+    example_query,
+    pattern_digest,
+    with_pattern,
+    with_pattern_texts,
+)
+from costlens.session import stored
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY
 from costlens.sources.tables import Folder
 
@@ -121,13 +127,14 @@ def cost_concentration(
     return cost_bands(Costing.read(spark, data_dir, config).queries())
 
 
-def pattern_totals(queries: DataFrame) -> DataFrame:
-    """Queries, users and credits per account and statement pattern."""
+def pattern_totals(queries: DataFrame, *more: Column) -> DataFrame:
+    """Queries, users, credits and ``more`` aggregates per account and statement pattern."""
     patterns = with_pattern(queries).groupBy(ACCOUNT, "pattern")
     return patterns.agg(
         F.count("*").alias("queries"),
         F.count_distinct("user_name").alias("users"),
         *totals("query_credits"),
+        *more,
     )
 
 
@@ -136,5 +143,6 @@ def query_pattern_cost(
 ) -> DataFrame:
     """Total credits by statement pattern, so that a cheap but very frequent one shows up."""
     costing = Costing.read(spark, data_dir, config)
-    report = pattern_totals(costing.queries("user_name", pattern=pattern_digest()))
-    return with_pattern_texts(report, costing.history)
+    queries = costing.queries("user_name", pattern=pattern_digest())
+    report = stored(pattern_totals(queries, example_query()))
+    return with_pattern_texts(report.drop("example"), report, costing.history)

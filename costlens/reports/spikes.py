@@ -21,8 +21,13 @@ from costlens.operators.joins import broadcast_if_small, lookup, stack
 from costlens.operators.ranking import first_row
 from costlens.operators.series import steps_between, with_baseline
 from costlens.plans.costing import Costing
-from costlens.reports.patterns import pattern_digest, with_pattern, with_pattern_texts
-from costlens.session import checkpoint
+from costlens.reports.patterns import (
+    example_query,
+    pattern_digest,
+    with_pattern,
+    with_pattern_texts,
+)
+from costlens.session import checkpoint, stored
 from costlens.sources.schemas import ACCOUNT, LONG, STRING
 from costlens.sources.tables import Folder
 
@@ -194,4 +199,7 @@ def cost_spike_causes(
     """Explain each jump in daily cost by the warehouses, users, tags and patterns behind it."""
     costing = Costing.read(spark, data_dir, config)
     queries = costing.queries("warehouse_id", "user_name", "query_tag", pattern=pattern_digest())
-    return with_pattern_texts(explain_spikes(queries, policy), costing.history)
+    queries = stored(queries.select(*_LEDGER, "query_id", "start_time", "query_cost", *DIMENSIONS))
+    causes = explain_spikes(queries, policy)
+    examples = queries.join(causes, "pattern", "semi").groupBy("pattern").agg(example_query())
+    return with_pattern_texts(causes, examples, costing.history)
