@@ -26,6 +26,7 @@ from costlens.llm.arrays import bounded_slices, offsets_of, ranges
 from costlens.llm.expressions import unpack
 from costlens.llm.texts import id_and_text, in_pieces, whole_text
 from costlens.operators.joins import broadcast_if_small, lookup, stack
+from costlens.session import stored
 
 _UNTIDY_GAP = r"[^\pL\pN\pM]{2,}|[^\pL\pN\pM ]"
 _GROUP_PIECES = 3
@@ -144,22 +145,22 @@ class _Matcher:
                 yield row, item, distance
 
 
-def _scan(rows: DataFrame, block: pa.Table, error_rate: float, min_chars: int) -> DataFrame:
+def _scan(rows: DataFrame, block: pa.Table, error_rate: float) -> DataFrame:
     """Match all ``rows`` against one block of items, which travels with the tasks."""
     ids = defaultdict(set)
     for item_id, item in zip(block["item_id"].to_pylist(), normalise(block["text"])):
         ids[item].add(item_id)
-    items = [item for item in ids if len(item) >= min_chars]
+    items = [item for item in ids if item]
 
     def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(items, error_rate) if items else None
+        if not items:
+            return
+        matcher = _Matcher(items, error_rate)
         for batch in in_pieces(batches):
-            texts = normalise(batch["text"])
-            short = ((row, text, 0) for row, text in enumerate(texts) if 0 < len(text) < min_chars)
             found = [
                 (row, item_id, distance, len(item))
-                for row, item, distance in chain(short, matcher.search(texts) if matcher else ())
-                for item_id in ids.get(item, ())
+                for row, item, distance in matcher.search(normalise(batch["text"]))
+                for item_id in ids[item]
             ]
             if found:
                 at, *values = (pa.array(column, pa.int64()) for column in zip(*found))
@@ -178,34 +179,36 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.1,
-    min_chars: int = 20,
     block_chars: int = 1_000_000,
 ) -> DataFrame:
     """One row for each row of ``documents`` and each ``benchmark`` item that occurs in it.
 
     Both are compared as ``normalise`` leaves them. The result has the row's ``doc_id`` and
     ``text_hash``, the ``item_id``, the ``distance`` of the closest occurrence and the
-    ``item_chars``. Null texts are empty. Each document is judged on its own, whatever its id;
-    repeated items count once; other columns are ignored.
+    ``item_chars``. Every item is searched for, however short; a caller who takes a hit of a word
+    or two for chance can filter on ``item_chars``.
+
+    Texts may have any length. Null ones are empty, and an item that is empty once normalised occurs
+    nowhere. Each document is judged on its own, whatever its id; repeated items count once; other
+    columns are ignored. If either table is empty, so is the result.
 
     Args:
         error_rate: An occurrence may differ by this many edits per character, rounded down.
-        min_chars: A shorter item would occur by chance, so it only matches a whole document.
         block_chars: The items are searched about this many characters at a time, each block in a
-            scan of its own. That bounds what is collected and sent to the executors.
+            scan of its own that ends before the next is fetched. That bounds what is held anywhere.
 
     Raises:
-        ValueError: if ``error_rate`` is not from 0 to below 1, or ``min_chars`` is below 1.
+        ValueError: if ``error_rate`` is not from 0 to below 1.
     """
-    if not 0 <= error_rate < 1 or min_chars < 1:
-        raise ValueError("error_rate must be from 0 to below 1, and min_chars at least 1")
+    if not 0 <= error_rate < 1:
+        raise ValueError("error_rate must be from 0 to below 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     size = items.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()[0]
     count = max(1, math.ceil(size / block_chars))
     block = F.pmod(F.xxhash64("item_id", "text"), count)
     rows = _keyed(id_and_text(documents), "text")
     return stack(
-        _scan(rows, items.where(block == number).distinct().toArrow(), error_rate, min_chars)
+        stored(_scan(rows, items.where(block == number).distinct().toArrow(), error_rate))
         for number in range(count)
     )
 

@@ -73,8 +73,8 @@ def test_odd_rows_and_odd_items(spark):
     item = "Which of these rivers is the longest?"
     long = prose(random.Random(1), 9000) + " WHICH of these\nrivers -- is the longest"
     leaked = [(1, long), (None, item)]
-    corpus = documents(spark, [*ODD_ROWS, *leaked, (2, "The!")])
-    items = [(7, item), (7, item), (8, item), (9, None), (10, ""), (11, "the"), (12, "?!" * 30)]
+    corpus = documents(spark, [*ODD_ROWS, *leaked, (2, "Yes!")])
+    items = [(7, item), (7, item), (8, item), (9, None), (10, ""), (11, "yes"), (12, "?!" * 30)]
     leaks = find_leaks(corpus, benchmark(spark, items))
     expected = [(key, False, [], None) for key, _ in ODD_ROWS]
     expected += [(key, True, [7, 8], 0) for key, _ in leaked] + [(2, True, [11], 0)]
@@ -84,6 +84,13 @@ def test_odd_rows_and_odd_items(spark):
     assert_rows(find_leaks(documents(spark, []), benchmark(spark, items)), [])
 
 
+def test_short_items_are_found_inside_texts_with_their_length(spark):
+    corpus = documents(spark, [(1, "Quiz: who wrote Hamlet? Pick B."), (2, "So who wrote Hamlt")])
+    items = benchmark(spark, [(1, "Who wrote Hamlet?"), (2, "b"), (3, "Macbeth")])
+    expected = [(1, 1, 0, 16), (1, 2, 0, 1), (2, 1, 1, 16)]
+    assert_rows(find_leaks(corpus, items).drop("text_hash"), expected)
+
+
 def test_every_verbatim_item_in_the_sample_is_found(spark, sample_dir):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
     rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
