@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,6 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 _STEM_CHARS = (4, 6)
 _MIN_ODDS_RATIO = 12.0
 _CLEAR_EVIDENCE = 16.0
-_MINING_ROUNDS = 3
-_MINED_PER_ROUND = 1000
 _CLEAN_MARGIN = -1.0
 _LOG_ODDS_PER_MARGIN = 1.5
 
@@ -99,26 +98,27 @@ def _witnesses(toxic_bags: list[set[str]], clean: Counter[str]) -> list[set[str]
     ]
 
 
-def _without_near_copies(texts: Iterable[str]) -> Iterator[str]:
+def _without_near_copies(texts: Iterable[str], max_overlap: float) -> Iterator[str]:
     """Leave out texts that mostly repeat earlier ones, as all their words would look guilty."""
     seen = set()
     for text in texts:
         words = text.split()
         phrases = set(map(hash, zip(words, words[1:], words[2:])))
-        if len(phrases & seen) <= len(phrases) / 2:
+        if len(phrases & seen) <= len(phrases) * max_overlap:
             seen |= phrases
             yield text
 
 
 def labelled_sentences(
-    toxic_texts: list[str], clean_texts: list[str]
+    toxic_texts: list[str], clean_texts: list[str], max_overlap: float = 0.5
 ) -> tuple[list[str], list[str]]:
     """The different toxic and clean sentences of texts that were only labelled as a whole.
 
     All sentences of a clean text are clean. Of a toxic text, those that hold a witness are toxic,
-    and the others stay without a label.
+    and the others stay without a label. A toxic text that shares more than ``max_overlap`` of its
+    three-word phrases with earlier ones adds nothing; at 1 every text counts.
     """
-    toxic_texts = list(_without_near_copies(toxic_texts))
+    toxic_texts = list(_without_near_copies(toxic_texts, max_overlap))
     clean = Counter(chain.from_iterable(map(_bag, clean_texts)))
     witnesses = _witnesses([_bag(text) for text in toxic_texts], clean)
     toxic = {
@@ -144,13 +144,15 @@ class ToxicityClassifier:
         kernel: SubsequenceKernel = SubsequenceKernel(),
         landmarks: int = 512,
         cost: float = 4.0,
+        mining_rounds: int = 3,
+        mined_per_round: int = 1000,
     ) -> ToxicityClassifier:
         """Train on labelled sentences. If a class is missing, nothing is found toxic.
 
         The witnesses of the ``toxic`` sentences are set against the spans of the ``clean`` ones,
-        each by a margin that grows with its odds of being toxic. Each round adds the clean spans
-        that the last machine got most wrong. The ``landmarks`` are the commonest witnesses and the
-        hardest clean spans.
+        each by a margin that grows with its odds of being toxic. Each of the ``mining_rounds`` adds
+        the ``mined_per_round`` clean spans that the last machine got most wrong. The ``landmarks``
+        are the commonest witnesses and the hardest clean spans.
         """
         harmless = Counter(chain.from_iterable(map(_bag, clean)))
         harmful = Counter(chain.from_iterable(_witnesses([_bag(s) for s in toxic], harmless)))
@@ -161,10 +163,10 @@ class ToxicityClassifier:
         odds = [harmful[span] / (harmless[span] + 1) + 2 for span in positives]
         wanted = np.log(odds) / _LOG_ODDS_PER_MARGIN
         machine, mined = None, np.zeros(len(negatives), bool)
-        for _ in range(_MINING_ROUNDS):
+        for _ in range(mining_rounds):
             hardness = machine.margins(negatives) if machine else [harmless[s] for s in negatives]
             hardest_first = np.argsort(hardness, kind="stable")[::-1]
-            mined[hardest_first[:_MINED_PER_ROUND]] = True
+            mined[hardest_first[:mined_per_round]] = True
             hard = [negatives[at] for at in hardest_first[mined[hardest_first]]]
             targets = np.append(wanted, [_CLEAN_MARGIN] * len(hard))
             costs = cost * np.sqrt([*map(harmful.get, positives), *map(harmless.get, hard)])
@@ -180,6 +182,8 @@ class ToxicityClassifier:
         max_toxic: int = 600,
         max_clean: int = 2400,
         mean_example_chars: int = 20_000,
+        max_overlap: float = 0.5,
+        **training: Any,
     ) -> ToxicityClassifier:
         """Train on the sentences of a sample of the documents that ``labels`` marks in ``toxic``.
 
@@ -187,6 +191,10 @@ class ToxicityClassifier:
         each class at most that number times ``mean_example_chars`` characters in all.
         Null labels and labels without a document are ignored. An id with both labels is toxic.
 
+        Args:
+            max_overlap: How much of a toxic text may repeat others; see :func:`labelled_sentences`.
+            training: The kernel and the bounds on landmarks and negatives of :meth:`fit_sentences`.
+
         Raises:
             ValueError: if a class has labelled documents but none of them fits into the sample.
         """
@@ -200,7 +208,8 @@ class ToxicityClassifier:
         texts = {True: [], False: []}
         for example in training_texts(documents, classes, mean_example_chars).to_pylist():
             texts[example["toxic"]].append(example["text"])
-        return cls.fit_sentences(*labelled_sentences(texts[True], texts[False]))
+        sentences = labelled_sentences(texts[True], texts[False], max_overlap)
+        return cls.fit_sentences(*sentences, **training)
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """A score from 0 to 1 for each text, in which its second worst word counts half."""
@@ -218,7 +227,7 @@ class ToxicityClassifier:
         """Each row's ``doc_id``, the ``score`` of its whole text, and ``predicted``: 1 from 0.5 up.
 
         A null or blank text scores as a clean one. Each row is scored on its own, whatever its id,
-        and other columns are ignored.
+        and other columns are ignored. An empty table gives no rows.
         """
         scored = documents.select("doc_id", map_text(self.scores, "double").alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

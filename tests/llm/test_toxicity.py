@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlens.llm.queries import toxicity_scores
-from costlens.llm.string_kernel import SubsequenceKernel
+from costlens.llm.string_kernel import KernelMachine, SubsequenceKernel
 from costlens.llm.toxicity import ToxicityClassifier, labelled_sentences
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
@@ -44,6 +44,25 @@ def test_the_kernel_sums_over_all_gapped_subsequences():
     assert kernel.gram(strings, strings) == pytest.approx(np.array(expected), abs=1e-5)
 
 
+def test_with_every_string_as_a_landmark_the_machine_is_the_full_kernel_svm():
+    kernel, strings = SubsequenceKernel(), [*INSULTS, *set(prose(random.Random(5), 6).split())]
+    signs, cost = np.array([1.0 if string in INSULTS else -1.0 for string in strings]), 4.0
+    # The dual of the squared hinge loss, by coordinate ascent. The 1 in the kernel is the bias.
+    gram, duals = kernel.gram(strings, strings) + 1.0, np.zeros(len(strings))
+    for at in [*range(len(strings))] * 500:
+        slope = 1 - signs[at] * gram[at] @ (duals * signs) - duals[at] / cost
+        duals[at] = max(0, duals[at] + slope / (gram[at, at] + 1 / cost))
+    machine = KernelMachine.fit(kernel, strings, signs, np.full(len(signs), cost), strings)
+    asked = [*strings, "idxiot", "block", "other"]
+    expected = (kernel.gram(asked, strings) + 1) @ (duals * signs)
+    assert machine.margins(asked) == pytest.approx(expected, abs=0.01)
+
+
+def test_a_score_of_exactly_a_half_is_toxic(spark):
+    undecided = ToxicityClassifier(KernelMachine.constant(SubsequenceKernel(), 0.0))
+    assert_rows(undecided.score(documents(spark, [(1, "two words")])), [(1, 0.5, 1)])
+
+
 def test_gaps_and_inserted_characters_do_not_hide_an_insult():
     rng = random.Random(1)
     toxic, clean = [insulting(rng) for _ in range(300)], [prose(rng, 1) for _ in range(600)]
