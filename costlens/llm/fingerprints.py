@@ -194,7 +194,7 @@ def difference(old: Column, new: Column) -> Column:
 
     The struct has the sorted digests of the paragraphs ``removed`` and ``added``, the number of
     ``cells`` that it took to recover them, and the ``likeness``: shared paragraphs over all
-    paragraphs, and 1 for two texts without any.
+    paragraphs, and 1 for two texts without any. It is an error if 400 million cells do not suffice.
     """
 
     def compare(pair: Column) -> Column:
@@ -213,10 +213,14 @@ def difference(old: Column, new: Column) -> Column:
                 .otherwise(let(table, _peel))
             )
 
+        def finish(peeled: Column) -> Column:
+            stuck = F.raise_error("no table was large enough to peel the differing paragraphs")
+            return F.when(peeled["complete"], _changes(peeled, before)).otherwise(stuck)
+
         none = _no_digests()
         start = record(removed=none, added=none, cells=F.lit(CELLS // 2), complete=F.lit(False))
         attempts = F.array_repeat(F.lit(0), _MAX_DOUBLINGS)
-        return F.aggregate(attempts, start, attempt, lambda peeled: _changes(peeled, before))
+        return F.aggregate(attempts, start, attempt, finish)
 
     return let(F.array(old, new), compare)
 
@@ -226,7 +230,8 @@ def compare_versions(documents: DataFrame, *versions: str, separator: str = "\n"
 
     Adds ``fingerprint`` as text and, for each version, ``<version>_fingerprint`` and the
     ``difference`` as ``<version>_changes``. Columns of these names are replaced and all others
-    stay. Null texts are empty. Each row is handled on its own, whatever its id.
+    stay. Null texts are empty, and texts may have any length. Each row is handled on its own,
+    whatever its id. An empty table gives no rows.
     """
     names = ["text", *versions]
     texts = F.array(*(F.col(name).cast("string") for name in names))

@@ -4,8 +4,10 @@ import random
 
 import pytest
 import xxhash
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from costlens.llm import fingerprints
 from costlens.llm.fingerprints import CELLS, compare_versions, stored_difference
 from tests.comparing import assert_rows, records
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, table
@@ -41,6 +43,13 @@ def test_differences_of_any_size_are_recovered(spark):
     assert cells[pairs[-1]] == CELLS < 3000 < cells[pairs[-2]]
 
 
+def test_a_difference_that_no_attempt_recovers_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_MAX_DOUBLINGS", 2)
+    pairs = table(spark, [("", numbered(range(500)))], text="string", new="string")
+    with pytest.raises(SparkRuntimeException, match="no table was large enough"):
+        compare_versions(pairs, "new").collect()
+
+
 def test_stored_fingerprints_are_compared_without_their_texts(spark):
     pairs = [(numbered(range(900)), numbered(range(n, 901))) for n in range(8)]
     pairs += [(None, ""), ("a", None), (numbered(range(200)), numbered(range(200, 400)))]
