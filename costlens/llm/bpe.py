@@ -208,7 +208,7 @@ def encode(
     """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, without truncation or added marks.
 
     A null or empty text has no tokens. Each row is encoded on its own, whatever its id, and other
-    columns are ignored.
+    columns are ignored. Texts may have any length, and an empty table gives no rows.
 
     Args:
         packed: Give the ids as little-endian 32-bit integers in one binary value, as training

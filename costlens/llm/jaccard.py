@@ -137,7 +137,7 @@ class JaccardJoin:
     Words are split at white space. A text with fewer words than a shingle is one shingle; a null
     or blank text has none and is linked to nothing. Rows without an id are left out. Rows that
     share an id are one document, for which the text with the smallest hash stands. Other columns
-    are ignored.
+    are ignored. Texts may have any length, and an empty table has no links and no classes.
     """
 
     forest: Forest

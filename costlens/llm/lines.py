@@ -190,6 +190,7 @@ def remove_repeated_lines(
     ``n_removed`` counts the deleted lines and ``removed_runs`` gives their numbers, from 0 and
     with exclusive ends; input columns of these two names are replaced. A row with a null id or text
     stays as it is. Rows with the same id and text are one document and get the same result.
+    Texts may have any length, and an empty table gives no rows.
 
     Raises:
         ValueError: if ``min_lines``, ``min_words`` or ``min_documents`` is below 1.

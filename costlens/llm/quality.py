@@ -124,7 +124,8 @@ class QualityClassifier:
         """Each row's ``doc_id``, its ``score`` and whether to ``keep`` it.
 
         A null or blank text scores 0, and a score on the ``threshold`` is kept. Each row is scored
-        on its own, whatever its id, and other columns are ignored.
+        on its own, whatever its id, and other columns are ignored. Texts of any length are scored
+        whole, and an empty table gives no rows.
         """
         scored = documents.select("doc_id", map_text(self.scores, "double").alias("score"))
         return scored.withColumn("keep", F.col("score") >= threshold)

@@ -17,7 +17,7 @@ def write_tables(spark, folder, rows, item):
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     rng = random.Random(11)
     clean = {n: "\n".join(prose(rng, 4) for _ in range(4)) for n in range(60)}
-    clean[60] = prose(rng, 30)
+    clean |= {60: prose(rng, 30), 61: prose(rng, 9000), None: prose(rng, 8)}
     item, own_line = prose(rng, 3), prose(rng, 5)
     # Junk made up for the test.
     junk = {100 + n: prose(rng, 9).upper().replace(" ", "!! ") for n in range(10)}

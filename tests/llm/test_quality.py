@@ -1,12 +1,14 @@
 """The label model finds out whom to trust, and its scorer agrees with labels it never saw."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.llm.quality import QualityClassifier
+from costlens.llm.quality import FEATURE_BITS, QualityClassifier, _fit_weights, _frequencies
 from costlens.llm.queries import quality_scores
 from costlens.llm.texts import training_texts
 from costlens.llm.weak_labels import GOOD, JUNK, LabelModel
@@ -29,6 +31,51 @@ def test_accuracies_are_recovered_from_agreement_alone():
     assert np.mean((model.posterior(ballots) >= 0.5) == good) > np.mean(majority == good) + 0.02
 
 
+def test_the_label_model_equals_expectation_maximisation_text_by_text():
+    rng = random.Random(1)
+    leanings = [rng.choice([(2, 6, 1), (2, 1, 6), (2, 1, 6)]) for _ in range(150)]
+    votes = [rng.choices(range(3), leaning, k=4) for leaning in leanings]
+    good = [(np.sign(cast.count(GOOD) - cast.count(JUNK)) + 1) / 2 for cast in votes]
+
+    def likelihoods(weights):
+        def chance(labeller, vote):
+            cast_so = sum(weight for weight, cast in zip(weights, votes) if cast[labeller] == vote)
+            return (cast_so + 1) / (sum(weights) + 3)
+
+        chances = [[chance(labeller, vote) for vote in range(3)] for labeller in range(4)]
+        prior = sum(weights) + 1
+        return [prior * math.prod(map(list.__getitem__, chances, cast)) for cast in votes]
+
+    for _ in range(300):
+        both = zip(votes, likelihoods(good), likelihoods([1 - share for share in good]))
+        good = [yes / (yes + no) if JUNK in cast else 1.0 for cast, yes, no in both]
+    ballots = np.array(votes) @ 3 ** np.arange(4)
+    model = LabelModel.fit(*np.unique(ballots, return_counts=True), 4)
+    assert model.posterior(ballots) == pytest.approx(good, abs=1e-4)
+
+
+def test_the_scorer_reaches_the_optimum_that_newton_steps_find():
+    rng = random.Random(2)
+    texts = pa.array([prose(rng, 2).upper() if n % 3 else prose(rng, 2) for n in range(20)])
+    targets, ridge = np.array([0.1 if n % 3 else 0.9 for n in range(20)]), 0.01
+    rows, columns, values = _frequencies(texts)
+    used, columns = np.unique(columns, return_inverse=True)
+    features, weights = np.zeros((len(texts), len(used))), np.zeros(len(used))
+    features[rows, columns] = values
+    for _ in range(15):
+        chances = 1 / (1 + np.exp(-features @ weights))
+        slope = features.T @ (chances - targets) / len(texts) + ridge * weights
+        curvature = features.T * (chances * (1 - chances)) @ features / len(texts)
+        weights -= np.linalg.solve(curvature + ridge * np.eye(len(used)), slope)
+    assert _fit_weights(texts, targets, ridge, 300)[used] == pytest.approx(weights, abs=1e-3)
+
+
+def test_a_score_on_the_threshold_is_kept(spark):
+    even = LabelModel(0.5, np.ones((1, 3)) / 3, np.ones((1, 3)) / 3)
+    undecided = QualityClassifier(even, np.zeros(1 << FEATURE_BITS, np.float32))
+    assert_rows(undecided.score(documents(spark, [(1, "two words")])), [(1, 0.5, True)])
+
+
 def test_junk_and_blank_texts_go_and_prose_stays(spark):
     rng = random.Random(8)
     good = [(n, prose(rng, rng.choice([1, 3, 20]))) for n in range(90)] + [(90, prose(rng, 9000))]

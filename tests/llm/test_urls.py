@@ -1,5 +1,7 @@
 """Rules decide first, and elsewhere a host's record as far as it can be believed."""
 
+import random
+
 import pytest
 
 from costlens.llm.queries import URL_RULES, url_verdicts
@@ -67,6 +69,37 @@ def test_posteriors_worked_by_hand(spark):
     assert_rows(result, expected, "host", "bad_share")
 
 
+def test_posteriors_equal_a_plain_walk_from_suffix_to_host(spark):
+    rng, records = random.Random(3), {}
+    for n in range(60):
+        size = rng.randint(1, 30)
+        bad = sum(rng.random() < n % 7 / 10 + n % 2 / 5 for _ in range(size))
+        records[f"h{n}.d{n % 7}.s{n % 3}"] = bad, size
+    bad, size = map(sum, zip(*records.values()))
+    posteriors = {"": (bad + 1, size + 2)}
+    for dropped_labels in (2, 1, 0):
+        groups, excess, scale = {}, 0, 0
+        for name in {host.split(".", dropped_labels)[-1] for host in records}:
+            own = (record for host, record in records.items() if f".{host}".endswith(f".{name}"))
+            bad, size = map(sum, zip(*own))
+            alpha, weight = posteriors[name.partition(".")[2]]
+            mean = (alpha - bad) / (weight - size)
+            groups[name] = bad, size, mean
+            excess += (bad - size * mean) ** 2 - size * mean * (1 - mean)
+            scale += size * (size - 1) * mean * (1 - mean)
+        strength = min(max(scale / excess - 1, 2), 200) if excess > 0 else 200
+        posteriors = {g: (b + strength * m, s + strength) for g, (b, s, m) in groups.items()}
+    expected = [(host, alpha / weight) for host, (alpha, weight) in posteriors.items()]
+    assert_rows(host_reputation(outcomes(spark, records)), expected, "host", "bad_share")
+
+
+def test_a_repeated_page_with_a_very_long_url_is_judged_each_time(spark):
+    row = 1, f"http://{'a.' * 20_000}net/es/{'x' * 200_000}"
+    twice = table(spark, [row] * 2, page_id="int64", url="string")
+    result = judge_urls(twice, outcomes(spark, {}), URL_RULES)
+    assert_rows(result, [(1, "net/es/", "block")] * 2, "page_id", "rule", "verdict")
+
+
 def test_priors_are_stronger_where_hosts_are_alike(spark):
     def share_of_newcomer(bad_counts):
         records = {f"h{n}.x.test": (bad, 20) for n, bad in enumerate(bad_counts)}
