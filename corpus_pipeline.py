@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. Its result is stored in the session's shared folder before the next stage reads it.
-All stages but the last return the columns that they were given.
+All stages but the last return the columns that they were given, whatever their names. Every
+stage reads texts of any length whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -17,28 +18,43 @@ from costlens.session import stored
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, null and blank ones among them."""
+    """Drop the documents that the quality classifier rejects, null and blank ones among them.
+
+    A score on the threshold is kept. Repeated rows and rows without an id are judged like others.
+    """
     return QualityClassifier.fit(docs).drop_rejected(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occur earlier, and the documents of which that leaves nothing."""
+    """Delete runs of lines that occur earlier, and the documents of which that leaves nothing.
+
+    A row with a null id or text, or an empty text, stays as it is. Repeated rows fare alike.
+    """
     return lines.drop_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Null and blank texts are near nothing, and stay. Of rows without an id, one stays per text.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none.
+
+    Repeated rows and rows without an id are judged like others.
+    """
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids and a digest of what they decode to. A null text has no tokens."""
+    """Give each row's token ids and a digest of what they decode to. A null text has no tokens.
+
+    Nor has an empty one. Repeated rows and rows without an id are encoded like others.
+    """
     encoded = bpe.encode(docs, read_vocabulary(), round_trip=True)
     return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
