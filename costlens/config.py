@@ -51,7 +51,7 @@ class CostingConfig:
         log_time_zone: Zone of the wall-clock times in the failure log.
         holdout_days: Models do not learn from this many days before ``as_of``, but predict them.
         time_zone: Costings and loads cut off, price and grant the daily allowance by the days of
-            this zone. Metered hours, and the dates by which tables and reports group, stay UTC.
+            this zone. Metered hours, stored end dates and the reports on queries stay UTC.
     """
 
     as_of: date = _TodayUnlessGiven()

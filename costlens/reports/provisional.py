@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
+from costlens.functions.history import ran_on_known_warehouse
 from costlens.functions.times import local_date
 from costlens.operators.joins import lookup
 from costlens.plans.allocation import has_ended, with_hold_reason
@@ -27,7 +28,7 @@ def _known_usage(costing: Costing) -> DataFrame:
     """The ``credits`` and ``run_ms`` of the costed runs of each warehouse and size."""
     run_ms = F.col("end_ms") - F.col("start_ms")
     return (
-        costing.among(has_ended(costing.config))
+        costing.among(has_ended(costing.config) & ran_on_known_warehouse())
         .assess("warehouse_size")
         .where(F.col("compute_credits").isNotNull() & F.col("metered_hours").isNotNull())
         .where(F.col("has_compute_price") & (run_ms > 0))
@@ -58,9 +59,9 @@ def _with_price(runs: DataFrame, costing: Costing) -> DataFrame:
 
 def estimate_waiting(costing: Costing) -> DataFrame:
     """Price each run that waits for its day to end, or for its metering, like its costed peers."""
-    runs = warehouse_runs(costing.history, "warehouse_size", "start_time", "end_time")
-    held = with_hold_reason(runs, costing.horizons, costing.config)
-    waiting = held.where(F.col("hold_reason").isin("too_recent", "past_horizon"))
+    held = with_hold_reason(costing.history, costing.horizons, costing.config)
+    held = held.where(F.col("hold_reason").isin("too_recent", "past_horizon"))
+    waiting = warehouse_runs(held, "warehouse_size", "start_time")
     run_ms = F.col("end_ms") - F.col("start_ms")
     credits = run_ms * F.col("credits_per_ms")
     return _with_price(_with_peers(waiting, stored(_known_usage(costing))), costing).select(
