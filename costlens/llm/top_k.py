@@ -7,6 +7,9 @@ extremes of each term and a forward index; the extremes bound what any of its ve
 The index is cut into shards and the queries into batches, both of bounded size, and a task searches
 one shard for one batch. Shards are searched in growing waves. Each wave starts from the k-th hits
 of those before it, so it prunes from its first block and returns only hits that improve on them.
+
+Bounds prune well for sparse, clustered or much-copied vectors. Dense vectors without any structure
+leave nearly every block in play, and are then scored at the speed of matrix products.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from costlens.llm.block_search import NO_ID, NO_SCORE, Hits, Shard, similar_together
@@ -111,6 +114,12 @@ def _each_of(numbers: range) -> Column:
     return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
 
+def _one_group_per_task(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
+    """``rows`` by their task's ``number``. A hash would give some tasks several groups."""
+    numbered = rows.withColumn("task", number.cast("int"))
+    return numbered.repartitionById(tasks, "task").groupBy("task")
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """An index of rows with a ``vec_id`` and integer ``weights``; other columns are ignored.
@@ -149,11 +158,9 @@ class BlockMaxIndex:
         task_rows = max(block_rows, task_weights // terms)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(found["count"] / task_rows), _SHARDS_PER_CORE * cores)
-        blocks = (
-            vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
-            .repartition(shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _blocks_of(shard, terms, block_rows), _BLOCK_SCHEMA)
+        dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
+        blocks = _one_group_per_task(dealt, F.col("shard"), shards).applyInArrow(
+            lambda shard: _blocks_of(shard, terms, block_rows), _BLOCK_SCHEMA
         )
         return cls(stored(blocks), shards, terms, task_rows)
 
@@ -200,6 +207,7 @@ class BlockMaxIndex:
             blocks.withColumn("batch", _each_of(batches)),
             queries.withColumn("shard", _each_of(wave)),
         )
-        tasks, task = len(wave) * len(batches), ("shard", "batch")
-        indexed, asking = (side.repartition(tasks, *task).groupBy(*task) for side in sides)
+        tasks = len(wave) * len(batches)
+        task = (F.col("shard") - wave[0]) * len(batches) + F.col("batch")
+        indexed, asking = (_one_group_per_task(side, task, tasks) for side in sides)
         return indexed.cogroup(asking).applyInArrow(search, _HIT_SCHEMA)

@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlens.definitions import sql_definition
+from costlens.llm import top_k
 from costlens.llm.block_search import MAX_LONG, NO_ID, NO_SCORE, Hits
 from costlens.llm.queries import nearest_vectors
 from costlens.llm.top_k import BlockMaxIndex, open_shard, quantized
-from tests.comparing import assert_rows, assert_same, run_sql
+from tests.comparing import assert_rows, assert_same, physical_plan, run_sql
 from tests.llm.corpus import table
 
 CLASHING = ["shard", "batch", "score", "query_id", "position", "kth_id", "a.b"]
@@ -101,6 +104,15 @@ def test_copies_of_one_vector_are_spread_over_the_shards(spark):
     assert sizes.agg(F.sum("rows"), F.max("rows") < 150).first() == (2000, True)
 
 
+def test_each_side_is_shuffled_once_straight_to_its_task(spark):
+    rows = vectors(spark, [(n, [n, 1]) for n in range(50)])
+    index = BlockMaxIndex.of(rows)
+    with patch.object(top_k, "top_rows", wraps=top_k.top_rows) as ranked:
+        index.search(rows, 1)
+    shuffles = re.findall(r"Arguments: (\w+)\(.*task#", physical_plan(ranked.call_args.args[0]))
+    assert shuffles == ["shufflepartitionidpassthrough"] * 2
+
+
 def test_the_sample_embeddings_match_the_sql_definition(spark, sample_dir):
     expected = run_sql(sql_definition("nearest_vectors"), sample_dir)
     assert expected.num_rows > 0
