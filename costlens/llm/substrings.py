@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from costlens.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_offsets, scrambled
@@ -270,7 +270,8 @@ def remove_repeated_substrings(
     exclusive ends, and the ``kept`` bytes, which a span's end may have cut within a character.
 
     A null text is empty. Rows that share an id are not earlier than each other. A row without an id
-    loses nothing and makes no other row lose anything. Other columns are ignored.
+    loses nothing and makes no other row lose anything. Other columns are ignored. Texts may have
+    any length, and an empty table gives no rows.
 
     Args:
         block_bytes: How much text a task holds at a time. The result does not depend on it.
@@ -288,13 +289,17 @@ def remove_repeated_substrings(
     count = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
     steps = _Steps(min_bytes, count, hot_count, work_folder or shared_folder(spark))
 
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)).groupBy("block")
+    def by(key: str, table: DataFrame) -> GroupedData:
+        # As many tasks as blocks, so that a task's share does not grow with the corpus.
+        return table.repartition(count, key).groupBy(key)
+
+    blocks = by("block", rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)))
     counts = blocks.applyInArrow(lambda block: steps.count_anchors(block), _COUNTS)
-    shared = counts.groupBy("bucket").applyInArrow(lambda m: steps.find_shared_anchors(m), _SHARED)
-    fragments = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+    shared = by("bucket", counts).applyInArrow(lambda m: steps.find_shared_anchors(m), _SHARED)
+    fragments = blocks.cogroup(by("block", shared)).applyInArrow(
         lambda block, messages: steps.send_fragments(block, messages), _FRAGMENTS
     )
-    verdicts = fragments.groupBy("bucket").applyInArrow(lambda m: steps.find_repeats(m), _VERDICTS)
-    return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
+    verdicts = by("bucket", fragments).applyInArrow(lambda m: steps.find_repeats(m), _VERDICTS)
+    return blocks.cogroup(by("block", verdicts)).applyInArrow(
         lambda block, messages: steps.cut(block, messages), _RESULT
     )
