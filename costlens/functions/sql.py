@@ -1,7 +1,12 @@
-"""Putting names and values that come from outside into SQL statements."""
+"""Putting names, values and lists of conditions that come from outside into statements."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def quoted_name(name: str) -> str:
     """A catalog name, whose parts are joined by dots, as an identifier."""
@@ -11,3 +16,10 @@ def quoted_name(name: str) -> str:
 def quoted_text(text: str) -> str:
     """``text`` as a string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def any_of(tests: Iterable[Column]) -> Column:
+    """The OR of ``tests``, as a balanced tree, since a long chain overflows the planner's stack."""
+    tests = list(tests) or [F.lit(False)]
+    middle = len(tests) // 2
+    return any_of(tests[:middle]) | any_of(tests[middle:]) if middle else tests[0]

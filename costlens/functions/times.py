@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from costlens.functions.sql import any_of
+
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
@@ -110,13 +110,13 @@ def within_days(timestamp: str, spans: Iterable[tuple[date, date]]) -> Column:
     """
     column = F.col(timestamp)
     tests = ((column >= instant(start)) & (column < instant(end)) for start, end in _joined(spans))
-    return reduce(or_, tests, F.lit(False))
+    return any_of(tests)
 
 
 def within_dates(day: str, spans: Iterable[tuple[date, date]]) -> Column:
     """The same as :func:`within_days` for a column of dates."""
     tests = ((F.col(day) >= start) & (F.col(day) < end) for start, end in _joined(spans))
-    return reduce(or_, tests, F.lit(False))
+    return any_of(tests)
 
 
 def on_days(timestamp: str, days: Iterable[date]) -> Column:

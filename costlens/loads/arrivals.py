@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Any
 
@@ -19,15 +19,7 @@ from pyspark.sql import functions as F
 
 from costlens.config import CostingConfig
 from costlens.functions.history import first_instant, is_finished
-from costlens.functions.times import (
-    EPOCH,
-    ONE_DAY,
-    days_through,
-    instant,
-    on_days,
-    overlapping_days,
-    utc_date,
-)
+from costlens.functions.times import ONE_DAY, days_through, instant, overlapping_days, utc_date
 from costlens.loads.changes import checksum, differing_days
 from costlens.loads.incremental import latest_marks, marks_from_note, marks_to_note
 from costlens.loads.store import CostStore
@@ -200,10 +192,8 @@ class Arrivals:
 
     def costing(self, end_days: Collection[date]) -> Costing:
         """A costing for ``end_days`` that reads their metering, and each account's last hour."""
-        days = overlapping_days(self.spans.days_covered(end_days), self.config.time_zone)
-        last_hours = F.col("end_time").isin(*map(instant, {EPOCH, *self.after.horizons.values()}))
-        metering = self.inputs.metering.where(on_days("start_time", days) | last_hours)
-        return Costing.of(replace(self.inputs, metering=metering), self.config)
+        days = self.spans.days_covered(end_days)
+        return Costing.of_days(self.inputs, self.config, days, self.after.horizons.values())
 
     def _released_days(self) -> set[date]:
         """The end dates of the queries that a later date or horizon no longer holds back."""

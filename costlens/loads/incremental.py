@@ -11,8 +11,9 @@ its rows, and commits its summary, which also clears the record.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import Any
 
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import CostingConfig
-from costlens.functions.times import EPOCH, add_micros, local_midnight, within_days
+from costlens.functions.sql import any_of
+from costlens.functions.times import EPOCH, add_micros, instant, local_midnight, within_days
 from costlens.loads.rejects import without_bad_queries
 from costlens.loads.store import CostStore
 from costlens.operators.bounded import collect_bounded, latest_times, small_table
-from costlens.plans.costing import Costing
+from costlens.plans.costing import Costing, ended_spans
 from costlens.sources.schemas import ACCOUNT, STRING, TIMESTAMP, struct_of
 from costlens.sources.tables import BillingInputs, of_accounts
 
@@ -132,23 +134,43 @@ def _bounds_table(spark: SparkSession, lower_bounds: Mapping[str, datetime]) ->
     return small_table(spark, lower_bounds.items(), schema)
 
 
-def ending_after(costing: Costing, lower_bounds: Mapping[str, datetime]) -> Costing:
-    """The costing of the queries of these accounts that ended after their account's bound."""
-    # Only the days between an account's bound and its horizon are scanned. So an account whose
-    # metering has stopped, or that has never been costed, does not make every load read old files.
-    horizons = latest_times(costing.billing_days.where("has_cloud_price"), ACCOUNT, "horizon")
+def _metered_since(metering: DataFrame, lower_bounds: Mapping[str, datetime]) -> DataFrame:
+    """The ``metering`` from the day of each account's bound on, by a filter that scans apply."""
+    by_day = defaultdict(list)
+    for account, bound in lower_bounds.items():
+        by_day[bound.date()].append(account)
+    end = F.col("end_time")
+    tests = (F.col(ACCOUNT).isin(names) & (end >= instant(day)) for day, names in by_day.items())
+    return metering.where(any_of(tests))
+
+
+def ending_after(
+    inputs: BillingInputs, lower_bounds: Mapping[str, datetime], config: CostingConfig
+) -> Costing:
+    """The costing of the queries of these accounts that ended after their account's bound.
+
+    Only the days between an account's bound and its horizon are scanned, and of the metering only
+    the days on which those queries ran. An account whose metering has stopped, or that has no
+    cloud-services price and so is never costed, does not make every load read old rows.
+    """
+    priced = inputs.rate_sheet.where(F.col("service_type") == config.cloud_services.service_type)
+    lower_bounds = {name: lower_bounds[name] for name in lower_bounds.keys() & accounts_in(priced)}
+    horizons = latest_times(_metered_since(inputs.metering, lower_bounds), ACCOUNT, "end_time")
     open_days = [
-        (bound.date(), horizons[account].date())
-        for account, bound in lower_bounds.items()
-        if bound < horizons.get(account, EPOCH)
+        (lower_bounds[account].date(), horizon.date())
+        for account, horizon in horizons.items()
+        if lower_bounds[account] < horizon
     ]
-    bounds = _bounds_table(costing.history.sparkSession, lower_bounds)
-    return costing.narrowed_to(
-        costing.history.where(within_days("end_time", open_days))
+    bounds = _bounds_table(inputs.history.sparkSession, lower_bounds)
+    history = (
+        inputs.history.where(within_days("end_time", open_days))
         .join(F.broadcast(bounds), ACCOUNT)
         .where(F.col("end_time") > F.col("lower_bound"))
         .drop("lower_bound")
     )
+    spans = ended_spans(history, config)
+    days = spans.days_covered(spans.first_days)
+    return Costing.of_days(replace(inputs, history=history), config, days, horizons.values())
 
 
 def unfinished_load(store: CostStore) -> LoadRun | None:
@@ -188,7 +210,7 @@ def summarise(
 
 def load_window(inputs: BillingInputs, run: LoadRun, zone: str) -> DataFrame:
     """Per metered account, the end times that ``run`` can load: ``after`` one, ``through`` one."""
-    metering = inputs.visible_at(run.seen_at).metering
+    metering = _metered_since(inputs.visible_at(run.seen_at).metering, run.lower_bounds)
     through = F.least(F.max("end_time"), add_micros(local_midnight(run.as_of, zone), -1))
     bounds = _bounds_table(metering.sparkSession, run.lower_bounds).toDF(ACCOUNT, "after")
     return bounds.join(metering.groupBy(ACCOUNT).agg(through.alias("through")), ACCOUNT)
@@ -196,8 +218,7 @@ def load_window(inputs: BillingInputs, run: LoadRun, zone: str) -> DataFrame:
 
 def new_costs(inputs: BillingInputs, run: LoadRun, config: CostingConfig) -> Costing:
     """The costing of the queries that ``run`` appends."""
-    costing = Costing.of(inputs.visible_at(run.seen_at), config.on(run.as_of))
-    return ending_after(costing, run.lower_bounds)
+    return ending_after(inputs.visible_at(run.seen_at), run.lower_bounds, config.on(run.as_of))
 
 
 def finish_load(

@@ -106,13 +106,12 @@ def dry_runs(
 ) -> list[DryRun]:
     """What each load of ``schedule`` would append to an empty table. No wide row is read."""
     runs: list[DryRun] = []
-    marks: dict[str, datetime] = {}
+    marks = dict.fromkeys(accounts_in(inputs.rate_sheet), EPOCH)
     for load in or_usual(schedule, config):
         if runs:
             marks |= latest_times(runs[-1].loaded, ACCOUNT, "end_time")
-        costing = load.costing(inputs, config)
-        unloaded = dict.fromkeys(accounts_in(costing.billing_days), EPOCH)
-        runs.append(DryRun(ending_after(costing, unloaded | marks)))
+        seen = inputs.visible_at(load.seen_at)
+        runs.append(DryRun(ending_after(seen, marks, config.on(load.as_of))))
     return runs
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import first_instant, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
-from costlens.functions.times import local_date, on_days
+from costlens.functions.times import instant, local_date, on_days, overlapping_days
 from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.plans.allocation import (
     has_ended,
@@ -75,6 +75,11 @@ def _costs() -> dict[str, Column]:
     }
 
 
+def ended_spans(history: DataFrame, config: CostingConfig) -> DaySpans:
+    """How far back the queries of each end date before ``as_of`` reach."""
+    return DaySpans(summarise_end_days(history.where(has_ended(config)), first_instant()))
+
+
 @dataclass(frozen=True)
 class Costing:
     """The costs of a query history as of one date.
@@ -97,6 +102,22 @@ class Costing:
         days = billing_days(daily_credits(inputs.metering, config), prices, config)
         return cls(inputs.history, inputs.metering, broadcast_if_small(days), config)
 
+    @classmethod
+    def of_days(
+        cls,
+        inputs: BillingInputs,
+        config: CostingConfig,
+        days: Iterable[date],
+        horizons: Iterable[datetime],
+    ) -> Costing:
+        """A costing that is right for the queries that were under way only on ``days``.
+
+        Of the metering it reads those days, and the rows that end at the accounts' ``horizons``.
+        """
+        is_needed = on_days("start_time", overlapping_days(days, config.time_zone))
+        is_last = F.col("end_time").isin([instant(horizon) for horizon in set(horizons)])
+        return cls.of(replace(inputs, metering=inputs.metering.where(is_needed | is_last)), config)
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: Folder, config: CostingConfig) -> Costing:
         """The costing of the tables in ``data_dir``."""
@@ -118,8 +139,7 @@ class Costing:
 
     def spans(self) -> DaySpans:
         """How far back the queries of each end date reach."""
-        ended = self.history.where(has_ended(self.config))
-        return DaySpans(summarise_end_days(ended, first_instant()))
+        return ended_spans(self.history, self.config)
 
     def around(self, end_days: Iterable[date], spans: DaySpans) -> Costing:
         """A costing that is right for the queries of ``end_days``, and reads only their days."""
@@ -130,12 +150,6 @@ class Costing:
             metering=self.metering.where(on_days("start_time", needed)),
         )
 
-    def narrowed_to(self, history: DataFrame) -> Costing:
-        """The costing of a part of the history, which reads only the metered hours of its days."""
-        part = replace(self, history=history)
-        spans = part.spans()
-        return part.around(spans.first_days, spans)
-
     def slices(self) -> DataFrame:
         """One row per query and clock ``hour`` that it is charged for, metered or not."""
         return query_slices(self.history, self.horizons, self.config)

@@ -107,6 +107,13 @@ def write(path: Path | str, table: InputTable, rows: Iterable[dict]) -> None:
     pq.write_table(arrow_table(table, rows), path)
 
 
+def tear(path: Path) -> None:
+    """Destroy a Parquet file's rows and leave its footer, with the statistics, whole."""
+    whole = path.read_bytes()
+    footer = 8 + int.from_bytes(whole[-8:-4], "little")
+    path.write_bytes(b"PAR1" + b"\xff" * (len(whole) - footer - 4) + whole[-footer:])
+
+
 def billing_inputs(spark: SparkSession, history, metering, prices, balances=()) -> BillingInputs:
     """The four tables that a costing reads."""
     return BillingInputs.of(

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,6 +155,7 @@ def test_a_crowded_warehouse_hour_is_spread_over_tasks(spark, worked, configure)
     count = 20_000
     ids = F.explode(F.sequence(F.lit(1), F.lit(count)).cast("array<string>"))
     crowd = worked.history.where("query_id = 'q1'").withColumn("query_id", ids)
-    costs = records(worked.narrowed_to(crowd).queries().withColumn("task", F.spark_partition_id()))
+    crowded = replace(worked, history=crowd)
+    costs = records(crowded.queries().withColumn("task", F.spark_partition_id()))
     assert max(Counter(row["task"] for row in costs).values()) < count / 4
     assert sum(row["compute_credits"] for row in costs) == pytest.approx(4)

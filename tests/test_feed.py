@@ -12,7 +12,7 @@ from costlens.loads.incremental import read_marks
 from costlens.loads.restate import Restatement
 from costlens.operators.bloom import bloom_filters, with_membership
 from costlens.sources.schemas import BALANCES, HISTORY, METERING, RATE_SHEET
-from tests.building import at, billing_inputs, day, flat_prices, metered, price, query, write
+from tests.building import at, billing_inputs, day, flat_prices, metered, price, query, tear, write
 from tests.comparing import assert_rows
 
 CONFIG = CostingConfig(day("01-10"))
@@ -23,13 +23,6 @@ LATE = query("late", "01-05 10:00", "01-05 10:10", available_at=at("01-09 00:00"
 SHOWN = ("query_id", "change", "is_late", "old_query_cost", "new_query_cost")
 
 
-def tear(path):
-    """Destroy a file's rows and leave its footer, with the statistics, whole."""
-    whole = path.read_bytes()
-    footer = 8 + int.from_bytes(whole[-8:-4], "little")
-    path.write_bytes(b"PAR1" + b"\xff" * (len(whole) - footer - 4) + whole[-footer:])
-
-
 def test_one_late_row_is_loaded_once_without_reading_other_days(spark, store, tmp_path):
     def advance():
         inputs = BillingInputs.read(spark, str(tmp_path))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlens import (
+    BillingInputs,
     Costing,
     CostStore,
     HistoryFolders,
@@ -22,7 +23,7 @@ from costlens.loads.incremental import finish_load, read_marks, start_load, unfi
 from costlens.loads.ledger import close_months, open_ledger
 from costlens.plans.enriched import COST_COLUMNS, ENRICHED_SCHEMA
 from costlens.reports.chargeback import charge_users
-from costlens.sources.schemas import ACCOUNT, HISTORY
+from costlens.sources.schemas import ACCOUNT, HISTORY, METERING
 from tests import example
 from tests.building import (
     arrow_table,
@@ -33,6 +34,7 @@ from tests.building import (
     flat_prices,
     metered,
     query,
+    tear,
     write,
 )
 from tests.comparing import assert_rows, records
@@ -117,6 +119,23 @@ def test_a_load_can_stop_during_and_after_its_write(spark, inputs, store):
     assert_rows(store.runs.read(), [(day("01-02"), 4), (day("01-03"), 2)], "as_of", "rows_loaded")
 
 
+def test_a_load_reads_no_rows_of_earlier_days_even_beside_an_unmetered_account(
+    spark, store, tmp_path
+):
+    data_dir = example.write_tables(tmp_path / "tables", "AB")
+    history, metering = (tmp_path / table.path_in("tables") for table in (HISTORY, METERING))
+    for name, on in (("rows.parquet", "01-01"), ("second", "01-03"), ("third", "01-05")):
+        write(history / name, HISTORY, [query(on, f"{on} 10:00", f"{on} 10:30")])
+        write(metering / name, METERING, [metered(f"{on} 10:00", 4)])
+    inputs = BillingInputs.read(spark, data_dir)
+    load_increment(inputs, store, example.CONFIG.on(day("01-04")), "AB")
+    # Damage made up for the test.
+    for folder in (history, metering):
+        tear(folder / "rows.parquet")
+    load_increment(inputs, store, example.CONFIG.on(day("01-06")), "AB")
+    assert_rows(store.enriched.last_batch(), [("01-05", 4.0)], *CREDITS)
+
+
 def test_nothing_else_is_written_while_a_load_is_unfinished(costing, store):
     start_load(store, ["A"], day("01-02"))
     with pytest.raises(RuntimeError, match="unfinished load"):

@@ -14,7 +14,7 @@ from costlens.sources import footers
 from costlens.sources.accounts import HistoryFolders
 from costlens.sources.schemas import ACCOUNT, HISTORY
 from tests import example
-from tests.building import arrow_table, clock, day, query, write
+from tests.building import arrow_table, clock, day, query, tear, write
 from tests.comparing import assert_rows, records, tuples
 
 FIRST_DAY = example.CONFIG.on(day("01-02"))
@@ -82,9 +82,7 @@ def test_a_damaged_new_file_fails_only_its_account_until_it_is_mended(
         files[account] = deliver(account, "other", example.QUERIES[2:])
     files["B"].write_bytes(b"not Parquet")
     pq.write_table(arrow_table(HISTORY, example.QUERIES).drop_columns("end_time"), files["C"])
-    whole = files["D"].read_bytes()
-    footer = 8 + int.from_bytes(whole[-8:-4], "little")
-    files["D"].write_bytes(b"PAR1" + b"\xff" * (len(whole) - footer - 4) + whole[-footer:])
+    tear(files["D"])
 
     with patch.object(accounts, "_culprits", side_effect=AssertionError("no halving is needed")):
         load_new_files(root, data_dir, store, example.CONFIG)
