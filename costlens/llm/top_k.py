@@ -22,10 +22,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.block_search import NO_ID, NO_SCORE, Hits, Shard, similar_together
+from costlens.llm.tasks import one_group_per_task
 from costlens.operators.ranking import top_rows
 from costlens.session import scratch_table, stored
 
@@ -114,12 +115,6 @@ def _each_of(numbers: range) -> Column:
     return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
 
-def _one_group_per_task(rows: DataFrame, number: Column, tasks: int) -> GroupedData:
-    """``rows`` by their task's ``number``. A hash would give some tasks several groups."""
-    numbered = rows.withColumn("task", number.cast("int"))
-    return numbered.repartitionById(tasks, "task").groupBy("task")
-
-
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """An index of rows with a ``vec_id`` and integer ``weights``; other columns are ignored.
@@ -159,7 +154,7 @@ class BlockMaxIndex:
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(found["count"] / task_rows), _SHARDS_PER_CORE * cores)
         dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), shards))
-        blocks = _one_group_per_task(dealt, F.col("shard"), shards).applyInArrow(
+        blocks = one_group_per_task(dealt, F.col("shard"), shards).applyInArrow(
             lambda shard: _blocks_of(shard, terms, block_rows), _BLOCK_SCHEMA
         )
         return cls(stored(blocks), shards, terms, task_rows)
@@ -209,5 +204,5 @@ class BlockMaxIndex:
         )
         tasks = len(wave) * len(batches)
         task = (F.col("shard") - wave[0]) * len(batches) + F.col("batch")
-        indexed, asking = (_one_group_per_task(side, task, tasks) for side in sides)
+        indexed, asking = (one_group_per_task(side, task, tasks) for side in sides)
         return indexed.cogroup(asking).applyInArrow(search, _HIT_SCHEMA)
