@@ -43,10 +43,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def _linked(files: JavaObject, existing: JavaObject, new: JavaObject) -> bool:
+    """Try to give a local file a second name. Unlike a local rename, that never replaces a file."""
+    try:
+        os.link(*(files.makeQualified(path).toUri().getPath() for path in (existing, new)))
+    except OSError:
+        return False
+    return True
+
+
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that readers see either whole or not at all.
 
-    Of two jobs that publish the same name at once, only one succeeds on a local or mounted disk and
+    Of two jobs that publish the same name at once, only one succeeds on a disk with hard links and
     on storage whose rename refuses an existing name, such as HDFS.
 
     Raises:
@@ -56,14 +65,10 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     _, draft = _resolve(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
     with closing(files.create(draft, False)) as stream:
         stream.write(text.encode())
-    if files.getUri().getScheme() == "file":
-        # A local rename would replace the file of a job that was faster. A link does not.
-        drafted, wanted = (files.makeQualified(one).toUri().getPath() for one in (draft, location))
-        try:
-            os.link(drafted, wanted)
-        finally:
-            files.delete(draft, False)
+    if files.getUri().getScheme() == "file" and _linked(files, draft, location):
+        files.delete(draft, False)
     elif files.exists(location) or not files.rename(draft, location):
+        files.delete(draft, False)
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
