@@ -28,6 +28,7 @@ from costlens.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_
 from costlens.llm.collection_bwt import RoundFiles, round_files, sort_suffixes
 from costlens.llm.fragments import MAX_WINDOWS, PADDING, as_rows, find_fragments, row_width
 from costlens.llm.messages import addressed, payload, per_record, values
+from costlens.llm.tasks import one_group_per_task
 from costlens.llm.texts import binary_array, id_and_text, joined_bytes
 from costlens.session import shared_folder
 
@@ -291,7 +292,7 @@ def remove_repeated_substrings(
 
     def by(key: str, table: DataFrame) -> GroupedData:
         # As many tasks as blocks, so that a task's share does not grow with the corpus.
-        return table.repartition(count, key).groupBy(key)
+        return one_group_per_task(table, F.col(key), count)
 
     blocks = by("block", rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)))
     counts = blocks.applyInArrow(lambda block: steps.count_anchors(block), _COUNTS)
