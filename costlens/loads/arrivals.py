@@ -91,6 +91,7 @@ class Cursor:
             "as_of": str(self.as_of),
             "reached": marks_to_note(self.reached),
             "spans": self.spans.to_note(),
+            "later_starts": sorted(list(map(str, days)) for days in self.spans.later_starts),
             "first_days": {account: str(day) for account, day in self.first_days.items()},
             "horizons": marks_to_note(self.horizons),
             "prices": self.prices,
@@ -99,10 +100,11 @@ class Cursor:
     @classmethod
     def from_note(cls, note: Mapping[str, Any]) -> Cursor:
         """The reverse of :meth:`to_note`."""
+        later_starts = (tuple(map(date.fromisoformat, days)) for days in note["later_starts"])
         return cls(
             date.fromisoformat(note["as_of"]),
             marks_from_note(note["reached"]),
-            DaySpans.from_note(note["spans"]),
+            DaySpans.from_note(note["spans"]) | DaySpans(later_starts=later_starts),
             {account: date.fromisoformat(day) for account, day in note["first_days"].items()},
             marks_from_note(note["horizons"]),
             note["prices"],
@@ -116,8 +118,8 @@ class Cursor:
         return rows.where(arrival.isNull() | (arrival > instant(self.reached[table])))
 
 
-def _first_days(queries: DataFrame, key: str) -> dict[Any, date]:
-    return dict(collect_bounded(queries.groupBy(key).agg(F.min("first_day"))))
+def _first_days(queries: DataFrame) -> dict[str, date]:
+    return dict(collect_bounded(queries.groupBy(ACCOUNT).agg(utc_date(F.min("since")))))
 
 
 def _price_checksums(
@@ -143,39 +145,38 @@ class Arrivals:
 
     def __init__(self, inputs: BillingInputs, config: CostingConfig, before: Cursor) -> None:
         self.inputs, self.config, self.before = inputs, config, before
-        first_day = utc_date(F.least(first_instant(), "end_time")).alias("first_day")
+        since = F.least(first_instant(), "end_time").alias("since")
         history = before.beyond("history", inputs.history).where(is_finished())
-        history = history.select(*QUERY_KEY, first_day, "end_time", "available_at")
+        history = history.select(*QUERY_KEY, since, "start_time", "end_time", "available_at")
         metering = before.beyond("metering", inputs.metering).select(
-            ACCOUNT, utc_date("start_time").alias("first_day"), "end_time", "available_at"
+            ACCOUNT, "start_time", "end_time", "available_at"
         )
         both = {"history": history, "metering": metering}
         rows = stored(stack(one.withColumn("table", F.lit(name)) for name, one in both.items()))
         self.queries = rows.where("table = 'history'").withColumn("end_date", utc_date("end_time"))
         self.metering = rows.where("table = 'metering'")
 
-        self._new_spans = _first_days(self.queries, "end_date")
+        self._new_spans = DaySpans.of(self.queries, F.col("since"))
         self._new_horizons = latest_times(self.metering, ACCOUNT, "end_time")
-        first_days = [*before.first_days.items(), *_first_days(self.queries, ACCOUNT).items()]
+        first_days = [*before.first_days.items(), *_first_days(self.queries).items()]
         first_days = dict(sorted(first_days, reverse=True))
         self.after = Cursor(
             config.as_of,
             latest_marks(before.reached, latest_times(rows, "table", "available_at")),
-            DaySpans([*before.spans.first_days.items(), *self._new_spans.items()]),
+            before.spans | self._new_spans,
             first_days,
             latest_marks(before.horizons, self._new_horizons),
             _price_checksums(inputs, first_days, config),
         )
-        ended = self.after.spans.first_days.items()
-        self.spans = DaySpans((end, first) for end, first in ended if end <= config.as_of)
+        self.spans = self.after.spans.through(config.as_of)
 
     def affected(self, loaded: LoadedKeys) -> tuple[set[date], set[str] | None]:
         """The end dates whose costs can have changed, and of which accounts; None for any."""
         before, after, zone = self.before, self.after, self.config.time_zone
-        new = stored(loaded.unloaded(self.queries, self._new_spans))
+        new = stored(loaded.unloaded(self.queries, self._new_spans.first_days))
         # A query that joins the costing changes the shares of every hour that it ran in.
-        new_spans = DaySpans(_first_days(new, "end_date").items())
-        covered = new_spans.days_covered(new_spans.first_days.keys() & self.spans.first_days)
+        new_spans = DaySpans.of(new, F.col("since")).through(after.as_of)
+        covered = new_spans.days_covered(new_spans.first_days)
         covered |= self.spans.days_covered(self._released_days())
 
         repriced = differing_days(after.prices, before.prices)
@@ -183,16 +184,16 @@ class Arrivals:
             repriced |= {day for day in self.spans.first_days.values() if day < eve}
         lookbacks = self.config.on(before.as_of).lookback_start, self.config.lookback_start
         uncharged = days_through(*lookbacks)[:-1]
-        metered = distinct_days(self.metering, F.col("first_day"))
+        metered = distinct_days(self.metering, utc_date("start_time"))
         covered |= overlapping_days({*repriced, *uncharged, *metered}, zone)
 
         if repriced or before.as_of != after.as_of:
             return self.spans.end_days(covered), None
-        return self.spans.end_days(covered), {*_first_days(new, ACCOUNT), *self._new_horizons}
+        return self.spans.end_days(covered), {*_first_days(new), *self._new_horizons}
 
     def costing(self, end_days: Collection[date]) -> Costing:
         """A costing for ``end_days`` that reads their metering, and each account's last hour."""
-        days = self.spans.days_covered(end_days)
+        days = self.spans.days_billed(end_days)
         return Costing.of_days(self.inputs, self.config, days, self.after.horizons.values())
 
     def _released_days(self) -> set[date]:

@@ -36,9 +36,12 @@ def _checksums_by_account_and_day(costing: Costing) -> DataFrame:
     config, day = costing.config, utc_date("start_time")
     ended = with_hold_reason(costing.history.where(has_ended(config)), costing.horizons, config)
     eligible = costing.with_billing_day(ended.where(F.isnull("hold_reason")))
+    # No span leads from a day's metering to a query that began then but ended on an earlier day.
+    day_totals = F.struct("is_metered_day", "day_cloud_credits", "day_billable_credits")
+    later_day = F.when(day > utc_date("end_time"), day_totals.cast("string"))
     queries = eligible.groupBy(ACCOUNT, utc_date("end_time").alias("day")).agg(
         F.min(utc_date(F.least(first_instant(), "end_time"))).alias("first_day"),
-        checksum(*QUERY_KEY, *PRICE_FACTS).alias("queries"),
+        checksum(*QUERY_KEY, *PRICE_FACTS, later_day).alias("queries"),
     )
     is_charged = hour_number("start_time") >= first_charged_hour(config)
     rules = is_charged, F.lit(config.cloud_services_allowance), F.lit(config.time_zone)

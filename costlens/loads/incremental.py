@@ -169,7 +169,7 @@ def ending_after(
         .drop("lower_bound")
     )
     spans = ended_spans(history, config)
-    days = spans.days_covered(spans.first_days)
+    days = spans.days_billed(spans.first_days)
     return Costing.of_days(replace(inputs, history=history), config, days, horizons.values())
 
 

@@ -1,7 +1,7 @@
 """Bloom filters as tables, one filter for each value of a group column.
 
 All the bits of a key lie in one 64-bit word, and each word is a row. A filter of any size is then
-built by an aggregate and probed by one join, and no task or driver ever holds one whole.
+built by an aggregate and probed by one join, and is never held whole in one place.
 """
 
 from __future__ import annotations

@@ -24,7 +24,7 @@ from costlens.plans.allocation import (
 from costlens.plans.enriched import CONVERSIONS, COST_COLUMNS, attach_costs
 from costlens.plans.metering import billing_days, daily_credits
 from costlens.plans.prices import price_list
-from costlens.plans.spans import DaySpans, summarise_end_days
+from costlens.plans.spans import DaySpans
 from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, QUERY_KEY
 from costlens.sources.tables import BillingInputs, Folder, of_accounts
 
@@ -77,7 +77,7 @@ def _costs() -> dict[str, Column]:
 
 def ended_spans(history: DataFrame, config: CostingConfig) -> DaySpans:
     """How far back the queries of each end date before ``as_of`` reach."""
-    return DaySpans(summarise_end_days(history.where(has_ended(config)), first_instant()))
+    return DaySpans.of(history.where(has_ended(config)), first_instant())
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ class Costing:
         days: Iterable[date],
         horizons: Iterable[datetime],
     ) -> Costing:
-        """A costing that is right for the queries that were under way only on ``days``.
+        """A costing that is right for the queries that began and ran only on ``days``.
 
         Of the metering it reads those days, and the rows that end at the accounts' ``horizons``.
         """

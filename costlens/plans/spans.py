@@ -6,7 +6,7 @@ days. So knowing how far back each day's queries reach is enough to recost a few
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,19 +23,46 @@ def summarise_end_days(queries: DataFrame, started: Column) -> list[tuple]:
 
 
 class DaySpans:
-    """For each day on which queries ended, the first day on which one of them was under way."""
+    """For each day on which queries ended, the first day on which one of them was under way.
 
-    def __init__(self, spans: Iterable[tuple[date, date]] = ()) -> None:
+    Attributes:
+        later_starts: The end day and the start day of the queries that claim to have ended on an
+            earlier day than they began. They too are billed by the day of their start.
+    """
+
+    def __init__(
+        self,
+        spans: Iterable[tuple[date, date]] = (),
+        later_starts: Iterable[tuple[date, date]] = (),
+    ) -> None:
         self.first_days: dict[date, date] = {}
+        self.later_starts = set(later_starts)
         self.add(spans)
 
+    @classmethod
+    def of(cls, queries: DataFrame, started: Column) -> DaySpans:
+        """The spans of ``queries`` that bear on costs from the instant ``started`` on."""
+        days = queries.groupBy(utc_date("end_time"), utc_date(F.greatest("start_time", "end_time")))
+        found = collect_bounded(days.agg(F.min(utc_date(F.least(started, "end_time")))))
+        later_starts = ((end, last) for end, last, _ in found if last > end)
+        return cls(((end, first) for end, _, first in found), later_starts)
+
+    def __or__(self, other: DaySpans) -> DaySpans:
+        spans = [*self.first_days.items(), *other.first_days.items()]
+        return DaySpans(spans, self.later_starts | other.later_starts)
+
+    def through(self, last_end: date) -> DaySpans:
+        """The spans of the end days up to and including ``last_end``."""
+        kinds = self.first_days.items(), self.later_starts
+        return DaySpans(*([pair for pair in pairs if pair[0] <= last_end] for pairs in kinds))
+
     @classmethod
     def from_note(cls, note: Mapping[str, str]) -> DaySpans:
         """The reverse of :meth:`to_note`."""
         return cls(tuple(map(date.fromisoformat, span)) for span in note.items())
 
     def to_note(self) -> dict[str, str]:
-        """The spans in the plain values that a commit can hold."""
+        """The first days in the plain values that a commit can hold."""
         return {str(end): str(first) for end, first in self.first_days.items()}
 
     def add(self, spans: Iterable[tuple[date, date]]) -> None:
@@ -48,9 +75,14 @@ class DaySpans:
         ends = self.first_days.keys() & end_days
         return {day for end in ends for day in days_through(self.first_days[end], end)}
 
+    def days_billed(self, end_days: Collection[date]) -> set[date]:
+        """The days whose metering bears on the queries that ended on ``end_days``."""
+        starts = {start for end, start in self.later_starts if end in end_days}
+        return self.days_covered(end_days) | starts
+
     def end_days(self, covered: set[date]) -> set[date]:
-        """The days on which the queries under way on the ``covered`` days can have ended."""
-        return {
+        """The days on which the queries under way, or begun, on ``covered`` days have ended."""
+        return {end for end, start in self.later_starts if start in covered} | {
             end
             for end, first in self.first_days.items()
             if not covered.isdisjoint(days_through(first, end))

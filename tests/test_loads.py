@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from costlens import (
     BillingInputs,
+    ChangeFeed,
     Costing,
     CostStore,
     HistoryFolders,
@@ -136,6 +137,23 @@ def test_a_load_reads_no_rows_of_earlier_days_even_beside_an_unmetered_account(
     assert_rows(store.enriched.last_batch(), [("01-05", 4.0)], *CREDITS)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda inputs, store: load_increment(inputs, store, FIRST_DAY),
+        lambda inputs, store: upsert(Costing.of(inputs, FIRST_DAY), store),
+        lambda inputs, store: ChangeFeed(store).advance(inputs, FIRST_DAY),
+    ],
+    ids=["load", "upsert", "feed"],
+)
+def test_a_query_that_ends_a_day_before_it_starts_is_billed_by_its_start(spark, store, job):
+    used = {"warehouse_size": None, "credits_used_cloud_services": 1.0}
+    history, last = [query("q", "01-02 00:05", "01-01 23:50", **used)], metered("01-05 00:00", 1)
+    for hours in ([last], [last, metered("01-02 09:00", 10, 2, available_at=at("01-06 00:00"))]):
+        job(billing_inputs(spark, history, hours, flat_prices()), store)
+    assert_rows(store.read(), [("q", 0.5)], "query_id", "query_credits")
+
+
 def test_nothing_else_is_written_while_a_load_is_unfinished(costing, store):
     start_load(store, ["A"], day("01-02"))
     with pytest.raises(RuntimeError, match="unfinished load"):
