@@ -12,12 +12,12 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlens.llm.beta import beta_quantile
 from costlens.llm.expressions import let
 from costlens.operators.joins import broadcast_if_small, lookup, stack
 from costlens.session import scratch_table
@@ -35,6 +35,8 @@ UNWANTED_WORDS = (
 )
 
 _LEVELS = ("suffix", "domain", "host")
+# Rounding can leave a posterior with no good or no bad pages at all, which is no distribution.
+_LEAST_PAGES = 1e-9
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class ReputationPolicy:
 
     Attributes:
         max_bad_share: A host is blocked if its share of bad pages is credibly above this.
-        confidence: How credible that must be. The bound treats the posterior as normal.
+        confidence: How much of the beta posterior must lie above it; between 0 and 1.
         min_strength: A prior counts for at least this many pages, however much groups differ.
         max_strength: It counts for at most this many, so that a host's own record can prevail.
         compound_suffixes: The public suffixes that have more than one label.
@@ -158,10 +160,10 @@ def host_reputation(
             {"alpha": bad + strength * F.col("prior_mean"), "weight": pages + strength}
         )
 
-    mean = alpha / weight
-    margin = NormalDist().inv_cdf(policy.confidence) * F.sqrt(mean * (1 - mean) / (weight + 1))
-    bound = F.greatest(mean - margin, F.lit(0.0)).alias("bad_share_bound")
-    return level.select("host", "domain", "suffix", pages, bad, mean.alias("bad_share"), bound)
+    mean = (alpha / weight).alias("bad_share")
+    good = F.greatest(weight - alpha, F.lit(_LEAST_PAGES))
+    bound = beta_quantile(F.greatest(alpha, F.lit(_LEAST_PAGES)), good, 1 - policy.confidence)
+    return level.select(*reversed(_LEVELS), pages, bad, mean, bound.alias("bad_share_bound"))
 
 
 def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:

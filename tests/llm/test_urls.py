@@ -69,6 +69,15 @@ def test_posteriors_worked_by_hand(spark):
     assert_rows(result, expected, "host", "bad_share")
 
 
+def test_the_bound_of_a_thin_record_is_the_exact_quantile(spark):
+    policy = ReputationPolicy(min_strength=2, max_strength=2)
+    # A uniform prior and n bad pages give Beta(n + 1, 1). Taken as normal, three would be blocked.
+    for size, verdict in ((3, "allow"), (4, "block")):
+        record = outcomes(spark, {"a.test": (size, size)})
+        result = judge_urls(pages(spark, ["http://a.test/"]), record, policy=policy)
+        assert_rows(result, [(verdict, 0.05 ** (1 / (size + 1)))], "verdict", "bad_share_bound")
+
+
 def test_posteriors_equal_a_plain_walk_from_suffix_to_host(spark):
     rng, records = random.Random(3), {}
     for n in range(60):
