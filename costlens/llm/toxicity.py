@@ -4,6 +4,10 @@ A sentence is a bag of short spans, mostly its words, and is as toxic as its wor
 is judged by its two worst, so an insult counts as much in a long text as in a short one, while a
 doubtful word needs company. The kernel compares spans by their gapped subsequences, so inserted and
 repeated letters hide little.
+
+Two kinds of window reach across words. Short neighbours are also read as one word, which undoes an
+insult that was split up. And where no single word explains the labels, pairs of words are learnt as
+phrases, by a machine of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 from costlens.llm.arrays import owners, run_offsets, sigmoid
 from costlens.llm.string_kernel import KernelMachine, SubsequenceKernel
 from costlens.llm.texts import Words, map_text, training_texts
+from costlens.llm.word_windows import WordWindows
 
 SPAN_CHARS = 24
 
@@ -32,6 +37,9 @@ _SPACED_LETTERS = re.compile(r" (?:\w ){2,}\w(?!\w)")
 _NOISE = re.compile(r"[\W_]+")
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 
+_SPLIT_WORDS = WordWindows(max_words=5, max_word_chars=3, separator="")
+_PHRASES = WordWindows(max_words=2, max_word_chars=SPAN_CHARS, separator=" ")
+
 _STEM_CHARS = (4, 6)
 _MIN_ODDS_RATIO = 12.0
 _CLEAR_EVIDENCE = 16.0
@@ -63,13 +71,51 @@ def _stems(span: str) -> set[str]:
     return {marked, *parts}
 
 
-def _witnesses(toxic_bags: list[set[str]], clean: Counter[str]) -> list[set[str]]:
-    """The spans that best explain why each bag is toxic.
+def _lean(hits: int, misses: int, prior: float) -> float:
+    """The log-likelihood ratio of so many toxic and clean holders, if the odds are high enough."""
+    share = hits / (hits + misses)
+    if hits * (1 - prior) < _MIN_ODDS_RATIO * misses * prior:
+        return 0.0
+    return hits * math.log(share / prior) + misses * math.log((1 - share) / (1 - prior) or 1)
+
+
+def _phrase_bags(texts: list[str], among: list[str] | None = None) -> list[set[str]]:
+    return _PHRASES.bags(list(map(_closed_up, texts)), among)
+
+
+def _clear_phrases(toxic_texts: list[str], clean_texts: list[str], prior: float) -> list[set[str]]:
+    """The phrases of each toxic text that have clear evidence."""
+    bags = _phrase_bags(toxic_texts)
+    toxic = Counter(chain.from_iterable(bags))
+    common = [phrase for phrase, hits in toxic.items() if _lean(hits, 0, prior) >= _CLEAR_EVIDENCE]
+    clean = Counter(chain.from_iterable(_phrase_bags(clean_texts, common)))
+    clear = {p for p in common if _lean(toxic[p], clean[p], prior) >= _CLEAR_EVIDENCE}
+    return [bag & clear for bag in bags]
+
+
+def _lookalikes(
+    phrases: list[str], words: list[str], kernel: SubsequenceKernel, per_word: int
+) -> Iterator[str]:
+    """The ``phrases`` with either word swapped for each of the harmless ``words`` most like it."""
+    parts = sorted(set(" ".join(phrases).split()))
+    closest = np.argsort(-kernel.gram(words, parts), axis=0, kind="stable")[:per_word]
+    like = {part: [words[at] for at in column] for part, column in zip(parts, closest.T)}
+    for first, second in map(str.split, phrases):
+        yield from (f"{word} {second}" for word in like[first])
+        yield from (f"{first} {word}" for word in like[second])
+
+
+def _witnesses(
+    toxic_texts: list[str], clean_texts: list[str], clean: Counter[str]
+) -> tuple[list[set[str]], list[set[str]]]:
+    """The spans and the phrases that best explain each toxic text, given the ``clean`` spans.
 
     A span's evidence is the log-likelihood ratio by which one of its stems leans towards the toxic
-    bags. A bag's witnesses are its spans with clear evidence, or failing that with the most.
+    bags. A bag's witnesses are its spans with clear evidence, or else its phrases with clear
+    evidence, or failing both its spans with the most.
     A bag with under half the evidence of a typical one has none, as its label is probably wrong.
     """
+    toxic_bags = list(map(_bag, toxic_texts))
     toxic = Counter(chain.from_iterable(toxic_bags))
     prior = (toxic.total() + 1) / (toxic.total() + clean.total() + 2)
     in_toxic, in_clean = defaultdict(int), defaultdict(int)
@@ -78,24 +124,22 @@ def _witnesses(toxic_bags: list[set[str]], clean: Counter[str]) -> list[set[str]
             for stem in _stems(span):
                 stems[stem] += count
 
-    def lean(hits: int, misses: int) -> float:
-        share = hits / (hits + misses)
-        if hits * (1 - prior) < _MIN_ODDS_RATIO * misses * prior:
-            return 0.0
-        return hits * math.log(share / prior) + misses * math.log((1 - share) / (1 - prior) or 1)
-
     evidence = {
-        span: max(lean(in_toxic[stem], in_clean[stem]) for stem in _stems(span))
+        span: max(_lean(in_toxic[stem], in_clean[stem], prior) for stem in _stems(span))
         for span in toxic
-        if lean(toxic[span], clean[span])
+        if _lean(toxic[span], clean[span], prior)
     }
     suspects = [bag & evidence.keys() for bag in toxic_bags]
     bars = [min(_CLEAR_EVIDENCE, max(map(evidence.get, spans), default=0)) for spans in suspects]
+    unexplained = [text if bar < _CLEAR_EVIDENCE else "" for text, bar in zip(toxic_texts, bars)]
+    phrases = _clear_phrases(unexplained, clean_texts, prior)
+    bars = [_CLEAR_EVIDENCE if found else bar for found, bar in zip(phrases, bars)]
     least = statistics.median(bars or [0]) / 2
-    return [
+    guilty = [
         {span for span in spans if evidence[span] >= bar >= least}
         for spans, bar in zip(suspects, bars)
     ]
+    return guilty, phrases
 
 
 def _without_near_copies(texts: Iterable[str], max_overlap: float) -> Iterator[str]:
@@ -120,21 +164,26 @@ def labelled_sentences(
     """
     toxic_texts = list(_without_near_copies(toxic_texts, max_overlap))
     clean = Counter(chain.from_iterable(map(_bag, clean_texts)))
-    witnesses = _witnesses([_bag(text) for text in toxic_texts], clean)
     toxic = {
         sentence
-        for text, spans in zip(toxic_texts, witnesses)
+        for text, spans, phrases in zip(toxic_texts, *_witnesses(toxic_texts, clean_texts, clean))
         for sentence in _SENTENCE_END.split(text)
-        if spans & _bag(sentence)
+        if spans & _bag(sentence) or (phrases and phrases & _phrase_bags([sentence])[0])
     }
     return sorted(toxic), sorted(set(chain.from_iterable(map(_SENTENCE_END.split, clean_texts))))
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Scores texts by the margins that its ``machine`` gives their spans."""
+    """Scores texts by the margins of their spans and phrases.
+
+    Attributes:
+        machine: Judges words, whole or put together again.
+        phrase_machine: Judges pairs of words; there is none if single words explained the labels.
+    """
 
     machine: KernelMachine
+    phrase_machine: KernelMachine | None = None
 
     @classmethod
     def fit_sentences(
@@ -146,33 +195,50 @@ class ToxicityClassifier:
         cost: float = 4.0,
         mining_rounds: int = 3,
         mined_per_round: int = 1000,
+        max_phrase_sentences: int = 20_000,
+        lookalikes_per_word: int = 16,
     ) -> ToxicityClassifier:
         """Train on labelled sentences. If a class is missing, nothing is found toxic.
 
         The witnesses of the ``toxic`` sentences are set against the spans of the ``clean`` ones,
         each by a margin that grows with its odds of being toxic. Each of the ``mining_rounds`` adds
         the ``mined_per_round`` clean spans that the last machine got most wrong. The ``landmarks``
-        are the commonest witnesses and the hardest clean spans.
+        are the commonest witnesses and the hardest clean spans. Phrases are learnt in the same way,
+        against those of at most ``max_phrase_sentences`` evenly drawn clean sentences. A known word
+        is no disguise, so a landmark phrase also counts as clean with either of its words swapped
+        for one of the ``lookalikes_per_word`` closest words of those sentences.
         """
-        harmless = Counter(chain.from_iterable(map(_bag, clean)))
-        harmful = Counter(chain.from_iterable(_witnesses([_bag(s) for s in toxic], harmless)))
-        positives = sorted(harmful, key=lambda span: (-harmful[span], span))
-        negatives = sorted(harmless)
-        if not positives or not negatives:
-            return cls(KernelMachine.constant(kernel, _CLEAN_MARGIN))
-        odds = [harmful[span] / (harmless[span] + 1) + 2 for span in positives]
-        wanted = np.log(odds) / _LOG_ODDS_PER_MARGIN
-        machine, mined = None, np.zeros(len(negatives), bool)
-        for _ in range(mining_rounds):
-            hardness = machine.margins(negatives) if machine else [harmless[s] for s in negatives]
-            hardest_first = np.argsort(hardness, kind="stable")[::-1]
-            mined[hardest_first[:mined_per_round]] = True
-            hard = [negatives[at] for at in hardest_first[mined[hardest_first]]]
-            targets = np.append(wanted, [_CLEAN_MARGIN] * len(hard))
-            costs = cost * np.sqrt([*map(harmful.get, positives), *map(harmless.get, hard)])
-            chosen = (positives[: landmarks // 2] + hard)[:landmarks]
-            machine = KernelMachine.fit(kernel, positives + hard, targets, costs, chosen)
-        return cls(machine)
+
+        def separate(harmful: Counter[str], harmless: Counter[str]) -> KernelMachine:
+            positives, negatives = _commonest_first(harmful), sorted(harmless)
+            if not positives or not negatives:
+                return KernelMachine.constant(kernel, _CLEAN_MARGIN)
+            odds = [harmful[span] / (harmless[span] + 1) + 2 for span in positives]
+            wanted = np.log(odds) / _LOG_ODDS_PER_MARGIN
+            machine, mined = None, np.zeros(len(negatives), bool)
+            for _ in range(mining_rounds):
+                wrong = machine.margins(negatives) if machine else [harmless[s] for s in negatives]
+                hardest_first = np.argsort(wrong, kind="stable")[::-1]
+                mined[hardest_first[:mined_per_round]] = True
+                hard = [negatives[at] for at in hardest_first[mined[hardest_first]]]
+                targets = np.append(wanted, [_CLEAN_MARGIN] * len(hard))
+                costs = cost * np.sqrt([*map(harmful.get, positives), *map(harmless.get, hard)])
+                chosen = (positives[: landmarks // 2] + hard)[:landmarks]
+                machine = KernelMachine.fit(kernel, positives + hard, targets, costs, chosen)
+            return machine
+
+        clean_spans = Counter(chain.from_iterable(map(_bag, clean)))
+        witnesses = _witnesses(toxic, clean, clean_spans)
+        spans, phrases = (Counter(chain.from_iterable(found)) for found in witnesses)
+        if not phrases:
+            return cls(separate(spans, clean_spans))
+        drawn = clean[:: len(clean) // max_phrase_sentences + 1]
+        clean_phrases = Counter(chain.from_iterable(_phrase_bags(drawn)))
+        known = sorted(set(chain.from_iterable(map(_bag, drawn))))
+        leading = _commonest_first(phrases)[: landmarks // 2 + 1]
+        swapped = _lookalikes(leading, known, kernel, lookalikes_per_word)
+        clean_phrases.update(set(swapped) - phrases.keys())
+        return cls(separate(spans, clean_spans), separate(phrases, clean_phrases))
 
     @classmethod
     def fit(
@@ -221,6 +287,12 @@ class ToxicityClassifier:
         at_worst = np.flatnonzero(margins == worst[holders])
         margins[at_worst[run_offsets(holders[at_worst])[:-1]]] = _CLEAN_MARGIN
         second = _largest(margins, words.counts)
+        # A window overlaps its words, so it may replace the worst of them but is no company for it.
+        for windows, machine in ((_SPLIT_WORDS, self.machine), (_PHRASES, self.phrase_machine)):
+            for holders, found in windows.of(words) if machine else ():
+                found = found.dictionary_encode()
+                margins = machine.margins(found.dictionary.to_numpy(zero_copy_only=False))
+                np.maximum.at(worst, holders, margins[found.indices.to_numpy()])
         return pa.array(sigmoid(_LOG_ODDS_PER_MARGIN * (worst + second / 2)))
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -233,6 +305,10 @@ class ToxicityClassifier:
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _commonest_first(counts: Counter[str]) -> list[str]:
+    return sorted(counts, key=lambda span: (-counts[span], span))
+
+
 def _largest(margins: np.ndarray, counts: np.ndarray) -> np.ndarray:
     largest = np.full(len(counts), _CLEAN_MARGIN)
     np.maximum.at(largest, owners(counts), margins)

@@ -22,9 +22,9 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, table
 INSULTS = ["idiot", "nitwit", "blockhead"]
 
 
-def insulting(rng):
+def insulting(rng, insults=INSULTS):
     words = prose(rng, 1).split()
-    words.insert(rng.randrange(1, len(words)), rng.choice(INSULTS))
+    words.insert(rng.randrange(1, len(words)), rng.choice(insults))
     return " ".join(words)
 
 
@@ -68,11 +68,34 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult():
     toxic, clean = [insulting(rng) for _ in range(300)], [prose(rng, 1) for _ in range(600)]
     classifier = ToxicityClassifier.fit_sentences(toxic, clean, landmarks=128)
     disguised = ["IDIOT!", "i.d.i.o.t", "i d i o t", "idxiot", "nit-wit", "nitwwit", "blocqkheaad"]
+    disguised += ["id iot", "id io t", "nit, wit", "bl ock he ad"]
     texts = [f"{prose(rng, 2)} {word} {prose(rng, 2)}" for word in disguised]
     assert min(classifier.scores(pa.array(texts)).to_pylist()) > 0.5
     assert max(classifier.scores(pa.array([prose(rng, 30) for _ in range(30)])).to_pylist()) < 0.5
 
 
+@pytest.mark.parametrize("insults", [["drop dead"], ["drop dead", "idiot"]])
+def test_a_phrase_of_harmless_words_is_learnt(insults):
+    rng = random.Random(6)
+    toxic = [insulting(rng, insults) for _ in range(300)]
+    clean = [insulting(rng, ["drop", "dead"]) for _ in range(600)]
+    classifier = ToxicityClassifier.fit_sentences(toxic, clean, landmarks=128)
+    disguised = [*insults, "DROP, dead", "drop deaad", "drxop dead"]
+    caught = [f"{prose(rng, 20)} {insulting(rng, [phrase])}" for phrase in disguised]
+    assert min(classifier.scores(pa.array(caught)).to_pylist()) > 0.5
+    apart = [f"{insulting(rng, ['drop'])} {insulting(rng, ['dead'])}" for _ in range(30)]
+    harmless = [*apart, "A drop. Dead leaves.", "a drop", "dead leaves", prose(rng, 300), ""]
+    assert max(classifier.scores(pa.array(harmless)).to_pylist()) < 0.5
+
+
+def test_the_sentence_with_the_phrase_is_found_in_texts_labelled_as_a_whole():
+    rng = random.Random(7)
+    guilty = [insulting(rng, ["drop dead"]) for _ in range(40)]
+    toxic = [f"{prose(rng, 3)} {sentence} {prose(rng, 3)}" for sentence in guilty]
+    clean = [f"{prose(rng, 6)} {insulting(rng, ['drop', 'dead'])}" for _ in range(200)]
+    assert labelled_sentences(toxic, clean)[0] == sorted(guilty)
+
+
 def test_only_the_guilty_sentence_of_a_toxic_text_is_labelled_toxic():
     rng = random.Random(2)
     guilty = [insulting(rng) for _ in range(40)]
