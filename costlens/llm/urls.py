@@ -81,19 +81,25 @@ def url_path(url: Column) -> Column:
 def label_pages(pages: DataFrame, unwanted_words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
     """Each page's ``url`` and whether its ``html`` is ``bad``, for a crawl that nobody has rated.
 
-    A page is bad if its visible text has an unwanted word, is over a twentieth symbols or is over
-    a third capitals. One such label means little; a host's reputation rests on many. A page
-    without visible text gets a null label.
+    In any language, a page is bad if its visible text is over two thirds links, over a twentieth
+    symbols or over a third capitals. So is one with any of the ``unwanted_words``, of which there
+    need be none. One such label means little; a host's reputation rests on many. A page without
+    visible text gets a null label.
     """
     hidden = r"(?is)<(?:(script|style)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*>)|&#?\w+;"
+    unlinked = F.regexp_replace("html", rf"(?i)<a\b[^<>]*>[^<]*|{hidden}", " ")
     unwanted = rf"(?i)\b(?:{'|'.join(map(re.escape, unwanted_words)) or '(?!)'})\b"
 
+    def printed(text: Column) -> Column:
+        return F.length(F.replace(F.replace(text, F.lit(" ")), F.lit("\n")))
+
     def is_bad(text: Column) -> Column:
         def share(characters: str) -> Column:
             return F.regexp_count(text, F.lit(characters)) / F.length(text)
 
         noisy = (share(r"[#$%*|~^=]") > 1 / 20) | (share(r"\p{Lu}") > 1 / 3)
-        return F.when(text.rlike(r"\S"), noisy | text.rlike(unwanted))
+        linking = printed(unlinked) < printed(text) / 3
+        return F.when(text.rlike(r"\S"), noisy | linking | text.rlike(unwanted))
 
     return pages.select("url", let(F.regexp_replace("html", hidden, " "), is_bad).alias("bad"))
 

@@ -7,7 +7,7 @@ import pytest
 from costlens.llm.queries import URL_RULES, url_verdicts
 from costlens.llm.urls import ReputationPolicy, UrlRule, host_reputation, judge_urls, label_pages
 from tests.comparing import assert_rows, tuples
-from tests.llm.corpus import table
+from tests.llm.corpus import prose, table
 
 pytestmark = pytest.mark.usefixtures("without_python_workers")
 
@@ -144,6 +144,20 @@ def test_pages_are_labelled_by_their_visible_text(spark):
     assert_rows(result, [(str(number), bad) for number, (_, bad) in enumerate(cases)])
 
 
+def test_link_farms_and_shouting_hosts_are_blocked_without_any_word_list(spark):
+    rng = random.Random(8)
+    # Spam made up for the test.
+    makers = {
+        "farm.test": lambda: "\n".join(f"<A href='/x'>{prose(rng, 1)}</A>" for _ in range(20)),
+        "shouting.test": lambda: f"<p>{prose(rng, 9).upper()}</p>",
+        "essays.test": lambda: f"<a href='/'>Home</a><article>{prose(rng, 400)}</article>",
+    }
+    rows = [(n, f"http://{host}/", make()) for host, make in makers.items() for n in range(20)]
+    crawl = table(spark, rows, page_id="int64", url="string", html="string")
+    result = judge_urls(crawl, label_pages(crawl, unwanted_words=())).where("page_id = 0")
+    assert_rows(result, list(zip(makers, ["block", "block", "allow"])), "host", "verdict")
+
+
 def test_every_page_gets_one_verdict(spark, sample_dir):
     found = tuples(url_verdicts(spark, sample_dir), "page_id", "verdict")
     stored = tuples(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id")
