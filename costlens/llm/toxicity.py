@@ -5,9 +5,9 @@ is judged by its two worst, so an insult counts as much in a long text as in a s
 doubtful word needs company. The kernel compares spans by their gapped subsequences, so inserted and
 repeated letters hide little.
 
-Two kinds of window reach across words. Short neighbours are also read as one word, which undoes an
-insult that was split up. And where no single word explains the labels, pairs of words are learnt as
-phrases, by a machine of their own.
+Two kinds of window reach across words, each with a machine of its own. Short neighbours are also
+read as one word, which undoes an insult that was split up. And where no single word explains the
+labels, pairs of words are learnt as phrases.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ import math
 import re
 import statistics
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 from itertools import chain
 from typing import Any
 
@@ -175,15 +175,15 @@ def labelled_sentences(
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Scores texts by the margins of their spans and phrases.
+    """Scores texts by the margins of their spans and windows.
 
     Attributes:
-        machine: Judges words, whole or put together again.
-        phrase_machine: Judges pairs of words; there is none if single words explained the labels.
+        machine: Judges single words.
+        window_machines: The machine for each kind of window about which something was learnt.
     """
 
     machine: KernelMachine
-    phrase_machine: KernelMachine | None = None
+    window_machines: Mapping[WordWindows, KernelMachine] = field(default_factory=dict)
 
     @classmethod
     def fit_sentences(
@@ -195,7 +195,7 @@ class ToxicityClassifier:
         cost: float = 4.0,
         mining_rounds: int = 3,
         mined_per_round: int = 1000,
-        max_phrase_sentences: int = 20_000,
+        max_window_sentences: int = 50_000,
         lookalikes_per_word: int = 16,
     ) -> ToxicityClassifier:
         """Train on labelled sentences. If a class is missing, nothing is found toxic.
@@ -203,8 +203,8 @@ class ToxicityClassifier:
         The witnesses of the ``toxic`` sentences are set against the spans of the ``clean`` ones,
         each by a margin that grows with its odds of being toxic. Each of the ``mining_rounds`` adds
         the ``mined_per_round`` clean spans that the last machine got most wrong. The ``landmarks``
-        are the commonest witnesses and the hardest clean spans. Phrases are learnt in the same way,
-        against those of at most ``max_phrase_sentences`` evenly drawn clean sentences. A known word
+        are the commonest witnesses and the hardest clean spans. Windows are learnt in the same way,
+        against those of at most ``max_window_sentences`` evenly drawn clean sentences. A known word
         is no disguise, so a landmark phrase also counts as clean with either of its words swapped
         for one of the ``lookalikes_per_word`` closest words of those sentences.
         """
@@ -230,15 +230,17 @@ class ToxicityClassifier:
         clean_spans = Counter(chain.from_iterable(map(_bag, clean)))
         witnesses = _witnesses(toxic, clean, clean_spans)
         spans, phrases = (Counter(chain.from_iterable(found)) for found in witnesses)
-        if not phrases:
-            return cls(separate(spans, clean_spans))
-        drawn = clean[:: len(clean) // max_phrase_sentences + 1]
-        clean_phrases = Counter(chain.from_iterable(_phrase_bags(drawn)))
-        known = sorted(set(chain.from_iterable(map(_bag, drawn))))
-        leading = _commonest_first(phrases)[: landmarks // 2 + 1]
-        swapped = _lookalikes(leading, known, kernel, lookalikes_per_word)
-        clean_phrases.update(set(swapped) - phrases.keys())
-        return cls(separate(spans, clean_spans), separate(phrases, clean_phrases))
+        drawn = list(map(_closed_up, clean[:: len(clean) // max_window_sentences + 1]))
+        rejoined = Counter(chain.from_iterable(_SPLIT_WORDS.bags(drawn)))
+        machines = {_SPLIT_WORDS: separate(spans, clean_spans + rejoined)} if spans else {}
+        if phrases:
+            clean_phrases = Counter(chain.from_iterable(_PHRASES.bags(drawn)))
+            known = sorted(set(chain.from_iterable(map(_bag, drawn))))
+            leading = _commonest_first(phrases)[: landmarks // 2 + 1]
+            swapped = _lookalikes(leading, known, kernel, lookalikes_per_word)
+            clean_phrases.update(set(swapped) - phrases.keys())
+            machines[_PHRASES] = separate(phrases, clean_phrases)
+        return cls(separate(spans, clean_spans), machines)
 
     @classmethod
     def fit(
@@ -288,8 +290,8 @@ class ToxicityClassifier:
         margins[at_worst[run_offsets(holders[at_worst])[:-1]]] = _CLEAN_MARGIN
         second = _largest(margins, words.counts)
         # A window overlaps its words, so it may replace the worst of them but is no company for it.
-        for windows, machine in ((_SPLIT_WORDS, self.machine), (_PHRASES, self.phrase_machine)):
-            for holders, found in windows.of(words) if machine else ():
+        for windows, machine in self.window_machines.items():
+            for holders, found in windows.of(words):
                 found = found.dictionary_encode()
                 margins = machine.margins(found.dictionary.to_numpy(zero_copy_only=False))
                 np.maximum.at(worst, holders, margins[found.indices.to_numpy()])
