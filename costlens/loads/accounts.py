@@ -22,10 +22,10 @@ from costlens.loads.incremental import (
     unfinished_load,
 )
 from costlens.loads.store import CostStore
-from costlens.operators.bounded import collect_bounded, small_table
+from costlens.operators.bounded import collect_bounded
 from costlens.sources.accounts import HistorySources, listed_accounts, select_accounts
 from costlens.sources.footers import cause_of
-from costlens.sources.schemas import ACCOUNT, HISTORY
+from costlens.sources.schemas import ACCOUNT
 from costlens.sources.tables import BillingInputs, Folder, read_catalog
 
 
@@ -41,15 +41,10 @@ def _culprits(
             yield from _culprits(half, rehearse) if len(half) > 1 else [(half[0], cause_of(error))]
 
 
-def shared_inputs(store: CostStore, data_dir: Folder) -> BillingInputs:
-    """The tables in ``data_dir`` that all accounts share, without any history."""
-    return BillingInputs.read(store.spark, data_dir, small_table(store.spark, [], HISTORY.schema))
-
-
 def _finish_sound_accounts(
     sources: HistorySources, data_dir: Folder, store: CostStore, config: CostingConfig
 ) -> DataFrame:
-    run, shared = unfinished_load(store), shared_inputs(store, data_dir)
+    run, shared = unfinished_load(store), sources.shared_inputs(data_dir)
 
     def sound() -> list[str]:
         return sorted(set(run.accounts) - set(store.failed_in(run.run_id)))

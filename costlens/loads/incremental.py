@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from costlens.config import CostingConfig
 from costlens.functions.sql import any_of
-from costlens.functions.times import EPOCH, add_micros, instant, local_midnight, within_days
+from costlens.functions.times import (
+    EPOCH,
+    add_micros,
+    instant,
+    local_midnight,
+    overlapping_days,
+    within_days,
+)
 from costlens.loads.rejects import without_bad_queries
 from costlens.loads.store import CostStore
 from costlens.operators.bounded import collect_bounded, latest_times, small_table
@@ -155,7 +162,8 @@ def ending_after(
     """
     priced = inputs.rate_sheet.where(F.col("service_type") == config.cloud_services.service_type)
     lower_bounds = {name: lower_bounds[name] for name in lower_bounds.keys() & accounts_in(priced)}
-    horizons = latest_times(_metered_since(inputs.metering, lower_bounds), ACCOUNT, "end_time")
+    recent = _metered_since(inputs.metering_for(), lower_bounds)
+    horizons = latest_times(recent, ACCOUNT, "end_time")
     open_days = [
         (lower_bounds[account].date(), horizon.date())
         for account, horizon in horizons.items()
@@ -170,7 +178,9 @@ def ending_after(
     )
     spans = ended_spans(history, config)
     days = spans.days_billed(spans.first_days)
-    return Costing.of_days(replace(inputs, history=history), config, days, horizons.values())
+    metering = inputs.metering_for(overlapping_days(days, config.time_zone))
+    inputs = replace(inputs, history=history, metering=metering)
+    return Costing.of_days(inputs, config, days, horizons.values())
 
 
 def unfinished_load(store: CostStore) -> LoadRun | None:
@@ -210,7 +220,7 @@ def summarise(
 
 def load_window(inputs: BillingInputs, run: LoadRun, zone: str) -> DataFrame:
     """Per metered account, the end times that ``run`` can load: ``after`` one, ``through`` one."""
-    metering = _metered_since(inputs.visible_at(run.seen_at).metering, run.lower_bounds)
+    metering = _metered_since(inputs.visible_at(run.seen_at).metering_for(), run.lower_bounds)
     through = F.least(F.max("end_time"), add_micros(local_midnight(run.as_of, zone), -1))
     bounds = _bounds_table(metering.sparkSession, run.lower_bounds).toDF(ACCOUNT, "after")
     return bounds.join(metering.groupBy(ACCOUNT).agg(through.alias("through")), ACCOUNT)

@@ -7,81 +7,76 @@ folders are still listed each time, which opens nothing.
 
 from __future__ import annotations
 
-import hashlib
-import json
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from costlens.config import CostingConfig, today
+from costlens.config import CostingConfig
 from costlens.functions.history import is_finished
-from costlens.loads.accounts import load_sources, shared_inputs
+from costlens.loads.accounts import load_sources
+from costlens.loads.file_records import FileRecords
 from costlens.loads.incremental import LoadRun, load_window
+from costlens.loads.metering_manifest import ManifestedInputs, MeteringManifest
 from costlens.loads.store import CostStore
-from costlens.operators.bounded import collect_bounded
+from costlens.operators.bounded import small_table
 from costlens.operators.joins import stack
 from costlens.operators.ranking import first_row
-from costlens.session import scratch_table, stored
+from costlens.session import stored
 from costlens.sources.accounts import HistoryFolders, Opened, failing_accounts
-from costlens.sources.footers import Layout, scan_files, uris_of
+from costlens.sources.files import is_file
 from costlens.sources.schemas import (
     ACCOUNT,
-    DATE,
     HISTORY,
-    INTEGER,
     LONG,
+    METERING,
     QUERY_KEY,
     STRING,
     TIMESTAMP,
     InputTable,
-    struct_of,
 )
-from costlens.sources.tables import Folder
-
-# A file that is written again under its name differs in one of these, and counts as new.
-_IDENTITY = ["uri", "file_bytes", "modified_at"]
-_MANIFEST_SCHEMA = struct_of(
-    account_locator=STRING,
-    uri=STRING,
-    file_bytes=LONG,
-    modified_at=TIMESTAMP,
-    schema_digest=STRING,
-    file_rows=LONG,
-    first_end=TIMESTAMP,
-    last_end=TIMESTAMP,
-    recorded_on=DATE,
-    recorded_in=INTEGER,
+from costlens.sources.tables import (
+    BillingInputs,
+    Folder,
+    SomeAccounts,
+    read_balances,
+    read_rate_sheet,
 )
 
 
-def _digest(schema: StructType) -> str:
-    return hashlib.sha256(schema.json().encode()).hexdigest()[:16]
-
-
 class ManifestedFolders(HistoryFolders):
     """:class:`HistoryFolders` whose files are recorded in ``store``. Make one for each load.
 
     A damaged file is not recorded. It fails its account in each load until it is mended or removed,
-    unless it was recorded while sound and the load has no need of what it held then.
-
-    Attributes:
-        manifest: One row per sound file and version. The schemas, by digest, are a lasting fact.
+    unless it was recorded while sound and the load has no need of what it held then. Metering that
+    is a folder of files gets a :class:`MeteringManifest` in the same store.
     """
 
     def __init__(self, store: CostStore, root: str, declared: InputTable = HISTORY) -> None:
         super().__init__(store.spark, root, declared)
-        self.manifest = store.table("manifest", _MANIFEST_SCHEMA, "recorded_on", monthly=True)
-        self._known_through = self.manifest.commit.number
+        facts = {ACCOUNT: STRING, "first_end": TIMESTAMP, "last_end": TIMESTAMP}
+        self.store = store
+        self.records = FileRecords(store, "manifest", root, **facts)
+        self._known_through = self.records.table.commit.number
+
+    def shared_inputs(self, data_dir: Folder) -> BillingInputs:
+        if isinstance(data_dir, SomeAccounts):
+            return self.shared_inputs(data_dir.path).only(data_dir.accounts)
+        if is_file(self.spark, METERING.path_in(data_dir)):
+            return super().shared_inputs(data_dir)
+        return ManifestedInputs.around(
+            MeteringManifest(self.store, METERING.path_in(data_dir)),
+            small_table(self.spark, [], HISTORY.schema),
+            read_rate_sheet(self.spark, data_dir),
+            read_balances(self.spark, data_dir),
+        )
 
     def files(self, window: DataFrame | None) -> DataFrame:
         """The latest record of each file, and whether it ``is_new`` or ``is_needed`` in this load.
 
         ``first_end`` and ``last_end`` span the finished queries, and are null without any.
         """
-        latest = first_row(self.manifest.read(), ["uri"], [F.desc("recorded_in")])
+        latest = first_row(self.records.table.read(), ["uri"], [F.desc("recorded_in")])
         latest = latest.withColumn("is_new", F.col("recorded_in") > self._known_through)
         if window is None:
             return latest.withColumn("is_needed", F.lit(True))
@@ -91,18 +86,20 @@ class ManifestedFolders(HistoryFolders):
 
     def open_folders(self, folders: list[str], window: DataFrame | None) -> Opened:
         listed = stored(self.files_in(folders))
-        faulty = self._record(listed.join(self.manifest.read(), _IDENTITY, "anti"))
+        usable, faulty = self.sort_files(self.records.unknown(listed))
+        faulty += self.records.record(usable, self._measure)
         present = stored(self.files(window).join(listed, "uri", "semi"))
         # Screening looks for bad values in every new file, whether or not any of it can be loaded.
         is_wanted = F.col("is_needed") | (F.col("is_new") & (self.declared is not HISTORY))
         unwanted = present.where(~is_wanted)
         causes = failing_accounts(files.join(unwanted, "uri", "anti") for files in faulty)
-        return self._scans(present.where(is_wanted & ~F.col(ACCOUNT).isin(list(causes)))), causes
+        wanted = present.where(is_wanted & ~F.col(ACCOUNT).isin(list(causes)))
+        return self.records.scans(wanted), causes
 
     def usage(self, window: DataFrame, loaded: DataFrame) -> DataFrame:
         """:meth:`files` with ``rows_loaded``: how many of a file's queries are among ``loaded``."""
         files = stored(self.files(window))
-        scans = self._scans(files.where("is_needed"))
+        scans = self.records.scans(files.where("is_needed"))
         if not scans:
             return files.withColumn("rows_loaded", F.lit(0).cast(LONG))
         held = stack(self._by_file(rows, *QUERY_KEY) for rows in scans).distinct()
@@ -110,52 +107,18 @@ class ManifestedFolders(HistoryFolders):
         counts = counts.agg(F.count("*").alias("rows_loaded"))
         return files.join(counts, "uri", "left").fillna({"rows_loaded": 0})
 
-    def _record(self, new: DataFrame) -> list[DataFrame]:
-        """Add the sound ones of the ``new`` files to the manifest, and list the others."""
-        cores = self.spark.sparkContext.defaultParallelism
-        usable, faulty = self.sort_files(new.repartition(cores))
-        if not usable:
-            return faulty
-        is_torn = F.coalesce(F.col("file_rows") != F.col("footer_rows"), F.lit(False))
-        measured = stack(map(self._measured, usable))
-        measured, found = scratch_table(measured, torn=F.count_if(is_torn))
-        if found["torn"]:
-            faulty.append(measured.where(is_torn).withColumn("problem", F.lit("unreadable rows")))
-
-        commit = self.manifest.commit
-        stamp = {"recorded_on": F.lit(today()), "recorded_in": F.lit(commit.number + 1)}
-        schemas = {_digest(layout.schema): layout.schema.json() for layout in usable}
-        batch = self.manifest.stage(measured.where(~is_torn).withColumns(stamp))
-        lasting = {"schemas": commit.lasting.get("schemas", {}) | schemas}
-        self.manifest.adopt(batch, uuid.uuid4().hex, lasting=lasting)
-        return faulty
-
-    def _measured(self, layout: Layout) -> DataFrame:
-        # Where the footers say how many rows to expect, one torn file need not stop the scan.
-        rows = layout.scan(basePath=self.root, ignoreCorruptFiles=layout.is_counted)
+    def _measure(self, scan: DataFrame) -> DataFrame:
         end = F.when(is_finished(), F.col("end_time"))
-        ranges = self._by_file(rows, "end_time").groupBy("uri")
-        ranges = ranges.agg(
+        files = self._by_file(scan, "end_time").groupBy("uri")
+        return files.agg(
             F.count("*").alias("file_rows"),
             F.min(end).alias("first_end"),
             F.max(end).alias("last_end"),
         )
-        files = layout.files.join(ranges, "uri", "left").fillna({"file_rows": 0})
-        return files.withColumn("schema_digest", F.lit(_digest(layout.schema)))
 
     def _by_file(self, scan: DataFrame, *columns: str) -> DataFrame:
         return self.declared.conform(scan).selectExpr("_metadata.file_path AS uri", *columns)
 
-    def _scans(self, files: DataFrame) -> list[DataFrame]:
-        """The recorded ``files`` in one scan per schema. No footer is read to plan them."""
-        scans = []
-        for (digest,) in collect_bounded(files.select("schema_digest").distinct()):
-            recorded = self.manifest.commit.lasting["schemas"][digest]
-            uris = uris_of(files.where(F.col("schema_digest") == digest))
-            schema = StructType.fromJson(json.loads(recorded))
-            scans.append(scan_files(self.spark, uris, schema, basePath=self.root))
-        return scans
-
 
 def load_new_files(
     root: str,
@@ -168,5 +131,5 @@ def load_new_files(
     sources = ManifestedFolders(store, root)
     load_sources(sources.accounts(), sources, data_dir, store, config, seen_at)
     run = LoadRun.from_note(store.enriched.commit.note["run"])
-    window = load_window(shared_inputs(store, data_dir), run, config.time_zone)
+    window = load_window(sources.shared_inputs(data_dir), run, config.time_zone)
     return sources.usage(window, store.enriched.last_batch()).withColumn("as_of", F.lit(run.as_of))

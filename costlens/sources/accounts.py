@@ -17,7 +17,13 @@ from costlens.operators.joins import stack
 from costlens.sources.files import list_names
 from costlens.sources.footers import Layout, cause_of, layouts_of, list_files, named_files
 from costlens.sources.schemas import ACCOUNT, HISTORY, STRING, InputTable, struct_of
-from costlens.sources.tables import Folder, distinct_queries, read_catalog, read_history
+from costlens.sources.tables import (
+    BillingInputs,
+    Folder,
+    distinct_queries,
+    read_catalog,
+    read_history,
+)
 
 _FOLDER_PREFIX = f"{ACCOUNT}="
 
@@ -105,6 +111,10 @@ class HistorySources(ABC):
         rows = stack(map(self.declared.conform, scans)).where(~F.col(ACCOUNT).isin(list(causes)))
         return rows, causes | dict.fromkeys(unlisted, "the catalog lists no such account")
 
+    def shared_inputs(self, data_dir: Folder) -> BillingInputs:
+        """The tables in ``data_dir`` that all accounts share, without any history."""
+        return BillingInputs.read(self.spark, data_dir, small_table(self.spark, [], HISTORY.schema))
+
     def sort_files(self, files: DataFrame) -> tuple[list[Layout], list[DataFrame]]:
         """The usable layouts among ``files``, and listings of the rest with their ``problem``."""
         usable, faulty = [], []

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,13 @@ def of_accounts(rows: DataFrame, accounts: Collection[str] | None) -> DataFrame:
     return rows.where(F.col(ACCOUNT).isin(sorted(accounts)))
 
 
+def has_arrived(moment: datetime | None) -> Column:
+    """Whether a row is not known to have arrived after ``moment``, if one is given."""
+    if moment is None:
+        return F.lit(True)
+    return F.isnull("available_at") | (F.col("available_at") <= instant(moment))
+
+
 def read_table(spark: SparkSession, data_dir: Folder, table: InputTable) -> DataFrame:
     """The table in its declared schema, from files that may differ in column order and types.
 
@@ -143,7 +150,11 @@ class BillingInputs:
         """The inputs without the rows known to have arrived after ``moment``, if one is given."""
         if moment is None:
             return self
-        arrived = F.isnull("available_at") | (F.col("available_at") <= instant(moment))
+        arrived = has_arrived(moment)
         return replace(
             self, history=self.history.where(arrived), metering=self.metering.where(arrived)
         )
+
+    def metering_for(self, days: Collection[date] = ()) -> DataFrame:
+        """At least the metering that starts on the UTC ``days``, and each account's last hour."""
+        return self.metering
