@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 
 from costlens.llm.word_windows import WordWindows
 
+TEXTS = st.lists(st.text("aé語  \n.,", max_size=40), max_size=5)
+
 
 def plain_windows(text, max_words, max_word_chars):
     found = set()
@@ -19,7 +21,7 @@ def plain_windows(text, max_words, max_word_chars):
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.text("aé語  \n.,", max_size=40), max_size=5), st.integers(2, 4), st.integers(1, 4))
+@given(TEXTS, st.integers(2, 4), st.integers(1, 4))
 def test_windows_stay_within_a_sentence_and_a_text(texts, max_words, max_word_chars):
     windows = WordWindows(max_words, max_word_chars, "+")
     expected = [plain_windows(text, max_words, max_word_chars) for text in texts]
