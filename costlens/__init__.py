@@ -7,6 +7,7 @@ from costlens.loads.feed import ChangeFeed
 from costlens.loads.incremental import load_increment
 from costlens.loads.manifest import ManifestedFolders
 from costlens.loads.mart import DailyCosts
+from costlens.loads.metering_manifest import ManifestedInputs, MeteringManifest
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.retention import expire
 from costlens.loads.store import CostStore
@@ -32,6 +33,8 @@ __all__ = [
     "HistoryTables",
     "Loader",
     "ManifestedFolders",
+    "ManifestedInputs",
+    "MeteringManifest",
     "SchemaError",
     "SomeAccounts",
     "backfill",
