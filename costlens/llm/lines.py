@@ -7,6 +7,7 @@ ways and compared with the earliest position that extends alike. They are never
 other, so a line that most documents hold costs no more than others.
 
 A line of fewer words is a window by itself if ``min_documents`` documents of the corpus hold it.
+Such lines are marked first, and then selected, joined and extended like any other window.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ MIN_LINES = 3
 MIN_WORDS = 5
 MIN_DOCUMENTS = 10
 
+_TEXT_KEY = ["doc_id", "version"]
+
 
 @dataclass(frozen=True)
 class _Windows:
@@ -47,7 +50,8 @@ class _Windows:
 
         def is_window(run: Column) -> Column:
             words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
-            return (F.size(run) >= self.min_lines) | (words >= self.min_words)
+            is_common = (F.size(run) == 1) & F.get(run, 0)["is_common"]
+            return (F.size(run) >= self.min_lines) | (words >= self.min_words) | is_common
 
         sizes = counting(1, F.least(F.size(lines) - start + 1, F.lit(self.longest)))
         return F.filter(F.transform(sizes, lambda size: part(lines, start, size)), is_window)
@@ -107,27 +111,38 @@ def _extensions(positions: DataFrame, windows: _Windows) -> DataFrame:
     )
 
 
-def _common_lines(hashed: DataFrame, windows: _Windows) -> DataFrame:
-    """Each occurrence of a line of few words that many documents hold, as its own ``window``."""
-    line = F.col("line")
+def _marked(lines: Column, common: Column) -> Column:
+    """The ``lines`` with ``is_common`` set at the indexes in ``common``, by one sort."""
+
+    def marks(indexes: Column, is_common: bool) -> Column:
+        return F.transform(indexes, lambda at: record(at=at, is_common=F.lit(is_common)))
+
+    others = F.array_except(counting(0, F.size(lines) - 1), common)
+    in_order = F.sort_array(F.concat(marks(common, True), marks(others, False)))["is_common"]
+    return F.zip_with(lines, in_order, lambda line, mark: line.withField("is_common", mark))
+
+
+def _with_common_marks(hashed: DataFrame, windows: _Windows) -> DataFrame:
+    """Tell in each of the ``lines`` whether it has few words and many documents hold it."""
     short = (
-        hashed.withColumn("line", F.explode("lines"))
-        .where(line["words"] < windows.min_words)
-        .withColumns({"fingerprint": line["hash"], "window": F.array(line)})
-        .drop("lines", "line")
+        hashed.select(*_TEXT_KEY, F.posexplode("lines").alias("at", "line"))
+        .where(F.col("line.words") < windows.min_words)
+        .select(*_TEXT_KEY, "at", "line.hash")
     )
-    holders = short.groupBy("fingerprint").agg(F.count_distinct("doc_id", "version").alias("count"))
+    holders = short.groupBy("hash").agg(F.count_distinct(*_TEXT_KEY).alias("count"))
     common = holders.where(F.col("count") >= windows.min_documents).drop("count")
-    return lookup(short, common, ["fingerprint"], "inner")
+    by_text = lookup(short, common, ["hash"], "inner").groupBy(*_TEXT_KEY)
+    texts = lookup(hashed, by_text.agg(F.collect_set("at").alias("common")), _TEXT_KEY)
+    lines = _marked(F.col("lines"), F.coalesce("common", F.array()))
+    return texts.select(*_TEXT_KEY, lines.alias("lines"))
 
 
 def _repeated_lines(keyed: DataFrame, windows: _Windows) -> DataFrame:
     """Per text, the sorted numbers of the lines in windows that have an earlier equal."""
     lines = _hashed_lines(F.col("text")).alias("lines")
-    hashed = stored(keyed.dropna().select("doc_id", "version", lines))
-    runs = _extensions(_shared_positions(hashed, windows), windows)
+    hashed = _with_common_marks(stored(keyed.dropna().select(*_TEXT_KEY, lines)), windows)
     hashes, numbers = F.col("window.hash"), F.col("window.number")
-    extended = stack([runs, _common_lines(hashed, windows)]).select(
+    extended = _extensions(_shared_positions(hashed, windows), windows).select(
         "fingerprint",
         F.xxhash64(hashes).alias("extension"),
         F.struct("doc_id", "version", F.array_min(numbers).alias("line")).alias("place"),

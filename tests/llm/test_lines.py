@@ -5,7 +5,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from costlens.llm import lines as line_dedup
 from costlens.llm.lines import MIN_DOCUMENTS, MIN_WORDS, drop_repeated_lines, remove_repeated_lines
 from tests.comparing import assert_rows
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, table
@@ -95,3 +97,11 @@ def test_emptied_documents_go_and_lengths_follow(spark):
     rows = [(1, "a\nb\nc", 5), (2, "a\nb\nc\n", 6), (3, "a\nb\nc\ndé", 8), (4, "", 0), (5, None, 7)]
     result = drop_repeated_lines(table(spark, rows, doc_id="int64", text="string", n_chars="int64"))
     assert_rows(result, [rows[0], (3, "dé", 2), *rows[3:]])
+
+
+def test_nothing_is_deleted_that_winnowing_did_not_select(spark, monkeypatch):
+    winnow = line_dedup._winnow
+    monkeypatch.setattr(line_dedup, "_winnow", lambda *given: F.slice(winnow(*given), 1, 0))
+    # A footer made up for the test.
+    rows = [(n, "one two three four five\nImprint") for n in range(MIN_DOCUMENTS)]
+    assert_rows(remove_repeated_lines(documents(spark, rows)), rows, "doc_id", "text")
