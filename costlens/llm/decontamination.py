@@ -5,6 +5,10 @@ unchanged. An automaton finds the exact hits of all pieces in one scan. Most are
 first checked against its few neighbouring pieces, many hits at a time, and only then against the
 whole item. By the same pigeonhole argument, some group of g pieces has fewer than g edits, so the
 first check loses nothing. Both use the bit-parallel edit distance of Myers (1999).
+
+The corpus is read once, however large the benchmark. A benchmark of one block travels with the
+tasks of that scan. A larger one is never collected: the texts are dealt into shards, and each
+task holds one shard while the blocks stream past it.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -22,11 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.arrays import bounded_slices, offsets_of, ranges
+from costlens.llm.arrays import bounded_slices, offsets_of, ranges, run_offsets
 from costlens.llm.expressions import unpack
 from costlens.llm.texts import id_and_text, in_pieces, whole_text
 from costlens.operators.joins import broadcast_if_small, lookup, stack
-from costlens.session import stored
+from costlens.session import scratch_table, stored
 
 _UNTIDY_GAP = r"[^\pL\pN\pM]{2,}|[^\pL\pN\pM ]"
 _GROUP_PIECES = 3
@@ -35,8 +39,16 @@ _HITS_AT_ONCE = 1 << 13
 # The first check sorts all characters into this many classes, which can only lower a distance.
 _CLASSES = 64
 _ROW_KEY = ["doc_id", "text_hash"]
+_LEAK_COLUMNS = [*_ROW_KEY, "item_id", "distance", "item_chars"]
+_LEAK_SCHEMA = ", ".join(f"{name} long" for name in _LEAK_COLUMNS)
+# The block number of the documents, which sorts them before the items of their shard.
+_DOCUMENTS = -1
+# About what a task needs to hold a row, beside its text.
+_ROW_BYTES = 80
 
 Lanes = int | np.ndarray
+# The keys of some documents, and their normalised texts.
+Texts = tuple[pa.RecordBatch, list[str]]
 
 
 def normalise(texts: pa.Array) -> list[str]:
@@ -145,29 +157,73 @@ class _Matcher:
                 yield row, item, distance
 
 
-def _scan(rows: DataFrame, block: pa.Table, error_rate: float) -> DataFrame:
-    """Match all ``rows`` against one block of items, which travels with the tasks."""
+def _normalised(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
+    for batch in in_pieces(batches):
+        # Taking copies the keys, so that they do not keep the whole batch in memory.
+        yield batch.select(_ROW_KEY).take(np.arange(len(batch))), normalise(batch["text"])
+
+
+def _leaks(block: pa.Table, texts: Iterable[Texts], error_rate: float) -> Iterator[pa.RecordBatch]:
+    """The occurrences of one ``block`` of items in the ``texts``."""
     ids = defaultdict(set)
     for item_id, item in zip(block["item_id"].to_pylist(), normalise(block["text"])):
-        ids[item].add(item_id)
-    items = [item for item in ids if item]
-
-    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not items:
-            return
-        matcher = _Matcher(items, error_rate)
-        for batch in in_pieces(batches):
-            found = [
-                (row, item_id, distance, len(item))
-                for row, item, distance in matcher.search(normalise(batch["text"]))
-                for item_id in ids[item]
-            ]
-            if found:
-                at, *values = (pa.array(column, pa.int64()) for column in zip(*found))
-                yield pa.record_batch([*batch.select(_ROW_KEY).take(at).columns, *values], names)
-
-    names = [*_ROW_KEY, "item_id", "distance", "item_chars"]
-    return rows.mapInArrow(scan_partition, ", ".join(f"{name} long" for name in names))
+        if item:
+            ids[item].add(item_id)
+    if not ids:
+        return
+    matcher = _Matcher(list(ids), error_rate)
+    for keys, some in texts:
+        found = [
+            (row, item_id, distance, len(item))
+            for row, item, distance in matcher.search(some)
+            for item_id in ids[item]
+        ]
+        if found:
+            at, *values = (pa.array(column, pa.int64()) for column in zip(*found))
+            yield pa.record_batch([*keys.take(at).columns, *values], _LEAK_COLUMNS)
+
+
+def _search_in_scan(rows: DataFrame, block: pa.Table, error_rate: float) -> DataFrame:
+    """Match all ``rows`` against one block of items, which travels with the tasks."""
+    return rows.mapInArrow(
+        lambda batches: _leaks(block, _normalised(batches), error_rate), _LEAK_SCHEMA
+    )
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    runs = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_offsets(batch["block"].to_numpy()))
+    )
+    return groupby(runs, lambda run: run["block"][0].as_py())
+
+
+def _search_in_shards(
+    rows: DataFrame, items: DataFrame, error_rate: float, shard_bytes: int
+) -> DataFrame:
+    """Match all ``rows`` against ``items`` that have a ``block``, a shard and a block at a time."""
+
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = []
+        for block, runs in _by_block(batches):
+            if block == _DOCUMENTS:
+                texts = list(_normalised(runs))
+            elif texts:
+                yield from _leaks(pa.Table.from_batches(runs), texts, error_rate)
+
+    # Stored numbers spread even equal rows evenly, and alike when a lost task is run again.
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    numbered, found = scratch_table(numbered, size=F.sum(F.octet_length("text") + _ROW_BYTES))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil((found["size"] or 0) / shard_bytes))
+    own, every = F.pmod(F.hash("number"), shards), F.sequence(F.lit(0), F.lit(shards - 1))
+    sides = (
+        numbered.withColumns({"shard": own, "block": F.lit(_DOCUMENTS)}).drop("number"),
+        items.withColumn("shard", F.explode(every)),
+    )
+    dealt = stack(sides).repartitionById(shards, "shard").sortWithinPartitions("block")
+    return dealt.mapInArrow(search_shard, _LEAK_SCHEMA)
 
 
 def _keyed(documents: DataFrame, *more: Column | str) -> DataFrame:
@@ -180,6 +236,7 @@ def find_leaks(
     benchmark: DataFrame,
     error_rate: float = 0.1,
     block_chars: int = 1_000_000,
+    shard_bytes: int = 128 << 20,
 ) -> DataFrame:
     """One row for each row of ``documents`` and each ``benchmark`` item that occurs in it.
 
@@ -194,8 +251,9 @@ def find_leaks(
 
     Args:
         error_rate: An occurrence may differ by this many edits per character, rounded down.
-        block_chars: The items are searched about this many characters at a time, each block in a
-            scan of its own that ends before the next is fetched. That bounds what is held anywhere.
+        block_chars: A task indexes about this many characters of items at a time.
+        shard_bytes: Where the items fill several blocks, a task holds about this much of the
+            corpus and receives all items. No result depends on either size.
 
     Raises:
         ValueError: if ``error_rate`` is not from 0 to below 1.
@@ -205,12 +263,12 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     size = items.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()[0]
     count = max(1, math.ceil(size / block_chars))
-    block = F.pmod(F.xxhash64("item_id", "text"), count)
     rows = _keyed(id_and_text(documents), "text")
-    return stack(
-        stored(_scan(rows, items.where(block == number).distinct().toArrow(), error_rate))
-        for number in range(count)
-    )
+    if count == 1:
+        return stored(_search_in_scan(rows, items.distinct().toArrow(), error_rate))
+    block = F.pmod(F.xxhash64("item_id", "text"), count)
+    blocks = items.distinct().withColumn("block", block).repartition(count, "block")
+    return stored(_search_in_shards(rows, blocks, error_rate, shard_bytes))
 
 
 def flag_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:

@@ -98,3 +98,28 @@ def test_every_verbatim_item_in_the_sample_is_found(spark, sample_dir):
     found = set(tuples(contaminated_documents(spark, sample_dir).where("contaminated"), "doc_id"))
     assert verbatim and verbatim <= found
     assert len(found) < 2 * len(verbatim)
+
+
+def test_many_blocks_take_one_scan_of_the_corpus_and_are_never_collected(spark, monkeypatch):
+    rng = random.Random(3)
+    items = [*enumerate(prose(rng, 3) for _ in range(40)), (40, None), (41, "")]
+    rows = [(n, f"{prose(rng, 2)} {corrupted(rng, items[n][1], 2)}") for n in range(30)]
+    rows += [*ODD_ROWS, *[(None, items[35][1])] * 20]
+    corpus, tests = documents(spark, rows).select("doc_id", "text"), benchmark(spark, items * 2)
+    expected = tuples(find_leaks(corpus, tests))
+    assert len(expected) == 50
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(tests), "toArrow", lambda _: pytest.fail("the items were collected"))
+        watched = corpus.mapInArrow(counted, corpus.schema)
+        leaks = find_leaks(watched, tests, block_chars=600, shard_bytes=2000)
+    assert_rows(leaks, expected)
+    assert read.value == len(rows)
+    assert_rows(find_leaks(documents(spark, []), tests, block_chars=600), [])
