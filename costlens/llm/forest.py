@@ -21,6 +21,8 @@ DEPTH = 7
 SYMBOL_BITS = 9
 
 _HASHED_AT_ONCE = 256
+# Keeps a whole number that was computed a little too large from being rounded up.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -83,28 +85,47 @@ class Forest:
         places = SYMBOL_BITS * np.arange(DEPTH)[::-1]
         return (symbols.reshape(-1, self.trees, DEPTH) << places).sum(axis=2)
 
+    def weakest_links(self, sizes: np.ndarray) -> np.ndarray:
+        """For each two sets of these ``sizes``, the least similarity of a link; 0 if none can be.
+
+        An overlap is a whole number, so a link between small sets lies well above the threshold.
+        """
+        both = sizes[:, None] + sizes
+        shared = np.ceil(both * self.threshold / (1 + self.threshold) - _ROUNDING)
+        shared = np.maximum(shared, 1)
+        fits = shared <= np.minimum(sizes[:, None], sizes)
+        return np.divide(shared, both - shared, out=np.zeros(both.shape), where=fits)
+
     def links(
         self, sets: list[np.ndarray], wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The two numbers and the exact similarity of each link among the ``wanted`` pairs.
 
-        All tries are climbed in step from their leaves up to ``min_depth``, where even a link on
-        the threshold reaches the target recall, however many closer links were found before it.
+        The sets climb all tries in step from their leaves. Each stops once it has nothing left to
+        gain: every partner has been verified, is ruled out by its size, or would have been met with
+        the target recall even as the weakest possible link. Closer links never end the climb.
         """
         labels = self.labels(sets).T
         leaves = np.argsort(labels, axis=1)
         labels = np.take_along_axis(labels, leaves, axis=1)
-        overlaps, untried, found = _Overlaps(sets), np.triu(wanted, 1), []
+        overlaps, found = _Overlaps(sets), []
+        sizes, kind = np.unique(overlaps.sizes, return_inverse=True)
+        weakest, by_pair = self.weakest_links(sizes), np.ix_(kind, kind)
+        is_open = np.triu(wanted, 1) & (weakest > 0)[by_pair]
         for depth in range(DEPTH, self.min_depth - 1, -1):
-            matched = np.zeros_like(untried)
+            climbs = (is_open.any(axis=0) | is_open.any(axis=1))[leaves]
+            labels, leaves = (rows[climbs].reshape(self.trees, -1) for rows in (labels, leaves))
+            matched = np.zeros_like(is_open)
             for left, right in _pairs_meeting_at(depth, labels, leaves):
                 matched[left, right] = True
             matched |= matched.T
-            left, right = np.nonzero(matched & untried)
-            untried &= ~matched
+            left, right = np.nonzero(matched & is_open)
             similarity = overlaps.jaccard(left, right)
             linked = similarity >= self.threshold
             found.append((left[linked], right[linked], similarity[linked]))
+            is_open &= ~matched & (self.recall(weakest, depth) < self.target_recall)[by_pair]
+            if not is_open.any():
+                break
         return tuple(map(np.concatenate, zip(*found)))
 
 

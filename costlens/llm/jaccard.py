@@ -3,9 +3,10 @@
 1. Every text gets its labels. Texts with equal shingles are copies, and the first represents them.
 2. The tries are cut at the shortest prefix that the search may need. Only representatives that
    share such a subtree with another go on.
-3. These are dealt into cells of bounded size, likely partners mostly into the same one. Two cells
+3. These are ranked with likely partners side by side, and cut into cells of equal size. Two cells
    meet if they share a subtree, and only the texts concerned attend.
-4. Each meeting sorts its part of the tries, shortens the prefixes and verifies the candidates.
+4. The meetings are packed into tasks of equal load. Each sorts its part of the tries, shortens the
+   prefixes and verifies the candidates.
 
 A pair is thus verified in exactly one task, and candidate pairs are never rows. A huge family of
 different but similar texts still takes quadratic work, as its links do, but in many small tasks.
@@ -16,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlens.llm.arrays import run_offsets
 from costlens.llm.expressions import unpack
 from costlens.llm.forest import DEPTH, SYMBOL_BITS, Forest
+from costlens.llm.tasks import one_group_per_task
 from costlens.llm.texts import id_and_text, in_pieces, whole_text
 from costlens.operators.graphs import connected_components
 from costlens.operators.joins import lookup
+from costlens.operators.ordered import running_sum, with_ordered_columns
 from costlens.session import scratch_table, stored
 
 # A text fills one place in a cell for each this many bytes that it has or begins.
 _PLACE_BYTES = 8192
+# A task holds meetings with at most about as many places as this many cells have.
+_TASK_CELLS = 8
+_TASKS_PER_CORE = 4
+
+_MEETING = ["low", "high"]
 
 
 def _versioned(documents: DataFrame) -> DataFrame:
@@ -73,17 +83,21 @@ def _shared_subtrees(sets: DataFrame, forest: Forest) -> DataFrame:
     return stored(lookup(leaves, leaders, ["subtree"], "inner"))
 
 
+def _packed(rows: DataFrame, order: list[str], room: int, name: str) -> DataFrame:
+    """Add ``name``, which numbers runs of ``rows`` in ``order`` whose ``places`` fill ``room``.
+
+    Only the last row of a run can reach beyond the room.
+    """
+    ranked = with_ordered_columns(rows, [], order, filled=running_sum(F.col("places")))
+    return ranked.withColumn(name, F.expr(f"(filled - places) div {room}")).drop("filled")
+
+
 def _cells(members: DataFrame, cell_size: int) -> DataFrame:
     """Each member's ``cell``. A family is those led to the same text, and fills adjacent cells."""
-    led, found = scratch_table(
-        members.groupBy("doc_id", "places").agg(F.min("leader").alias("leader")),
-        places=F.zeroifnull(F.sum("places")),
-    )
+    led = stored(members.groupBy("doc_id", "places").agg(F.min("leader").alias("leader")))
     led = lookup(led, led.select("doc_id", "leader").toDF("leader", "family"), ["leader"], "inner")
-    families = led.groupBy("family").agg(F.ceil(F.sum("places") / cell_size).alias("parts"))
-    part = F.hash("family") + F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    cell = F.pmod(part, max(1, math.ceil(found["places"] / cell_size))).alias("cell")
-    return lookup(led, families, ["family"], "inner").select("doc_id", cell)
+    cells = _packed(led, ["family", "doc_id"], cell_size, "cell")
+    return cells.select("doc_id", "places", "cell")
 
 
 def _attendance(members: DataFrame, cell_size: int) -> DataFrame:
@@ -98,13 +112,25 @@ def _attendance(members: DataFrame, cell_size: int) -> DataFrame:
     bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("cells", bit) == 1)
     return (
         lookup(placed, present, ["subtree"], "inner")
-        .groupBy("doc_id", "cell", "first")
+        .groupBy("doc_id", "places", "cell", "first")
         .agg(F.bit_or("cells").alias("cells"))
         .withColumn("bit", F.explode(bits))
-        .select("doc_id", "cell", (F.col("first") + F.col("bit")).alias("other"))
+        .select("doc_id", "places", "cell", (F.col("first") + F.col("bit")).alias("other"))
     )
 
 
+def _scheduled(attendance: DataFrame, cell_size: int) -> tuple[DataFrame, int]:
+    """The ``attendance`` with the ``task`` that holds each meeting, and the number of tasks."""
+    cells = {"low": F.least("cell", "other"), "high": F.greatest("cell", "other")}
+    attendance, found = scratch_table(attendance.withColumns(cells), places=F.sum("places"))
+    places, cores = found["places"] or 1, attendance.sparkSession.sparkContext.defaultParallelism
+    # The largest meeting is of two whole cells. Less room than that would leave the tasks uneven.
+    room = min(max(places // (_TASKS_PER_CORE * cores), 2 * cell_size), _TASK_CELLS * cell_size)
+    meetings = attendance.groupBy(*_MEETING).agg(F.sum("places").alias("places"))
+    meetings = stored(_packed(meetings, _MEETING, room, "task").drop("places"))
+    return attendance.join(meetings, _MEETING).drop("places"), math.ceil(places / room)
+
+
 def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest number in the connected part of each of ``size`` nodes."""
     roots = np.arange(size)
@@ -144,17 +170,20 @@ class JaccardJoin:
     signed: DataFrame
     sets: DataFrame
     attending: DataFrame
+    tasks: int
 
     @classmethod
     def of(
         cls, documents: DataFrame, forest: Forest = Forest(), cell_size: int = 256
     ) -> JaccardJoin:
-        """Label the ``documents`` and plan the meetings of cells of about ``cell_size`` texts."""
+        """Label the ``documents`` and plan the meetings of cells of at most ``cell_size`` texts."""
         signed = _sign(documents, forest)
         sets = _representatives(signed)
         attendance = _attendance(_shared_subtrees(sets, forest), cell_size)
+        attendance, tasks = _scheduled(attendance, cell_size)
         invited = attendance.join(sets.select("doc_id", "version", "copies"), "doc_id")
-        return cls(forest, signed, sets, invited.join(_versioned(documents), ["doc_id", "version"]))
+        attending = invited.join(_versioned(documents), ["doc_id", "version"])
+        return cls(forest, signed, sets, attending, tasks)
 
     def _meet(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
         forest = self.forest
@@ -164,8 +193,13 @@ class JaccardJoin:
             wanted = met["other"].to_numpy()[:, None] == met["cell"].to_numpy()
             return report(met, *forest.links(forest.shingles(met["text"].combine_chunks()), wanted))
 
-        cells = {"low": F.least("cell", "other"), "high": F.greatest("cell", "other")}
-        return self.attending.withColumns(cells).groupBy(*cells).applyInArrow(meet, schema)
+        def meet_in_turn(task: pa.Table) -> pa.Table:
+            task = task.sort_by([(name, "ascending") for name in _MEETING])
+            ends = np.union1d(*(run_offsets(task[name].to_numpy()) for name in _MEETING))
+            return pa.concat_tables(meet(task[start:stop]) for start, stop in pairwise(ends))
+
+        tasks = one_group_per_task(self.attending, F.col("task"), self.tasks)
+        return tasks.applyInArrow(meet_in_turn, schema)
 
     def pairs(self) -> DataFrame:
         """The links of representatives: ``left_id``, a larger ``right_id``, and ``jaccard``."""

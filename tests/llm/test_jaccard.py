@@ -1,16 +1,19 @@
 """The forest finds the links and classes that a comparison of all pairs finds."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from costlens.llm import forest as tries
 from costlens.llm.forest import Forest
 from costlens.llm.jaccard import JaccardJoin, drop_near_duplicates
 from costlens.llm.queries import near_duplicate_classes
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, words
 
 
@@ -75,6 +78,43 @@ def test_a_family_of_close_copies_does_not_hide_a_link_on_the_threshold():
     assert sorted(zip(left, right)) == [(0, 1), *combinations(range(2, len(sets)), 2)]
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9, 1])
+def test_the_weakest_link_of_two_sizes_is_that_of_trying_every_overlap(threshold):
+    sizes = np.arange(1, 60)
+    weakest = Forest(threshold).weakest_links(sizes)
+    for a, b in product(sizes, sizes):
+        possible = (shared / (a + b - shared) for shared in range(min(a, b) + 1))
+        assert weakest[a - 1, b - 1] == min((s for s in possible if s >= threshold), default=0)
+
+
+def test_each_set_stops_climbing_once_it_has_nothing_to_gain():
+    def drawn(size):
+        return rng.integers(2**64, size=size, dtype=np.uint64)
+
+    def climbers(sets):
+        with patch.object(tries, "_pairs_meeting_at", wraps=tries._pairs_meeting_at) as climb:
+            Forest().links(sets, np.ones((len(sets), len(sets)), bool))
+        return [sorted(call.args[2][0]) for call in climb.call_args_list]
+
+    rng = np.random.default_rng(1)
+    base = drawn(500)
+    close, strangers, too_long = [base, base[1:], base[2:]], [drawn(90), drawn(90)], drawn(5000)
+    assert climbers([*close, too_long]) == [[0, 1, 2]]
+    assert climbers([*close, *strangers]) == [[0, 1, 2, 3, 4], [3, 4], [3, 4]]
+    # Two sets of three are linked only if they are equal, and would then share their leaves.
+    assert climbers([drawn(3), drawn(3)]) == [[0, 1]]
+
+
+def test_a_large_family_fills_cells_and_tasks_evenly(spark):
+    base = " ".join(words(random.Random(8), 200))
+    join = JaccardJoin.of(documents(spark, [(n, f"{base} {n}") for n in range(200)]), cell_size=10)
+    cells = join.attending.groupBy("cell").agg(F.count_distinct("doc_id").alias("texts"))
+    assert_rows(cells, [(cell, 10) for cell in range(20)])
+    loads = [load for _, load in tuples(join.attending.groupBy("task").count())]
+    assert max(loads) <= 100 and max(loads) - min(loads[:-1]) <= 40
+    assert_rows(join.classes(), [(n, 0, 199) for n in range(200)])
+
+
 def test_prefixes_are_as_long_as_the_target_recall_allows():
     assert Forest(target_recall=0.99).min_depth > Forest().min_depth > Forest(0.5).min_depth
     with pytest.raises(ValueError, match="too few"):
