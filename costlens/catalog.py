@@ -51,6 +51,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         local_days.local_day_costing,
         local_days.local_day_credits,
         cents.cent_exact_bill,
+        cents.cent_exact_cloud_services,
+        cents.cent_exact_query_totals,
         cents.role_invoices,
         provisional.provisional_query_cost,
         steps.price_candidates,

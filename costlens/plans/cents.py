@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.config import DEFAULT_CONFIG, CostingConfig
-from costlens.functions.times import hour_start, utc_date, utc_month
+from costlens.functions.times import hour_start, local_date, utc_date, utc_month
 from costlens.operators.apportion import BILLION, apportion, billionths, rounded_quotient
 from costlens.operators.joins import lookup, stack
-from costlens.plans.allocation import query_slices
+from costlens.plans.allocation import has_ended, query_slices
+from costlens.plans.costing import Costing
 from costlens.plans.metering import metering_horizons
 from costlens.plans.prices import price_list, prices_of
 from costlens.session import stored
-from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, WAREHOUSE_KEY
-from costlens.sources.tables import BillingInputs, Folder
+from costlens.sources.schemas import ACCOUNT, ACCOUNT_DAY, QUERY_KEY, WAREHOUSE_KEY
+from costlens.sources.tables import BillingInputs, Folder, distinct_queries
 
 _HOUR = [*WAREHOUSE_KEY, "hour_start"]
+# A cent, in billionths of a credit times billionths of a rate.
+_CENT = BILLION**2 // 100
 
 
 def hourly_bills(metering: DataFrame, prices: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def hourly_bills(metering: DataFrame, prices: DataFrame) -> DataFrame:
     exact, and are rounded once.
     """
     credits, rate = F.col("credits_used_compute"), F.col("effective_rate")
-    cents = rounded_quotient(F.col("credits") * billionths(rate), BILLION**2 // 100)
+    cents = rounded_quotient(F.col("credits") * billionths(rate), _CENT)
     return (
         metering.withColumns({"hour_start": F.col("start_time"), "date": utc_date("start_time")})
         .join(prices, list(ACCOUNT_DAY))
@@ -59,6 +62,68 @@ def bill_queries(inputs: BillingInputs, config: CostingConfig, *columns: str) ->
     return stack([apportion(billed, _HOUR, "bill_cents", "slice_ms", "query_id", "cents"), idle])
 
 
+def _exact_sum(name: str) -> Column:
+    """Aggregate: the sum in billionths; null if no value is known or one is not finite."""
+    return F.when(F.max(F.abs(name)) < math.inf, F.sum(billionths(name)))
+
+
+def daily_cloud_bills(costing: Costing) -> DataFrame:
+    """The ``bill_cents`` and ``currency`` of each priced day's billable cloud services.
+
+    ``metered`` is all its cloud services, in billionths of a credit. The allowance is taken off in
+    that unit too. A day whose credits are unknown or not finite has no bill.
+    """
+    config = costing.config
+    days = costing.metering.groupBy(
+        ACCOUNT, local_date("start_time", config.time_zone).alias("date")
+    ).agg(
+        _exact_sum("credits_used_compute").alias("compute"),
+        _exact_sum("credits_used_cloud_services").alias("metered"),
+    )
+    free = F.col("compute") * billionths(F.lit(float(config.cloud_services_allowance)))
+    excess = rounded_quotient(F.col("metered") * BILLION - free, BILLION)
+    cents = rounded_quotient(F.greatest(excess, F.lit(0)) * billionths("cloud_rate"), _CENT)
+    return (
+        days.dropna(subset=["compute", "metered"])
+        .join(costing.billing_days, list(ACCOUNT_DAY))
+        .select(*ACCOUNT_DAY, F.col("metered").cast("long"), "currency", cents.alias("bill_cents"))
+        .dropna(subset="bill_cents")
+    )
+
+
+def bill_cloud_services(costing: Costing) -> DataFrame:
+    """Each billed day's ``cents`` for every query that started on it and reports cloud services.
+
+    A query weighs its reported ``nanocredits``, or billionths of a credit. What was metered but
+    reported by none has a row without a query, so nobody pays for it; a day without reports has
+    only that row. Where the queries report more than was metered, they share just the bill.
+    """
+    config, weight = costing.config, F.col("nanocredits")
+    reports = distinct_queries(
+        costing.history.where(has_ended(config)),
+        "end_time",
+        date=local_date("start_time", config.time_zone),
+        nanocredits=billionths("credits_used_cloud_services").cast("long"),
+    )
+    payers = stored(
+        lookup(reports.where(weight > 0), costing.horizons, [ACCOUNT], "inner")
+        .where(F.col("end_time") <= F.col("horizon"))
+        .select(*ACCOUNT_DAY, "query_id", weight)
+    )
+    bills = stored(daily_cloud_bills(costing))
+    reported = payers.groupBy(*ACCOUNT_DAY).agg(F.sum(weight).alias("reported"))
+    rest = F.greatest(F.col("metered") - F.zeroifnull("reported"), F.lit(0))
+    unreported = (
+        bills.join(reported, list(ACCOUNT_DAY), "left")
+        .where((rest > 0) | F.isnull("reported"))
+        .select(*ACCOUNT_DAY, rest.alias("nanocredits"))
+    )
+    lines = lookup(stack([payers, unreported]), bills.drop("metered"), ACCOUNT_DAY, "inner")
+    weighed = stored(lines.withColumn("weight", F.greatest(weight, F.lit(1))))
+    shares = apportion(weighed, ACCOUNT_DAY, "bill_cents", "weight", "query_id", "cents")
+    return shares.drop("weight")
+
+
 def cent_exact_bill(
     spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -66,6 +131,33 @@ def cent_exact_bill(
     return bill_queries(BillingInputs.read(spark, data_dir), config)
 
 
+def cent_exact_cloud_services(
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Split each day's cloud-services bill among its queries in whole cents that add up exactly."""
+    return bill_cloud_services(Costing.read(spark, data_dir, config))
+
+
+def cent_exact_query_totals(
+    spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Give each query its compute and cloud services in whole cents that add up to all bills.
+
+    A query has a row for each currency that it was billed in. Idle hours and unreported cloud
+    services stand in one row per account and currency, without a query.
+    """
+    inputs = BillingInputs.read(spark, data_dir)
+    parts = {
+        "compute_cents": bill_queries(inputs, config),
+        "cloud_services_cents": bill_cloud_services(Costing.of(inputs, config)),
+    }
+    lines = stack(part.withColumn(name, F.col("cents")) for name, part in parts.items())
+    return lines.groupBy(*QUERY_KEY, "currency").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in parts),
+        F.sum("cents").alias("query_cents"),
+    )
+
+
 def role_invoices(
     spark: SparkSession, data_dir: Folder, config: CostingConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -6,10 +6,10 @@ from fractions import Fraction
 
 import pytest
 
-from costlens import CostingConfig
+from costlens import Costing, CostingConfig
 from costlens.operators.apportion import apportion
 from costlens.operators.bounded import small_table
-from costlens.plans.cents import bill_queries
+from costlens.plans.cents import bill_cloud_services, bill_queries
 from costlens.sources.schemas import LONG, STRING, struct_of
 from tests.building import billing_inputs, clock, day, metered, price, query
 from tests.comparing import assert_rows
@@ -70,3 +70,39 @@ def test_a_bill_is_rounded_once_and_idle_hours_keep_theirs(spark):
         "bill_cents",
         "cents",
     )
+
+
+def reporting(name, at, credits):
+    return query(name, at, at, credits_used_cloud_services=credits)
+
+
+def test_a_cloud_bill_is_never_exceeded_and_unreported_use_keeps_its_part(spark):
+    days = {"01": (10, 2), "02": (0, 1), "03": (10, 0.5), "04": (0, 0), "05": (None, 1)}
+    days |= {"06": (1, math.inf), "07": (0.3, 0.035)}
+    hours = [metered(f"01-{on} 10:00", *credits) for on, credits in days.items()]
+    history = [reporting(name, "01-01 10:00", 0.5) for name in "aab"]
+    history += [reporting(name, "01-02 10:00", 5.0) for name in "edc"]
+    history += [reporting("f", "01-03 10:00", 0.5), reporting("unmetered", "01-07 12:00", 1.0)]
+    history += [reporting(str(odd), "01-01 10:00", odd) for odd in (0.0, -1.0, None, math.nan)]
+    inputs = billing_inputs(spark, history, hours, [price("01-01", "cloud services", 1)])
+    expected = [("01", "a", 25), ("01", "b", 25), ("01", None, 50), ("03", "f", 0), ("04", None, 0)]
+    expected += [("02", "c", 34), ("02", "d", 33), ("02", "e", 33), ("07", None, 1)]
+    assert_rows(
+        bill_cloud_services(Costing.of(inputs, CostingConfig(day("01-09")))),
+        [(day(f"01-{on}"), *rest) for on, *rest in expected],
+        "date",
+        "query_id",
+        "cents",
+    )
+
+
+def test_cloud_bills_follow_the_days_of_a_zone_across_a_clock_change(spark):
+    # In New York, 10 March runs from 05:00 to 04:00 UTC.
+    moments = ["03-10 04:00", "03-10 05:00", "03-11 03:00", "03-11 04:00"]
+    hours = [metered(at, 0, 1) for at in moments]
+    history = [reporting(at, at, 1.0) for at in moments]
+    inputs = billing_inputs(spark, history, hours, [price("03-01", "cloud services", 1)])
+    config = CostingConfig(day("03-13"), time_zone="America/New_York")
+    bills = [("03-09", 100), ("03-10", 200), ("03-10", 200), ("03-11", 100)]
+    found = bill_cloud_services(Costing.of(inputs, config))
+    assert_rows(found, [(day(on), bill, 100) for on, bill in bills], "date", "bill_cents", "cents")
