@@ -41,6 +41,7 @@ from costlens.sources.screening import SCREENED_HISTORY
 from costlens.sources.tables import BillingInputs, SomeAccounts, read_rate_sheet, read_table
 from costlens.streaming.billing import BillableCloudServices, CreditAlerts
 from costlens.streaming.credits import ComputeCredits
+from costlens.streaming.intake import FileIntake
 from costlens.streaming.job import read_arrivals
 from costlens.streaming.landing import HistoryLanding, load_arrivals
 from costlens.streaming.release import QueryRelease
@@ -194,9 +195,21 @@ def _stream(spark: SparkSession, config: CostingConfig, args: Arguments) -> None
     """Bring a streaming job's table up to date with the files that have arrived."""
     job_type, tables = STREAMS[args.name]
     job = job_type(spark, args.target, config)
-    arrivals = (read_arrivals(spark, table.path_in(args.data), table) for table in tables)
+    arrivals, refused = [], 0
+    for table in tables:
+        inbox = table.path_in(args.data)
+        if args.screen:
+            declared = SCREENED_HISTORY if table is HISTORY else table
+            intake = FileIntake(spark, f"{args.target}/intake/{table.name}", declared, config)
+            intake.take_in(inbox)
+            refused += intake.refused(inbox).count()
+            arrivals.append(intake.arrivals())
+        else:
+            arrivals.append(read_arrivals(spark, inbox, table))
     job.catch_up(*arrivals, compact=args.compact)
     _show(job.read())
+    if refused:
+        raise SystemExit(f"{refused} of the files were refused; the others were taken in")
 
 
 def _report_list() -> str:
@@ -283,6 +296,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "--data", "--target")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--compact", action="store_true", help="then merge the job's small files")
+    stream.add_argument("--screen", action="store_true", help="set bad files and values aside")
     return parser
 
 

@@ -72,6 +72,24 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise FileExistsError(f"{folder}/{name} was written by another job")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    files, location = _resolve(spark, folder)
+    files.mkdirs(location)
+
+
+def publish_files(spark: SparkSession, draft: str, folder: str) -> None:
+    """Move the data files that Spark wrote to ``draft`` into ``folder``, each whole or not at all.
+
+    A second call finishes what a stopped one began.
+    """
+    for name in list_names(spark, draft, "part-"):
+        files, written = _resolve(spark, f"{draft}/{name}")
+        _, location = _resolve(spark, f"{folder}/{name}")
+        if not files.exists(location) and not files.rename(written, location):
+            raise OSError(f"{draft}/{name} could not be moved to {folder}")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that this job has made, with everything in it."""
     files, location = _resolve(spark, folder)

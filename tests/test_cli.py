@@ -1,5 +1,7 @@
 """The command line, run in this process."""
 
+from pathlib import Path
+
 import pytest
 
 from costlens import CostStore
@@ -7,6 +9,7 @@ from costlens.catalog import REPORTS
 from costlens.cli import main
 from costlens.plans.enriched import COST_COLUMNS
 from costlens.sources.schemas import ACCOUNT, HISTORY
+from costlens.streaming.landing import HistoryLanding
 from tests import example
 from tests.building import frame, write
 from tests.comparing import assert_rows
@@ -82,3 +85,12 @@ def test_a_followed_table_is_summarised_and_expired_by_name(spark, data, tmp_pat
     assert_rows(spark.table("followed_daily"), [(4, 14.8), (2, 5.35)], "queries", "query_cost")
     assert_rows(spark.table("followed_expired"), [(4, 14.8)], "queries", "query_cost")
     assert_rows(spark.table("followed"), [("q5",), ("q6",)], "query_id")
+
+
+def test_a_screened_stream_goes_on_past_a_damaged_file_and_reports_it(spark, data, tmp_path):
+    # A damaged file made up for the test.
+    Path(HISTORY.path_in(data[1]), "junk.parquet").write_text("no table")
+    with pytest.raises(SystemExit, match="1 of the files"):
+        run("stream", "history_landing", *data, "--target", tmp_path / "job", "--screen")
+    landed = HistoryLanding(spark, str(tmp_path / "job"), example.CONFIG).read()
+    assert_rows(landed, list({(row["query_id"],) for row in example.QUERIES}), "query_id")
