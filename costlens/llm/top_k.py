@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.block_search import NO_ID, NO_SCORE, Hits, Shard, similar_together
@@ -128,7 +128,7 @@ class BlockMaxIndex:
         blocks: A row per block, with its ``shard``, its ``vec_ids``, their weights end to end as
             its ``forward`` index, and the ``highest`` and ``lowest`` weight of each term.
         shards: The number of shards.
-        terms: The length of the longest vector.
+        terms: The length to which all vectors are padded.
         task_rows: About so many vectors at most make a shard, or a batch of queries.
     """
 
@@ -139,17 +139,18 @@ class BlockMaxIndex:
 
     @classmethod
     def of(
-        cls, vectors: DataFrame, block_rows: int = 32, task_weights: int = 1 << 21
+        cls, vectors: DataFrame, block_rows: int = 32, task_weights: int = 1 << 21, terms: int = 1
     ) -> BlockMaxIndex:
         """Index all ``vectors``. The settings affect time and memory, never a result.
 
         Args:
             block_rows: Vectors per block. Smaller blocks prune better but have more bounds to sum.
             task_weights: About so many weights at most make a shard, or a batch of queries.
+            terms: Leave room for vectors of at least this length, for those that are added later.
         """
         size = {"count": F.count("*"), "terms": F.max(F.size("weights"))}
         vectors, found = scratch_table(_one_per_id(vectors), **size)
-        terms = found["terms"] or 1
+        terms = max(found["terms"] or 1, terms)
         task_rows = max(block_rows, task_weights // terms)
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         shards = max(math.ceil(found["count"] / task_rows), _SHARDS_PER_CORE * cores)
@@ -159,6 +160,35 @@ class BlockMaxIndex:
         )
         return cls(stored(blocks), shards, terms, task_rows)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> BlockMaxIndex:
+        """The index that :meth:`save` wrote to ``path``."""
+        blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{path}/blocks")
+        return cls(blocks, **spark.read.parquet(f"{path}/shape").first().asDict())
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. One that was not written to the end cannot be opened."""
+        self.blocks.write.parquet(f"{path}/blocks")
+        shape = {"shards": self.shards, "terms": self.terms, "task_rows": self.task_rows}
+        sizes = (F.lit(size).alias(name) for name, size in shape.items())
+        self.blocks.sparkSession.range(1).select(*sizes).write.parquet(f"{path}/shape")
+
+    def extended(self, vectors: DataFrame, block_rows: int = 32) -> BlockMaxIndex:
+        """The index with further shards for those of ``vectors`` whose ids it does not hold yet.
+
+        No block is rebuilt, and of the old ones only the ids are read.
+
+        Raises:
+            ValueError: if a new vector has more than ``terms`` weights.
+        """
+        known = self.blocks.select(F.explode("vec_ids").alias("vec_id"))
+        new = _one_per_id(vectors).join(known, "vec_id", "anti")
+        added = self.of(new, block_rows, self.task_rows * self.terms, self.terms)
+        if added.terms > self.terms:
+            raise ValueError(f"this index holds vectors of at most {self.terms} weights")
+        blocks = added.blocks.withColumn("shard", F.col("shard") + self.shards)
+        return replace(self, blocks=self.blocks.union(blocks), shards=self.shards + added.shards)
+
     def search(self, queries: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
         """Each query's ``k`` highest scores, or all if there are fewer; ties go to the smaller id.
 

@@ -49,6 +49,17 @@ def test_hits_equal_those_of_every_pair_however_the_index_is_cut(spark, block_ro
     assert_rows(index.search(vectors(spark, rows[:30]), 5), every_pair(rows, rows[:30], 5))
 
 
+def test_a_saved_index_grows_to_the_hits_of_one_built_at_once(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [(n, [rng.randint(-3, 3) for _ in range(3 + n // 100)]) for n in range(200)]
+    BlockMaxIndex.of(vectors(spark, rows[:100]), 4, terms=5).save(str(tmp_path))
+    index = BlockMaxIndex.open(spark, str(tmp_path))
+    grown = index.extended(vectors(spark, [*rows[50:], (0, [9] * 9), (None, [9]), (300, None)]))
+    assert_rows(grown.search(vectors(spark, rows[::9]), 5), every_pair(rows, rows[::9], 5))
+    with pytest.raises(ValueError, match="at most 5"):
+        index.extended(vectors(spark, [(999, [1] * 6)]))
+
+
 def test_odd_vectors_have_a_defined_result(spark):
     usable = [
         (1, [1, 2]),
