@@ -12,6 +12,7 @@ turns out too large, such as a crowd of anagrams, is dealt over several tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -21,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.arrays import bounded_slices, ranges
+from costlens.llm.expressions import unpack
 from costlens.llm.letter_tree import LetterTree
 from costlens.llm.texts import joined_bytes, whole_text
-from costlens.operators.joins import lookup
+from costlens.operators.joins import broadcast_if_small, lookup
 from costlens.session import scratch_table, stored
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TO_LOWER = str.maketrans(_CAPITALS, _CAPITALS.lower())
+_TO_UPPER = str.maketrans(_CAPITALS.lower(), _CAPITALS)
 # These bound what the tops of the trees are fitted on. They affect only the balance of the cells.
 _SAMPLE_WORDS, _SAMPLE_LENGTH = 100_000, 64
 _SEARCHES_AT_ONCE = 4096
@@ -276,3 +280,43 @@ def _with_last_roots(words: DataFrame) -> DataFrame:
         words = joined.withColumn("root", F.coalesce("further", "root")).drop("further")
         if not found["moved"]:
             return words
+
+
+def _respelt(text: str, roots: Mapping[str, str]) -> str:
+    def in_its_case(run: re.Match) -> str:
+        word = run[0]
+        root = roots.get(word.translate(_TO_LOWER))
+        if root is None:
+            return word
+        capitals = len(root) if word.isupper() else int(word[0].isupper())
+        return root[:capitals].translate(_TO_UPPER) + root[capitals:]
+
+    return re.sub(f"{_LETTER}+", in_its_case, text)
+
+
+def respell(documents: DataFrame, variants: DataFrame) -> DataFrame:
+    """The ``documents``, with all their columns, with each ``word`` of ``variants`` as its root.
+
+    Filter the variants first to choose how bold to be. Words are those of ``word_occurrences``. One
+    that is in capitals, or begins with one, stays so as far as A to Z go. Texts may have any
+    length, and one without a variant, also a null or empty one, stays as it is. Ids play no part,
+    so repeated rows fare alike. Of a word's several roots the first counts. No rows give no rows.
+    """
+
+    def rewrite(texts: pa.Array, changes: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), changes.to_pylist())
+        return pa.array([text and _respelt(text, dict(roots)) for text, roots in rows], pa.string())
+
+    roots = variants.where("word != root").groupBy("word").agg(F.min("root").alias("root"))
+    version = F.xxhash64(whole_text())
+    words = word_occurrences(documents.select(version.alias("doc_id"), "text"))
+    changes = (
+        lookup(words, broadcast_if_small(roots), ["word"], "inner")
+        .groupBy(F.col("doc_id").alias("version"))
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "root"))).alias("changes"))
+    )
+    rows = documents.select(version.alias("version"), F.struct("*").alias("row"))
+    text = F.col("row.text").cast("string")
+    affected = F.when(F.isnotnull("changes"), F.make_valid_utf8(text))
+    respelt = F.arrow_udf(rewrite, "string")(affected, "changes")
+    return unpack(lookup(rows, changes, ["version"]), text=F.coalesce(respelt, text))

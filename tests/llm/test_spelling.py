@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from costlens.llm.letter_tree import LetterTree
-from costlens.llm.spelling import Spellings, vocabulary, word_occurrences
+from costlens.llm.spelling import Spellings, respell, vocabulary, word_occurrences
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import ODD_ROWS, documents, table
 
@@ -99,3 +99,17 @@ def test_a_range_search_finds_exactly_the_counts_within_reach():
     }
     assert set(zip(*tree.leaves_near(words, 1, 1))) == expected
     assert len(expected) < 0.1 * len(words) * len(set(leaves))
+
+
+def test_texts_are_respelt_word_by_word_in_their_own_case(spark):
+    usual, long = "garden " * 30, "gardn, " * 50_000
+    rows = [(1, usual), (2, "Gardn, GARDEEN and gardn2 gardnx"), (None, "gardeen"), (2, "gardn")]
+    words = vocabulary(word_occurrences(documents(spark, rows)), min_count=2)
+    variants = Spellings(words).variants()
+    corpus = documents(spark, [*rows, rows[2], (3, long), *ODD_ROWS])
+    expected = [(1, usual), (2, "Garden, GARDEN and garden2 gardnx"), (2, "garden"), *ODD_ROWS]
+    expected += [(None, "garden"), (None, "garden"), (3, "garden, " * 50_000)]
+    respelt = respell(corpus, variants)
+    assert respelt.columns == corpus.columns
+    assert_rows(respelt, expected, "doc_id", "text")
+    assert respell(documents(spark, []), variants).isEmpty()
