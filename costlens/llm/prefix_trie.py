@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from costlens.llm.expressions import unpack
 from costlens.operators.joins import lookup, stack
 from costlens.session import scratch_table, stored
 
@@ -234,6 +235,15 @@ class PrefixTrie:
         """Each ``conv_id`` with the ``node`` where it ends, which it shares with its copies."""
         return self.parts.select(F.explode("ends").alias("conv_id"), "node")
 
+    def leaves(self) -> DataFrame:
+        """Each childless ``node`` with its smallest member, ``conv_id``, and its ``n_convs``."""
+        merged = self.parts.groupBy("node").agg(
+            F.min("first_id").alias("conv_id"),
+            F.sum("members").alias("n_convs"),
+            F.bool_and(F.size("ends") == F.col("members")).alias("is_leaf"),
+        )
+        return merged.where("is_leaf").drop("is_leaf")
+
     def end_digests(self) -> DataFrame:
         """For each ``node`` where conversations end, the SHA-256 of their ids as ``ends_sha256``.
 
@@ -251,3 +261,15 @@ class PrefixTrie:
             .select("node", F.array_join(F.col("ends").cast("array<string>"), ",").alias("listed"))
             .mapInArrow(digest, from_arrow_schema(_END_DIGESTS))
         )
+
+
+def drop_contained(turns: DataFrame) -> DataFrame:
+    """The ``turns``, with all their columns, of one conversation for each leaf of their trie.
+
+    A conversation goes if another continues it, or if it is a copy of one with a smaller id. What
+    is left has the same nodes. Turns are compared as in :meth:`PrefixTrie.of`. Rows without a
+    ``conv_id`` stay, and an empty table gives no rows.
+    """
+    kept = PrefixTrie.of(turns).leaves().select("conv_id", F.lit(True).alias("is_kept"))
+    rows = turns.select(F.col("conv_id").cast("long"), F.struct("*").alias("row"))
+    return unpack(lookup(rows, kept, ["conv_id"]).where(F.col("is_kept") | F.isnull("conv_id")))

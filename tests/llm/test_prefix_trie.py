@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.llm.prefix_trie import PrefixTrie
+from costlens.llm.prefix_trie import PrefixTrie, drop_contained
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import table
 
@@ -102,3 +102,18 @@ def test_tied_turns_fall_in_one_order_and_depth_is_not_limited(spark):
 
 def test_without_conversations_there_are_no_nodes(spark):
     assert described(PrefixTrie.of(turn_table(spark, []))).isEmpty()
+
+
+def test_only_conversations_that_no_other_holds_are_kept(spark):
+    rng, turns = random.Random(2), [("user", "hi"), ("bot", "hi"), ("bot", "")]
+    conversations = {n: rng.choices(turns, k=rng.randint(1, 5)) for n in range(150)}
+
+    def is_held(n, own):
+        holders = (m for m, other in conversations.items() if other[: len(own)] == own)
+        return any(m < n or len(conversations[m]) > len(own) for m in holders)
+
+    kept = {n: own for n, own in conversations.items() if not is_held(n, own)}
+    unnamed = [(None, 0, None, None)] * 2
+    found = drop_contained(turn_table(spark, as_rows(conversations) + unnamed))
+    assert_rows(found, [(*row, *CLASHING) for row in as_rows(kept) + unnamed])
+    assert drop_contained(turn_table(spark, [])).isEmpty()
