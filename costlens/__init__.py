@@ -8,6 +8,7 @@ from costlens.loads.incremental import load_increment
 from costlens.loads.manifest import ManifestedFolders
 from costlens.loads.mart import DailyCosts
 from costlens.loads.metering_manifest import ManifestedInputs, MeteringManifest
+from costlens.loads.readmit import readmit
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.retention import expire
 from costlens.loads.store import CostStore
@@ -43,5 +44,6 @@ __all__ = [
     "expire",
     "load_accounts",
     "load_increment",
+    "readmit",
     "upsert",
 ]

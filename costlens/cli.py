@@ -20,6 +20,7 @@ from costlens.loads.incremental import accounts_in, load_increment
 from costlens.loads.ledger import close_months, open_ledger
 from costlens.loads.manifest import ManifestedFolders
 from costlens.loads.mart import DailyCosts, appended_days
+from costlens.loads.readmit import readmit
 from costlens.loads.replay import ScheduledLoad
 from costlens.loads.restate import backfill, upsert
 from costlens.loads.retention import expire
@@ -174,6 +175,12 @@ def _backfill(spark: SparkSession, config: CostingConfig, args: Arguments) -> No
     _show(backfill(costing, _store(spark, args), args.start, args.end, _accounts(spark, args)))
 
 
+def _readmit(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
+    """Bring in the rejected queries that have been mended, and recost the days they ran on."""
+    history = read_table(spark, args.data, SCREENED_HISTORY)
+    _show(readmit(BillingInputs.read(spark, args.data, history), _store(spark, args), config))
+
+
 def _compact(spark: SparkSession, config: CostingConfig, args: Arguments) -> None:
     """Merge the stored table's small files, and list the folders that can then be deleted."""
     print(*compact(_store(spark, args), args.start, args.end, args.file_bytes), sep="\n")
@@ -281,6 +288,7 @@ def _parser() -> argparse.ArgumentParser:
     recost = command("backfill", _backfill, "--data", "--target")
     recost.add_argument("start", type=date.fromisoformat, help="first day")
     recost.add_argument("end", type=date.fromisoformat, help="day after the last")
+    mend = command("readmit", _readmit, "--data", "--target")
     tidy = command("compact", _compact, "--target")
     tidy.add_argument("--start", type=date.fromisoformat, default=date.min, help="first day")
     tidy.add_argument("--end", type=date.fromisoformat, default=date.max, help="day after the last")
@@ -288,9 +296,9 @@ def _parser() -> argparse.ArgumentParser:
     close = command("close", _close, "--data", "--target")
     for reader in (report, load, merge, recost):
         reader.add_argument("--accounts", default="ALL", help="names separated by commas, or ALL")
-    for costed in (load, merge, recost, follow):
+    for costed in (load, merge, recost, mend, follow):
         costed.add_argument("--zone", default="UTC", help="cost by the days of this time zone")
-    for writer in (load, merge, recost, follow, fold, daily, tidy, close):
+    for writer in (load, merge, recost, mend, follow, fold, daily, tidy, close):
         writer.add_argument("--view", help="keep the table readable under this catalog name")
     command("export", _export, "--target", "--output")
     stream = command("stream", _stream, "--data", "--target")

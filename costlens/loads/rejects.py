@@ -1,6 +1,7 @@
 """Setting aside the queries with an unusable value, so that their accounts still load.
 
-A rejected query takes no share of any hour. Once its source is mended, a backfill brings it in.
+A rejected query takes no share of any hour. Once its source is mended,
+:mod:`costlens.loads.readmit` brings it in.
 """
 
 from __future__ import annotations
