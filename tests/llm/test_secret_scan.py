@@ -31,7 +31,7 @@ PARTS = [
 
 def plain_spans(text, rules):
     found = [
-        (match.start(rule.group), order, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.kind == "assign" else rule.group), order, match.end(), rule.kind)
         for order, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_chars
@@ -86,6 +86,13 @@ def test_random_mixtures_and_odd_rows(spark):
     assert_rows(find_secrets(documents(spark, []), BASE_RULES), [])
 
 
+def test_an_assignment_is_spanned_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f'é Token = "{"0a" * 12}"'), (2, "password: short"), (3, f"Bearer {'x' * 20}")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, "assign:2:35,hex:11:35"), (2, 0, ""), (3, 0, "bearer:7:27")]
+    assert_rows(secret_spans(spark, str(tmp_path)), expected, "doc_id", "n_assign", "spans")
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     def listed(spans):
         return ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
