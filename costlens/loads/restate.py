@@ -2,7 +2,7 @@
 
 Late queries, late metering and new prices change costs that are already stored. The end dates in
 question are costed afresh and compared on narrow columns. Wide rows are read and written only for
-those on which something differs.
+those on which something differs, and shuffled only for the hours in which it does.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.times import ONE_DAY, days_through, instant, on_days, utc_date
+from costlens.functions.times import ONE_DAY, days_through, hour_number, instant, on_days, utc_date
 from costlens.loads.changes import InputChecksums
 from costlens.loads.incremental import marks_after, marks_to_note, require_no_load
 from costlens.loads.store import CostStore
+from costlens.operators.joins import broadcast_if_small
 from costlens.plans.costing import Costing
 from costlens.plans.enriched import COST_COLUMNS, attach_costs
 from costlens.plans.spans import DaySpans
@@ -99,13 +100,7 @@ class Restatement:
         """
         table, batch = self.store.enriched, None
         if rewritten := table.days_of(self.changed):
-            is_rewritten = on_days("end_time", rewritten)
-            costs = self.compared.where(is_rewritten & ~F.col("change").eqNullSafe("removed"))
-            rows = attach_costs(self.costing.history.where(is_rewritten), costs, "loaded_on")
-            if self.accounts is not None:
-                others = table.read(rewritten).where(~F.col(ACCOUNT).isin(list(self.accounts)))
-                rows = rows.unionByName(others)
-            batch = table.stage(rows)
+            batch = table.stage(self._rows_of(rewritten), regroup=False)
         if marks is not None:
             after = marks_after(self.store, marks, batch, rewritten) if batch else marks
             note["marks"] = marks_to_note(after)
@@ -119,6 +114,23 @@ class Restatement:
             *(F.count_if(F.col("change") == change).alias(change) for change in CHANGES)
         )
 
+    def _rows_of(self, days: Collection[date]) -> DataFrame:
+        """What these end dates are to hold, grouped for the write.
+
+        Only the hours in which a changed query of the account ended are enriched anew. The stored
+        rows of all other hours and accounts are carried over without a shuffle.
+        """
+        hour, is_on_days = hour_number("end_time").alias("end_hour"), on_days("end_time", days)
+        touched = broadcast_if_small(self.changed.select(ACCOUNT, hour).distinct())
+
+        def by_hour(rows: DataFrame, how: str) -> DataFrame:
+            return rows.select("*", hour).join(touched, touched.columns, how).drop("end_hour")
+
+        history = by_hour(self.costing.history.where(is_on_days), "semi")
+        costs = self.compared.where(is_on_days & ~F.col("change").eqNullSafe("removed"))
+        rows = attach_costs(history, by_hour(costs, "semi"), "loaded_on", by_end_date=True)
+        return rows.unionByName(by_hour(self.store.enriched.read(days), "anti"))
+
 
 def upsert(
     costing: Costing, store: CostStore, accounts: Collection[str] | None = None

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from costlens.functions.numbers import GIB
+from costlens.functions.times import utc_date
 from costlens.operators.ranking import drop_copies
+from costlens.operators.shards import Shards
 from costlens.sources.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -14,6 +16,7 @@ from costlens.sources.schemas import (
     QUERY_KEY,
     STRING,
     TIMESTAMP,
+    WORKLOAD,
     struct_of,
 )
 
@@ -68,15 +71,22 @@ ENRICHED_SCHEMA = struct_of(
 )
 
 
-def attach_costs(history: DataFrame, costs: DataFrame, *extra: str) -> DataFrame:
+def attach_costs(
+    history: DataFrame, costs: DataFrame, *extra: str, by_end_date: bool = False
+) -> DataFrame:
     """One enriched row for each query of ``history`` that has a row in ``costs``.
 
-    ``extra`` names further columns of ``costs`` to put at the end.
+    ``extra`` names further columns of ``costs`` to put at the end. With ``by_end_date`` the history
+    is counted at once, and each date comes out in as few tasks as its size allows.
     """
-    queries = drop_copies(history.drop("available_at"), QUERY_KEY)
-    added = costs.select(
-        *QUERY_KEY, *COST_COLUMNS, "execution_start_time", "ran_on_warehouse", "currency", *extra
-    )
-    return queries.join(added, list(QUERY_KEY)).selectExpr(
+    history = history.drop("available_at")
+    added = (*QUERY_KEY, *COST_COLUMNS, "execution_start_time", "ran_on_warehouse", "currency")
+    if by_end_date:
+        shards = Shards.of(history, QUERY_KEY, utc_date("end_time"))
+        costs = costs.select(*added, *extra, "end_time")
+        rows = shards.join_distinct(history, costs, alike=WORKLOAD)
+    else:
+        rows = drop_copies(history, QUERY_KEY).join(costs.select(*added, *extra), list(QUERY_KEY))
+    return rows.selectExpr(
         *(f"{CONVERSIONS.get(name, name)} AS {name}" for name in ENRICHED_SCHEMA.names), *extra
     )

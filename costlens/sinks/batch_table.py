@@ -82,6 +82,7 @@ class BatchTable:
         hidden: The columns that the view leaves out.
         date_column: What the view ``<name>_by_date`` calls a row's period. A filter on it opens
             no other period's files.
+        compression: The codec of new files. A table may hold files of several.
     """
 
     spark: SparkSession
@@ -94,6 +95,7 @@ class BatchTable:
     name: str | None = None
     hidden: Sequence[str] = ()
     date_column: str = "period"
+    compression: str = "zstd"
     commit: Commit = field(init=False)
     _own_batches: set[str] = field(init=False, default_factory=set)
 
@@ -256,7 +258,7 @@ class BatchTable:
         self._own_batches.add(batch)
         order = dict.fromkeys([*levels, *self._order()])
         writer = rows.sortWithinPartitions(*order).write.partitionBy(*levels)
-        writer.parquet(f"{self.path}/data/batch={batch}")
+        writer.parquet(f"{self.path}/data/batch={batch}", compression=self.compression)
         return batch
 
     def _periods_in(self, batch: str) -> list[str]:

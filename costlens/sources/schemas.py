@@ -14,6 +14,8 @@ ACCOUNT = "account_locator"
 QUERY_KEY = (ACCOUNT, "query_id")
 WAREHOUSE_KEY = (ACCOUNT, "warehouse_id")
 ACCOUNT_DAY = (ACCOUNT, "date")
+# History rows that agree in these columns tend to agree in most others.
+WORKLOAD = (*WAREHOUSE_KEY, "user_name", "query_type")
 
 STRING, INTEGER, LONG, DOUBLE = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 BOOLEAN, DATE, TIMESTAMP = T.BooleanType(), T.DateType(), T.TimestampType()
