@@ -107,7 +107,9 @@ class ChangeFeed:
 
         marks = read_marks(self.store)
         stamp = {"run": F.lit(table.commit.number + 1), "as_of": F.lit(config.as_of)}
-        batch = self.changes.stage(_entries(restated.changed, marks).withColumns(stamp))
+        entries = _entries(restated.changed, marks).withColumns(stamp)
+        # All entries of a run have one date, so there is nothing to regroup.
+        batch = self.changes.stage(entries, regroup=False)
         note = {"cursor": arrivals.after.to_note(), "rules": _rules(config)}
         rewritten = restated.apply({"changes": batch}, marks, **note)
         self.changes.follow(table, "changes")

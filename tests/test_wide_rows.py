@@ -59,3 +59,12 @@ def test_an_upsert_enriches_only_the_hours_that_change(inputs, store, shuffles):
     assert shuffles == [1, 1]
     assert_rows(attached.call_args.args[0], [("q4",), ("q5",)], "query_id")
     assert_rows(store.read(), example.COSTS, *COSTS)
+
+
+def test_a_feed_writes_its_entries_from_where_they_are(inputs, store, shuffles):
+    feed = costlens.ChangeFeed(store)
+    with patch.object(feed.changes, "_write", wraps=feed.changes._write) as written:
+        changes = feed.advance(inputs, example.CONFIG)
+    assert shuffles == [1]
+    assert ") Exchange" not in physical_plan(written.call_args.args[0])
+    assert_rows(changes, [(row[0], "insert") for row in example.COSTS], "query_id", "change")
