@@ -248,8 +248,8 @@ def finish_load(
         raise RuntimeError(f"{store.path} has no load to finish")
     if not store.enriched.holds(run.run_id):
         costing = new_costs(without_bad_queries(inputs, store, run.as_of), run, config)
-        rows = costing.enriched().withColumn("loaded_on", F.lit(run.as_of))
-        store.enriched.append(rows, run.run_id, regroup, run=run.to_note())
+        rows = costing.enriched(by_end_date=regroup).withColumn("loaded_on", F.lit(run.as_of))
+        store.enriched.append(rows, run.run_id, regroup=False, run=run.to_note())
     statuses = dict.fromkeys(failed, "failed")
     store.runs.append(summarise(run, store.enriched.last_batch(), statuses, config), run.run_id)
     return store.runs.last_batch()
@@ -266,7 +266,7 @@ def load_increment(
     """Append the new queries of ``accounts``, by default of all, and return the load's summary.
 
     A load that was stopped earlier is finished first. To ``regroup`` the new rows by end date
-    takes a shuffle and gives each date few files; a load of only a day or two can do without.
+    gives each date few files; a history in buckets does without, and then moves no wide row.
     """
     if unfinished_load(store):
         finish_load(inputs, store, config)

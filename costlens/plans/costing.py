@@ -190,13 +190,15 @@ class Costing:
             .select(*QUERY_KEY, *_TIMES, "compute_cost", "compute_credits")
         )
 
-    def enriched(self) -> DataFrame:
+    def enriched(self, by_end_date: bool = False) -> DataFrame:
         """One row per costed query with all the columns of the enriched table.
 
         Costs are worked out on a few narrow columns. The wide rows, statements included, are
         shuffled once, by query, which serves both to drop their copies and to meet their costs.
+        With ``by_end_date`` the same shuffle also groups them for a table that is stored by date.
         """
-        return attach_costs(self.history.where(has_ended(self.config)), self.queries())
+        ended = self.history.where(has_ended(self.config))
+        return attach_costs(ended, self.queries(), by_end_date=by_end_date)
 
 
 def compute_cost(

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from costlens.functions.times import utc_date
 from costlens.operators.bounded import collect_bounded, distinct_days, small_table
 from costlens.operators.joins import lookup
+from costlens.operators.shards import Shards
 from costlens.sinks.catalog_name import CatalogName, Part
 from costlens.sources.files import full_path, list_names, publish_text, read_text, remove_folder
 from costlens.sources.schemas import ACCOUNT, DATE, LONG, STRING, TIMESTAMP, struct_of
@@ -128,6 +129,10 @@ class BatchTable:
         """The days that ``rows`` would be stored under."""
         return distinct_days(rows, self._day())
 
+    def shards_for(self, rows: DataFrame, keys: Sequence[str]) -> Shards:
+        """Shards from which ``rows`` can be staged in few files without being regrouped."""
+        return Shards.of(rows, keys, self._period(), *map(F.col, self._levels()[1:]))
+
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The whole table, or the whole of each period that holds one of ``days``."""
         return self._scan(self._parts(days))

@@ -29,13 +29,18 @@ def read_arrivals(
     return refuse_markers(files, table)
 
 
-def append_unseen(table: BatchTable, queries: DataFrame, label: str) -> None:
-    """Append, once each, the ``queries`` that ``table`` does not hold yet.
+def possible_copies(table: BatchTable, queries: DataFrame) -> DataFrame:
+    """The rows of ``table`` among which any earlier copy of one of the ``queries`` is.
 
     Copies are identical, so an earlier one lies on the same day however long ago it arrived.
     """
     days = table.days_of(queries)
-    seen = table.read(days).where(on_days(table.dated_by, days)).select(*QUERY_KEY)
+    return table.read(days).where(on_days(table.dated_by, days))
+
+
+def append_unseen(table: BatchTable, queries: DataFrame, label: str) -> None:
+    """Append, once each, the ``queries`` that ``table`` does not hold yet."""
+    seen = possible_copies(table, queries).select(*QUERY_KEY)
     table.append(drop_copies(queries, QUERY_KEY).join(seen, list(QUERY_KEY), "left_anti"), label)
 
 

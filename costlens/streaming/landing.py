@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from costlens.config import CostingConfig
 from costlens.loads.incremental import load_increment
 from costlens.loads.store import CostStore
-from costlens.sources.schemas import HISTORY
+from costlens.sources.schemas import HISTORY, QUERY_KEY, WORKLOAD
 from costlens.sources.tables import BillingInputs, Folder
-from costlens.streaming.job import StreamJob, append_unseen
+from costlens.streaming.job import StreamJob, possible_copies
 
 
 class HistoryLanding(StreamJob):
@@ -24,7 +24,9 @@ class HistoryLanding(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        append_unseen(self.result, batch, label)
+        shards, seen = self.result.shards_for(batch, QUERY_KEY), possible_copies(self.result, batch)
+        unseen = shards.join_distinct(batch, seen, WORKLOAD, "anti")
+        self.result.append(unseen, label, regroup=False)
 
 
 def load_arrivals(

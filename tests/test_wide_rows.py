@@ -68,3 +68,13 @@ def test_a_feed_writes_its_entries_from_where_they_are(inputs, store, shuffles):
     assert shuffles == [1]
     assert ") Exchange" not in physical_plan(written.call_args.args[0])
     assert_rows(changes, [(row[0], "insert") for row in example.COSTS], "query_id", "change")
+
+
+def test_landing_a_history_and_loading_from_it(spark, inputs, store, shuffles, tmp_path):
+    landing = HistoryLanding(spark, str(tmp_path / "landed"), example.CONFIG)
+    landing.absorb(inputs.history.where("query_id < 'q4'"), "first")
+    landing.absorb(inputs.history.union(inputs.history), "second")
+    assert_rows(landing.read(), [(row["query_id"],) for row in example.QUERIES], "query_id")
+    costlens.load_increment(replace(inputs, history=landing.read()), store, example.CONFIG)
+    assert shuffles == [1, 1, 1]
+    assert_rows(store.read(), example.COSTS, *COSTS)
