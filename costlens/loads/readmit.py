@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.config import CostingConfig
+from costlens.functions.history import WAIT_COLUMNS
 from costlens.functions.times import instant
 from costlens.loads.incremental import accounts_in, read_marks, require_no_load
 from costlens.loads.rejects import rejects_of
@@ -68,7 +69,8 @@ def readmit(inputs: BillingInputs, store: CostStore, config: CostingConfig) -> D
 
     rejected = rejects_of(store).read().select(*key).distinct()
     waiting = broadcast_if_small(rejected.join(done.read(), key, "anti"))
-    mended = stored(of_accounts(loadable, accounts_in(waiting)).join(waiting, key, "semi"))
+    timed = loadable.select(*key, "start_time", "end_time", *WAIT_COLUMNS)
+    mended = stored(of_accounts(timed, accounts_in(waiting)).join(waiting, key, "semi"))
     accounts, own = accounts_in(mended), ended_spans(mended, config)
 
     costing = Costing.of(replace(inputs, history=loadable).only(accounts), config)

@@ -78,3 +78,11 @@ def test_landing_a_history_and_loading_from_it(spark, inputs, store, shuffles, t
     costlens.load_increment(replace(inputs, history=landing.read()), store, example.CONFIG)
     assert shuffles == [1, 1, 1]
     assert_rows(store.read(), example.COSTS, *COSTS)
+
+
+def test_mended_queries_are_sought_by_their_narrow_columns(spark, inputs, store, tmp_path):
+    load_without(spark, store, tmp_path / "spoilt", "q4")
+    with patch.object(readmission, "stored", wraps=readmission.stored) as stored:
+        costlens.readmit(inputs, store, example.CONFIG)
+    assert "query_text" not in stored.call_args.args[0].columns
+    assert_rows(store.read(), example.COSTS, *COSTS)
