@@ -102,9 +102,10 @@ class ManifestedFolders(HistoryFolders):
         scans = self.records.scans(files.where("is_needed"))
         if not scans:
             return files.withColumn("rows_loaded", F.lit(0).cast(LONG))
-        held = stack(self._by_file(rows, *QUERY_KEY) for rows in scans).distinct()
-        counts = held.join(loaded, list(QUERY_KEY), "semi").groupBy("uri")
-        counts = counts.agg(F.count("*").alias("rows_loaded"))
+        held = stack(self._by_file(rows, *QUERY_KEY) for rows in scans)
+        # The join brings the copies of a query together, so they go without a further shuffle.
+        used = held.join(loaded.select(*QUERY_KEY).hint("merge"), list(QUERY_KEY)).distinct()
+        counts = used.groupBy("uri").agg(F.count("*").alias("rows_loaded"))
         return files.join(counts, "uri", "left").fillna({"rows_loaded": 0})
 
     def _measure(self, scan: DataFrame) -> DataFrame:

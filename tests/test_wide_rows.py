@@ -86,3 +86,12 @@ def test_mended_queries_are_sought_by_their_narrow_columns(spark, inputs, store,
         costlens.readmit(inputs, store, example.CONFIG)
     assert "query_text" not in stored.call_args.args[0].columns
     assert_rows(store.read(), example.COSTS, *COSTS)
+
+
+def test_a_manifested_load_and_its_report(data_dir, store, shuffles, tmp_path):
+    building.write(tmp_path / "sources" / f"{ACCOUNT}=A" / "rows", HISTORY, example.QUERIES * 2)
+    report = load_new_files(str(tmp_path / "sources"), data_dir, store, example.CONFIG)
+    assert shuffles == [1]
+    dealt_by = [line for line in physical_plan(report).splitlines() if "hashpartitioning" in line]
+    assert sum("query_id" in line for line in dealt_by) == 2
+    assert_rows(report, [(16, 6)], "file_rows", "rows_loaded")
