@@ -23,6 +23,7 @@ from costlens.loads.incremental import (
 )
 from costlens.loads.store import CostStore
 from costlens.operators.bounded import collect_bounded
+from costlens.plans.allocation import has_ended
 from costlens.sources.accounts import HistorySources, listed_accounts, select_accounts
 from costlens.sources.footers import cause_of
 from costlens.sources.schemas import ACCOUNT
@@ -56,8 +57,10 @@ def _finish_sound_accounts(
         return replace(shared, history=history).only(accounts)
 
     def rehearse(accounts: Sequence[str]) -> None:
-        rows = new_costs(inputs_of(accounts), run, config).enriched()
-        rows.write.format("noop").mode("append").save()
+        # Joining the wide rows to their costs cannot fail by any value, so they are only read.
+        costing = new_costs(inputs_of(accounts), run, config)
+        for rows in (costing.history.where(has_ended(costing.config)), costing.queries()):
+            rows.drop("available_at").write.format("noop").mode("append").save()
 
     def finish() -> DataFrame:
         inputs = inputs_of(sound())

@@ -95,3 +95,15 @@ def test_a_manifested_load_and_its_report(data_dir, store, shuffles, tmp_path):
     dealt_by = [line for line in physical_plan(report).splitlines() if "hashpartitioning" in line]
     assert sum("query_id" in line for line in dealt_by) == 2
     assert_rows(report, [(16, 6)], "file_rows", "rows_loaded")
+
+
+def test_a_failing_account_is_sought_without_enriching_the_others(spark, store, tmp_path):
+    data_dir, root = example.write_tables(tmp_path / "tables", "AB"), tmp_path / "sources"
+    for name in "AB":
+        building.write(root / f"{ACCOUNT}={name}" / "rows.parquet", HISTORY, example.QUERIES)
+    sources = FaultyFolders(spark, str(root))
+    with patch.object(Costing, "enriched", autospec=True, side_effect=Costing.enriched) as enriched:
+        with patch.object(store.enriched, "stage", wraps=store.enriched.stage) as staged:
+            summary = costlens.load_accounts("ALL", sources, data_dir, store, example.CONFIG)
+    assert enriched.call_count == staged.call_count
+    assert_rows(summary, [(6, "completed"), (0, "failed")], "rows_loaded", "status")
