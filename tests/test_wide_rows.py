@@ -107,3 +107,10 @@ def test_a_failing_account_is_sought_without_enriching_the_others(spark, store,
             summary = costlens.load_accounts("ALL", sources, data_dir, store, example.CONFIG)
     assert enriched.call_count == staged.call_count
     assert_rows(summary, [(6, "completed"), (0, "failed")], "rows_loaded", "status")
+
+
+def test_a_load_into_a_named_table(spark, inputs, shuffles, tmp_path):
+    store = CostStore(spark, str(tmp_path / "costs"), "shuffled_once")
+    costlens.load_increment(inputs, store, example.CONFIG)
+    assert shuffles == [1]
+    assert_rows(spark.table("shuffled_once"), example.COSTS, *COSTS)
