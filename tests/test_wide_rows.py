@@ -114,3 +114,10 @@ def test_a_load_into_a_named_table(spark, inputs, shuffles, tmp_path):
     costlens.load_increment(inputs, store, example.CONFIG)
     assert shuffles == [1]
     assert_rows(spark.table("shuffled_once"), example.COSTS, *COSTS)
+
+
+def test_a_backfill(inputs, store, shuffles):
+    days = building.day("01-02"), building.day("01-03")
+    costlens.backfill(Costing.of(inputs, example.CONFIG), store, *days)
+    assert shuffles == [1]
+    assert_rows(store.read(), example.COSTS[4:], *COSTS)
