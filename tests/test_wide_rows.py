@@ -121,3 +121,10 @@ def test_a_backfill(inputs, store, shuffles):
     costlens.backfill(Costing.of(inputs, example.CONFIG), store, *days)
     assert shuffles == [1]
     assert_rows(store.read(), example.COSTS[4:], *COSTS)
+
+
+def test_a_single_load_leaves_nothing_to_compact(inputs, store, shuffles):
+    costlens.load_increment(inputs, store, example.CONFIG)
+    costlens.compact(store)
+    assert shuffles == [1]
+    assert len(store.read().inputFiles()) == len(store.enriched.periods()) == 2
