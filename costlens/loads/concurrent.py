@@ -72,8 +72,8 @@ class Loader:
     def write(self, inputs: BillingInputs) -> str:
         """Cost the new queries, and return the batch in which they wait, unseen by any reader."""
         costing = new_costs(inputs.only(self.run.accounts), self.run, self.config)
-        rows = costing.enriched().withColumn("loaded_on", F.lit(self.run.as_of))
-        return self.store.enriched.stage(rows)
+        rows = costing.enriched(by_end_date=True).withColumn("loaded_on", F.lit(self.run.as_of))
+        return self.store.enriched.stage(rows, regroup=False)
 
     def commit(self, batch: str) -> DataFrame:
         """Add the written ``batch``, and report each account as completed or superseded."""

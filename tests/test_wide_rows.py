@@ -128,3 +128,10 @@ def test_a_single_load_leaves_nothing_to_compact(inputs, store, shuffles):
     costlens.compact(store)
     assert shuffles == [1]
     assert len(store.read().inputFiles()) == len(store.enriched.periods()) == 2
+
+
+def test_a_loader_that_shares_its_store(inputs, store, shuffles):
+    loader = Loader("one", store, ["A"], example.CONFIG)
+    loader.commit(loader.write(inputs))
+    assert shuffles == [1]
+    assert_rows(store.read(), example.COSTS, *COSTS)
