@@ -152,6 +152,8 @@ def cent_exact_query_totals(
         "cloud_services_cents": bill_cloud_services(Costing.of(inputs, config)),
     }
     lines = stack(part.withColumn(name, F.col("cents")) for name, part in parts.items())
+    # A query's lines lie apart, so summing before the shuffle would hold all and merge hardly any.
+    lines = lines.repartition(*QUERY_KEY)
     return lines.groupBy(*QUERY_KEY, "currency").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in parts),
         F.sum("cents").alias("query_cents"),

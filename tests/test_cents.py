@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -9,10 +10,11 @@ import pytest
 from costlens import Costing, CostingConfig
 from costlens.operators.apportion import apportion
 from costlens.operators.bounded import small_table
-from costlens.plans.cents import bill_cloud_services, bill_queries
+from costlens.plans.cents import bill_cloud_services, bill_queries, cent_exact_query_totals
 from costlens.sources.schemas import LONG, STRING, struct_of
+from tests import example
 from tests.building import billing_inputs, clock, day, metered, price, query
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 SHARES = struct_of(name=STRING, amount=LONG, payer=STRING, weight=LONG)
 
@@ -106,3 +108,10 @@ def test_cloud_bills_follow_the_days_of_a_zone_across_a_clock_change(spark):
     bills = [("03-09", 100), ("03-10", 200), ("03-10", 200), ("03-11", 100)]
     found = bill_cloud_services(Costing.of(inputs, config))
     assert_rows(found, [(day(on), bill, 100) for on, bill in bills], "date", "bill_cents", "cents")
+
+
+def test_the_tasks_that_rank_the_lines_hold_no_table_of_queries(spark, tmp_path):
+    totals = cent_exact_query_totals(spark, example.write_tables(tmp_path), example.CONFIG)
+    steps = re.findall(r"(\w+) \(\d+\)", physical_plan(totals))
+    assert "HashAggregate" not in steps[steps.index("Exchange") : steps.index("Window")]
+    assert_rows(totals.where("query_id = 'q2'"), [("A", "q2", "USD", 600, 40, 640)])
