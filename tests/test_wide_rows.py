@@ -135,3 +135,11 @@ def test_a_loader_that_shares_its_store(inputs, store, shuffles):
     loader.commit(loader.write(inputs))
     assert shuffles == [1]
     assert_rows(store.read(), example.COSTS, *COSTS)
+
+
+def test_a_load_that_daily_totals_follow(spark, inputs, shuffles, tmp_path):
+    store = CostStore(spark, str(tmp_path / "costs"), "followed")
+    costlens.load_increment(inputs, store, example.CONFIG)
+    costlens.DailyCosts(spark, str(tmp_path / "daily"), "followed").refresh(appended_days(store), 1)
+    assert shuffles == [1]
+    assert_rows(spark.table("followed_daily"), [(4,), (2,)], "queries")
