@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.numbers import totals
 from costlens.operators.graphs import gather_bits, without_shortcuts
-from costlens.operators.joins import lookup, stack
+from costlens.operators.joins import merge_lookup, stack
 from costlens.operators.ordered import position, with_ordered_columns
 from costlens.session import scratch_table, stored
 
@@ -28,7 +28,7 @@ def _attach(
 ) -> DataFrame:
     """Add the struct ``name`` with the ``columns`` of the node that the column ``end`` names."""
     facts = nodes.select(*keys, F.col("node").alias(end), F.struct(*columns).alias(name))
-    return lookup(rows, facts, [*keys, end])
+    return merge_lookup(rows, facts, [*keys, end])
 
 
 def _describe(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
@@ -57,7 +57,8 @@ def _describe(nodes: DataFrame, edges: DataFrame, keys: Sequence[str], seed: int
 def _bridged(edges: DataFrame, gone: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``edges`` without the nodes that are ``gone``, whose neighbours are joined directly."""
     for end in ("source", "target"):
-        edges = lookup(edges, gone.select(*keys, F.col("node").alias(end)), [*keys, end], "anti")
+        named = gone.select(*keys, F.col("node").alias(end))
+        edges = merge_lookup(edges, named, [*keys, end], "anti")
     return stack([edges, gone.select(*edges.columns).where("source <> target")])
 
 
@@ -75,7 +76,7 @@ def _core_totals(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Dat
     """
     edges, place = edges.distinct(), F.col("place")
     kinds = _kinds(edges, keys).withColumnRenamed("source", "node")
-    nodes = lookup(nodes.select(*keys, "node", *_SUMS), kinds, [*keys, "node"])
+    nodes = merge_lookup(nodes.select(*keys, "node", *_SUMS), kinds, [*keys, "node"])
     nodes = with_ordered_columns(nodes, keys, ["kind", "node"], place=position())
     word, bit = F.floor(place / _WORD_BITS), (place % _WORD_BITS).cast("int")
     nodes = stored(nodes.withColumns({"word": word, "bit": bit}))
@@ -90,15 +91,15 @@ def _core_totals(nodes: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Dat
     members = F.collect_list(F.struct("bit", *_SUMS)).alias("members")
     is_reached = F.getbit("bits", "bit").eqNullSafe(1)
     reached = (
-        lookup(bitmaps, nodes.groupBy(*keys, "word").agg(members), [*keys, "word"])
+        merge_lookup(bitmaps, nodes.groupBy(*keys, "word").agg(members), [*keys, "word"])
         .select(*keys, "kind", "bits", F.inline("members"))
         .where(is_reached)
         .groupBy(*keys, "kind")
         .agg(*totals(*_SUMS))
     )
-    others = nodes.select(*keys, "node", "kind").join(reached, [*keys, "kind"])
+    others = nodes.select(*keys, "node", "kind").join(reached.hint("merge"), [*keys, "kind"])
     # A node on a cycle is already among those that it reaches.
-    own = lookup(nodes, bitmaps, [*keys, "kind", "word"]).where(~is_reached)
+    own = merge_lookup(nodes, bitmaps, [*keys, "kind", "word"]).where(~is_reached)
     return stack([own, others]).groupBy(*keys, "node").agg(*totals(*_SUMS))
 
 
@@ -167,7 +168,7 @@ def _cheapest_to_remove(flows: DataFrame, keys: Sequence[str], seed: int) -> Dat
         rivals = _attach(rivals, nodes, keys, end, name, "rank")
     dearer = F.when(F.col("before") > F.col("after"), F.col("source")).otherwise(F.col("target"))
     staying = rivals.select(*keys, dearer.alias("node")).distinct()
-    return nodes.join(staying, [*keys, "node"], "anti")
+    return nodes.join(staying.hint("merge"), [*keys, "node"], "anti")
 
 
 def settle_flows(flows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,14 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.operators.joins import lookup, stack
+from costlens.operators.joins import merge_lookup, stack
 from costlens.session import scratch_table, stored
 
 
 def _with_smallest_neighbour(edges: DataFrame, keys: Sequence[str], end: str) -> DataFrame:
     """Add the ``smallest`` of the lower neighbours of each edge's ``end``, null if it has none."""
     smallest = edges.groupBy(*keys, F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
-    return lookup(edges, smallest, [*keys, end])
+    return merge_lookup(edges, smallest, [*keys, end])
 
 
 def _contract(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,12 +68,13 @@ def without_shortcuts(edges: DataFrame, keys: Sequence[str], seed: int) -> tuple
     degrees = edges.groupBy(*keys, source.alias("target")).agg(F.count("*").alias("onward"))
     downhill = edges.where(F.xxhash64(F.lit(seed), source) > F.xxhash64(F.lit(seed), target))
     ways_round = (
-        lookup(downhill, degrees, [*keys, "target"], "inner")
+        merge_lookup(downhill, degrees, [*keys, "target"], "inner")
         .groupBy(*keys, source)
         .agg(F.max(F.struct("onward", target))["target"].alias("via"))
     )
     onward = edges.withColumnRenamed("source", "via").withColumn("is_shortcut", F.lit(True))
-    tried = lookup(lookup(edges, ways_round, [*keys, "source"]), onward, [*keys, "via", "target"])
+    tried = merge_lookup(edges, ways_round, [*keys, "source"])
+    tried = merge_lookup(tried, onward, [*keys, "via", "target"])
     tried, found = scratch_table(tried, shortcuts=F.count("is_shortcut"))
     return tried.where(F.isnull("is_shortcut")).select(*edges.columns), found["shortcuts"]
 
@@ -101,7 +102,7 @@ def gather_bits(marks: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Data
         longer = F.col("jump").withField("hops", F.col("jump.hops") + F.col("hops"))
         taken = (
             stack([edges, jumps])
-            .join(gathered.withColumnRenamed("node", "target"), [*keys, "target"])
+            .join(gathered.withColumnRenamed("node", "target").hint("merge"), [*keys, "target"])
             .select(*keys, F.col("source").alias("node"), "word", "bits", longer.alias("jump"))
         )
         before, (gathered, bits) = bits, settled(stack([gathered, taken]))

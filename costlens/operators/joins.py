@@ -37,6 +37,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def merge_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` that never broadcasts, for loops over tables that grow with the data.
+
+    Each broadcast passes through Spark's driver, and over many rounds even small ones add up.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """The same ``rows``, for a plan that reads them twice, such as a join to their own totals.
 

@@ -58,7 +58,8 @@ def table_build_costs(queries: DataFrame) -> DataFrame:
     tables = _own_credits(builds)
     edges = builds.select(*_TABLE, F.explode("inputs")).toDF(ACCOUNT, "source", "target")
     reached = reach_totals(tables.toDF(ACCOUNT, "node", "weight"), edges, [ACCOUNT])
-    return tables.join(reached.withColumnRenamed("node", "table_name"), _TABLE).select(
+    reached = reached.withColumnRenamed("node", "table_name")
+    return tables.join(reached.hint("merge"), _TABLE).select(
         *tables.columns,
         (F.col("nodes") - 1).alias("upstream_tables"),
         F.col("weight").alias("total_credits"),

@@ -303,3 +303,21 @@ def test_collecting_too_much_fails_instead_of_cutting_short(spark):
     assert len(collect_bounded(spark.range(5), 5)) == 5
     with pytest.raises(ValueError, match="at most 4 rows"):
         collect_bounded(spark.range(5), 4)
+
+
+def test_no_round_over_a_graph_broadcasts_its_nodes_or_edges(spark, monkeypatch):
+    writer = type(spark.range(0).write)
+    plans, write = [], writer.parquet
+
+    def noted(self, path):
+        plans.append(physical_plan(self._df))
+        write(self, path)
+
+    monkeypatch.setattr(writer, "parquet", noted)
+    pairs = [(0, 1), (0, 2), (1, 3), (2, 3), (3, 4), (4, 5)]
+    edges = numbers(spark, "key source target", [(0, *pair) for pair in pairs])
+    weights = numbers(spark, "key node weight", [(0, node, 1) for node in range(6)])
+    reached = flows.reach_totals(weights, edges, ["key"], spare_nodes=3)
+    assert_rows(reached, list(enumerate([6, 4, 4, 3, 2, 1])), "node", "nodes")
+    # Numbering the nodes broadcasts two rows for each task at most.
+    assert sum(plan.count(") BroadcastExchange") for plan in plans) == 1
