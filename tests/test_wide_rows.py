@@ -143,3 +143,11 @@ def test_a_load_that_daily_totals_follow(spark, inputs, shuffles, tmp_path):
     costlens.DailyCosts(spark, str(tmp_path / "daily"), "followed").refresh(appended_days(store), 1)
     assert shuffles == [1]
     assert_rows(spark.table("followed_daily"), [(4,), (2,)], "queries")
+
+
+def test_a_resumed_load(spark, inputs, store, shuffles):
+    start_load(store, ["A"], example.CONFIG.as_of)
+    reopened = CostStore(spark, store.path)
+    finish_load(inputs, reopened, example.CONFIG)
+    assert shuffles == [1]
+    assert_rows(reopened.read(), example.COSTS, *COSTS)
