@@ -151,3 +151,9 @@ def test_a_resumed_load(spark, inputs, store, shuffles):
     finish_load(inputs, reopened, example.CONFIG)
     assert shuffles == [1]
     assert_rows(reopened.read(), example.COSTS, *COSTS)
+
+
+def test_a_load_that_rejects_a_query(spark, store, shuffles, tmp_path):
+    load_without(spark, store, tmp_path / "spoilt", "q3")
+    assert shuffles == [1]
+    assert_rows(store.read(), [row for row in example.COSTS if row[0] != "q3"], *COSTS)
