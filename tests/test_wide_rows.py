@@ -157,3 +157,11 @@ def test_a_load_that_rejects_a_query(spark, store, shuffles, tmp_path):
     load_without(spark, store, tmp_path / "spoilt", "q3")
     assert shuffles == [1]
     assert_rows(store.read(), [row for row in example.COSTS if row[0] != "q3"], *COSTS)
+
+
+def test_a_load_of_all_listed_accounts(spark, data_dir, store, shuffles, tmp_path):
+    building.write(tmp_path / "sources" / f"{ACCOUNT}=A" / "rows", HISTORY, example.QUERIES)
+    sources = costlens.HistoryFolders(spark, str(tmp_path / "sources"))
+    costlens.load_accounts("ALL", sources, data_dir, store, example.CONFIG)
+    assert shuffles == [1]
+    assert_rows(store.read(), example.COSTS, *COSTS)
