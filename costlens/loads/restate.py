@@ -24,7 +24,7 @@ from costlens.loads.incremental import marks_after, marks_to_note, require_no_lo
 from costlens.loads.store import CostStore
 from costlens.operators.joins import broadcast_if_small
 from costlens.plans.costing import Costing
-from costlens.plans.enriched import COST_COLUMNS, attach_costs
+from costlens.plans.enriched import COST_COLUMNS, attach_costs, end_date_shards
 from costlens.plans.spans import DaySpans
 from costlens.session import checkpoint
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY
@@ -128,7 +128,8 @@ class Restatement:
 
         history = by_hour(self.costing.history.where(is_on_days), "semi")
         costs = self.compared.where(is_on_days & ~F.col("change").eqNullSafe("removed"))
-        rows = attach_costs(history, by_hour(costs, "semi"), "loaded_on", by_end_date=True)
+        shards = end_date_shards(history)
+        rows = attach_costs(history, by_hour(costs, "semi"), "loaded_on", shards=shards)
         return rows.unionByName(by_hour(self.store.enriched.read(days), "anti"))
 
 

@@ -25,15 +25,23 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if size.get["rows"] <= max_rows else stored
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    within: Sequence[str] = (),
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null keys match each other.
 
     Null-safe keys also shape the plan. They never line up with the partitioning of the aggregate
     that made ``table``, so both sides get a fresh shuffle, which is the only kind that adaptive
-    execution splits when a key is hot.
+    execution splits when a key is hot. Sides that are already partitioned by the columns ``within``
+    must be equal in those too, and stay where they are.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    renamed = {key: f"_lookup_{key}" for key in (*keys, *within)}
+    matches = [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys]
+    matches += [F.col(name) == F.col(renamed[name]) for name in within]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -47,13 +55,15 @@ def merge_lookup(
     return lookup(rows, table.hint("merge"), keys, how)
 
 
-def shared(rows: DataFrame) -> DataFrame:
+def shared(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """The same ``rows``, for a plan that reads them twice, such as a join to their own totals.
 
     Spark runs a shuffle once only if both its uses are identical, and a filter pushed into one of
-    them makes it scan and shuffle everything again. No filter is pushed through a generator.
+    them makes it scan and shuffle everything again. No filter is pushed through a generator. The
+    columns that the rows are ``partitioned_by`` pass it by, so that Spark still knows they are.
     """
-    return rows.selectExpr("inline(array(struct(*)))")
+    others = f"* EXCEPT ({', '.join(partitioned_by)})" if partitioned_by else "*"
+    return rows.selectExpr(f"inline(array(struct({others})))", *partitioned_by)
 
 
 def with_share(rows: DataFrame, name: str, amount: str, keys: Sequence[str]) -> DataFrame:

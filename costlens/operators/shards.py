@@ -21,6 +21,8 @@ from costlens.operators.ranking import drop_copies
 # About 200 MB of enriched rows in a task's memory.
 SHARD_ROWS = 200_000
 _CELLS = 64
+# The column that names the shard of a row that has been dealt.
+SHARD = "_shard"
 
 
 def _likeness(columns: Sequence[str]) -> Column:
@@ -73,6 +75,15 @@ class Shards:
         # Spark would shuffle a single partition anew before it joined it.
         return cls(keys, named, small_table(spark, places, schema), max(count, 2), has_hot_key)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct narrow ``rows``, dealt to their shards, each with its ``SHARD``."""
+        return self._dealt(self._placed(rows.distinct() if self.has_hot_key else rows)).distinct()
+
+    def lookup(self, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join dealt ``rows``, unmoved, to a ``table`` that has one row per key and ``SHARD``."""
+        table = self._dealt(table.where(F.isnotnull(SHARD)))
+        return lookup(rows, table.hint("merge"), keys, within=[SHARD])
+
     def join_distinct(
         self, rows: DataFrame, other: DataFrame, alike: Sequence[str], how: str = "inner"
     ) -> DataFrame:
@@ -80,16 +91,23 @@ class Shards:
 
         Both sides need the columns of the groups, and of those that both have, the result takes
         that of ``rows``. They travel sorted by the columns ``alike``, which compresses better.
+        An ``other`` side that has been dealt already stays where it is.
         """
-        on = [*self.keys, "_shard"]
+        on = [*self.keys, SHARD]
         if self.has_hot_key:
             rows = drop_copies(rows, self.keys)
-        rows = self._placed(rows).sortWithinPartitions(_likeness(alike))
-        other = self._placed(other).drop(*(set(rows.columns) - set(on)))
-        rows, other = (side.repartitionById(self.count, "_shard") for side in (rows, other))
-        return drop_copies(rows, on).join(other.hint("merge"), on, how).drop("_shard")
+        rows = self._dealt(self._placed(rows).sortWithinPartitions(_likeness(alike)))
+        repeated = set(rows.columns) - set(on)
+        if SHARD in other.columns:
+            other = other.drop(*repeated)
+        else:
+            other = self._dealt(self._placed(other).drop(*repeated))
+        return drop_copies(rows, on).join(other.hint("merge"), on, how).drop(SHARD)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.count, SHARD)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         placed = lookup(rows.withColumns(self.groups), F.broadcast(self.places), list(self.groups))
         shard = F.zeroifnull(F.col("_first") + F.pmod(F.xxhash64(*self.keys), "_width"))
-        return placed.withColumn("_shard", shard.cast("int")).drop(*self.places.columns)
+        return placed.withColumn(SHARD, shard.cast("int")).drop(*self.places.columns)

@@ -16,9 +16,10 @@ from costlens.functions.times import HOUR_MS, add_micros, hour_number, hour_star
 from costlens.operators.intervals import cut_into_hours, overlap_ms
 from costlens.operators.joins import lookup, shared, stack
 from costlens.operators.series import steps_between
+from costlens.operators.shards import SHARD, Shards
 from costlens.plans.metering import metered_hours, metering_horizons, shareable_credits
 from costlens.sources.schemas import ACCOUNT, QUERY_KEY, WAREHOUSE_KEY
-from costlens.sources.tables import Folder, distinct_queries, read_history, read_metering
+from costlens.sources.tables import Folder, query_columns, read_history, read_metering
 
 WAREHOUSE_HOUR = (*WAREHOUSE_KEY, "hour")
 # A span is the queries of one warehouse that cover the same clock hours.
@@ -40,9 +41,14 @@ def has_ended(config: CostingConfig) -> Column:
     return is_finished() & (F.col("end_time") < cut_off(config))
 
 
-def timed_queries(history: DataFrame, *columns: str, **derived: Column) -> DataFrame:
-    """One row per query, saying where and when it ran, with ``columns`` and ``derived`` ones."""
-    queries = distinct_queries(
+def timed_queries(
+    history: DataFrame, *columns: str, shards: Shards | None = None, **derived: Column
+) -> DataFrame:
+    """One row per query, saying where and when it ran, with ``columns`` and ``derived`` ones.
+
+    Given ``shards``, the shuffle that merges copies also deals the queries to them.
+    """
+    rows = query_columns(
         history,
         "warehouse_id",
         "start_time",
@@ -52,7 +58,7 @@ def timed_queries(history: DataFrame, *columns: str, **derived: Column) -> DataF
         ran_on_warehouse=ran_on_warehouse(),
         **derived,
     )
-    return shared(queries)
+    return shared(shards.distinct(rows), SHARD) if shards else shared(rows.distinct())
 
 
 def with_hold_reason(queries: DataFrame, horizons: DataFrame, config: CostingConfig) -> DataFrame:
@@ -102,7 +108,7 @@ def _by_part_of_span(head: Column, inner: Column, tail: Column) -> Column:
     )
 
 
-def _span_rates(queries: DataFrame, metering: DataFrame) -> DataFrame:
+def _span_rates(queries: DataFrame, metering: DataFrame, span: tuple[str, ...]) -> DataFrame:
     """Credits per millisecond in each span's first hour, its inner hours together, and its last."""
     # A metering row enters as a one-hour span without run time, so one shuffle serves both tables.
     billed = shareable_credits(metering).select(
@@ -113,12 +119,10 @@ def _span_rates(queries: DataFrame, metering: DataFrame) -> DataFrame:
         "hour_credits",
         F.lit(True).alias("is_metered"),
     )
-    used = queries.where(F.col("charged_warehouse").isNotNull()).select(
-        *_SPAN, "head_ms", "tail_ms"
-    )
+    used = queries.where(F.col("charged_warehouse").isNotNull()).select(*span, "head_ms", "tail_ms")
     span_hours = (
         stack([used, billed])
-        .groupBy(*_SPAN)
+        .groupBy(*span)
         .agg(
             F.sum("head_ms").alias("head_ms"),
             (F.count("head_ms") * HOUR_MS).alias("inner_ms"),
@@ -133,7 +137,7 @@ def _span_rates(queries: DataFrame, metering: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy(ACCOUNT, "charged_warehouse", "hour")
     run_ms = _by_part_of_span(F.col("head_ms"), F.col("inner_ms"), F.col("tail_ms"))
     rated = span_hours.select(
-        *_SPAN,
+        *span,
         _by_part_of_span(F.lit("head"), F.lit("inner"), F.lit("tail")).alias("part"),
         F.sum("hour_credits").over(same_hour).alias("hour_credits"),
         F.sum(run_ms).over(same_hour).alias("hour_total_ms"),
@@ -142,7 +146,7 @@ def _span_rates(queries: DataFrame, metering: DataFrame) -> DataFrame:
 
     # Multiplying by 0 or 1 makes all three rates null exactly when no hour has known credits.
     rate = divide_or_zero(F.col("hour_credits"), F.col("hour_total_ms"))
-    return rated.groupBy(*_SPAN).agg(
+    return rated.groupBy(*span).agg(
         F.count("*").alias("metered_hours"),
         *(
             F.sum(rate * (F.col("part") == part).cast("int")).alias(f"{part}_rate")
@@ -151,12 +155,15 @@ def _span_rates(queries: DataFrame, metering: DataFrame) -> DataFrame:
     )
 
 
-def with_compute_credits(queries: DataFrame, metering: DataFrame) -> DataFrame:
+def with_compute_credits(
+    queries: DataFrame, metering: DataFrame, shards: Shards | None = None
+) -> DataFrame:
     """Add ``compute_credits`` and ``metered_hours`` to the result of :func:`with_charged_hours`.
 
     Both are null for a query without a metered hour. Queries of one span differ only in how much
     of its first and last hour they use, so the hours are worked out per span. The queries are never
     exploded or regrouped: they take one join, and any other column simply stays on the row.
+    Queries that have been dealt to ``shards`` do not move at all: their spans' rates come to them.
     """
     spanned = queries.withColumns(
         {
@@ -170,10 +177,12 @@ def with_compute_credits(queries: DataFrame, metering: DataFrame) -> DataFrame:
         + HOUR_MS * F.col("inner_rate")
         + F.col("tail_ms") * F.col("tail_rate")
     )
-    return (
-        lookup(spanned, _span_rates(spanned, metering), _SPAN)
-        .withColumn("compute_credits", credits)
-        .drop("charged_warehouse", "head_ms", "tail_ms", "head_rate", "inner_rate", "tail_rate")
+    if shards:
+        rated = shards.lookup(spanned, _span_rates(spanned, metering, (*_SPAN, SHARD)), _SPAN)
+    else:
+        rated = lookup(spanned, _span_rates(spanned, metering, _SPAN), _SPAN)
+    return rated.withColumn("compute_credits", credits).drop(
+        "charged_warehouse", "head_ms", "tail_ms", "head_rate", "inner_rate", "tail_rate"
     )
 
 

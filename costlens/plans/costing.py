@@ -13,7 +13,8 @@ from costlens.config import DEFAULT_CONFIG, CostingConfig
 from costlens.functions.history import first_instant, ran_on_warehouse
 from costlens.functions.numbers import divide_or_zero
 from costlens.functions.times import instant, local_date, on_days, overlapping_days
-from costlens.operators.joins import broadcast_if_small, lookup
+from costlens.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, lookup
+from costlens.operators.shards import SHARD, Shards
 from costlens.plans.allocation import (
     has_ended,
     query_slices,
@@ -21,7 +22,7 @@ from costlens.plans.allocation import (
     with_charged_hours,
     with_compute_credits,
 )
-from costlens.plans.enriched import CONVERSIONS, COST_COLUMNS, attach_costs
+from costlens.plans.enriched import CONVERSIONS, COST_COLUMNS, attach_costs, end_date_shards
 from costlens.plans.metering import billing_days, daily_credits
 from costlens.plans.prices import price_list
 from costlens.plans.spans import DaySpans
@@ -87,12 +88,15 @@ class Costing:
     A query pays for its share of every metered warehouse-hour it ran in, and for its share of the
     billable cloud services of the day it started on, all at that day's prices. Hours are shared
     among the queries of ``history`` alone. Make one with :meth:`of` or :meth:`read`.
+
+    With ``shards``, the queries are dealt to those once and are costed where they then lie.
     """
 
     history: DataFrame
     metering: DataFrame
     billing_days: DataFrame
     config: CostingConfig
+    shards: Shards | None = None
 
     @classmethod
     def of(cls, inputs: BillingInputs, config: CostingConfig) -> Costing:
@@ -167,18 +171,21 @@ class Costing:
         """
         derived |= {name: F.expr(CONVERSIONS[name]) for name in columns if name in CONVERSIONS}
         plain = (name for name in columns if name not in {*CONVERSIONS, *COSTED_COLUMNS})
-        queries = timed_queries(self.history, "credits_used_cloud_services", *plain, **derived)
+        queries = timed_queries(
+            self.history, "credits_used_cloud_services", *plain, shards=self.shards, **derived
+        )
         charged = with_charged_hours(queries, self.horizons, self.config)
-        billed = self.with_billing_day(with_compute_credits(charged, self.metering))
+        billed = self.with_billing_day(with_compute_credits(charged, self.metering, self.shards))
         return billed.withColumns({"uncosted_reason": _uncosted_reason(), **_costs()})
 
     def queries(self, *columns: str, **derived: Column) -> DataFrame:
         """One row per costed query, with further columns as in :meth:`assess`."""
+        dealt_by = [SHARD] if self.shards else []
         return (
             self.among(has_ended(self.config))
             .assess(*columns, **derived)
             .where(F.col("uncosted_reason").isNull())
-            .select(*dict.fromkeys((*COSTED_COLUMNS, *columns, *derived)))
+            .select(*dict.fromkeys((*COSTED_COLUMNS, *columns, *derived)), *dealt_by)
         )
 
     def compute(self) -> DataFrame:
@@ -196,9 +203,14 @@ class Costing:
         Costs are worked out on a few narrow columns. The wide rows, statements included, are
         shuffled once, by query, which serves both to drop their copies and to meet their costs.
         With ``by_end_date`` the same shuffle also groups them for a table that is stored by date.
+        The narrow rows are then dealt in the same way, so that they too move only once.
         """
         ended = self.history.where(has_ended(self.config))
-        return attach_costs(ended, self.queries(), by_end_date=by_end_date)
+        shards, costing = end_date_shards(ended) if by_end_date else None, self
+        # Joining more days than can be broadcast would take the queries out of their shards.
+        if shards and self.billing_days.count() <= MAX_BROADCAST_ROWS:
+            costing = replace(self, shards=shards)
+        return attach_costs(ended, costing.queries(), shards=shards)
 
 
 def compute_cost(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from costlens.functions.numbers import GIB
 from costlens.functions.times import utc_date
 from costlens.operators.ranking import drop_copies
-from costlens.operators.shards import Shards
+from costlens.operators.shards import SHARD, Shards
 from costlens.sources.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -71,19 +71,23 @@ ENRICHED_SCHEMA = struct_of(
 )
 
 
+def end_date_shards(history: DataFrame) -> Shards:
+    """Count ``history`` now, for shards that hold each end date in as few tasks as it fits."""
+    return Shards.of(history, QUERY_KEY, utc_date("end_time"))
+
+
 def attach_costs(
-    history: DataFrame, costs: DataFrame, *extra: str, by_end_date: bool = False
+    history: DataFrame, costs: DataFrame, *extra: str, shards: Shards | None = None
 ) -> DataFrame:
     """One enriched row for each query of ``history`` that has a row in ``costs``.
 
-    ``extra`` names further columns of ``costs`` to put at the end. With ``by_end_date`` the history
-    is counted at once, and each date comes out in as few tasks as its size allows.
+    ``extra`` names further columns of ``costs`` to put at the end. Given the ``shards`` of
+    :func:`end_date_shards`, the rows come out in those, and ``costs`` may lie in them already.
     """
     history = history.drop("available_at")
     added = (*QUERY_KEY, *COST_COLUMNS, "execution_start_time", "ran_on_warehouse", "currency")
-    if by_end_date:
-        shards = Shards.of(history, QUERY_KEY, utc_date("end_time"))
-        costs = costs.select(*added, *extra, "end_time")
+    if shards:
+        costs = costs.select(*added, *extra, SHARD if SHARD in costs.columns else "end_time")
         rows = shards.join_distinct(history, costs, alike=WORKLOAD)
     else:
         rows = drop_copies(history, QUERY_KEY).join(costs.select(*added, *extra), list(QUERY_KEY))

@@ -98,14 +98,19 @@ def read_catalog(spark: SparkSession, data_dir: Folder) -> DataFrame:
     return read_table(spark, data_dir, CATALOG)
 
 
+def query_columns(history: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """Every row of ``history`` with only its key, ``columns`` and ``derived`` columns."""
+    named = (column.alias(name) for name, column in derived.items())
+    return history.select(*dict.fromkeys((*QUERY_KEY, *columns)), *named)
+
+
 def distinct_queries(history: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """One row per query with its key, ``columns`` and ``derived`` columns.
 
     Rows with the same key are copies, so they are also equal in any selection of columns. Copies
     are merged before the shuffle, and only the selected columns are moved.
     """
-    named = (column.alias(name) for name, column in derived.items())
-    return history.select(*dict.fromkeys((*QUERY_KEY, *columns)), *named).distinct()
+    return query_columns(history, *columns, **derived).distinct()
 
 
 @dataclass(frozen=True)
