@@ -29,6 +29,7 @@ from costlens.operators.bounded import collect_bounded, distinct_days, small_tab
 from costlens.operators.joins import lookup
 from costlens.operators.shards import Shards
 from costlens.sinks.catalog_name import CatalogName, Part
+from costlens.sinks.parquet import append_parquet
 from costlens.sources.files import full_path, list_names, publish_text, read_text, remove_folder
 from costlens.sources.schemas import ACCOUNT, DATE, LONG, STRING, TIMESTAMP, struct_of
 
@@ -261,9 +262,9 @@ class BatchTable:
     def _write(self, rows: DataFrame) -> str:
         batch, levels = uuid.uuid4().hex, self._levels()
         self._own_batches.add(batch)
-        order = dict.fromkeys([*levels, *self._order()])
-        writer = rows.sortWithinPartitions(*order).write.partitionBy(*levels)
-        writer.parquet(f"{self.path}/data/batch={batch}", compression=self.compression)
+        order, path = dict.fromkeys([*levels, *self._order()]), f"{self.path}/data/batch={batch}"
+        rows = rows.sortWithinPartitions(*order)
+        append_parquet(rows, path, *levels, compression=self.compression)
         return batch
 
     def _periods_in(self, batch: str) -> list[str]:
