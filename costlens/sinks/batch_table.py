@@ -18,9 +18,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
+from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +36,10 @@ from costlens.sources.files import full_path, list_names, publish_text, read_tex
 from costlens.sources.schemas import ACCOUNT, DATE, LONG, STRING, TIMESTAMP, struct_of
 
 FILE_BYTES = 128 << 20
+# The sizes, in full files, of the periods that are merged without a shuffle. A smaller one is not
+# worth a scan of its own, and the files of a larger one would be opened by too many tasks.
+_LEAST_MERGED, _MOST_MERGED = 1 / 32, 8
+_SCANS_PER_JOB = 64
 
 _FOLDER_COLUMNS = struct_of(batch=STRING, period=DATE)
 _FILE_COLUMNS = struct_of(file_path=STRING, file_size=LONG)
@@ -71,6 +77,13 @@ def _file_name(number: int) -> str:
     return f"commit-{number:010d}.json"
 
 
+def _accounts_between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """The rows from one account up to another. None is no bound, and a null account comes first."""
+    if start is not None:
+        rows = rows.where(F.col(ACCOUNT) >= start)
+    return rows if end is None else rows.where(F.isnull(ACCOUNT) | (F.col(ACCOUNT) < end))
+
+
 @dataclass
 class BatchTable:
     """A table stored by day or month. A ``path`` that does not exist yet is an empty table.
@@ -221,20 +234,21 @@ class BatchTable:
         """Rewrite the periods of ``days`` that have at least twice the files ``file_bytes`` asks.
 
         A period that needs several files is cut into ranges of the table's order, so that each
-        account stays together.
+        account stays together. As a rule, each new file's task reads its accounts straight from the
+        old files. Only tiny and huge periods are shuffled, and those that one account dominates.
         """
         files = self._scan(self._parts(days), _FILE_COLUMNS).withColumn("period", self._period())
-        wanted = F.ceil(F.sum("file_size") / file_bytes).alias("wanted")
+        size = F.sum("file_size") / file_bytes
         periods = files.select("period", *_FILE_COLUMNS.names).distinct().groupBy("period")
-        crowded = periods.agg(wanted, F.count("*").alias("found")).where("found >= 2 * wanted")
-        if plan := collect_bounded(crowded):
-            days = [row["period"] for row in plan]
-            rows = self.read(days).withColumn("period", self._period())
-            rows = rows.join(F.broadcast(small_table(self.spark, plan, crowded.schema)), "period")
-            cuts = (F.when(F.col("wanted") > 1, F.col(name)) for name in self._order())
-            tasks = sum(row["wanted"] for row in plan)
-            dealt = rows.repartitionByRange(tasks, *self._levels(), *cuts)
-            self.adopt(self._write(dealt.drop("wanted", "found")), self.commit.label, days, **note)
+        sizes = periods.agg(size, F.ceil(size).alias("wanted"), F.count("*").alias("found"))
+        if plan := collect_bounded(sizes.where("found >= 2 * wanted")):
+            wanted = {row["period"]: row["wanted"] for row in plan}
+            fitting = (day for day, size, *_ in plan if _LEAST_MERGED <= size <= _MOST_MERGED)
+            cuts = self._cuts_between_accounts({day: wanted[day] for day in fitting})
+            parts = self._merged(cuts)
+            if others := {day: wanted[day] for day in wanted.keys() - cuts.keys()}:
+                parts.append(self._dealt_by_range(others))
+            self.adopt(self._write(*parts), self.commit.label, wanted, **note)
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned rows, which can go while no job uses the table."""
@@ -259,12 +273,60 @@ class BatchTable:
     def _read_commit(self, name: str) -> Commit:
         return Commit(**json.loads(read_text(self.spark, f"{self.path}/commits/{name}")))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _with_wanted(self, wanted: Mapping[date, int]) -> DataFrame:
+        files = small_table(self.spark, wanted.items(), struct_of(period=DATE, wanted=LONG))
+        rows = self.read(wanted).withColumn("period", self._period())
+        return rows.join(F.broadcast(files), "period")
+
+    def _cuts_between_accounts(self, wanted: Mapping[date, int]) -> dict[date, list[str]]:
+        """For each period, the accounts that begin its ``wanted`` files after the first.
+
+        A period is left out if an account takes over half a file, as its files could be uneven.
+        """
+        cuts = {day: [] for day, files in wanted.items() if files == 1}
+        large = {day: files for day, files in wanted.items() if files > 1}
+        if not large or self._order()[0] != ACCOUNT:
+            return cuts
+        period = Window.partitionBy("period")
+        share = F.col("count") * F.col("wanted") / F.sum("count").over(period)
+        middle = F.sum("share").over(period.orderBy(ACCOUNT)) - F.col("share") / 2
+        periods = (
+            self._with_wanted(large)
+            .groupBy("period", "wanted", ACCOUNT)
+            .count()
+            .withColumn("share", share)
+            .withColumn("file", F.floor(middle))
+            .groupBy("period", "file")
+            .agg(F.min(ACCOUNT).alias("cut"), F.max("share").alias("share"))
+            .groupBy("period")
+            .agg(F.sort_array(F.collect_list(F.expr("if(file > 0, cut, NULL)"))), F.max("share"))
+        )
+        return cuts | {day: names for day, names, most in collect_bounded(periods) if most <= 0.5}
+
+    def _merged(self, cuts: Mapping[date, Sequence[str]]) -> list[DataFrame]:
+        """One partition for each range between a period's ``cuts``, in plans of bounded size."""
+        files = [
+            _accounts_between(self.read([day]), *bounds).coalesce(1)
+            for day in sorted(cuts)
+            for bounds in pairwise([None, *cuts[day], None])
+        ]
+        step = max(_SCANS_PER_JOB, self.spark.sparkContext.defaultParallelism)
+        jobs = (files[start : start + step] for start in range(0, len(files), step))
+        unions = (reduce(lambda rows, more: rows.union(more), scans) for scans in jobs)
+        return [rows.withColumn("period", self._period()) for rows in unions]
+
+    def _dealt_by_range(self, wanted: Mapping[date, int]) -> DataFrame:
+        cuts = (F.when(F.col("wanted") > 1, F.col(name)) for name in self._order())
+        rows, tasks = self._with_wanted(wanted), sum(wanted.values())
+        return rows.repartitionByRange(tasks, *self._levels(), *cuts).drop("wanted")
+
+    def _write(self, *parts: DataFrame) -> str:
         batch, levels = uuid.uuid4().hex, self._levels()
         self._own_batches.add(batch)
         order, path = dict.fromkeys([*levels, *self._order()]), f"{self.path}/data/batch={batch}"
-        rows = rows.sortWithinPartitions(*order)
-        append_parquet(rows, path, *levels, compression=self.compression)
+        for part in parts:
+            rows = part.sortWithinPartitions(*order)
+            append_parquet(rows, path, *levels, compression=self.compression)
         return batch
 
     def _periods_in(self, batch: str) -> list[str]:

@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, so Spark had better not generate one for a wide row.
     "spark.sql.codegen.hugeMethodLimit": 8000,
+    # The parts of a union keep their own tasks, and those that are alike share their code.
+    "spark.sql.unionOutputPartitioning": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _lock = Lock()

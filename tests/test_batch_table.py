@@ -1,6 +1,7 @@
 """Tables that change one whole batch at a time."""
 
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import partial
@@ -164,6 +165,24 @@ def test_a_large_day_is_compacted_into_ranges_of_accounts(open_table, rows):
     assert len(table.read().inputFiles()) == 2 and stored.count() == 40
 
 
+@pytest.mark.parametrize(("accounts", "per_day"), [(40, [2, 1]), (1, [3, 1])])
+def test_compaction_shuffles_only_to_cut_an_account(open_table, rows, accounts, per_day):
+    table = open_table(order=("account_locator", "value"))
+    large = [(f"account {n % accounts:02}", day("01-01"), n**5) for n in range(2000)]
+    values = [*large, (None, day("01-01"), 5), SECOND]
+    for label in "abcd":
+        table.append(rows(*values).coalesce(1), label, regroup=False)
+    files = table.all_stored_rows().where("date = '2024-01-01'").select("file_path", "file_size")
+    size = files.distinct().groupBy().sum().first()[0]
+    with patch.object(table, "_write", wraps=table._write) as written:
+        table.compact(table.periods(), size // 2 + 1)
+    plans = "".join(map(physical_plan, written.call_args.args))
+    assert ("Exchange" in plans) == (accounts == 1)
+    assert [len(table.read([on]).inputFiles()) for on in table.periods()] == per_day
+    assert len({path.rpartition("/")[2] for path in table.read().inputFiles()}) == 3
+    assert Counter(map(tuple, table.read().collect())) == Counter(values * 4)
+
+
 def test_of_two_jobs_that_publish_one_name_at_once_only_one_succeeds(spark, tmp_path):
     def publish(number):
         with suppress(FileExistsError):
