@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlens.session import overridden
 
+# A history row is some twelve times larger in memory than in its file. A task can sort this much
+# of the files without spilling, but not the 128 MB that Spark would give it.
+SCAN_BYTES = 16 << 20
+_FILES_PER_SCAN = 32
+
 _SETTINGS = {
     # The default, INT96, is encoded as bytes: it is slower, larger and has no statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -46,13 +51,24 @@ def _while_writing(spark: SparkSession, settings: Mapping[str, str | int]) -> It
                 _overrides.pop(spark).close()
 
 
+def _scan_limits(spark: SparkSession, scan_bytes: int) -> dict[str, int]:
+    """The settings for tasks that read ``scan_bytes`` at most, or less if the session says so."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": scan_bytes,
+        "spark.sql.files.openCostInBytes": scan_bytes // _FILES_PER_SCAN,
+    }
+    return {name: min(limit, as_bytes(spark.conf.get(name))) for name, limit in limits.items()}
+
+
 def append_parquet(rows: DataFrame, path: str, *levels: str, compression: str = "zstd") -> None:
     """Add ``rows`` to the files at ``path``, in one folder per value of the columns ``levels``.
 
     Only text gets dictionaries. Times and measures seldom repeat, so theirs cost a lookup for every
-    value and save nothing that the codec would not.
+    value and save nothing that the codec would not. The scans behind ``rows`` are cut into small
+    tasks, as far as their row groups allow.
     """
     plain = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
-    writer = rows.write.options(**plain).partitionBy(list(levels))
-    with _while_writing(rows.sparkSession, _SETTINGS):
+    spark, writer = rows.sparkSession, rows.write.options(**plain).partitionBy(list(levels))
+    with _while_writing(spark, _SETTINGS | _scan_limits(spark, SCAN_BYTES)):
         writer.parquet(path, mode="append", compression=compression)

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -39,3 +40,13 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark, configure):
         assert spark.conf.get(TIME_TYPE) == "TIMESTAMP_MICROS"
         raise OSError
     assert spark.conf.get(TIME_TYPE) == "INT96"
+
+
+def test_a_task_sorts_a_small_part_of_a_large_source(spark, configure, table, tmp_path):
+    configure({"spark.sql.leafNodeDefaultParallelism": 1})
+    count, source = 20_000, str(tmp_path / "source.parquet")
+    rows = pa.table([["A" * 1000] * count, [NOON] * count, list(range(count))], SCHEMA.names)
+    pq.write_table(rows, source, row_group_size=1000, compression="none", use_dictionary=False)
+    table.append(spark.read.parquet(source), "one", regroup=False)
+    assert len(table.read().inputFiles()) == 2
+    assert table.read().select("value").distinct().count() == table.read().count() == count
