@@ -44,6 +44,50 @@ _DURATIONS = (
 )
 _NOT_PASSED_ON = {*QUERY_KEY, *_DURATIONS[1:], "available_at"}
 
+# A shuffle compresses a row by the stretches that it shares with earlier rows. So what a workload's
+# queries have in common travels first, then the rarely used columns, then what each query has of
+# its own. The statement goes last, because its length shifts the place of every text after it.
+_COMMON = (
+    "account_locator",
+    "warehouse_id",
+    "warehouse_name",
+    "warehouse_type",
+    "release_version",
+    "user_name",
+    "role_name",
+    "database_id",
+    "database_name",
+    "schema_id",
+    "schema_name",
+    "warehouse_size",
+    "execution_status",
+    "query_type",
+    "query_tag",
+    "cluster_number",
+)
+_OWN = (
+    "session_id",
+    "start_time",
+    "end_time",
+    "total_elapsed_time",
+    "execution_time",
+    "compilation_time",
+    "credits_used_cloud_services",
+    "bytes_scanned",
+    "percentage_scanned_from_cache",
+    "partitions_scanned",
+    "partitions_total",
+    "query_load_percent",
+    "bytes_sent_over_the_network",
+    "bytes_written_to_result",
+    "rows_produced",
+    "rows_inserted",
+    "bytes_written",
+    "query_id",
+    "query_text",
+)
+_RARE = [name for name in HISTORY.schema.names if name not in {*_COMMON, *_OWN, "available_at"}]
+
 # Volumes in GiB. The cache "percentage" is a fraction from 0 to 1.
 _VOLUMES = {
     "data_scanned_gb": f"bytes_scanned / {GIB}",
@@ -88,6 +132,7 @@ def attach_costs(
     added = (*QUERY_KEY, *COST_COLUMNS, "execution_start_time", "ran_on_warehouse", "currency")
     if shards:
         costs = costs.select(*added, *extra, SHARD if SHARD in costs.columns else "end_time")
+        history = history.selectExpr(*_COMMON, *_RARE, *_OWN)
         rows = shards.join_distinct(history, costs, alike=WORKLOAD)
     else:
         rows = drop_copies(history, QUERY_KEY).join(costs.select(*added, *extra), list(QUERY_KEY))

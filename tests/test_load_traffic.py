@@ -41,3 +41,11 @@ def test_an_hour_is_shared_across_shards(costing_with, configure, monkeypatch, c
     monkeypatch.setattr(sharding, "SHARD_ROWS", 2)
     rows = costing_with(example.QUERIES[:1] * copies).enriched(by_end_date=True)
     assert_rows(rows, example.COSTS, "query_id", *COST_COLUMNS)
+
+
+def test_a_wide_row_travels_with_what_repeats_first_and_its_statement_last(costing_with):
+    shuffles = shuffled_columns(costing_with(example.QUERIES).enriched(by_end_date=True))
+    wide = [name for name in max(shuffles, key=len) if name in HISTORY.schema.names]
+    assert sorted([*wide, "available_at"]) == sorted(HISTORY.schema.names)
+    assert wide.index("release_version") < wide.index("rows_unloaded") < wide.index("start_time")
+    assert wide[-2:] == ["query_id", "query_text"]
