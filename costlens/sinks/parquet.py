@@ -61,14 +61,20 @@ def _scan_limits(spark: SparkSession, scan_bytes: int) -> dict[str, int]:
     return {name: min(limit, as_bytes(spark.conf.get(name))) for name, limit in limits.items()}
 
 
-def append_parquet(rows: DataFrame, path: str, *levels: str, compression: str = "zstd") -> None:
+def append_parquet(
+    rows: DataFrame,
+    path: str,
+    *levels: str,
+    compression: str = "zstd",
+    scan_bytes: int = SCAN_BYTES,
+) -> None:
     """Add ``rows`` to the files at ``path``, in one folder per value of the columns ``levels``.
 
     Only text gets dictionaries. Times and measures seldom repeat, so theirs cost a lookup for every
-    value and save nothing that the codec would not. The scans behind ``rows`` are cut into small
-    tasks, as far as their row groups allow.
+    value and save nothing that the codec would not. The scans behind ``rows`` are cut into tasks
+    of ``scan_bytes``, as far as their row groups allow.
     """
     plain = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
     spark, writer = rows.sparkSession, rows.write.options(**plain).partitionBy(list(levels))
-    with _while_writing(spark, _SETTINGS | _scan_limits(spark, SCAN_BYTES)):
+    with _while_writing(spark, _SETTINGS | _scan_limits(spark, scan_bytes)):
         writer.parquet(path, mode="append", compression=compression)
