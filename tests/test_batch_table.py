@@ -165,8 +165,8 @@ def test_a_large_day_is_compacted_into_ranges_of_accounts(open_table, rows):
     assert len(table.read().inputFiles()) == 2 and stored.count() == 40
 
 
-@pytest.mark.parametrize(("accounts", "per_day"), [(40, [2, 1]), (1, [3, 1])])
-def test_compaction_shuffles_only_to_cut_an_account(open_table, rows, accounts, per_day):
+@pytest.mark.parametrize(("accounts", "is_shuffled"), [(40, False), (1, True)])
+def test_compaction_shuffles_only_to_cut_an_account(open_table, rows, accounts, is_shuffled):
     table = open_table(order=("account_locator", "value"))
     large = [(f"account {n % accounts:02}", day("01-01"), n**5) for n in range(2000)]
     values = [*large, (None, day("01-01"), 5), SECOND]
@@ -177,8 +177,8 @@ def test_compaction_shuffles_only_to_cut_an_account(open_table, rows, accounts,
     with patch.object(table, "_write", wraps=table._write) as written:
         table.compact(table.periods(), size // 2 + 1)
     plans = "".join(map(physical_plan, written.call_args.args))
-    assert ("Exchange" in plans) == (accounts == 1)
-    assert [len(table.read([on]).inputFiles()) for on in table.periods()] == per_day
+    assert ("Exchange" in plans) == is_shuffled
+    assert [len(table.read([on]).inputFiles()) for on in table.periods()] == [2, 1]
     assert len({path.rpartition("/")[2] for path in table.read().inputFiles()}) == 3
     assert Counter(map(tuple, table.read().collect())) == Counter(values * 4)
 
