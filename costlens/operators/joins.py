@@ -63,6 +63,9 @@ def shared(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     columns that the rows are ``partitioned_by`` pass it by, so that Spark still knows they are.
     """
     others = f"* EXCEPT ({', '.join(partitioned_by)})" if partitioned_by else "*"
+    if partitioned_by:
+        # Spark keeps them by position, which shifts if it folds a constant column before them away.
+        rows = rows.selectExpr(*partitioned_by, others)
     return rows.selectExpr(f"inline(array(struct({others})))", *partitioned_by)
 
 
