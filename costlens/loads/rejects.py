@@ -51,10 +51,15 @@ def without_bad_queries(inputs: BillingInputs, store: CostStore, as_of: date) ->
 
 
 def load_outcomes(store: CostStore, *columns: str) -> DataFrame:
-    """Each query's ``status``: loaded, with its ``columns``, or rejected for ``bad_columns``."""
+    """Each query's ``status``: loaded, with its ``columns``, or rejected for ``bad_columns``.
+
+    A rejected query that is in the table by now counts as loaded. The rejected keys go to the table
+    to find those, so the loaded queries are not moved unless very many were rejected.
+    """
     loaded = store.read().select(*QUERY_KEY, F.lit("loaded").alias("status"), *columns)
     names = F.array_join(F.array_sort(F.collect_set("column")), ",").alias("bad_columns")
     rejected = rejects_of(store).read().groupBy(*QUERY_KEY).agg(names)
-    unmended = rejected.join(loaded, list(QUERY_KEY), "anti")
+    mended = loaded.join(broadcast_if_small(rejected.select(*QUERY_KEY)), list(QUERY_KEY), "semi")
+    unmended = rejected.join(mended, list(QUERY_KEY), "anti")
     both = stack([loaded, unmended.withColumn("status", F.lit("rejected"))])
     return both.select(*QUERY_KEY, "status", "bad_columns", *columns)

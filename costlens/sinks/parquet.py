@@ -15,6 +15,9 @@ from costlens.session import overridden
 # of the files without spilling, but not the 128 MB that Spark would give it.
 SCAN_BYTES = 16 << 20
 _FILES_PER_SCAN = 32
+# A row group is never split among tasks, so one of Parquet's usual 128 MB would defeat that bound.
+# The size leaves room for the open page of each column, which Parquet counts uncompressed.
+_ROW_GROUPS = {"parquet.block.size": 2 * SCAN_BYTES, "parquet.block.row.count.limit": 100_000}
 
 _SETTINGS = {
     # The default, INT96, is encoded as bytes: it is slower, larger and has no statistics.
@@ -72,9 +75,11 @@ def append_parquet(
 
     Only text gets dictionaries. Times and measures seldom repeat, so theirs cost a lookup for every
     value and save nothing that the codec would not. The scans behind ``rows`` are cut into tasks
-    of ``scan_bytes``, as far as their row groups allow.
+    of ``scan_bytes``, as far as their row groups allow. The new files have small row groups, so
+    that later scans can be cut in the same way, however much one task has written.
     """
     plain = {f"parquet.enable.dictionary#{name}": kind == "string" for name, kind in rows.dtypes}
-    spark, writer = rows.sparkSession, rows.write.options(**plain).partitionBy(list(levels))
+    spark = rows.sparkSession
+    writer = rows.write.options(**plain, **_ROW_GROUPS).partitionBy(list(levels))
     with _while_writing(spark, _SETTINGS | _scan_limits(spark, scan_bytes)):
         writer.parquet(path, mode="append", compression=compression)

@@ -1,5 +1,6 @@
 """Files of one table that differ in their types. The bad values are made up for the test."""
 
+import re
 from pathlib import Path
 from unittest.mock import patch
 
@@ -7,9 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from costlens import HistoryFolders, SchemaError, load_accounts
+from costlens import BillingInputs, HistoryFolders, SchemaError, load_accounts, load_increment
 from costlens.loads import accounts
 from costlens.loads.rejects import load_outcomes, rejects_of
+from costlens.operators.bounded import small_table
 from costlens.plans.costing import cost_per_query
 from costlens.plans.enriched import COST_COLUMNS
 from costlens.sources.schemas import ACCOUNT, HISTORY, METERING
@@ -116,3 +118,20 @@ def test_a_bad_value_costs_its_query_and_not_its_account(spark, store, tmp_path)
             ("B", "q2", "loaded", None, 6.0),
         ],
     )
+
+
+def test_the_outcomes_leave_the_loaded_queries_where_they_are(spark, configure, store, tmp_path):
+    inputs = BillingInputs.read(spark, example.write_tables(tmp_path / "tables"))
+    load_increment(inputs, store, example.CONFIG)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "true"})
+    loaded = [("A", costs[0], "loaded", None) for costs in example.COSTS]
+    assert_rows(load_outcomes(store), loaded)
+
+    # The first of these is in the table, as it would be once it has been readmitted.
+    rejects, keys = rejects_of(store), [("A", "q1"), ("B", "q1"), ("A", None)]
+    faults = [(*key, "bytes_scanned", "n/a", example.CONFIG.as_of) for key in keys]
+    rejects.append(small_table(spark, faults, rejects.schema), "one")
+    outcomes = load_outcomes(store)
+    moved_scan = r"Exchange \(\d+\)\n(.* (Project|Filter) .*\n)*.* Scan parquet"
+    assert not re.search(moved_scan, physical_plan(outcomes))
+    assert_rows(outcomes, [*loaded, *((*key, "rejected", "bytes_scanned") for key in keys[1:])])

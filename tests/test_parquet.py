@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from costlens.operators.bounded import small_table
 from costlens.sinks.batch_table import BatchTable
-from costlens.sinks.parquet import _while_writing
+from costlens.sinks.parquet import _while_writing, append_parquet
 from costlens.sources.schemas import LONG, STRING, TIMESTAMP, struct_of
 
 SCHEMA = struct_of(account_locator=STRING, end_time=TIMESTAMP, value=LONG)
@@ -50,3 +51,16 @@ def test_a_task_sorts_a_small_part_of_a_large_source(spark, configure, table, tm
     table.append(spark.read.parquet(source), "one", regroup=False)
     assert len(table.read().inputFiles()) == 2
     assert table.read().select("value").distinct().count() == table.read().count() == count
+
+
+@pytest.mark.parametrize(("count", "digests"), [(300_000, 1), (10_000, 100)])
+def test_what_one_task_wrote_is_sorted_by_several(spark, table, tmp_path, count, digests):
+    source = str(tmp_path / "source")
+    noise = f"transform(sequence(1, {digests}), n -> sha2(concat(id, ':', n), 512))"
+    rows = spark.range(count, numPartitions=1)
+    rows = rows.select(F.array_join(F.expr(noise), ""), F.lit(NOON), "id")
+    append_parquet(rows.toDF(*SCHEMA.names), source)
+    table.append(spark.read.parquet(source), "one", regroup=False)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("table/data/*/*/*.parquet")]
+    assert sum(sizes) == count
+    assert max(sizes) <= count * 2 / 3
